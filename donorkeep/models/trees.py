@@ -1,0 +1,187 @@
+"""Tree ensembles as arrays, to score and explain a batch of rows inside a task.
+
+A batch is a matrix with one row per feature and one column per case. A missing value is NaN, and a text
+feature is the number of its category.
+"""
+
+from dataclasses import dataclass
+from functools import cached_property
+
+import numpy as np
+
+LEAF = -1
+
+_SMALL_TREE_NODES = 127
+_PATH_CELLS_AT_ONCE = 1 << 18
+
+
+@dataclass
+class Tree:
+    """Parallel arrays over the nodes; node 0 is the root.
+
+    At a split, values in (``above``, ``up_to``] go right and other values left, which covers thresholds and
+    single categories alike. ``cover`` is the training weight that reached a node, ``value`` a leaf's output.
+    """
+
+    feature: np.ndarray
+    above: np.ndarray
+    up_to: np.ndarray
+    missing_right: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    cover: np.ndarray
+    value: np.ndarray
+
+    @cached_property
+    def leaves(self) -> np.ndarray:
+        return np.flatnonzero(self.feature == LEAF)
+
+    @cached_property
+    def splits(self) -> np.ndarray:
+        """The inner nodes, every parent before its children."""
+        levels, level = [], np.zeros(1, int)
+        while len(level := level[self.feature[level] != LEAF]):
+            levels.append(level)
+            level = np.concatenate([self.left[level], self.right[level]])
+        return np.concatenate([level, *levels])
+
+    def _goes_right(self, node: int, values: np.ndarray) -> np.ndarray:
+        if self.up_to[node] == np.inf:
+            return ~(values <= self.above[node]) if self.missing_right[node] else values > self.above[node]
+        if self.missing_right[node]:
+            return ~((values <= self.above[node]) | (values > self.up_to[node]))
+        return (values > self.above[node]) & (values <= self.up_to[node])
+
+    def predict(self, batch: np.ndarray) -> np.ndarray:
+        if len(self.feature) <= _SMALL_TREE_NODES:
+            return self._predict_by_testing_every_split(batch)
+        outputs = np.empty(batch.shape[1])
+        pending = [(0, np.arange(batch.shape[1]))]
+        while pending:
+            node, cases = pending.pop()
+            if self.feature[node] == LEAF:
+                outputs[cases] = self.value[node]
+            elif len(cases):
+                right = self._goes_right(node, batch[self.feature[node]].take(cases))
+                pending += [(self.left[node], cases.compress(~right)), (self.right[node], cases.compress(right))]
+        return outputs
+
+    def _predict_by_testing_every_split(self, batch: np.ndarray) -> np.ndarray:
+        """With few splits, comparing whole rows and blending leaf numbers as bytes beats routing the cases."""
+        reached = list(np.arange(len(self.feature), dtype=np.int8))
+        for node in self.splits[::-1]:
+            left, right = reached[self.left[node]], reached[self.right[node]]
+            reached[node] = left + self._goes_right(node, batch[self.feature[node]]).view(np.int8) * (right - left)
+        return self.value.take(reached[0])
+
+    @property
+    def expected_value(self) -> float:
+        return float(np.average(self.value[self.leaves], weights=self.cover[self.leaves]))
+
+    @cached_property
+    def _paths(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Describe each edge by the node it leads to, merged with the edges above it that test the same feature.
+
+        Gives each edge's parent, its previous edge on that feature, and the share of cover that passes all
+        of them; and for each leaf the last edge per feature. The root stands for "no edge".
+        """
+        parent, previous = np.zeros((2, len(self.feature)), int)
+        share = np.ones(len(self.feature))
+        last_edges: dict[int, dict[int, int]] = {0: {}}
+        for node in self.splits.tolist():
+            above, feature = last_edges.pop(node), int(self.feature[node])
+            for child in (int(self.left[node]), int(self.right[node])):
+                parent[child], previous[child] = node, above.get(feature, 0)
+                share[child] = share[previous[child]] * self.cover[child] / self.cover[node]
+                last_edges[child] = above | {feature: child}
+        paths = [list(last_edges[leaf].values()) for leaf in self.leaves.tolist()]
+        longest = max(1, *map(len, paths))
+        return parent, previous, share, np.array([path + [0] * (longest - len(path)) for path in paths])
+
+    def _follows(self, batch: np.ndarray) -> np.ndarray:
+        """For each edge and case, whether the case takes it and all its previous edges."""
+        parent, previous, _, _ = self._paths
+        values = batch[self.feature[parent]]
+        right = (values > self.above[parent, None]) & (values <= self.up_to[parent, None])
+        right |= np.isnan(values) & self.missing_right[parent, None]
+        follows = right == (self.right[parent] == np.arange(len(parent)))[:, None]
+        follows[0] = True
+        while previous.any():
+            follows, previous = follows & follows[previous], previous[previous]
+        return follows
+
+    def shapley_values(self, batch: np.ndarray) -> np.ndarray:
+        """Exact Shapley values of the game in which unknown features follow the cover (Lundberg et al., 2018).
+
+        A leaf's weight is a product over its path's features: ``follows`` if the feature is known, else
+        ``share``. By Owen's multilinear extension, a feature's value is the integral over t in [0, 1] of
+        (follows - share) times the product of the other features' t * follows + (1 - t) * share. That is a
+        polynomial, which Gauss-Legendre quadrature integrates exactly.
+        """
+        parent, _, edge_share, paths = self._paths
+        points, weights = np.polynomial.legendre.leggauss((paths.shape[1] + 1) // 2)
+        t, weights = (points + 1) / 2, weights / 2 * self.value[self.leaves, None, None]
+        share = edge_share[paths][:, :, None]
+        if_astray = (1 - t) * share
+        if_followed = t + if_astray
+        log_astray = np.log(if_astray).sum(axis=1)[:, :, None]
+        log_gain = np.log(if_followed / if_astray).transpose(0, 2, 1)
+        credit, blame = weights * (1 - share) / if_followed, weights / (t - 1)
+        owners = (np.arange(len(batch))[:, None] == self.feature[parent[paths]].ravel()).astype(float)
+
+        values = np.empty(batch.shape)
+        step = max(16, _PATH_CELLS_AT_ONCE // paths.size)
+        for start in range(0, batch.shape[1], step):
+            follows = self._follows(batch[:, start : start + step])[paths]
+            products = np.exp(log_astray + log_gain @ follows.astype(float))
+            per_edge = np.where(follows, credit @ products, blame @ products)
+            values[:, start : start + step] = owners @ per_edge.reshape(paths.size, -1)
+        return values
+
+
+@dataclass
+class TreeEnsemble:
+    """A forest, whose mean output is a probability, or boosted trees, whose summed output is the log-odds."""
+
+    trees: list[Tree]
+    boosted: bool = False
+
+    def _combined(self, outputs):
+        return sum(outputs) / (1 if self.boosted else len(self.trees))
+
+    @cached_property
+    def used_features(self) -> np.ndarray:
+        return np.unique(np.concatenate([tree.feature[tree.splits] for tree in self.trees]))
+
+    @property
+    def expected_output(self) -> float:
+        return self._combined(tree.expected_value for tree in self.trees)
+
+    def output(self, batch: np.ndarray) -> np.ndarray:
+        return np.zeros(batch.shape[1]) + self._combined(tree.predict(batch) for tree in self.trees)
+
+    def probability(self, batch: np.ndarray) -> np.ndarray:
+        return _logistic(self.output(batch)) if self.boosted else self.output(batch)
+
+    def shapley_values(self, batch: np.ndarray) -> np.ndarray:
+        """Per feature and case; a case's values sum to its ``output`` less the ``expected_output``."""
+        return self._combined(tree.shapley_values(batch) for tree in self.trees)
+
+
+@dataclass
+class LinearModel:
+    """A logistic model that scores the same batches."""
+
+    coefficients: np.ndarray
+    intercept: float
+
+    @property
+    def used_features(self) -> np.ndarray:
+        return np.flatnonzero(self.coefficients)
+
+    def probability(self, batch: np.ndarray) -> np.ndarray:
+        return _logistic(self.coefficients @ batch + self.intercept)
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
