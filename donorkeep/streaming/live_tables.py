@@ -1,0 +1,253 @@
+"""Tables that follow a stream. Their final state does not depend on arrival order, batch sizes or restarts."""
+
+from abc import ABC, abstractmethod
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from donorkeep.functions.cells import parse_date, parse_number
+from donorkeep.functions.literals import nested_literal
+from donorkeep.operators import cohorts, labels, score_feed, segments
+from donorkeep.operators.cleaning import dated, of_known_donors
+from donorkeep.operators.history import next_donations
+from donorkeep.operators.skew import BusyDonors
+from donorkeep.settings import DEFAULT_WINDOWS, TARGETS
+from donorkeep.sources.keyed_table import KeyedTable
+from donorkeep.sources.storage import materialize
+from donorkeep.streaming.intake import Inbox
+from donorkeep.streaming.ledger import Changes, DonationLedger, recorded_horizon
+
+
+class LiveTable(ABC):
+    """A result kept in ``folder``, together with the checkpoint of the stream of ``source`` rows that feeds it."""
+
+    source = "donation_register"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    @abstractmethod
+    def absorb(self, batch: DataFrame, version: int) -> None:
+        """Apply a batch of arrivals as the given version. Applying it again changes nothing."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The result as of the last finished batch."""
+
+    def follow(self, inbox: Inbox, interval: str | None = None) -> StreamingQuery:
+        return inbox.follow(self.absorb, f"{self.folder}/checkpoint", interval)
+
+    def catch_up(self, inbox: Inbox) -> DataFrame:
+        """Absorb whatever has arrived since the last run and return the result."""
+        self.follow(inbox).awaitTermination()
+        return self.read()
+
+    def _table(self, name: str, schema: str, *key: str) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", StructType.fromDDL(schema), key)
+
+
+def _accumulated(table: KeyedTable, version: int, summary: DataFrame, merges: dict[str, str]) -> DataFrame:
+    """A batch's summary merged with the stored rows of the same keys; ``merges`` names each column's aggregate."""
+    stored = table.read(version - 1).join(summary.select(*table.key), table.key, "left_semi")
+    merged = [F.expr(f"{aggregate}({name}) as {name}") for name, aggregate in merges.items()]
+    return stored.unionByName(summary).groupBy(*table.key).agg(*merged)
+
+
+class CleanDonations(LiveTable):
+    """The cleaned register without repeats, with each kept entry's ``sheet_row``."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.ledger = DonationLedger(spark, f"{folder}/donations")
+
+    def absorb(self, batch: DataFrame, version: int) -> None:
+        self.ledger.accept(batch, version)
+
+    def read(self) -> DataFrame:
+        return self.ledger.donations()
+
+
+class IntakeQuality(LiveTable):
+    """Per day of entry: entries, and those that are undated, without units, of unknown donors or late."""
+
+    _COUNTS = ("entries", "undated_entries", "unitless_entries", "unknown_donor_entries", "late_entries")
+
+    def __init__(self, spark: SparkSession, folder: str, donors: DataFrame):
+        super().__init__(spark, folder)
+        self.donors = donors
+        counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
+        self.table = self._table("daily_quality", f"entry_date date, {counts}, max_delay_days int", "entry_date")
+
+    def absorb(self, batch: DataFrame, version: int) -> None:
+        entries = batch.where("entered_at is not null").select(
+            "donor_id",
+            F.to_date("entered_at").alias("entry_date"),
+            F.datediff(F.to_date("entered_at"), parse_date("donation_date")).alias("delay"),
+            parse_number("units_collected").alias("units"),
+        )
+        per_donor = entries.groupBy("donor_id", "entry_date").agg(
+            F.expr("count(*) as entries"),
+            F.expr("count_if(delay is null) as undated_entries"),
+            F.expr("count_if(units is null) as unitless_entries"),
+            F.expr("count_if(delay > 0) as late_entries"),
+            F.expr("max(delay) as max_delay_days"),
+        )
+        checked = per_donor.join(self.donors.selectExpr("donor_id", "true as known"), "donor_id", "left")
+        figures = checked.withColumn("unknown_donor_entries", F.expr("if(known, 0, entries)")).select(
+            *self.table.schema.names, F.lit(True).alias("arrived")
+        )
+        # The stored table has one row per calendar day, so it joins the aggregation whole.
+        days = figures.unionByName(self.table.read(version - 1), allowMissingColumns=True).groupBy("entry_date")
+        sums = [F.sum(name).alias(name) for name in self._COUNTS]
+        merged = days.agg(*sums, F.max("max_delay_days").alias("max_delay_days"), F.max("arrived").alias("arrived"))
+        self.table.commit(version, merged.where("arrived"))
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+
+class CurrentRisk(LiveTable):
+    """Each donor's current and previous risk tier from the score feed, and whether they slipped."""
+
+    source = "donor_scores"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        schema = """donor_id string, scored_on date, retention_probability double, risk_category string,
+            previous_risk_category string, slipped boolean,
+            recent_scores array<struct<scored_on: date, score_id: bigint, probability: double>>"""
+        self.table = self._table("risk", schema, "donor_id")
+
+    def absorb(self, batch: DataFrame, version: int) -> None:
+        stored = self.table.read(version - 1).join(batch.select("donor_id").distinct(), "donor_id", "left_semi")
+        scores = batch.unionByName(stored.select("donor_id", F.inline("recent_scores")))
+        self.table.commit(version, score_feed.risk_movements(scores))
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("recent_scores")
+
+
+class _LedgerView(CleanDonations):
+    """A table derived from the dated donations of known ``donors``, refreshed from the ledger's changes."""
+
+    name: str
+    schema: str
+    key: tuple[str, ...]
+
+    def __init__(self, spark: SparkSession, folder: str, donors: DataFrame):
+        super().__init__(spark, folder)
+        self.donors = donors
+        self.table = self._table(self.name, self.schema, *self.key)
+
+    @abstractmethod
+    def refresh(self, changes: Changes, version: int) -> None:
+        """Commit the rows that the changes affect."""
+
+    def absorb(self, batch: DataFrame, version: int) -> None:
+        super().absorb(batch, version)
+        self.refresh(self.ledger.changes([version]), version)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+
+class _RunningTotals(_LedgerView):
+    """Totals per key. New donations are added on; only a key that lost a donation is summed afresh."""
+
+    merges: dict[str, str]
+
+    @abstractmethod
+    def key_of_donation(self) -> Column:
+        """The key under which a donation counts."""
+
+    @abstractmethod
+    def summarise(self, donations: DataFrame) -> DataFrame:
+        """The table's rows for these donations."""
+
+    def refresh(self, changes: Changes, version: int) -> None:
+        (key,) = self.key
+        rows = _accumulated(self.table, version, materialize(self.summarise(changes.added), "arrivals"), self.merges)
+        if changes.displaced.isEmpty():
+            self.table.commit(version, rows)
+            return
+        stale = changes.displaced.select(self.key_of_donation().alias(key)).distinct()
+        fresh = self.summarise(changes.donations).join(stale, key, "left_semi")
+        self.table.commit(version, rows.join(stale, key, "left_anti").unionByName(fresh), deletes=stale)
+
+
+class MonthlyUnits(_RunningTotals):
+    """Donations and units per calendar month; late and repeated entries correct past months."""
+
+    name = "monthly_units"
+    schema = "month_end date, donations bigint, units_collected double"
+    key = ("month_end",)
+    merges = {"donations": "sum", "units_collected": "sum"}
+
+    def key_of_donation(self) -> Column:
+        return F.last_day("donation_date")
+
+    def summarise(self, donations: DataFrame) -> DataFrame:
+        return cohorts.monthly_totals(donations, self.donors)
+
+
+class DonorTotals(_RunningTotals):
+    """Each donor's dates, frequency and units, ready for segmentation."""
+
+    name = "donor_totals"
+    schema = "donor_id string, first_donation_date date, last_donation_date date, frequency bigint, units_donated double"
+    key = ("donor_id",)
+    merges = {"first_donation_date": "min", "last_donation_date": "max", "frequency": "sum", "units_donated": "sum"}
+
+    def key_of_donation(self) -> Column:
+        return F.col("donor_id")
+
+    def summarise(self, donations: DataFrame) -> DataFrame:
+        return of_known_donors(segments.donor_totals(donations), self.donors)
+
+    def read(self) -> DataFrame:
+        """Recency is added on reading; storing it would rewrite every donor whenever the horizon moves."""
+        return segments.with_recency(self.table.read()).drop("as_of")
+
+
+class MaturedLabels(_LedgerView):
+    """Return and churn labels, published when their windows close and corrected when late donations arrive."""
+
+    name = "labels"
+    schema = "target_name string, donation_id string, donor_id string, matured_on date, label int"
+    key = ("target_name", "donation_id")
+    windows = DEFAULT_WINDOWS
+
+    def refresh(self, changes: Changes, version: int) -> None:
+        old = recorded_horizon(self.table, version)
+        new = changes.horizon(self.donors, old)
+        crossed = labels.censoring_changes(old, new, self.windows)
+        log = dated(changes.donations)
+        busy = BusyDonors.find(log)
+
+        # A label looks no further ahead than its window, so only the end of a donor's log is read again.
+        reach = max(self.windows.by_target().values())
+        changed = changes.earliest_per_donor().withColumn("anchor_date", F.date_sub("changed_from", reach))
+        maturing = log.selectExpr("donor_id", "donation_date as anchor_date").where(crossed)
+        affected = (
+            changed.unionByName(maturing, allowMissingColumns=True)
+            .groupBy("donor_id")
+            .agg(F.min("changed_from").alias("changed_from"), F.min("anchor_date").alias("since"))
+        )
+        affected = materialize(of_known_donors(affected, self.donors), "affected-donors")
+        scope = busy.join(log, affected.select("donor_id", "since"), "inner").where("donation_date >= since")
+        anchors = next_donations(scope, affected, busy).where(crossed | labels.sees_change(F.col("changed_from")))
+
+        window_days = nested_literal(self.windows.by_target(), "map<string,int>")[F.col("target_name")]
+        labelled = labels.with_labels(anchors, new, self.windows)
+        matured = labels.labelled_rows(labelled, ["donation_id", "donor_id", "anchor_date"])
+        withdrawn = changes.displaced.select(F.explode(F.lit(list(TARGETS))).alias("target_name"), "donation_id")
+        if old is not None and (new is None or new < old):
+            published = self.table.read(version - 1)
+            reopened = published if new is None else published.where(F.col("matured_on") > new)
+            withdrawn = withdrawn.unionByName(reopened.select(*self.key))
+        self.table.commit(
+            version, matured.withColumn("matured_on", F.date_add("anchor_date", window_days)), withdrawn, {"horizon": new}
+        )
