@@ -1 +1,5 @@
-"""Column expressions. All of them stay inside the JVM."""
+"""Scalar expressions, all of built-in functions that stay inside the JVM.
+
+They take and return SQL text. A whole expression then crosses from Python to Spark in one call, where the
+Column API needs a dozen per operator, and that would take longer than running many of the queries.
+"""

@@ -1,36 +1,31 @@
 """Reading hand-typed cells. A cell that cannot be read becomes null; nothing raises, even in ANSI mode."""
 
-import math
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME_OF_DAY = r"[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 
-def _whole_cell_match(column: str, pattern: str) -> Column:
-    """The pattern's first group if the pattern covers the cell but for outer white space, else null."""
-    found = F.regexp_extract(F.col(column).cast("string"), rf"(?U)\A\s*{pattern}\s*\z", 1)
-    return F.nullif(found, F.lit(""))
+def _whole_cell_match(cell: str, pattern: str) -> str:
+    """The pattern's first group if the pattern covers the cell but for outer white space, else empty text."""
+    return rf"regexp_extract(string({cell}), r'\A(?U:\s*){pattern}(?U:\s*)\z', 1)"
+
 
+def as_typed(cell: str) -> str:
+    return cell
 
-def tidy_text(column: str) -> Column:
+
+def tidy_text(cell: str) -> str:
     """Collapse each run of Unicode white space to one space and drop outer spaces; case is kept."""
-    return F.trim(F.regexp_replace(column, r"(?U)\s+", " "))
+    return rf"trim(regexp_replace({cell}, r'(?U)\s+', ' '))"
 
 
-def parse_date(column: str) -> Column:
+def parse_date(cell: str) -> str:
     """A real day written yyyy-MM-dd. A valid time of day may follow and is dropped."""
-    return _whole_cell_match(column, f"({_DAY})(?:{_TIME_OF_DAY})?").try_cast("date")
+    day = _whole_cell_match(cell, f"({_DAY})(?:{_TIME_OF_DAY})?")
+    return f"try_cast({day} as date)"
 
 
-def parse_number(column: str) -> Column:
+def parse_number(cell: str) -> str:
     """A finite decimal number with optional sign, point and exponent."""
-    return finite(_whole_cell_match(column, f"({_DECIMAL})").try_cast("double"))
-
-
-def finite(number: Column) -> Column:
-    """Null in place of NaN and the infinities."""
-    return F.when(F.abs(number) < math.inf, number)
+    digits = _whole_cell_match(cell, f"({_DECIMAL})")
+    return f"nullif(nullif(try_cast(nullif({digits}, '') as double), double('inf')), double('-inf'))"

@@ -1,19 +1,26 @@
-"""Nested constants. They travel to the JVM as one JSON text, which Catalyst folds into a literal."""
+"""Python values as SQL constants. Values that come from the data are safe here, whatever they contain."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
 
+def nested_literal(value: list | dict, sql_type: str) -> str:
+    """A list, map or record. It travels as JSON, which Catalyst folds into one literal.
 
-def nested_literal(value: list | dict, schema: DataType | str) -> Column:
-    return F.from_json(F.lit(json.dumps(value, default=str)), schema)
+    Quotes and dollar signs become JSON escapes, so neither the SQL parser nor its variables see them.
+    """
+    text = json.dumps(value, default=str).replace("'", r"\u0027").replace("$", r"\u0024")
+    return f"from_json(r'{text}', '{sql_type}')"
 
 
-def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few constant rows. Unlike ``createDataFrame`` this starts no Python worker."""
-    fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.range(1, numPartitions=1).select(F.inline(nested_literal(records, ArrayType(fields))))
+def text_list(texts: Iterable[str]) -> str:
+    return nested_literal(list(texts), "array<string>")
+
+
+def date_literal(day: date | None) -> str:
+    return "date(null)" if day is None else f"date'{day.isoformat()}'"
+
+
+def double_literal(number: float) -> str:
+    return f"double('{float(number)!r}')"

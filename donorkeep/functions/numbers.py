@@ -1,50 +1,41 @@
 """Small numeric expressions."""
 
-import math
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from donorkeep.settings import DECISION_THRESHOLD
 
 _ERFC_TERMS = 120
 _SMALLEST_P_VALUE = 1e-300
 
 
-def flag(condition: Column) -> Column:
-    """1 where the condition holds, 0 where it is false or null."""
-    return F.when(condition, 1).otherwise(0)
-
-
-def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
-    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
+def ratio_or_zero(numerator: str, denominator: str) -> str:
+    return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
 
 
-def valid_probability(value: Column) -> Column:
+def valid_probability(value: str) -> str:
     """The value if it lies in [0, 1], else null. Spark orders NaN above every number, so it goes too."""
-    return F.when(value.between(0.0, 1.0), value)
+    return f"if({value} >= 0 and {value} <= 1, {value}, null)"
 
 
-def predicted_class(probability: Column) -> Column:
-    return (probability > DECISION_THRESHOLD).cast("int")
+def predicted_class(probability: str) -> str:
+    return f"int({probability} > {DECISION_THRESHOLD})"
 
 
-def percent_text(share: Column) -> Column:
+def percent_text(share: str) -> str:
     """A share as a percentage with one decimal, halves to even: 0.0625 gives '6.2%'."""
-    percent = (F.bround(share, 3).cast("decimal(9,3)") * 100).cast("decimal(9,1)")
-    return F.concat(percent.cast("string"), F.lit("%"))
+    return f"cast(cast(bround({share}, 3) as decimal(9, 3)) * 100 as decimal(9, 1)) || '%'"
 
 
-def chi_square_tail(statistic: Column) -> Column:
+def chi_square_tail(statistic: str) -> str:
     """Upper tail of the chi-square distribution with one degree of freedom; 0 below 1e-300.
 
     This is erfc(x) at x = sqrt(statistic / 2), which Spark lacks. The power series of erf serves near zero
     and Laplace's continued fraction further out, where 1 - erf(x) would lose its digits.
     """
-    x = F.sqrt(statistic / 2)
-    innermost_first = F.sequence(F.lit(_ERFC_TERMS), F.lit(1))
-    series = F.aggregate(innermost_first, F.lit(1.0), lambda rest, k: 1 + statistic / (2 * k + 1) * rest)
-    fraction = F.aggregate(innermost_first, x, lambda rest, k: x + k / 2 / rest)
-    density = F.exp(-statistic / 2) / math.sqrt(math.pi)
-    tail = F.when(x < 2, 1 - 2 * x * density * series).otherwise(density / fraction)
-    return F.when(tail < _SMALLEST_P_VALUE, 0.0).otherwise(tail)
+    x = f"sqrt({statistic} / 2)"
+    innermost_first = f"sequence({_ERFC_TERMS}, 1)"
+    series = f"aggregate({innermost_first}, 1D, (rest, k) -> 1 + {statistic} / (2 * k + 1) * rest)"
+    fraction = f"aggregate({innermost_first}, {x}, (rest, k) -> {x} + k / 2 / rest)"
+    density = f"exp(-{statistic} / 2) / sqrt(pi())"
+    return f"""case
+        when {x} < 2 then 1 - 2 * {x} * {density} * {series}
+        when {density} / {fraction} < {_SMALLEST_P_VALUE} then 0D
+        else {density} / {fraction} end"""

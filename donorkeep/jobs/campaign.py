@@ -1,10 +1,11 @@
 """The weekly job: score the active donors with the stored model and export the campaign list."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from donorkeep.functions.literals import date_literal
 from donorkeep.models.stored_forests import load_forests
 from donorkeep.operators import outreach, segments
+from donorkeep.operators.frames import single_value
 from donorkeep.operators.outreach import PROBABILITY
 from donorkeep.parallel import run_together
 from donorkeep.settings import RETAINED
@@ -26,18 +27,18 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
             lambda: load_forests(read_table(spark, input_dir, "saved_trees")),
         ],
     )
-    run_date = snapshots.agg(F.max("anchor_date")).collect()[0][0]
+    run_date = single_value(snapshots, "max(anchor_date)")
     # A snapshot already holds its donor's totals, so segmenting needs no second pass over the register.
-    totals = snapshots.withColumns(
-        {
-            "last_donation_date": F.col("anchor_date"),
-            "frequency": F.col("total_donations"),
-            "units_donated": F.col("total_units_donated"),
-        }
+    totals = snapshots.selectExpr(
+        "* except (last_donation_date)",
+        f"{date_literal(run_date)} as run_date",
+        "anchor_date as last_donation_date",
+        "total_donations as frequency",
+        "total_units_donated as units_donated",
     )
-    active = segments.segment_donors(totals, run_date).where(F.col("donor_status_label") == ACTIVE_STATUS)
+    active = segments.segment_donors(totals, run_date).where(f"donor_status_label = '{ACTIVE_STATUS}'")
     plan = outreach.action_plan(active.withColumn(PROBABILITY, forests[RETAINED].probability(spark)))
-    campaign = plan.withColumnRenamed("as_of", "run_date").select(
+    campaign = plan.selectExpr(
         "donor_id", "run_date", "segment", "recency_days", PROBABILITY, "risk_category", "recommended_interventions"
     )
     campaign = materialize(campaign, "campaign")

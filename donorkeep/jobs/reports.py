@@ -4,9 +4,9 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from donorkeep.operators import cleaning, cohorts, exploration, labels, quality, segments
+from donorkeep.operators.frames import stacked
 from donorkeep.parallel import run_together
 from donorkeep.sources import files, storage
 from donorkeep.workbook import Workbook
@@ -34,13 +34,13 @@ def quality_report(book: Workbook) -> DataFrame:
     """The quality summary of the 'raw' stage, with cells read but no row removed, and of the 'clean' stage."""
     stages = {
         "raw": (
-            cleaning.read_cells(book.master, cleaning.DONOR_CELLS).drop("sheet_row"),
-            cleaning.read_cells(book.register, cleaning.DONATION_CELLS).drop("sheet_row"),
+            cleaning.read_cells(book.master, cleaning.DONOR_CELLS),
+            cleaning.read_cells(book.register, cleaning.DONATION_CELLS),
         ),
         "clean": (book.donors, book.aligned()),
     }
-    return quality.stacked(
-        quality.quality_summary(*tables).select(F.lit(stage).alias("stage"), "*") for stage, tables in stages.items()
+    return stacked(
+        quality.quality_summary(*tables).selectExpr(f"'{stage}' as stage", "*") for stage, tables in stages.items()
     )
 
 
@@ -71,8 +71,8 @@ def publish_exploration(book: Workbook, observed: DataFrame, segmented: DataFram
         "missing_value_rates": lambda: quality.missing_value_rates(book.donors, book.aligned()),
         "label_balance": lambda: labels.label_balance(observed),
         "feature_correlations": lambda: exploration.feature_correlations(observed),
-        "monthly_unit_trend": lambda: cohorts.monthly_unit_trend(book.donations, book.donors),
-        "cohort_retention": lambda: cohorts.cohort_retention(cohorts.cohort_activity(book.donations, book.donors)),
+        "monthly_unit_trend": lambda: cohorts.monthly_unit_trend(book.donations, book.donor_ids),
+        "cohort_retention": lambda: cohorts.cohort_retention(cohorts.cohort_activity(book.donations, book.donor_ids)),
         "lifecycle_histograms": lambda: exploration.histograms(observed),
         "segment_summary": lambda: segments.segment_summary(segmented),
     }
@@ -86,7 +86,7 @@ def publish_exploration(book: Workbook, observed: DataFrame, segmented: DataFram
             f"double(coalesce(sum({_CONTROL_FIGURES[name]}), 0)) as control_total",
         )
 
-    return quality.stacked(run_together(book.spark, [partial(publish, name) for name in tables]))
+    return stacked(run_together(book.spark, [partial(publish, name) for name in tables]))
 
 
 def publish_top_features(ranking: DataFrame, path: str, features: int = SAVED_FEATURES) -> None:

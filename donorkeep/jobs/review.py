@@ -3,11 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from donorkeep.operators import labels, segments
+from donorkeep.operators.frames import stacked, summarise
 from donorkeep.operators.model_reports import best_models
-from donorkeep.operators.quality import stacked
 from donorkeep.operators.quantiles import long_values
 from donorkeep.parallel import run_together
 from donorkeep.sources.files import write_csv
@@ -30,7 +29,7 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Write and return one ``amount`` per ``item`` and ``measure``. Nothing is trained."""
     book = Workbook.read(spark, input_dir).store()
     winners = best_models(leaderboard_entries(read_table(spark, input_dir, "metric_files")))
-    newest = winners.groupBy("target_name").agg(F.max_by("roc_auc", "folder").alias("best_roc_auc"))
+    newest = summarise(winners, ["target_name"], "max_by(roc_auc, folder) as best_roc_auc")
     rates, segmented = run_together(
         spark, [lambda: materialize(labels.label_rates(book.observations()), "label-rates"), book.segments]
     )

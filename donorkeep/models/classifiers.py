@@ -1,61 +1,64 @@
 """The candidate classifiers. The boosted ones are settings of one learner, MLlib's gradient-boosted trees."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, ProbabilisticClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from donorkeep.settings import SEED
 
-_TREE_COUNT_PARAMETER = {RandomForestClassifier: "numTrees", GBTClassifier: "maxIter"}
+TreeLearner = RandomForestClassifier | GBTClassifier
+
+# Trees per ensemble for a first look at a whole leaderboard, which takes sixty fits.
+PREVIEW_TREES = 10
 
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """A learner with its settings. A ``balanced`` one gives both classes the same total weight."""
+    """A tree ``learner`` with its settings, or without one the logistic model.
+
+    A ``balanced`` model gives both classes the same total weight.
+    """
 
     name: str
-    learner: type[ProbabilisticClassifier]
-    parameters: dict
-    balanced: bool = True
+    learner: type[TreeLearner] | None = None
     trees: int | None = None
+    settings: dict = field(default_factory=dict)
+    balanced: bool = True
 
-    def estimator(self, total_weight: float, seed: int = SEED) -> ProbabilisticClassifier:
-        if self.trees is None:
-            # MLlib averages the loss, so this adds half the squared coefficients to the summed loss.
-            return self.learner(**self.parameters, regParam=1 / total_weight)
-        return self.learner(**self.parameters, **{_TREE_COUNT_PARAMETER[self.learner]: self.trees}, seed=seed)
+    def tree_learner(self, seed: int = SEED) -> TreeLearner:
+        size = {"maxIter" if self.learner is GBTClassifier else "numTrees": self.trees}
+        return self.learner(**self.settings, **size, seed=seed)
 
 
-LOGISTIC_REGRESSION = ModelSpec(
-    "logistic_regression",
-    LogisticRegression,
-    {"family": "binomial", "maxIter": 2000, "tol": 1e-8, "standardization": False},
-)
+LOGISTIC_REGRESSION = ModelSpec("logistic_regression")
 RANDOM_FOREST = ModelSpec(
     "random_forest",
     RandomForestClassifier,
-    {"maxDepth": 12, "minInstancesPerNode": 5, "featureSubsetStrategy": "sqrt"},
     trees=300,
+    settings={"maxDepth": 12, "minInstancesPerNode": 5, "featureSubsetStrategy": "sqrt"},
 )
 BOOSTED_SUBSAMPLED = ModelSpec(
     "boosted_subsampled",
     GBTClassifier,
-    {"maxDepth": 6, "stepSize": 0.05, "subsamplingRate": 0.9, "featureSubsetStrategy": "0.9"},
-    balanced=False,
     trees=300,
+    settings={"maxDepth": 6, "stepSize": 0.05, "subsamplingRate": 0.9, "featureSubsetStrategy": "0.9"},
+    balanced=False,
 )
 BOOSTED_LEAF_LIMITED = ModelSpec(
-    "boosted_leaf_limited", GBTClassifier, {"maxDepth": 5, "stepSize": 0.05, "minInstancesPerNode": 20}, trees=300
+    "boosted_leaf_limited",
+    GBTClassifier,
+    trees=300,
+    settings={"maxDepth": 5, "stepSize": 0.05, "minInstancesPerNode": 20},
 )
-BOOSTED_BALANCED = ModelSpec("boosted_balanced", GBTClassifier, {"maxDepth": 6, "stepSize": 0.05}, trees=300)
+BOOSTED_BALANCED = ModelSpec("boosted_balanced", GBTClassifier, trees=300, settings={"maxDepth": 6, "stepSize": 0.05})
 
 # The order of a line-up breaks ties on its leaderboard.
 LEADERBOARD_MODELS = (LOGISTIC_REGRESSION, RANDOM_FOREST, BOOSTED_SUBSAMPLED, BOOSTED_LEAF_LIMITED, BOOSTED_BALANCED)
 DONOR_SPLIT_MODELS = (
-    # Unlimited depth would let the model grow with the data.
-    ModelSpec("random_forest", RandomForestClassifier, {"maxDepth": 16, "featureSubsetStrategy": "sqrt"}, trees=100),
-    ModelSpec("boosted_unweighted", GBTClassifier, {"maxDepth": 6, "stepSize": 0.05}, balanced=False, trees=100),
+    # Deep, but not unlimited: that would let the model grow with the data.
+    replace(RANDOM_FOREST, trees=100, settings={"maxDepth": 16, "featureSubsetStrategy": "sqrt"}),
+    replace(BOOSTED_BALANCED, name="boosted_unweighted", trees=100, balanced=False),
     replace(BOOSTED_LEAF_LIMITED, trees=100),
 )
 

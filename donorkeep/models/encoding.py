@@ -4,15 +4,17 @@ MLlib's stages would use approximate medians and the sample deviation, and need
 every fold. Here all fits share one count of the distinct values, from which the exact figures follow.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
-from itertools import groupby
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from donorkeep.functions.literals import nested_literal
+from donorkeep.functions.literals import double_literal, nested_literal, text_list
 from donorkeep.operators.blocks import ranked
+from donorkeep.operators.frames import listed, summarise, unpivoted
 from donorkeep.operators.observations import FeatureSet
 from donorkeep.operators.quantiles import approximate_quantiles, exact_quantiles, long_values
 from donorkeep.parallel import run_together
@@ -24,13 +26,14 @@ MAX_INDICATORS = 100_000
 
 def numeric_counts(rows: DataFrame, features: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
     """How often each ``value``, null included, occurs in each numeric ``feature``."""
-    return long_values(rows, features, "feature", keep=groups).groupBy(*groups, "feature", "value").count()
+    cells = long_values(rows, features, "feature", keep=groups)
+    return summarise(cells, [*groups, "feature", "value"], "count(*) as count")
 
 
 def category_counts(rows: DataFrame, features: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
     """How often each non-null ``category`` occurs in each text ``feature``."""
-    cells = rows.unpivot(list(groups), list(features), "feature", "category").where("category is not null")
-    return cells.groupBy(*groups, "feature", "category").count()
+    cells = unpivoted(rows, groups, {name: name for name in features}, "feature", "category")
+    return summarise(cells.where("category is not null"), [*groups, "feature", "category"], "count(*) as count")
 
 
 def numeric_statistics(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
@@ -44,16 +47,13 @@ def numeric_statistics(counts: DataFrame, groups: Sequence[str] = ()) -> DataFra
     medians = exact_quantiles(counts.where("value is not null"), keys, [0.5])
     # One row per feature and group.
     fills = F.broadcast(medians.selectExpr(*keys, "quantiles[0] as fill_value"))
-    moments = (
-        counts.join(fills, keys)
-        .groupBy(*keys, "fill_value")
-        .agg(
-            F.expr("sum(if(value is null, count, 0)) as null_count"),
-            F.expr("sum(count * (value - fill_value)) / sum(count) as shift"),
-            F.expr("sum(count * (value - fill_value) * (value - fill_value)) / sum(count) as square"),
-        )
-    )
-    return moments.selectExpr(
+    return summarise(
+        counts.join(fills, keys),
+        [*keys, "fill_value"],
+        "sum(if(value is null, count, 0)) as null_count",
+        "sum(count * (value - fill_value)) / sum(count) as shift",
+        "sum(count * (value - fill_value) * (value - fill_value)) / sum(count) as square",
+    ).selectExpr(
         *keys,
         "null_count",
         "fill_value",
@@ -62,32 +62,25 @@ def numeric_statistics(counts: DataFrame, groups: Sequence[str] = ()) -> DataFra
     )
 
 
-def category_levels(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+def category_levels(counts: DataFrame) -> DataFrame:
     """Each feature's categories, numbered from 0 in code point order. The most frequent ``is_fill`` for nulls."""
-    keys = [*groups, "feature"]
     counts = materialize(counts, "feature-levels")
-    most_frequent = F.min_by("category", F.struct(-F.col("count"), "category"))
-    # One row per feature and group.
-    fills = F.broadcast(counts.groupBy(*keys).agg(most_frequent.alias("fill")))
-    return (
-        ranked(counts, keys, ["category"], "place")
-        .join(fills, keys)
-        .selectExpr(
-            *keys,
-            "category",
-            "int(place - 1) as category_no",
-            "concat('cat__', feature, '_', category) as encoded_name",
-            "count as row_count",
-            "category = fill as is_fill",
-        )
+    # One row per feature.
+    fills = F.broadcast(summarise(counts, ["feature"], "min_by(category, struct(-count, category)) as fill"))
+    return ranked(counts, ["feature"], ["category"], "place").join(fills, "feature").selectExpr(
+        "feature",
+        "category",
+        "int(place - 1) as category_no",
+        "concat('cat__', feature, '_', category) as encoded_name",
+        "count as row_count",
+        "category = fill as is_fill",
     )
 
 
 def approximate_medians(rows: DataFrame, features: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
     """The fill values from a sketch, for features with so many distinct values that counting them is costly."""
-    keys = [*groups, "feature"]
-    sketched = approximate_quantiles(long_values(rows, features, "feature", keep=groups), keys, [0.5])
-    return sketched.selectExpr(*keys, "value_count", "quantiles[0] as median_value")
+    sketched = approximate_quantiles(rows, features, "feature", [0.5], groups)
+    return sketched.selectExpr(*groups, "feature", "value_count", "quantiles[0] as median_value")
 
 
 @dataclass(frozen=True)
@@ -97,8 +90,9 @@ class Scaling:
     mean: float
     scale: float
 
-    def column(self) -> Column:
-        return F.expr(f"(coalesce({self.feature}, {self.fill!r}D) - ({self.mean!r}D)) / {self.scale!r}D")
+    def value(self) -> str:
+        fill, mean, scale = map(double_literal, (self.fill, self.mean, self.scale))
+        return f"(coalesce({self.feature}, {fill}) - {mean}) / {scale}"
 
 
 @dataclass(frozen=True)
@@ -107,10 +101,20 @@ class Indicators:
     fill: str
     categories: list[str]
 
-    def column(self) -> Column:
-        """A list with a 1 at the row's category; all zeros for a category unseen in fitting."""
-        value = F.coalesce(self.feature, F.lit(self.fill))
-        return F.transform(nested_literal(self.categories, "array<string>"), lambda c: (c == value).cast("double"))
+    @classmethod
+    def from_counts(cls, feature: str, counts: dict[str, int]) -> "Indicators":
+        categories = sorted(counts)
+        return cls(feature, max(categories, key=counts.get), categories)
+
+    def place(self) -> str:
+        """The row's category as its place in ``categories`` from 1, or 0 if it was not seen in fitting."""
+        found = f"int(array_position({text_list(self.categories)}, {self.feature}))"
+        return f"coalesce({found}, {self.categories.index(self.fill) + 1})"
+
+    def values(self) -> str:
+        """A list with a 1 at the row's ``place``: a window of that length slid over zeros around a single 1."""
+        size = len(self.categories)
+        return f"slice(array_insert(array_repeat(0D, {2 * size}), {size + 1}, 1D), {size + 2} - {self.place()}, {size})"
 
 
 @dataclass(frozen=True)
@@ -125,16 +129,24 @@ class Encoding:
         indicators = [f"cat__{levels.feature}_{category}" for levels in self.text for category in levels.categories]
         return [f"num__{scaling.feature}" for scaling in self.numeric] + indicators
 
-    def values(self) -> Column:
+    def values(self) -> str:
         """A row's encoded values, as a list in the order of ``names``."""
-        scaled = F.array(*[scaling.column() for scaling in self.numeric]).cast("array<double>")
-        return F.concat(scaled, *[levels.column() for levels in self.text])
+        scaled = f"cast(array({listed(scaling.value() for scaling in self.numeric)}) as array<double>)"
+        return f"concat({listed([scaled, *[levels.values() for levels in self.text]])})"
+
+    def weighted(self, weights: Iterable[float]) -> list[str]:
+        """Per feature, the sum of its encoded values times their weights, which are in the order of ``names``."""
+        weights = iter(weights)
+        terms = [f"{scaling.value()} * {double_literal(next(weights))}" for scaling in self.numeric]
+        for levels in self.text:
+            by_place = nested_literal([0.0, *islice(weights, len(levels.categories))], "array<double>")
+            terms.append(f"{by_place}[{levels.place()}]")
+        return terms
 
     def long_format(self, rows: DataFrame, key: str) -> DataFrame:
         """One row per key and ``encoded_name`` with its ``encoded_value``."""
-        values = rows.select(key, F.posexplode(self.values()).alias("place", "encoded_value"))
-        name = F.get(nested_literal(self.names, "array<string>"), F.col("place"))
-        return values.select(key, name.alias("encoded_name"), "encoded_value")
+        values = rows.selectExpr(key, f"posexplode({self.values()}) as (place, encoded_value)")
+        return values.selectExpr(key, f"{text_list(self.names)}[place] as encoded_name", "encoded_value")
 
     def to_document(self) -> dict:
         return asdict(self)
@@ -146,18 +158,15 @@ class Encoding:
 
 def fit_encoding(rows: DataFrame, features: FeatureSet) -> Encoding:
     """Fit on all rows, which are read twice."""
-    return fit_encodings(rows, features, [], [F.lit(True)])[0]
+    return fit_encodings(rows, features, [], ["true"])[0]
 
 
-def fit_encodings(
-    rows: DataFrame, features: FeatureSet, parts: Sequence[str], subsets: Sequence[Column]
-) -> list[Encoding]:
+def fit_encodings(rows: DataFrame, features: FeatureSet, parts: Sequence[str], subsets: Sequence[str]) -> list[Encoding]:
     """One encoding per subset of the rows. Subsets are conditions on the ``parts`` columns and may overlap."""
-    memberships = F.array_compact(F.array(*[F.when(subset, number) for number, subset in enumerate(subsets)]))
 
     def per_subset(counts: DataFrame, value: str) -> DataFrame:
-        spread = counts.withColumn("subset", F.explode(memberships))
-        return spread.groupBy("subset", "feature", value).agg(F.sum("count").alias("count"))
+        spread = counts.selectExpr("*", f"posexplode(array({listed(subsets)})) as (subset, member)").where("member")
+        return summarise(spread, ["subset", "feature", value], "sum(count) as count")
 
     def fit_numbers() -> dict:
         counts = per_subset(numeric_counts(rows, features.numeric, parts), "value")
@@ -167,8 +176,14 @@ def fit_encodings(
         }
 
     def fit_text() -> dict:
-        levels = category_levels(per_subset(category_counts(rows, features.text, parts), "category"), ["subset"])
-        return _collect_indicators(levels, MAX_INDICATORS * len(subsets))
+        most = MAX_INDICATORS * len(subsets)
+        levels = per_subset(category_counts(rows, features.text, parts), "category").take(most + 1)
+        if len(levels) > most:
+            raise ValueError(f"The text features have over {MAX_INDICATORS} categories, too many for indicators")
+        counts = defaultdict(dict)
+        for subset, feature, category, count in levels:
+            counts[subset, feature][category] = count
+        return {key: Indicators.from_counts(key[1], categories) for key, categories in counts.items()}
 
     scalings, indicators = run_together(rows.sparkSession, [fit_numbers, fit_text])
     return [
@@ -178,15 +193,3 @@ def fit_encodings(
         )
         for number in range(len(subsets))
     ]
-
-
-def _collect_indicators(levels: DataFrame, most: int) -> dict[tuple[int, str], Indicators]:
-    rows = levels.select("subset", "feature", "category_no", "category", "is_fill").take(most + 1)
-    if len(rows) > most:
-        raise ValueError(f"The text features have over {MAX_INDICATORS} categories, too many for indicator columns")
-    indicators = {}
-    for (subset, feature), group in groupby(sorted(rows), key=lambda row: row[:2]):
-        categories = list(group)
-        fill = next(row.category for row in categories if row.is_fill)
-        indicators[subset, feature] = Indicators(feature, fill, [row.category for row in categories])
-    return indicators

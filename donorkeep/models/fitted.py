@@ -1,16 +1,20 @@
 """A fitted classifier together with its encoding: fitting, scoring, saving and loading."""
 
+from abc import ABC, abstractmethod
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import classification
+from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from donorkeep.functions.literals import double_literal
 from donorkeep.models.classifiers import ModelSpec
 from donorkeep.models.encoding import Encoding
-from donorkeep.models.scoring import Scorer, check_model_size
+from donorkeep.models.logistic import fit_logistic
+from donorkeep.models.scoring import ArrayModel, Scorer, check_model_size
 from donorkeep.models.trees import LEAF, LinearModel, Tree, TreeEnsemble
 from donorkeep.sources import storage
 
@@ -18,81 +22,105 @@ from donorkeep.sources import storage
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-def _vector(encoding: Encoding) -> Column:
-    """The encoded row. MLlib needs at least one input, so an empty encoding gives a constant."""
-    return array_to_vector(encoding.values() if encoding.names else F.array(F.lit(0.0))).alias("_features")
-
-
-@dataclass(frozen=True)
-class FittedModel:
+@dataclass
+class FittedModel(ABC):
     name: str
     encoding: Encoding
-    classifier: classification.ProbabilisticClassificationModel
 
-    @classmethod
-    def fit(cls, spec: ModelSpec, rows: DataFrame, encoding: Encoding, class_sizes: dict[int, int]) -> "FittedModel":
+    @staticmethod
+    def fit(spec: ModelSpec, rows: DataFrame, encoding: Encoding, class_sizes: Counter) -> "FittedModel":
         """Fit on labelled rows. Without any, as in a log too short for labels, the model answers 0.5."""
         if not class_sizes:
-            rows, class_sizes = rows.sparkSession.range(2).selectExpr("int(id) as label"), {0: 1, 1: 1}
-        weights = {label: sum(class_sizes.values()) / (2 * size) for label, size in class_sizes.items()}
-        if not spec.balanced:
-            weights = dict.fromkeys(class_sizes, 1.0)
-        examples = rows.select(
-            _vector(encoding),
-            F.col("label").cast("double").alias("label", metadata=_BINARY_LABEL),
-            F.when(F.col("label") == 1, weights.get(1, 0.0)).otherwise(weights.get(0, 0.0)).alias("weight"),
+            return LogisticModel(spec.name, encoding, LinearModel(np.zeros(0), 0.0))
+        weights = {label: class_sizes.total() / (2 * n) if spec.balanced else 1.0 for label, n in class_sizes.items()}
+        cases = " ".join(f"when {label} then {double_literal(weight)}" for label, weight in weights.items())
+        examples = rows.selectExpr(
+            "double(label) as label", f"case label {cases} end as weight", f"{encoding.values()} as inputs"
         )
-        estimator = spec.estimator(sum(weights[label] * size for label, size in class_sizes.items()))
-        estimator.setParams(
-            featuresCol="_features",
-            weightCol="weight",
-            probabilityCol="_probabilities",
-            rawPredictionCol="_margins",
-            predictionCol="_class",
-        )
-        return cls(spec.name, encoding, estimator.fit(examples))
+        if spec.learner is None:
+            total_weight = sum(weights[label] * n for label, n in class_sizes.items())
+            return LogisticModel(spec.name, encoding, fit_logistic(examples, len(encoding.names), total_weight))
+        learner = spec.tree_learner().setWeightCol("weight").setFeaturesCol("_features")
+        learner.setProbabilityCol("_probabilities").setRawPredictionCol("_margins").setPredictionCol("_class")
+        vectors = examples.select(F.col("label").alias("label", metadata=_BINARY_LABEL), "weight", _vector("inputs"))
+        return TreeModel(spec.name, encoding, learner.fit(vectors))
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> "FittedModel":
+        saved = storage.read_document(spark, storage.required(spark, f"{path}/model.json"))
+        name, encoding = saved["name"], Encoding.from_document(saved["encoding"])
+        if "coefficients" in saved:
+            return LogisticModel(name, encoding, LinearModel(np.array(saved["coefficients"]), saved["intercept"]))
+        kind = GBTClassificationModel if saved["boosted"] else RandomForestClassificationModel
+        return TreeModel(name, encoding, kind.load(storage.required(spark, f"{path}/trees")), saved_at=path)
 
-    @property
-    def is_trees(self) -> bool:
-        return not isinstance(self.classifier, classification.LogisticRegressionModel)
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model with its encoding to a folder, replacing an earlier copy."""
+        saved = {"name": self.name, "encoding": self.encoding.to_document()} | self._save_parameters(path)
+        storage.write_document(spark, f"{path}/model.json", saved)
+
+    def scorer(self, spark: SparkSession) -> Scorer:
+        """The same model as arrays over the encoded features, which the explainers need."""
+        return Scorer(self._as_arrays(spark), self.encoding.names, self.encoding.values())
 
+    @abstractmethod
     def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
         """Add the probability of class 1."""
-        scored = self.classifier.transform(rows.select("*", _vector(self.encoding)))
-        return scored.select(*rows.columns, vector_to_array(F.col("_probabilities"))[1].alias(name))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write classifier and encoding to a folder, replacing an earlier copy."""
-        self.classifier.write().overwrite().save(f"{path}/classifier")
-        manifest = {"name": self.name, "class": type(self.classifier).__name__, "encoding": self.encoding.to_document()}
-        storage.write_document(spark, f"{path}/model.json", manifest)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "FittedModel":
-        for part in ("model.json", "classifier"):
-            if not storage.exists(spark, f"{path}/{part}"):
-                raise FileNotFoundError(f"The saved model {path} is missing its {part}")
-        manifest = storage.read_document(spark, f"{path}/model.json")
-        classifier = getattr(classification, manifest["class"]).load(f"{path}/classifier")
-        return cls(manifest["name"], Encoding.from_document(manifest["encoding"]), classifier)
-
-    def scorer(self, spark: SparkSession, saved_at: str | None = None) -> Scorer:
-        """The same model as arrays over the encoded features, which the explainers need.
-
-        MLlib shows a tree's nodes only in its saved form, so the model is saved unless it is ``saved_at``.
-        """
-        if not self.is_trees:
-            coefficients = self.classifier.coefficients.toArray()[: len(self.encoding.names)]
-            model = LinearModel(coefficients, self.classifier.intercept)
-        else:
-            if saved_at is None:
-                saved_at = storage.scratch_folder(spark, "model")
-                self.save(spark, saved_at)
-            boosted = isinstance(self.classifier, classification.GBTClassificationModel)
-            nodes = spark.read.parquet(f"{saved_at}/classifier/data")
-            check_model_size(self.classifier.totalNumNodes)
-            model = _ensemble(nodes, self.classifier.treeWeights, boosted)
-        return Scorer(model, self.encoding.names, self.encoding.values())
+    @abstractmethod
+    def _save_parameters(self, path: str) -> dict:
+        """Write what is large to the folder, and return the rest."""
+
+    @abstractmethod
+    def _as_arrays(self, spark: SparkSession) -> ArrayModel:
+        """The parameters as an array model."""
+
+
+@dataclass
+class LogisticModel(FittedModel):
+    linear: LinearModel
+
+    def log_odds(self) -> str:
+        return " + ".join([double_literal(self.linear.intercept), *self.encoding.weighted(self.linear.coefficients)])
+
+    def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
+        return rows.selectExpr("*", f"1 / (1 + exp(-({self.log_odds()}))) as {name}")
+
+    def _save_parameters(self, path: str) -> dict:
+        return {"coefficients": self.linear.coefficients.tolist(), "intercept": self.linear.intercept}
+
+    def _as_arrays(self, spark: SparkSession) -> ArrayModel:
+        return self.linear
+
+
+@dataclass
+class TreeModel(FittedModel):
+    ensemble: RandomForestClassificationModel | GBTClassificationModel
+    saved_at: str | None = None
+
+    @property
+    def boosted(self) -> bool:
+        return isinstance(self.ensemble, GBTClassificationModel)
+
+    def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
+        scored = self.ensemble.transform(rows.select("*", _vector(self.encoding.values())))
+        return scored.withColumn(name, vector_to_array(F.col("_probabilities"))[1]).selectExpr(*rows.columns, name)
+
+    def _save_parameters(self, path: str) -> dict:
+        self.ensemble.write().overwrite().save(f"{path}/trees")
+        self.saved_at = path
+        return {"boosted": self.boosted}
+
+    def _as_arrays(self, spark: SparkSession) -> ArrayModel:
+        """MLlib shows a tree's nodes only in its saved form, so an unsaved model is saved to scratch space."""
+        check_model_size(self.ensemble.totalNumNodes)
+        if self.saved_at is None:
+            self.save(spark, storage.scratch_folder(spark, "model"))
+        return _ensemble(spark.read.parquet(f"{self.saved_at}/trees/data"), self.ensemble.treeWeights, self.boosted)
+
+
+def _vector(values: str) -> Column:
+    return array_to_vector(F.expr(values)).alias("_features")
 
 
 def _ensemble(saved_nodes: DataFrame, tree_weights: list[float], boosted: bool) -> TreeEnsemble:

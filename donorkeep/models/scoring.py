@@ -19,6 +19,9 @@ ArrayModel = TreeEnsemble | LinearModel
 # About 1 GB of node arrays. A model is held whole by every task that uses it.
 MAX_MODEL_NODES = 20_000_000
 
+# Enough cases to hide the cost of a NumPy call, and few enough for a feature's values to stay in the cache.
+CASES_PER_CALL = 30_000
+
 _LARGEST_DECK_ROWS = 30_000
 _SMALLEST_DECK_ROWS = 500
 _FEW_DECKS = 8
@@ -31,7 +34,7 @@ class Scorer:
 
     model: ArrayModel
     names: Sequence[str]
-    inputs: Column
+    inputs: str
 
     def broadcast(self, spark: SparkSession) -> Broadcast:
         """Send the model to the executors. Its size was checked when it was loaded."""
@@ -46,7 +49,7 @@ class Scorer:
         def model_probability(inputs: pa.Array) -> pa.Array:
             return pa.array(model.value.probability(as_batch(inputs)))
 
-        return model_probability(self.inputs)
+        return model_probability(F.expr(self.inputs))
 
 
 def check_model_size(nodes: int) -> None:
@@ -88,5 +91,5 @@ def map_shuffled_decks(
         return work(shuffled, np.random.default_rng([seed, number[0].as_py()]))
 
     lot = lottery_number(key, "decks", seed)
-    dealt = rows.withColumns({"_lot": lot, "_deck": F.pmod(lot, F.lit(decks)).cast("int")})
+    dealt = rows.selectExpr("*", f"{lot} as _lot", f"int(pmod({lot}, {decks})) as _deck")
     return dealt.repartitionById(tasks, "_deck").groupBy("_deck").applyInArrow(run, schema)

@@ -1,18 +1,18 @@
 """Forests that were trained elsewhere and are kept as a table with one row per tree."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
-from donorkeep.functions.literals import nested_literal
+from donorkeep.functions.literals import text_list
 from donorkeep.models.scoring import Scorer, check_model_size
 from donorkeep.models.trees import LEAF, Tree, TreeEnsemble
+from donorkeep.operators.frames import listed, single_value
 from donorkeep.operators.observations import ALL_FEATURES, FeatureSet
 
 
 def load_forests(saved_trees: DataFrame, features: FeatureSet = ALL_FEATURES) -> dict[str, Scorer]:
     """The stored forests by target. They test unencoded features, and all take the same inputs."""
-    check_model_size(saved_trees.agg(F.sum(F.size("nodes"))).collect()[0][0] or 0)
+    check_model_size(single_value(saved_trees, "sum(size(nodes))") or 0)
     stored = sorted(saved_trees.collect(), key=lambda tree: tree.tree_id)
     categories = sorted({node.category for tree in stored for node in tree.nodes if node.category is not None})
     feature_numbers = {name: number for number, name in enumerate(features.names)}
@@ -40,8 +40,7 @@ def _node(node: Row, features: dict[str, int], categories: dict[str, int]) -> tu
     return features[node.feature], *rightward, not node.null_left, *children, float(node.cover), 0.0
 
 
-def _inputs(features: FeatureSet, categories: list[str]) -> Column:
+def _inputs(features: FeatureSet, categories: list[str]) -> str:
     """Numbers as they are; text as its place among the tested categories, or 0 if no tree tests for it."""
-    tested = nested_literal(categories, "array<string>")
-    numbers = F.expr(f"array({', '.join(f'double({name})' for name in features.numeric)})")
-    return F.concat(numbers, F.array(*[F.array_position(tested, F.col(name)).cast("double") for name in features.text]))
+    places = [f"array_position({text_list(categories)}, {name})" for name in features.text]
+    return f"array({listed(f'double({value})' for value in (*features.numeric, *places))})"

@@ -7,22 +7,21 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from donorkeep.functions.literals import literal_frame
 from donorkeep.functions.numbers import predicted_class
 from donorkeep.models.classifiers import LOGISTIC_REGRESSION, ModelSpec
 from donorkeep.models.encoding import fit_encodings
 from donorkeep.models.fitted import FittedModel
 from donorkeep.operators import metrics, splits
-from donorkeep.operators.model_reports import evaluation_documents
+from donorkeep.operators.frames import literal_frame, summarise
+from donorkeep.operators.model_reports import TEST_METRICS, evaluation_documents
 from donorkeep.operators.observations import ALL_FEATURES, COMPACT_FEATURES, FeatureSet, model_matrix
 from donorkeep.operators.splits import FOLDS, TEST, TRAIN
 from donorkeep.parallel import run_together
 from donorkeep.settings import TARGETS
-from donorkeep.sources.schemas import DOUBLE, INT, TEXT, record
-from donorkeep.sources.storage import materialize, scratch_folder, shared_folder
+from donorkeep.sources.schemas import DOUBLE, INT, LONG, TEXT, record
+from donorkeep.sources.storage import checkpoint, materialize, scratch_folder
 
 MODEL_KEY = ["target_name", "model_name"]
 FOLD_NUMBERS = tuple(range(1, FOLDS + 1))
@@ -42,7 +41,7 @@ def row_level_split(observed: DataFrame, targets: Sequence[str] = TARGETS) -> Da
 def donor_level_split(compact_observed: DataFrame) -> DataFrame:
     """The stored model matrix of the compact features, with whole donors held out and no folds."""
     matrix = model_matrix(compact_observed, COMPACT_FEATURES, keys=("donation_id", "donor_id"))
-    return materialize(splits.donor_split(matrix).withColumn("fold_no", F.lit(None).cast("int")), "split")
+    return materialize(splits.donor_split(matrix).selectExpr("*", "int(null) as fold_no"), "split")
 
 
 @dataclass(frozen=True)
@@ -52,14 +51,13 @@ class Trial:
     target: str
     fold: int | None = None
 
-    def learns_from(self) -> Column:
+    def learns_from(self) -> str:
         """Which of the train rows."""
-        of_target = F.col("target_name") == self.target
-        return of_target if self.fold is None else of_target & (F.col("fold_no") != self.fold)
+        return f"target_name = '{self.target}'" + ("" if self.fold is None else f" and fold_no != {self.fold}")
 
-    def judged_on(self) -> Column:
-        held_out = F.col("split_name") == TEST if self.fold is None else F.col("fold_no") == self.fold
-        return (F.col("target_name") == self.target) & held_out
+    def judged_on(self) -> str:
+        held_out = f"split_name = '{TEST}'" if self.fold is None else f"fold_no = {self.fold}"
+        return f"target_name = '{self.target}' and {held_out}"
 
 
 class Trainer:
@@ -69,10 +67,9 @@ class Trainer:
         self.spark = split.sparkSession
         self.split = split
         self.trials = list(trials)
-        train = split.where(F.col("split_name") == TRAIN).select(
-            "target_name", "donation_id", "fold_no", "label", *features.names
-        )
-        self._fold_sizes = train.groupBy("target_name", "fold_no", "label").count().collect()
+        strata = ["target_name", "fold_no", "label"]
+        train = split.where(f"split_name = '{TRAIN}'").selectExpr("donation_id", *strata, *features.names)
+        self._fold_sizes = summarise(train, strata, "count(*)").collect()
         targets = list(dict.fromkeys(trial.target for trial in trials))
         subsets = [trial.learns_from() for trial in trials]
         encodings, *arranged = run_together(
@@ -98,9 +95,8 @@ class Trainer:
         rows = self.class_sizes(trial).total()
         few = min(math.ceil(rows / _SMALL_PARTITION_ROWS), _FEW_PARTITIONS)
         partitions = max(1, few, math.ceil(rows / _LARGE_PARTITION_ROWS))
-        shared_folder(self.spark)
         own = train.where(trial.learns_from())
-        return own.repartition(partitions, "donation_id").sortWithinPartitions("donation_id").checkpoint()
+        return checkpoint(own.repartition(partitions, "donation_id").sortWithinPartitions("donation_id"))
 
     def fit(self, trial: Trial, spec: ModelSpec) -> FittedModel:
         rows = self._train_rows[trial.target].where(trial.learns_from())
@@ -116,8 +112,8 @@ class Trainer:
 
         def fit_and_predict(number: int, trial: Trial, spec: ModelSpec) -> FittedModel | None:
             model = self.fit(trial, spec)
-            cases = model.score(self.split.where(trial.judged_on())).withColumn("model_name", F.lit(spec.name))
-            cases.select(*_CASES.names).write.parquet(f"{folder}/{number}")
+            cases = model.score(self.split.where(trial.judged_on())).selectExpr("*", f"'{spec.name}' as model_name")
+            cases.selectExpr(*_CASES.names).write.parquet(f"{folder}/{number}")
             return model if trial.fold is None else None
 
         work = list(product(self.trials, specs))
@@ -135,24 +131,24 @@ def train_and_predict(observed: DataFrame, target: str, spec: ModelSpec) -> Data
     """Split the observations labelled for a target, fit one model, and predict both sides of the split."""
     split = row_level_split(observed, [target])
     scored = fit_model(split, target, spec).score(split)
-    prediction = predicted_class(F.col("probability")).alias("prediction")
-    return scored.select("donation_id", "label", "split_name", "probability", prediction)
+    prediction = f"{predicted_class('probability')} as prediction"
+    return scored.selectExpr("donation_id", "label", "split_name", "probability", prediction)
 
 
 def logistic_coefficients(observed: DataFrame, target: str) -> DataFrame:
     """The terms of the balanced logistic model fitted on all labelled rows; none unless both classes occur."""
-    matrix = model_matrix(observed, targets=[target])
-    everything = matrix.withColumns({"split_name": F.lit(TRAIN), "fold_no": F.lit(None).cast("int")})
-    trial = Trial(target)
-    trainer = Trainer(everything, ALL_FEATURES, [trial])
+    matrix, trial = model_matrix(observed, targets=[target]), Trial(target)
+    trainer = Trainer(matrix.selectExpr("*", f"'{TRAIN}' as split_name", "int(null) as fold_no"), ALL_FEATURES, [trial])
     sizes, terms = trainer.class_sizes(trial), []
     if len(sizes) == 2:
         model = trainer.fit(trial, LOGISTIC_REGRESSION)
-        coefficients = dict(zip(model.encoding.names, model.classifier.coefficients.toArray()))
-        coefficients["intercept"] = model.classifier.intercept
-        objective = model.classifier.summary.objectiveHistory[-1] * sizes.total()
-        terms = [(term, value, objective, sizes.total()) for term, value in coefficients.items()]
-    schema = "term string, coefficient double, objective double, training_rows bigint"
+        coefficients = model.linear.coefficients
+        misses = matrix.selectExpr("label", f"(1 - 2 * label) * ({model.log_odds()}) as miss")
+        losses = summarise(misses, ["label"], "avg(greatest(miss, 0) + log1p(exp(-abs(miss)))) as mean").collect()
+        objective = (sizes.total() * sum(loss.mean for loss in losses) + coefficients @ coefficients) / 2
+        values = [*zip(model.encoding.names, coefficients), ("intercept", model.linear.intercept)]
+        terms = [(term, value, objective, sizes.total()) for term, value in values]
+    schema = record(term=TEXT, coefficient=DOUBLE, objective=DOUBLE, training_rows=LONG)
     return literal_frame(observed.sparkSession, terms, schema)
 
 
@@ -181,7 +177,7 @@ class Leaderboard:
     standings: DataFrame
 
     def best(self, target: str) -> FittedModel:
-        winner = self.standings.where((F.col("target_name") == target) & (F.col("model_rank") == 1)).first()
+        winner = self.standings.where(f"target_name = '{target}' and model_rank = 1").first()
         return self.models[target, winner.model_name]
 
     def table(self) -> DataFrame:
@@ -192,7 +188,7 @@ class Leaderboard:
             "test_rows",
             "metrics.positive_rate_train",
             "metrics.positive_rate_test",
-            *[f"metrics.{name}" for name in (*metrics.THRESHOLD_METRICS, "roc_auc", "pr_auc")],
+            *[f"metrics.{name}" for name in TEST_METRICS],
             "cv_metrics.roc_auc.mean as cv_roc_auc_mean",
             "cv_metrics.roc_auc.std as cv_roc_auc_std",
         )
@@ -211,11 +207,11 @@ def train_leaderboard(
             for target in TARGETS
             for place, spec in enumerate(specs)
         ],
-        "target_name string, model_name string, place int, train_rows bigint",
+        record(target_name=TEXT, model_name=TEXT, place=INT, train_rows=LONG),
     )
-    by_test_auc = Window.partitionBy("target_name").orderBy(F.desc_nulls_last("metrics.roc_auc"), "place")
-    test_rows = F.aggregate(F.flatten("metrics.confusion_matrix"), F.lit(0).cast("long"), lambda a, b: a + b)
-    standings = line_up.join(evaluation_documents(cases, MODEL_KEY), MODEL_KEY, "left").withColumns(
-        {"model_rank": F.row_number().over(by_test_auc), "test_rows": F.coalesce(test_rows, F.lit(0))}
+    standings = line_up.join(evaluation_documents(cases, MODEL_KEY), MODEL_KEY, "left").selectExpr(
+        "* except (place)",
+        "row_number() over (partition by target_name order by metrics.roc_auc desc nulls last, place) as model_rank",
+        "coalesce(aggregate(flatten(metrics.confusion_matrix), 0L, (rows, cell) -> rows + cell), 0) as test_rows",
     )
-    return Leaderboard(models, materialize(standings.drop("place"), "standings"))
+    return Leaderboard(models, materialize(standings, "standings"))

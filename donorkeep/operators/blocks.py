@@ -10,20 +10,24 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from donorkeep.functions.literals import nested_literal
+from donorkeep.operators.frames import listed, single_value, summarise
 from donorkeep.settings import SEED
 from donorkeep.sources import storage
 
 MIN_BLOCK_ROWS_SETTING = "spark.donorkeep.minBlockRows"
 
+SO_FAR = "rows between unbounded preceding and current row"
+BEFORE = "rows between unbounded preceding and 1 preceding"
+WHOLE = "rows between unbounded preceding and unbounded following"
+
 _BLOCKS_PER_PARTITION = 4
 _LARGE_BLOCK_ROWS = 4_000_000
 _MAX_BLOCKS = 65_536
 _SAMPLED_ROWS_PER_BLOCK = 16
+_STORED_BYTES_PER_KEY = 8
 
 # Spark pads the number in a file's name to five digits; beyond that, name order is not row order.
 _MAX_ORDERED_FILES = 100_000
@@ -35,62 +39,52 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _block_count(spark: SparkSession, rows: int) -> int:
-    wanted = max(_BLOCKS_PER_PARTITION * shuffle_partitions(spark), rows // _LARGE_BLOCK_ROWS)
-    return min(wanted, _MAX_BLOCKS, rows // int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, "2500")))
-
-
 @dataclass(frozen=True)
 class RangeBlocks:
-    """Cut points that divide a sort order into blocks of about equal size.
+    """Cut points that divide the ascending order of ``columns`` into blocks of about equal size.
 
     The cuts come from a sample of bounded size and only balance the work: any cuts give the same results.
     A row's block depends on nothing but its values, so a retried task finds the same blocks.
     """
 
-    key_type: StructType
+    columns: Sequence[str]
+    key_type: str
     cuts: list[dict]
 
     @classmethod
     def fit(cls, frame: DataFrame, columns: Sequence[str]) -> "RangeBlocks":
-        """Blocks for the ascending order of ``columns``. Reads ``frame`` twice, so that should be a scan."""
-        keys = frame.select(*columns)
-        rows = keys.count()
-        blocks = _block_count(frame.sparkSession, rows)
+        """Reads ``frame`` twice, so that should be a scan. One whose files could fill no two blocks is not read."""
+        spark, keys = frame.sparkSession, frame.selectExpr(*columns)
+        key_type = keys.schema.simpleString()
+        min_rows = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, "25000"))
+        rows = keys.count() if storage.estimated_bytes(keys) > 2 * min_rows * _STORED_BYTES_PER_KEY else 0
+        wanted = max(_BLOCKS_PER_PARTITION * shuffle_partitions(spark), rows // _LARGE_BLOCK_ROWS)
+        blocks = min(wanted, _MAX_BLOCKS, rows // min_rows)
         if blocks < 2:
-            return cls(keys.schema, [])
+            return cls(columns, key_type, [])
         stride = min(_SAMPLED_ROWS_PER_BLOCK, rows // blocks)
-        ordered = F.sort_array(F.collect_list(F.struct(*columns)))
-        cuts = F.filter(ordered, lambda _, position: position % stride == stride - 1)
         sample = keys.sample(fraction=stride * blocks / rows, seed=SEED)
-        return cls(keys.schema, json.loads(sample.agg(F.to_json(cuts)).collect()[0][0]))
+        cuts = f"filter(sort_array(collect_list(struct(*))), (key, place) -> (place + 1) % {stride} = 0)"
+        return cls(columns, key_type, json.loads(single_value(sample, f"to_json({cuts})")))
 
-    def block(self) -> Column:
+    def block(self) -> str:
         """The number of cuts at or below a row's key, by binary search."""
         if not self.cuts:
-            return F.lit(0)
-        cuts = nested_literal(self.cuts, ArrayType(self.key_type))
-        key = F.struct(*self.key_type.names)
-        strides = F.lit([2**power for power in reversed(range(len(self.cuts).bit_length()))])
-
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, passed + stride - 1) <= key, passed + stride).otherwise(passed)
-
-        return F.aggregate(strides, F.lit(0), advance)
+            return "0"
+        cuts = nested_literal(self.cuts, f"array<{self.key_type}>")
+        strides = listed(str(2**power) for power in reversed(range(len(self.cuts).bit_length())))
+        reached = f"get({cuts}, passed + stride - 1) <= struct({listed(self.columns)})"
+        return f"aggregate(array({strides}), 0, (passed, stride) -> if({reached}, passed + stride, passed))"
 
 
-def hash_block(spark: SparkSession, hashed: Column) -> Column:
+def hash_block(spark: SparkSession, hashed: str) -> str:
     """Blocks for the order of a 64-bit hash: its leading bits, which are uniform without any sampling."""
     blocks = min(max(_BLOCKS_PER_PARTITION * shuffle_partitions(spark), 256), _MAX_BLOCKS)
-    return F.shiftright(hashed, 64 - math.ceil(math.log2(blocks)))
+    return f"shiftright({hashed}, {64 - math.ceil(math.log2(blocks))})"
 
 
 def running_totals(
-    frame: DataFrame,
-    groups: Sequence[str],
-    order: Sequence[str],
-    amounts: Mapping[str, Column],
-    block: Column | None = None,
+    frame: DataFrame, groups: Sequence[str], order: Sequence[str], amounts: Mapping[str, str], block: str | None = None
 ) -> DataFrame:
     """Add ``<name>``, each amount summed up to and including the row, and ``<name>_total`` for its group.
 
@@ -100,45 +94,46 @@ def running_totals(
     if block is None:
         blocks = RangeBlocks.fit(frame, [*groups, *order])
         if not blocks.cuts:
-            return _running_totals_of_one_block(frame, groups, order, amounts)
+            return _totals_within_one_block(frame, groups, order, amounts)
         block = blocks.block()
 
     # As one struct the key matches on null groups too, and the join reuses the window's shuffle.
-    celled = frame.withColumn("_cell", F.struct(*groups, block.alias("_block")))
-    group = Window.partitionBy(*[f"_cell.{name}" for name in groups])
-    earlier_blocks = group.orderBy("_cell._block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        celled.groupBy("_cell")
-        .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-        .select(
-            "_cell",
-            *[F.coalesce(F.sum(name).over(earlier_blocks), F.lit(0)).alias(f"_{name}") for name in amounts],
-            *[F.sum(name).over(group).alias(f"{name}_total") for name in amounts],
-        )
+    celled = frame.selectExpr("*", f"struct({listed([*groups, f'{block} as _block'])}) as _cell")
+    across_blocks = _window([f"_cell.{name}" for name in groups], ["_cell._block"])
+    offsets = summarise(celled, ["_cell"], *[f"sum({amount}) as {name}" for name, amount in amounts.items()]).selectExpr(
+        "_cell",
+        *[f"coalesce(sum({name}) over ({across_blocks} {BEFORE}), 0) as _before_{name}" for name in amounts],
+        *[f"sum({name}) over ({across_blocks} {WHOLE}) as {name}_total" for name in amounts],
     )
-    in_block = Window.partitionBy("_cell").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        celled.withColumns({name: F.sum(amount).over(in_block) for name, amount in amounts.items()})
-        .join(offsets, "_cell")
-        .withColumns({name: F.col(name) + F.col(f"_{name}") for name in amounts})
-        .drop("_cell", *[f"_{name}" for name in amounts])
+    in_block = _window(["_cell"], order)
+    local = celled.selectExpr(
+        "*", *[f"sum({amount}) over ({in_block} {SO_FAR}) as _local_{name}" for name, amount in amounts.items()]
     )
+    return local.join(offsets, "_cell").selectExpr(
+        *frame.columns,
+        *[f"_before_{name} + _local_{name} as {name}" for name in amounts],
+        *[f"{name}_total" for name in amounts],
+    )
+
+
+def _window(groups: Sequence[str], order: Sequence[str]) -> str:
+    return f"partition by {listed(groups)} order by {listed(order)}" if groups else f"order by {listed(order)}"
 
 
-def _running_totals_of_one_block(
-    frame: DataFrame, groups: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]
+def _totals_within_one_block(
+    frame: DataFrame, groups: Sequence[str], order: Sequence[str], amounts: Mapping[str, str]
 ) -> DataFrame:
-    ordered = Window.partitionBy(*groups).orderBy(*order)
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    running = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    totals = {f"{name}_total": F.sum(amount).over(whole) for name, amount in amounts.items()}
-    return frame.withColumns(running | totals)
+    window = _window(groups, order)
+    return frame.selectExpr(
+        "*",
+        *[f"sum({amount}) over ({window} {SO_FAR}) as {name}" for name, amount in amounts.items()],
+        *[f"sum({amount}) over ({window} {WHOLE}) as {name}_total" for name, amount in amounts.items()],
+    )
 
 
 def ranked(frame: DataFrame, groups: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 1, under the terms of ``running_totals``."""
-    return running_totals(frame, groups, order, {name: F.lit(1)}).drop(f"{name}_total")
+    return running_totals(frame, groups, order, {name: "1"}).drop(f"{name}_total")
 
 
 def sorted_with_position(frame: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
@@ -146,17 +141,11 @@ def sorted_with_position(frame: DataFrame, order: Sequence[Column], name: str) -
 
     The checkpoint pins the sampled ranges, so the partition sizes still hold after an executor is lost.
     """
-    spark = frame.sparkSession
-    storage.shared_folder(spark)
-    partitions = min(shuffle_partitions(spark), _MAX_ORDERED_FILES)
-    placed = (
-        frame.repartitionByRange(partitions, *order)
-        .sortWithinPartitions(*order)
-        .withColumn(name, F.monotonically_increasing_id())
-        .checkpoint()
-    )
-    partition = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(placed.groupBy(partition).count().collect())
+    partitions = min(shuffle_partitions(frame.sparkSession), _MAX_ORDERED_FILES)
+    in_order = frame.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    placed = storage.checkpoint(in_order.selectExpr("*", "monotonically_increasing_id() as _id"))
+    partition = f"int(shiftright(_id, {_ROW_BITS}))"
+    sizes = dict(summarise(placed, [partition], "count(*)").collect())
     starts = list(accumulate((sizes.get(number, 0) for number in range(partitions)), initial=0))
-    place_in_partition = F.col(name).bitwiseAND(2**_ROW_BITS - 1)
-    return placed.withColumn(name, F.get(nested_literal(starts, "array<bigint>"), partition) + place_in_partition)
+    start = f"get({nested_literal(starts, 'array<bigint>')}, {partition})"
+    return placed.selectExpr(*frame.columns, f"{start} + (_id & {2**_ROW_BITS - 1}) as {name}")

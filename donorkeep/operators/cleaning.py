@@ -3,18 +3,20 @@
 from collections.abc import Callable, Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from donorkeep.functions.cells import parse_date, parse_number, tidy_text
+from donorkeep.functions.cells import as_typed, parse_date, parse_number, tidy_text
+from donorkeep.functions.literals import date_literal, text_list
 from donorkeep.operators.blocks import sorted_with_position
+from donorkeep.operators.frames import single_value, stacked, summarise
 from donorkeep.operators.skew import LOG_ORDER, BusyDonors
 
-CellReaders = Mapping[str, Callable[[str], Column]]
+CellReaders = Mapping[str, Callable[[str], str]]
 
 # The cleaned columns, in order, and how each is read. Ids are never altered.
 DONOR_CELLS: CellReaders = {
-    "donor_id": F.col,
+    "donor_id": as_typed,
     "gender": tidy_text,
     "age": parse_number,
     "blood_group": tidy_text,
@@ -24,65 +26,96 @@ DONOR_CELLS: CellReaders = {
     "donor_status": tidy_text,
 }
 DONATION_CELLS: CellReaders = {
-    "donation_id": F.col,
+    "donation_id": as_typed,
     "donation_date": parse_date,
-    "donor_id": F.col,
+    "donor_id": as_typed,
     "blood_group": tidy_text,
     "units_collected": parse_number,
     "donation_type": tidy_text,
     "collection_source": tidy_text,
-    "camp_id": F.col,
+    "camp_id": as_typed,
 }
 
+_HORIZON_CANDIDATES = 8
 
-def read_cells(sheet: DataFrame, readers: CellReaders) -> DataFrame:
-    """Every row of a sheet with its cells read, and its ``sheet_row``. Columns that it lacks are skipped."""
+
+def read_cells(sheet: DataFrame, readers: CellReaders, *keep: str) -> DataFrame:
+    """Every row of a sheet with its cells read, then the ``keep`` columns. Columns that it lacks are skipped."""
     present = {name.lower() for name in sheet.columns}
-    return sheet.select(*[read(name).alias(name) for name, read in readers.items() if name in present], "sheet_row")
+    return sheet.selectExpr(*[f"{read(name)} as {name}" for name, read in readers.items() if name in present], *keep)
 
 
-def first_entries(entries: DataFrame, key: str, position: str = "sheet_row") -> DataFrame:
-    """The row with the lowest ``position`` per key; positions must be unique.
+def first_entries(sheet: DataFrame, key: str) -> DataFrame:
+    """The row with the lowest ``sheet_row`` per key.
 
-    As an aggregate this thins out a much-repeated key before the shuffle, and unused columns are pruned.
+    Spark plans this as a group limit on both sides of the shuffle, so a key that is repeated without end
+    sends on only one row per input partition.
     """
-    others = [F.min_by(name, position).alias(name) for name in entries.columns if name not in (key, position)]
-    return entries.groupBy(key).agg(*others, F.min(position).alias(position))
+    numbered = sheet.selectExpr("*", f"row_number() over (partition by {key} order by sheet_row) as _entry_no")
+    return numbered.where("_entry_no = 1").drop("_entry_no")
 
 
 def clean_donors(master: DataFrame) -> DataFrame:
     """Each donor's first card, with dates and age parsed and labels tidied."""
-    return first_entries(read_cells(master, DONOR_CELLS), "donor_id").drop("sheet_row")
+    return read_cells(first_entries(master, "donor_id"), DONOR_CELLS)
 
 
-def clean_donations(register: DataFrame) -> DataFrame:
+def clean_donations(register: DataFrame, *keep: str) -> DataFrame:
     """Each donation's first entry, with date and units parsed and labels tidied."""
-    return first_entries(read_cells(register, DONATION_CELLS), "donation_id").drop("sheet_row")
+    return read_cells(first_entries(register, "donation_id"), DONATION_CELLS, *keep)
 
 
 def dated(donations: DataFrame, as_of: date | None = None) -> DataFrame:
     """The donations that name a donor and a day, optionally only up to and including ``as_of``."""
-    usable = donations.where("donor_id is not null and donation_date is not null")
-    return usable if as_of is None else usable.where(F.col("donation_date") <= as_of)
+    in_time = "is not null" if as_of is None else f"<= {date_literal(as_of)}"
+    return donations.where(f"donor_id is not null and donation_date {in_time}")
 
 
 def align_donations(donations: DataFrame, donors: DataFrame, busy: BusyDonors) -> DataFrame:
     """The donations whose donor is in the master."""
-    return busy.join(donations, donors.select("donor_id"), "left_semi").select(*donations.columns)
+    return busy.join(donations, donors, "left_semi").selectExpr(*donations.columns)
 
 
 def of_known_donors(summary: DataFrame, donors: DataFrame) -> DataFrame:
-    """Align rows that were already reduced to a few per donor, which is cheaper and cannot skew."""
-    return summary.join(donors.select("donor_id"), "donor_id", "left_semi")
+    """Align rows that were already reduced to a few per donor, which is cheaper and cannot skew.
+
+    ``donors`` has one row per donor. The join is an inner one because Catalyst may move a semi join below the
+    reduction.
+    """
+    return summary.join(donors.select("donor_id"), "donor_id")
 
 
 def last_donation_dates(donations: DataFrame) -> DataFrame:
-    return dated(donations).groupBy("donor_id").agg(F.max("donation_date").alias("register_date"))
+    return summarise(dated(donations), ["donor_id"], "max(donation_date) as register_date")
 
 
 def find_horizon(donations: DataFrame, donors: DataFrame) -> date | None:
     """The last day on which a known donor gave. Nothing after it has been observed."""
-    return of_known_donors(last_donation_dates(donations), donors).agg(F.max("register_date")).collect()[0][0]
+    return single_value(of_known_donors(last_donation_dates(donations), donors), "max(register_date)")
+
+
+def horizon_of_sheets(master: DataFrame, register: DataFrame) -> date | None:
+    """``find_horizon`` of the cleaned sheets, usually without cleaning or shuffling them.
+
+    If one of the few latest-dated entries survives cleaning and alignment, the latest such entry marks the
+    horizon. Only if none does are the sheets cleaned.
+    """
+    entries = register.where("donor_id is not null").selectExpr(
+        f"{parse_date('donation_date')} as day", "string(donation_id)", "string(donor_id)", "sheet_row"
+    )
+    latest = entries.orderBy(F.desc("day")).take(_HORIZON_CANDIDATES)
+
+    def mentions(sheet: DataFrame, key: str, ids: list[str]) -> DataFrame:
+        named = sheet.where(f"array_contains({text_list(ids)}, string({key}))")
+        return named.selectExpr(f"'{key}' as kind", f"string({key}) as id", "sheet_row")
+
+    donation_ids, donor_ids = [entry[1] for entry in latest], [entry[2] for entry in latest]
+    found = stacked([mentions(register, "donation_id", donation_ids), mentions(master, "donor_id", donor_ids)])
+    first_rows = {row[:2]: row[2] for row in summarise(found, ["kind", "id"], "min(sheet_row)").collect()}
+    for day, donation_id, donor_id, sheet_row in latest:
+        if first_rows.get(("donation_id", donation_id)) == sheet_row and ("donor_id", donor_id) in first_rows:
+            return day
+    return find_horizon(clean_donations(register), clean_donors(master))
 
 
 def ordered_log(donations: DataFrame) -> DataFrame:

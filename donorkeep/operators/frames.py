@@ -1,0 +1,41 @@
+"""Shorthands for DataFrame steps whose expressions are SQL text."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+from donorkeep.functions.literals import nested_literal
+
+
+def summarise(frame: DataFrame, keys: Iterable[str], *measures: str) -> DataFrame:
+    """Group by the keys and aggregate the measures."""
+    return frame.groupBy(*map(F.expr, keys)).agg(*map(F.expr, measures))
+
+
+def single_value(frame: DataFrame, measure: str):
+    """Run one aggregate over all rows and return its value."""
+    return frame.selectExpr(measure).collect()[0][0]
+
+
+def stacked(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the frames. Columns are matched by name, and are null where a frame lacks them."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def unpivoted(frame: DataFrame, keep: Iterable[str], values: dict[str, str], name: str, value: str) -> DataFrame:
+    """One row per row and entry of ``values``: the ``keep`` columns, the entry's ``name`` and its ``value``."""
+    pairs = ", ".join(f"'{label}', {expression}" for label, expression in values.items())
+    return frame.selectExpr(*keep, f"stack({len(values)}, {pairs}) as ({name}, {value})")
+
+
+def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A few constant rows. Unlike ``createDataFrame`` this starts no Python worker."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.sql(f"select inline({nested_literal(records, ArrayType(schema).simpleString())})")
+
+
+def listed(names: Iterable[str]) -> str:
+    return ", ".join(names)

@@ -10,11 +10,12 @@ consecutive donations of one day:
   calendar day. The donations then add their running totals within the bundle to the totals before it.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from donorkeep.operators.blocks import BEFORE, SO_FAR
 from donorkeep.operators.cleaning import dated
-from donorkeep.operators.skew import LOG_ORDER, BusyDonors
+from donorkeep.operators.frames import listed, summarise
+from donorkeep.operators.skew import BusyDonors
 
 DAYS_PER_YEAR = 365.25
 TRAILING_DAYS = {"donations_last_3_months": 90, "donations_last_6_months": 180, "donations_last_12_months": 365}
@@ -35,20 +36,18 @@ _BUNDLE = ["donor_id", "day", "block"]
 _ANCHOR = (
     "donation_id",
     "date_from_unix_date(day) as anchor_date",
-    "date_from_unix_date(nullif(next_day, day)) as next_donation_date",
+    "date_from_unix_date(if(next_day > day, next_day, null)) as next_donation_date",
 )
 
 
-def age_group(age: Column) -> Column:
-    group = F.when(age < 0, None)
-    for name, upper_end in AGE_GROUPS.items():
-        group = group.when(age <= upper_end, name)
-    return group
+def age_group(age: str) -> str:
+    groups = " ".join(f"when {age} <= {upper_end} then '{name}'" for name, upper_end in AGE_GROUPS.items())
+    return f"case when {age} < 0 then null {groups} end"
 
 
 def donation_history(donations: DataFrame, donors: DataFrame, busy: BusyDonors) -> DataFrame:
     """One row per dated donation of a known donor: the donor's card, the features and ``next_donation_date``."""
-    return _features(_donation_timeline(donations, donors, busy), donors)
+    return _features(_donation_timeline(donations, donors, busy), donors.columns)
 
 
 def next_donations(donations: DataFrame, donors: DataFrame, busy: BusyDonors) -> DataFrame:
@@ -56,58 +55,59 @@ def next_donations(donations: DataFrame, donors: DataFrame, busy: BusyDonors) ->
     return _donation_timeline(donations, donors, busy).selectExpr(*donors.columns, *_ANCHOR)
 
 
-def latest_history(donations: DataFrame, donors: DataFrame) -> DataFrame:
-    """Each donor's last row of ``donation_history``. Daily bundles suffice for it, however busy the donor."""
-    days = _bundled(_entries(donations), ["donor_id", "day"])
-    return _features(_timeline(days).where("following_day is null").join(donors, "donor_id"), donors)
+def latest_history(donations: DataFrame, donors: DataFrame, busy: BusyDonors) -> DataFrame:
+    """Each donor's last row of ``donation_history``. For a busy donor, daily bundles suffice."""
+    entries = _entries(donations)
+    if busy:
+        is_busy = busy.is_busy()
+        entries = entries.where(~is_busy).unionByName(_bundled(entries.where(is_busy), ["donor_id", "day"]))
+    return _features(_timeline(entries).where("following_day is null").join(donors, "donor_id"), donors.columns)
 
 
-def _entries(donations: DataFrame) -> DataFrame:
+def _entries(donations: DataFrame, *more: str) -> DataFrame:
     amounts = [f"{amount} as {name}" for name, amount in _AMOUNTS.items()]
-    return dated(donations).selectExpr(*LOG_ORDER, "unix_date(donation_date) as day", *amounts)
+    return dated(donations).selectExpr("donor_id", "unix_date(donation_date) as day", "donation_id", *amounts, *more)
 
 
 def _bundled(entries: DataFrame, keys: list[str]) -> DataFrame:
     """One entry per key, named after its last donation."""
-    totals = [F.sum(name).alias(name) for name in _AMOUNTS]
-    return entries.groupBy(*keys).agg(F.max("donation_id").alias("donation_id"), *totals)
+    return summarise(entries, keys, "max(donation_id) as donation_id", *[f"sum({name}) as {name}" for name in _AMOUNTS])
 
 
 def _timeline(entries: DataFrame) -> DataFrame:
-    """Add to each entry what precedes and follows it. All frames only grow, so the cost is linear."""
-    donor = Window.partitionBy("donor_id")
-    in_order = donor.orderBy("day", "donation_id")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    """Add to each entry what precedes and follows it. All frames only grow, so the cost is linear.
+
+    A step is the gap from one of the donor's days to the next; only a day's first entry has one above 0.
+    """
+    in_order = "partition by donor_id order by day, donation_id"
 
-    def until_days_ago(days: int) -> WindowSpec:
-        return donor.orderBy("day").rangeBetween(Window.unboundedPreceding, -days)
+    def until(days_ago: int) -> str:
+        return f"(partition by donor_id order by day range between unbounded preceding and {days_ago} preceding)"
 
-    stepped = entries.select(
+    return entries.selectExpr(
         "*",
-        (F.col("day") - F.lag("day").over(in_order)).cast("double").alias("step"),
-        F.lead("day").over(in_order).alias("following_day"),
-    )
-    return stepped.select(
+        f"coalesce(day - lag(day) over ({in_order}), 0) as step",
+        f"lead(day) over ({in_order}) as following_day",
+        *[f"sum({name}) over ({in_order} {BEFORE}) as {name}_before" for name in _AMOUNTS],
+    ).selectExpr(
         "*",
-        *[F.sum(name).over(before).alias(f"{name}_before") for name in _AMOUNTS],
-        F.count("step").over(so_far).alias("steps"),
-        F.sum("step").over(so_far).alias("step_sum"),
-        F.sum(F.expr("step * step")).over(so_far).alias("step_squares"),
-        F.min("step").over(so_far).alias("step_min"),
-        F.max("step").over(so_far).alias("step_max"),
-        *[F.sum("donations").over(until_days_ago(days)).alias(f"older_{days}") for days in TRAILING_DAYS.values()],
+        f"sum(if(step > 0, 1, 0)) over {until(0)} as steps",
+        f"sum(double(step)) over {until(0)} as step_sum",
+        f"sum(double(step) * step) over {until(0)} as step_squares",
+        f"min(if(step > 0, step, null)) over {until(0)} as step_min",
+        f"max(step) over {until(0)} as step_max",
         # Only a day's last entry sees the next day; the range frame shares it with the day's other entries.
-        F.max("following_day").over(until_days_ago(0)).alias("next_day"),
+        f"max(following_day) over {until(0)} as next_day",
+        *[f"sum(donations) over {until(days)} as older_{days}" for days in TRAILING_DAYS.values()],
     )
 
 
 def _donation_timeline(donations: DataFrame, donors: DataFrame, busy: BusyDonors) -> DataFrame:
-    entries = _entries(donations)
     if not busy:
-        return _timeline(entries).join(donors, "donor_id")
-    ordinary = _timeline(entries.where(~busy.is_busy()).drop("donation_date")).join(donors, "donor_id")
-    sliced = entries.where(busy.is_busy()).withColumn("block", busy.blocks.block())
+        return _timeline(_entries(donations)).join(donors, "donor_id")
+    is_busy = busy.is_busy()
+    ordinary = _timeline(_entries(donations.where(~is_busy))).join(donors, "donor_id")
+    sliced = _entries(donations.where(is_busy), f"{busy.blocks.block()} as block")
     return ordinary.unionByName(_sliced_timeline(sliced, donors))
 
 
@@ -115,47 +115,46 @@ def _sliced_timeline(entries: DataFrame, donors: DataFrame) -> DataFrame:
     """Timeline rows for busy donors. Each donation reads as the part of its bundle that ends with it."""
     entries = entries.repartition(*_BUNDLE)
     bundles = _timeline(_bundled(entries, _BUNDLE)).drop("donation_id", *_AMOUNTS).join(donors, "donor_id")
-    in_bundle = Window.partitionBy(*_BUNDLE).orderBy("donation_id").rowsBetween(Window.unboundedPreceding, 0)
-    parts = entries.select(*_BUNDLE, "donation_id", *[F.sum(name).over(in_bundle).alias(name) for name in _AMOUNTS])
-    return parts.join(bundles, _BUNDLE).drop("block")
+    in_bundle = f"partition by {listed(_BUNDLE)} order by donation_id {SO_FAR}"
+    parts = [f"sum({name}) over ({in_bundle}) as {name}" for name in _AMOUNTS]
+    return entries.selectExpr(*_BUNDLE, "donation_id", *parts).join(bundles, _BUNDLE).drop("block")
 
 
-def _features(timeline: DataFrame, donors: DataFrame) -> DataFrame:
-    """Turn totals into features. Steps are the gaps between entries; the gaps within an entry are all 0."""
+def _features(timeline: DataFrame, card: list[str]) -> DataFrame:
+    """Turn totals into features. Gaps that are no steps lie within one day, and are 0."""
     totals = timeline.selectExpr(
         "*",
         *[f"coalesce({name}_before, 0) + {name} as all_{name}" for name in _AMOUNTS],
-        "nullif(coalesce(donations_before, 0) + donations - 1, 0) as gaps",
         "day - unix_date(registration_date) as tenure_days",
+    ).selectExpr(
+        "*",
+        "if(all_donations > 1, all_donations - 1, null) as gaps",
+        *[f"all_donations - coalesce(older_{days}, 0) as {name}" for name, days in TRAILING_DAYS.items()],
     )
-    features = totals.selectExpr(
-        *donors.columns,
+    return totals.selectExpr(
+        *card,
         "donation_frequency as donation_frequency_label",
         "donor_status as donor_status_label",
+        f"{age_group('age')} as age_group",
         *_ANCHOR,
         "all_donations as total_donations",
         "if(gaps is null, 1, 0) as is_first_donation",
-        "if(donations = 1, int(coalesce(step, 0)), 0) as days_since_last_donation",
-        "coalesce(step_sum, 0) / gaps as avg_gap_days",
+        "if(donations = 1, step, 0) as days_since_last_donation",
+        "step_sum / gaps as avg_gap_days",
         "sqrt(greatest(gaps * step_squares - step_sum * step_sum, 0)) / gaps as std_gap_days",
-        "if(gaps > steps, 0D, step_min) as min_gap_days",
-        "if(gaps > steps, coalesce(step_max, 0D), step_max) as max_gap_days",
-        *[f"all_donations - coalesce(older_{days}, 0) as {name}" for name, days in TRAILING_DAYS.items()],
+        "double(if(gaps > steps, 0, step_min)) as min_gap_days",
+        "double(if(gaps > 0, step_max, null)) as max_gap_days",
+        *TRAILING_DAYS,
+        "donations_last_6_months / all_donations as recent_activity_score",
         "all_camps as camp_donation_count",
         "all_walkins as walkin_donation_count",
         "all_camps / all_donations as camp_ratio",
         "all_walkins / all_donations as walkin_ratio",
         "all_units as total_units_donated",
-        "all_units / nullif(all_measured, 0) as average_units_per_donation",
+        "try_divide(all_units, all_measured) as average_units_per_donation",
         "all_whole_blood / all_donations as donation_type_whole_blood_share",
         "tenure_days",
         "if(tenure_days < 0, 0, tenure_days) as days_since_registration",
         f"tenure_days / {DAYS_PER_YEAR}D as years_as_donor",
         f"all_donations * {DAYS_PER_YEAR}D / if(tenure_days < 1, 1, tenure_days) as donation_velocity",
     )
-    return features.withColumns(
-        {
-            "recent_activity_score": F.expr("donations_last_6_months / total_donations"),
-            "age_group": age_group(F.col("age")),
-        }
-    )

@@ -3,102 +3,91 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from donorkeep.functions.numbers import flag
+from donorkeep.functions.literals import date_literal
 from donorkeep.operators.cleaning import dated, of_known_donors
+from donorkeep.operators.frames import listed, summarise, unpivoted
 from donorkeep.settings import CHURNED, DEFAULT_WINDOWS, RETAINED, TARGETS, LabelWindows
-from donorkeep.sources.storage import materialize
 
 
-def _window_closed(days: int, horizon: date | None) -> Column:
-    return F.lit(False) if horizon is None else F.col("anchor_date") <= F.date_sub(F.lit(horizon), days)
+def _window_closed(days: int, horizon: date | None) -> str:
+    return "false" if horizon is None else f"anchor_date <= date_sub({date_literal(horizon)}, {days})"
 
 
 def with_labels(history: DataFrame, horizon: date | None, windows: LabelWindows = DEFAULT_WINDOWS) -> DataFrame:
     """Add both labels to rows that have an ``anchor_date`` and a ``next_donation_date``."""
 
-    def returned_within(days: int) -> Column:
-        returned = flag(F.datediff("next_donation_date", "anchor_date") <= days)
-        return F.when(_window_closed(days, horizon), returned)
+    def returned_within(days: int) -> str:
+        returned = f"if(datediff(next_donation_date, anchor_date) <= {days}, 1, 0)"
+        return f"if({_window_closed(days, horizon)}, {returned}, null)"
 
-    return history.withColumns(
-        {RETAINED: returned_within(windows.retention_days), CHURNED: 1 - returned_within(windows.churn_days)}
+    return history.selectExpr(
+        "*",
+        f"{returned_within(windows.retention_days)} as {RETAINED}",
+        f"1 - {returned_within(windows.churn_days)} as {CHURNED}",
     )
 
 
-def censoring_changes(old: date | None, new: date | None, windows: LabelWindows = DEFAULT_WINDOWS) -> Column:
+def censoring_changes(old: date | None, new: date | None, windows: LabelWindows = DEFAULT_WINDOWS) -> str:
     """Whether moving the horizon, in either direction, closes or reopens a window of the ``anchor_date``."""
     earlier, later = sorted([old, new], key=lambda horizon: horizon or date.min)
-    retention, churn = (
-        _window_closed(days, later) & ~_window_closed(days, earlier) for days in windows.by_target().values()
-    )
-    return retention | churn
+    crossings = [
+        f"{_window_closed(days, later)} and not {_window_closed(days, earlier)}" for days in windows.by_target().values()
+    ]
+    return f"({' or '.join(crossings)})"
 
 
-def sees_change(day: Column) -> Column:
+def sees_change(day: str) -> str:
     """Whether a row can depend on its donor's donations from that day on, as history or as its next donation."""
-    return F.coalesce("next_donation_date", day) >= day
+    return f"coalesce(next_donation_date, {day}) >= {day}"
 
 
 def labelled_rows(observations: DataFrame, keep: Sequence[str], targets: Sequence[str] = TARGETS) -> DataFrame:
-    """One row per target and observation labelled for it: ``target_name``, ``label`` and the ``keep`` columns."""
-    return observations.unpivot(list(keep), list(targets), "target_name", "label").where("label is not null")
+    """One row per target and observation labelled for it: the ``keep`` columns, ``target_name`` and ``label``."""
+    rows = unpivoted(observations, keep, {target: target for target in targets}, "target_name", "label")
+    return rows.where("label is not null")
 
 
 def label_balance(observations: DataFrame) -> DataFrame:
     """Rows and share of each class, and the weight that gives both classes an equal say in training."""
-    classes = labelled_rows(observations, []).groupBy("target_name", "label").agg(F.count("*").alias("row_count"))
-    labelled = F.sum("row_count").over(Window.partitionBy("target_name"))
-    rows = F.col("row_count")
-    return classes.withColumns({"share": rows / labelled, "class_weight": labelled / (2 * rows)})
+    totals = summarise(labelled_rows(observations, []), ["target_name"], "count(*) as n", "sum(label) as ones")
+    classes = totals.selectExpr("*", "stack(2, 0, n - ones, 1, ones) as (label, row_count)").where("row_count > 0")
+    return classes.selectExpr(
+        "target_name", "label", "row_count", "row_count / n as share", "n / (2 * row_count) as class_weight"
+    )
 
 
 def label_rates(observations: DataFrame) -> DataFrame:
     """Per target: all observations, those with a label, and the share of these that is positive."""
-    figures = [
-        F.struct(
-            F.lit(target).alias("target_name"),
-            F.count("*").alias("observations"),
-            F.count(target).alias("labelled_rows"),
-            F.avg(target).alias("rate"),
-        )
-        for target in TARGETS
-    ]
-    return observations.agg(F.array(*figures).alias("targets")).select(F.inline("targets"))
+    figures = listed(f"'{target}', count(*), count({target}), avg({target})" for target in TARGETS)
+    return summarise(
+        observations, [], f"stack({len(TARGETS)}, {figures}) as (target_name, observations, labelled_rows, rate)"
+    )
 
 
-def window_sweep(donations: DataFrame, donors: DataFrame, longest_window: int = 365) -> DataFrame:
-    """Labelled, censored and returned donations for every window from one day to ``longest_window``.
+def window_sweep(donations: DataFrame, donors: DataFrame, horizon: date | None, longest: int = 365) -> DataFrame:
+    """Labelled, censored and returned donations for every window from one day to the ``longest``.
 
     A donation is labelled until the window outgrows the days left to the horizon, and has returned from the
     window that reaches its next donation. Summing these switches avoids a copy of the log per window.
     """
-    days = of_known_donors(dated(donations).groupBy("donor_id", "donation_date").count(), donors)
-    next_date = F.lead("donation_date").over(Window.partitionBy("donor_id").orderBy("donation_date"))
-    wait = F.least(F.datediff(next_date, "donation_date"), F.lit(longest_window + 1))
-    waits = materialize(
-        days.withColumn("wait", wait).groupBy("donation_date", "wait").agg(F.sum("count").alias("n")), "waits"
+    days = summarise(dated(donations), ["donor_id", "donation_date"], "count(*) as n")
+    waits = of_known_donors(days, donors).selectExpr(
+        "n",
+        "datediff(lead(donation_date) over (partition by donor_id order by donation_date), donation_date) as wait",
+        f"datediff({date_literal(horizon)}, donation_date) as days_left",
     )
-    days_left = F.datediff(waits.agg(F.max("donation_date")).scalar(), "donation_date")
-    switches = waits.withColumn("days_left", days_left).selectExpr(
-        """stack(3,
+    counts = ["labelled_rows", "censored_rows", "returned_rows"]
+    switches = waits.selectExpr(
+        f"""stack(3,
             1,             n,  0L, 0L,
             wait,          0L, 0L, if(wait <= days_left, n, 0L),
             days_left + 1, -n, n,  if(wait <= days_left, -n, 0L)
-        ) as (window_days, labelled_rows, censored_rows, returned_rows)"""
-    )
-    counts = ["labelled_rows", "censored_rows", "returned_rows"]
-    every_window = donations.sparkSession.range(1, longest_window + 1, numPartitions=1).selectExpr(
-        "int(id) as window_days", *[f"0L as {name}" for name in counts]
+        ) as (window_days, {listed(counts)})"""
     )
+    every_window = donations.sparkSession.sql(f"select explode(sequence(1, {longest})), 0L, 0L, 0L")
     # One row per window length is left, so this window is small whatever the size of the log.
-    up_to_here = Window.orderBy("window_days")
-    return (
-        switches.where(F.col("window_days") <= longest_window)
-        .unionByName(every_window)
-        .groupBy("window_days")
-        .agg(*[F.sum(F.sum(name)).over(up_to_here).alias(name) for name in counts])
-        .withColumn("return_rate", F.try_divide("returned_rows", "labelled_rows"))
-    )
+    cumulated = [f"sum(sum({name})) over (order by window_days) as {name}" for name in counts]
+    sweep = summarise(switches.where(f"window_days <= {longest}").union(every_window), ["window_days"], *cumulated)
+    return sweep.selectExpr("*", "try_divide(returned_rows, labelled_rows) as return_rate")

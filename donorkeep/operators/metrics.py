@@ -6,52 +6,48 @@ that tell the models apart. Rows are first counted per distinct probability; ran
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from donorkeep.functions.numbers import chi_square_tail, predicted_class, ratio_or_zero
 from donorkeep.operators.blocks import running_totals
-from donorkeep.settings import DECISION_THRESHOLD
+from donorkeep.operators.frames import listed, summarise, unpivoted
 from donorkeep.sources.storage import materialize
 
-CONFUSION = ("tn", "fp", "fn", "tp")
-THRESHOLD_METRICS = ("accuracy", "precision", "recall", "f1")
+# The metrics of the hard predictions, for class 1. An empty denominator gives 0.
+THRESHOLD_METRICS = {
+    "accuracy": ratio_or_zero("tn + tp", "tn + fp + fn + tp"),
+    "precision": ratio_or_zero("tp", "tp + fp"),
+    "recall": ratio_or_zero("tp", "tp + fn"),
+    "f1": ratio_or_zero("2 * tp", "2 * tp + fp + fn"),
+}
 FOLD_METRICS = (*THRESHOLD_METRICS, "roc_auc", "average_precision")
 
+_CLASS_COUNTS = ("sum(label) as ones", "sum(1 - label) as zeros")
+# The pairs in which a row's negatives rank below a positive, ties counting half.
+_PAIRS_IN_ORDER = "zeros * (hits - ones / 2)"
 
-def _class_counts() -> list[Column]:
-    return [F.count_if(F.col("label") == 1).alias("ones"), F.count_if(F.col("label") == 0).alias("zeros")]
 
+def _confusion(ones: str, zeros: str) -> list[str]:
+    flagged = predicted_class("probability")
+    cells = {"tn": (0, zeros), "fp": (1, zeros), "fn": (0, ones), "tp": (1, ones)}
+    return [f"sum(if({flagged} = {predicted}, {rows}, 0)) as {name}" for name, (predicted, rows) in cells.items()]
 
-def _confusion(ones: Column, zeros: Column) -> list[Column]:
-    flagged = F.col("probability") > DECISION_THRESHOLD
-    cells = [(~flagged, zeros), (flagged, zeros), (~flagged, ones), (flagged, ones)]
-    return [F.sum(F.when(side, rows).otherwise(0)).alias(name) for name, (side, rows) in zip(CONFUSION, cells)]
 
-
-def _threshold_metrics() -> dict[str, Column]:
-    tn, fp, fn, tp = map(F.col, CONFUSION)
-    return {
-        "accuracy": ratio_or_zero(tn + tp, tn + fp + fn + tp),
-        "precision": ratio_or_zero(tp, tp + fp),
-        "recall": ratio_or_zero(tp, tp + fn),
-        "f1": ratio_or_zero(2 * tp, 2 * tp + fp + fn),
-    }
+def _with_threshold_metrics(confusion: DataFrame) -> DataFrame:
+    return confusion.selectExpr("*", *[f"{formula} as {name}" for name, formula in THRESHOLD_METRICS.items()])
 
 
 def classification_metrics(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Confusion matrix, accuracy, and precision, recall and F1 of class 1. An empty denominator gives 0."""
-    matrix = predictions.groupBy(*groups).agg(*_confusion(F.col("label"), 1 - F.col("label")))
-    return matrix.withColumns(_threshold_metrics())
+    """The confusion matrix as ``tn``, ``fp``, ``fn`` and ``tp``, and the ``THRESHOLD_METRICS``."""
+    return _with_threshold_metrics(summarise(predictions, groups, *_confusion("label", "1 - label")))
 
 
 def operating_points(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:
     """One row per distinct probability, numbered from the highest, with the rows at or above it by class."""
-    counts = predictions.groupBy(*groups, "probability").agg(*_class_counts())
-    descending = materialize(counts, "score-counts").withColumn("descent", -F.col("probability"))
-    amounts = {"hits": F.col("ones"), "false_alarms": F.col("zeros"), "point_no": F.lit(1)}
-    points = running_totals(descending, groups, ["descent"], amounts)
-    return points.withColumnsRenamed({"hits_total": "positives", "false_alarms_total": "negatives"})
+    counts = materialize(summarise(predictions, [*groups, "probability"], *_CLASS_COUNTS), "score-counts")
+    amounts = {"hits": "ones", "false_alarms": "zeros", "point_no": "1"}
+    points = running_totals(counts.selectExpr("*", "-probability as descent"), groups, ["descent"], amounts)
+    return points.selectExpr("*", "hits_total as positives", "false_alarms_total as negatives")
 
 
 def evaluate(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -59,16 +55,14 @@ def evaluate(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:
 
     ROC-AUC gives ties half credit and needs both classes. Average precision needs a positive.
     """
-    return (
-        operating_points(predictions, groups)
-        .groupBy(*groups, "positives", "negatives")
-        .agg(
-            *_confusion(F.col("ones"), F.col("zeros")),
-            F.expr("try_divide(sum(zeros * (hits - ones / 2)), double(positives) * negatives) as roc_auc"),
-            F.expr("try_divide(sum(ones * (hits / (hits + false_alarms))), positives) as pr_auc"),
-        )
-        .withColumns(_threshold_metrics())
+    areas = summarise(
+        operating_points(predictions, groups),
+        [*groups, "positives", "negatives"],
+        *_confusion("ones", "zeros"),
+        f"try_divide(sum({_PAIRS_IN_ORDER}), double(positives) * negatives) as roc_auc",
+        "try_divide(sum(ones * (hits / (hits + false_alarms))), positives) as pr_auc",
     )
+    return _with_threshold_metrics(areas)
 
 
 def _curve(predictions: DataFrame, groups: Sequence[str], *coordinates: str) -> DataFrame:
@@ -109,17 +103,15 @@ def precision_recall_curve(predictions: DataFrame, groups: Sequence[str]) -> Dat
 
 def best_f1_thresholds(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The cut-off with the highest F1, and among equals the highest, for each group that has a positive."""
-    candidate = F.expr(
-        """struct(
-            2 * hits / (hits + false_alarms + positives) as f1,
-            probability as threshold,
-            hits + false_alarms as flagged_rows,
-            hits / (hits + false_alarms) as precision,
-            hits / positives as recall)"""
+    best = """max(struct(
+        2 * hits / (hits + false_alarms + positives) as f1,
+        probability as threshold,
+        hits + false_alarms as flagged_rows,
+        hits / (hits + false_alarms) as precision,
+        hits / positives as recall)) as best"""
+    return summarise(operating_points(predictions, groups).where("positives > 0"), groups, best).selectExpr(
+        *groups, "best.threshold", "best.flagged_rows", "best.precision", "best.recall", "best.f1"
     )
-    points = operating_points(predictions, groups).where("positives > 0")
-    best = points.groupBy(*groups).agg(F.max(candidate).alias("best"))
-    return best.select(*groups, "best.threshold", "best.flagged_rows", "best.precision", "best.recall", "best.f1")
 
 
 def bounded_roc_auc(
@@ -130,32 +122,29 @@ def bounded_roc_auc(
     Only the order of pairs within one bin is unknown, and not even that if the bin holds a single value.
     A group whose scores crowd into too few bins is ranked exactly instead.
     """
-    histogram = predictions.groupBy(*groups, F.floor(F.col("probability") * bins).alias("bin")).agg(
-        *_class_counts(), (F.min("probability") < F.max("probability")).alias("mixed")
+    histogram = summarise(
+        predictions,
+        [*groups, f"floor(probability * {bins}) as bin"],
+        *_CLASS_COUNTS,
+        "min(probability) < max(probability) as mixed",
     )
-    from_the_top = Window.partitionBy(*groups).orderBy(F.desc("bin"))
     pairs = "double(sum(ones)) * sum(zeros)"
-    estimates = (
-        histogram.withColumn("hits", F.sum("ones").over(from_the_top))
-        .groupBy(*groups)
-        .agg(
-            F.sum("ones").alias("positives"),
-            F.sum("zeros").alias("negatives"),
-            F.expr(f"try_divide(sum(zeros * (hits - ones / 2)), {pairs}) as roc_auc"),
-            F.expr(f"try_divide(sum(if(mixed, zeros * (ones / 2), 0)), {pairs}) as doubt"),
-        )
+    estimates = summarise(
+        histogram.selectExpr("*", f"sum(ones) over (partition by {listed(groups)} order by bin desc) as hits"),
+        groups,
+        "sum(ones) as positives",
+        "sum(zeros) as negatives",
+        f"try_divide(sum({_PAIRS_IN_ORDER}), {pairs}) as roc_auc",
+        f"try_divide(sum(if(mixed, zeros * (ones / 2), 0)), {pairs}) as doubt",
     )
     estimates = materialize(estimates, "auc-estimates")
-    too_vague = F.coalesce(2 * F.col("doubt") >= tolerance, F.lit(False))
+    too_vague = f"coalesce(2 * doubt >= {tolerance}, false)"
     crowded = estimates.where(too_vague)
     if not crowded.isEmpty():
-        exact = evaluate(predictions.join(crowded, list(groups), "left_semi"), groups).withColumn("doubt", F.lit(0.0))
-        estimates = estimates.where(~too_vague).unionByName(exact.select(*estimates.columns))
+        exact = evaluate(predictions.join(crowded, list(groups), "left_semi"), groups).selectExpr("*", "0D as doubt")
+        estimates = estimates.where(f"not {too_vague}").union(exact.selectExpr(*estimates.columns))
     return estimates.selectExpr(
-        *groups,
-        "positives",
-        "negatives",
-        "roc_auc",
+        "* except (doubt)",
         "if(roc_auc - doubt < 0, 0D, roc_auc - doubt) as auc_low",
         "if(roc_auc + doubt > 1, 1D, roc_auc + doubt) as auc_high",
     )
@@ -163,36 +152,41 @@ def bounded_roc_auc(
 
 def fold_summary(folds: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per group and metric, the mean and population deviation over the ``evaluate`` rows of its folds."""
-    metrics = folds.withColumnRenamed("pr_auc", "average_precision")
-    return (
-        metrics.unpivot(list(groups), list(FOLD_METRICS), "metric", "value")
-        .groupBy(*groups, "metric")
-        .agg(
-            F.count("value").alias("folds"),
-            F.avg("value").alias("mean_value"),
-            F.expr("if(min(value) = max(value), 0D, stddev_pop(value))").alias("std_value"),
-        )
+    columns = {metric: metric for metric in FOLD_METRICS} | {"average_precision": "pr_auc"}
+    return summarise(
+        unpivoted(folds, groups, columns, "metric", "value"),
+        [*groups, "metric"],
+        "count(value) as folds",
+        "avg(value) as mean_value",
+        f"{fold_deviation('value')} as std_value",
     )
 
 
+def fold_deviation(value: str) -> str:
+    """The population deviation, which is exactly 0 if all folds agree."""
+    return f"if(min({value}) = max({value}), 0D, stddev_pop({value}))"
+
+
 def mcnemar_tests(predictions: DataFrame, groups: Sequence[str], model: str, case: str) -> DataFrame:
     """McNemar's test, with continuity correction, for each pair of models over the cases that both predicted.
 
-    A case is reduced to the pattern of which models got it right. Cases are counted per pattern, and only
-    the distinct patterns are expanded into pairs of models.
+    A case is reduced to the pattern of which models got it right, so repeated rows count once. Cases are
+    counted per pattern, and only the distinct patterns are expanded into pairs of models.
     """
-    correct = predicted_class(F.col("probability")) == F.col("label")
-    verdicts = F.sort_array(F.collect_set(F.struct(F.col(model).alias("model"), correct.alias("correct"))))
-    patterns = predictions.groupBy(*groups, case).agg(verdicts.alias("verdicts")).groupBy(*groups, "verdicts").count()
-    pairs = patterns.select("*", F.posexplode("verdicts").alias("place", "a")).withColumn(
-        "b", F.explode(F.slice("verdicts", F.col("place") + 2, F.size("verdicts")))
+    verdict = f"struct({model} as model, {predicted_class('probability')} = label as correct)"
+    cases = summarise(predictions, [*groups, case], f"sort_array(collect_set({verdict})) as verdicts")
+    patterns = summarise(cases, [*groups, "verdicts"], "count(*) as n")
+    pairs = patterns.selectExpr("*", "posexplode(verdicts) as (place, a)").selectExpr(
+        "*", "explode(slice(verdicts, place + 2, size(verdicts))) as b"
     )
-    tables = pairs.groupBy(*groups, F.col("a.model").alias("model_a"), F.col("b.model").alias("model_b")).agg(
-        F.expr("sum(if(a.correct and b.correct, count, 0)) as both_correct"),
-        F.expr("sum(if(a.correct and not b.correct, count, 0)) as only_a_correct"),
-        F.expr("sum(if(not a.correct and b.correct, count, 0)) as only_b_correct"),
-        F.expr("sum(if(not a.correct and not b.correct, count, 0)) as both_wrong"),
+    tables = summarise(
+        pairs,
+        [*groups, "a.model as model_a", "b.model as model_b"],
+        "sum(if(a.correct and b.correct, n, 0)) as both_correct",
+        "sum(if(a.correct and not b.correct, n, 0)) as only_a_correct",
+        "sum(if(not a.correct and b.correct, n, 0)) as only_b_correct",
+        "sum(if(not a.correct and not b.correct, n, 0)) as both_wrong",
     )
-    only_a, only_b = F.col("only_a_correct"), F.col("only_b_correct")
-    tested = tables.withColumn("statistic", F.try_divide((F.abs(only_a - only_b) - 1) ** 2, only_a + only_b))
-    return tested.withColumn("p_value", chi_square_tail(F.col("statistic")))
+    statistic = "try_divide(pow(abs(only_a_correct - only_b_correct) - 1, 2), only_a_correct + only_b_correct)"
+    tested = tables.selectExpr("*", f"{statistic} as statistic")
+    return tested.selectExpr("*", f"{chi_square_tail('statistic')} as p_value")

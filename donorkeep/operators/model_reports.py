@@ -2,29 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
 
 from donorkeep.operators import metrics
 from donorkeep.operators.blocks import ranked
-from donorkeep.operators.metrics import FOLD_METRICS, THRESHOLD_METRICS
+from donorkeep.operators.frames import listed, summarise
 from donorkeep.operators.splits import TEST, TRAIN
 from donorkeep.sources.schemas import DOUBLE, LONG, record
 from donorkeep.sources.storage import materialize
 
 MODEL_OF_RUN = ("run_id", "target_name", "model_name")
-
-_TEST_METRICS = (*THRESHOLD_METRICS, "roc_auc", "pr_auc")
+TEST_METRICS = (*metrics.THRESHOLD_METRICS, "roc_auc", "pr_auc")
 
 EVALUATION_FIELDS = {
     "metrics": record(
-        **dict.fromkeys(_TEST_METRICS, DOUBLE),
+        **dict.fromkeys(TEST_METRICS, DOUBLE),
         confusion_matrix=ArrayType(ArrayType(LONG)),
         positive_rate_train=DOUBLE,
         positive_rate_test=DOUBLE,
     ),
-    "cv_metrics": record(**dict.fromkeys(FOLD_METRICS, record(mean=DOUBLE, std=DOUBLE))),
+    "cv_metrics": record(**dict.fromkeys(metrics.FOLD_METRICS, record(mean=DOUBLE, std=DOUBLE))),
 }
 
 
@@ -33,10 +31,9 @@ def labelled_cases(prediction_log: DataFrame) -> DataFrame:
     return prediction_log.where("outcome in (0, 1)").withColumnRenamed("outcome", "label").distinct()
 
 
-def scored_cases(prediction_log: DataFrame, split_name: str | None = None) -> DataFrame:
-    """The ``labelled_cases`` that have a usable probability, optionally of one side of the split."""
-    usable = prediction_log.where(F.col("probability").between(0, 1))
-    return labelled_cases(usable if split_name is None else usable.where(F.col("split_name") == split_name))
+def scored_cases(prediction_log: DataFrame) -> DataFrame:
+    """The ``labelled_cases`` that have a usable probability."""
+    return labelled_cases(prediction_log.where("probability between 0 and 1"))
 
 
 def evaluation_documents(cases: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -45,52 +42,50 @@ def evaluation_documents(cases: DataFrame, groups: Sequence[str]) -> DataFrame:
     ``cases`` has ``split_name``, ``fold_no``, ``label`` and ``probability``; a train row carries the
     prediction made while its fold was held out. The test rows and all folds are ranked in one pass.
     """
-    is_test, is_train = F.col("split_name") == TEST, F.col("split_name") == TRAIN
-    scored = cases.where(F.col("probability").between(0, 1)).withColumn("fold_no", F.when(is_train, F.col("fold_no")))
-    parts = metrics.evaluate(scored.where(is_test | F.isnotnull("fold_no")), [*groups, "fold_no"])
-    parts = materialize(parts, "model-metrics")
-
-    def across_folds(metric: str) -> Column:
-        own = F.col("metric") == metric
-        mean, std = (F.max(F.when(own, F.col(figure))) for figure in ("mean_value", "std_value"))
-        return F.struct(mean.alias("mean"), std.alias("std")).alias(metric)
-
-    cross_validated = (
-        metrics.fold_summary(parts.where("fold_no is not null"), groups)
-        .groupBy(*groups)
-        .agg(F.struct(*map(across_folds, FOLD_METRICS)).alias("cv_metrics"))
+    is_test, is_train = f"split_name = '{TEST}'", f"split_name = '{TRAIN}'"
+    scored = cases.where(f"probability between 0 and 1 and ({is_test} or {is_train} and fold_no is not null)")
+    parts = metrics.evaluate(scored.selectExpr("*", f"if({is_test}, null, fold_no) as fold"), [*groups, "fold"])
+
+    def across_folds(metric: str) -> str:
+        value = f"if(fold is null, null, {metric})"
+        return f"struct(avg({value}) as mean, {metrics.fold_deviation(value)} as std) as {metric}"
+
+    tested = f"struct({listed(TEST_METRICS)}, array(array(tn, fp), array(fn, tp)) as confusion_matrix)"
+    models = summarise(
+        parts.selectExpr("*", "pr_auc as average_precision"),
+        groups,
+        f"first({tested}) filter (where fold is null) as tested",
+        f"struct({listed(map(across_folds, metrics.FOLD_METRICS))}) as cv_metrics",
     )
-    rates = cases.groupBy(*groups).agg(
-        F.avg(F.when(is_train, F.col("label"))).alias("positive_rate_train"),
-        F.avg(F.when(is_test, F.col("label"))).alias("positive_rate_test"),
+    rates = summarise(
+        cases,
+        groups,
+        f"avg(label) filter (where {is_train}) as positive_rate_train",
+        f"avg(label) filter (where {is_test}) as positive_rate_test",
     )
-    confusion = F.array(F.array("tn", "fp"), F.array("fn", "tp")).alias("confusion_matrix")
-    test_metrics = F.struct(*_TEST_METRICS, confusion, "positive_rate_train", "positive_rate_test")
     return (
-        parts.where("fold_no is null")
+        models.where("tested is not null")
         .join(rates, list(groups))
-        .join(cross_validated, list(groups), "left")
-        .select(*groups, test_metrics.alias("metrics"), "cv_metrics")
+        .selectExpr(*groups, "struct(tested.*, positive_rate_train, positive_rate_test) as metrics", "cv_metrics")
     )
 
 
 def compare_models(model_metrics: DataFrame) -> DataFrame:
     """Add ``model_rank`` per folder and target: by descending ROC-AUC, unknown last, then by name."""
     groups = ["folder", "target_name"]
-    sortable = materialize(model_metrics, "saved-metrics").withColumns(
-        {"unknown": F.isnull("roc_auc"), "descent": -F.col("roc_auc")}
+    stored = materialize(model_metrics, "saved-metrics")
+    sortable = stored.selectExpr("*", "roc_auc is null as unscored", "-roc_auc as descent")
+    figures = [name for name in stored.columns if name not in (*groups, "model_name")]
+    return ranked(sortable, groups, ["unscored", "descent", "model_name"], "place").selectExpr(
+        *groups, "model_name", "int(place) as model_rank", *figures
     )
-    places = ranked(sortable, groups, ["unknown", "descent", "model_name"], "model_rank")
-    figures = [name for name in model_metrics.columns if name not in (*groups, "model_name")]
-    return places.select(*groups, "model_name", F.col("model_rank").cast("int"), *figures)
 
 
 def best_models(leaderboard_entries: DataFrame) -> DataFrame:
     """Each leaderboard's entry with the highest ROC-AUC, wherever it stands; ties go to the earliest."""
-    entry = F.struct("model_name", "roc_auc", "f1", "recall", "model_path")
-    return (
-        leaderboard_entries.where("roc_auc is not null")
-        .groupBy("folder", "target_name")
-        .agg(F.max_by(entry, F.struct("roc_auc", -F.col("position"))).alias("best"), F.count("*").alias("candidates"))
-        .select("folder", "target_name", "best.*", "candidates")
-    )
+    return summarise(
+        leaderboard_entries.where("roc_auc is not null"),
+        ["folder", "target_name"],
+        "max_by(struct(model_name, roc_auc, f1, recall, model_path), struct(roc_auc, -place)) as best",
+        "count(*) as candidates",
+    ).selectExpr("folder", "target_name", "best.*", "candidates")

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from donorkeep.operators.frames import summarise
 from donorkeep.operators.labels import labelled_rows, with_labels
 from donorkeep.settings import DEFAULT_WINDOWS, TARGETS, LabelWindows
 from donorkeep.sources.schemas import DATE, DOUBLE, INT, LONG, TEXT, record
@@ -86,16 +86,16 @@ def observations(history: DataFrame, horizon: date | None, windows: LabelWindows
 
 def compact(observed: DataFrame) -> DataFrame:
     """Keys, the compact features and both labels. A first donation has -1 for its last and average gap."""
-    first = F.col("is_first_donation") == 1
-    marked = {name: F.when(first, -1).otherwise(F.col(name)) for name in ("days_since_last_donation", "avg_gap_days")}
-    identity = ["donor_id", "donation_id", "anchor_date", "gender", "age", "blood_group"]
-    return observed.withColumns(marked).select(*identity, *_COMPACT_HISTORY, *TARGETS, "age_group")
+    marked = ("days_since_last_donation", "avg_gap_days")
+    history = [f"if(is_first_donation = 1, -1, {name}) as {name}" if name in marked else name for name in _COMPACT_HISTORY]
+    identity = ("donor_id", "donation_id", "anchor_date", "gender", "age", "blood_group")
+    return observed.selectExpr(*identity, *history, *TARGETS, "age_group")
 
 
 def latest_per_donor(observed: DataFrame) -> DataFrame:
     """Each donor's most recent row of a stored observation table; ties go to the greatest donation id."""
-    latest = F.max_by(F.struct(*observed.columns), F.struct("anchor_date", "donation_id"))
-    return observed.groupBy("donor_id").agg(latest.alias("latest")).select("latest.*")
+    latest = summarise(observed, ["donor_id"], "max_by(struct(*), struct(anchor_date, donation_id)) as latest")
+    return latest.select("latest.*")
 
 
 def model_matrix(

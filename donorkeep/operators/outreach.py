@@ -2,13 +2,14 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from donorkeep.functions.literals import literal_frame
 from donorkeep.functions.numbers import percent_text, valid_probability
+from donorkeep.operators.frames import listed, literal_frame, summarise
+from donorkeep.sources.schemas import INT, TEXT, record
 
 PROBABILITY = "retention_probability"
+ABSENCE = "days_since_last_donation"
 
 # Risk tiers from best to worst, and the probabilities at which the first two begin.
 RISK_TIERS = HIGH_RETENTION, MEDIUM_RISK, HIGH_CHURN_RISK = "High Retention", "Medium Risk", "High Churn Risk"
@@ -54,7 +55,7 @@ INTERVENTIONS = (
         priority=2,
         intervention="Personalized phone outreach",
         audience="High churn risk",
-        condition=f"{PROBABILITY} < {UNSURE} and days_since_last_donation > 365",
+        condition=f"{PROBABILITY} < {UNSURE} and {ABSENCE} > 365",
         expected_impact="High",
         evidence="Yang et al. (2020) RCT: phone calls effective for long-inactive donors",
     ),
@@ -93,79 +94,63 @@ INTERVENTIONS = (
 )
 
 
-def risk_tier(probability: Column) -> Column:
+def risk_tier(probability: str) -> str:
     """The tier of a probability. A missing or failed score counts as the highest risk."""
     usable = valid_probability(probability)
-    return F.when(usable >= LIKELY, HIGH_RETENTION).when(usable >= UNSURE, MEDIUM_RISK).otherwise(HIGH_CHURN_RISK)
+    return f"""case when {usable} >= {LIKELY} then '{HIGH_RETENTION}'
+                    when {usable} >= {UNSURE} then '{MEDIUM_RISK}'
+                    else '{HIGH_CHURN_RISK}' end"""
 
 
-def action_plan(scored: DataFrame, absence: str = "days_since_last_donation") -> DataFrame:
+def action_plan(scored: DataFrame, absence: str = ABSENCE) -> DataFrame:
     """Add ``risk_category`` and the ordered ``recommended_interventions`` to scored snapshots.
 
     By default a phone call follows a long gap *before* the last donation. Name another column as
     ``absence``, such as ``recency_days``, to call those who have stayed away since.
     """
-    matches = F.array_compact(F.array(*[F.when(F.expr(rule.condition), rule.intervention) for rule in INTERVENTIONS]))
-    inputs = {PROBABILITY: valid_probability(F.col(PROBABILITY)), "days_since_last_donation": F.col(absence)}
-    return (
-        scored.withColumns({"_snapshot": F.struct(*scored.columns)} | inputs)
-        .withColumn("_matches", matches)
-        .select(
-            "_snapshot.*",
-            risk_tier(F.col(PROBABILITY)).alias("risk_category"),
-            F.when(F.size("_matches") > 0, F.col("_matches"))
-            .otherwise(F.array(F.lit(STANDARD_CADENCE)))
-            .alias("recommended_interventions"),
-        )
+    rules = listed(f"if({rule.condition}, '{rule.intervention}', null)" for rule in INTERVENTIONS)
+    matches = f"array({rules})".replace(PROBABILITY, valid_probability(PROBABILITY)).replace(ABSENCE, absence)
+    return scored.selectExpr("*", f"array_except({matches}, array(string(null))) as _matches").selectExpr(
+        "* except (_matches)",
+        f"{risk_tier(PROBABILITY)} as risk_category",
+        f"if(size(_matches) > 0, _matches, array('{STANDARD_CADENCE}')) as recommended_interventions",
     )
 
 
 def intervention_catalogue(spark: SparkSession) -> DataFrame:
     """``INTERVENTIONS`` as a table, numbered in their order."""
-    return literal_frame(
-        spark,
-        [(number, *rule) for number, rule in enumerate(INTERVENTIONS, start=1)],
-        "rule_no int, priority int, intervention string, audience string, condition string,"
-        " expected_impact string, evidence string",
-    )
+    schema = record(rule_no=INT, priority=INT, **dict.fromkeys(Intervention._fields[1:], TEXT))
+    return literal_frame(spark, [(number, *rule) for number, rule in enumerate(INTERVENTIONS, start=1)], schema)
 
 
 def intervention_reach(plan: DataFrame) -> DataFrame:
     """The catalogue with the donors whose list holds each intervention, and those whose list starts with it."""
-    reach = (
-        plan.select(F.posexplode("recommended_interventions").alias("place", "intervention"))
-        .groupBy("intervention")
-        .agg(F.count("*").alias("donors"), F.count_if(F.col("place") == 0).alias("first_choice_donors"))
-    )
+    listings = plan.selectExpr("posexplode(recommended_interventions) as (place, intervention)")
+    reach = summarise(listings, ["intervention"], "count(*) as donors", "count_if(place = 0) as first_choice_donors")
     return intervention_catalogue(plan.sparkSession).join(reach, "intervention", "left").fillna(0)
 
 
-def single_action(probability: Column) -> Column:
+def single_action(probability: str) -> str:
     """The one action of each risk tier, for short call lists."""
-    return (
-        F.when(probability < UNSURE, "SMS reminder / Phone outreach")
-        .when(probability < LIKELY, "Personalized invitation")
-        .otherwise("Loyalty appreciation")
-    )
+    return f"""case when {probability} < {UNSURE} then 'SMS reminder / Phone outreach'
+                    when {probability} < {LIKELY} then 'Personalized invitation'
+                    else 'Loyalty appreciation' end"""
 
 
-def portfolio_action(probability: Column, frequency: Column) -> Column:
+def portfolio_action(probability: str, frequency: str) -> str:
     """One action per donor that reserves recognition for frequent donors and leaves unscored ones alone."""
-    return (
-        F.when(probability < UNSURE, "SMS reminder with altruistic appeal / Phone outreach")
-        .when(probability < LIKELY, INVITATION)
-        .when(probability.between(LIKELY, 1) & (frequency >= FREQUENT_DONATIONS), RECOGNITION)
-        .otherwise(STANDARD_CADENCE)
-    )
+    usable = valid_probability(probability)
+    return f"""case when {usable} < {UNSURE} then 'SMS reminder with altruistic appeal / Phone outreach'
+                    when {usable} < {LIKELY} then '{INVITATION}'
+                    when {usable} >= {LIKELY} and {frequency} >= {FREQUENT_DONATIONS} then '{RECOGNITION}'
+                    else '{STANDARD_CADENCE}' end"""
 
 
 def most_at_risk(scored: DataFrame, donors: int = 10) -> DataFrame:
     """The scored donors least likely to return, with their ``risk_rank`` and ``probability_text``."""
-    order = [PROBABILITY, "donor_id"]
-    lowest = scored.where(F.col(PROBABILITY).between(0, 1)).orderBy(*order).limit(donors)
-    return lowest.withColumns(
-        {
-            "risk_rank": F.row_number().over(Window.orderBy(*order)),
-            "probability_text": percent_text(F.col(PROBABILITY)),
-        }
+    lowest = scored.where(f"{PROBABILITY} between 0 and 1").orderBy(PROBABILITY, "donor_id").limit(donors)
+    return lowest.selectExpr(
+        "*",
+        f"row_number() over (order by {PROBABILITY}, donor_id) as risk_rank",
+        f"{percent_text(PROBABILITY)} as probability_text",
     )

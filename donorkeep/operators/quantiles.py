@@ -2,19 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from donorkeep.operators.blocks import running_totals
+from donorkeep.operators.frames import listed, summarise, unpivoted
 
 # The sketch's rank error is at most 1 / accuracy of the rows.
 SKETCH_ACCURACY = 4000
 
 
 def long_values(frame: DataFrame, columns: Sequence[str], name: str, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per cell of the numeric ``columns``: ``keep``, the column's name and its ``value`` as a double."""
-    doubles = frame.selectExpr(*keep, *[f"cast({column} as double) as {column}" for column in columns])
-    return doubles.unpivot(list(keep), list(columns), name, "value")
+    """One row per cell of the numeric ``columns``: ``keep``, the column's ``name`` and its ``value`` as a double."""
+    return unpivoted(frame, keep, {column: f"double({column})" for column in columns}, name, "value")
 
 
 def exact_quantiles(value_counts: DataFrame, groups: Sequence[str], shares: Sequence[float]) -> DataFrame:
@@ -23,22 +22,25 @@ def exact_quantiles(value_counts: DataFrame, groups: Sequence[str], shares: Sequ
     ``value_counts`` holds each group's distinct non-null ``value`` with its ``count``. It is read more than
     once, so it should be stored.
     """
-    cumulated = running_totals(value_counts, groups, ["value"], {"seen": F.col("count")})
 
-    def value_at(position: Column) -> Column:
-        return F.min(F.when(F.col("seen") > position, F.col("value")))
-
-    def quantile(share: float) -> Column:
-        position = (F.col("seen_total") - 1) * share
-        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-        return below + (above - below) * F.max(position - F.floor(position))
-
-    return cumulated.groupBy(*groups).agg(F.array(*map(quantile, shares)).alias("quantiles"))
-
-
-def approximate_quantiles(values: DataFrame, groups: Sequence[str], shares: Sequence[float]) -> DataFrame:
-    """Per group, ``quantiles`` of ``value`` from a one-pass sketch, and the exact ``value_count``."""
-    return values.groupBy(*groups).agg(
-        F.count("value").alias("value_count"),
-        F.percentile_approx("value", list(shares), SKETCH_ACCURACY).alias("quantiles"),
-    )
+    def quantile(share: float) -> str:
+        position = f"(seen_total - 1) * {share}D"
+        below, above = (f"min(value) filter (where seen > {rounded}({position}))" for rounded in ("floor", "ceil"))
+        return f"{below} + ({above} - {below}) * max({position} % 1)"
+
+    cumulated = running_totals(value_counts, groups, ["value"], {"seen": "count"})
+    return summarise(cumulated, groups, f"array({listed(map(quantile, shares))}) as quantiles")
+
+
+def approximate_quantiles(
+    frame: DataFrame, columns: Sequence[str], name: str, shares: Sequence[float], groups: Sequence[str] = ()
+) -> DataFrame:
+    """Per group and column ``name``, the exact ``value_count`` and ``quantiles`` from a one-pass sketch."""
+    wanted = f"array({listed(map(str, shares))})"
+    sketches = [
+        f"""struct(count({column}) as value_count,
+                   percentile_approx(double({column}), {wanted}, {SKETCH_ACCURACY}) as quantiles) as {column}"""
+        for column in columns
+    ]
+    per_column = unpivoted(summarise(frame, groups, *sketches), groups, {c: c for c in columns}, name, "sketch")
+    return per_column.selectExpr(*groups, name, "sketch.*")

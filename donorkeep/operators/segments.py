@@ -3,13 +3,12 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from donorkeep.functions.literals import nested_literal
-from donorkeep.functions.numbers import flag
+from donorkeep.functions.literals import date_literal, nested_literal
 from donorkeep.functions.periods import quarter_end, quarter_number
 from donorkeep.operators.cleaning import dated, of_known_donors
+from donorkeep.operators.frames import single_value, summarise
 from donorkeep.operators.quantiles import approximate_quantiles, exact_quantiles, long_values
 from donorkeep.sources.storage import materialize
 
@@ -30,35 +29,36 @@ NEWCOMER = "New"
 
 def donor_totals(donations: DataFrame, as_of: date | None = None) -> DataFrame:
     """Per donor id, the span of the dated donations up to ``as_of``, their number and their units."""
-    return dated(donations, as_of).groupBy("donor_id").agg(
-        F.min("donation_date").alias("first_donation_date"),
-        F.max("donation_date").alias("last_donation_date"),
-        F.count("*").alias("frequency"),
-        F.coalesce(F.sum("units_collected"), F.lit(0.0)).alias("units_donated"),
+    return summarise(
+        dated(donations, as_of),
+        ["donor_id"],
+        "min(donation_date) as first_donation_date",
+        "max(donation_date) as last_donation_date",
+        "count(*) as frequency",
+        "coalesce(sum(units_collected), 0D) as units_donated",
     )
 
 
 def with_recency(totals: DataFrame, as_of: date | None = None) -> DataFrame:
-    """Add ``as_of``, by default the latest date of all donors, and the ``recency_days`` up to it."""
-    as_of = as_of or totals.agg(F.max("last_donation_date")).collect()[0][0]
-    day = F.lit(as_of).cast("date")
-    return totals.withColumns({"as_of": day, "recency_days": F.datediff(day, "last_donation_date")})
+    """Add the ``recency_days`` up to ``as_of``, by default the latest date of all donors."""
+    as_of = as_of or single_value(totals, "max(last_donation_date)")
+    return totals.selectExpr("*", f"datediff({date_literal(as_of)}, last_donation_date) as recency_days")
 
 
-def quartile_score(value: Column, edges: Column) -> Column:
+def quartile_score(value: str, edges: str) -> str:
     """1 plus the number of quartile edges strictly below the value; equal values score alike."""
-    return sum((flag(value > F.get(edges, number)) for number in range(len(QUARTILES))), F.lit(1))
+    return f"(1 + {' + '.join(f'int({value} > get({edges}, {place}))' for place in range(len(QUARTILES)))})"
 
 
-def segment_name(recency_score: Column, frequency_score: Column) -> Column:
-    engaged = F.when(frequency_score >= 3, LOYAL).otherwise(ACTIVE)
-    return F.when(recency_score == 1, LOST).when(recency_score == 2, AT_RISK).otherwise(engaged)
+def segment_name(recency_score: str, frequency_score: str) -> str:
+    engaged = f"if({frequency_score} >= 3, '{LOYAL}', '{ACTIVE}')"
+    return f"case {recency_score} when 1 then '{LOST}' when 2 then '{AT_RISK}' else {engaged} end"
 
 
-def _quartiles(weighted: DataFrame, metrics: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
-    """Exact quartiles per group and metric, of rows that each stand for ``donors`` donors."""
-    values = long_values(weighted, metrics, "metric", keep=[*groups, "donors"])
-    counts = values.groupBy(*groups, "metric", "value").agg(F.sum("donors").alias("count"))
+def _quartiles(frame: DataFrame, metrics: Sequence[str], donors: str, groups: Sequence[str] = ()) -> DataFrame:
+    """Exact quartiles per group and metric, of rows that each stand for that many ``donors``."""
+    values = long_values(frame, metrics, "metric", keep=[*groups, f"{donors} as donors"])
+    counts = summarise(values, [*groups, "metric", "value"], "sum(donors) as count")
     return exact_quantiles(materialize(counts, "metric-values"), [*groups, "metric"], QUARTILES)
 
 
@@ -71,102 +71,91 @@ def segment_donors(totals: DataFrame, as_of: date | None = None, recent_first: b
     be stored.
     """
     metrics = with_recency(totals, as_of)
-    edges = dict(_quartiles(metrics.withColumn("donors", F.lit(1)), METRICS).collect())
-    scores = {
-        score: quartile_score(F.col(metric), nested_literal(edges.get(metric, []), "array<double>"))
-        for metric, score in zip(METRICS, SCORES)
-    }
-    if recent_first:
-        scores["recency_days_score"] = 5 - scores["recency_days_score"]
-    segment = segment_name(F.col("recency_days_score"), F.col("frequency_score"))
-    return metrics.withColumns(scores).withColumn("segment", segment)
+    edges = dict(_quartiles(metrics, METRICS, donors="1").collect())
+    recency, *others = (quartile_score(name, nested_literal(edges.get(name, []), "array<double>")) for name in METRICS)
+    scores = zip([f"5 - {recency}" if recent_first else recency, *others], SCORES)
+    scored = metrics.selectExpr("*", *[f"{score} as {name}" for score, name in scores])
+    return scored.selectExpr("*", f"{segment_name('recency_days_score', 'frequency_score')} as segment")
 
 
 def with_demographics(segmented: DataFrame, donors: DataFrame) -> DataFrame:
     """The published segment table: metrics, the donor's card, scores and segment."""
-    card = ["gender", "age", "blood_group", "donor_status"]
-    joined = segmented.join(donors.select("donor_id", *card), "donor_id", "left")
-    return joined.select("donor_id", *METRICS, *card, *SCORES, "segment")
+    card = ("gender", "age", "blood_group", "donor_status")
+    return segmented.join(donors, "donor_id", "left").selectExpr("donor_id", *METRICS, *card, *SCORES, "segment")
 
 
 def segment_summary(segmented: DataFrame) -> DataFrame:
     """Size, mean behaviour and description of each of the four segments, ranked by size."""
-    means = [F.avg(metric).alias(f"avg_{metric}") for metric in METRICS]
-    sizes = segmented.groupBy("segment").agg(F.count("*").alias("donors"), *means)
-    return sizes.withColumns(
-        {
-            "interpretation": nested_literal(INTERPRETATIONS, "map<string,string>")[F.col("segment")],
-            "size_rank": F.row_number().over(Window.orderBy(F.desc("donors"), "segment")),
-        }
+    means = [f"avg({metric}) as avg_{metric}" for metric in METRICS]
+    return summarise(segmented, ["segment"], "count(*) as donors", *means).selectExpr(
+        "*",
+        f"{nested_literal(INTERPRETATIONS, 'map<string, string>')}[segment] as interpretation",
+        "row_number() over (order by donors desc, segment) as size_rank",
     )
 
 
-def approximate_quartiles(totals: DataFrame) -> DataFrame:
+def approximate_quartiles(totals: DataFrame, as_of: date | None = None) -> DataFrame:
     """The quartile edges of ``segment_donors`` from a sketch: one row per metric and quartile."""
-    values = long_values(with_recency(totals), METRICS, "metric")
-    edges = approximate_quantiles(values, ["metric"], QUARTILES).select("*", F.posexplode("quantiles"))
+    sketched = approximate_quantiles(with_recency(totals, as_of), METRICS, "metric", QUARTILES)
+    edges = sketched.selectExpr("*", "posexplode(quantiles)")
     return edges.selectExpr("metric", "pos + 1 as quartile_no", "col as edge", "value_count as donors")
 
 
-def segment_migration(donations: DataFrame, donors: DataFrame) -> DataFrame:
-    """Donors per move between recent-first segments, from each quarter end to the next.
+def segment_migration(donations: DataFrame, donors: DataFrame, horizon: date | None) -> DataFrame:
+    """Donors per move between recent-first segments, from each quarter end to the next up to the horizon.
 
     All quarter ends share one pass over the log, and each is scored against its own quartiles.
     """
-    states = materialize(_quarter_end_states(donations, donors), "quarter-states")
-    metrics = states.withColumn("recency_days", F.datediff(quarter_end(F.col("quarter")), "last_date"))
+    states = materialize(_quarter_end_states(donations, donors, horizon), "quarter-states")
     edges: dict[str, dict] = {"recency_days": {}, "frequency": {}}
-    for quarter, metric, quartiles in _quartiles(metrics, list(edges), ["quarter"]).collect():
+    for quarter, metric, quartiles in _quartiles(states, list(edges), "donors", ["quarter"]).collect():
         edges[metric][quarter] = quartiles
+    quarters = sorted(edges["frequency"])
 
-    def segment_at(quarter: Column, last_date: str, frequency: str) -> Column:
-        def score(metric: str, value: Column) -> Column:
-            by_quarter = nested_literal(edges[metric], "map<string,array<double>>")
-            return quartile_score(value, by_quarter[quarter.cast("string")])
+    def score(metric: str, prefix: str, quarter: str) -> str:
+        by_quarter = nested_literal([edges[metric][number] for number in quarters], "array<array<double>>")
+        own_edges = f"get({by_quarter}, {quarter} - {min(quarters, default=0)})"
+        return f"{quartile_score(prefix + metric, own_edges)} as {prefix}{metric}_score"
 
-        recency_score = 5 - score("recency_days", F.datediff(quarter_end(quarter), last_date))
-        return segment_name(recency_score, score("frequency", F.col(frequency)))
-
-    earlier_segment = segment_at(F.col("quarter") - 1, "earlier_last_date", "earlier_frequency")
-    return states.groupBy(
-        quarter_end(F.col("quarter")).alias("quarter_end"),
-        F.when(F.col("earlier_frequency") == 0, NEWCOMER).otherwise(earlier_segment).alias("from_segment"),
-        segment_at(F.col("quarter"), "last_date", "frequency").alias("to_segment"),
-    ).agg(F.sum("donors").alias("donors"))
-
-
-def _quarter_end_states(donations: DataFrame, donors: DataFrame) -> DataFrame:
-    """How many donors had each last date and frequency at a quarter end and at the one before.
-
-    Donors with the same figures are counted together before their quiet quarters are spelled out.
-    """
-    active_quarters = (
-        dated(donations)
-        .groupBy("donor_id", quarter_number(F.col("donation_date")).alias("active_quarter"))
-        .agg(F.max("donation_date").alias("last_date"), F.count("*").alias("given"))
+    scored = states.selectExpr(
+        "*",
+        *[score(metric, "", "quarter") for metric in edges],
+        *[score(metric, "earlier_", "quarter - 1") for metric in edges],
+    )
+    earlier_segment = segment_name("5 - earlier_recency_days_score", "earlier_frequency_score")
+    move = [
+        f"if(earlier_frequency = 0, '{NEWCOMER}', {earlier_segment}) as from_segment",
+        f"{segment_name('5 - recency_days_score', 'frequency_score')} as to_segment",
+    ]
+    return summarise(scored, [f"{quarter_end('quarter')} as quarter_end", *move], "sum(donors) as donors")
+
+
+def _quarter_end_states(donations: DataFrame, donors: DataFrame, horizon: date | None) -> DataFrame:
+    """How many donors had each recency and frequency at a quarter end and at the one before."""
+    # The day after the horizon lies in the first quarter that has not ended.
+    open_quarter = quarter_number(f"date_add({date_literal(horizon)}, 1)")
+    active_quarters = summarise(
+        dated(donations),
+        ["donor_id", f"{quarter_number('donation_date')} as active_quarter"],
+        "max(donation_date) as last_date",
+        "count(*) as given",
+    )
+    in_order = "(partition by donor_id order by active_quarter)"
+    spells = of_known_donors(active_quarters, donors).selectExpr(
+        "*",
+        f"sum(given) over {in_order} as frequency",
+        f"lag(last_date) over {in_order} as previous_date",
+        f"coalesce(lead(active_quarter) over {in_order}, {open_quarter}) as next_quarter",
     )
-    in_order = Window.partitionBy("donor_id").orderBy("active_quarter")
-    spells = of_known_donors(active_quarters, donors).select(
-        "active_quarter",
-        "last_date",
-        "given",
-        F.sum("given").over(in_order).alias("frequency"),
-        F.lag("last_date").over(in_order).alias("previous_date"),
-        F.lead("active_quarter").over(in_order).alias("next_active_quarter"),
+    quarters = spells.where("active_quarter < next_quarter").selectExpr(
+        "*", "explode(sequence(active_quarter, next_quarter - 1)) as quarter"
     )
-    spells = materialize(spells.groupBy(*spells.columns).agg(F.count("*").alias("donors")), "donor-spells")
-    # The quarter of the day after the last donation is the first that has not ended.
-    open_quarter = spells.agg(quarter_number(F.date_add(F.max("last_date"), 1))).collect()[0][0] or 0
-    quarters = F.sequence("active_quarter", F.coalesce("next_active_quarter", F.lit(open_quarter)) - 1)
-    return (
-        spells.where(F.col("active_quarter") < open_quarter)
-        .withColumn("quarter", F.explode(quarters))
-        .selectExpr(
-            "quarter",
-            "donors",
-            "last_date",
-            "frequency",
-            "if(quarter = active_quarter, previous_date, last_date) as earlier_last_date",
-            "if(quarter = active_quarter, frequency - given, frequency) as earlier_frequency",
-        )
+    earlier = [
+        "if(quarter = active_quarter, previous_date, last_date) as earlier_date",
+        "if(quarter = active_quarter, frequency - given, frequency) as earlier_frequency",
+    ]
+    return summarise(quarters, ["quarter", "last_date", "frequency", *earlier], "count(*) as donors").selectExpr(
+        "* except (last_date, earlier_date)",
+        f"datediff({quarter_end('quarter')}, last_date) as recency_days",
+        f"datediff({quarter_end('quarter - 1')}, earlier_date) as earlier_recency_days",
     )

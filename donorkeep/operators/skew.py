@@ -14,7 +14,7 @@ LOG_ORDER = ("donor_id", "donation_date", "donation_id")
 
 @dataclass(frozen=True)
 class BusyDonors:
-    """The donors who fill more than a block of the log, and where to cut their histories.
+    """The donors who fill at least two blocks of the log, and where to cut their histories.
 
     Being busy changes only how a donor's rows are spread over tasks, never a result. So the raw register,
     which needs no shuffle to read, serves to find them.
@@ -26,8 +26,8 @@ class BusyDonors:
     @classmethod
     def find(cls, donations: DataFrame) -> "BusyDonors":
         blocks = RangeBlocks.fit(donations, LOG_ORDER)
-        cuts_per_donor = Counter(cut["donor_id"] for cut in blocks.cuts if "donor_id" in cut)
-        slices = {donor: cuts + 1 for donor, cuts in cuts_per_donor.items() if cuts > 1}
+        cuts_per_donor = Counter(cut.get("donor_id") for cut in blocks.cuts)
+        slices = {donor: cuts + 1 for donor, cuts in cuts_per_donor.items() if cuts > 2 and donor is not None}
         return cls(slices, replace(blocks, cuts=[cut for cut in blocks.cuts if cut.get("donor_id") in slices]))
 
     def __bool__(self) -> bool:
@@ -40,7 +40,7 @@ class BusyDonors:
         """Join donations to a table with one row per donor, salting the busy donors' rows."""
         if not self:
             return donations.join(per_donor, "donor_id", how)
-        slices = nested_literal(self.slices_per_donor, "map<string,int>")[F.col("donor_id").cast("string")]
+        slices = F.expr(f"{nested_literal(self.slices_per_donor, 'map<string, int>')}[string(donor_id)]")
         salts = F.when(self.is_busy(), slices).otherwise(1)
         salted = donations.withColumn("_salt", F.pmod(F.hash("donation_id"), salts))
         copied = per_donor.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -8,11 +8,12 @@ than once, so they should be stored.
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from donorkeep.functions.literals import literal_frame
+from donorkeep.functions.literals import nested_literal
 from donorkeep.operators.blocks import hash_block, running_totals
+from donorkeep.operators.frames import summarise
 from donorkeep.settings import SEED
 
 TRAIN, TEST = "train", "test"
@@ -20,25 +21,24 @@ TEST_SHARE = Fraction(1, 5)
 FOLDS = 5
 
 
-def lottery_number(key: str, purpose: str, seed: int = SEED) -> Column:
+def lottery_number(key: str, purpose: str, seed: int = SEED) -> str:
     """A 64-bit pseudo-random number per key. Draws for different purposes are independent."""
-    return F.xxhash64(F.lit(f"{purpose}:{seed}"), key)
+    return f"xxhash64('{purpose}:{seed}', {key})"
 
 
-def _shuffled(rows: DataFrame, groups: list[str], key: str, purpose: str, seed: int) -> DataFrame:
+def _shuffled(rows: DataFrame, groups: list[str], key: str, lot: str) -> DataFrame:
     """Add each row's ``lot``, its ``place`` from 1 in the shuffled group, and the group's ``place_total``."""
-    drawn = rows.withColumn("lot", lottery_number(key, purpose, seed))
-    block = hash_block(rows.sparkSession, F.col("lot"))
-    return running_totals(drawn, groups, ["lot", key], {"place": F.lit(1)}, block)
+    drawn = rows.selectExpr("*", f"{lot} as lot")
+    return running_totals(drawn, groups, ["lot", key], {"place": "1"}, hash_block(rows.sparkSession, "lot"))
 
 
-def class_quotas(class_sizes: dict[int, int], share: Fraction) -> dict[int, int]:
-    """Divide ceil(share * n) rows among the classes by largest remainder; ties go to the lower label."""
-    total = sum(class_sizes.values())
+def class_quotas(class_sizes: list[int], share: Fraction) -> list[int]:
+    """Divide ceil(share * n) rows among the classes by largest remainder; ties go to the earlier class."""
+    total = sum(class_sizes)
     wanted = math.ceil(share * total)
-    quotas = {label: wanted * size // total for label, size in class_sizes.items()}
-    by_remainder = sorted(class_sizes, key=lambda label: (-(wanted * class_sizes[label] % total), label))
-    for label in by_remainder[: wanted - sum(quotas.values())]:
+    quotas = [wanted * size // total for size in class_sizes]
+    by_remainder = sorted(range(len(quotas)), key=lambda label: -(wanted * class_sizes[label] % total))
+    for label in by_remainder[: wanted - sum(quotas)]:
         quotas[label] += 1
     return quotas
 
@@ -46,31 +46,24 @@ def class_quotas(class_sizes: dict[int, int], share: Fraction) -> dict[int, int]
 def stratified_split(
     matrix: DataFrame, test_share: Fraction = TEST_SHARE, folds: int = FOLDS, seed: int = SEED
 ) -> DataFrame:
-    """Add ``split_name``, ``fold_no`` and the class's test and train sizes to labelled rows.
+    """Add ``split_name``, ``fold_no`` and the class's test and train sizes to rows labelled 0 or 1.
 
     Each class supplies its share of the test rows. The train rows are dealt to the folds in turn, one class
     after the other, so fold sizes differ by at most one, in total and within a class.
     """
-    sizes: dict[str, dict[int, int]] = {}
-    for target, label, size in matrix.groupBy("target_name", "label").count().collect():
-        sizes.setdefault(target, {})[label] = size
-    classes = []
-    for target, class_sizes in sizes.items():
-        dealt = 0
-        for label, quota in sorted(class_quotas(class_sizes, test_share).items()):
-            classes.append((target, label, quota, class_sizes[label] - quota, dealt))
-            dealt += class_sizes[label] - quota
-    schema = "target_name string, label int, class_test_rows bigint, class_train_rows bigint, dealt bigint"
-    # Two rows per target.
-    quotas = F.broadcast(literal_frame(matrix.sparkSession, classes, schema))
-
-    shuffled = _shuffled(matrix, ["target_name", "label"], "donation_id", "split", seed)
-    return shuffled.join(quotas, ["target_name", "label"]).selectExpr(
+    plans = {}
+    for target, *sizes in summarise(matrix, ["target_name"], "count_if(label = 0)", "count_if(label = 1)").collect():
+        quotas = class_quotas(sizes, test_share)
+        plans[target] = [{"quota": quotas[0], "dealt": 0}, {"quota": quotas[1], "dealt": sizes[0] - quotas[0]}]
+    plan = nested_literal(plans, "map<string, array<struct<quota: bigint, dealt: bigint>>>")
+
+    shuffled = _shuffled(matrix, ["target_name", "label"], "donation_id", lottery_number("donation_id", "split", seed))
+    return shuffled.selectExpr("*", f"{plan}[target_name][label] as class").selectExpr(
         *matrix.columns,
-        f"if(place <= class_test_rows, '{TEST}', '{TRAIN}') as split_name",
-        f"if(place <= class_test_rows, null, int((dealt + place - class_test_rows - 1) % {folds}) + 1) as fold_no",
-        "class_test_rows",
-        "class_train_rows",
+        f"if(place <= class.quota, '{TEST}', '{TRAIN}') as split_name",
+        f"if(place <= class.quota, null, int((class.dealt + place - class.quota - 1) % {folds}) + 1) as fold_no",
+        "class.quota as class_test_rows",
+        "place_total - class.quota as class_train_rows",
     )
 
 
@@ -80,15 +73,16 @@ def donor_split(matrix: DataFrame, test_share: Fraction = TEST_SHARE, seed: int
     Only the donors are ranked. A row then compares its donor's lot with that of the last donor held out,
     so the rows themselves are never shuffled by donor.
     """
-    donors = _shuffled(matrix.select("target_name", "donor_id").distinct(), ["target_name"], "donor_id", "donors", seed)
+    lot = lottery_number("donor_id", "donors", seed)
+    donors = _shuffled(matrix.select("target_name", "donor_id").distinct(), ["target_name"], "donor_id", lot)
     rounded_up = f"(place_total * {test_share.numerator} + {test_share.denominator - 1}) div {test_share.denominator}"
     # One row per target.
-    last_held_out = donors.where(f"place = {rounded_up}").select(
-        "target_name", F.struct("lot", "donor_id").alias("last"), F.col("place").alias("test_donors")
+    limits = donors.where(f"place = {rounded_up}").selectExpr(
+        "target_name", "struct(lot, donor_id) as last_held_out", "place as test_donors"
     )
-    own = F.struct(lottery_number("donor_id", "donors", seed).alias("lot"), "donor_id")
-    return matrix.join(F.broadcast(last_held_out), "target_name").select(
-        *matrix.columns, F.when(own <= F.col("last"), TEST).otherwise(TRAIN).alias("split_name"), "test_donors"
+    side = f"if(struct({lot} as lot, donor_id) <= last_held_out, '{TEST}', '{TRAIN}')"
+    return matrix.join(F.broadcast(limits), "target_name").selectExpr(
+        *matrix.columns, f"{side} as split_name", "test_donors"
     )
 
 
@@ -96,30 +90,21 @@ def draw_sample(matrix: DataFrame, size: int, seed: int = SEED) -> DataFrame:
     """Per target, exactly min(size, n) rows without replacement, with ``draw_no`` and ``population_rows``.
 
     The lowest lots win, so a smaller sample is the start of a larger one. Counting the lots by their number
-    of bits shows how short a lot must be to stand a chance, and only those, about 2 * size, are ranked.
+    of bits shows how short a lot must be to stand a chance, and only those, at most about 2 * size, are ranked.
     """
-    lots = matrix.withColumn("lot", F.shiftrightunsigned(lottery_number("donation_id", "sample", seed), 1))
-    lots = lots.withColumn("bits", F.length(F.bin("lot")))
-    target = Window.partitionBy("target_name")
-    shorter = F.sum("count").over(target.orderBy("bits")) - F.col("count")
+    lot = f"shiftrightunsigned({lottery_number('donation_id', 'sample', seed)}, 1)"
+    lots = matrix.selectExpr("*", f"{lot} as lot", f"length(bin({lot})) as bits")
+    shorter = "sum(count(*)) over (partition by target_name order by bits) - count(*)"
+    lengths = summarise(lots, ["target_name", "bits"], "count(*) as n", f"{shorter} as shorter")
     # One row per target.
-    limits = (
-        lots.groupBy("target_name", "bits")
-        .count()
-        .withColumn("needed_bits", F.when(shorter < size, F.col("bits")))
-        .groupBy("target_name")
-        .agg(F.max("needed_bits").alias("needed_bits"), F.sum("count").alias("population_rows"))
-    )
-    return (
-        lots.join(F.broadcast(limits), "target_name")
-        .where("bits <= needed_bits")
-        .withColumn("draw_no", F.row_number().over(target.orderBy("lot", "donation_id")))
-        .where(F.col("draw_no") <= size)
-        .select(*matrix.columns, "draw_no", "population_rows")
+    limits = summarise(
+        lengths, ["target_name"], f"max(if(shorter < {size}, bits, 0)) as most_bits", "sum(n) as population_rows"
     )
+    draw_no = "row_number() over (partition by target_name order by lot, donation_id)"
+    candidates = lots.join(F.broadcast(limits), "target_name").where("bits <= most_bits")
+    return candidates.selectExpr(*matrix.columns, f"{draw_no} as draw_no", "population_rows").where(f"draw_no <= {size}")
 
 
 def split_sizes(split: DataFrame) -> DataFrame:
     """Rows and share of positives on each side of each target's split."""
-    sides = split.groupBy("target_name", "split_name")
-    return sides.agg(F.count("*").alias("row_count"), F.avg("label").alias("positive_rate"))
+    return summarise(split, ["target_name", "split_name"], "count(*) as row_count", "avg(label) as positive_rate")

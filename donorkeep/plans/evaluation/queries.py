@@ -14,7 +14,8 @@ _EVALUATION_DOCUMENT = record(run_id=LONG, target_name=TEXT, model_name=TEXT, **
 
 
 def _cases(spark: SparkSession, data_dir: str, split_name: str | None) -> DataFrame:
-    return model_reports.scored_cases(read_table(spark, data_dir, "past_predictions"), split_name)
+    cases = model_reports.scored_cases(read_table(spark, data_dir, "past_predictions"))
+    return cases if split_name is None else cases.where(f"split_name = '{split_name}'")
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

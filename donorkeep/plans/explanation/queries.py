@@ -3,15 +3,15 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from donorkeep.functions.numbers import predicted_class
 from donorkeep.jobs import explanation, reports
 from donorkeep.models import classifiers, permutation, shapley, training
+from donorkeep.models.classifiers import PREVIEW_TREES
 from donorkeep.models.scoring import Scorer
 from donorkeep.models.stored_forests import load_forests
+from donorkeep.operators.frames import stacked
 from donorkeep.operators.observations import ALL_FEATURES, model_matrix
-from donorkeep.operators.quality import stacked
 from donorkeep.parallel import run_together
 from donorkeep.settings import CHURNED, RETAINED, TARGETS
 from donorkeep.sources.storage import materialize, output_folder
@@ -27,7 +27,7 @@ def _forests(spark: SparkSession, data_dir: str) -> dict[str, Scorer]:
 
 def _per_feature(explained: DataFrame, scorer: Scorer, output: str) -> DataFrame:
     values = shapley.long_format(explained, scorer.names)
-    return values.select("donor_id", "feature", "shapley_value", "base_value", F.col("output").alias(output))
+    return values.selectExpr("donor_id", "feature", "shapley_value", "base_value", f"output as {output}")
 
 
 def saved_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,13 +39,13 @@ def saved_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
             "churn_probability": forests[CHURNED].probability(spark),
         }
     )
-    return scored.select(
+    return scored.selectExpr(
         "donor_id",
         "donation_id",
         "retention_probability",
-        predicted_class(F.col("retention_probability")).alias("retention_prediction"),
+        f"{predicted_class('retention_probability')} as retention_prediction",
         "churn_probability",
-        predicted_class(F.col("churn_probability")).alias("churn_prediction"),
+        f"{predicted_class('churn_probability')} as churn_prediction",
     )
 
 
@@ -66,17 +66,17 @@ def black_box_shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def shapley_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank the features of both stored forests by mean absolute Shapley value over all donors, and save that."""
     forests, folder = _forests(spark, data_dir), output_folder(spark, output_dir)
-    snapshots = Workbook.read(spark, data_dir).latest_history().select("donor_id", *ALL_FEATURES.names)
+    snapshots = Workbook.read(spark, data_dir).latest_history().selectExpr("donor_id", *ALL_FEATURES.names)
     snapshots = materialize(snapshots, "snapshots")
 
     def rank(target: str) -> DataFrame:
         explained = shapley.tree_shapley(snapshots, "donor_id", forests[target])
         ranking = materialize(shapley.shapley_importance(explained, forests[target].names), "ranking")
         reports.publish_top_features(ranking, f"{folder}/{target}_shap_importance.json")
-        return ranking.select(F.lit(target).alias("target_name"), "*")
+        return ranking.selectExpr(f"'{target}' as target_name", "*")
 
     rankings = stacked(run_together(spark, [partial(rank, target) for target in TARGETS]))
-    return rankings.where(F.col("feature_rank") <= SHOWN_FEATURES)
+    return rankings.where(f"feature_rank <= {SHOWN_FEATURES}")
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,10 +85,11 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return permutation.permutation_importance(matrix, "donation_id", _forests(spark, data_dir)[RETAINED])
 
 
-def explain_best_trained_models(spark: SparkSession, data_dir: str, trees: int | None = None) -> DataFrame:
+def explain_best_trained_models(spark: SparkSession, data_dir: str, trees: int | None = PREVIEW_TREES) -> DataFrame:
     """Train the five models per target, and rank the best one's encoded features both ways on its test rows.
 
-    The best model is chosen on the test rows, so no cross-validation is run.
+    The best model is chosen on the test rows, so no cross-validation is run. The ensembles are small
+    unless ``trees`` is ``None``, which gives them their full size.
     """
     split = training.row_level_split(materialize(Workbook.read(spark, data_dir).observations(), "observations"))
     specs = classifiers.resized(classifiers.LEADERBOARD_MODELS, trees)
@@ -100,6 +101,6 @@ def explain_best_trained_models(spark: SparkSession, data_dir: str, trees: int |
         permuted = explanation.permutation_ranking(held_out, scorer).withColumnRenamed("feature_rank", "permutation_rank")
         attributed = explanation.shapley_ranking(held_out, scorer).withColumnRenamed("feature_rank", "shapley_rank")
         both = permuted.join(attributed, "feature")
-        return both.select(F.lit(target).alias("target_name"), F.lit(model.name).alias("model_name"), "*")
+        return both.selectExpr(f"'{target}' as target_name", f"'{model.name}' as model_name", "*")
 
     return stacked(run_together(spark, [partial(explain, target) for target in TARGETS]))

@@ -27,13 +27,13 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_unit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units collected per calendar month, with empty months as zero."""
     book = Workbook.read(spark, data_dir)
-    return cohorts.monthly_unit_trend(book.donations, book.donors)
+    return cohorts.monthly_unit_trend(book.donations, book.donor_ids)
 
 
 def cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each donor's first-donation cohort, and every month since then in which they gave."""
     book = Workbook.read(spark, data_dir)
-    return cohorts.cohort_activity(book.donations, book.donors)
+    return cohorts.cohort_activity(book.donations, book.donor_ids)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,4 +76,4 @@ def compact_model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label counts and return rate for every window of up to a year, to help choose one."""
     book = Workbook.read(spark, data_dir)
-    return labels.window_sweep(book.donations, book.donors)
+    return labels.window_sweep(book.donations, book.donor_ids, book.horizon)

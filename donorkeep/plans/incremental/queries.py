@@ -1,7 +1,6 @@
 """Queries that backfill a live table from a stored one and return its final state."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from donorkeep.operators.cleaning import clean_donors
 from donorkeep.sources.storage import materialize, scratch_folder
@@ -11,12 +10,8 @@ from donorkeep.streaming.intake import Inbox
 from donorkeep.streaming.observation_store import ObservationStore, split_last_week
 
 
-def _donor_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(read_table(spark, data_dir, "donor_master").select("donor_id").distinct(), "donor-ids")
-
-
-def _backfill(spark: SparkSession, data_dir: str, kind: type[live_tables.LiveTable], *lookups: DataFrame) -> DataFrame:
-    table = kind(spark, scratch_folder(spark, "live-table"), *lookups)
+def _backfill(spark: SparkSession, data_dir: str, kind: type[live_tables.LiveTable]) -> DataFrame:
+    table = kind.open(spark, scratch_folder(spark, "live-table"), data_dir)
     return table.catch_up(Inbox.replaying(spark, data_dir, table.source))
 
 
@@ -27,22 +22,22 @@ def stream_clean_donations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_intake_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving entries per day: unusable dates and units, unknown donors and late entries."""
-    return _backfill(spark, data_dir, live_tables.IntakeQuality, _donor_ids(spark, data_dir))
+    return _backfill(spark, data_dir, live_tables.IntakeQuality)
 
 
 def stream_monthly_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly collection totals, with past months corrected for late and repeated entries."""
-    return _backfill(spark, data_dir, live_tables.MonthlyUnits, _donor_ids(spark, data_dir))
+    return _backfill(spark, data_dir, live_tables.MonthlyUnits)
 
 
 def stream_donor_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each donor's recency, frequency and units, kept current as register entries arrive."""
-    return _backfill(spark, data_dir, live_tables.DonorTotals, _donor_ids(spark, data_dir))
+    return _backfill(spark, data_dir, live_tables.DonorTotals)
 
 
 def stream_matured_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return and churn labels, published as their windows close and corrected when late donations arrive."""
-    return _backfill(spark, data_dir, live_tables.MaturedLabels, _donor_ids(spark, data_dir))
+    return _backfill(spark, data_dir, live_tables.MaturedLabels)
 
 
 def stream_current_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +50,6 @@ def weekly_observation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     donors = materialize(clean_donors(read_table(spark, data_dir, "donor_master")), "donors")
     older, last_week = split_last_week(read_table(spark, data_dir, "donation_register"))
     store = ObservationStore(spark, scratch_folder(spark, "observation-store"), donors)
-    before = store.read(store.merge(older)).select("donation_id", F.lit(False).alias("is_new"))
+    before = store.read(store.merge(older)).selectExpr("donation_id", "true as was_stored")
     after = store.read(store.merge(last_week))
-    return after.join(before, "donation_id", "left").select(*after.columns, F.isnull("is_new").alias("is_new"))
+    return after.join(before, "donation_id", "left").selectExpr(*after.columns, "was_stored is null as is_new")

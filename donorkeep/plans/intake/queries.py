@@ -1,10 +1,10 @@
 """Queries on the sheets themselves."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from donorkeep.jobs import reports
 from donorkeep.operators import cleaning, quality
+from donorkeep.operators.frames import stacked
 from donorkeep.sources.storage import output_folder
 from donorkeep.sources.tables import export_sheets, load_sheets, read_table
 from donorkeep.workbook import Workbook
@@ -61,7 +61,7 @@ def missing_value_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_donor_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Donor ids that donations name but the master lacks, with the donations that alignment drops."""
     book = Workbook.read(spark, data_dir)
-    return quality.orphan_donor_ids(book.donations, book.donors)
+    return quality.orphan_donor_ids(book.donations, book.donor_ids)
 
 
 def donors_without_donations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +77,8 @@ def unparseable_cells(spark: SparkSession, data_dir: str) -> DataFrame:
         "donor_master": (cleaning.DONOR_CELLS, "donor_id"),
         "donation_register": (cleaning.DONATION_CELLS, "donation_id"),
     }
-    return quality.stacked(
-        quality.unparseable_cells(read_table(spark, data_dir, name), *rules).select(F.lit(name).alias("table_name"), "*")
-        for name, rules in sheets.items()
-    )
+    lost = {name: quality.unparseable_cells(read_table(spark, data_dir, name), *sheets[name]) for name in sheets}
+    return stacked(cells.selectExpr(f"'{name}' as table_name", "*") for name, cells in lost.items())
 
 
 def last_donation_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Queries that turn the score feed into tiers, plans and call lists."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from donorkeep.functions.literals import date_literal
 from donorkeep.operators import outreach, score_feed
 from donorkeep.operators.outreach import PROBABILITY
 from donorkeep.sources.files import write_csv
@@ -32,8 +32,8 @@ def donor_action_plan(spark: SparkSession, data_dir: str, output_dir: str | None
 def absence_aware_action_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The action plan with phone calls going to donors who have stayed away for a year since their last gift."""
     book = Workbook.read(spark, data_dir)
-    away = F.datediff(F.lit(book.horizon).cast("date"), "anchor_date")
-    scored = _scored(book.latest_history().withColumn("recency_days", away), data_dir)
+    away = f"datediff({date_literal(book.horizon)}, anchor_date) as recency_days"
+    scored = _scored(book.latest_history().selectExpr("*", away), data_dir)
     return outreach.action_plan(scored, absence="recency_days").select(*_PLAN, "recency_days")
 
 
@@ -47,12 +47,12 @@ def intervention_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_at_risk_donors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten donors least likely to return, with their segment and one action each."""
     urgent = outreach.most_at_risk(_scored(Workbook.read(spark, data_dir).segments(), data_dir))
-    action = outreach.single_action(F.col(PROBABILITY)).alias("intervention")
-    return urgent.select("risk_rank", "donor_id", PROBABILITY, "probability_text", "segment", action)
+    action = f"{outreach.single_action(PROBABILITY)} as intervention"
+    return urgent.selectExpr("risk_rank", "donor_id", PROBABILITY, "probability_text", "segment", action)
 
 
 def predicted_vs_actual_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted and actual return within 180 days, per scoring day and risk tier."""
     book = Workbook.read(spark, data_dir)
     scores = read_table(spark, data_dir, "donor_scores")
-    return score_feed.predicted_vs_actual(scores, book.donations, book.donors, book.horizon)
+    return score_feed.predicted_vs_actual(scores, book.donations, book.donor_ids, book.horizon)

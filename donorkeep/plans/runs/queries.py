@@ -1,10 +1,14 @@
-"""The end-to-end jobs as queries."""
+"""The end-to-end jobs as queries.
+
+The two that train a whole leaderboard use small ensembles unless ``trees`` is ``None``. The jobs themselves
+and the command line default to the full size.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from donorkeep.jobs import campaign, full_run, portfolio, review
 from donorkeep.jobs import donor_split_run as donor_split_job
-from donorkeep.models.classifiers import DONOR_SPLIT_MODELS, LEADERBOARD_MODELS, resized
+from donorkeep.models.classifiers import DONOR_SPLIT_MODELS, LEADERBOARD_MODELS, PREVIEW_TREES, resized
 from donorkeep.sources.storage import output_folder
 
 _SNAPSHOT = (
@@ -21,7 +25,7 @@ _DECISION = ("model_name", "retention_probability", "risk_category", "recommende
 
 
 def full_retention_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int | None = PREVIEW_TREES
 ) -> DataFrame:
     """From the raw sheets to segments, trained and explained models, and an outreach plan for every donor."""
     plan = full_run.run(spark, data_dir, output_folder(spark, output_dir), resized(LEADERBOARD_MODELS, trees))
@@ -29,7 +33,7 @@ def full_retention_run(
 
 
 def resume_after_training(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int | None = PREVIEW_TREES
 ) -> DataFrame:
     """Stop a full run once its models are saved, then finish it from its folder alone."""
     folder = output_folder(spark, output_dir)

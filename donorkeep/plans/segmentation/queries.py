@@ -30,9 +30,10 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How donors moved between segments from each quarter end to the next."""
     book = Workbook.read(spark, data_dir)
-    return segments.segment_migration(book.donations, book.donors)
+    return segments.segment_migration(book.donations, book.donor_ids, book.horizon)
 
 
 def approx_rfm_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quartile edges of the three metrics, estimated from a sketch."""
-    return segments.approximate_quartiles(Workbook.read(spark, data_dir).donor_totals())
+    book = Workbook.read(spark, data_dir)
+    return segments.approximate_quartiles(book.donor_totals(), book.horizon)

@@ -1,13 +1,12 @@
 """Queries that split the labelled rows, fit the encoding and train models."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from donorkeep.functions.numbers import predicted_class
 from donorkeep.jobs import donor_split_run, explanation
 from donorkeep.jobs.run_folder import RunFolder
 from donorkeep.models import classifiers, encoding, training
-from donorkeep.models.classifiers import ModelSpec
+from donorkeep.models.classifiers import PREVIEW_TREES, ModelSpec
 from donorkeep.models.fitted import FittedModel
 from donorkeep.operators import splits
 from donorkeep.operators.labels import labelled_rows
@@ -60,9 +59,9 @@ def donor_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explanation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples of 500 and 5,000 labelled donations per target, which bound the cost of explaining a model."""
-    sizes = [explanation.SHAPLEY_SAMPLE, explanation.PERMUTATION_SAMPLE]
+    sizes = explanation.SHAPLEY_SAMPLE, explanation.PERMUTATION_SAMPLE
     drawn = splits.draw_sample(_stored_labels(spark, data_dir), max(sizes))
-    samples = drawn.withColumn("sample_size", F.explode(F.lit(sizes))).where("draw_no <= sample_size")
+    samples = drawn.selectExpr("*", f"explode(array{sizes}) as sample_size").where("draw_no <= sample_size")
     return samples.select("target_name", "sample_size", "draw_no", "donation_id", "label", "population_rows")
 
 
@@ -132,9 +131,12 @@ def cross_validate_model(
 
 
 def train_model_leaderboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int | None = PREVIEW_TREES
 ) -> DataFrame:
-    """Train, cross-validate, test, save and rank all five models for both targets."""
+    """Train, cross-validate, test, save and rank all five models for both targets.
+
+    That takes sixty fits, so the ensembles are small unless ``trees`` is ``None``, which gives them their full size.
+    """
     split = training.row_level_split(_stored_observations(spark, data_dir))
     specs = classifiers.resized(classifiers.LEADERBOARD_MODELS, trees)
     leaderboard = training.train_leaderboard(split, ALL_FEATURES, specs)
@@ -157,15 +159,11 @@ def score_with_reloaded_model(spark: SparkSession, data_dir: str, output_dir: st
     path = RunFolder(spark, output_folder(spark, output_dir)).model(RETAINED, fitted.name)
     fitted.save(spark, path)
     before_saving = fitted.score(latest_per_donor(observed), "fitted_probability")
-    return (
-        FittedModel.load(spark, path)
-        .score(before_saving, PROBABILITY)
-        .select(
-            "donor_id",
-            "donation_id",
-            F.lit(f"{RETAINED}_{fitted.name}").alias("model_key"),
-            PROBABILITY,
-            "fitted_probability",
-            predicted_class(F.col(PROBABILITY)).alias("prediction"),
-        )
+    return FittedModel.load(spark, path).score(before_saving, PROBABILITY).selectExpr(
+        "donor_id",
+        "donation_id",
+        f"'{RETAINED}_{fitted.name}' as model_key",
+        PROBABILITY,
+        "fitted_probability",
+        f"{predicted_class(PROBABILITY)} as prediction",
     )

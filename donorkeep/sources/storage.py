@@ -14,7 +14,7 @@ _scratch_lock = threading.Lock()
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -23,6 +23,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def required(spark: SparkSession, path: str) -> str:
+    """The path, once it is known to exist."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"{path} is missing")
+    return path
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's entries; none if the folder is absent."""
     file_system, location = _locate(spark, folder)
@@ -105,6 +112,17 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, for a frame whose partitions and row order have to stay as they are."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """Catalyst's estimate of a frame's size, as used for broadcasts. For a scan it comes from the file sizes."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def output_folder(spark: SparkSession, requested: str | None) -> str:
     """The requested folder, or scratch space for a caller who only wants the returned rows."""
     return requested or scratch_folder(spark, "output")

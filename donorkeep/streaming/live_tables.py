@@ -1,18 +1,20 @@
 """Tables that follow a stream. Their final state does not depend on arrival order, batch sizes or restarts."""
 
 from abc import ABC, abstractmethod
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from donorkeep.functions.cells import parse_date, parse_number
-from donorkeep.functions.literals import nested_literal
+from donorkeep.functions.literals import date_literal, nested_literal
 from donorkeep.operators import cohorts, labels, score_feed, segments
 from donorkeep.operators.cleaning import dated, of_known_donors
+from donorkeep.operators.frames import stacked, summarise
 from donorkeep.operators.history import next_donations
 from donorkeep.operators.skew import BusyDonors
+from donorkeep.parallel import run_together
 from donorkeep.settings import DEFAULT_WINDOWS, TARGETS
 from donorkeep.sources.keyed_table import KeyedTable
 from donorkeep.sources.storage import materialize
@@ -24,11 +26,20 @@ class LiveTable(ABC):
     """A result kept in ``folder``, together with the checkpoint of the stream of ``source`` rows that feeds it."""
 
     source = "donation_register"
+    checks_donors = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, input_dir: str) -> "LiveTable":
+        """The table in ``folder``. One that tells known from unknown donors reads the input folder's master."""
+        if not cls.checks_donors:
+            return cls(spark, folder)
+        donor_ids = read_table(spark, input_dir, "donor_master").select("donor_id").distinct()
+        return cls(spark, folder, materialize(donor_ids, "donor-ids"))
+
     @abstractmethod
     def absorb(self, batch: DataFrame, version: int) -> None:
         """Apply a batch of arrivals as the given version. Applying it again changes nothing."""
@@ -49,13 +60,6 @@ class LiveTable(ABC):
         return KeyedTable(self.spark, f"{self.folder}/{name}", StructType.fromDDL(schema), key)
 
 
-def _accumulated(table: KeyedTable, version: int, summary: DataFrame, merges: dict[str, str]) -> DataFrame:
-    """A batch's summary merged with the stored rows of the same keys; ``merges`` names each column's aggregate."""
-    stored = table.read(version - 1).join(summary.select(*table.key), table.key, "left_semi")
-    merged = [F.expr(f"{aggregate}({name}) as {name}") for name, aggregate in merges.items()]
-    return stored.unionByName(summary).groupBy(*table.key).agg(*merged)
-
-
 class CleanDonations(LiveTable):
     """The cleaned register without repeats, with each kept entry's ``sheet_row``."""
 
@@ -73,6 +77,7 @@ class CleanDonations(LiveTable):
 class IntakeQuality(LiveTable):
     """Per day of entry: entries, and those that are undated, without units, of unknown donors or late."""
 
+    checks_donors = True
     _COUNTS = ("entries", "undated_entries", "unitless_entries", "unknown_donor_entries", "late_entries")
 
     def __init__(self, spark: SparkSession, folder: str, donors: DataFrame):
@@ -82,27 +87,31 @@ class IntakeQuality(LiveTable):
         self.table = self._table("daily_quality", f"entry_date date, {counts}, max_delay_days int", "entry_date")
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        entries = batch.where("entered_at is not null").select(
+        entries = batch.where("entered_at is not null").selectExpr(
             "donor_id",
-            F.to_date("entered_at").alias("entry_date"),
-            F.datediff(F.to_date("entered_at"), parse_date("donation_date")).alias("delay"),
-            parse_number("units_collected").alias("units"),
+            "date(entered_at) as entry_date",
+            f"datediff(date(entered_at), {parse_date('donation_date')}) as delay",
+            f"{parse_number('units_collected')} as units",
         )
-        per_donor = entries.groupBy("donor_id", "entry_date").agg(
-            F.expr("count(*) as entries"),
-            F.expr("count_if(delay is null) as undated_entries"),
-            F.expr("count_if(units is null) as unitless_entries"),
-            F.expr("count_if(delay > 0) as late_entries"),
-            F.expr("max(delay) as max_delay_days"),
+        per_donor = summarise(
+            entries,
+            ["donor_id", "entry_date"],
+            "count(*) as entries",
+            "count(*) - count(delay) as undated_entries",
+            "count(*) - count(units) as unitless_entries",
+            "count_if(delay > 0) as late_entries",
+            "max(delay) as max_delay_days",
         )
         checked = per_donor.join(self.donors.selectExpr("donor_id", "true as known"), "donor_id", "left")
-        figures = checked.withColumn("unknown_donor_entries", F.expr("if(known, 0, entries)")).select(
-            *self.table.schema.names, F.lit(True).alias("arrived")
+        arrivals = checked.selectExpr("*", "if(known, 0, entries) as unknown_donor_entries", "true as arrived")
+        # The stored table has one row per calendar day, so it enters the aggregation whole.
+        merged = summarise(
+            stacked([arrivals, self.table.read(version - 1)]),
+            ["entry_date"],
+            *[f"sum({name}) as {name}" for name in self._COUNTS],
+            "max(max_delay_days) as max_delay_days",
+            "max(arrived) as arrived",
         )
-        # The stored table has one row per calendar day, so it joins the aggregation whole.
-        days = figures.unionByName(self.table.read(version - 1), allowMissingColumns=True).groupBy("entry_date")
-        sums = [F.sum(name).alias(name) for name in self._COUNTS]
-        merged = days.agg(*sums, F.max("max_delay_days").alias("max_delay_days"), F.max("arrived").alias("arrived"))
         self.table.commit(version, merged.where("arrived"))
 
     def read(self) -> DataFrame:
@@ -123,7 +132,7 @@ class CurrentRisk(LiveTable):
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         stored = self.table.read(version - 1).join(batch.select("donor_id").distinct(), "donor_id", "left_semi")
-        scores = batch.unionByName(stored.select("donor_id", F.inline("recent_scores")))
+        scores = batch.unionByName(stored.selectExpr("donor_id", "inline(recent_scores)"))
         self.table.commit(version, score_feed.risk_movements(scores))
 
     def read(self) -> DataFrame:
@@ -133,6 +142,7 @@ class CurrentRisk(LiveTable):
 class _LedgerView(CleanDonations):
     """A table derived from the dated donations of known ``donors``, refreshed from the ledger's changes."""
 
+    checks_donors = True
     name: str
     schema: str
     key: tuple[str, ...]
@@ -157,25 +167,28 @@ class _LedgerView(CleanDonations):
 class _RunningTotals(_LedgerView):
     """Totals per key. New donations are added on; only a key that lost a donation is summed afresh."""
 
+    key_of_donation: str
     merges: dict[str, str]
 
     @abstractmethod
-    def key_of_donation(self) -> Column:
-        """The key under which a donation counts."""
-
-    @abstractmethod
-    def summarise(self, donations: DataFrame) -> DataFrame:
-        """The table's rows for these donations."""
+    def totals(self, donations: DataFrame) -> DataFrame:
+        """The table's rows for these donations alone. ``merges`` names the aggregate that joins two of them."""
 
     def refresh(self, changes: Changes, version: int) -> None:
         (key,) = self.key
-        rows = _accumulated(self.table, version, materialize(self.summarise(changes.added), "arrivals"), self.merges)
-        if changes.displaced.isEmpty():
-            self.table.commit(version, rows)
+
+        def keys_of(donations: DataFrame) -> DataFrame:
+            return donations.selectExpr(f"{self.key_of_donation} as {key}").distinct()
+
+        stored = self.table.read(version - 1).join(keys_of(changes.added), key, "left_semi")
+        merged = [f"{aggregate}({name}) as {name}" for name, aggregate in self.merges.items()]
+        grown = summarise(stacked([stored, self.totals(changes.added)]), [key], *merged)
+        if changes.displaced.count() == 0:
+            self.table.commit(version, grown)
             return
-        stale = changes.displaced.select(self.key_of_donation().alias(key)).distinct()
-        fresh = self.summarise(changes.donations).join(stale, key, "left_semi")
-        self.table.commit(version, rows.join(stale, key, "left_anti").unionByName(fresh), deletes=stale)
+        stale = keys_of(changes.displaced)
+        fresh = self.totals(changes.donations).join(stale, key, "left_semi")
+        self.table.commit(version, stacked([grown.join(stale, key, "left_anti"), fresh]), deletes=stale)
 
 
 class MonthlyUnits(_RunningTotals):
@@ -184,12 +197,10 @@ class MonthlyUnits(_RunningTotals):
     name = "monthly_units"
     schema = "month_end date, donations bigint, units_collected double"
     key = ("month_end",)
+    key_of_donation = "last_day(donation_date)"
     merges = {"donations": "sum", "units_collected": "sum"}
 
-    def key_of_donation(self) -> Column:
-        return F.last_day("donation_date")
-
-    def summarise(self, donations: DataFrame) -> DataFrame:
+    def totals(self, donations: DataFrame) -> DataFrame:
         return cohorts.monthly_totals(donations, self.donors)
 
 
@@ -197,19 +208,18 @@ class DonorTotals(_RunningTotals):
     """Each donor's dates, frequency and units, ready for segmentation."""
 
     name = "donor_totals"
-    schema = "donor_id string, first_donation_date date, last_donation_date date, frequency bigint, units_donated double"
+    schema = """donor_id string, first_donation_date date, last_donation_date date,
+        frequency bigint, units_donated double"""
     key = ("donor_id",)
+    key_of_donation = "donor_id"
     merges = {"first_donation_date": "min", "last_donation_date": "max", "frequency": "sum", "units_donated": "sum"}
 
-    def key_of_donation(self) -> Column:
-        return F.col("donor_id")
-
-    def summarise(self, donations: DataFrame) -> DataFrame:
+    def totals(self, donations: DataFrame) -> DataFrame:
         return of_known_donors(segments.donor_totals(donations), self.donors)
 
     def read(self) -> DataFrame:
         """Recency is added on reading; storing it would rewrite every donor whenever the horizon moves."""
-        return segments.with_recency(self.table.read()).drop("as_of")
+        return segments.with_recency(self.table.read())
 
 
 class MaturedLabels(_LedgerView):
@@ -222,32 +232,31 @@ class MaturedLabels(_LedgerView):
 
     def refresh(self, changes: Changes, version: int) -> None:
         old = recorded_horizon(self.table, version)
-        new = changes.horizon(self.donors, old)
-        crossed = labels.censoring_changes(old, new, self.windows)
         log = dated(changes.donations)
-        busy = BusyDonors.find(log)
+        new, busy = run_together(self.spark, [lambda: changes.horizon(self.donors, old), lambda: BusyDonors.find(log)])
+        crossed = labels.censoring_changes(old, new, self.windows)
 
         # A label looks no further ahead than its window, so only the end of a donor's log is read again.
         reach = max(self.windows.by_target().values())
-        changed = changes.earliest_per_donor().withColumn("anchor_date", F.date_sub("changed_from", reach))
+        changed = changes.earliest_per_donor().selectExpr("*", f"date_sub(changed_from, {reach}) as anchor_date")
         maturing = log.selectExpr("donor_id", "donation_date as anchor_date").where(crossed)
-        affected = (
-            changed.unionByName(maturing, allowMissingColumns=True)
-            .groupBy("donor_id")
-            .agg(F.min("changed_from").alias("changed_from"), F.min("anchor_date").alias("since"))
+        affected = summarise(
+            stacked([changed, maturing]), ["donor_id"], "min(changed_from) as changed_from", "min(anchor_date) as since"
         )
         affected = materialize(of_known_donors(affected, self.donors), "affected-donors")
-        scope = busy.join(log, affected.select("donor_id", "since"), "inner").where("donation_date >= since")
-        anchors = next_donations(scope, affected, busy).where(crossed | labels.sees_change(F.col("changed_from")))
+        scope = busy.join(log, affected, "inner").where("donation_date >= since")
+        anchors = next_donations(scope, affected, busy).where(f"{crossed} or {labels.sees_change('changed_from')}")
 
-        window_days = nested_literal(self.windows.by_target(), "map<string,int>")[F.col("target_name")]
         labelled = labels.with_labels(anchors, new, self.windows)
-        matured = labels.labelled_rows(labelled, ["donation_id", "donor_id", "anchor_date"])
-        withdrawn = changes.displaced.select(F.explode(F.lit(list(TARGETS))).alias("target_name"), "donation_id")
-        if old is not None and (new is None or new < old):
-            published = self.table.read(version - 1)
-            reopened = published if new is None else published.where(F.col("matured_on") > new)
-            withdrawn = withdrawn.unionByName(reopened.select(*self.key))
-        self.table.commit(
-            version, matured.withColumn("matured_on", F.date_add("anchor_date", window_days)), withdrawn, {"horizon": new}
+        window_days = f"{nested_literal(self.windows.by_target(), 'map<string, int>')}[target_name]"
+        matured = labels.labelled_rows(labelled, ["donation_id", "donor_id", "anchor_date"]).selectExpr(
+            "*", f"date_add(anchor_date, {window_days}) as matured_on"
         )
+        self.table.commit(version, matured, self._withdrawn(changes, version, old, new), {"horizon": new})
+
+    def _withdrawn(self, changes: Changes, version: int, old: date | None, new: date | None) -> DataFrame:
+        """The labels of displaced donations and, if the horizon moved back, those whose windows are open again."""
+        displaced = changes.displaced.selectExpr(f"explode(array{TARGETS}) as target_name", "donation_id")
+        if (new or date.min) >= (old or date.min):
+            return displaced
+        return stacked([displaced, self.table.read(version - 1).where(f"matured_on > {date_literal(new or date.min)}")])

@@ -1,15 +1,15 @@
 """The stored observation table, kept current by merging each week's register entries into it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from donorkeep.operators import labels
+from donorkeep.operators.frames import single_value, stacked
 from donorkeep.operators.history import donation_history
 from donorkeep.operators.observations import OBSERVATION_SCHEMA
 from donorkeep.operators.skew import BusyDonors
 from donorkeep.parallel import run_together
-from donorkeep.settings import DEFAULT_WINDOWS, LabelWindows
+from donorkeep.settings import DEFAULT_WINDOWS, TARGETS, LabelWindows
 from donorkeep.sources.keyed_table import KeyedTable
 from donorkeep.sources.schemas import DATE
 from donorkeep.sources.storage import materialize
@@ -21,9 +21,9 @@ _SCHEMA = StructType([*OBSERVATION_SCHEMA.fields, StructField("next_donation_dat
 
 def split_last_week(register: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The older entries, and those typed in less than seven days before the newest. Unstamped ones are older."""
-    newest = register.agg(F.max("entered_at").cast("string")).collect()[0][0]
-    recent = F.col("entered_at") > F.lit(newest).cast("timestamp_ntz") - F.expr("interval 7 days")
-    return register.where(~recent.eqNullSafe(True)), register.where(recent)
+    start = single_value(register, "string(max(entered_at) - interval 7 days)")
+    recent = "false" if start is None else f"entered_at > timestamp_ntz'{start}'"
+    return register.where(f"entered_at is null or not {recent}"), register.where(recent)
 
 
 class ObservationStore:
@@ -59,7 +59,7 @@ class ObservationStore:
             rows = materialize(rows, "rebuilt-observations")
             replaced = rows.select("donation_id").unionByName(changes.displaced.select("donation_id"))
             crossed = self.table.read().where(labels.censoring_changes(old, new, self.windows))
-            rows = rows.unionByName(crossed.join(replaced, "donation_id", "left_anti"), allowMissingColumns=True)
+            rows = stacked([rows, crossed.drop(*TARGETS).join(replaced, "donation_id", "left_anti")])
         self.table.commit(version, labels.with_labels(rows, new, self.windows), changes.displaced, {"horizon": new})
 
     def _rebuilt(self, changes: Changes) -> DataFrame:
@@ -69,4 +69,4 @@ class ObservationStore:
             return donation_history(changes.donations, self.donors, busy)
         affected = materialize(self.donors.join(changes.earliest_per_donor(), "donor_id"), "affected-donors")
         scope = busy.join(changes.donations, affected.select("donor_id"), "left_semi")
-        return donation_history(scope, affected, busy).where(labels.sees_change(F.col("changed_from")))
+        return donation_history(scope, affected, busy).where(labels.sees_change("changed_from"))

@@ -24,33 +24,50 @@ class Workbook:
         self.spark = master.sparkSession
         self.master = master
         self.register = register
-        self.donors = cleaning.clean_donors(master)
-        self.donations = cleaning.clean_donations(register)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Workbook":
         return cls(*load_donors_and_donations(spark, folder))
 
-    def store(self) -> "Workbook":
-        """Clean both sheets once into scratch space, where every later step then starts."""
-        self.donors, self.donations = run_together(
-            self.spark, [lambda: materialize(self.donors, "donors"), lambda: materialize(self.donations, "donations")]
-        )
-        return self
+    @cached_property
+    def donors(self) -> DataFrame:
+        return cleaning.clean_donors(self.master)
+
+    @cached_property
+    def donor_ids(self) -> DataFrame:
+        return self.master.select("donor_id").distinct()
+
+    @cached_property
+    def donations(self) -> DataFrame:
+        """The cleaned register, still with undated donations and unknown donors."""
+        return cleaning.clean_donations(self.register)
 
     @cached_property
     def busy_donors(self) -> BusyDonors:
-        keys = self.register.select("sheet_row", "donor_id", "donation_date", "donation_id")
-        return BusyDonors.find(cleaning.read_cells(keys, cleaning.DONATION_CELLS))
+        return BusyDonors.find(cleaning.read_cells(self.register, cleaning.DONATION_CELLS))
 
     @cached_property
     def horizon(self) -> date | None:
         """The last day on which a known donor gave."""
-        return cleaning.find_horizon(self.donations, self.donors)
+        return cleaning.horizon_of_sheets(self.master, self.register)
+
+    def store(self) -> "Workbook":
+        """Clean both sheets once into scratch space, where every later step then starts."""
+        self.donors, self.donations, *_ = run_together(
+            self.spark,
+            [
+                lambda: materialize(self.donors, "donors"),
+                lambda: materialize(self.donations, "donations"),
+                lambda: self.busy_donors,
+                lambda: self.horizon,
+            ],
+        )
+        self.donor_ids = self.donors.select("donor_id")
+        return self
 
     def aligned(self) -> DataFrame:
         """The cleaned donations whose donor is in the master."""
-        return cleaning.align_donations(self.donations, self.donors, self.busy_donors)
+        return cleaning.align_donations(self.donations, self.donor_ids, self.busy_donors)
 
     def history(self) -> DataFrame:
         """Point-in-time features of every dated, aligned donation, without labels."""
@@ -58,22 +75,20 @@ class Workbook:
 
     def latest_history(self) -> DataFrame:
         """Each donor's features as of their last donation: the row that gets scored."""
-        return history.latest_history(self.donations, self.donors)
+        return history.latest_history(self.donations, self.donors, self.busy_donors)
 
     def observations(self, windows: LabelWindows = DEFAULT_WINDOWS) -> DataFrame:
         """The modelling table: ``history`` with return and churn labels."""
-        rows, horizon = run_together(self.spark, [self.history, lambda: self.horizon])
-        return observations.observations(rows, horizon, windows)
+        return observations.observations(*run_together(self.spark, [self.history, lambda: self.horizon]), windows)
 
     def snapshots(self, windows: LabelWindows = DEFAULT_WINDOWS) -> DataFrame:
         """Each donor's last row of ``observations``."""
-        return observations.observations(self.latest_history(), self.horizon, windows)
+        return observations.observations(*run_together(self.spark, [self.latest_history, lambda: self.horizon]), windows)
 
     def donor_totals(self, as_of: date | None = None) -> DataFrame:
-        """Stored first and last date, donations and units of every known donor who had given by ``as_of``."""
-        totals = cleaning.of_known_donors(segments.donor_totals(self.donations, as_of), self.donors)
-        return materialize(totals, "donor-totals")
+        """First and last date, donations and units of every known donor who had given by ``as_of``."""
+        return cleaning.of_known_donors(segments.donor_totals(self.donations, as_of), self.donor_ids)
 
     def segments(self, as_of: date | None = None, recent_first: bool = False) -> DataFrame:
         """Recency, frequency and units with their quartile scores and the segment; see ``segment_donors``."""
-        return segments.segment_donors(self.donor_totals(as_of), as_of, recent_first)
+        return segments.segment_donors(materialize(self.donor_totals(as_of), "donor-totals"), as_of, recent_first)
