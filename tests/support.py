@@ -1,11 +1,15 @@
 """Helpers shared by the tests: data folders, small hand-built tables and result comparison."""
 
+import contextlib
+import io
 import math
 import os
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -70,3 +74,32 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} is not {wanted}"
+
+
+def by_key(result: DataFrame, *key: str) -> dict:
+    """The rows by their key, which has to be unique."""
+    rows = result.collect()
+    keyed = {row[key[0]] if len(key) == 1 else tuple(row[name] for name in key): row for row in rows}
+    assert len(keyed) == len(rows), "the key is not unique"
+    return keyed
+
+
+def pandas_rows(result: DataFrame) -> pd.DataFrame:
+    return result.toArrow().to_pandas()
+
+
+def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
+    """ROC-AUC by comparing every positive with every negative."""
+    labels, scores = np.asarray(labels), np.asarray(scores, dtype=float)
+    return float(np.mean(np.sign(scores[labels == 1, None] - scores[labels == 0]) + 1) / 2)
+
+
+def read_csv_folder(folder: Path) -> pd.DataFrame:
+    """A folder's CSV files in name order, as a tool other than Spark reads them."""
+    return pd.concat([pd.read_csv(path) for path in sorted(folder.glob("*.csv"))], ignore_index=True)
+
+
+def physical_plan(result: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
