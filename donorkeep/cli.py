@@ -8,7 +8,9 @@ from pyspark.sql import SparkSession
 from donorkeep.jobs import campaign, donor_split_run, full_run, portfolio, review
 from donorkeep.models.classifiers import DONOR_SPLIT_MODELS, LEADERBOARD_MODELS, resized
 from donorkeep.operators.cleaning import clean_donors
+from donorkeep.plans import catalogue
 from donorkeep.session import start_session
+from donorkeep.sources.files import write_csv
 from donorkeep.sources.storage import materialize
 from donorkeep.sources.tables import read_table
 from donorkeep.streaming import live_tables
@@ -72,6 +74,15 @@ def _follow(spark: SparkSession, table: str, input_dir: str, inbox_dir: str, sto
     live.follow(Inbox(spark, inbox_dir, live.source), every).awaitTermination()
 
 
+def _query(spark: SparkSession, name: str, input_dir: str, csv: str | None) -> None:
+    """Run one of the ready-made queries, and show its first rows or write them all."""
+    result = catalogue.queries()[name](spark, input_dir)
+    if csv:
+        write_csv(result, csv)
+    else:
+        result.show(truncate=60)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="donorkeep", description="Donor retention and churn analytics on Spark.")
     jobs = parser.add_subparsers(required=True, metavar="job")
@@ -94,6 +105,10 @@ def build_parser() -> argparse.ArgumentParser:
     follow = add("follow", _follow, "input_dir", "inbox_dir", "store_dir")
     follow.add_argument("--table", choices=LIVE_TABLES, required=True)
     follow.add_argument("--every", help="such as '5 minutes'; without it, stop once the inbox is drained")
+    query = add("query", _query)
+    query.add_argument("name", choices=sorted(catalogue.queries()), metavar="name", help="one of: %(choices)s")
+    query.add_argument("input_dir")
+    query.add_argument("--csv", help="folder to write the result to")
     return parser
 
 

@@ -42,7 +42,7 @@ def write_tables(folder: Path, **rows: Iterable[dict]) -> str:
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)))
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
 def sql_result(folder: str, name: str) -> pa.Table:
