@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from donorkeep.jobs import campaign, donor_split_run, full_run, portfolio, review
+from donorkeep.jobs import campaign, donor_split_run, full_run, portfolio, review, workbook_import
 from donorkeep.models.classifiers import DONOR_SPLIT_MODELS, LEADERBOARD_MODELS, resized
 from donorkeep.operators.cleaning import clean_donors
 from donorkeep.plans import catalogue
@@ -27,6 +27,11 @@ LIVE_TABLES = {
 }
 
 
+def _import(spark: SparkSession, export_dir: str, input_dir: str) -> None:
+    """Turn a workbook's sheets, saved as CSV files by a spreadsheet program, into an input folder."""
+    print("Imported", ", ".join(workbook_import.run(spark, export_dir, input_dir)))
+
+
 def _run(spark: SparkSession, input_dir: str, output_dir: str, trees: int | None) -> None:
     """From the raw sheets to trained and explained models and an outreach plan."""
     full_run.run(spark, input_dir, output_dir, resized(LEADERBOARD_MODELS, trees))
@@ -94,6 +99,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(folder)
         return command
 
+    add("import", _import, "export_dir", "input_dir")
     for name, job in {"run": _run, "train": _train, "donor-split": _donor_split}.items():
         training = add(name, job, "input_dir", "output_dir")
         training.add_argument("--trees", type=int, help="trees per ensemble, instead of each model's full size")

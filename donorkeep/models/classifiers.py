@@ -27,8 +27,10 @@ class ModelSpec:
     balanced: bool = True
 
     def tree_learner(self, seed: int = SEED) -> TreeLearner:
-        size = {"maxIter" if self.learner is GBTClassifier else "numTrees": self.trees}
-        return self.learner(**self.settings, **size, seed=seed)
+        if self.learner is GBTClassifier:
+            return self.learner(**self.settings, maxIter=self.trees, seed=seed)
+        # Remembering each row's nodes saves sending the growing forest to every task at every level.
+        return self.learner(**self.settings, numTrees=self.trees, cacheNodeIds=True, seed=seed)
 
 
 LOGISTIC_REGRESSION = ModelSpec("logistic_regression")

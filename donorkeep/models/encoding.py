@@ -5,7 +5,7 @@ every fold. Here all fits share one count of the distinct values, from which the
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
 from itertools import islice
 
@@ -16,7 +16,7 @@ from donorkeep.functions.literals import double_literal, nested_literal, text_li
 from donorkeep.operators.blocks import ranked
 from donorkeep.operators.frames import listed, summarise, unpivoted
 from donorkeep.operators.observations import FeatureSet
-from donorkeep.operators.quantiles import approximate_quantiles, exact_quantiles, long_values
+from donorkeep.operators.quantiles import approximate_quantiles, exact_quantiles
 from donorkeep.parallel import run_together
 from donorkeep.sources.storage import materialize
 
@@ -26,8 +26,10 @@ MAX_INDICATORS = 100_000
 
 def numeric_counts(rows: DataFrame, features: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
     """How often each ``value``, null included, occurs in each numeric ``feature``."""
-    cells = long_values(rows, features, "feature", keep=groups)
-    return summarise(cells, [*groups, "feature", "value"], "count(*) as count")
+    values = listed(f"double({name})" for name in features)
+    cells = rows.selectExpr(*groups, f"posexplode(array({values})) as (place, value)")
+    counts = summarise(cells, [*groups, "place", "value"], "count(*) as count")
+    return counts.selectExpr(*groups, f"{text_list(features)}[place] as feature", "value", "count")
 
 
 def category_counts(rows: DataFrame, features: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
@@ -161,15 +163,19 @@ def fit_encoding(rows: DataFrame, features: FeatureSet) -> Encoding:
     return fit_encodings(rows, features, [], ["true"])[0]
 
 
-def fit_encodings(rows: DataFrame, features: FeatureSet, parts: Sequence[str], subsets: Sequence[str]) -> list[Encoding]:
+def fit_encodings(
+    rows: DataFrame, features: FeatureSet, parts: Sequence[str], subsets: Sequence[str]
+) -> list[Encoding]:
     """One encoding per subset of the rows. Subsets are conditions on the ``parts`` columns and may overlap."""
 
-    def per_subset(counts: DataFrame, value: str) -> DataFrame:
-        spread = counts.selectExpr("*", f"posexplode(array({listed(subsets)})) as (subset, member)").where("member")
-        return summarise(spread, ["subset", "feature", value], "sum(count) as count")
+    def per_subset(count: Callable[..., DataFrame], names: Sequence[str], value: str) -> DataFrame:
+        if len(subsets) == 1:
+            return count(rows.where(subsets[0]), names).selectExpr("0 as subset", "*")
+        spread = count(rows, names, parts).selectExpr("*", f"posexplode(array({listed(subsets)})) as (subset, member)")
+        return summarise(spread.where("member"), ["subset", "feature", value], "sum(count) as count")
 
     def fit_numbers() -> dict:
-        counts = per_subset(numeric_counts(rows, features.numeric, parts), "value")
+        counts = per_subset(numeric_counts, features.numeric, "value")
         return {
             (row.subset, row.feature): Scaling(row.feature, row.fill_value, row.mean_value, row.scale_value)
             for row in numeric_statistics(counts, ["subset"]).collect()
@@ -177,7 +183,7 @@ def fit_encodings(rows: DataFrame, features: FeatureSet, parts: Sequence[str], s
 
     def fit_text() -> dict:
         most = MAX_INDICATORS * len(subsets)
-        levels = per_subset(category_counts(rows, features.text, parts), "category").take(most + 1)
+        levels = per_subset(category_counts, features.text, "category").take(most + 1)
         if len(levels) > most:
             raise ValueError(f"The text features have over {MAX_INDICATORS} categories, too many for indicators")
         counts = defaultdict(dict)

@@ -28,20 +28,20 @@ FOLD_NUMBERS = tuple(range(1, FOLDS + 1))
 
 _CASES = record(target_name=TEXT, model_name=TEXT, split_name=TEXT, fold_no=INT, label=INT, probability=DOUBLE)
 
-_SMALL_PARTITION_ROWS = 10_000
+_SMALL_PARTITION_ROWS = 6_000
 _LARGE_PARTITION_ROWS = 500_000
 _FEW_PARTITIONS = 8
 
 
 def row_level_split(observed: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
-    """The stored model matrix of all features, with a stratified holdout and folds."""
-    return materialize(splits.stratified_split(model_matrix(observed, targets=targets)), "split")
+    """The model matrix of stored observations, with a stratified holdout and folds."""
+    return splits.stratified_split(model_matrix(observed, targets=targets))
 
 
 def donor_level_split(compact_observed: DataFrame) -> DataFrame:
-    """The stored model matrix of the compact features, with whole donors held out and no folds."""
+    """The model matrix of stored compact observations, with whole donors held out and no folds."""
     matrix = model_matrix(compact_observed, COMPACT_FEATURES, keys=("donation_id", "donor_id"))
-    return materialize(splits.donor_split(matrix).selectExpr("*", "int(null) as fold_no"), "split")
+    return splits.donor_split(matrix).selectExpr("*", "int(null) as fold_no")
 
 
 @dataclass(frozen=True)

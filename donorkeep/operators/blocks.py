@@ -32,7 +32,7 @@ _STORED_BYTES_PER_KEY = 8
 # Spark pads the number in a file's name to five digits; beyond that, name order is not row order.
 _MAX_ORDERED_FILES = 100_000
 # monotonically_increasing_id() keeps a row's place in its partition in this many low bits.
-_ROW_BITS = 33
+ROW_BITS = 33
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -100,7 +100,8 @@ def running_totals(
     # As one struct the key matches on null groups too, and the join reuses the window's shuffle.
     celled = frame.selectExpr("*", f"struct({listed([*groups, f'{block} as _block'])}) as _cell")
     across_blocks = _window([f"_cell.{name}" for name in groups], ["_cell._block"])
-    offsets = summarise(celled, ["_cell"], *[f"sum({amount}) as {name}" for name, amount in amounts.items()]).selectExpr(
+    per_block = summarise(celled, ["_cell"], *[f"sum({amount}) as {name}" for name, amount in amounts.items()])
+    offsets = per_block.selectExpr(
         "_cell",
         *[f"coalesce(sum({name}) over ({across_blocks} {BEFORE}), 0) as _before_{name}" for name in amounts],
         *[f"sum({name}) over ({across_blocks} {WHOLE}) as {name}_total" for name in amounts],
@@ -144,8 +145,8 @@ def sorted_with_position(frame: DataFrame, order: Sequence[Column], name: str) -
     partitions = min(shuffle_partitions(frame.sparkSession), _MAX_ORDERED_FILES)
     in_order = frame.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
     placed = storage.checkpoint(in_order.selectExpr("*", "monotonically_increasing_id() as _id"))
-    partition = f"int(shiftright(_id, {_ROW_BITS}))"
+    partition = f"int(shiftright(_id, {ROW_BITS}))"
     sizes = dict(summarise(placed, [partition], "count(*)").collect())
     starts = list(accumulate((sizes.get(number, 0) for number in range(partitions)), initial=0))
     start = f"get({nested_literal(starts, 'array<bigint>')}, {partition})"
-    return placed.selectExpr(*frame.columns, f"{start} + (_id & {2**_ROW_BITS - 1}) as {name}")
+    return placed.selectExpr(*frame.columns, f"{start} + (_id & {2**ROW_BITS - 1}) as {name}")

@@ -12,7 +12,7 @@ consecutive donations of one day:
 
 from pyspark.sql import DataFrame
 
-from donorkeep.operators.blocks import BEFORE, SO_FAR
+from donorkeep.operators.blocks import BEFORE, SO_FAR, shuffle_partitions
 from donorkeep.operators.cleaning import dated
 from donorkeep.operators.frames import listed, summarise
 from donorkeep.operators.skew import BusyDonors
@@ -66,7 +66,15 @@ def latest_history(donations: DataFrame, donors: DataFrame, busy: BusyDonors) ->
 
 def _entries(donations: DataFrame, *more: str) -> DataFrame:
     amounts = [f"{amount} as {name}" for name, amount in _AMOUNTS.items()]
-    return dated(donations).selectExpr("donor_id", "unix_date(donation_date) as day", "donation_id", *amounts, *more)
+    day = _never_null("unix_date(donation_date)", "day")
+    return dated(donations).selectExpr("donor_id", day, "donation_id", *amounts, *more)
+
+
+def _never_null(number: str, name: str) -> str:
+    """A join key that needs no null filter. Catalyst would add one to only one of the two readers of a shuffle,
+    and then run that shuffle twice.
+    """
+    return f"coalesce({number}, 0) as {name}"
 
 
 def _bundled(entries: DataFrame, keys: list[str]) -> DataFrame:
@@ -107,13 +115,14 @@ def _donation_timeline(donations: DataFrame, donors: DataFrame, busy: BusyDonors
         return _timeline(_entries(donations)).join(donors, "donor_id")
     is_busy = busy.is_busy()
     ordinary = _timeline(_entries(donations.where(~is_busy))).join(donors, "donor_id")
-    sliced = _entries(donations.where(is_busy), f"{busy.blocks.block()} as block")
+    sliced = _entries(donations.where(is_busy), _never_null(busy.blocks.block(), "block"))
     return ordinary.unionByName(_sliced_timeline(sliced, donors))
 
 
 def _sliced_timeline(entries: DataFrame, donors: DataFrame) -> DataFrame:
     """Timeline rows for busy donors. Each donation reads as the part of its bundle that ends with it."""
-    entries = entries.repartition(*_BUNDLE)
+    # These rows compress so well that adaptive execution would merge their partitions again, given the choice.
+    entries = entries.repartition(shuffle_partitions(entries.sparkSession), *_BUNDLE)
     bundles = _timeline(_bundled(entries, _BUNDLE)).drop("donation_id", *_AMOUNTS).join(donors, "donor_id")
     in_bundle = f"partition by {listed(_BUNDLE)} order by donation_id {SO_FAR}"
     parts = [f"sum({name}) over ({in_bundle}) as {name}" for name in _AMOUNTS]

@@ -6,10 +6,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from donorkeep.operators.frames import summarise
+from donorkeep.operators.frames import single_value, summarise
 from donorkeep.operators.labels import labelled_rows, with_labels
 from donorkeep.settings import DEFAULT_WINDOWS, TARGETS, LabelWindows
 from donorkeep.sources.schemas import DATE, DOUBLE, INT, LONG, TEXT, record
+from donorkeep.sources.storage import materialize
 
 HISTORY_FEATURES = {
     "days_since_registration": INT,
@@ -50,6 +51,8 @@ OBSERVATION_SCHEMA = record(
     age_group=TEXT,
 )
 
+UNLABELLED_COLUMNS = tuple(name for name in OBSERVATION_SCHEMA.names if name not in TARGETS)
+
 _COMPACT_HISTORY = (
     "days_since_registration",
     "days_since_last_donation",
@@ -84,10 +87,20 @@ def observations(history: DataFrame, horizon: date | None, windows: LabelWindows
     return with_labels(history, horizon, windows).selectExpr(*OBSERVATION_SCHEMA.names)
 
 
+def stored_observations(
+    history: DataFrame, columns: Sequence[str] = UNLABELLED_COLUMNS, windows: LabelWindows = DEFAULT_WINDOWS
+) -> DataFrame:
+    """``observations`` of a history that is stored first, and so shows its horizon for the price of one column."""
+    needed = dict.fromkeys([*columns, "anchor_date", "next_donation_date"])
+    stored = materialize(history.selectExpr(*needed), "history")
+    labelled = with_labels(stored, single_value(stored, "max(anchor_date)"), windows)
+    return labelled.selectExpr(*[name for name in OBSERVATION_SCHEMA.names if name in (*columns, *TARGETS)])
+
+
 def compact(observed: DataFrame) -> DataFrame:
     """Keys, the compact features and both labels. A first donation has -1 for its last and average gap."""
-    marked = ("days_since_last_donation", "avg_gap_days")
-    history = [f"if(is_first_donation = 1, -1, {name}) as {name}" if name in marked else name for name in _COMPACT_HISTORY]
+    marked = {name: f"if(is_first_donation = 1, -1, {name})" for name in ("days_since_last_donation", "avg_gap_days")}
+    history = [f"{marked.get(name, name)} as {name}" for name in _COMPACT_HISTORY]
     identity = ("donor_id", "donation_id", "anchor_date", "gender", "age", "blood_group")
     return observed.selectExpr(*identity, *history, *TARGETS, "age_group")
 

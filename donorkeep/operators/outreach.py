@@ -18,6 +18,16 @@ LIKELY, UNSURE = 0.8, 0.5
 CAMP_ORIENTED = "camp_ratio >= 0.6"
 FREQUENT_DONATIONS = 5
 
+# What the rules assume about a column that their input lacks altogether.
+_RULE_INPUT_DEFAULTS = {
+    PROBABILITY: "0.5D",
+    ABSENCE: "0",
+    "camp_ratio": "0",
+    "is_first_donation": "0",
+    "total_donations": "0",
+    "gender": "string(null)",
+}
+
 
 class Intervention(NamedTuple):
     priority: int
@@ -27,19 +37,22 @@ class Intervention(NamedTuple):
     expected_impact: str
     evidence: str
 
+    def selects(self, probability: str = PROBABILITY, absence: str = ABSENCE) -> str:
+        return self.condition.format(probability=probability, absence=absence)
+
 
 INVITATION = "Personalized donation invitation"
 RECOGNITION = "Recognition certificate and loyalty appreciation"
 STANDARD_CADENCE = "Maintain standard engagement cadence"
 
-# The catalogue of interventions, in the order in which a plan lists them. A condition is the SQL that
-# selects the audience; the evidence names published studies.
+# The catalogue of interventions, in the order in which a plan lists them. A condition is a template for the
+# SQL that selects the audience; the evidence names published studies.
 INTERVENTIONS = (
     Intervention(
         priority=1,
         intervention="SMS reminder with altruistic appeal",
         audience="High churn risk",
-        condition=f"{PROBABILITY} < {UNSURE}",
+        condition=f"{{probability}} < {UNSURE}",
         expected_impact="High",
         evidence="Yang et al. (2020); Mohammed et al. (2025, South India)",
     ),
@@ -55,7 +68,7 @@ INTERVENTIONS = (
         priority=2,
         intervention="Personalized phone outreach",
         audience="High churn risk",
-        condition=f"{PROBABILITY} < {UNSURE} and {ABSENCE} > 365",
+        condition=f"{{probability}} < {UNSURE} and {{absence}} > 365",
         expected_impact="High",
         evidence="Yang et al. (2020) RCT: phone calls effective for long-inactive donors",
     ),
@@ -63,7 +76,7 @@ INTERVENTIONS = (
         priority=3,
         intervention=INVITATION,
         audience="At-risk donors",
-        condition=f"{PROBABILITY} >= {UNSURE} and {PROBABILITY} < {LIKELY}",
+        condition=f"{{probability}} >= {UNSURE} and {{probability}} < {LIKELY}",
         expected_impact="Medium",
         evidence="Kauten et al. (2021); Liu et al. (2022)",
     ),
@@ -79,7 +92,7 @@ INTERVENTIONS = (
         priority=3,
         intervention="Deferral-aware SMS with flexible scheduling",
         audience="Female donors",
-        condition=f"gender = 'Female' and {PROBABILITY} < 0.7",
+        condition="gender = 'Female' and {probability} < 0.7",
         expected_impact="Medium",
         evidence="Marwaha et al. (2012); Sachdeva et al. (2023, India)",
     ),
@@ -87,7 +100,7 @@ INTERVENTIONS = (
         priority=4,
         intervention=RECOGNITION,
         audience="Frequent donors",
-        condition=f"total_donations >= {FREQUENT_DONATIONS} and {PROBABILITY} >= {LIKELY}",
+        condition=f"total_donations >= {FREQUENT_DONATIONS} and {{probability}} >= {LIKELY}",
         expected_impact="Medium",
         evidence="Malhotra et al. (2026, North India); Grazzini (2021)",
     ),
@@ -108,10 +121,13 @@ def action_plan(scored: DataFrame, absence: str = ABSENCE) -> DataFrame:
     By default a phone call follows a long gap *before* the last donation. Name another column as
     ``absence``, such as ``recency_days``, to call those who have stayed away since.
     """
-    rules = listed(f"if({rule.condition}, '{rule.intervention}', null)" for rule in INTERVENTIONS)
-    matches = f"array({rules})".replace(PROBABILITY, valid_probability(PROBABILITY)).replace(ABSENCE, absence)
-    return scored.selectExpr("*", f"array_except({matches}, array(string(null))) as _matches").selectExpr(
-        "* except (_matches)",
+    present = {name.lower() for name in scored.columns}
+    stand_ins = [f"{value} as {name}" for name, value in _RULE_INPUT_DEFAULTS.items() if name not in present]
+    probability = valid_probability(PROBABILITY)
+    rules = listed(f"if({rule.selects(probability, absence)}, '{rule.intervention}', null)" for rule in INTERVENTIONS)
+    matches = f"array_except(array({rules}), array(string(null))) as _matches"
+    return scored.selectExpr("*", *stand_ins).selectExpr("*", matches).selectExpr(
+        *scored.columns,
         f"{risk_tier(PROBABILITY)} as risk_category",
         f"if(size(_matches) > 0, _matches, array('{STANDARD_CADENCE}')) as recommended_interventions",
     )
@@ -120,7 +136,8 @@ def action_plan(scored: DataFrame, absence: str = ABSENCE) -> DataFrame:
 def intervention_catalogue(spark: SparkSession) -> DataFrame:
     """``INTERVENTIONS`` as a table, numbered in their order."""
     schema = record(rule_no=INT, priority=INT, **dict.fromkeys(Intervention._fields[1:], TEXT))
-    return literal_frame(spark, [(number, *rule) for number, rule in enumerate(INTERVENTIONS, start=1)], schema)
+    rules = [rule._replace(condition=rule.selects()) for rule in INTERVENTIONS]
+    return literal_frame(spark, [(number, *rule) for number, rule in enumerate(rules, start=1)], schema)
 
 
 def intervention_reach(plan: DataFrame) -> DataFrame:

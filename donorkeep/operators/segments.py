@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from donorkeep.functions.literals import date_literal, nested_literal
 from donorkeep.functions.periods import quarter_end, quarter_number
 from donorkeep.operators.cleaning import dated, of_known_donors
-from donorkeep.operators.frames import single_value, summarise
+from donorkeep.operators.frames import listed, single_value, summarise
 from donorkeep.operators.quantiles import approximate_quantiles, exact_quantiles, long_values
 from donorkeep.sources.storage import materialize
 
@@ -94,6 +94,15 @@ def segment_summary(segmented: DataFrame) -> DataFrame:
     )
 
 
+def segment_distribution(segmented: DataFrame) -> DataFrame:
+    """Donors and their share in each segment, empty ones too, numbered from loyal to lost."""
+    rows = listed(
+        f"{number}, '{name}', count_if(segment = '{name}'), avg(int(segment = '{name}'))"
+        for number, name in enumerate(INTERPRETATIONS, start=1)
+    )
+    return summarise(segmented, [], f"stack({len(INTERPRETATIONS)}, {rows}) as (segment_no, segment, donors, share)")
+
+
 def approximate_quartiles(totals: DataFrame, as_of: date | None = None) -> DataFrame:
     """The quartile edges of ``segment_donors`` from a sketch: one row per metric and quartile."""
     sketched = approximate_quantiles(with_recency(totals, as_of), METRICS, "metric", QUARTILES)

@@ -1,18 +1,20 @@
 """Holdout splits, folds and samples of exact size.
 
-Rows are shuffled by a seeded hash of their id, so a result depends neither on the order of the input nor on
-its partitioning, and a retried task makes the same choices. Inputs have a ``target_name`` and are read more
-than once, so they should be stored.
+Rows are ordered by a seeded hash of their id, so a result depends neither on the order of the input nor on
+its partitioning, and a retried task makes the same choices. Inputs have a ``target_name`` and are read three
+times, so they should be stored. They are never shuffled.
 """
 
 import math
+from bisect import bisect_left
+from collections import defaultdict
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from donorkeep.functions.literals import nested_literal
-from donorkeep.operators.blocks import hash_block, running_totals
+from donorkeep.operators.blocks import hash_block
 from donorkeep.operators.frames import summarise
 from donorkeep.settings import SEED
 
@@ -26,10 +28,54 @@ def lottery_number(key: str, purpose: str, seed: int = SEED) -> str:
     return f"xxhash64('{purpose}:{seed}', {key})"
 
 
-def _shuffled(rows: DataFrame, groups: list[str], key: str, lot: str) -> DataFrame:
-    """Add each row's ``lot``, its ``place`` from 1 in the shuffled group, and the group's ``place_total``."""
-    drawn = rows.selectExpr("*", f"{lot} as lot")
-    return running_totals(drawn, groups, ["lot", key], {"place": "1"}, hash_block(rows.sparkSession, "lot"))
+class _Lottery:
+    """A random order of the ``entrants`` within each ``stratum``, which can be cut at exact ranks without sorting.
+
+    One pass counts the tickets per block of lottery numbers. That tells in which block each rank lies, and a
+    second pass sorts only those few blocks to find the tickets at the cuts.
+    """
+
+    def __init__(self, entrants: DataFrame, stratum: str, key: str, purpose: str, seed: int):
+        self.stratum = stratum
+        self.ticket = f"struct({lottery_number(key, purpose, seed)} as lot, string({key}) as id)"
+        block = hash_block(entrants.sparkSession, lottery_number(key, purpose, seed))
+        self._tickets = entrants.selectExpr(f"{stratum} as stratum", f"{block} as block", f"{self.ticket} as ticket")
+        self._block_sizes: dict[str, dict[int, int]] = defaultdict(dict)
+        for name, number, size in sorted(summarise(self._tickets, ["stratum", "block"], "count(*)").collect()):
+            self._block_sizes[name][number] = size
+        self.sizes = {name: sum(sizes.values()) for name, sizes in self._block_sizes.items()}
+
+    def per_stratum(self, values: dict, sql_type: str = "bigint") -> str:
+        """The value for a row's stratum."""
+        return f"{nested_literal(values, f'map<string, {sql_type}>')}[{self.stratum}]"
+
+    def cuts_passed(self, cuts: dict[str, list[int]]) -> str:
+        """How many of its stratum's cuts a row lies behind, where cut k follows the first k entrants."""
+        places = {name: [self._place(name, rank) for rank in ranks] for name, ranks in cuts.items()}
+        tickets = self._tickets_at([place for own in places.values() for place in own])
+        # Cut 0 has no ticket. Its fields are null, and so come before those of every ticket.
+        last_before = {name: [tickets.get(place, {}) for place in own] for name, own in places.items()}
+        own_cuts = self.per_stratum(last_before, "array<struct<lot: bigint, id: string>>")
+        count = max(map(len, cuts.values()), default=1)
+        return " + ".join(f"int({self.ticket} > {own_cuts}[{number}])" for number in range(count))
+
+    def _place(self, stratum: str, rank: int) -> tuple[str, int, int]:
+        """The block that holds a rank, and the rank within that block."""
+        sizes = self._block_sizes[stratum]
+        ends = list(accumulate(sizes.values()))
+        index = bisect_left(ends, rank)
+        block = list(sizes)[index]
+        return stratum, block, rank - (ends[index] - sizes[block])
+
+    def _tickets_at(self, places: list[tuple[str, int, int]]) -> dict[tuple, dict]:
+        def among(column: str, values: set[int]) -> str:
+            return f"array_contains({nested_literal(sorted(values), 'array<bigint>')}, {column})"
+
+        ranked = self._tickets.where(among("block", {block for _, block, _ in places})).selectExpr(
+            "stratum", "block", "row_number() over (partition by stratum, block order by ticket) as place", "ticket"
+        )
+        found = ranked.where(among("place", {place for _, _, place in places})).collect()
+        return {row[:3]: row.ticket.asDict() for row in found}
 
 
 def class_quotas(class_sizes: list[int], share: Fraction) -> list[int]:
@@ -48,61 +94,48 @@ def stratified_split(
 ) -> DataFrame:
     """Add ``split_name``, ``fold_no`` and the class's test and train sizes to rows labelled 0 or 1.
 
-    Each class supplies its share of the test rows. The train rows are dealt to the folds in turn, one class
-    after the other, so fold sizes differ by at most one, in total and within a class.
+    Each class supplies its share of the test rows. Class 0 gives its spare train rows to the first folds and
+    class 1 to the last, so fold sizes differ by at most one, in total and within a class.
     """
-    plans = {}
-    for target, *sizes in summarise(matrix, ["target_name"], "count_if(label = 0)", "count_if(label = 1)").collect():
-        quotas = class_quotas(sizes, test_share)
-        plans[target] = [{"quota": quotas[0], "dealt": 0}, {"quota": quotas[1], "dealt": sizes[0] - quotas[0]}]
-    plan = nested_literal(plans, "map<string, array<struct<quota: bigint, dealt: bigint>>>")
-
-    shuffled = _shuffled(matrix, ["target_name", "label"], "donation_id", lottery_number("donation_id", "split", seed))
-    return shuffled.selectExpr("*", f"{plan}[target_name][label] as class").selectExpr(
-        *matrix.columns,
-        f"if(place <= class.quota, '{TEST}', '{TRAIN}') as split_name",
-        f"if(place <= class.quota, null, int((class.dealt + place - class.quota - 1) % {folds}) + 1) as fold_no",
-        "class.quota as class_test_rows",
-        "place_total - class.quota as class_train_rows",
+    lottery = _Lottery(matrix, "concat(label, target_name)", "donation_id", "split", seed)
+    cuts = {}
+    for stratum, size in lottery.sizes.items():
+        label, target = int(stratum[0]), stratum[1:]
+        quota = class_quotas([lottery.sizes.get(f"{other}{target}", 0) for other in (0, 1)], test_share)[label]
+        fold_sizes = sorted(((size - quota + fold) // folds for fold in range(folds)), reverse=label == 0)
+        cuts[stratum] = list(accumulate(fold_sizes[:-1], initial=quota))
+    test_rows = lottery.per_stratum({stratum: own[0] for stratum, own in cuts.items()})
+    return matrix.selectExpr("*", f"{lottery.cuts_passed(cuts)} as _part").selectExpr(
+        "* except (_part)",
+        f"if(_part = 0, '{TEST}', '{TRAIN}') as split_name",
+        "if(_part = 0, null, _part) as fold_no",
+        f"{test_rows} as class_test_rows",
+        f"{lottery.per_stratum(lottery.sizes)} - {test_rows} as class_train_rows",
     )
 
 
 def donor_split(matrix: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """Add ``split_name`` and ``test_donors``, holding out whole donors so that none is on both sides.
-
-    Only the donors are ranked. A row then compares its donor's lot with that of the last donor held out,
-    so the rows themselves are never shuffled by donor.
-    """
-    lot = lottery_number("donor_id", "donors", seed)
-    donors = _shuffled(matrix.select("target_name", "donor_id").distinct(), ["target_name"], "donor_id", lot)
-    rounded_up = f"(place_total * {test_share.numerator} + {test_share.denominator - 1}) div {test_share.denominator}"
-    # One row per target.
-    limits = donors.where(f"place = {rounded_up}").selectExpr(
-        "target_name", "struct(lot, donor_id) as last_held_out", "place as test_donors"
-    )
-    side = f"if(struct({lot} as lot, donor_id) <= last_held_out, '{TEST}', '{TRAIN}')"
-    return matrix.join(F.broadcast(limits), "target_name").selectExpr(
-        *matrix.columns, f"{side} as split_name", "test_donors"
+    """Add ``split_name`` and ``test_donors``, holding out whole donors so that none is on both sides."""
+    lottery = _Lottery(matrix.select("target_name", "donor_id").distinct(), "target_name", "donor_id", "donors", seed)
+    held_out = {target: math.ceil(test_share * donors) for target, donors in lottery.sizes.items()}
+    passed = lottery.cuts_passed({target: [donors] for target, donors in held_out.items()})
+    return matrix.selectExpr(
+        "*", f"if({passed} = 0, '{TEST}', '{TRAIN}') as split_name", f"{lottery.per_stratum(held_out)} as test_donors"
     )
 
 
 def draw_sample(matrix: DataFrame, size: int, seed: int = SEED) -> DataFrame:
     """Per target, exactly min(size, n) rows without replacement, with ``draw_no`` and ``population_rows``.
 
-    The lowest lots win, so a smaller sample is the start of a larger one. Counting the lots by their number
-    of bits shows how short a lot must be to stand a chance, and only those, at most about 2 * size, are ranked.
+    A smaller sample is the start of a larger one.
     """
-    lot = f"shiftrightunsigned({lottery_number('donation_id', 'sample', seed)}, 1)"
-    lots = matrix.selectExpr("*", f"{lot} as lot", f"length(bin({lot})) as bits")
-    shorter = "sum(count(*)) over (partition by target_name order by bits) - count(*)"
-    lengths = summarise(lots, ["target_name", "bits"], "count(*) as n", f"{shorter} as shorter")
-    # One row per target.
-    limits = summarise(
-        lengths, ["target_name"], f"max(if(shorter < {size}, bits, 0)) as most_bits", "sum(n) as population_rows"
+    lottery = _Lottery(matrix, "target_name", "donation_id", "sample", seed)
+    passed = lottery.cuts_passed({target: [min(size, rows)] for target, rows in lottery.sizes.items()})
+    return matrix.where(f"{passed} = 0").selectExpr(
+        "*",
+        f"row_number() over (partition by target_name order by {lottery.ticket}) as draw_no",
+        f"{lottery.per_stratum(lottery.sizes)} as population_rows",
     )
-    draw_no = "row_number() over (partition by target_name order by lot, donation_id)"
-    candidates = lots.join(F.broadcast(limits), "target_name").where("bits <= most_bits")
-    return candidates.selectExpr(*matrix.columns, f"{draw_no} as draw_no", "population_rows").where(f"draw_no <= {size}")
 
 
 def split_sizes(split: DataFrame) -> DataFrame:

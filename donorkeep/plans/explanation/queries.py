@@ -91,16 +91,16 @@ def explain_best_trained_models(spark: SparkSession, data_dir: str, trees: int |
     The best model is chosen on the test rows, so no cross-validation is run. The ensembles are small
     unless ``trees`` is ``None``, which gives them their full size.
     """
-    split = training.row_level_split(materialize(Workbook.read(spark, data_dir).observations(), "observations"))
+    split = training.row_level_split(Workbook.read(spark, data_dir).stored_observations())
     specs = classifiers.resized(classifiers.LEADERBOARD_MODELS, trees)
     leaderboard = training.train_leaderboard(split, ALL_FEATURES, specs, folds=())
 
     def explain(target: str) -> DataFrame:
         model, held_out = leaderboard.best(target), explanation.held_out_rows(split, target)
         scorer = model.scorer(spark)
-        permuted = explanation.permutation_ranking(held_out, scorer).withColumnRenamed("feature_rank", "permutation_rank")
+        permuted = explanation.permutation_ranking(held_out, scorer)
         attributed = explanation.shapley_ranking(held_out, scorer).withColumnRenamed("feature_rank", "shapley_rank")
-        both = permuted.join(attributed, "feature")
+        both = permuted.withColumnRenamed("feature_rank", "permutation_rank").join(attributed, "feature")
         return both.selectExpr(f"'{target}' as target_name", f"'{model.name}' as model_name", "*")
 
     return stacked(run_together(spark, [partial(explain, target) for target in TARGETS]))

@@ -13,7 +13,8 @@ SELECT cohort_month,
        max(retention_rate) FILTER (place = 10) AS rate_10,
        max(retention_rate) FILTER (place = 11) AS rate_11
 FROM (
-    SELECT *, (SELECT count(DISTINCT period_number) FROM cohort_retention WHERE period_number < c.period_number) AS place
+    SELECT *,
+           (SELECT count(DISTINCT period_number) FROM cohort_retention WHERE period_number < c.period_number) AS place
     FROM cohort_retention c
 )
 GROUP BY cohort_month

@@ -65,5 +65,5 @@ def retention_by_donor_group(spark: SparkSession, data_dir: str) -> DataFrame:
 def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the seven exploration tables of a run and return a manifest of what was written."""
     book = Workbook.read(spark, data_dir).store()
-    observed, segmented = run_together(spark, [lambda: materialize(book.observations(), "observations"), book.segments])
+    observed, segmented = run_together(spark, [book.stored_observations, book.segments])
     return reports.publish_exploration(book, observed, segmented, output_folder(spark, output_dir))

@@ -1,4 +1,5 @@
--- uses: donation_gap_features, trailing_donation_counts, channel_volume_features, tenure_age_features, retention_churn_labels
+-- uses: donation_gap_features, trailing_donation_counts, channel_volume_features
+-- uses: tenure_age_features, retention_churn_labels
 SELECT donor_id, donation_id, anchor_date, gender, clean_donors.age, blood_group,
        donation_frequency AS donation_frequency_label, donor_status AS donor_status_label,
        days_since_registration, days_since_last_donation, total_donations,

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from donorkeep.jobs import reports
 from donorkeep.operators import cleaning, quality
 from donorkeep.operators.frames import stacked
+from donorkeep.sources import files
 from donorkeep.sources.storage import output_folder
 from donorkeep.sources.tables import export_sheets, load_sheets, read_table
 from donorkeep.workbook import Workbook
@@ -37,8 +38,8 @@ def ordered_donation_log(spark: SparkSession, data_dir: str, output_dir: str | N
     donations = clean_donations(spark, data_dir).select("donation_id", "donor_id", "donation_date", "units_collected")
     log = cleaning.ordered_log(donations).select("donation_id", "log_position", *donations.columns[1:])
     path = f"{output_folder(spark, output_dir)}/ordered_donation_log"
-    log.write.mode("overwrite").parquet(path)
-    return spark.read.schema(log.schema).parquet(path)
+    files.write_parquet(log, path)
+    return files.read_parquet(spark, path, log.schema)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

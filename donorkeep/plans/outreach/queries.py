@@ -44,6 +44,12 @@ def intervention_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return outreach.intervention_reach(plan).select(*described, "donors", "first_choice_donors")
 
 
+def scored_donor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scored donor's current score and tier beside their segment, which is null if they never gave."""
+    segments = Workbook.read(spark, data_dir).segments().select("donor_id", "segment")
+    return donor_risk_tiers(spark, data_dir).join(segments, "donor_id", "left")
+
+
 def top_at_risk_donors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten donors least likely to return, with their segment and one action each."""
     urgent = outreach.most_at_risk(_scored(Workbook.read(spark, data_dir).segments(), data_dir))

@@ -1,6 +1,6 @@
 """The ``.sql`` files beside the queries, as complete DuckDB statements over views of the input tables.
 
-A file may use other files' results as tables, naming them in a first line ``-- uses: a, b``.
+A file may use other files' results as tables, naming them in lines like ``-- uses: a, b``.
 """
 
 from functools import cache
@@ -18,8 +18,8 @@ def _files() -> dict[str, str]:
 
 def _ingredients(name: str) -> list[str]:
     """All results that a file builds on, each after those that it uses itself."""
-    first_line = _files()[name].partition("\n")[0]
-    used = first_line.removeprefix(_USES).replace(",", " ").split() if first_line.startswith(_USES) else []
+    lists = [line.removeprefix(_USES) for line in _files()[name].splitlines() if line.startswith(_USES)]
+    used = [direct.strip() for names_used in lists for direct in names_used.split(",")]
     return list(dict.fromkeys(part for direct in used for part in (*_ingredients(direct), direct)))
 
 

@@ -9,7 +9,7 @@ WITH calendar AS (
     GROUP BY quarter_end, donor_id
 )
 SELECT quarter_end, donor_id,
-       5 - (1 + len(list_filter(quantile_cont(recency_days, [0.25, 0.5, 0.75]) OVER w, lambda q: q < recency_days)))::INT
+       (4 - len(list_filter(quantile_cont(recency_days, [0.25, 0.5, 0.75]) OVER w, lambda q: q < recency_days)))::INT
            AS recency_days_score,
        (1 + len(list_filter(quantile_cont(frequency, [0.25, 0.5, 0.75]) OVER w, lambda q: q < frequency)))::INT
            AS frequency_score,

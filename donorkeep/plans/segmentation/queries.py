@@ -27,6 +27,11 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_summary(Workbook.read(spark, data_dir).segments())
 
 
+def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Donors and their share per segment in a fixed order: the table behind the portfolio chart."""
+    return segments.segment_distribution(Workbook.read(spark, data_dir).segments())
+
+
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How donors moved between segments from each quarter end to the next."""
     book = Workbook.read(spark, data_dir)

@@ -7,7 +7,7 @@ WITH totals AS (
     GROUP BY donor_id
 )
 SELECT *,
-       5 - (1 + len(list_filter(quantile_cont(recency_days, [0.25, 0.5, 0.75]) OVER (), lambda q: q < recency_days)))::INT
+       (4 - len(list_filter(quantile_cont(recency_days, [0.25, 0.5, 0.75]) OVER (), lambda q: q < recency_days)))::INT
            AS recency_days_score,
        (1 + len(list_filter(quantile_cont(frequency, [0.25, 0.5, 0.75]) OVER (), lambda q: q < frequency)))::INT
            AS frequency_score,

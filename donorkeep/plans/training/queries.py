@@ -13,7 +13,7 @@ from donorkeep.operators.labels import labelled_rows
 from donorkeep.operators.observations import ALL_FEATURES, compact, latest_per_donor, model_matrix
 from donorkeep.operators.outreach import PROBABILITY
 from donorkeep.settings import CHURNED, RETAINED
-from donorkeep.sources.storage import materialize, output_folder
+from donorkeep.sources.storage import output_folder
 from donorkeep.workbook import Workbook
 
 _LABELLED = ("target_name", "donation_id", "label")
@@ -24,11 +24,12 @@ def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(_observations(spark, data_dir), "observations")
+    return Workbook.read(spark, data_dir).stored_observations()
 
 
 def _stored_labels(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
-    return materialize(labelled_rows(_observations(spark, data_dir), ["donation_id", *keys]), "labels")
+    columns = ["donation_id", *keys]
+    return labelled_rows(Workbook.read(spark, data_dir).stored_observations(columns), columns)
 
 
 def _retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,8 @@ def explanation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median fill and standard scaling of every numeric feature."""
-    return encoding.numeric_statistics(encoding.numeric_counts(_retention_matrix(spark, data_dir), ALL_FEATURES.numeric))
+    counts = encoding.numeric_counts(_retention_matrix(spark, data_dir), ALL_FEATURES.numeric)
+    return encoding.numeric_statistics(counts)
 
 
 def category_feature_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +91,8 @@ def encoded_donor_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train(spark: SparkSession, data_dir: str, target: str, spec: ModelSpec, trees: int | None = None) -> DataFrame:
-    return training.train_and_predict(_stored_observations(spark, data_dir), target, *classifiers.resized([spec], trees))
+    (sized,) = classifiers.resized([spec], trees)
+    return training.train_and_predict(_stored_observations(spark, data_dir), target, sized)
 
 
 def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +149,7 @@ def train_model_leaderboard(
 
 def train_donor_split_models(spark: SparkSession, data_dir: str, trees: int | None = None) -> DataFrame:
     """Train and rank three tree models per target on the compact features, testing on unseen donors only."""
-    split = training.donor_level_split(materialize(compact(_observations(spark, data_dir)), "observations"))
+    split = training.donor_level_split(compact(_stored_observations(spark, data_dir)))
     leaderboard = donor_split_run.train_models(split, classifiers.resized(classifiers.DONOR_SPLIT_MODELS, trees))
     return donor_split_run.model_table(leaderboard, split)
 

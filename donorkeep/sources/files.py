@@ -1,4 +1,4 @@
-"""CSV and JSON folders that give back exactly what was written."""
+"""Parquet, CSV and JSON folders that give back exactly what was written."""
 
 import uuid
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+from donorkeep.sources.storage import replaceable
+
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _TIMESTAMPS = {"timestampNTZFormat": _MICROSECONDS, "timestampFormat": f"{_MICROSECONDS}XXX"}
 
@@ -20,6 +22,19 @@ _CSV_DIALECT = {
 }
 
 
+def _write(frame: DataFrame, path: str, file_format: str, **options) -> None:
+    frame.write.save(replaceable(frame.sparkSession, path), file_format, "overwrite", **options)
+
+
+def write_parquet(frame: DataFrame, path: str) -> None:
+    """Write a folder of Parquet files, replacing an earlier one."""
+    _write(frame, path, "parquet")
+
+
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path)
+
+
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write a folder of CSV files with headers, replacing an earlier one.
 
@@ -27,7 +42,7 @@ def write_csv(frame: DataFrame, path: str) -> None:
     """
     nested = [field.name for field in frame.schema if isinstance(field.dataType, ArrayType | MapType | StructType)]
     flat = frame.withColumns({name: F.to_json(name) for name in nested}) if nested else frame
-    flat.write.mode("overwrite").options(**_CSV_DIALECT, **_TIMESTAMPS).csv(path)
+    _write(flat, path, "csv", **_CSV_DIALECT, **_TIMESTAMPS)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -40,7 +55,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def write_json(frame: DataFrame, path: str) -> None:
     """Write a folder with one JSON document per row and line, nulls spelled out, replacing an earlier one."""
-    frame.write.mode("overwrite").options(**_TIMESTAMPS).json(path, ignoreNullFields=False)
+    _write(frame, path, "json", ignoreNullFields=False, **_TIMESTAMPS)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

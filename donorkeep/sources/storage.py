@@ -38,6 +38,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def replaceable(spark: SparkSession, path: str) -> str:
+    """The path, once it is known to be unused or to hold an earlier, perhaps unfinished, output of Spark."""
+    marks = ("_SUCCESS", "_temporary")
+    if exists(spark, path) and not any(exists(spark, f"{path}/{mark}") for mark in marks):
+        if not all(name.startswith("part-") for name in list_names(spark, path)):
+            raise FileExistsError(f"{path} holds files that are no earlier output, so it is not replaced")
+    return path
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)

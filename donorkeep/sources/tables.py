@@ -4,18 +4,12 @@ from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from donorkeep.parallel import run_together
 from donorkeep.sources import files, storage
 from donorkeep.sources.schemas import SHEETS, TABLES
 
-
-def _read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
-
-
-_READERS = {"parquet": _read_parquet, "csv": files.read_csv, "json": files.read_json}
+_READERS = {"parquet": files.read_parquet, "csv": files.read_csv, "json": files.read_json}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

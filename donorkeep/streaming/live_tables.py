@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -132,7 +133,7 @@ class CurrentRisk(LiveTable):
         self.table = self._table("risk", schema, "donor_id")
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        stored = self.table.read(version - 1).join(batch.select("donor_id").distinct(), "donor_id", "left_semi")
+        stored = self.table.lookup(batch, version - 1)
         scores = batch.unionByName(stored.selectExpr("donor_id", "inline(recent_scores)"))
         self.table.commit(version, score_feed.risk_movements(scores))
 
@@ -178,17 +179,17 @@ class _RunningTotals(_LedgerView):
     def refresh(self, changes: Changes, version: int) -> None:
         (key,) = self.key
 
-        def keys_of(donations: DataFrame) -> DataFrame:
-            return donations.selectExpr(f"{self.key_of_donation} as {key}").distinct()
+        def keyed(donations: DataFrame) -> DataFrame:
+            return donations.withColumn(key, F.expr(self.key_of_donation))
 
-        stored = self.table.read(version - 1).join(keys_of(changes.added), key, "left_semi")
+        stored = self.table.lookup(keyed(changes.added), version - 1)
         merged = [f"{aggregate}({name}) as {name}" for name, aggregate in self.merges.items()]
         grown = summarise(stacked([stored, self.totals(changes.added)]), [key], *merged)
         if changes.displaced.count() == 0:
             self.table.commit(version, grown)
             return
-        stale = keys_of(changes.displaced)
-        fresh = self.totals(changes.donations).join(stale, key, "left_semi")
+        stale = materialize(keyed(changes.displaced).select(key).distinct(), "stale-keys")
+        fresh = self.totals(keyed(changes.donations).join(stale, key, "left_semi"))
         self.table.commit(version, stacked([grown.join(stale, key, "left_anti"), fresh]), deletes=stale)
 
 

@@ -54,7 +54,9 @@ class ObservationStore:
 
     def _apply(self, changes: Changes, version: int) -> None:
         old = recorded_horizon(self.table, version)
-        new, rows = run_together(self.spark, [lambda: changes.horizon(self.donors, old), lambda: self._rebuilt(changes)])
+        new, rows = run_together(
+            self.spark, [lambda: changes.horizon(self.donors, old), lambda: self._rebuilt(changes)]
+        )
         if old is not None and new != old:
             rows = materialize(rows, "rebuilt-observations")
             replaced = rows.select("donation_id").unionByName(changes.displaced.select("donation_id"))

@@ -1,11 +1,13 @@
 """The donor master and donation register, with the tables that most analyses start from."""
 
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from donorkeep.operators import cleaning, history, observations, segments
+from donorkeep.operators.observations import UNLABELLED_COLUMNS
 from donorkeep.operators.skew import BusyDonors
 from donorkeep.parallel import run_together
 from donorkeep.settings import DEFAULT_WINDOWS, LabelWindows
@@ -53,13 +55,12 @@ class Workbook:
 
     def store(self) -> "Workbook":
         """Clean both sheets once into scratch space, where every later step then starts."""
-        self.donors, self.donations, *_ = run_together(
+        self.donors, self.donations, _ = run_together(
             self.spark,
             [
                 lambda: materialize(self.donors, "donors"),
                 lambda: materialize(self.donations, "donations"),
                 lambda: self.busy_donors,
-                lambda: self.horizon,
             ],
         )
         self.donor_ids = self.donors.select("donor_id")
@@ -79,11 +80,17 @@ class Workbook:
 
     def observations(self, windows: LabelWindows = DEFAULT_WINDOWS) -> DataFrame:
         """The modelling table: ``history`` with return and churn labels."""
-        return observations.observations(*run_together(self.spark, [self.history, lambda: self.horizon]), windows)
+        return self._labelled(self.history, windows)
 
     def snapshots(self, windows: LabelWindows = DEFAULT_WINDOWS) -> DataFrame:
         """Each donor's last row of ``observations``."""
-        return observations.observations(*run_together(self.spark, [self.latest_history, lambda: self.horizon]), windows)
+        return self._labelled(self.latest_history, windows)
+
+    def stored_observations(
+        self, columns: Sequence[str] = UNLABELLED_COLUMNS, windows: LabelWindows = DEFAULT_WINDOWS
+    ) -> DataFrame:
+        """The labels and the given ``columns`` of ``observations``, computed once for several passes."""
+        return observations.stored_observations(self.history(), columns, windows)
 
     def donor_totals(self, as_of: date | None = None) -> DataFrame:
         """First and last date, donations and units of every known donor who had given by ``as_of``."""
@@ -92,3 +99,7 @@ class Workbook:
     def segments(self, as_of: date | None = None, recent_first: bool = False) -> DataFrame:
         """Recency, frequency and units with their quartile scores and the segment; see ``segment_donors``."""
         return segments.segment_donors(materialize(self.donor_totals(as_of), "donor-totals"), as_of, recent_first)
+
+    def _labelled(self, history_rows: Callable[[], DataFrame], windows: LabelWindows) -> DataFrame:
+        rows, horizon = run_together(self.spark, [history_rows, lambda: self.horizon])
+        return observations.observations(rows, horizon, windows)

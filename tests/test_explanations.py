@@ -87,7 +87,8 @@ def test_sampled_shapley_values_are_close_additive_and_repeatable(spark, awkward
         errors += [row.shapley_value - exact[row.feature] for row in rows]
         assert all(row.shapley_value == 0 for row in rows if row.feature not in TESTED)
         assert rows[0].retention_probability == pytest.approx(forest_worth(RETAINED, donor))
-        assert rows[0].base_value + sum(row.shapley_value for row in rows) == pytest.approx(rows[0].retention_probability)
+        total = rows[0].base_value + sum(row.shapley_value for row in rows)
+        assert total == pytest.approx(rows[0].retention_probability)
     assert np.sqrt(np.mean(np.square(errors))) < 0.01
     assert_same_rows(queries.black_box_shapley_values(spark, awkward_dir), result)
 

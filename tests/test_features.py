@@ -77,7 +77,8 @@ def test_tenure_and_age(observed):
 
 
 def test_later_donations_change_labels_but_no_features(spark, observed):
-    extended = by_key(workbook(spark, ("T13", "A", "2024-01-01"), ("T14", "E", "2026-01-01")).observations(), "donation_id")
+    later = [("T13", "A", "2024-01-01"), ("T14", "E", "2026-01-01")]
+    extended = by_key(workbook(spark, *later).observations(), "donation_id")
     for key, row in observed.items():
         assert [extended[key][name] for name in HISTORY_FEATURES] == [row[name] for name in HISTORY_FEATURES]
     assert (extended["T04"].retained_180, extended["T12"].churn_365) == (1, 1)
@@ -90,7 +91,8 @@ def test_other_windows_keep_the_label_names(spark):
 
 def test_compact_marks_only_first_donations(spark):
     rows = by_key(compact(workbook(spark, ("T13", "E", "2024-07-05")).observations()), "donation_id")
-    assert [(rows[key].days_since_last_donation, rows[key].avg_gap_days) for key in ("T12", "T13")] == [(-1, -1), (0, 0)]
+    gaps = [(rows[key].days_since_last_donation, rows[key].avg_gap_days) for key in ("T12", "T13")]
+    assert gaps == [(-1, -1), (0, 0)]
 
 
 def test_horizon_ignores_any_number_of_discarded_entries(spark):

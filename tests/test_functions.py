@@ -20,7 +20,7 @@ def assert_maps(spark, expression: str, cases: dict, sql_type: str = "string") -
 
 # The mistyped cells below are made up for the tests.
 def test_text_is_tidied_but_keeps_case_and_nulls(spark):
-    cases = {"\tWhole \u00a0 Blood\u3000": "Whole Blood", "camp": "camp", " \r\n": "", None: None, "a\u200bb": "a\u200bb"}
+    cases = {"\tWhole \u00a0 Blood\u3000": "Whole Blood", "camp": "camp", " \r\n": "", None: None, "\u200b": "\u200b"}
     assert_maps(spark, tidy_text("x"), cases)
 
 
@@ -60,7 +60,8 @@ def test_chi_square_tail_keeps_its_digits_far_out(spark):
 
 def test_periods(spark):
     days = [date(2024, 2, 29), date(2023, 12, 31)]
-    assert evaluate(spark, month_start(f"{month_number('x')} + 1"), days, "date") == [date(2024, 3, 1), date(2024, 1, 1)]
+    next_month = month_start(f"{month_number('x')} + 1")
+    assert evaluate(spark, next_month, days, "date") == [date(2024, 3, 1), date(2024, 1, 1)]
     assert evaluate(spark, quarter_end(quarter_number("x")), days, "date") == [date(2024, 3, 31), date(2023, 12, 31)]
 
 

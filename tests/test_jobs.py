@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from donorkeep import cli
+from donorkeep import Workbook, cli
 from donorkeep.jobs import donor_split_run, full_run
 from donorkeep.models import classifiers
 from donorkeep.models.fitted import FittedModel
@@ -104,7 +104,8 @@ def test_a_log_too_short_for_labels_still_gets_a_plan(spark, tmp_path):
 
 def test_donor_split_run_ignores_the_hindsight_labels(spark, awkward_dir, tmp_path):
     tables = awkward.tables()
-    tables["donor_master"] = [card | {"donation_frequency": "x", "donor_status": "y"} for card in tables["donor_master"]]
+    for card in tables["donor_master"]:
+        card.update(donation_frequency="x", donor_status="y")
     relabelled = write_tables(tmp_path / "relabelled", **tables)
     plan, other = run_together(
         spark,
@@ -164,3 +165,18 @@ def test_following_an_inbox_from_the_command_line(spark, sample_dir, tmp_path):
     shutil.copy(f"{sample_dir}/donor_scores.parquet", tmp_path / "inbox")
     cli.main(["follow", "--table", "risk", sample_dir, str(tmp_path / "inbox"), str(tmp_path / "risk")])
     assert_same_rows(CurrentRisk(spark, str(tmp_path / "risk")).read(), sql_result(sample_dir, "stream_current_risk"))
+
+
+def test_importing_a_spreadsheet_export_keeps_the_order_of_its_rows(spark, tmp_path):
+    register = tmp_path / "export/Donation_Register.csv"
+    register.mkdir(parents=True)
+    header = "Donor_ID,Donation_ID,Donation_Date\n"
+    (register / "2023 a.csv").write_text(header + "A,B1,2023-05-01\nA,B1,2023-05-02\n")
+    (register / "2024.csv").write_text(header + "A,B1,2024-01-01\nA,B2,2024-01-01\n" * 9)
+    master = '﻿Donor_ID,Notes,Age,Gender\r\nA,"two\r\nlines",30,"say ""F"""\r\nA,,31,Male\r\n'
+    (tmp_path / "export/Donor_Master.csv").write_bytes(master.encode())
+
+    cli.main(["import", str(tmp_path / "export"), str(tmp_path / "input")])
+    book = Workbook.read(spark, str(tmp_path / "input"))
+    assert [row[:3] for row in book.donors.collect()] == [("A", 'say "F"', 30.0)]
+    assert {row[0]: str(row[1]) for row in book.aligned().collect()} == {"B1": "2023-05-01", "B2": "2024-01-01"}

@@ -6,7 +6,9 @@ import pytest
 from donorkeep.operators import outreach, segments
 from tests.support import by_key, frame
 
-SMS, COUNSELING, PHONE, INVITATION, CAMPS, DEFERRAL, RECOGNITION = (rule.intervention for rule in outreach.INTERVENTIONS)
+SMS, COUNSELING, PHONE, INVITATION, CAMPS, DEFERRAL, RECOGNITION = (
+    rule.intervention for rule in outreach.INTERVENTIONS
+)
 
 # Probability, last gap, camp ratio, donations and gender, then the tier and interventions that follow.
 CASES = [
@@ -36,6 +38,11 @@ def test_rules_at_their_thresholds(plan, number):
     assert (plan[number].risk_category, plan[number].recommended_interventions) == CASES[number][1:]
 
 
+def test_absent_columns_stand_for_an_unsure_donor_without_history(spark):
+    (row,) = outreach.action_plan(frame(spark, [("A",)], "donor_id string")).collect()
+    assert tuple(row) == ("A", "Medium Risk", [INVITATION])
+
+
 def test_catalogue_is_in_priority_order(spark):
     catalogue = outreach.intervention_catalogue(spark).orderBy("rule_no")
     assert [rule.priority for rule in catalogue.collect()] == [1, 1, 2, 3, 3, 3, 4]

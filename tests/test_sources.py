@@ -14,7 +14,8 @@ def test_csv_gives_back_any_text(spark, tmp_path):
     # Random strings of the characters that CSV readers trip over, made up for the test.
     draw = random.Random(2)
     texts = ["".join(draw.choices('"\\,\r\n \t#\'aé\U0001fa78\0\ufeff', k=draw.randrange(6))) for _ in range(3000)]
-    rows = [(draw.choice([text, None]), number, draw.choice(texts)) for number, text in enumerate([*texts, "x" * 99_999])]
+    texts.append("x" * 99_999)
+    rows = [(draw.choice([text, None]), number, text) for number, text in enumerate(texts)]
     table = frame(spark, rows, "first string, number int, last string")
     files.write_csv(table, str(tmp_path / "texts"))
     assert_same_rows(files.read_csv(spark, str(tmp_path / "texts"), table.schema), table)
@@ -28,6 +29,15 @@ def test_numbers_and_times_keep_every_digit(spark, tmp_path, write, read):
     assert {tuple(row) for row in read(spark, str(tmp_path / "values"), table.schema).collect()} == set(rows)
 
 
+def test_only_earlier_output_is_replaced(spark, tmp_path):
+    for rows in (3, 2):
+        files.write_csv(spark.range(rows), str(tmp_path / "output"))
+    assert files.read_csv(spark, str(tmp_path / "output"), spark.range(1).schema).count() == 2
+    with pytest.raises(FileExistsError):
+        files.write_csv(spark.range(1), str(tmp_path))
+    assert (tmp_path / "output").exists()
+
+
 def test_a_missing_sheet_is_named_but_unneeded_ones_may_be_absent(spark, awkward_dir, tmp_path):
     sheets = tables.load_sheets(spark, awkward_dir, ["donor_master", "donation_register"])
     tables.export_sheets(spark, sheets, str(tmp_path))
@@ -63,8 +73,9 @@ class TestKeyedTable:
 
     def test_an_unfinished_version_is_invisible_and_a_finished_one_is_final(self, spark, table):
         self.commit(table, 0, {"a": 1})
+        failing = spark.range(9).selectExpr("string(id) as key", "if(id < 8, 0, raise_error('lost')) as value")
         with pytest.raises(Exception, match="lost"):
-            table.commit(1, spark.range(9).selectExpr("string(id) as key", "if(id < 8, 0, raise_error('lost')) as value"))
+            table.commit(1, failing)
         assert Path(table.path, "changes").exists() and table.versions() == [0]
         self.commit(table, 1, {"b": 2})
         self.commit(table, 1, {"b": 99})

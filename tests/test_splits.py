@@ -59,7 +59,7 @@ def test_donor_split_keeps_donors_whole(matrix, share):
 
 @pytest.mark.parametrize("size", [1, 6, 500])
 def test_a_sample_is_the_lowest_lots(matrix, size):
-    lot = f"shiftrightunsigned({splits.lottery_number('donation_id', 'sample')}, 1)"
+    lot = splits.lottery_number("donation_id", "sample")
     expected = matrix.selectExpr(
         "*",
         f"row_number() over (partition by target_name order by {lot}) as draw_no",

@@ -48,7 +48,7 @@ def models(split):
 
 class TestEncoding:
     SCHEMA = "signal double, noise int, absent double, kind string"
-    ROWS = [(1.0, 7, None, "b"), (2.0, 7, None, "a"), (3.0, 7, None, "b"), (10.0, None, None, "a"), (None, 7, None, None)]
+    ROWS = [(1, 7, None, "b"), (2, 7, None, "a"), (3, 7, None, "b"), (10, None, None, "a"), (None, 7, None, None)]
 
     def test_fills_scales_and_indicates(self, spark):
         encoding = fit_encoding(frame(spark, self.ROWS, self.SCHEMA), FEATURES)
@@ -84,7 +84,8 @@ class TestEveryModel:
         np.testing.assert_allclose(scores.arrays, scores.probability, atol=1e-12, rtol=0)
         if isinstance(reloaded, TreeModel):
             explained = pandas_rows(tree_shapley(split, "donation_id", scorer))
-            np.testing.assert_allclose(explained.base_value + explained.shapley_values.map(sum), explained.output, atol=1e-9)
+            totals = explained.base_value + explained.shapley_values.map(sum)
+            np.testing.assert_allclose(totals, explained.output, atol=1e-9)
 
 
 @pytest.mark.parametrize("spec", SPECS[:3], ids=lambda spec: spec.name)
