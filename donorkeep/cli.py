@@ -5,26 +5,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from donorkeep.jobs import campaign, donor_split_run, full_run, portfolio, review, workbook_import
+from donorkeep.jobs import campaign, donor_split_run, full_run, live, portfolio, review, workbook_import
 from donorkeep.models.classifiers import DONOR_SPLIT_MODELS, LEADERBOARD_MODELS, resized
-from donorkeep.operators.cleaning import clean_donors
 from donorkeep.plans import catalogue
 from donorkeep.session import start_session
 from donorkeep.sources.files import write_csv
-from donorkeep.sources.storage import materialize
 from donorkeep.sources.tables import read_table
-from donorkeep.streaming import live_tables
-from donorkeep.streaming.intake import Inbox
-from donorkeep.streaming.observation_store import ObservationStore
-
-LIVE_TABLES = {
-    "donations": live_tables.CleanDonations,
-    "intake-quality": live_tables.IntakeQuality,
-    "monthly-units": live_tables.MonthlyUnits,
-    "donor-totals": live_tables.DonorTotals,
-    "labels": live_tables.MaturedLabels,
-    "risk": live_tables.CurrentRisk,
-}
 
 
 def _import(spark: SparkSession, export_dir: str, input_dir: str) -> None:
@@ -69,14 +55,17 @@ def _campaign(spark: SparkSession, input_dir: str, output_dir: str) -> None:
 
 def _merge(spark: SparkSession, input_dir: str, store_dir: str) -> None:
     """Merge the input folder's register entries into the stored observation table."""
-    donors = materialize(clean_donors(read_table(spark, input_dir, "donor_master")), "donors")
-    ObservationStore(spark, store_dir, donors).merge(read_table(spark, input_dir, "donation_register"))
+    live.observation_store(spark, input_dir, store_dir).merge(read_table(spark, input_dir, "donation_register"))
+
+
+def _follow_register(spark: SparkSession, input_dir: str, inbox_dir: str, store_dir: str, every: str | None) -> None:
+    """Keep donations, totals, labels and intake figures current from an inbox of register files."""
+    live.follow_register(spark, input_dir, inbox_dir, store_dir, every).awaitTermination()
 
 
-def _follow(spark: SparkSession, table: str, input_dir: str, inbox_dir: str, store_dir: str, every: str | None) -> None:
-    """Keep a live table current from an inbox of Parquet files; the input folder holds the donor master."""
-    live = LIVE_TABLES[table].open(spark, store_dir, input_dir)
-    live.follow(Inbox(spark, inbox_dir, live.source), every).awaitTermination()
+def _follow_scores(spark: SparkSession, inbox_dir: str, store_dir: str, every: str | None) -> None:
+    """Keep the donors' risk tiers current from an inbox of score files."""
+    live.follow_scores(spark, inbox_dir, store_dir, every).awaitTermination()
 
 
 def _query(spark: SparkSession, name: str, input_dir: str, csv: str | None) -> None:
@@ -108,9 +97,11 @@ def build_parser() -> argparse.ArgumentParser:
     add("review", _review, "input_dir", "output_dir")
     add("campaign", _campaign, "input_dir", "output_dir")
     add("merge", _merge, "input_dir", "store_dir")
-    follow = add("follow", _follow, "input_dir", "inbox_dir", "store_dir")
-    follow.add_argument("--table", choices=LIVE_TABLES, required=True)
-    follow.add_argument("--every", help="such as '5 minutes'; without it, stop once the inbox is drained")
+    for stream in (
+        add("follow-register", _follow_register, "input_dir", "inbox_dir", "store_dir"),
+        add("follow-scores", _follow_scores, "inbox_dir", "store_dir"),
+    ):
+        stream.add_argument("--every", help="such as '5 minutes'; without it, stop once the inbox is drained")
     query = add("query", _query)
     query.add_argument("name", choices=sorted(catalogue.queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("input_dir")

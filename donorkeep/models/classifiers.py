@@ -1,5 +1,6 @@
 """The candidate classifiers. The boosted ones are settings of one learner, MLlib's gradient-boosted trees."""
 
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
 
@@ -26,6 +27,13 @@ class ModelSpec:
     settings: dict = field(default_factory=dict)
     balanced: bool = True
 
+    def class_weights(self, class_sizes: Counter) -> dict[int, float]:
+        """The weight of a row of each class. Trees get few binary digits, so their sums are exact in any order."""
+        if not self.balanced:
+            return dict.fromkeys(class_sizes, 1.0)
+        weights = {label: class_sizes.total() / (2 * rows) for label, rows in class_sizes.items()}
+        return {label: weight - weight % 2**-16 for label, weight in weights.items()} if self.learner else weights
+
     def tree_learner(self, seed: int = SEED) -> TreeLearner:
         if self.learner is GBTClassifier:
             return self.learner(**self.settings, maxIter=self.trees, seed=seed)

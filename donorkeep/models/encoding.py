@@ -6,7 +6,7 @@ every fold. Here all fits share one count of the distinct values, from which the
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from itertools import islice
 
 from pyspark.sql import DataFrame
@@ -150,6 +150,15 @@ class Encoding:
         values = rows.selectExpr(key, f"posexplode({self.values()}) as (place, encoded_value)")
         return values.selectExpr(key, f"{text_list(self.names)}[place] as encoded_name", "encoded_value")
 
+    def steadied(self) -> "Encoding":
+        """The same with means and scales cut to eight digits.
+
+        The last digits of a distributed sum vary with the layout of the input, and they would decide on which
+        side of a tree's threshold a value falls when it lies exactly on it.
+        """
+        numeric = [replace(own, mean=float(f"{own.mean:.8g}"), scale=float(f"{own.scale:.8g}")) for own in self.numeric]
+        return replace(self, numeric=numeric)
+
     def to_document(self) -> dict:
         return asdict(self)
 

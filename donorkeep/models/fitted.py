@@ -32,7 +32,7 @@ class FittedModel(ABC):
         """Fit on labelled rows. Without any, as in a log too short for labels, the model answers 0.5."""
         if not class_sizes:
             return LogisticModel(spec.name, encoding, LinearModel(np.zeros(0), 0.0))
-        weights = {label: class_sizes.total() / (2 * n) if spec.balanced else 1.0 for label, n in class_sizes.items()}
+        weights = spec.class_weights(class_sizes)
         cases = " ".join(f"when {label} then {double_literal(weight)}" for label, weight in weights.items())
         examples = rows.selectExpr(
             "double(label) as label", f"case label {cases} end as weight", f"{encoding.values()} as inputs"

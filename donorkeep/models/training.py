@@ -79,7 +79,7 @@ class Trainer:
                 *[partial(self._arrange, train, Trial(target)) for target in targets],
             ],
         )
-        self._encodings = dict(zip(trials, encodings))
+        self._encodings = {trial: encoding.steadied() for trial, encoding in zip(trials, encodings)}
         self._train_rows = dict(zip(targets, arranged))
 
     def class_sizes(self, trial: Trial) -> Counter:

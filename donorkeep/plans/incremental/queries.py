@@ -1,55 +1,77 @@
 """Queries that backfill a live table from a stored one and return its final state."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from donorkeep.operators.cleaning import clean_donors
-from donorkeep.sources.storage import materialize, scratch_folder
-from donorkeep.sources.tables import read_table
-from donorkeep.streaming import live_tables
-from donorkeep.streaming.intake import Inbox
-from donorkeep.streaming.observation_store import ObservationStore, split_last_week
+from donorkeep.jobs import live
+from donorkeep.parallel import run_together
+from donorkeep.sources.storage import scratch_folder
+from donorkeep.sources.tables import read_table, stored_donor_ids
+from donorkeep.streaming.inbox import Inbox
+from donorkeep.streaming.monitors import CurrentRisk, IntakeQuality
+from donorkeep.streaming.observation_store import split_last_week
+from donorkeep.streaming.register_views import DonationView, DonorTotals, LiveRegister, MaturedLabels, MonthlyUnits
+
+
+def _replayed_register(spark: SparkSession, data_dir: str) -> tuple[Inbox, DataFrame]:
+    """An inbox with the whole register, and the ids of the known donors."""
+    replay = partial(Inbox.replaying, spark, data_dir, "donation_register")
+    return tuple(run_together(spark, [replay, partial(stored_donor_ids, spark, data_dir)]))
 
 
-def _backfill(spark: SparkSession, data_dir: str, kind: type[live_tables.LiveTable]) -> DataFrame:
-    table = kind.open(spark, scratch_folder(spark, "live-table"), data_dir)
-    return table.catch_up(Inbox.replaying(spark, data_dir, table.source))
+def _backfilled(spark: SparkSession, data_dir: str, kind: type[DonationView]) -> DataFrame:
+    folder = scratch_folder(spark, "live")
+    inbox, donors = _replayed_register(spark, data_dir)
+    view = kind(spark, folder, donors)
+    inbox.drain(LiveRegister(spark, folder, [view]).absorb, folder)
+    return view.read()
 
 
 def stream_clean_donations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned, duplicate-free donations, kept current as register entries arrive."""
-    return _backfill(spark, data_dir, live_tables.CleanDonations)
+    folder = scratch_folder(spark, "live")
+    register = LiveRegister(spark, folder)
+    Inbox.replaying(spark, data_dir, "donation_register").drain(register.absorb, folder)
+    return register.ledger.donations()
 
 
 def stream_intake_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving entries per day: unusable dates and units, unknown donors and late entries."""
-    return _backfill(spark, data_dir, live_tables.IntakeQuality)
+    folder = scratch_folder(spark, "live")
+    inbox, donors = _replayed_register(spark, data_dir)
+    quality = IntakeQuality(spark, folder, donors)
+    inbox.drain(quality.absorb, folder)
+    return quality.read()
 
 
 def stream_monthly_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly collection totals, with past months corrected for late and repeated entries."""
-    return _backfill(spark, data_dir, live_tables.MonthlyUnits)
+    return _backfilled(spark, data_dir, MonthlyUnits)
 
 
 def stream_donor_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each donor's recency, frequency and units, kept current as register entries arrive."""
-    return _backfill(spark, data_dir, live_tables.DonorTotals)
+    return _backfilled(spark, data_dir, DonorTotals)
 
 
 def stream_matured_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return and churn labels, published as their windows close and corrected when late donations arrive."""
-    return _backfill(spark, data_dir, live_tables.MaturedLabels)
+    return _backfilled(spark, data_dir, MaturedLabels)
 
 
 def stream_current_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each donor's current and previous risk tier from the score feed, flagging those who slipped."""
-    return _backfill(spark, data_dir, live_tables.CurrentRisk)
+    folder = scratch_folder(spark, "live")
+    risk = CurrentRisk(spark, folder)
+    Inbox.replaying(spark, data_dir, "donor_scores").drain(risk.absorb, folder)
+    return risk.read()
 
 
 def weekly_observation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the observations of all but the register's last week, merge that week in, and mark what ``is_new``."""
-    donors = materialize(clean_donors(read_table(spark, data_dir, "donor_master")), "donors")
     older, last_week = split_last_week(read_table(spark, data_dir, "donation_register"))
-    store = ObservationStore(spark, scratch_folder(spark, "observation-store"), donors)
+    store = live.observation_store(spark, data_dir, scratch_folder(spark, "observation-store"))
     before = store.read(store.merge(older)).selectExpr("donation_id", "true as was_stored")
     after = store.read(store.merge(last_week))
     return after.join(before, "donation_id", "left").selectExpr(*after.columns, "was_stored is null as is_new")

@@ -14,7 +14,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-TEXT, INT, LONG, DOUBLE, DATE = StringType(), IntegerType(), LongType(), DoubleType(), DateType()
+TEXT, BOOLEAN, DATE = StringType(), BooleanType(), DateType()
+INT, LONG, DOUBLE = IntegerType(), LongType(), DoubleType()
 
 
 def record(**columns: DataType) -> StructType:
@@ -66,7 +67,7 @@ _TREE_NODE = record(
     feature=TEXT,
     threshold=DOUBLE,
     category=TEXT,
-    null_left=BooleanType(),
+    null_left=BOOLEAN,
     left_node=INT,
     right_node=INT,
     cover=LONG,

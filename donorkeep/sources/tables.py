@@ -34,3 +34,8 @@ def load_donors_and_donations(spark: SparkSession, folder: str) -> tuple[DataFra
 def export_sheets(spark: SparkSession, sheets: Mapping[str, DataFrame], folder: str) -> None:
     """Write each sheet unchanged as a CSV folder that ``load_sheets`` reads."""
     run_together(spark, [partial(files.write_csv, sheet, f"{folder}/{name}.csv") for name, sheet in sheets.items()])
+
+
+def stored_donor_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The master's distinct ids, computed once for a stream that checks every batch against them."""
+    return storage.materialize(read_table(spark, folder, "donor_master").select("donor_id").distinct(), "donor-ids")

@@ -7,7 +7,6 @@ from donorkeep.operators import labels
 from donorkeep.operators.frames import single_value, stacked
 from donorkeep.operators.history import donation_history
 from donorkeep.operators.observations import OBSERVATION_SCHEMA
-from donorkeep.operators.skew import BusyDonors
 from donorkeep.parallel import run_together
 from donorkeep.settings import DEFAULT_WINDOWS, TARGETS, LabelWindows
 from donorkeep.sources.keyed_table import KeyedTable
@@ -38,7 +37,7 @@ class ObservationStore:
         self.spark = spark
         self.donors = donors
         self.windows = windows
-        self.ledger = DonationLedger(spark, f"{folder}/donations")
+        self.ledger = DonationLedger(spark, f"{folder}/merged_donations")
         self.table = KeyedTable(spark, f"{folder}/observations", _SCHEMA, ["donation_id"])
 
     def read(self, as_of: int | None = None) -> DataFrame:
@@ -66,7 +65,7 @@ class ObservationStore:
 
     def _rebuilt(self, changes: Changes) -> DataFrame:
         """The history rows that the changes can have altered. Other donors' histories are not computed."""
-        busy = BusyDonors.find(changes.donations)
+        busy = changes.busy_donors()
         if not self.table.versions():
             return donation_history(changes.donations, self.donors, busy)
         affected = materialize(self.donors.join(changes.earliest_per_donor(), "donor_id"), "affected-donors")

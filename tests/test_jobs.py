@@ -15,7 +15,6 @@ from donorkeep.operators.observations import OBSERVATION_SCHEMA
 from donorkeep.parallel import run_together
 from donorkeep.plans.exploration.queries import exploration_report
 from donorkeep.settings import RETAINED, TARGETS
-from donorkeep.streaming.live_tables import CurrentRisk
 from tests import awkward
 from tests.support import assert_same_rows, by_key, pandas_rows, read_csv_folder, sql_result, write_tables
 
@@ -160,13 +159,6 @@ def test_portfolio_reports_the_rejected_entries(spark, sample_dir, tmp_path):
     assert read_csv_folder(tmp_path / "segment_overview").donors.sum() == donors
 
 
-def test_following_an_inbox_from_the_command_line(spark, sample_dir, tmp_path):
-    (tmp_path / "inbox").mkdir()
-    shutil.copy(f"{sample_dir}/donor_scores.parquet", tmp_path / "inbox")
-    cli.main(["follow", "--table", "risk", sample_dir, str(tmp_path / "inbox"), str(tmp_path / "risk")])
-    assert_same_rows(CurrentRisk(spark, str(tmp_path / "risk")).read(), sql_result(sample_dir, "stream_current_risk"))
-
-
 def test_importing_a_spreadsheet_export_keeps_the_order_of_its_rows(spark, tmp_path):
     register = tmp_path / "export/Donation_Register.csv"
     register.mkdir(parents=True)

@@ -1,60 +1,72 @@
 """Live tables reach the batch result whatever the order of arrival, and across failures and restarts."""
 
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from donorkeep import Workbook
+from donorkeep import Workbook, cli
 from donorkeep.parallel import run_together
-from donorkeep.streaming import live_tables
-from donorkeep.streaming.intake import Inbox
+from donorkeep.streaming.inbox import Inbox
+from donorkeep.streaming.monitors import CurrentRisk, IntakeQuality
 from donorkeep.streaming.observation_store import ObservationStore, split_last_week
+from donorkeep.streaming.register_views import DonorTotals, LiveRegister, MaturedLabels, MonthlyUnits
 from tests.support import assert_same_rows, sql_result
 
-STATEMENTS = {
-    live_tables.CleanDonations: "stream_clean_donations",
-    live_tables.IntakeQuality: "stream_intake_quality",
-    live_tables.MonthlyUnits: "stream_monthly_units",
-    live_tables.DonorTotals: "stream_donor_rfm",
-    live_tables.MaturedLabels: "stream_matured_labels",
-    live_tables.CurrentRisk: "stream_current_risk",
-}
-
 
 def stop(*_):
     raise RuntimeError("stopped on purpose")
 
 
-def test_backwards_arrival_with_a_stop_and_a_replayed_batch(spark, awkward_dir, tmp_path):
-    def exercise(kind: type[live_tables.LiveTable]) -> None:
-        inbox_dir, folder = tmp_path / f"{kind.__name__}-inbox", str(tmp_path / kind.__name__)
-        inbox_dir.mkdir()
-        inbox = Inbox(spark, str(inbox_dir), kind.source)
-        rows = pq.read_table(f"{awkward_dir}/{kind.source}.parquet")
-        # Latest rows first, so every repeat displaces a stored row. The third row, held back until the end,
-        # takes back the donation that set the horizon.
-        rows = rows.sort_by([(rows.column_names[0], "descending")])
-        half = len(rows) // 2
-        pq.write_table(rows.take([0, 1, *range(3, half)]), inbox_dir / "first.parquet")
-        kind.open(spark, folder, awkward_dir).catch_up(inbox)
+def deliver_backwards(source: str, inbox: Path, command: list[str], last_step: type, monkeypatch) -> None:
+    """Run a stream on two deliveries, and fail it once after it has stored the second.
+
+    The latest rows come first, so every repeat displaces a stored row. The third row is held back; in the
+    register it takes back the donation that set the horizon.
+    """
+    rows = pq.read_table(source)
+    rows, half = rows.sort_by([(rows.column_names[0], "descending")]), len(rows) // 2
+    inbox.mkdir()
+    pq.write_table(rows.take([0, 1, *range(3, half)]), inbox / "first.parquet")
+    cli.main(command)
+
+    pq.write_table(rows.take([2, *range(half, len(rows))]), inbox / "second.parquet")
+    absorb = last_step.absorb
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
+        patch.setattr(last_step, "absorb", lambda *arguments: stop(absorb(*arguments)))
+        cli.main(command)
+    cli.main(command)
+
+
+def test_following_the_register(spark, awkward_dir, tmp_path, monkeypatch):
+    inbox, store = tmp_path / "inbox", str(tmp_path / "store")
+    command = ["follow-register", awkward_dir, str(inbox), store]
+    deliver_backwards(f"{awkward_dir}/donation_register.parquet", inbox, command, IntakeQuality, monkeypatch)
 
-        pq.write_table(rows.take([2, *range(half, len(rows))]), inbox_dir / "second.parquet")
-        live = kind.open(spark, folder, awkward_dir)
-        with pytest.raises(StreamingQueryException, match="on purpose"):
-            inbox.follow(lambda *batch: stop(live.absorb(*batch)), f"{folder}/checkpoint").awaitTermination()
+    donors = Workbook.read(spark, awkward_dir).donor_ids
+    results = {
+        "stream_clean_donations": LiveRegister(spark, store).ledger.donations(),
+        "stream_intake_quality": IntakeQuality(spark, store, donors).read(),
+        "stream_monthly_units": MonthlyUnits(spark, store, donors).read(),
+        "stream_donor_rfm": DonorTotals(spark, store, donors).read(),
+        "stream_matured_labels": MaturedLabels(spark, store, donors).read(),
+    }
+    run_together(spark, [partial(assert_same_rows, results[name], sql_result(awkward_dir, name)) for name in results])
 
-        restarted = kind.open(spark, folder, awkward_dir)
-        assert_same_rows(restarted.catch_up(inbox), sql_result(awkward_dir, STATEMENTS[kind]))
 
-    run_together(spark, [partial(exercise, kind) for kind in STATEMENTS])
+def test_following_the_score_feed(spark, awkward_dir, tmp_path, monkeypatch):
+    inbox, store = tmp_path / "inbox", str(tmp_path / "store")
+    command = ["follow-scores", str(inbox), store]
+    deliver_backwards(f"{awkward_dir}/donor_scores.parquet", inbox, command, CurrentRisk, monkeypatch)
+    assert_same_rows(CurrentRisk(spark, store).read(), sql_result(awkward_dir, "stream_current_risk"))
 
 
 def test_a_backfill_comes_in_several_batches(spark, sample_dir, tmp_path):
     sizes = []
     inbox = Inbox.replaying(spark, sample_dir, "donor_scores", batches=3)
-    inbox.follow(lambda batch, _: sizes.append(batch.count()), str(tmp_path)).awaitTermination()
+    inbox.drain(lambda batch, _: sizes.append(batch.count()), str(tmp_path))
     assert len(sizes) == 3
     assert sum(sizes) == pq.read_metadata(f"{sample_dir}/donor_scores.parquet").num_rows
 
