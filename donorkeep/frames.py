@@ -15,6 +15,16 @@ def summarise(frame: DataFrame, keys: Iterable[str], *measures: str) -> DataFram
     return frame.groupBy(*map(F.expr, keys)).agg(*map(F.expr, measures))
 
 
+def first_per_key(frame: DataFrame, key: str, order: str) -> DataFrame:
+    """The row that comes first in ``order`` for each key.
+
+    Spark plans this as a group limit on both sides of the shuffle, so a key that is repeated without end
+    sends on only one row per input partition.
+    """
+    numbered = frame.selectExpr("*", f"row_number() over (partition by {key} order by {order}) as _row_no")
+    return numbered.where("_row_no = 1").drop("_row_no")
+
+
 def single_value(frame: DataFrame, measure: str):
     """Run one aggregate over all rows and return its value."""
     return frame.selectExpr(measure).collect()[0][0]

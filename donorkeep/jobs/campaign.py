@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from donorkeep.frames import single_value
 from donorkeep.functions.literals import date_literal
 from donorkeep.models.stored_forests import load_forests
 from donorkeep.operators import outreach, segments
-from donorkeep.operators.frames import single_value
 from donorkeep.operators.outreach import PROBABILITY
 from donorkeep.parallel import run_together
 from donorkeep.settings import RETAINED

@@ -5,8 +5,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from donorkeep.frames import stacked
 from donorkeep.operators import cleaning, cohorts, exploration, labels, quality, segments
-from donorkeep.operators.frames import stacked
 from donorkeep.parallel import run_together
 from donorkeep.sources import files, storage
 from donorkeep.workbook import Workbook

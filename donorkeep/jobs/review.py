@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from donorkeep.frames import stacked, summarise
 from donorkeep.operators import labels, segments
-from donorkeep.operators.frames import stacked, summarise
 from donorkeep.operators.model_reports import best_models
 from donorkeep.operators.quantiles import long_values
 from donorkeep.parallel import run_together

@@ -1,4 +1,4 @@
-"""Tree ensembles as arrays, to score and explain a batch of rows inside a task.
+"""Models as NumPy arrays, to score and explain a batch of rows inside a task.
 
 A batch is a matrix with one row per feature and one column per case. A missing value is NaN, and a text
 feature is the number of its category.

@@ -1,35 +1,31 @@
 """Turning features into numbers: medians and standard scaling for numbers, indicators for text.
 
 MLlib's stages would use approximate medians and the sample deviation, and need passes of their own for
-every fold. Here all fits share one count of the distinct values, from which the exact figures follow.
+every fold. Here the figures are exact, and all folds share the same passes.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from donorkeep.frames import listed, summarise, unpivoted
 from donorkeep.functions.literals import double_literal, nested_literal, text_list
 from donorkeep.operators.blocks import ranked
-from donorkeep.operators.frames import listed, summarise, unpivoted
 from donorkeep.operators.observations import FeatureSet
-from donorkeep.operators.quantiles import approximate_quantiles, exact_quantiles
+from donorkeep.operators.quantiles import approximate_quantiles, exact_quantiles, sketched_quantiles
 from donorkeep.parallel import run_together
+from donorkeep.settings import SEED
 from donorkeep.sources.storage import materialize
 
 # A model holds every indicator column, so a text feature with more levels than this is a mistake in the input.
 MAX_INDICATORS = 100_000
 
-
-def numeric_counts(rows: DataFrame, features: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
-    """How often each ``value``, null included, occurs in each numeric ``feature``."""
-    values = listed(f"double({name})" for name in features)
-    cells = rows.selectExpr(*groups, f"posexplode(array({values})) as (place, value)")
-    counts = summarise(cells, [*groups, "place", "value"], "count(*) as count")
-    return counts.selectExpr(*groups, f"{text_list(features)}[place] as feature", "value", "count")
+_SAMPLED_ROWS = 20_000
+_AROUND_THE_MEDIAN = (0.45, 0.55)
 
 
 def category_counts(rows: DataFrame, features: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
@@ -38,13 +34,38 @@ def category_counts(rows: DataFrame, features: Sequence[str], groups: Sequence[s
     return summarise(cells.where("category is not null"), [*groups, "feature", "category"], "count(*) as count")
 
 
-def numeric_statistics(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """Per feature, the median that fills its nulls, and the mean and population deviation once they are filled.
+def numeric_statistics(rows: DataFrame, features: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
+    """Per feature, the exact median that fills its nulls, and the mean and population deviation once they are filled.
+
+    A feature without values is left out, and a constant one gets the scale 1. The rows should be stored.
 
-    A feature without values is left out, and a constant one gets the scale 1. Deviations are summed around
-    the median: the filled rows add nothing there, and no digits are lost to a large mean.
+    Only values near the median need to be told apart. So for many rows a sample suggests a range around it,
+    and all values beyond either end are counted as one. Should a median lie out there after all, every
+    distinct value is counted instead.
     """
-    keys = [*groups, "feature"]
+    keys = [*groups, "place"]
+
+    def cells(frame: DataFrame) -> DataFrame:
+        return frame.selectExpr(*groups, f"posexplode(array({listed(f'double({x})' for x in features)})) as (place, x)")
+
+    def named(statistics: DataFrame) -> DataFrame:
+        return statistics.selectExpr(*groups, f"{text_list(features)}[place] as feature", f"* except ({listed(keys)})")
+
+    size = rows.count()
+    if size > 2 * _SAMPLED_ROWS:
+        sample = cells(rows.sample(fraction=_SAMPLED_ROWS / size, seed=SEED))
+        # One row per feature and group.
+        ranges = F.broadcast(summarise(sample, keys, f"{sketched_quantiles('x', _AROUND_THE_MEDIAN)} as middle"))
+        lumped = "case when x < middle[0] then double('-inf') when x > middle[1] then double('inf') else x end"
+        found = materialize(_statistics(cells(rows).join(ranges, keys, "left"), keys, lumped), "feature-statistics")
+        if found.where("not abs(fill_value) < double('inf')").isEmpty():
+            return named(found)
+    return named(_statistics(cells(rows), keys, "x"))
+
+
+def _statistics(cells: DataFrame, keys: list[str], counted_as: str) -> DataFrame:
+    """Deviations are summed around the median: filled rows add nothing there, and a large mean costs no digits."""
+    counts = summarise(cells, [*keys, f"{counted_as} as value"], "count(*) as count", "avg(x) as x", "var_pop(x) as v")
     counts = materialize(counts, "feature-values")
     medians = exact_quantiles(counts.where("value is not null"), keys, [0.5])
     # One row per feature and group.
@@ -53,14 +74,15 @@ def numeric_statistics(counts: DataFrame, groups: Sequence[str] = ()) -> DataFra
         counts.join(fills, keys),
         [*keys, "fill_value"],
         "sum(if(value is null, count, 0)) as null_count",
-        "sum(count * (value - fill_value)) / sum(count) as shift",
-        "sum(count * (value - fill_value) * (value - fill_value)) / sum(count) as square",
+        "min(value) < max(value) as varies",
+        "sum(count * (x - fill_value)) / sum(count) as shift",
+        "sum(count * (v + pow(x - fill_value, 2))) / sum(count) as square",
     ).selectExpr(
         *keys,
         "null_count",
         "fill_value",
-        "fill_value + shift as mean_value",
-        "if(square > shift * shift, sqrt(square - shift * shift), 1D) as scale_value",
+        "fill_value + if(varies, shift, 0) as mean_value",
+        "if(varies and square > shift * shift, sqrt(square - shift * shift), 1D) as scale_value",
     )
 
 
@@ -168,31 +190,23 @@ class Encoding:
 
 
 def fit_encoding(rows: DataFrame, features: FeatureSet) -> Encoding:
-    """Fit on all rows, which are read twice."""
-    return fit_encodings(rows, features, [], ["true"])[0]
-
+    """Fit on all rows, which should be stored."""
+    return fit_encodings(rows, features, ["true"])[0]
 
-def fit_encodings(
-    rows: DataFrame, features: FeatureSet, parts: Sequence[str], subsets: Sequence[str]
-) -> list[Encoding]:
-    """One encoding per subset of the rows. Subsets are conditions on the ``parts`` columns and may overlap."""
 
-    def per_subset(count: Callable[..., DataFrame], names: Sequence[str], value: str) -> DataFrame:
-        if len(subsets) == 1:
-            return count(rows.where(subsets[0]), names).selectExpr("0 as subset", "*")
-        spread = count(rows, names, parts).selectExpr("*", f"posexplode(array({listed(subsets)})) as (subset, member)")
-        return summarise(spread.where("member"), ["subset", "feature", value], "sum(count) as count")
+def fit_encodings(rows: DataFrame, features: FeatureSet, subsets: Sequence[str]) -> list[Encoding]:
+    """One encoding per subset of the rows. Subsets are SQL conditions and may overlap."""
+    members = rows.selectExpr("*", f"posexplode(array({listed(subsets)})) as (subset, member)").where("member")
 
     def fit_numbers() -> dict:
-        counts = per_subset(numeric_counts, features.numeric, "value")
         return {
             (row.subset, row.feature): Scaling(row.feature, row.fill_value, row.mean_value, row.scale_value)
-            for row in numeric_statistics(counts, ["subset"]).collect()
+            for row in numeric_statistics(members, features.numeric, ["subset"]).collect()
         }
 
     def fit_text() -> dict:
         most = MAX_INDICATORS * len(subsets)
-        levels = per_subset(category_counts, features.text, "category").take(most + 1)
+        levels = category_counts(members, features.text, ["subset"]).take(most + 1)
         if len(levels) > most:
             raise ValueError(f"The text features have over {MAX_INDICATORS} categories, too many for indicators")
         counts = defaultdict(dict)

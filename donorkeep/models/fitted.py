@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorkeep.functions.literals import double_literal
+from donorkeep.models.arrays import LEAF, LinearModel, Tree, TreeEnsemble
 from donorkeep.models.classifiers import ModelSpec
 from donorkeep.models.encoding import Encoding
 from donorkeep.models.logistic import fit_logistic
 from donorkeep.models.scoring import ArrayModel, Scorer, check_model_size
-from donorkeep.models.trees import LEAF, LinearModel, Tree, TreeEnsemble
 from donorkeep.sources import storage
 
 # Tells MLlib that there are two classes, which saves it a pass and holds even if only one occurs.

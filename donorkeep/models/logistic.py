@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from donorkeep.functions.literals import double_literal
-from donorkeep.models.trees import LinearModel
+from donorkeep.models.arrays import LinearModel
 
 MAX_ITERATIONS = 2000
 

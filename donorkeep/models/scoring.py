@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorkeep.models.trees import LinearModel, TreeEnsemble
+from donorkeep.models.arrays import LinearModel, TreeEnsemble
 from donorkeep.operators.splits import lottery_number
 from donorkeep.shipping import ship_package
 

@@ -3,10 +3,10 @@
 import numpy as np
 from pyspark.sql import DataFrame, Row
 
+from donorkeep.frames import listed, single_value
 from donorkeep.functions.literals import text_list
+from donorkeep.models.arrays import LEAF, Tree, TreeEnsemble
 from donorkeep.models.scoring import Scorer, check_model_size
-from donorkeep.models.trees import LEAF, Tree, TreeEnsemble
-from donorkeep.operators.frames import listed, single_value
 from donorkeep.operators.observations import ALL_FEATURES, FeatureSet
 
 

@@ -9,12 +9,12 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 
+from donorkeep.frames import literal_frame, stacked, summarise
 from donorkeep.functions.numbers import predicted_class
 from donorkeep.models.classifiers import LOGISTIC_REGRESSION, ModelSpec
 from donorkeep.models.encoding import fit_encodings
 from donorkeep.models.fitted import FittedModel
 from donorkeep.operators import metrics, splits
-from donorkeep.operators.frames import literal_frame, summarise
 from donorkeep.operators.model_reports import TEST_METRICS, evaluation_documents
 from donorkeep.operators.observations import ALL_FEATURES, COMPACT_FEATURES, FeatureSet, model_matrix
 from donorkeep.operators.splits import FOLDS, TEST, TRAIN
@@ -71,16 +71,10 @@ class Trainer:
         train = split.where(f"split_name = '{TRAIN}'").selectExpr("donation_id", *strata, *features.names)
         self._fold_sizes = summarise(train, strata, "count(*)").collect()
         targets = list(dict.fromkeys(trial.target for trial in trials))
-        subsets = [trial.learns_from() for trial in trials]
-        encodings, *arranged = run_together(
-            self.spark,
-            [
-                partial(fit_encodings, train, features, ["target_name", "fold_no"], subsets),
-                *[partial(self._arrange, train, Trial(target)) for target in targets],
-            ],
-        )
-        self._encodings = {trial: encoding.steadied() for trial, encoding in zip(trials, encodings)}
+        arranged = run_together(self.spark, [partial(self._arrange, train, Trial(target)) for target in targets])
         self._train_rows = dict(zip(targets, arranged))
+        encodings = fit_encodings(stacked(arranged), features, [trial.learns_from() for trial in trials])
+        self._encodings = {trial: encoding.steadied() for trial, encoding in zip(trials, encodings)}
 
     def class_sizes(self, trial: Trial) -> Counter:
         """The rows per label that a trial learns from."""

@@ -12,8 +12,8 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from donorkeep.frames import listed, single_value, summarise
 from donorkeep.functions.literals import nested_literal
-from donorkeep.operators.frames import listed, single_value, summarise
 from donorkeep.settings import SEED
 from donorkeep.sources import storage
 
@@ -67,14 +67,19 @@ class RangeBlocks:
         cuts = f"filter(sort_array(collect_list(struct(*))), (key, place) -> (place + 1) % {stride} = 0)"
         return cls(columns, key_type, json.loads(single_value(sample, f"to_json({cuts})")))
 
-    def block(self) -> str:
-        """The number of cuts at or below a row's key, by binary search."""
-        if not self.cuts:
-            return "0"
-        cuts = nested_literal(self.cuts, f"array<{self.key_type}>")
-        strides = listed(str(2**power) for power in reversed(range(len(self.cuts).bit_length())))
-        reached = f"get({cuts}, passed + stride - 1) <= struct({listed(self.columns)})"
-        return f"aggregate(array({strides}), 0, (passed, stride) -> if({reached}, passed + stride, passed))"
+    def with_block(self, frame: DataFrame, name: str) -> DataFrame:
+        """Add the number of cuts at or below each row's key.
+
+        This is a binary search spelled out as one projection per step, so that Spark compiles it. Each step
+        carries only the cuts that it can probe.
+        """
+        steps, found = [], "0"
+        for power in reversed(range(len(self.cuts).bit_length())):
+            probed = nested_literal(self.cuts[2**power - 1 :: 2 ** (power + 1)], f"array<{self.key_type}>")
+            steps.append(f"2 * {found} + if(get({probed}, {found}) <= _key, 1, 0) as _step_{power}")
+            found = f"_step_{power}"
+        searched = frame.selectExpr("*", f"struct({listed(self.columns)}) as _key", *steps)
+        return searched.selectExpr(*frame.columns, f"{found} as {name}")
 
 
 def hash_block(spark: SparkSession, hashed: str) -> str:
@@ -84,21 +89,18 @@ def hash_block(spark: SparkSession, hashed: str) -> str:
 
 
 def running_totals(
-    frame: DataFrame, groups: Sequence[str], order: Sequence[str], amounts: Mapping[str, str], block: str | None = None
+    frame: DataFrame, groups: Sequence[str], order: Sequence[str], amounts: Mapping[str, str]
 ) -> DataFrame:
     """Add ``<name>``, each amount summed up to and including the row, and ``<name>_total`` for its group.
 
-    ``order`` is ascending with nulls first and must be unique within a group. ``block`` must never fall
-    along it; without one, blocks are fitted to ``frame``. The frame is read more than once.
+    ``order`` is ascending with nulls first and must be unique within a group. The frame is read more than once.
     """
-    if block is None:
-        blocks = RangeBlocks.fit(frame, [*groups, *order])
-        if not blocks.cuts:
-            return _totals_within_one_block(frame, groups, order, amounts)
-        block = blocks.block()
+    blocks = RangeBlocks.fit(frame, [*groups, *order])
+    if not blocks.cuts:
+        return _totals_within_one_block(frame, groups, order, amounts)
 
     # As one struct the key matches on null groups too, and the join reuses the window's shuffle.
-    celled = frame.selectExpr("*", f"struct({listed([*groups, f'{block} as _block'])}) as _cell")
+    celled = blocks.with_block(frame, "_block").selectExpr("*", f"struct({listed([*groups, '_block'])}) as _cell")
     across_blocks = _window([f"_cell.{name}" for name in groups], ["_cell._block"])
     per_block = summarise(celled, ["_cell"], *[f"sum({amount}) as {name}" for name, amount in amounts.items()])
     offsets = per_block.selectExpr(

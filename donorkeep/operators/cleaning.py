@@ -6,10 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from donorkeep.frames import first_per_key, listed, single_value, stacked, summarise
 from donorkeep.functions.cells import as_typed, parse_date, parse_number, tidy_text
 from donorkeep.functions.literals import date_literal, text_list
 from donorkeep.operators.blocks import sorted_with_position
-from donorkeep.operators.frames import single_value, stacked, summarise
 from donorkeep.operators.skew import LOG_ORDER, BusyDonors
 
 CellReaders = Mapping[str, Callable[[str], str]]
@@ -46,13 +46,8 @@ def read_cells(sheet: DataFrame, readers: CellReaders, *keep: str) -> DataFrame:
 
 
 def first_entries(sheet: DataFrame, key: str) -> DataFrame:
-    """The row with the lowest ``sheet_row`` per key.
-
-    Spark plans this as a group limit on both sides of the shuffle, so a key that is repeated without end
-    sends on only one row per input partition.
-    """
-    numbered = sheet.selectExpr("*", f"row_number() over (partition by {key} order by sheet_row) as _entry_no")
-    return numbered.where("_entry_no = 1").drop("_entry_no")
+    """The row with the lowest ``sheet_row`` per key. A table without that column is ordered by its cells."""
+    return first_per_key(sheet, key, "sheet_row" if "sheet_row" in sheet.columns else listed(sheet.columns))
 
 
 def clean_donors(master: DataFrame) -> DataFrame:

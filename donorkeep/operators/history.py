@@ -12,9 +12,9 @@ consecutive donations of one day:
 
 from pyspark.sql import DataFrame
 
+from donorkeep.frames import listed, summarise
 from donorkeep.operators.blocks import BEFORE, SO_FAR, shuffle_partitions
 from donorkeep.operators.cleaning import dated
-from donorkeep.operators.frames import listed, summarise
 from donorkeep.operators.skew import BusyDonors
 
 DAYS_PER_YEAR = 365.25
@@ -66,17 +66,12 @@ def latest_history(donations: DataFrame, donors: DataFrame, busy: BusyDonors) ->
 
 def _entries(donations: DataFrame, *more: str) -> DataFrame:
     amounts = [f"{amount} as {name}" for name, amount in _AMOUNTS.items()]
-    day = _never_null("unix_date(donation_date)", "day")
+    # Declared never null, the day needs no null filter as a join key. Catalyst would add one for only one of the
+    # two readers of the busy donors' shuffle, and then run that shuffle twice.
+    day = "coalesce(unix_date(donation_date), 0) as day"
     return dated(donations).selectExpr("donor_id", day, "donation_id", *amounts, *more)
 
 
-def _never_null(number: str, name: str) -> str:
-    """A join key that needs no null filter. Catalyst would add one to only one of the two readers of a shuffle,
-    and then run that shuffle twice.
-    """
-    return f"coalesce({number}, 0) as {name}"
-
-
 def _bundled(entries: DataFrame, keys: list[str]) -> DataFrame:
     """One entry per key, named after its last donation."""
     return summarise(entries, keys, "max(donation_id) as donation_id", *[f"sum({name}) as {name}" for name in _AMOUNTS])
@@ -115,7 +110,7 @@ def _donation_timeline(donations: DataFrame, donors: DataFrame, busy: BusyDonors
         return _timeline(_entries(donations)).join(donors, "donor_id")
     is_busy = busy.is_busy()
     ordinary = _timeline(_entries(donations.where(~is_busy))).join(donors, "donor_id")
-    sliced = _entries(donations.where(is_busy), _never_null(busy.blocks.block(), "block"))
+    sliced = _entries(busy.blocks.with_block(donations.where(is_busy), "block"), "block")
     return ordinary.unionByName(_sliced_timeline(sliced, donors))
 
 

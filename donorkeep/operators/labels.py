@@ -5,9 +5,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from donorkeep.frames import listed, summarise, unpivoted
 from donorkeep.functions.literals import date_literal
 from donorkeep.operators.cleaning import dated, of_known_donors
-from donorkeep.operators.frames import listed, summarise, unpivoted
 from donorkeep.settings import CHURNED, DEFAULT_WINDOWS, RETAINED, TARGETS, LabelWindows
 
 

@@ -8,9 +8,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from donorkeep.frames import listed, summarise, unpivoted
 from donorkeep.functions.numbers import chi_square_tail, predicted_class, ratio_or_zero
 from donorkeep.operators.blocks import running_totals
-from donorkeep.operators.frames import listed, summarise, unpivoted
 from donorkeep.sources.storage import materialize
 
 # The metrics of the hard predictions, for class 1. An empty denominator gives 0.

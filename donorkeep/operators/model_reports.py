@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
 
+from donorkeep.frames import listed, summarise
 from donorkeep.operators import metrics
 from donorkeep.operators.blocks import ranked
-from donorkeep.operators.frames import listed, summarise
 from donorkeep.operators.splits import TEST, TRAIN
 from donorkeep.sources.schemas import DOUBLE, LONG, record
 from donorkeep.sources.storage import materialize

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from donorkeep.operators.frames import single_value, summarise
+from donorkeep.frames import first_per_key, single_value
 from donorkeep.operators.labels import labelled_rows, with_labels
 from donorkeep.settings import DEFAULT_WINDOWS, TARGETS, LabelWindows
 from donorkeep.sources.schemas import DATE, DOUBLE, INT, LONG, TEXT, record
@@ -107,8 +107,7 @@ def compact(observed: DataFrame) -> DataFrame:
 
 def latest_per_donor(observed: DataFrame) -> DataFrame:
     """Each donor's most recent row of a stored observation table; ties go to the greatest donation id."""
-    latest = summarise(observed, ["donor_id"], "max_by(struct(*), struct(anchor_date, donation_id)) as latest")
-    return latest.select("latest.*")
+    return first_per_key(observed, "donor_id", "anchor_date desc, donation_id desc")
 
 
 def model_matrix(

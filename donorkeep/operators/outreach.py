@@ -4,8 +4,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from donorkeep.frames import listed, literal_frame, summarise
 from donorkeep.functions.numbers import percent_text, valid_probability
-from donorkeep.operators.frames import listed, literal_frame, summarise
 from donorkeep.sources.schemas import INT, TEXT, record
 
 PROBABILITY = "retention_probability"

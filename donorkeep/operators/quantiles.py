@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from donorkeep.frames import listed, summarise, unpivoted
 from donorkeep.operators.blocks import running_totals
-from donorkeep.operators.frames import listed, summarise, unpivoted
 
 # The sketch's rank error is at most 1 / accuracy of the rows.
 SKETCH_ACCURACY = 4000
@@ -32,14 +32,17 @@ def exact_quantiles(value_counts: DataFrame, groups: Sequence[str], shares: Sequ
     return summarise(cumulated, groups, f"array({listed(map(quantile, shares))}) as quantiles")
 
 
+def sketched_quantiles(value: str, shares: Sequence[float]) -> str:
+    """An aggregate that estimates the quantiles in one pass and bounded memory."""
+    return f"percentile_approx(double({value}), array({listed(map(str, shares))}), {SKETCH_ACCURACY})"
+
+
 def approximate_quantiles(
     frame: DataFrame, columns: Sequence[str], name: str, shares: Sequence[float], groups: Sequence[str] = ()
 ) -> DataFrame:
-    """Per group and column ``name``, the exact ``value_count`` and ``quantiles`` from a one-pass sketch."""
-    wanted = f"array({listed(map(str, shares))})"
+    """Per group and column ``name``, the exact ``value_count`` and the estimated ``quantiles``."""
     sketches = [
-        f"""struct(count({column}) as value_count,
-                   percentile_approx(double({column}), {wanted}, {SKETCH_ACCURACY}) as quantiles) as {column}"""
+        f"struct(count({column}) as value_count, {sketched_quantiles(column, shares)} as quantiles) as {column}"
         for column in columns
     ]
     per_column = unpivoted(summarise(frame, groups, *sketches), groups, {c: c for c in columns}, name, "sketch")

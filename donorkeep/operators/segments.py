@@ -5,10 +5,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from donorkeep.frames import listed, single_value, summarise
 from donorkeep.functions.literals import date_literal, nested_literal
 from donorkeep.functions.periods import quarter_end, quarter_number
 from donorkeep.operators.cleaning import dated, of_known_donors
-from donorkeep.operators.frames import listed, single_value, summarise
 from donorkeep.operators.quantiles import approximate_quantiles, exact_quantiles, long_values
 from donorkeep.sources.storage import materialize
 

@@ -13,9 +13,9 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
+from donorkeep.frames import summarise
 from donorkeep.functions.literals import nested_literal
 from donorkeep.operators.blocks import hash_block
-from donorkeep.operators.frames import summarise
 from donorkeep.settings import SEED
 
 TRAIN, TEST = "train", "test"
@@ -49,15 +49,15 @@ class _Lottery:
         """The value for a row's stratum."""
         return f"{nested_literal(values, f'map<string, {sql_type}>')}[{self.stratum}]"
 
-    def cuts_passed(self, cuts: dict[str, list[int]]) -> str:
-        """How many of its stratum's cuts a row lies behind, where cut k follows the first k entrants."""
+    def behind(self, cuts: dict[str, list[int]]) -> list[str]:
+        """For each of a stratum's cuts, whether a row lies behind it. Cut k follows the first k entrants."""
         places = {name: [self._place(name, rank) for rank in ranks] for name, ranks in cuts.items()}
         tickets = self._tickets_at([place for own in places.values() for place in own])
         # Cut 0 has no ticket. Its fields are null, and so come before those of every ticket.
         last_before = {name: [tickets.get(place, {}) for place in own] for name, own in places.items()}
         own_cuts = self.per_stratum(last_before, "array<struct<lot: bigint, id: string>>")
         count = max(map(len, cuts.values()), default=1)
-        return " + ".join(f"int({self.ticket} > {own_cuts}[{number}])" for number in range(count))
+        return [f"{self.ticket} > {own_cuts}[{number}]" for number in range(count)]
 
     def _place(self, stratum: str, rank: int) -> tuple[str, int, int]:
         """The block that holds a rank, and the rank within that block."""
@@ -105,10 +105,11 @@ def stratified_split(
         fold_sizes = sorted(((size - quota + fold) // folds for fold in range(folds)), reverse=label == 0)
         cuts[stratum] = list(accumulate(fold_sizes[:-1], initial=quota))
     test_rows = lottery.per_stratum({stratum: own[0] for stratum, own in cuts.items()})
-    return matrix.selectExpr("*", f"{lottery.cuts_passed(cuts)} as _part").selectExpr(
-        "* except (_part)",
-        f"if(_part = 0, '{TEST}', '{TRAIN}') as split_name",
-        "if(_part = 0, null, _part) as fold_no",
+    behind = lottery.behind(cuts)
+    return matrix.selectExpr(
+        "*",
+        f"if({behind[0]}, '{TRAIN}', '{TEST}') as split_name",
+        f"if({behind[0]}, {' + '.join(f'int({passed})' for passed in behind)}, null) as fold_no",
         f"{test_rows} as class_test_rows",
         f"{lottery.per_stratum(lottery.sizes)} - {test_rows} as class_train_rows",
     )
@@ -118,9 +119,9 @@ def donor_split(matrix: DataFrame, test_share: Fraction = TEST_SHARE, seed: int
     """Add ``split_name`` and ``test_donors``, holding out whole donors so that none is on both sides."""
     lottery = _Lottery(matrix.select("target_name", "donor_id").distinct(), "target_name", "donor_id", "donors", seed)
     held_out = {target: math.ceil(test_share * donors) for target, donors in lottery.sizes.items()}
-    passed = lottery.cuts_passed({target: [donors] for target, donors in held_out.items()})
+    (behind,) = lottery.behind({target: [donors] for target, donors in held_out.items()})
     return matrix.selectExpr(
-        "*", f"if({passed} = 0, '{TEST}', '{TRAIN}') as split_name", f"{lottery.per_stratum(held_out)} as test_donors"
+        "*", f"if({behind}, '{TRAIN}', '{TEST}') as split_name", f"{lottery.per_stratum(held_out)} as test_donors"
     )
 
 
@@ -130,8 +131,8 @@ def draw_sample(matrix: DataFrame, size: int, seed: int = SEED) -> DataFrame:
     A smaller sample is the start of a larger one.
     """
     lottery = _Lottery(matrix, "target_name", "donation_id", "sample", seed)
-    passed = lottery.cuts_passed({target: [min(size, rows)] for target, rows in lottery.sizes.items()})
-    return matrix.where(f"{passed} = 0").selectExpr(
+    (behind,) = lottery.behind({target: [min(size, rows)] for target, rows in lottery.sizes.items()})
+    return matrix.where(f"not {behind}").selectExpr(
         "*",
         f"row_number() over (partition by target_name order by {lottery.ticket}) as draw_no",
         f"{lottery.per_stratum(lottery.sizes)} as population_rows",

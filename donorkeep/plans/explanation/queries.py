@@ -4,13 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from donorkeep.frames import stacked
 from donorkeep.functions.numbers import predicted_class
 from donorkeep.jobs import explanation, reports
 from donorkeep.models import classifiers, permutation, shapley, training
 from donorkeep.models.classifiers import PREVIEW_TREES
 from donorkeep.models.scoring import Scorer
 from donorkeep.models.stored_forests import load_forests
-from donorkeep.operators.frames import stacked
 from donorkeep.operators.observations import ALL_FEATURES, model_matrix
 from donorkeep.parallel import run_together
 from donorkeep.settings import CHURNED, RETAINED, TARGETS

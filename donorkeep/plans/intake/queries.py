@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from donorkeep.frames import stacked
 from donorkeep.jobs import reports
 from donorkeep.operators import cleaning, quality
-from donorkeep.operators.frames import stacked
 from donorkeep.sources import files
 from donorkeep.sources.storage import output_folder
 from donorkeep.sources.tables import export_sheets, load_sheets, read_table

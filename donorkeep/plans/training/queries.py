@@ -32,10 +32,6 @@ def _stored_labels(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
     return labelled_rows(Workbook.read(spark, data_dir).stored_observations(columns), columns)
 
 
-def _retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model_matrix(_observations(spark, data_dir), targets=[RETAINED])
-
-
 def stratified_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out exactly a fifth of each target's labelled donations, keeping the class proportions."""
     return splits.stratified_split(_stored_labels(spark, data_dir)).select(*_LABELLED, "split_name", "class_test_rows")
@@ -68,13 +64,14 @@ def explanation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median fill and standard scaling of every numeric feature."""
-    counts = encoding.numeric_counts(_retention_matrix(spark, data_dir), ALL_FEATURES.numeric)
-    return encoding.numeric_statistics(counts)
+    observed = Workbook.read(spark, data_dir).stored_observations(ALL_FEATURES.numeric)
+    return encoding.numeric_statistics(observed.where(f"{RETAINED} is not null"), ALL_FEATURES.numeric)
 
 
 def category_feature_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent fill and the indicator columns of every text feature."""
-    return encoding.category_levels(encoding.category_counts(_retention_matrix(spark, data_dir), ALL_FEATURES.text))
+    labelled = _observations(spark, data_dir).where(f"{RETAINED} is not null")
+    return encoding.category_levels(encoding.category_counts(labelled, ALL_FEATURES.text))
 
 
 def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:

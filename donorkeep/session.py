@@ -7,6 +7,9 @@ DEFAULTS = {
     "spark.app.name": "donorkeep",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # A few megabytes of these well-compressed tables are enough work to be worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording the Python call site of every Column costs a dozen calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

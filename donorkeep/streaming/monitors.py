@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType
 
+from donorkeep.frames import stacked, summarise
 from donorkeep.functions.cells import parse_date, parse_number
 from donorkeep.operators import score_feed
-from donorkeep.operators.frames import stacked, summarise
 from donorkeep.sources.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, TEXT, record
 from donorkeep.streaming.live_table import LiveTable
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from donorkeep.frames import single_value, stacked
 from donorkeep.operators import labels
-from donorkeep.operators.frames import single_value, stacked
 from donorkeep.operators.history import donation_history
 from donorkeep.operators.observations import OBSERVATION_SCHEMA
 from donorkeep.parallel import run_together

@@ -25,8 +25,8 @@ def lopsided(spark):
 
 
 def test_blocks_are_balanced_and_follow_the_order(lopsided, tiny_blocks):
-    block = RangeBlocks.fit(lopsided, ["g", "x"]).block()
-    numbers = [row[0] for row in lopsided.orderBy("g", "x").selectExpr(block).collect()]
+    blocked = RangeBlocks.fit(lopsided, ["g", "x"]).with_block(lopsided, "block")
+    numbers = [row.block for row in blocked.orderBy("g", "x").collect()]
     assert numbers == sorted(numbers)
     assert max(Counter(numbers).values()) < len(numbers) / 10
 

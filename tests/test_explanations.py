@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from donorkeep.models import trees
+from donorkeep.models import arrays
 from donorkeep.operators.observations import ALL_FEATURES
 from donorkeep.plans.explanation import queries
 from donorkeep.settings import CHURNED, RETAINED, TARGETS
@@ -114,8 +114,8 @@ def test_both_ways_through_a_tree_agree(monkeypatch):
     random = np.random.default_rng(1)
     nodes = np.arange(63)
     above = random.normal(size=63)
-    tree = trees.Tree(
-        feature=np.where(nodes < 31, random.integers(3, size=63), trees.LEAF),
+    tree = arrays.Tree(
+        feature=np.where(nodes < 31, random.integers(3, size=63), arrays.LEAF),
         above=above,
         up_to=np.where(random.random(63) < 0.5, np.inf, above + 1),
         missing_right=random.random(63) < 0.5,
@@ -126,7 +126,7 @@ def test_both_ways_through_a_tree_agree(monkeypatch):
     )
     batch = np.where(random.random((3, 500)) < 0.2, np.nan, random.normal(size=(3, 500)))
     by_testing_every_split = tree.predict(batch)
-    monkeypatch.setattr(trees, "_SMALL_TREE_NODES", 0)
+    monkeypatch.setattr(arrays, "_SMALL_TREE_NODES", 0)
     assert (tree.predict(batch) == by_testing_every_split).all()
 
 

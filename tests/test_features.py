@@ -103,7 +103,7 @@ def test_horizon_ignores_any_number_of_discarded_entries(spark):
 
 def test_cleaning_cleaned_rows_changes_nothing(spark, awkward_dir):
     donors = Workbook.read(spark, awkward_dir).donors
-    assert_same_rows(cleaning.clean_donors(donors.selectExpr("*", "1 as sheet_row")), donors)
+    assert_same_rows(cleaning.clean_donors(donors), donors)
 
 
 def test_splitting_a_busy_donor_changes_no_row(spark, awkward_dir, request):

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from donorkeep.models import classifiers, logistic, training
-from donorkeep.models.encoding import fit_encoding, fit_encodings
+from donorkeep.models.encoding import fit_encoding, fit_encodings, numeric_statistics
 from donorkeep.models.fitted import FittedModel, TreeModel
 from donorkeep.models.shapley import tree_shapley
 from donorkeep.models.training import Trainer, Trial
@@ -59,9 +59,16 @@ class TestEncoding:
         expected = [[scaled[4], 2, 1, 0], [scaled[3], 0, 0, 1], [scaled[0], 0, 0, 0]]
         np.testing.assert_allclose([row[0] for row in rows.selectExpr(encoding.values()).collect()], expected)
 
+    @pytest.mark.parametrize("suggested", [(0.4, 0.6), (0.8, 0.9)], ids=["range holds", "range misses"])
+    def test_narrowing_by_a_sample_changes_no_figure(self, split, monkeypatch, suggested):
+        counted_in_full = numeric_statistics(split, FEATURES.numeric, ["split_name"])
+        monkeypatch.setattr("donorkeep.models.encoding._SAMPLED_ROWS", 700)
+        monkeypatch.setattr("donorkeep.models.encoding._AROUND_THE_MEDIAN", suggested)
+        assert_same_rows(numeric_statistics(split, FEATURES.numeric, ["split_name"]), counted_in_full)
+
     def test_overlapping_subsets_equal_separate_fits(self, split):
         subsets = ["fold_no != 1", "fold_no != 2", "false"]
-        for together, subset in zip(fit_encodings(split, FEATURES, ["fold_no"], subsets), subsets):
+        for together, subset in zip(fit_encodings(split, FEATURES, subsets), subsets):
             alone = fit_encoding(split.where(subset), FEATURES)
             assert together.text == alone.text
             assert [vars(item) for item in together.numeric] == [pytest.approx(vars(item)) for item in alone.numeric]
