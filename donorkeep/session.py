@@ -7,9 +7,13 @@ DEFAULTS = {
     "spark.app.name": "donorkeep",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A few megabytes of these well-compressed tables are enough work to be worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Folds and micro-batches run the same plans again and again, and should find their code still compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every Column costs a dozen calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
