@@ -35,7 +35,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    # As one text, "{path,path}", a long listing takes no more calls into the JVM than a short one.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    if len(paths) == 0:
+        return []
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    parent = paths[0].toString().rpartition("/")[0]
+    return sorted(f",{listing[1:-1]}".split(f",{parent}/")[1:])
 
 
 def replaceable(spark: SparkSession, path: str) -> str:

@@ -47,6 +47,14 @@ def test_a_missing_sheet_is_named_but_unneeded_ones_may_be_absent(spark, awkward
         tables.load_sheets(spark, str(tmp_path))
 
 
+def test_listing_a_folder(spark, tmp_path):
+    assert storage.list_names(spark, str(tmp_path)) == storage.list_names(spark, str(tmp_path / "absent")) == []
+    names = ["a,b}", "plain", "{c d"]
+    for name in names:
+        (tmp_path / name).touch()
+    assert storage.list_names(spark, str(tmp_path)) == names
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     stored = storage.materialize(spark.range(3), "numbers")
     assert stored.count() == 3
