@@ -14,15 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from donorkeep.frames import listed, single_value, summarise
 from donorkeep.functions.literals import nested_literal
+from donorkeep.functions.windows import BEFORE, SO_FAR, WHOLE, window_clause
 from donorkeep.settings import SEED
 from donorkeep.sources import storage
 
 MIN_BLOCK_ROWS_SETTING = "spark.donorkeep.minBlockRows"
 
-SO_FAR = "rows between unbounded preceding and current row"
-BEFORE = "rows between unbounded preceding and 1 preceding"
-WHOLE = "rows between unbounded preceding and unbounded following"
-
 _BLOCKS_PER_PARTITION = 4
 _LARGE_BLOCK_ROWS = 4_000_000
 _MAX_BLOCKS = 65_536
@@ -101,14 +98,14 @@ def running_totals(
 
     # As one struct the key matches on null groups too, and the join reuses the window's shuffle.
     celled = blocks.with_block(frame, "_block").selectExpr("*", f"struct({listed([*groups, '_block'])}) as _cell")
-    across_blocks = _window([f"_cell.{name}" for name in groups], ["_cell._block"])
+    across_blocks = window_clause([f"_cell.{name}" for name in groups], ["_cell._block"])
     per_block = summarise(celled, ["_cell"], *[f"sum({amount}) as {name}" for name, amount in amounts.items()])
     offsets = per_block.selectExpr(
         "_cell",
         *[f"coalesce(sum({name}) over ({across_blocks} {BEFORE}), 0) as _before_{name}" for name in amounts],
         *[f"sum({name}) over ({across_blocks} {WHOLE}) as {name}_total" for name in amounts],
     )
-    in_block = _window(["_cell"], order)
+    in_block = window_clause(["_cell"], order)
     local = celled.selectExpr(
         "*", *[f"sum({amount}) over ({in_block} {SO_FAR}) as _local_{name}" for name, amount in amounts.items()]
     )
@@ -119,14 +116,10 @@ def running_totals(
     )
 
 
-def _window(groups: Sequence[str], order: Sequence[str]) -> str:
-    return f"partition by {listed(groups)} order by {listed(order)}" if groups else f"order by {listed(order)}"
-
-
 def _totals_within_one_block(
     frame: DataFrame, groups: Sequence[str], order: Sequence[str], amounts: Mapping[str, str]
 ) -> DataFrame:
-    window = _window(groups, order)
+    window = window_clause(groups, order)
     return frame.selectExpr(
         "*",
         *[f"sum({amount}) over ({window} {SO_FAR}) as {name}" for name, amount in amounts.items()],

@@ -13,7 +13,8 @@ consecutive donations of one day:
 from pyspark.sql import DataFrame
 
 from donorkeep.frames import listed, summarise
-from donorkeep.operators.blocks import BEFORE, SO_FAR, shuffle_partitions
+from donorkeep.functions.windows import BEFORE, SO_FAR
+from donorkeep.operators.blocks import shuffle_partitions
 from donorkeep.operators.cleaning import dated
 from donorkeep.operators.skew import BusyDonors
 

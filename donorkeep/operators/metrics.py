@@ -8,8 +8,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from donorkeep.frames import listed, summarise, unpivoted
+from donorkeep.frames import summarise, unpivoted
 from donorkeep.functions.numbers import chi_square_tail, predicted_class, ratio_or_zero
+from donorkeep.functions.windows import window_clause
 from donorkeep.operators.blocks import running_totals
 from donorkeep.sources.storage import materialize
 
@@ -130,7 +131,7 @@ def bounded_roc_auc(
     )
     pairs = "double(sum(ones)) * sum(zeros)"
     estimates = summarise(
-        histogram.selectExpr("*", f"sum(ones) over (partition by {listed(groups)} order by bin desc) as hits"),
+        histogram.selectExpr("*", f"sum(ones) over ({window_clause(groups, ['bin desc'])}) as hits"),
         groups,
         "sum(ones) as positives",
         "sum(zeros) as negatives",
