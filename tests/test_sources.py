@@ -1,6 +1,7 @@
 import random
 from datetime import date, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -61,6 +62,12 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert all(storage.shared_folder(spark) in path for path in stored.inputFiles())
 
 
+def test_a_cluster_has_to_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
+        storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 class TestKeyedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
