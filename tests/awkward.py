@@ -13,10 +13,10 @@ from donorkeep.settings import TARGETS
 BUSY_DONOR = "it's ${everyone}\\"
 FIRST_DAY = date(2023, 1, 1)
 
-_DONORS = [BUSY_DONOR, "", "é", "\U0001fa78", "￮", *[f"D{number:02d}" for number in range(40)]]
-_ODD_TEXT = [None, "", " ", "　a  b\x85", 'say "hi",\r\nthen \\ go\n', "null", "#x", "\\N", "﻿A"]
+_DONORS = [BUSY_DONOR, "", "é", "\U0001fa78", "\uffee", *[f"D{number:02d}" for number in range(40)]]
+_ODD_TEXT = [None, "", " ", "\u3000a\u00a0\u2028b\x85", 'say "hi",\r\nthen \\ go\n', "null", "#x", "\\N", "\ufeffA"]
 _ODD_DATES = [None, "", "2023-02-29", "0000-01-01", "14/07/2024", "2024-1-5", "2024-01-05 24:00:00", "2024-01-05T"]
-_ODD_NUMBERS = [None, "", "NaN", "1,5", "1e999", "Infinity", "0x1p3", "1d", ".", "١", " +.5\n", "2.", "-1E0"]
+_ODD_NUMBERS = [None, "", "NaN", "1,5", "1e999", "Infinity", "0x1p3", "1d", ".", "\u0661", " +.5\n", "2.", "-1E0"]
 
 
 def tables() -> dict[str, list[dict]]:
@@ -43,7 +43,7 @@ def _day(draw: random.Random) -> date:
 
 
 def _date_cell(draw: random.Random, day: date) -> str | None:
-    return _mostly(draw, [f"{day}", f"{day}", f"\t{day} ", f"{day} 23:59:59", f"{day}T00:00:00"], _ODD_DATES)
+    return _mostly(draw, [f"{day}", f"{day}", f"\t{day}\u00a0", f"{day} 23:59:59", f"{day}T00:00:00"], _ODD_DATES)
 
 
 def _master(draw: random.Random) -> list[dict]:
@@ -72,12 +72,12 @@ def _register(draw: random.Random) -> list[dict]:
         entries.append(
             {
                 "sheet_row": sheet_row,
-                "donation_id": _mostly(draw, [f"B{draw.randrange(900)}"], ["again", "again", "", "\U0001fa78", "￮"]),
+                "donation_id": _mostly(draw, [f"B{draw.randrange(900)}"], ["again", "again", "", "\U0001fa78", "\uffee"]),
                 "donation_date": _date_cell(draw, day),
                 "donor_id": BUSY_DONOR if busy else _mostly(draw, _DONORS, [None, "d01", " D01", "stranger"]),
                 "blood_group": _mostly(draw, ["A+"], _ODD_TEXT),
                 "units_collected": _mostly(draw, ["1", "1", "2", "0.5", None], _ODD_NUMBERS),
-                "donation_type": _mostly(draw, ["Whole Blood", "Whole  Blood", "Apheresis"], _ODD_TEXT),
+                "donation_type": _mostly(draw, ["Whole Blood", "Whole\u2003 Blood", "Apheresis"], _ODD_TEXT),
                 "collection_source": _mostly(draw, ["Camp", " Camp", "camp", "Walk-in"], _ODD_TEXT),
                 "camp_id": draw.choice(_ODD_TEXT),
                 "entered_at": _mostly(draw, [typed_in], [None]),

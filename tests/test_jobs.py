@@ -165,7 +165,7 @@ def test_importing_a_spreadsheet_export_keeps_the_order_of_its_rows(spark, tmp_p
     header = "Donor_ID,Donation_ID,Donation_Date\n"
     (register / "2023 a.csv").write_text(header + "A,B1,2023-05-01\nA,B1,2023-05-02\n")
     (register / "2024.csv").write_text(header + "A,B1,2024-01-01\nA,B2,2024-01-01\n" * 9)
-    master = '﻿Donor_ID,Notes,Age,Gender\r\nA,"two\r\nlines",30,"say ""F"""\r\nA,,31,Male\r\n'
+    master = '\ufeffDonor_ID,Notes,Age,Gender\r\nA,"two\r\nlines",30,"say ""F"""\r\nA,,31,Male\r\n'
     (tmp_path / "export/Donor_Master.csv").write_bytes(master.encode())
 
     cli.main(["import", str(tmp_path / "export"), str(tmp_path / "input")])
