@@ -14,6 +14,7 @@ BUSY_DONOR = "it's ${everyone}\\"
 FIRST_DAY = date(2023, 1, 1)
 
 _DONORS = [BUSY_DONOR, "", "é", "\U0001fa78", "\uffee", *[f"D{number:02d}" for number in range(40)]]
+_REPEATED_IDS = ["again", "again", "", "\U0001fa78", "\uffee"]
 _ODD_TEXT = [None, "", " ", "\u3000a\u00a0\u2028b\x85", 'say "hi",\r\nthen \\ go\n', "null", "#x", "\\N", "\ufeffA"]
 _ODD_DATES = [None, "", "2023-02-29", "0000-01-01", "14/07/2024", "2024-1-5", "2024-01-05 24:00:00", "2024-01-05T"]
 _ODD_NUMBERS = [None, "", "NaN", "1,5", "1e999", "Infinity", "0x1p3", "1d", ".", "\u0661", " +.5\n", "2.", "-1E0"]
@@ -72,7 +73,7 @@ def _register(draw: random.Random) -> list[dict]:
         entries.append(
             {
                 "sheet_row": sheet_row,
-                "donation_id": _mostly(draw, [f"B{draw.randrange(900)}"], ["again", "again", "", "\U0001fa78", "\uffee"]),
+                "donation_id": _mostly(draw, [f"B{draw.randrange(900)}"], _REPEATED_IDS),
                 "donation_date": _date_cell(draw, day),
                 "donor_id": BUSY_DONOR if busy else _mostly(draw, _DONORS, [None, "d01", " D01", "stranger"]),
                 "blood_group": _mostly(draw, ["A+"], _ODD_TEXT),
