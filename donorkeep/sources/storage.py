@@ -121,10 +121,31 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     Unlike a cache, the result outlives any executor, and later steps get column pruning and true sizes for
     choosing their joins.
     """
-    spark = frame.sparkSession
-    path = scratch_folder(spark, label)
+    return _stored(frame, scratch_folder(frame.sparkSession, label))
+
+
+def _stored(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+class Scratch:
+    """A new scratch folder for the length of a ``with`` block. What must outlive the block is stored elsewhere."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = scratch_folder(spark, "step")
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        file_system, location = _locate(self._spark, self._folder)
+        file_system.delete(location, True)
+
+    def store(self, frame: DataFrame, label: str) -> DataFrame:
+        """As ``materialize``, into this folder."""
+        return _stored(frame, f"{self._folder}/{label}-{uuid.uuid4().hex}")
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
