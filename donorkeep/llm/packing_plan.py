@@ -109,6 +109,12 @@ class _Stock:
             del self.lengths[bisect_left(self.lengths, length)]
         return layout.split(count, length, repeats)
 
+    def take_back(self, layout: Layout) -> None:
+        for length, repeats in layout.parts:
+            if self.counts[length] == 0:
+                insort(self.lengths, length)
+            self.counts[length] += layout.count * repeats
+
 
 def _fill_pattern(slots: list[tuple[int, int]], empty: Layout, stock: _Stock) -> Iterator[Layout]:
     """Give each slot, a size with its repeats, the longest pieces left that fit it.
@@ -156,7 +162,13 @@ def plan(histogram: dict[int, int], capacity: int) -> list[Layout]:
     counts = np.round(non_negative_least_squares(sizes, (sizes * repeats).astype(float), demand)).astype(np.int64)
     stock, layouts = _Stock(histogram), []
     for pattern in sorted(np.flatnonzero(counts), key=lambda pattern: -sizes[pattern, 0]):
-        slots = [(size * capacity // cells, n) for size, n in zip(sizes[pattern].tolist(), repeats[pattern].tolist()) if n]
-        filled = _fill_pattern(slots, Layout(capacity, int(counts[pattern])), stock)
-        layouts += [layout for layout in filled if layout.parts]
-    return _best_fit(layouts, stock, capacity)
+        slots = zip((sizes[pattern] * capacity // cells).tolist(), repeats[pattern].tolist())
+        layouts += _fill_pattern([slot for slot in slots if slot[1]], Layout(capacity, int(counts[pattern])), stock)
+    # Rounding leaves some sequences without the pieces meant for them. Theirs join the residue.
+    tight = []
+    for layout in layouts:
+        if layout.room * cells < capacity:
+            tight.append(layout)
+        else:
+            stock.take_back(layout)
+    return _best_fit(tight, stock, capacity)
