@@ -32,20 +32,19 @@ def as_records(summary: DataFrame) -> list[dict]:
 
 def quality_report(book: Workbook) -> DataFrame:
     """The quality summary of the 'raw' stage, with cells read but no row removed, and of the 'clean' stage."""
-    stages = {
-        "raw": (
-            cleaning.read_cells(book.master, cleaning.DONOR_CELLS),
-            cleaning.read_cells(book.register, cleaning.DONATION_CELLS),
-        ),
-        "clean": (book.donors, book.aligned()),
-    }
-    return stacked(
-        quality.quality_summary(*tables).selectExpr(f"'{stage}' as stage", "*") for stage, tables in stages.items()
+    raw = quality.quality_summary(
+        cleaning.read_cells(book.master, cleaning.DONOR_CELLS),
+        cleaning.read_cells(book.register, cleaning.DONATION_CELLS),
     )
+    clean = quality.quality_summary(book.donors, book.aligned(), unique_ids=True)
+    return stacked([raw.selectExpr("'raw' as stage", "*"), clean.selectExpr("'clean' as stage", "*")])
 
 
 def publish_data_dictionary(book: Workbook, path: str) -> DataFrame:
-    """Write both cleaned tables' keys and columns, with the quality report, as one JSON document."""
+    """Write both cleaned tables' keys and columns, with the quality report, as one JSON document.
+
+    Both parts read the cleaned sheets, so the workbook should be stored.
+    """
     dictionary, stages = run_together(
         book.spark,
         [

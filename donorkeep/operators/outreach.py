@@ -70,7 +70,7 @@ INTERVENTIONS = (
         audience="High churn risk",
         condition=f"{{probability}} < {UNSURE} and {{absence}} > 365",
         expected_impact="High",
-        evidence="Yang et al. (2020) RCT: phone calls effective for long-inactive donors",
+        evidence="Yang et al. (2020)",
     ),
     Intervention(
         priority=3,

@@ -47,8 +47,11 @@ def cohort_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cohort retention with the active donors estimated from mergeable sketches."""
-    return cohorts.approximate_cohort_retention(cohort_activity(spark, data_dir))
+    """Cohort retention for callers who would accept an estimate. They get the exact counts, which cost less.
+
+    Finding the cohorts leaves one row per donor and month, so there are no repeats for a sketch to remove.
+    """
+    return cohorts.cohort_retention(cohort_activity(spark, data_dir))
 
 
 def lifecycle_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

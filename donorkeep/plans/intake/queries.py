@@ -50,7 +50,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_dictionary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish keys, types, rows and nulls of every column of the two cleaned tables."""
     path = f"{output_folder(spark, output_dir)}/data_dictionary.json"
-    return reports.publish_data_dictionary(Workbook.read(spark, data_dir), path)
+    return reports.publish_data_dictionary(Workbook.read(spark, data_dir).store(), path)
 
 
 def missing_value_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,9 @@ from donorkeep.sources.storage import replaceable
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _TIMESTAMPS = {"timestampNTZFormat": _MICROSECONDS, "timestampFormat": f"{_MICROSECONDS}XXX"}
 
+# A CSV file whose cells may hold line breaks cannot be split, so each has to be small enough for one task.
+_CSV_ROWS_PER_FILE = 1_000_000
+
 # RFC 4180 quoting. Spark's defaults would trim cells and treat a backslash as an escape.
 _CSV_DIALECT = {
     "header": True,
@@ -42,7 +45,7 @@ def write_csv(frame: DataFrame, path: str) -> None:
     """
     nested = [field.name for field in frame.schema if isinstance(field.dataType, ArrayType | MapType | StructType)]
     flat = frame.withColumns({name: F.to_json(name) for name in nested}) if nested else frame
-    _write(flat, path, "csv", **_CSV_DIALECT, **_TIMESTAMPS)
+    _write(flat, path, "csv", maxRecordsPerFile=_CSV_ROWS_PER_FILE, **_CSV_DIALECT, **_TIMESTAMPS)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

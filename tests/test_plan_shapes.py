@@ -44,6 +44,18 @@ def test_busy_donors_are_salted_in_the_alignment(spark, awkward_dir, tiny_blocks
     assert shuffle_keys(intake.aligned_donations(spark, awkward_dir)).count("donor_id, _salt") == 2
 
 
+def test_each_stage_of_the_quality_report_shuffles_by_donation_once(spark, sample_dir, no_broadcasts):
+    report = intake.quality_report(spark, sample_dir)
+    assert "Expand" not in operators(report)
+    for stage in ("raw", "clean"):
+        assert shuffle_keys(report.where(f"stage = '{stage}'")).count("donation_id") == 1
+
+
+def test_the_data_dictionary_cleans_the_register_once(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(intake.reports, "publish_data_dictionary", lambda book, path: book.aligned())
+    assert "donation_id" not in shuffle_keys(intake.data_dictionary(spark, sample_dir))
+
+
 def test_scans_read_only_what_a_query_uses(spark, sample_dir):
     schemas = re.findall(r"ReadSchema: struct<(.*)>", physical_plan(features.donation_gap_features(spark, sample_dir)))
     read = {column.split(":")[0] for schema in schemas for column in schema.split(",")}
