@@ -31,6 +31,8 @@ def with_labels(history: DataFrame, horizon: date | None, windows: LabelWindows
 
 def censoring_changes(old: date | None, new: date | None, windows: LabelWindows = DEFAULT_WINDOWS) -> str:
     """Whether moving the horizon, in either direction, closes or reopens a window of the ``anchor_date``."""
+    if old == new:
+        return "false"
     earlier, later = sorted([old, new], key=lambda horizon: horizon or date.min)
     lengths = windows.by_target().values()
     crossings = [f"{_window_closed(days, later)} and not {_window_closed(days, earlier)}" for days in lengths]

@@ -53,6 +53,7 @@ OBSERVATION_SCHEMA = record(
 
 UNLABELLED_COLUMNS = tuple(name for name in OBSERVATION_SCHEMA.names if name not in TARGETS)
 
+_ROUNDING = 1e-6
 _COMPACT_HISTORY = (
     "days_since_registration",
     "days_since_last_donation",
@@ -119,3 +120,17 @@ def model_matrix(
     """Per target, the labelled observations with their keys, ``label`` and unencoded features."""
     rows = labelled_rows(observed, [*keys, *features.names], targets)
     return rows.selectExpr("target_name", *keys, "label", *features.names)
+
+
+def with_change_kind(after: DataFrame, before: DataFrame) -> DataFrame:
+    """Mark each observation as 'inserted', 'updated' or 'unchanged' since an earlier table. Rounding is no change."""
+
+    def same(name: str, data_type: str) -> str:
+        close = f"abs({name} - earlier.{name}) <= {_ROUNDING} * greatest(abs({name}), abs(earlier.{name}))"
+        return f"({name} <=> earlier.{name} or {close if data_type == 'double' else 'false'})"
+
+    unchanged = " and ".join(same(*column) for column in after.dtypes)
+    return after.join(before.selectExpr("donation_id", "struct(*) as earlier"), "donation_id", "left").selectExpr(
+        *after.columns,
+        f"case when earlier is null then 'inserted' when {unchanged} then 'unchanged' else 'updated' end change_kind",
+    )

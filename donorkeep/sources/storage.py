@@ -53,6 +53,12 @@ def replaceable(spark: SparkSession, path: str) -> str:
     return path
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller itself made in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
@@ -140,8 +146,7 @@ class Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        file_system, location = _locate(self._spark, self._folder)
-        file_system.delete(location, True)
+        remove_own(self._spark, self._folder)
 
     def store(self, frame: DataFrame, label: str) -> DataFrame:
         """As ``materialize``, into this folder."""

@@ -1,18 +1,24 @@
-"""The stored observation table, kept current by merging each week's register entries into it."""
+"""The stored observation table, kept current by merging each week's register entries and donor master into it."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from donorkeep.frames import single_value, stacked
+from donorkeep.frames import single_value, stacked, summarise
+from donorkeep.functions.literals import date_literal
 from donorkeep.operators import labels
+from donorkeep.operators.cleaning import find_horizon
 from donorkeep.operators.history import donation_history
 from donorkeep.operators.observations import OBSERVATION_SCHEMA
+from donorkeep.operators.skew import BusyDonors
 from donorkeep.parallel import run_together
 from donorkeep.settings import DEFAULT_WINDOWS, TARGETS, LabelWindows
+from donorkeep.sources.key_ranges import covering
 from donorkeep.sources.keyed_table import KeyedTable
 from donorkeep.sources.schemas import DATE
-from donorkeep.sources.storage import materialize
-from donorkeep.streaming.ledger import Changes, DonationLedger, recorded_horizon
+from donorkeep.sources.storage import Scratch
+from donorkeep.streaming.ledger import Changes, DonationLedger, DonorLog, moved_horizon, recorded_horizon
 
 # The next donation's date is stored too, so that a label can mature without its donor's history being read.
 _SCHEMA = StructType([*OBSERVATION_SCHEMA.fields, StructField("next_donation_date", DATE)])
@@ -26,11 +32,11 @@ def split_last_week(register: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 class ObservationStore:
-    """Observations of the cleaned ``donors``, equal after every merge to a rebuild from all entries so far.
+    """Observations that equal, after every merge, a rebuild from the cleaned ``donors`` and all entries so far.
 
-    A merge first records the entries in a ledger of donations, then brings the observations up to the
-    ledger's version. If it stops in between, the earlier observations stay readable and any later merge
-    completes it. Entries that were merged before change nothing.
+    A merge first records the entries in a ledger of donations and the cards that differ from the stored ones, then
+    brings the observations up to that version. If it stops in between, the earlier observations stay readable and
+    any later merge completes it. Entries and cards that were merged before change nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str, donors: DataFrame, windows: LabelWindows = DEFAULT_WINDOWS):
@@ -38,36 +44,64 @@ class ObservationStore:
         self.donors = donors
         self.windows = windows
         self.ledger = DonationLedger(spark, f"{folder}/merged_donations")
-        self.table = KeyedTable(spark, f"{folder}/observations", _SCHEMA, ["donation_id"])
+        self.log = DonorLog(spark, f"{folder}/merged_donations_by_donor")
+        self.cards = KeyedTable(spark, f"{folder}/merged_cards", donors.schema, ["donor_id"])
+        self.table = KeyedTable(spark, f"{folder}/observations", _SCHEMA, ["donation_id"], order=["anchor_date"])
 
     def read(self, as_of: int | None = None) -> DataFrame:
         return self.table.read(as_of).drop("next_donation_date")
 
     def merge(self, entries: DataFrame) -> int:
-        """Take in raw register entries and return the version that holds them."""
+        """Take in the donors and raw register entries, of which there may be none. Returns the new version."""
         version = max(self.ledger.table.versions(), default=-1) + 1
         self.ledger.accept(entries, version)
-        unapplied = range(max(self.table.versions(), default=-1) + 1, version + 1)
-        self._apply(self.ledger.changes(unapplied), version)
+        run_together(self.spark, [lambda: self._extend_log(version), lambda: self._record_cards(version)])
+        if self.table.versions():
+            with Scratch(self.spark) as scratch:
+                self._apply(version, scratch)
+        else:
+            self._build(version)
         return version
 
-    def _apply(self, changes: Changes, version: int) -> None:
-        old = recorded_horizon(self.table, version)
-        new, rows = run_together(
-            self.spark, [lambda: changes.horizon(self.donors, old), lambda: self._rebuilt(changes)]
+    def _extend_log(self, version: int) -> None:
+        for missing in range(max(self.log.table.versions(), default=-1) + 1, version + 1):
+            self.log.absorb(self.ledger.changes([missing]), missing)
+
+    def _record_cards(self, version: int) -> None:
+        stored = self.cards.read()
+        self.cards.commit(version, self.donors.subtract(stored), stored.join(self.donors, "donor_id", "left_anti"))
+
+    def _build(self, version: int) -> None:
+        log = self.log.table.read()
+        horizon, busy = run_together(
+            self.spark, [lambda: find_horizon(log, self.donors), lambda: BusyDonors.find(self.log.table.unmerged())]
         )
-        if old is not None and new != old:
-            rows = materialize(rows, "rebuilt-observations")
-            replaced = rows.select("donation_id").unionByName(changes.displaced.select("donation_id"))
+        rows = labels.with_labels(donation_history(log, self.donors, busy), horizon, self.windows)
+        self.table.commit(version, rows, notes={"horizon": horizon})
+
+    def _touched_donors(self, changes: Changes, applied: int) -> DataFrame:
+        """The day that each history has ``changed_from``. A new, corrected or removed card changes all of it."""
+        cards = self.cards.touched([version for version in self.cards.versions() if version > applied])
+        whole = cards.selectExpr("donor_id", f"{date_literal(date.min)} as changed_from")
+        return summarise(changes.earliest_per_donor().union(whole), ["donor_id"], "min(changed_from) as changed_from")
+
+    def _apply(self, version: int, scratch: Scratch) -> None:
+        """Rewrite the rows that the unapplied versions can have altered. Other donors' histories are not read."""
+        applied, log = self.table.versions()[-1], self.log.table.read()
+        changes = self.ledger.changes(range(applied + 1, version + 1))
+        touched = scratch.store(self._touched_donors(changes, applied), "touched-donors")
+        among = covering(touched, "donor_id")
+        near = scratch.store(log.where(among), "histories")
+        busy, known = BusyDonors.find(near), self.donors.where(among)
+        scope = busy.join(near, touched.select("donor_id"), "left_semi")
+
+        rows = donation_history(scope, known.join(touched, "donor_id"), busy).where(labels.sees_change("changed_from"))
+        gone = stacked([changes.displaced, busy.join(scope, known.select("donor_id"), "left_anti")])
+        old = recorded_horizon(self.table, version)
+        new = moved_horizon(old, Changes(scope, gone), log, self.donors)
+        if new != old:
+            rows = scratch.store(rows, "rebuilt-observations")
+            replaced = rows.select("donation_id").union(gone.select("donation_id"))
             crossed = self.table.read().where(labels.censoring_changes(old, new, self.windows))
             rows = stacked([rows, crossed.drop(*TARGETS).join(replaced, "donation_id", "left_anti")])
-        self.table.commit(version, labels.with_labels(rows, new, self.windows), changes.displaced, {"horizon": new})
-
-    def _rebuilt(self, changes: Changes) -> DataFrame:
-        """The history rows that the changes can have altered. Other donors' histories are not computed."""
-        busy = changes.busy_donors()
-        if not self.table.versions():
-            return donation_history(changes.donations, self.donors, busy)
-        affected = materialize(self.donors.join(changes.earliest_per_donor(), "donor_id"), "affected-donors")
-        scope = busy.join(changes.donations, affected.select("donor_id"), "left_semi")
-        return donation_history(scope, affected, busy).where(labels.sees_change("changed_from"))
+        self.table.commit(version, labels.with_labels(rows, new, self.windows), gone, {"horizon": new})

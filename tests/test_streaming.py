@@ -13,7 +13,7 @@ from donorkeep.streaming.inbox import Inbox
 from donorkeep.streaming.monitors import CurrentRisk, IntakeQuality
 from donorkeep.streaming.observation_store import ObservationStore, split_last_week
 from donorkeep.streaming.register_views import DonorTotals, LiveRegister, MaturedLabels, MonthlyUnits
-from tests.support import assert_same_rows, sql_result
+from tests.support import assert_same_rows, sql_result, write_tables
 
 
 def stop(*_):
@@ -86,3 +86,26 @@ def test_a_weekly_merge_survives_a_stop_and_can_be_repeated(spark, awkward_dir,
     assert_same_rows(store.read(), book.observations())
     assert store.table.upserts([store.merge(last_week)]).isEmpty()
     assert_same_rows(store.read(), book.observations())
+
+
+def test_a_merge_follows_late_corrected_and_removed_cards(spark, tmp_path, monkeypatch):
+    # N's last donation is the latest of all, so that card also decides whether A's labels are known.
+    gifts = [("A", "2023-01-01"), ("N", "2023-02-01"), ("A", "2023-03-01"), ("N", "2024-06-01")]
+    register = [{"donation_id": f"B{n}", "donor_id": who, "donation_date": day} for n, (who, day) in enumerate(gifts)]
+    masters = {
+        "first": {"A": "30"},
+        "late card": {"A": "30", "N": "40"},
+        "corrected card": {"A": "61", "N": "40"},
+        "removed card": {"A": "61"},
+    }
+    for week, ages in masters.items():
+        master = [{"donor_id": donor, "age": age} for donor, age in ages.items()]
+        folder = write_tables(tmp_path / week, donor_master=master, donation_register=register)
+        command = ["merge", folder, str(tmp_path / "store")]
+        if week == "corrected card":
+            with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="on purpose"):
+                patch.setattr(ObservationStore, "_apply", stop)
+                cli.main(command)
+        cli.main(command)
+        book = Workbook.read(spark, folder)
+        assert_same_rows(ObservationStore(spark, command[-1], book.donors).read(), book.observations())
