@@ -1,31 +1,53 @@
 """Command line: ``python -m donorkeep <job> ...``. Folders may be on any file system that Spark reaches."""
 
 import argparse
+import inspect
 from collections.abc import Callable, Sequence
+from datetime import date
+from fractions import Fraction
 
 from pyspark.sql import SparkSession
 
-from donorkeep.jobs import campaign, donor_split_run, full_run, live, portfolio, review, workbook_import
-from donorkeep.models.classifiers import DONOR_SPLIT_MODELS, LEADERBOARD_MODELS, resized
+from donorkeep.jobs import backtest, campaign, donor_split_run, full_run, live, portfolio, review, workbook_import
+from donorkeep.models.classifiers import DONOR_SPLIT_MODELS, LEADERBOARD_MODELS, RANDOM_FOREST, resized
 from donorkeep.plans import catalogue
 from donorkeep.session import start_session
+from donorkeep.settings import DEFAULT_SETTINGS, AgeGroups, LabelWindows, RunSettings
 from donorkeep.sources.files import write_csv
 from donorkeep.sources.tables import read_table
 
 
+def _add_settings(command: argparse.ArgumentParser) -> None:
+    add, windows, ages = command.add_argument, DEFAULT_SETTINGS.windows, DEFAULT_SETTINGS.age_groups
+    add("--retention-days", type=int, default=windows.retention_days, help="window of the return label")
+    add("--churn-days", type=int, default=windows.churn_days, help="window of the churn label")
+    add("--seed", type=int, default=DEFAULT_SETTINGS.seed, help="seed of splits, models and explanations")
+    add("--test-share", type=Fraction, default=DEFAULT_SETTINGS.test_share, help="such as 0.25 or 1/3")
+    add("--age-edges", type=float, nargs="+", default=ages.edges, help="rising edges of the age groups")
+    add("--age-names", nargs="+", default=ages.names, help="one name for each age group")
+    add("--reference-date", type=date.fromisoformat, help="day as of which donors are segmented; by default the last")
+
+
+def _settings(
+    retention_days: int, churn_days: int, age_edges: Sequence[float], age_names: Sequence[str], **others
+) -> RunSettings:
+    age_groups = AgeGroups(tuple(age_edges), tuple(age_names))
+    return RunSettings(LabelWindows(retention_days, churn_days), age_groups=age_groups, **others)
+
+
 def _import(spark: SparkSession, export_dir: str, input_dir: str) -> None:
     """Turn a workbook's sheets, saved as CSV files by a spreadsheet program, into an input folder."""
     print("Imported", ", ".join(workbook_import.run(spark, export_dir, input_dir)))
 
 
-def _run(spark: SparkSession, input_dir: str, output_dir: str, trees: int | None) -> None:
+def _run(spark: SparkSession, input_dir: str, output_dir: str, trees: int | None, **chosen) -> None:
     """From the raw sheets to trained and explained models and an outreach plan."""
-    full_run.run(spark, input_dir, output_dir, resized(LEADERBOARD_MODELS, trees))
+    full_run.run(spark, input_dir, output_dir, resized(LEADERBOARD_MODELS, trees), _settings(**chosen))
 
 
-def _train(spark: SparkSession, input_dir: str, output_dir: str, trees: int | None) -> None:
+def _train(spark: SparkSession, input_dir: str, output_dir: str, trees: int | None, **chosen) -> None:
     """The first half of 'run': stop once the models and leaderboards are saved."""
-    full_run.train(spark, input_dir, output_dir, resized(LEADERBOARD_MODELS, trees))
+    full_run.train(spark, input_dir, output_dir, resized(LEADERBOARD_MODELS, trees), _settings(**chosen))
 
 
 def _resume(spark: SparkSession, run_dir: str) -> None:
@@ -33,9 +55,14 @@ def _resume(spark: SparkSession, run_dir: str) -> None:
     full_run.finish(spark, run_dir)
 
 
-def _donor_split(spark: SparkSession, input_dir: str, output_dir: str, trees: int | None) -> None:
+def _donor_split(spark: SparkSession, input_dir: str, output_dir: str, trees: int | None, **chosen) -> None:
     """Train on compact features, test on unseen donors and list the ten most at risk."""
-    donor_split_run.run(spark, input_dir, output_dir, resized(DONOR_SPLIT_MODELS, trees))
+    donor_split_run.run(spark, input_dir, output_dir, resized(DONOR_SPLIT_MODELS, trees), _settings(**chosen))
+
+
+def _backtest(spark: SparkSession, input_dir: str, output_dir: str, trees: int | None) -> None:
+    """Retrain the return model at every year end, and report how it did in the year after."""
+    backtest.run(spark, input_dir, output_dir, *resized([RANDOM_FOREST], trees))
 
 
 def _portfolio(spark: SparkSession, input_dir: str, output_dir: str) -> None:
@@ -54,7 +81,7 @@ def _campaign(spark: SparkSession, input_dir: str, output_dir: str) -> None:
 
 
 def _merge(spark: SparkSession, input_dir: str, store_dir: str) -> None:
-    """Merge the input folder's register entries into the stored observation table."""
+    """Merge the input folder's donor master and register entries into the stored observation table."""
     live.observation_store(spark, input_dir, store_dir).merge(read_table(spark, input_dir, "donation_register"))
 
 
@@ -68,9 +95,12 @@ def _follow_scores(spark: SparkSession, inbox_dir: str, store_dir: str, every: s
     live.follow_scores(spark, inbox_dir, store_dir, every).awaitTermination()
 
 
-def _query(spark: SparkSession, name: str, input_dir: str, csv: str | None) -> None:
+def _query(spark: SparkSession, name: str, input_dir: str, csv: str | None, as_of: date | None) -> None:
     """Run one of the ready-made queries, and show its first rows or write them all."""
-    result = catalogue.queries()[name](spark, input_dir)
+    query = catalogue.queries()[name]
+    if as_of and "as_of" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{name} takes no reference date")
+    result = query(spark, input_dir, as_of=as_of) if as_of else query(spark, input_dir)
     if csv:
         write_csv(result, csv)
     else:
@@ -89,9 +119,11 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     add("import", _import, "export_dir", "input_dir")
-    for name, job in {"run": _run, "train": _train, "donor-split": _donor_split}.items():
+    for name, job in {"run": _run, "train": _train, "donor-split": _donor_split, "backtest": _backtest}.items():
         training = add(name, job, "input_dir", "output_dir")
         training.add_argument("--trees", type=int, help="trees per ensemble, instead of each model's full size")
+        if job is not _backtest:
+            _add_settings(training)
     add("resume", _resume, "run_dir")
     add("portfolio", _portfolio, "input_dir", "output_dir")
     add("review", _review, "input_dir", "output_dir")
@@ -106,6 +138,7 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(catalogue.queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("input_dir")
     query.add_argument("--csv", help="folder to write the result to")
+    query.add_argument("--as-of", type=date.fromisoformat, help="reference date, for the queries on segments")
     return parser
 
 

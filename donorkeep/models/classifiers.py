@@ -1,17 +1,15 @@
-"""The candidate classifiers. The boosted ones are settings of one learner, MLlib's gradient-boosted trees."""
+"""The candidate classifiers. The boosted ones are three settings of one learner."""
 
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
 
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 
+from donorkeep.models.boosting import Boosting
 from donorkeep.settings import SEED
 
-TreeLearner = RandomForestClassifier | GBTClassifier
-
-# Trees per ensemble for a first look at a whole leaderboard, which takes sixty fits.
-PREVIEW_TREES = 10
+TreeLearner = RandomForestClassifier | Boosting
 
 
 @dataclass(frozen=True)
@@ -26,6 +24,7 @@ class ModelSpec:
     trees: int | None = None
     settings: dict = field(default_factory=dict)
     balanced: bool = True
+    seed: int = SEED
 
     def class_weights(self, class_sizes: Counter) -> dict[int, float]:
         """The weight of a row of each class. Trees get few binary digits, so their sums are exact in any order."""
@@ -34,11 +33,11 @@ class ModelSpec:
         weights = {label: class_sizes.total() / (2 * rows) for label, rows in class_sizes.items()}
         return {label: weight - weight % 2**-16 for label, weight in weights.items()} if self.learner else weights
 
-    def tree_learner(self, seed: int = SEED) -> TreeLearner:
-        if self.learner is GBTClassifier:
-            return self.learner(**self.settings, maxIter=self.trees, seed=seed)
+    def tree_learner(self) -> TreeLearner:
+        if self.learner is Boosting:
+            return self.learner(**self.settings, rounds=self.trees, seed=self.seed)
         # Remembering each row's nodes saves sending the growing forest to every task at every level.
-        return self.learner(**self.settings, numTrees=self.trees, cacheNodeIds=True, seed=seed)
+        return self.learner(**self.settings, numTrees=self.trees, cacheNodeIds=True, seed=self.seed)
 
 
 LOGISTIC_REGRESSION = ModelSpec("logistic_regression")
@@ -50,18 +49,18 @@ RANDOM_FOREST = ModelSpec(
 )
 BOOSTED_SUBSAMPLED = ModelSpec(
     "boosted_subsampled",
-    GBTClassifier,
+    Boosting,
     trees=300,
-    settings={"maxDepth": 6, "stepSize": 0.05, "subsamplingRate": 0.9, "featureSubsetStrategy": "0.9"},
+    settings={"depth": 6, "row_share": 0.9, "column_share": 0.9},
     balanced=False,
 )
 BOOSTED_LEAF_LIMITED = ModelSpec(
     "boosted_leaf_limited",
-    GBTClassifier,
+    Boosting,
     trees=300,
-    settings={"maxDepth": 5, "stepSize": 0.05, "minInstancesPerNode": 20},
+    settings={"depth": 5, "min_leaf_rows": 20},
 )
-BOOSTED_BALANCED = ModelSpec("boosted_balanced", GBTClassifier, trees=300, settings={"maxDepth": 6, "stepSize": 0.05})
+BOOSTED_BALANCED = ModelSpec("boosted_balanced", Boosting, trees=300, settings={"depth": 6})
 
 # The order of a line-up breaks ties on its leaderboard.
 LEADERBOARD_MODELS = (LOGISTIC_REGRESSION, RANDOM_FOREST, BOOSTED_SUBSAMPLED, BOOSTED_LEAF_LIMITED, BOOSTED_BALANCED)
@@ -76,3 +75,7 @@ DONOR_SPLIT_MODELS = (
 def resized(specs: Iterable[ModelSpec], trees: int | None) -> tuple[ModelSpec, ...]:
     """The same line-up with that many trees in every ensemble; unchanged for ``None``."""
     return tuple(replace(spec, trees=trees) if trees and spec.trees else spec for spec in specs)
+
+
+def reseeded(specs: Iterable[ModelSpec], seed: int) -> tuple[ModelSpec, ...]:
+    return tuple(replace(spec, seed=seed) for spec in specs)

@@ -4,6 +4,7 @@ MLlib's stages would use approximate medians and the sample deviation, and need
 every fold. Here the figures are exact, and all folds share the same passes.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
@@ -11,21 +12,24 @@ from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from donorkeep.frames import listed, summarise, unpivoted
+from donorkeep.frames import listed, literal_frame, summarise, unpivoted
 from donorkeep.functions.literals import double_literal, nested_literal, text_list
-from donorkeep.operators.blocks import ranked
+from donorkeep.operators.blocks import ranked, running_totals
 from donorkeep.operators.observations import FeatureSet
-from donorkeep.operators.quantiles import approximate_quantiles, exact_quantiles, sketched_quantiles
+from donorkeep.operators.quantiles import approximate_quantiles, sketched_quantiles
 from donorkeep.parallel import run_together
 from donorkeep.settings import SEED
+from donorkeep.sources.schemas import DOUBLE, LONG, TEXT, record
 from donorkeep.sources.storage import materialize
 
 # A model holds every indicator column, so a text feature with more levels than this is a mistake in the input.
 MAX_INDICATORS = 100_000
 
 _SAMPLED_ROWS = 20_000
-_AROUND_THE_MEDIAN = (0.45, 0.55)
+_AROUND_THE_MEDIAN = (0.47, 0.53)
+_STATISTICS = record(feature=TEXT, null_count=LONG, fill_value=DOUBLE, mean_value=DOUBLE, scale_value=DOUBLE)
 
 
 def category_counts(rows: DataFrame, features: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
@@ -39,51 +43,62 @@ def numeric_statistics(rows: DataFrame, features: Sequence[str], groups: Sequenc
 
     A feature without values is left out, and a constant one gets the scale 1. The rows should be stored.
 
-    Only values near the median need to be told apart. So for many rows a sample suggests a range around it,
-    and all values beyond either end are counted as one. Should a median lie out there after all, every
-    distinct value is counted instead.
+    Counts and moments come from one wide aggregate. Only values near the median need to be told apart, so for many
+    rows a sample suggests a range around it. Should a median lie outside after all, every value is counted instead.
+    ``groups`` must be few, as one row per group and feature is collected.
     """
-    keys = [*groups, "place"]
-
-    def cells(frame: DataFrame) -> DataFrame:
-        return frame.selectExpr(*groups, f"posexplode(array({listed(f'double({x})' for x in features)})) as (place, x)")
-
-    def named(statistics: DataFrame) -> DataFrame:
-        return statistics.selectExpr(*groups, f"{text_list(features)}[place] as feature", f"* except ({listed(keys)})")
-
-    size = rows.count()
+    numbers = rows.selectExpr(*groups, *[f"double({name}) as {name}" for name in features])
+    size, found = rows.count(), None
     if size > 2 * _SAMPLED_ROWS:
-        sample = cells(rows.sample(fraction=_SAMPLED_ROWS / size, seed=SEED))
-        # One row per feature and group.
-        ranges = F.broadcast(summarise(sample, keys, f"{sketched_quantiles('x', _AROUND_THE_MEDIAN)} as middle"))
-        lumped = "case when x < middle[0] then double('-inf') when x > middle[1] then double('inf') else x end"
-        found = materialize(_statistics(cells(rows).join(ranges, keys, "left"), keys, lumped), "feature-statistics")
-        if found.where("not abs(fill_value) < double('inf')").isEmpty():
-            return named(found)
-    return named(_statistics(cells(rows), keys, "x"))
-
-
-def _statistics(cells: DataFrame, keys: list[str], counted_as: str) -> DataFrame:
-    """Deviations are summed around the median: filled rows add nothing there, and a large mean costs no digits."""
-    counts = summarise(cells, [*keys, f"{counted_as} as value"], "count(*) as count", "avg(x) as x", "var_pop(x) as v")
-    counts = materialize(counts, "feature-values")
-    medians = exact_quantiles(counts.where("value is not null"), keys, [0.5])
-    # One row per feature and group.
-    fills = F.broadcast(medians.selectExpr(*keys, "quantiles[0] as fill_value"))
-    return summarise(
-        counts.join(fills, keys),
-        [*keys, "fill_value"],
-        "sum(if(value is null, count, 0)) as null_count",
-        "min(value) < max(value) as varies",
-        "sum(count * (x - fill_value)) / sum(count) as shift",
-        "sum(count * (v + pow(x - fill_value, 2))) / sum(count) as square",
-    ).selectExpr(
-        *keys,
-        "null_count",
-        "fill_value",
-        "fill_value + if(varies, shift, 0) as mean_value",
-        "if(varies and square > shift * shift, sqrt(square - shift * shift), 1D) as scale_value",
+        sample = numbers.sample(fraction=_SAMPLED_ROWS / size, seed=SEED)
+        suggested = sample.selectExpr(*[sketched_quantiles(name, _AROUND_THE_MEDIAN) for name in features]).first()
+        found = _statistics(numbers, groups, {name: middle for name, middle in zip(features, suggested) if middle})
+    schema = StructType([*[rows.schema[name] for name in groups], *_STATISTICS])
+    return literal_frame(rows.sparkSession, found or _statistics(numbers, groups, {}), schema)
+
+
+def _statistics(numbers: DataFrame, groups: Sequence[str], middles: dict[str, list[float]]) -> list[tuple] | None:
+    """The rows of ``numeric_statistics``, or ``None`` if a feature's median is not within its range in ``middles``."""
+    features, keys = numbers.columns[len(groups) :], [*groups, "place"]
+    bounds = [(x, *map(double_literal, middles.get(x, (-math.inf, math.inf)))) for x in features]
+    measures = [f"struct(count({x}), count(if({x} < {low}, 1, null)), avg({x}), var_pop({x}))" for x, low, _ in bounds]
+    near = listed(f"if({x} >= {low} and {x} <= {high}, {x}, null)" for x, low, high in bounds)
+    cells = numbers.selectExpr(*groups, f"posexplode(array({near})) as (place, value)").where("value is not null")
+    wide, counts = run_together(
+        numbers.sparkSession,
+        [
+            summarise(numbers, groups, "count(*)", *measures).collect,
+            lambda: materialize(summarise(cells, [*keys, "value"], "count(*) as n"), "feature-values"),
+        ],
     )
+    moments = [
+        ((*row[: len(groups)], place), row[len(groups)], *own)
+        for row in wide
+        for place, own in enumerate(row[len(groups) + 1 :])
+        if own[0] > 0
+    ]
+    ranks = [(*key, (filled + side) // 2 - below) for key, _, filled, below, *_ in moments for side in (1, 2)]
+    schema = StructType([*[counts.schema[name] for name in keys], *record(wanted=LONG)])
+    # Two rows per feature and group.
+    wanted = F.broadcast(literal_frame(numbers.sparkSession, ranks, schema))
+    placed = running_totals(counts, keys, ["value"], {"up_to": "n"}).join(wanted, keys)
+    halves = defaultdict(list)
+    for *key, value in placed.where("wanted > up_to - n and wanted <= up_to").select(*keys, "value").collect():
+        halves[tuple(key)].append(value / 2)
+    if any(len(halves[key]) < 2 for key, *_ in moments):
+        return None
+    return [
+        (*key[:-1], features[key[-1]], size - filled, *_after_filling(sum(halves[key]), filled / size, mean, variance))
+        for key, size, filled, _, mean, variance in moments
+    ]
+
+
+def _after_filling(fill: float, share: float, mean: float, variance: float) -> tuple[float, float, float]:
+    """The fill, mean and scale of a column in which a ``share`` has the given moments and the rest is the fill."""
+    if variance == 0:
+        return fill, fill, 1.0
+    gap = mean - fill
+    return fill, fill + share * gap, math.sqrt(share * (variance + (1 - share) * gap * gap))
 
 
 def category_levels(counts: DataFrame) -> DataFrame:

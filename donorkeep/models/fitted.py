@@ -1,17 +1,20 @@
 """A fitted classifier together with its encoding: fitting, scoring, saving and loading."""
 
+import json
 from abc import ABC, abstractmethod
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorkeep.functions.literals import double_literal
 from donorkeep.models.arrays import LEAF, LinearModel, Tree, TreeEnsemble
+from donorkeep.models.boosting import Boosting, Problem, boost
 from donorkeep.models.classifiers import ModelSpec
 from donorkeep.models.encoding import Encoding
 from donorkeep.models.logistic import fit_logistic
@@ -29,21 +32,21 @@ class FittedModel(ABC):
 
     @staticmethod
     def fit(spec: ModelSpec, rows: DataFrame, encoding: Encoding, class_sizes: Counter) -> "FittedModel":
-        """Fit on labelled rows. Without any, as in a log too short for labels, the model answers 0.5."""
+        """Fit on rows of a ``label`` and encoded ``inputs``. Without any, as in a very short log, it answers 0.5."""
         if not class_sizes:
             return LogisticModel(spec.name, encoding, LinearModel(np.zeros(0), 0.0))
+        if spec.learner is Boosting:
+            return BoostedModel.fit_together([(spec, rows, encoding, class_sizes)])[0]
         weights = spec.class_weights(class_sizes)
         cases = " ".join(f"when {label} then {double_literal(weight)}" for label, weight in weights.items())
-        examples = rows.selectExpr(
-            "double(label) as label", f"case label {cases} end as weight", f"{encoding.values()} as inputs"
-        )
+        examples = rows.selectExpr("double(label) as label", f"case label {cases} end as weight", "inputs")
         if spec.learner is None:
             total_weight = sum(weights[label] * n for label, n in class_sizes.items())
             return LogisticModel(spec.name, encoding, fit_logistic(examples, len(encoding.names), total_weight))
         learner = spec.tree_learner().setWeightCol("weight").setFeaturesCol("_features")
         learner.setProbabilityCol("_probabilities").setRawPredictionCol("_margins").setPredictionCol("_class")
         vectors = examples.select(F.col("label").alias("label", metadata=_BINARY_LABEL), "weight", _vector("inputs"))
-        return TreeModel(spec.name, encoding, learner.fit(vectors))
+        return ForestModel(spec.name, encoding, learner.fit(vectors))
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "FittedModel":
@@ -51,12 +54,14 @@ class FittedModel(ABC):
         name, encoding = saved["name"], Encoding.from_document(saved["encoding"])
         if "coefficients" in saved:
             return LogisticModel(name, encoding, LinearModel(np.array(saved["coefficients"]), saved["intercept"]))
-        kind = GBTClassificationModel if saved["boosted"] else RandomForestClassificationModel
-        return TreeModel(name, encoding, kind.load(storage.required(spark, f"{path}/trees")), saved_at=path)
+        trees = storage.required(spark, f"{path}/trees")
+        if saved["boosted"]:
+            return BoostedModel.from_nodes(name, encoding, storage.read_document(spark, f"{trees}/nodes.json"))
+        return ForestModel(name, encoding, RandomForestClassificationModel.load(trees), saved_at=path)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model with its encoding to a folder, replacing an earlier copy."""
-        saved = {"name": self.name, "encoding": self.encoding.to_document()} | self._save_parameters(path)
+        saved = {"name": self.name, "encoding": self.encoding.to_document()} | self._save_parameters(spark, path)
         storage.write_document(spark, f"{path}/model.json", saved)
 
     def scorer(self, spark: SparkSession) -> Scorer:
@@ -68,7 +73,7 @@ class FittedModel(ABC):
         """Add the probability of class 1."""
 
     @abstractmethod
-    def _save_parameters(self, path: str) -> dict:
+    def _save_parameters(self, spark: SparkSession, path: str) -> dict:
         """Write what is large to the folder, and return the rest."""
 
     @abstractmethod
@@ -86,51 +91,77 @@ class LogisticModel(FittedModel):
     def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
         return rows.selectExpr("*", f"1 / (1 + exp(-({self.log_odds()}))) as {name}")
 
-    def _save_parameters(self, path: str) -> dict:
+    def _save_parameters(self, spark: SparkSession, path: str) -> dict:
         return {"coefficients": self.linear.coefficients.tolist(), "intercept": self.linear.intercept}
 
     def _as_arrays(self, spark: SparkSession) -> ArrayModel:
         return self.linear
 
 
+class TreeModel(FittedModel, ABC):
+    """A model made of trees, which has exact Shapley values."""
+
+
 @dataclass
-class TreeModel(FittedModel):
-    ensemble: RandomForestClassificationModel | GBTClassificationModel
-    saved_at: str | None = None
+class BoostedModel(TreeModel):
+    ensemble: TreeEnsemble
+
+    @classmethod
+    def fit_together(cls, fits: Sequence[tuple[ModelSpec, DataFrame, Encoding, Counter]]) -> list["BoostedModel"]:
+        """Several calls of ``fit`` in the passes of one. Each needs at least one row."""
+        problems = [
+            Problem(spec.tree_learner(), rows, sizes, spec.class_weights(sizes)) for spec, rows, _, sizes in fits
+        ]
+        return [cls(spec.name, encoding, trees) for (spec, _, encoding, _), trees in zip(fits, boost(problems))]
+
+    @classmethod
+    def from_nodes(cls, name: str, encoding: Encoding, trees: list[dict]) -> "BoostedModel":
+        arrays = [Tree(**{field: np.array(values) for field, values in tree.items()}) for tree in trees]
+        return cls(name, encoding, TreeEnsemble(arrays, boosted=True))
 
-    @property
-    def boosted(self) -> bool:
-        return isinstance(self.ensemble, GBTClassificationModel)
+    def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
+        return rows.withColumn(name, self.scorer(rows.sparkSession).probability(rows.sparkSession))
+
+    def _save_parameters(self, spark: SparkSession, path: str) -> dict:
+        trees = [{field: values.tolist() for field, values in asdict(tree).items()} for tree in self.ensemble.trees]
+        storage.write_bytes(spark, f"{path}/trees/nodes.json", json.dumps(trees).encode())
+        return {"boosted": True}
+
+    def _as_arrays(self, spark: SparkSession) -> ArrayModel:
+        check_model_size(sum(len(tree.feature) for tree in self.ensemble.trees))
+        return self.ensemble
+
+
+@dataclass
+class ForestModel(TreeModel):
+    ensemble: RandomForestClassificationModel
+    saved_at: str | None = None
 
     def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
         scored = self.ensemble.transform(rows.select("*", _vector(self.encoding.values())))
         return scored.withColumn(name, vector_to_array(F.col("_probabilities"))[1]).selectExpr(*rows.columns, name)
 
-    def _save_parameters(self, path: str) -> dict:
+    def _save_parameters(self, spark: SparkSession, path: str) -> dict:
         self.ensemble.write().overwrite().save(f"{path}/trees")
         self.saved_at = path
-        return {"boosted": self.boosted}
+        return {"boosted": False}
 
     def _as_arrays(self, spark: SparkSession) -> ArrayModel:
         """MLlib shows a tree's nodes only in its saved form, so an unsaved model is saved to scratch space."""
         check_model_size(self.ensemble.totalNumNodes)
         if self.saved_at is None:
             self.save(spark, storage.scratch_folder(spark, "model"))
-        return _ensemble(spark.read.parquet(f"{self.saved_at}/trees/data"), self.ensemble.treeWeights, self.boosted)
+        return _forest(spark.read.parquet(f"{self.saved_at}/trees/data"))
 
 
 def _vector(values: str) -> Column:
     return array_to_vector(F.expr(values)).alias("_features")
 
 
-def _ensemble(saved_nodes: DataFrame, tree_weights: list[float], boosted: bool) -> TreeEnsemble:
-    """Read MLlib's node table.
-
-    A forest's node statistics are the weights of the two classes. A boosted tree's start with the total
-    weight, and MLlib's margin is half the log-odds.
-    """
-    cover = "impurityStats[0]" if boosted else "impurityStats[0] + impurityStats[1]"
-    value = "2 * prediction" if boosted else f"coalesce(try_divide(impurityStats[1], {cover}), 0.5D)"
+def _forest(saved_nodes: DataFrame) -> TreeEnsemble:
+    """Read MLlib's node table, in which a node's statistics are the weights of the two classes."""
+    cover = "impurityStats[0] + impurityStats[1]"
+    value = f"coalesce(try_divide(impurityStats[1], {cover}), 0.5D)"
     table = (
         saved_nodes.select("treeID", "nodeData.*")
         .selectExpr(
@@ -148,8 +179,7 @@ def _ensemble(saved_nodes: DataFrame, tree_weights: list[float], boosted: bool)
         .toArrow()
         .sort_by([("tree", "ascending"), ("id", "ascending")])
     )
-    arrays = {name: table[name].to_numpy() for name in table.column_names}
-    arrays["value"] = arrays["value"] * np.array(tree_weights)[arrays.pop("tree")]
+    arrays = {name: table[name].to_numpy() for name in table.column_names if name != "tree"}
     roots = np.flatnonzero(arrays.pop("id") == 0)[1:]
     per_tree = zip(*[np.split(array, roots) for array in arrays.values()])
-    return TreeEnsemble([Tree(**dict(zip(arrays, fields))) for fields in per_tree], boosted)
+    return TreeEnsemble([Tree(**dict(zip(arrays, fields))) for fields in per_tree])

@@ -1,62 +1,82 @@
-"""Penalised logistic regression in as few passes over the data as MLlib allows.
+"""Penalised logistic regression in few passes over the data.
 
 The objective is the weighted sum of log losses plus half the squared coefficients. Donation counts are so
-strongly correlated that L-BFGS needs hundreds of passes for it, and Newton's method fewer than twenty.
+strongly correlated that L-BFGS needs hundreds of passes for it, and Newton's method about ten.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from donorkeep.functions.literals import double_literal
+from donorkeep.frames import summarise
 from donorkeep.models.arrays import LinearModel
+from donorkeep.models.scoring import as_batch
+from donorkeep.shipping import ship_package
+from donorkeep.sources.storage import checkpoint
 
 MAX_ITERATIONS = 2000
 
 _NEWTON_STEPS = 40
 # A Newton step costs the square of the number of inputs per row.
 _NEWTON_INPUTS = 500
-_INTERCEPT_INPUT = 1e4
-_BALLAST = 1e8
+# Newton's method doubles the right digits with each step, so one that gains this little is the last one needed.
+_NEGLIGIBLE_GAIN = 1e-9
 
 
 def fit_logistic(examples: DataFrame, width: int, total_weight: float) -> LinearModel:
     """Fit on rows of ``label``, ``weight`` and a list of ``width`` ``inputs``."""
-    solved = _by_newton(examples, width, total_weight) if width <= _NEWTON_INPUTS else None
+    solved = _by_newton(examples, width) if width <= _NEWTON_INPUTS else None
     return solved or _by_lbfgs(examples, total_weight)
 
 
-def _vectors(examples: DataFrame) -> DataFrame:
-    return examples.select("label", "weight", array_to_vector(F.col("inputs")).alias("features"))
+def _as_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch as one matrix, so that later passes need not convert its rows again."""
+    for rows in batches:
+        matrix = np.vstack([rows["label"], rows["weight"], as_batch(rows["inputs"]), np.ones(len(rows))])
+        yield pa.record_batch({"block": [matrix.tobytes()]})
 
 
-def _by_newton(examples: DataFrame, width: int, total_weight: float) -> LinearModel | None:
-    """Iteratively reweighted least squares; ``None`` if that does not converge.
+def _expansion(blocks: DataFrame, terms: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The objective, its gradient and its Hessian over all rows. The last of the ``terms`` is the intercept."""
 
-    MLlib multiplies the penalty by the sum of the working weights, which changes from step to step. A ballast
-    row of zeros, which says nothing about any coefficient, outweighs the rest and so pins that sum. To keep
-    the intercept out of that row, it becomes an input so large that its penalty vanishes.
-    """
-    ballast = _BALLAST * total_weight
-    rows = examples.selectExpr("label", "weight", f"array_append(inputs, {_INTERCEPT_INPUT}D) as inputs").union(
-        examples.sparkSession.sql(f"select 0.5D, {double_literal(ballast)}, array_repeat(0D, {width + 1})")
-    )
-    # At a probability of one half, a row's working weight is a quarter of its weight.
-    solver = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", fitIntercept=False, regParam=4 / ballast, maxIter=_NEWTON_STEPS
-    )
-    cached = _vectors(rows).persist()
-    try:
-        fitted = solver.fit(cached)
-    finally:
-        cached.unpersist()
-    solution = fitted.coefficients.toArray()
-    if fitted.summary.numIterations >= _NEWTON_STEPS or not np.isfinite(solution).all():
-        return None
-    return LinearModel(solution[:-1], float(solution[-1] * _INTERCEPT_INPUT))
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(1 + len(terms) + len(terms) ** 2)
+        for block in (block for batch in batches for block in batch["block"]):
+            (labels, weights), design = np.split(np.frombuffer(block.as_buffer()).reshape(len(terms) + 2, -1), [2])
+            margins = terms @ design
+            chances = (1 + np.tanh(margins / 2)) / 2
+            loss = weights @ (np.logaddexp(0, margins) - labels * margins)
+            hessian = design * (weights * chances * (1 - chances)) @ design.T
+            sums += np.concatenate([[loss], design @ (weights * (chances - labels)), hessian.ravel()])
+        yield pa.record_batch({"cell": np.arange(len(sums)), "part": sums})
+
+    cells = summarise(blocks.mapInArrow(expand, "cell long, part double"), ["cell"], "sum(part) as total")
+    (loss,), gradient, hessian = np.split(cells.toArrow().sort_by("cell")["total"].to_numpy(), [1, 1 + len(terms)])
+    penalised = np.append(np.ones(len(terms) - 1), 0)
+    hessian = hessian.reshape(len(terms), -1) + np.diag(penalised)
+    return loss + penalised @ terms**2 / 2, gradient + penalised * terms, hessian
+
+
+def _by_newton(examples: DataFrame, width: int) -> LinearModel | None:
+    """Newton steps, halved where they overshoot; ``None`` unless the gradient comes to vanish."""
+    ship_package(examples.sparkSession)
+    blocks = checkpoint(examples.select("label", "weight", "inputs").mapInArrow(_as_blocks, "block binary"))
+    terms, step, lowest = np.zeros(width + 1), np.zeros(width + 1), np.inf
+    for _ in range(_NEWTON_STEPS):
+        objective, gradient, hessian = _expansion(blocks, terms - step)
+        if not objective < lowest:
+            step = step / 2
+            continue
+        terms, lowest = terms - step, objective
+        step = np.linalg.lstsq(hessian, gradient)[0]
+        if gradient @ step <= _NEGLIGIBLE_GAIN * (1 + objective):
+            return LinearModel((terms - step)[:-1], float((terms - step)[-1]))
+    return None
 
 
 def _by_lbfgs(examples: DataFrame, total_weight: float) -> LinearModel:
@@ -69,5 +89,5 @@ def _by_lbfgs(examples: DataFrame, total_weight: float) -> LinearModel:
         maxIter=MAX_ITERATIONS,
         tol=1e-9,
     )
-    fitted = solver.fit(_vectors(examples))
+    fitted = solver.fit(examples.select("label", "weight", array_to_vector(F.col("inputs")).alias("features")))
     return LinearModel(fitted.coefficients.toArray(), fitted.intercept)

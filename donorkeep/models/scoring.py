@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorkeep.models.arrays import LinearModel, TreeEnsemble
-from donorkeep.operators.splits import lottery_number
 from donorkeep.shipping import ship_package
 
 ArrayModel = TreeEnsemble | LinearModel
@@ -22,10 +21,12 @@ MAX_MODEL_NODES = 20_000_000
 # Enough cases to hide the cost of a NumPy call, and few enough for a feature's values to stay in the cache.
 CASES_PER_CALL = 30_000
 
-_LARGEST_DECK_ROWS = 30_000
+LARGEST_DECK_ROWS = 30_000
+
 _SMALLEST_DECK_ROWS = 500
 _FEW_DECKS = 8
 _DECKS_PER_TASK = 64
+_TASKS_PER_CORE = 2
 
 
 @dataclass(frozen=True)
@@ -69,27 +70,28 @@ def as_lists(batch: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(cases + 1, dtype=np.int32) * features, batch.T.ravel())
 
 
-def map_shuffled_decks(
-    rows: DataFrame,
+def deck_count(size: int, deals: int = 1) -> int:
+    """Into how many decks each of several deals of that many rows is cut."""
+    few = min(math.ceil(_FEW_DECKS / deals), size // _SMALLEST_DECK_ROWS)
+    return max(1, few, math.ceil(size / LARGEST_DECK_ROWS))
+
+
+def map_decks(
+    dealt: DataFrame,
+    decks: int,
     key: str,
     work: Callable[[pa.Table, np.random.Generator], pa.Table],
     schema: str,
     seed: int,
 ) -> DataFrame:
-    """Shuffle all rows, deal them into decks of bounded size and run ``work`` on each deck.
+    """Run ``work`` on the rows of each ``deck``, a number below ``decks``.
 
-    A deck is a uniform random sample of the whole table, in random order, so a row's neighbours in its deck
-    are equally likely to be any other rows. The decks and their random numbers depend only on the keys and
-    the seed. ``rows`` is read twice.
+    A deck comes in the order of its keys, with random numbers that depend only on its number and the seed.
     """
-    size = rows.count()
-    decks = max(1, min(_FEW_DECKS, size // _SMALLEST_DECK_ROWS), math.ceil(size / _LARGEST_DECK_ROWS))
-    tasks = min(decks, max(rows.sparkSession.sparkContext.defaultParallelism, decks // _DECKS_PER_TASK))
+    cores = dealt.sparkSession.sparkContext.defaultParallelism
+    tasks = min(decks, max(_TASKS_PER_CORE * cores, decks // _DECKS_PER_TASK))
 
     def run(number: tuple[pa.Scalar, ...], deck: pa.Table) -> pa.Table:
-        shuffled = deck.sort_by([("_lot", "ascending"), (key, "ascending")])
-        return work(shuffled, np.random.default_rng([seed, number[0].as_py()]))
+        return work(deck.sort_by(key), np.random.default_rng([seed, number[0].as_py()]))
 
-    lot = lottery_number(key, "decks", seed)
-    dealt = rows.selectExpr("*", f"{lot} as _lot", f"int(pmod({lot}, {decks})) as _deck")
-    return dealt.repartitionById(tasks, "_deck").groupBy("_deck").applyInArrow(run, schema)
+    return dealt.repartitionById(tasks, "deck").groupBy("deck").applyInArrow(run, schema)

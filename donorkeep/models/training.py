@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame
 
 from donorkeep.frames import literal_frame, stacked, summarise
 from donorkeep.functions.numbers import predicted_class
+from donorkeep.models.boosting import Boosting
 from donorkeep.models.classifiers import LOGISTIC_REGRESSION, ModelSpec
 from donorkeep.models.encoding import fit_encodings
-from donorkeep.models.fitted import FittedModel
+from donorkeep.models.fitted import BoostedModel, FittedModel
 from donorkeep.operators import metrics, splits
 from donorkeep.operators.model_reports import TEST_METRICS, evaluation_documents
 from donorkeep.operators.observations import ALL_FEATURES, COMPACT_FEATURES, FeatureSet, model_matrix
 from donorkeep.operators.splits import FOLDS, TEST, TRAIN
 from donorkeep.parallel import run_together
-from donorkeep.settings import TARGETS
+from donorkeep.settings import DEFAULT_SETTINGS, TARGETS, RunSettings
 from donorkeep.sources.schemas import DOUBLE, INT, LONG, TEXT, record
 from donorkeep.sources.storage import checkpoint, materialize, scratch_folder
 
@@ -28,20 +29,30 @@ FOLD_NUMBERS = tuple(range(1, FOLDS + 1))
 
 _CASES = record(target_name=TEXT, model_name=TEXT, split_name=TEXT, fold_no=INT, label=INT, probability=DOUBLE)
 
+FIT_PARTITION_ROWS_SETTING = "spark.donorkeep.fitPartitionRows"
+
 _SMALL_PARTITION_ROWS = 6_000
-_LARGE_PARTITION_ROWS = 500_000
 _FEW_PARTITIONS = 8
 
 
-def row_level_split(observed: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
+def row_level_split(
+    observed: DataFrame, targets: Sequence[str] = TARGETS, settings: RunSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The model matrix of stored observations, with a stratified holdout and folds."""
-    return splits.stratified_split(model_matrix(observed, targets=targets))
+    return splits.stratified_split(model_matrix(observed, targets=targets), settings.test_share, seed=settings.seed)
 
 
-def donor_level_split(compact_observed: DataFrame) -> DataFrame:
+def donor_level_split(
+    compact_observed: DataFrame, targets: Sequence[str] = TARGETS, settings: RunSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The model matrix of stored compact observations, with whole donors held out and no folds."""
-    matrix = model_matrix(compact_observed, COMPACT_FEATURES, keys=("donation_id", "donor_id"))
-    return splits.donor_split(matrix).selectExpr("*", "int(null) as fold_no")
+    matrix = model_matrix(compact_observed, COMPACT_FEATURES, targets, keys=("donation_id", "donor_id"))
+    return splits.donor_split(matrix, settings.test_share, settings.seed).selectExpr("*", "int(null) as fold_no")
+
+
+def unsplit(matrix: DataFrame) -> DataFrame:
+    """A model matrix whose rows are all for training."""
+    return matrix.selectExpr("*", f"'{TRAIN}' as split_name", "int(null) as fold_no")
 
 
 @dataclass(frozen=True)
@@ -88,31 +99,48 @@ class Trainer:
         """Lay out a target's rows by their ids alone. MLlib draws per partition, so this makes fits repeatable."""
         rows = self.class_sizes(trial).total()
         few = min(math.ceil(rows / _SMALL_PARTITION_ROWS), _FEW_PARTITIONS)
-        partitions = max(1, few, math.ceil(rows / _LARGE_PARTITION_ROWS))
+        partitions = max(1, few, math.ceil(rows / int(self.spark.conf.get(FIT_PARTITION_ROWS_SETTING, "25000"))))
         own = train.where(trial.learns_from())
         return checkpoint(own.repartition(partitions, "donation_id").sortWithinPartitions("donation_id"))
 
-    def fit(self, trial: Trial, spec: ModelSpec) -> FittedModel:
+    def _encoded(self, trial: Trial) -> DataFrame:
         rows = self._train_rows[trial.target].where(trial.learns_from())
-        return FittedModel.fit(spec, rows, self._encodings[trial], self.class_sizes(trial))
+        return rows.selectExpr("label", f"{self._encodings[trial].values()} as inputs")
+
+    def fit(self, trial: Trial, spec: ModelSpec) -> FittedModel:
+        return FittedModel.fit(spec, self._encoded(trial), self._encodings[trial], self.class_sizes(trial))
 
     def run(self, specs: Sequence[ModelSpec]) -> tuple[dict[tuple[str, str], FittedModel], DataFrame]:
-        """Fit every model in every trial, several at a time.
+        """Fit every model in every trial, several at a time. A trial's rows are encoded once for all its models.
 
         Returns the models fitted on all train rows, by target and name, and every trial's predictions for
         its held-out rows. These are written as they come, so a fold's model is let go at once.
         """
         folder = scratch_folder(self.spark, "predictions")
+        stored = run_together(self.spark, [partial(checkpoint, self._encoded(trial)) for trial in self.trials])
+        encoded = dict(zip(self.trials, stored))
+        models = {}
+
+        def arguments(trial: Trial, spec: ModelSpec) -> tuple:
+            return spec, encoded[trial], self._encodings[trial], self.class_sizes(trial)
+
+        def predict(trial: Trial, model: FittedModel) -> None:
+            cases = model.score(self.split.where(trial.judged_on())).selectExpr("*", f"'{model.name}' as model_name")
+            cases.selectExpr(*_CASES.names).write.parquet(f"{folder}/{trial.target}-{trial.fold}-{model.name}")
+            if trial.fold is None:
+                models[trial.target, model.name] = model
 
-        def fit_and_predict(number: int, trial: Trial, spec: ModelSpec) -> FittedModel | None:
-            model = self.fit(trial, spec)
-            cases = model.score(self.split.where(trial.judged_on())).selectExpr("*", f"'{spec.name}' as model_name")
-            cases.selectExpr(*_CASES.names).write.parquet(f"{folder}/{number}")
-            return model if trial.fold is None else None
+        def fit_alone(trial: Trial, spec: ModelSpec) -> None:
+            predict(trial, FittedModel.fit(*arguments(trial, spec)))
 
         work = list(product(self.trials, specs))
-        fitted = run_together(self.spark, [partial(fit_and_predict, number, *pair) for number, pair in enumerate(work)])
-        models = {(trial.target, spec.name): model for (trial, spec), model in zip(work, fitted) if model}
+        boosted = [(trial, spec) for trial, spec in work if spec.learner is Boosting and self.class_sizes(trial)]
+
+        def boost_together() -> None:
+            fitted = BoostedModel.fit_together([arguments(*pair) for pair in boosted]) if boosted else []
+            run_together(self.spark, [partial(predict, trial, model) for (trial, _), model in zip(boosted, fitted)])
+
+        run_together(self.spark, [boost_together, *[partial(fit_alone, *pair) for pair in work if pair not in boosted]])
         return models, self.spark.read.schema(_CASES).parquet(folder, recursiveFileLookup=True)
 
 
@@ -132,7 +160,7 @@ def train_and_predict(observed: DataFrame, target: str, spec: ModelSpec) -> Data
 def logistic_coefficients(observed: DataFrame, target: str) -> DataFrame:
     """The terms of the balanced logistic model fitted on all labelled rows; none unless both classes occur."""
     matrix, trial = model_matrix(observed, targets=[target]), Trial(target)
-    trainer = Trainer(matrix.selectExpr("*", f"'{TRAIN}' as split_name", "int(null) as fold_no"), ALL_FEATURES, [trial])
+    trainer = Trainer(unsplit(matrix), ALL_FEATURES, [trial])
     sizes, terms = trainer.class_sizes(trial), []
     if len(sizes) == 2:
         model = trainer.fit(trial, LOGISTIC_REGRESSION)
@@ -189,16 +217,20 @@ class Leaderboard:
 
 
 def train_leaderboard(
-    split: DataFrame, features: FeatureSet, specs: Sequence[ModelSpec], folds: Sequence[int] = FOLD_NUMBERS
+    split: DataFrame,
+    features: FeatureSet,
+    specs: Sequence[ModelSpec],
+    folds: Sequence[int] = FOLD_NUMBERS,
+    targets: Sequence[str] = TARGETS,
 ) -> Leaderboard:
-    """Fit, cross-validate and test every model for both targets, and rank them by test ROC-AUC."""
-    trainer = Trainer(split, features, [Trial(target, fold) for fold in (None, *folds) for target in TARGETS])
+    """Fit, cross-validate and test every model for every target, and rank them by test ROC-AUC."""
+    trainer = Trainer(split, features, [Trial(target, fold) for fold in (None, *folds) for target in targets])
     models, cases = trainer.run(specs)
     line_up = literal_frame(
         split.sparkSession,
         [
             (target, spec.name, place, trainer.class_sizes(Trial(target)).total())
-            for target in TARGETS
+            for target in targets
             for place, spec in enumerate(specs)
         ],
         record(target_name=TEXT, model_name=TEXT, place=INT, train_rows=LONG),

@@ -13,17 +13,16 @@ consecutive donations of one day:
 from pyspark.sql import DataFrame
 
 from donorkeep.frames import listed, summarise
+from donorkeep.functions.literals import text_list
 from donorkeep.functions.windows import BEFORE, SO_FAR
 from donorkeep.operators.blocks import shuffle_partitions
 from donorkeep.operators.cleaning import dated
 from donorkeep.operators.skew import BusyDonors
+from donorkeep.settings import AgeGroups
 
 DAYS_PER_YEAR = 365.25
 TRAILING_DAYS = {"donations_last_3_months": 90, "donations_last_6_months": 180, "donations_last_12_months": 365}
 
-# Age groups with their upper ends, which they include. The first starts at 0.
-AGE_GROUPS = {"18-25": 25, "26-35": 35, "36-45": 45, "46-60": 60, "60+": 120}
-
 # The running totals, and what one donation adds to each.
 _AMOUNTS = {
     "donations": "1L",
@@ -41,9 +40,9 @@ _ANCHOR = (
 )
 
 
-def age_group(age: str) -> str:
-    groups = " ".join(f"when {age} <= {upper_end} then '{name}'" for name, upper_end in AGE_GROUPS.items())
-    return f"case when {age} < 0 then null {groups} end"
+def age_group(age: str, groups: AgeGroups = AgeGroups()) -> str:
+    places = " ".join(f"when {age} <= {edge} then {place}" for place, edge in enumerate(groups.edges[1:]))
+    return f"{text_list(groups.names)}[case when {age} < {groups.edges[0]} then null {places} end]"
 
 
 def donation_history(donations: DataFrame, donors: DataFrame, busy: BusyDonors) -> DataFrame:

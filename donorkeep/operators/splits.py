@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame
 from donorkeep.frames import summarise
 from donorkeep.functions.literals import nested_literal
 from donorkeep.operators.blocks import hash_block
-from donorkeep.settings import SEED
+from donorkeep.settings import SEED, TEST_SHARE
 
 TRAIN, TEST = "train", "test"
-TEST_SHARE = Fraction(1, 5)
 FOLDS = 5
 
 

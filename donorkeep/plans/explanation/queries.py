@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from donorkeep.frames import stacked
 from donorkeep.functions.numbers import predicted_class
-from donorkeep.jobs import explanation, reports
+from donorkeep.jobs import donor_split_run, explanation, reports
 from donorkeep.models import classifiers, permutation, shapley, training
-from donorkeep.models.classifiers import PREVIEW_TREES
 from donorkeep.models.scoring import Scorer
 from donorkeep.models.stored_forests import load_forests
-from donorkeep.operators.observations import ALL_FEATURES, model_matrix
+from donorkeep.operators.observations import ALL_FEATURES, compact, model_matrix
 from donorkeep.parallel import run_together
 from donorkeep.settings import CHURNED, RETAINED, TARGETS
 from donorkeep.sources.storage import materialize, output_folder
@@ -85,11 +84,10 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return permutation.permutation_importance(matrix, "donation_id", _forests(spark, data_dir)[RETAINED])
 
 
-def explain_best_trained_models(spark: SparkSession, data_dir: str, trees: int | None = PREVIEW_TREES) -> DataFrame:
-    """Train the five models per target, and rank the best one's encoded features both ways on its test rows.
+def explain_best_trained_models(spark: SparkSession, data_dir: str, trees: int | None = None) -> DataFrame:
+    """Train the five models per target, and rank the best one's encoded features both ways on all test rows.
 
-    The best model is chosen on the test rows, so no cross-validation is run. The ensembles are small
-    unless ``trees`` is ``None``, which gives them their full size.
+    The best model is chosen on the test rows, so no cross-validation is run.
     """
     split = training.row_level_split(Workbook.read(spark, data_dir).stored_observations())
     specs = classifiers.resized(classifiers.LEADERBOARD_MODELS, trees)
@@ -104,3 +102,17 @@ def explain_best_trained_models(spark: SparkSession, data_dir: str, trees: int |
         return both.selectExpr(f"'{target}' as target_name", f"'{model.name}' as model_name", "*")
 
     return stacked(run_together(spark, [partial(explain, target) for target in TARGETS]))
+
+
+def donor_split_shapley_values(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int | None = None
+) -> DataFrame:
+    """The best leakage-free churn model's score for every labelled donation, and its reasons for every held-out one."""
+    split = training.donor_level_split(compact(Workbook.read(spark, data_dir).stored_observations()), [CHURNED])
+    specs = classifiers.resized(classifiers.DONOR_SPLIT_MODELS, trees)
+    model = donor_split_run.train_models(split, specs, [CHURNED]).best(CHURNED)
+    explained = donor_split_run.publish_churn_factors(model, split, output_folder(spark, output_dir))
+    scored = model.score(split, "churn_probability").selectExpr(
+        "donation_id", "donor_id", "label", "split_name", f"'{model.name}' as model_name", "churn_probability"
+    )
+    return scored.join(explained.drop("output"), "donation_id", "left")

@@ -1,16 +1,24 @@
-"""The end-to-end jobs as queries.
+"""The end-to-end jobs as queries. Ensembles have their full size unless ``trees`` is given."""
 
-The two that train a whole leaderboard use small ensembles unless ``trees`` is ``None``. The jobs themselves
-and the command line default to the full size.
-"""
+from datetime import date
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from donorkeep.jobs import campaign, full_run, portfolio, review
+from donorkeep.jobs import backtest, campaign, full_run, portfolio, review
 from donorkeep.jobs import donor_split_run as donor_split_job
-from donorkeep.models.classifiers import DONOR_SPLIT_MODELS, LEADERBOARD_MODELS, PREVIEW_TREES, resized
+from donorkeep.models.classifiers import DONOR_SPLIT_MODELS, LEADERBOARD_MODELS, RANDOM_FOREST, resized
+from donorkeep.settings import TARGETS, AgeGroups, LabelWindows, RunSettings
 from donorkeep.sources.storage import output_folder
 
+MID_YEAR_REVIEW = RunSettings(
+    windows=LabelWindows(retention_days=120, churn_days=270),
+    seed=7,
+    test_share=Fraction(1, 4),
+    age_groups=AgeGroups(edges=(0, 30, 50, 120), names=("18-30", "31-50", "51+")),
+    reference_date=date(2025, 6, 30),
+)
+
 _SNAPSHOT = (
     "donor_id",
     "donation_id",
@@ -25,7 +33,7 @@ _DECISION = ("model_name", "retention_probability", "risk_category", "recommende
 
 
 def full_retention_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int | None = PREVIEW_TREES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int | None = None
 ) -> DataFrame:
     """From the raw sheets to segments, trained and explained models, and an outreach plan for every donor."""
     plan = full_run.run(spark, data_dir, output_folder(spark, output_dir), resized(LEADERBOARD_MODELS, trees))
@@ -33,7 +41,7 @@ def full_retention_run(
 
 
 def resume_after_training(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int | None = PREVIEW_TREES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int | None = None
 ) -> DataFrame:
     """Stop a full run once its models are saved, then finish it from its folder alone."""
     folder = output_folder(spark, output_dir)
@@ -41,6 +49,30 @@ def resume_after_training(
     return full_run.finish(spark, folder).select(*_SNAPSHOT, *_DECISION)
 
 
+def configured_retention_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trees: int | None = None,
+    settings: RunSettings = MID_YEAR_REVIEW,
+) -> DataFrame:
+    """A full run under chosen settings, reported per observation with its labels, splits, segment and score."""
+    folder = output_folder(spark, output_dir)
+    segmented = full_run.train(spark, data_dir, folder, resized(LEADERBOARD_MODELS, trees), settings)
+    full_run.finish(spark, folder)
+    placement = ("retention_split", "churn_split", "segment")
+    return full_run.scored_observations(spark, folder, segmented).select(
+        "donation_id", "donor_id", "age_group", *TARGETS, *placement, "model_name", "retention_probability"
+    )
+
+
+def retention_backtest_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int | None = None
+) -> DataFrame:
+    """Every labelled donation, predicted by a forest that knew only what was known at the year end before it."""
+    return backtest.run(spark, data_dir, output_folder(spark, output_dir), *resized([RANDOM_FOREST], trees))
+
+
 def donor_split_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int | None = None
 ) -> DataFrame:

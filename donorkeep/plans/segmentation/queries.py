@@ -10,10 +10,10 @@ from donorkeep.workbook import Workbook
 YEAR_END = date(2025, 12, 31)
 
 
-def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every donor's metrics, quartile scores and segment as of the end of the log."""
+def rfm_segments(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """Every donor's metrics, quartile scores and segment, by default as of the end of the log."""
     book = Workbook.read(spark, data_dir)
-    return segments.with_demographics(book.segments(), book.donors)
+    return segments.with_demographics(book.segments(as_of), book.donors)
 
 
 def rfm_recent_first_as_of(spark: SparkSession, data_dir: str, as_of: date = YEAR_END) -> DataFrame:
@@ -22,14 +22,14 @@ def rfm_recent_first_as_of(spark: SparkSession, data_dir: str, as_of: date = YEA
     return segmented.select("donor_id", *segments.METRICS, *segments.SCORES, "segment")
 
 
-def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_summary(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Size and average behaviour of each segment."""
-    return segments.segment_summary(Workbook.read(spark, data_dir).segments())
+    return segments.segment_summary(Workbook.read(spark, data_dir).segments(as_of))
 
 
-def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_distribution(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Donors and their share per segment in a fixed order: the table behind the portfolio chart."""
-    return segments.segment_distribution(Workbook.read(spark, data_dir).segments())
+    return segments.segment_distribution(Workbook.read(spark, data_dir).segments(as_of))
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:

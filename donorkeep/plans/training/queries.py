@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from donorkeep.functions.numbers import predicted_class
-from donorkeep.jobs import donor_split_run, explanation
+from donorkeep.jobs import donor_split_run
 from donorkeep.jobs.run_folder import RunFolder
 from donorkeep.models import classifiers, encoding, training
-from donorkeep.models.classifiers import PREVIEW_TREES, ModelSpec
+from donorkeep.models.classifiers import ModelSpec
 from donorkeep.models.fitted import FittedModel
 from donorkeep.operators import splits
 from donorkeep.operators.labels import labelled_rows
@@ -54,9 +54,8 @@ def donor_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.select("target_name", "donation_id", "donor_id", "label", "split_name", "test_donors")
 
 
-def explanation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Samples of 500 and 5,000 labelled donations per target, which bound the cost of explaining a model."""
-    sizes = explanation.SHAPLEY_SAMPLE, explanation.PERMUTATION_SAMPLE
+def explanation_sample(spark: SparkSession, data_dir: str, sizes: tuple[int, int] = (500, 5000)) -> DataFrame:
+    """Samples of 500 and 5,000 labelled donations per target, small enough to plot or to inspect by hand."""
     drawn = splits.draw_sample(_stored_labels(spark, data_dir), max(sizes))
     samples = drawn.selectExpr("*", f"explode(array{sizes}) as sample_size").where("draw_no <= sample_size")
     return samples.select("target_name", "sample_size", "draw_no", "donation_id", "label", "population_rows")
@@ -131,12 +130,9 @@ def cross_validate_model(
 
 
 def train_model_leaderboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int | None = PREVIEW_TREES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int | None = None
 ) -> DataFrame:
-    """Train, cross-validate, test, save and rank all five models for both targets.
-
-    That takes sixty fits, so the ensembles are small unless ``trees`` is ``None``, which gives them their full size.
-    """
+    """Train, cross-validate, test, save and rank all five models for both targets: sixty fits."""
     split = training.row_level_split(_stored_observations(spark, data_dir))
     specs = classifiers.resized(classifiers.LEADERBOARD_MODELS, trees)
     leaderboard = training.train_leaderboard(split, ALL_FEATURES, specs)

@@ -5,12 +5,13 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from donorkeep.operators import cleaning, history, observations, segments
 from donorkeep.operators.observations import UNLABELLED_COLUMNS
 from donorkeep.operators.skew import BusyDonors
 from donorkeep.parallel import run_together
-from donorkeep.settings import DEFAULT_WINDOWS, LabelWindows
+from donorkeep.settings import DEFAULT_WINDOWS, LabelWindows, RunSettings
 from donorkeep.sources.storage import materialize
 from donorkeep.sources.tables import load_donors_and_donations
 
@@ -100,6 +101,17 @@ class Workbook:
         """Recency, frequency and units with their quartile scores and the segment; see ``segment_donors``."""
         return segments.segment_donors(materialize(self.donor_totals(as_of), "donor-totals"), as_of, recent_first)
 
+    def observations_and_segments(self, settings: RunSettings) -> tuple[DataFrame, DataFrame]:
+        """The two stored tables that a training run starts from, under that run's settings."""
+        observed, segmented = run_together(
+            self.spark,
+            [
+                lambda: self.stored_observations(windows=settings.windows),
+                lambda: self.segments(settings.reference_date),
+            ],
+        )
+        return observed.withColumn("age_group", F.expr(history.age_group("age", settings.age_groups))), segmented
+
     def _labelled(self, history_rows: Callable[[], DataFrame], windows: LabelWindows) -> DataFrame:
         rows, horizon = run_together(self.spark, [history_rows, lambda: self.horizon])
         return observations.observations(rows, horizon, windows)

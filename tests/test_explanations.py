@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from donorkeep.models import arrays
+from donorkeep.models import arrays, scoring
 from donorkeep.operators.observations import ALL_FEATURES
 from donorkeep.plans.explanation import queries
 from donorkeep.settings import CHURNED, RETAINED, TARGETS
@@ -57,6 +57,13 @@ def snapshots(awkward_dir):
     return sql_result(awkward_dir, "latest_donor_snapshot").to_pylist()
 
 
+@pytest.fixture(params=["one deck", "several decks"])
+def decks(request, monkeypatch):
+    if request.param == "several decks":
+        monkeypatch.setattr(scoring, "_SMALLEST_DECK_ROWS", 8)
+        monkeypatch.setattr(scoring, "LARGEST_DECK_ROWS", 50)
+
+
 def test_tree_shapley_values_are_exact(spark, awkward_dir, snapshots):
     found = by_key(queries.tree_shapley_values(spark, awkward_dir), "donor_id", "feature")
     assert len(found) == 27 * len(snapshots)
@@ -78,7 +85,7 @@ def test_shapley_importance_ranks_and_saves_the_features(spark, awkward_dir, sna
     assert [entry["feature"] for entry in saved] == ranking
 
 
-def test_sampled_shapley_values_are_close_additive_and_repeatable(spark, awkward_dir, snapshots):
+def test_sampled_shapley_values_are_close_additive_and_repeatable(spark, awkward_dir, snapshots, decks):
     result = queries.black_box_shapley_values(spark, awkward_dir)
     found, errors = by_key(result, "donor_id", "feature"), []
     for donor in snapshots:
@@ -93,7 +100,7 @@ def test_sampled_shapley_values_are_close_additive_and_repeatable(spark, awkward
     assert_same_rows(queries.black_box_shapley_values(spark, awkward_dir), result)
 
 
-def test_permutation_importance_matches_uniform_shuffles(spark, awkward_dir):
+def test_permutation_importance_matches_uniform_shuffles(spark, awkward_dir, decks):
     rows = [row for row in sql_result(awkward_dir, "model_matrix").to_pylist() if row["target_name"] == RETAINED]
     found = by_key(queries.permutation_importance(spark, awkward_dir), "feature")
     assert all(found[name][2:] == (0, 0) for name in set(ALL_FEATURES.names) - set(TESTED))

@@ -1,5 +1,6 @@
 """The training queries from end to end, with tiny ensembles, on the workbook full of trouble."""
 
+import inspect
 from functools import partial
 
 import pytest
@@ -40,7 +41,14 @@ def matrix(awkward_dir):
 def test_ensembles_have_their_full_size_unless_resized(spark):
     forest, *boosted = (spec.tree_learner() for spec in classifiers.resized(classifiers.LEADERBOARD_MODELS[1:], None))
     assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getMinInstancesPerNode()) == (300, 12, 5)
-    assert {(each.getMaxIter(), each.getStepSize(), each.getSeed()) for each in boosted} == {(300, 0.05, 42)}
+    assert {(each.rounds, each.learning_rate, each.seed) for each in boosted} == {(300, 0.05, 42)}
+
+
+def test_no_query_resizes_its_ensembles_unless_asked():
+    options = {name: inspect.signature(query).parameters for name, query in catalogue.queries().items()}
+    sizes = {name: own["trees"].default for name, own in options.items() if "trees" in own}
+    assert {"full_retention_run", "resume_after_training", "explain_best_trained_models", *LINE_UPS} <= sizes.keys()
+    assert set(sizes.values()) == {None}
 
 
 @pytest.mark.parametrize("name", SINGLE_MODELS)

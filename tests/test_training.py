@@ -5,6 +5,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from donorkeep.jobs import explanation
 from donorkeep.models import classifiers, logistic, training
 from donorkeep.models.encoding import fit_encoding, fit_encodings, numeric_statistics
 from donorkeep.models.fitted import FittedModel, TreeModel
@@ -117,6 +118,18 @@ def test_cross_validation_predicts_each_fold_from_the_others(split):
     assert folds.roc_auc[3] == pytest.approx(pairwise_auc(held_out.label, held_out.probability))
 
 
+def test_all_held_out_rows_are_explained_however_many(split):
+    copies = split.selectExpr("*", "explode(sequence(1, 20)) as copy")
+    matrix = copies.selectExpr("target_name", "concat(donation_id, '-', copy) as donation_id", "label", *FEATURES.names)
+    large = splits.stratified_split(matrix)
+    leaderboard = training.train_leaderboard(large, FEATURES, SPECS[3:4], folds=(), targets=[RETAINED])
+    held_out, scorer = explanation.held_out_rows(large, RETAINED), leaderboard.best(RETAINED).scorer(split.sparkSession)
+    assert held_out.count() == 6000
+    assert_same_rows(explanation.explain_rows(held_out, scorer).select("donation_id"), held_out.select("donation_id"))
+    accuracy = explanation.permutation_ranking(held_out, scorer).first().baseline_accuracy
+    assert accuracy == leaderboard.table().first().accuracy
+
+
 def test_a_single_class_or_no_rows_still_give_probabilities(spark, split):
     zeros = split.where("label = 0")
     trainer = Trainer(zeros, FEATURES, [Trial(RETAINED)])
