@@ -102,7 +102,8 @@ def _link_tile(tile: pa.Table, settings: DedupSettings) -> pa.Table:
     indexed = np.count_nonzero(tile["block"].to_numpy() == low)
     first_query = 0 if low == high else indexed
     if indexed > 0 and first_query < len(tile):
-        for queries, nodes in ShardSearch(vectors[:indexed], None if low == high else vectors[indexed:], settings).links():
+        search = ShardSearch(vectors[:indexed], None if low == high else vectors[indexed:], settings)
+        for queries, nodes in search.links():
             summary.add(first_query + queries, nodes)
     return summary.table()
 

@@ -127,7 +127,8 @@ def search(rows: DataFrame, queries: DataFrame, k: int = 20, settings: SearchSet
     useful_blocks = min(spark.sparkContext.defaultParallelism // shards, n_queries // settings.audit_queries)
     blocks = max(math.ceil(n_queries * dimension / settings.shard_values), useful_blocks)
     dealt = rows.selectExpr("*", f"pmod(xxhash64(vec_id, monotonically_increasing_id()), {shards}) as shard")
-    indexed = materialize(dealt, "shards").selectExpr("*", f"explode(sequence(0L, {blocks - 1})) block", "false is_query")
+    dealt = materialize(dealt, "shards")
+    indexed = dealt.selectExpr("*", f"explode(sequence(0L, {blocks - 1})) block", "false is_query")
     asked = queries.selectExpr(
         "*", f"explode(sequence(0L, {shards - 1})) shard", f"pmod(xxhash64(vec_id), {blocks}) block", "true is_query"
     )

@@ -154,7 +154,7 @@ class Lattice:
             for end in range(boundary, min(start + self.longest, len(text)) + 1)
         )
         arcs = ((start, end, self._ids.get(text[start:end], self._unknown)) for start, end in spans)
-        return np.array([(start, end, piece) for start, end, piece in arcs if piece != self._unknown or end == start + 1])
+        return np.array([arc for arc in arcs if arc[2] != self._unknown or arc[1] == arc[0] + 1])
 
     def transfer_matrices(self, stretches: Sequence[tuple[str, np.ndarray, np.ndarray]]) -> list[np.ndarray]:
         """For texts with their entry and exit ``states``, the best score from after each entry to after each exit."""

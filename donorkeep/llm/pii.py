@@ -26,7 +26,8 @@ def _luhn(fewest: int, most: int) -> str:
     digit = "(ascii(substr(digits, -place, 1)) - 48)"
     term = f"if(place % 2 = 1, {digit}, 2 * {digit} - if({digit} > 4, 9, 0))"
     checksum = f"aggregate(sequence(1, length(digits)), 0, (total, place) -> total + {term})"
-    return let("digits", _DIGITS, f"if(length(digits) >= {fewest} and length(digits) <= {most}, {checksum} % 10 = 0, false)")
+    fits = f"length(digits) >= {fewest} and length(digits) <= {most}"
+    return let("digits", _DIGITS, f"if({fits}, {checksum} % 10 = 0, false)")
 
 
 def _mod_97() -> str:
@@ -92,7 +93,8 @@ EXTENDED = (
     Recogniser(
         "iban",
         "[IBAN]",
-        r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?![A-Za-z0-9])",
+        r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}"
+        r"(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?![A-Za-z0-9])",
         0.8,
         ("iban", "account", "bank", "transfer"),
         _mod_97(),

@@ -58,7 +58,9 @@ def _report(doc_id: int | None, text: str | None, kinds: dict) -> tuple:
     return doc_id, *[counts[kind] for kind in kinds], hashlib.sha256(listing.encode()).hexdigest()
 
 
-@pytest.mark.parametrize(("query", "kinds"), [(queries.personal_data_findings, PERSONAL), (queries.secret_findings, SECRETS)])
+@pytest.mark.parametrize(
+    ("query", "kinds"), [(queries.personal_data_findings, PERSONAL), (queries.secret_findings, SECRETS)]
+)
 def test_core_spans_equal_a_plain_search_and_no_python_runs(spark, tmp_path, query, kinds):
     chance = random.Random(1)
     rows = with_odd_rows("".join(chance.choices(FRAGMENTS, k=chance.randrange(200))) for _ in range(600))
@@ -96,8 +98,8 @@ def test_checksums_and_context_decide_what_is_masked(spark):
 
 
 def test_context_words_move_the_score(spark):
-    rows = documents(spark, enumerate(["version 1.2.3.4", "see 1.2.3.4", "1.2.3.4 is my IP"])).selectExpr("*", "1 as pii")
-    assert [row.pii[0].score for row in pii.find(rows).collect()] == [0.5, 0.7, 1.0]
+    rows = documents(spark, enumerate(["version 1.2.3.4", "see 1.2.3.4", "1.2.3.4 is my IP"]))
+    assert [row.pii[0].score for row in pii.find(rows.selectExpr("*", "1 as pii")).collect()] == [0.5, 0.7, 1.0]
 
 
 def test_ownership_separates_copied_examples_from_live_credentials(spark):
