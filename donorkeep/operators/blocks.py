@@ -49,11 +49,11 @@ class RangeBlocks:
     cuts: list[dict]
 
     @classmethod
-    def fit(cls, frame: DataFrame, columns: Sequence[str]) -> "RangeBlocks":
+    def fit(cls, frame: DataFrame, columns: Sequence[str], min_rows: int | None = None) -> "RangeBlocks":
         """Reads ``frame`` twice, so that should be a scan. One whose files could fill no two blocks is not read."""
         spark, keys = frame.sparkSession, frame.selectExpr(*columns)
         key_type = keys.schema.simpleString()
-        min_rows = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, "25000"))
+        min_rows = min_rows or int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, "25000"))
         rows = keys.count() if storage.estimated_bytes(keys) > 2 * min_rows * _STORED_BYTES_PER_KEY else 0
         wanted = max(_BLOCKS_PER_PARTITION * shuffle_partitions(spark), rows // _LARGE_BLOCK_ROWS)
         blocks = min(wanted, _MAX_BLOCKS, rows // min_rows)
@@ -86,13 +86,17 @@ def hash_block(spark: SparkSession, hashed: str) -> str:
 
 
 def running_totals(
-    frame: DataFrame, groups: Sequence[str], order: Sequence[str], amounts: Mapping[str, str]
+    frame: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[str],
+    amounts: Mapping[str, str],
+    min_block_rows: int | None = None,
 ) -> DataFrame:
     """Add ``<name>``, each amount summed up to and including the row, and ``<name>_total`` for its group.
 
     ``order`` is ascending with nulls first and must be unique within a group. The frame is read more than once.
     """
-    blocks = RangeBlocks.fit(frame, [*groups, *order])
+    blocks = RangeBlocks.fit(frame, [*groups, *order], min_block_rows)
     if not blocks.cuts:
         return _totals_within_one_block(frame, groups, order, amounts)
 
@@ -127,9 +131,11 @@ def _totals_within_one_block(
     )
 
 
-def ranked(frame: DataFrame, groups: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def ranked(
+    frame: DataFrame, groups: Sequence[str], order: Sequence[str], name: str, min_block_rows: int | None = None
+) -> DataFrame:
     """Number each group's rows from 1, under the terms of ``running_totals``."""
-    return running_totals(frame, groups, order, {name: "1"}).drop(f"{name}_total")
+    return running_totals(frame, groups, order, {name: "1"}, min_block_rows).drop(f"{name}_total")
 
 
 def sorted_with_position(frame: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
