@@ -4,10 +4,13 @@ Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the
 the columns of ``docs``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorkeep.llm import jaccard_join, packing, pii, queries
+from donorkeep.session import start_session
 from donorkeep.sources.storage import materialize
 
 
@@ -48,3 +51,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into packed training sequences.")
+    parser.add_argument("input_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="new folder for the sequences")
+    options = parser.parse_args()
+    packing.assemble(run(start_session(), options.input_dir)).write.parquet(options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
