@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from donorkeep.frames import summarise
 from donorkeep.llm.texts import text_slices
@@ -116,10 +117,10 @@ def sum_vectors(frame: DataFrame, vector_of: Callable[[Batches], np.ndarray], si
     return total
 
 
-def probably_among(frame: DataFrame, wanted: DataFrame, hashed: str) -> DataFrame:
-    """Thin out the wide side of a join on the hash column ``hashed`` before it is shuffled.
+def probably_among(wanted: DataFrame, hashed: str) -> Column:
+    """A condition on the hash column ``hashed`` that thins out the wide side of a join before it is shuffled.
 
-    Every row with a partner in ``wanted`` stays. The filter is a bitmap of at most 32 MB; the more keys share it,
+    It holds for every row with a partner in ``wanted``. It is a bitmap of at most 32 MB; the more keys share that,
     the more other rows it lets through.
     """
     bits = min(2 ** math.ceil(math.log2(_FILTER_BITS_PER_KEY * (wanted.count() + 2))), _MAX_FILTER_BITS)
@@ -127,14 +128,13 @@ def probably_among(frame: DataFrame, wanted: DataFrame, hashed: str) -> DataFram
     filled = summarise(places, ["place div 64 as word"], "bit_or(shiftleft(1L, int(place % 64))) as bits").toArrow()
     bitmap = np.zeros(bits // 64, np.int64)
     bitmap[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    shared = frame.sparkSession.sparkContext.broadcast(bitmap)
+    shared = wanted.sparkSession.sparkContext.broadcast(bitmap)
 
-    def keep(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            word, bit = np.divmod(batch[hashed].to_numpy() & (bits - 1), 64)
-            yield batch.filter((shared.value[word] >> bit) & 1 == 1)
+    def is_set(hashes: pa.Array) -> pa.Array:
+        word, bit = np.divmod(hashes.to_numpy() & (bits - 1), 64)
+        return pa.array((shared.value[word] >> bit) & 1 == 1)
 
-    return map_batches(frame, keep, frame.schema.toDDL())
+    return F.arrow_udf(is_set, "boolean")(hashed)
 
 
 def in_tiles(members: DataFrame) -> DataFrame:

@@ -38,7 +38,8 @@ from donorkeep.llm.prefix_signatures import TokenOrder
 from donorkeep.llm.texts import shingles, sorted_sets, text_slices
 from donorkeep.sources.storage import Scratch, materialize
 
-_PROFILE = "doc_id long, row_key long, fingerprint binary, size long, signatures array<long>, misses array<int>"
+_PROFILE = """doc_id long, row_key long, fingerprint binary, size long,
+    signatures array<long>, misses array<int>, required long"""
 _ROW_KEY = "xxhash64(doc_id, text) as row_key"
 _MATRIX_CELLS = 2**22
 
@@ -89,6 +90,7 @@ def _profiles(keyed: DataFrame, settings: JoinSettings, scratch: Scratch) -> Dat
                     "size": sizes,
                     "signatures": list_array(signed.hashes, offsets),
                     "misses": list_array(signed.misses, offsets),
+                    "required": signed.required,
                 }
             )
 
@@ -111,16 +113,27 @@ def _shared_postings(profiles: DataFrame, ratio: Fraction) -> DataFrame:
     larger_fits = f"lead(size) {by_size} * {share}L <= size * {whole}L"
     examined = postings.selectExpr("*", f"(signature & 1) = 1 or {smaller_fits} or {larger_fits} as shared")
     return examined.where("shared").selectExpr(
-        "signature", "node", "size", f"(size - misses) * {share + whole}L div {share} - size as reach"
+        "signature", "node", "size", "misses", f"(size - misses) * {share + whole}L div {share} - size as reach"
     )
 
 
-def _memberships(postings: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each ``leader`` with the nodes that one of its signatures makes candidates, itself among them."""
+def _in_buckets(postings: DataFrame, scratch: Scratch) -> DataFrame:
+    """The stored postings whose signature several sets have, with the ``least`` of those sets."""
     buckets = summarise(postings, ["signature"], "min(struct(size, node)) as least", "count(*) as sets")
     # With both sides stored, Spark is free to split a crowded signature's side of the join.
-    buckets = scratch.store(buckets.where("sets > 1"), "buckets")
-    members = postings.join(buckets, "signature").where("least.size <= reach and node != least.node")
+    return postings.join(scratch.store(buckets.where("sets > 1"), "buckets"), "signature")
+
+
+def _memberships(profiles: DataFrame, ratio: Fraction, scratch: Scratch) -> DataFrame:
+    """Each ``leader`` with the nodes that one of its signatures makes candidates, itself among them.
+
+    A set that shares fewer signatures with all others together than it would with one similar set is no candidate.
+    """
+    postings = scratch.store(_shared_postings(profiles, ratio), "postings")
+    shared = summarise(postings, ["node"], "size(collect_set(misses)) as shared")
+    promising = scratch.store(shared.join(profiles, "node").where("shared >= required").select("node"), "promising")
+    postings = scratch.store(postings.drop("misses").join(promising, "node"), "postings")
+    members = _in_buckets(postings, scratch).where("least.size <= reach and node != least.node")
     return members.selectExpr("least.node as leader", "inline(array(least, struct(size, node)))").distinct()
 
 
@@ -163,7 +176,7 @@ def _verified(
     joined = memberships.join(scratch.store(groups, "groups"), "leader")
     candidates = summarise(joined, ["node"], "collect_list(struct(leader, blocks)) as groups").join(nodes, "node")
     candidates = scratch.store(candidates.selectExpr("node", "copies", "groups", "source.*"), "candidates")
-    texts = probably_among(keyed, candidates, "row_key").selectExpr("struct(doc_id, row_key) as source", "text")
+    texts = keyed.where(probably_among(candidates, "row_key")).selectExpr("struct(doc_id, row_key) as source", "text")
     sources = candidates.selectExpr("* except (doc_id, row_key)", "struct(doc_id, row_key) as source")
     members = first_per_key(texts, "source", "source").join(sources, "source").selectExpr(
         "node", "copies", "text", "groups.leader as leaders", "inline(groups)"
@@ -190,8 +203,7 @@ def _joined(documents: DataFrame, settings: JoinSettings) -> DataFrame:
             "min(struct(doc_id, row_key)) as source",
         )
         nodes = scratch.store(nodes, "sets")
-        postings = scratch.store(_shared_postings(profiles, settings.ratio), "postings")
-        memberships = scratch.store(_memberships(postings, scratch), "memberships")
+        memberships = scratch.store(_memberships(profiles, settings.ratio, scratch), "memberships")
         described = describe_nodes(nodes, _verified(keyed, nodes, memberships, settings, scratch), scratch)
         result = profiles.join(described, "fingerprint", "left").selectExpr(
             "doc_id",
@@ -221,8 +233,13 @@ def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSett
     Null ids come last, and a hash of the text decides between equal ids. Null and blank texts are nobody's
     duplicates and stay, though a row that is repeated in both id and text stays only once.
     """
-    group = "label, if(label is null, row_key, 0)"
-    winners = first_per_key(_joined(documents, settings), group, "doc_id nulls last, row_key")
-    winners = materialize(winners.selectExpr("struct(doc_id, row_key) as source"), "survivors")
-    rows = documents.select(F.struct("*").alias("record"), F.expr(f"struct(bigint(doc_id) as doc_id, {_ROW_KEY}) source"))
-    return first_per_key(rows, "source", "source").join(winners, "source", "left_semi").select("record.*")
+    joined, group = _joined(documents, settings), "label, if(label is null, row_key, 0)"
+    winners = materialize(first_per_key(joined, group, "doc_id nulls last, row_key"), "winners")
+    losers = materialize(joined.select("row_key").exceptAll(winners.select("row_key")), "losers")
+    # Only the texts that may have to go are shuffled.
+    may_go = probably_among(losers, "row_key")
+    rows = documents.select(F.struct("*").alias("record"), F.expr("bigint(doc_id) as doc_id"), F.expr(_ROW_KEY))
+    source = "struct(doc_id, row_key) as source"
+    contested = first_per_key(rows.where(may_go).selectExpr("record", source), "source", "source")
+    spared = contested.join(winners.selectExpr(source), "source", "left_semi")
+    return rows.where(~may_go).select("record.*").union(spared.select("record.*"))

@@ -5,6 +5,8 @@ and several for each class of frequent ones, with k = 2 or 3. A signature is k t
 signature among some leading tokens, then of ``n`` such tokens in a part at least ``n - k + 1`` are missing from the
 other set. So a prefix is extended until these sure misses exceed what the threshold allows, and similar sets are
 certain to share a signature. Frequent tokens thus meet only in combinations, which far fewer sets have in common.
+Each further token signed guarantees one more shared signature (Wang, Li and Feng 2012), so a small surplus tells
+similar sets from those that merely have a phrase in common.
 
 Longer sets use more parts, which keeps the combinations per token few. Sizes are therefore banded by powers of two,
 a pair meets in the band of its smaller set, and a set signs for each band that a smaller partner could be in.
@@ -20,18 +22,21 @@ from donorkeep.llm.arrays import mix, offsets_of, owners_of, ranges, run_offsets
 from donorkeep.llm.texts import sorted_sets
 
 _FREQUENT = np.uint64(2**63)
+_PARTS_PER_SURPLUS = 4
 
 
 @dataclass(frozen=True)
 class Signatures:
     """For each signature, by set: its set, its hash, and the sure misses before its last token.
 
-    A hash is odd if frequent tokens went into it.
+    A hash is odd if frequent tokens went into it. ``required`` says, for each set, at how many different tokens
+    the signatures end that it shares with any similar set.
     """
 
     owners: np.ndarray
     hashes: np.ndarray
     misses: np.ndarray
+    required: np.ndarray
 
 
 class TokenOrder:
@@ -55,17 +60,21 @@ class TokenOrder:
         lowest_band, own_band = (np.frexp(size)[1].astype(np.int64) - 1 for size in (least_overlap, sizes))
         n_bands = np.where(sizes > 0, own_band - lowest_band + 1, 0)
         sets, bands = owners_of(n_bands), ranges(lowest_band, n_bands)
-        allowed_misses = (sizes - least_overlap)[sets]
-        # Two classes leave up to 1 + 2 tokens per part unsigned: in all, under 3/4 of any sufficient overlap.
+        # Two classes leave up to 1 + 2 tokens per part unsigned: in all, at most 3/4 of any sufficient overlap.
         n_parts = 2**bands * threshold.numerator // (4 * threshold.denominator)
-
-        lengths = allowed_misses + 1 + 3 * n_parts
-        plain = places[offsets_of(sizes)[sets] + allowed_misses] < _FREQUENT
-        lengths[plain] = allowed_misses[plain] + 1
+        surplus = n_parts // _PARTS_PER_SURPLUS
+        most_misses = (sizes - least_overlap)[sets] + surplus
+        required = np.ones(len(sizes), np.int64)
+        required[sizes > 0] += surplus[bands == lowest_band[sets]]
+
+        lengths = most_misses + 1 + 3 * n_parts
+        plain = places[offsets_of(sizes)[sets] + most_misses] < _FREQUENT
+        lengths[plain] = most_misses[plain] + 1
         prefixes, tokens = owners_of(lengths), places[ranges(offsets_of(sizes)[sets], lengths)]
-        hashes = mix(mix(tokens) + bands[prefixes].view(np.uint64))
+        frequent = tokens >= _FREQUENT
+        hashes = mix(mix(tokens) + (frequent * bands[prefixes]).view(np.uint64))
 
-        combined = np.flatnonzero((tokens >= _FREQUENT) & (n_parts[prefixes] > 0))
+        combined = np.flatnonzero(frequent & (n_parts[prefixes] > 0))
         companions = np.zeros(len(tokens), np.int64)
         companions[combined] = 1 + (tokens[combined] >= self._first_of_triples)
         parts = (hashes[combined] >> 1).view(np.int64) % n_parts[prefixes[combined]]
@@ -79,7 +88,9 @@ class TokenOrder:
         signs = earlier >= companions
         signed_before = offsets_of(signs)
         misses = signed_before[:-1] - signed_before[offsets_of(lengths)[prefixes]]
-        last = np.flatnonzero(signs & (misses <= allowed_misses[prefixes]))
+        # A rare token's signature is the same in every band, so it is given once.
+        wanted = frequent | (bands == own_band[sets])[prefixes]
+        last = np.flatnonzero(signs & wanted & (misses <= most_misses[prefixes]))
         sums, choices = hashes[last], earlier[last]
         for chosen in range(2):
             extend = companions[last] > chosen
@@ -87,5 +98,5 @@ class TokenOrder:
             last, sums, extend = (np.repeat(values, fan_out) for values in (last, sums, extend))
             choices = ranges(0, fan_out)
             sums[extend] += hashes[combined[(part_starts[last] + choices)[extend]]]
-        flagged = (mix(sums) << 1) | (tokens[last] >= _FREQUENT)
-        return Signatures(sets[prefixes[last]], flagged.view(np.int64), misses[last].astype(np.int32))
+        flagged = (mix(sums) << 1) | frequent[last]
+        return Signatures(sets[prefixes[last]], flagged.view(np.int64), misses[last].astype(np.int32), required)

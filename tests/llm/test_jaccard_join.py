@@ -53,6 +53,9 @@ def test_sets_exactly_at_the_threshold_share_a_signature(common, split, frequent
     signed = order.signatures(*sets, threshold)
     honest = signed.misses <= np.array([own, spare - own])[signed.owners]
     assert set(signed.hashes[honest & (signed.owners == 0)]) & set(signed.hashes[honest & (signed.owners == 1)])
+    for owner in (0, 1):
+        shared = (signed.owners == owner) & np.isin(signed.hashes, signed.hashes[signed.owners != owner])
+        assert len(set(signed.misses[shared])) >= signed.required[owner]
 
 
 def test_one_frequent_token_in_common_makes_no_candidate():
