@@ -43,13 +43,14 @@ _FEATURE_ROWS = "draw long, columns array<int>, values array<float>"
 class TrainingSettings:
     """At most ``max_positives`` confirmed texts are used, chosen by a seeded hash; all unlabelled texts are.
 
-    Of the ``candidates`` features that most confirmed texts have, the model keeps up to ``max_features`` which are
-    commoner there than among the unlabelled ones, by a log-likelihood ratio of ``min_evidence`` or more.
+    Of the ``candidates`` features that most confirmed texts have, the model keeps up to ``max_features``. They must be
+    ``min_lift`` times as common in toxic texts as in clean ones, with a log-likelihood ratio of ``min_evidence``.
     """
 
     max_positives: int = 20_000
     candidates: int = 2**18
     max_features: int = 4096
+    min_lift: float = 3.0
     min_evidence: float = 3.0
     shard_rows: int = 50_000
     iterations: int = 300
@@ -161,12 +162,11 @@ def _binomial_log_likelihood(hits: np.ndarray, trials: int) -> np.ndarray:
 
 
 def _telling_features(
-    positives: DataFrame, unlabelled: DataFrame, sizes: tuple[int, int], settings: TrainingSettings, scratch: Scratch
+    counts: DataFrame, unlabelled: DataFrame, sizes: tuple[int, int], prior: float, settings: TrainingSettings
 ) -> pd.Index:
     """Compare each candidate's share of the confirmed texts with its share of all unlabelled ones."""
-    counts = scratch.store(count_keys(positives, _distinct_features).where("n > 1"), "candidates")
     keys, in_toxic = most_frequent(counts, settings.candidates)
-    candidates = positives.sparkSession.sparkContext.broadcast(pd.Index(keys))
+    candidates = counts.sparkSession.sparkContext.broadcast(pd.Index(keys))
 
     def count_texts(batches: Batches) -> np.ndarray:
         found = np.zeros(len(candidates.value) + 1, np.int64)
@@ -177,7 +177,9 @@ def _telling_features(
     in_mixed = sum_vectors(unlabelled.select("text"), count_texts, len(keys))
     apart = sum(map(_binomial_log_likelihood, (in_toxic, in_mixed), sizes))
     evidence = apart - _binomial_log_likelihood(in_toxic + in_mixed, sum(sizes))
-    evidence[in_toxic * sizes[1] <= in_mixed * sizes[0]] = 0
+    toxic_share = in_toxic / sizes[0]
+    clean_share = (in_mixed / sizes[1] - prior * toxic_share) / (1 - prior)
+    evidence[toxic_share < settings.min_lift * clean_share] = 0
     best = np.argsort(-evidence, kind="stable")[: settings.max_features]
     return pd.Index(keys[best[evidence[best] >= settings.min_evidence]])
 
@@ -227,7 +229,8 @@ def train(
         if 0 in sizes or prior in (0, 1):
             with np.errstate(divide="ignore"):
                 return ToxicityModel(pd.Index([], np.uint64), np.log([prior]) - np.log([1 - prior]))
-        features = _telling_features(positives, unlabelled, sizes, settings, scratch)
+        counts = scratch.store(count_keys(positives, _distinct_features).where("n > 1"), "candidates")
+        features = _telling_features(counts, unlabelled, sizes, prior, settings)
         shared = spark.sparkContext.broadcast(SparseRows.of_table(_feature_rows(positives, features).toArrow()))
         # Counting off rows with one draw keeps any number of repeats from gathering in one shard.
         shard = f"pmod(xxhash64(draw, monotonically_increasing_id()), {math.ceil(sizes[1] / settings.shard_rows)})"
