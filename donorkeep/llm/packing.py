@@ -23,6 +23,8 @@ from donorkeep.sources.storage import materialize
 
 CAPACITY = 4096
 
+# Pieces carry their ids, so even a few hundred of one length are worth a task of their own.
+_MIN_BLOCK_PIECES = 128
 _SLOT_COLUMNS = ("length", "first_rank", "pieces", "first_sequence", "repeats", "first_offset")
 
 
@@ -86,7 +88,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
     slots = pieces.sparkSession.createDataFrame(_slots(plan(histogram, capacity)))
-    numbered = ranked(rows, ["length"], ["doc_id", "piece", "row_id"], "rank")
+    numbered = ranked(rows, ["length"], ["doc_id", "piece", "row_id"], "rank", _MIN_BLOCK_PIECES)
     placed = numbered.join(F.broadcast(slots), "length").where("rank >= first_rank and rank < first_rank + pieces")
     return placed.selectExpr(
         "record.*",
