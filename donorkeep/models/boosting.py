@@ -75,12 +75,14 @@ class _Growth:
     """A fit's trees from round ``first`` on, as complete binary trees in which node n has the children 2n and 2n + 1.
 
     ``nodes[round, :, n]`` is a split's feature and last bin to the left, or a leaf's value and rows.
+    Tasks skip the rows in each feature's ``usual_bins`` entry, whose sums follow from the node's total.
     """
 
     settings: Boosting
     class_weights: np.ndarray
     prior_log_odds: float
     edges: list[np.ndarray]
+    usual_bins: np.ndarray
     nodes: np.ndarray
     first: int = 0
 
@@ -88,10 +90,13 @@ class _Growth:
     def start(cls, problem: Problem) -> "_Growth":
         settings, sizes = problem.settings, problem.class_sizes
         sample = problem.rows.sample(fraction=min(_BINNING_ROWS / sizes.total(), 1.0), seed=settings.seed)
-        edges = [_bin_edges(values) for values in as_batch(sample.toArrow()["inputs"])]
+        sample = as_batch(sample.toArrow()["inputs"])
+        edges = list(map(_bin_edges, sample))
+        usual_bins = np.array([np.bincount(bins).argmax() for bins in map(np.searchsorted, edges, sample)], np.uint8)
         weights = np.array([problem.class_weights.get(label, 0) for label in (0, 1)])
         prior = math.log((weights[1] * sizes[1] + 0.5) / (weights[0] * sizes[0] + 0.5))
-        return cls(settings, weights, prior, edges, np.zeros((settings.rounds, 2, 2 ** (settings.depth + 1))))
+        nodes = np.zeros((settings.rounds, 2, 2 ** (settings.depth + 1)))
+        return cls(settings, weights, prior, edges, usual_bins, nodes)
 
     def finished(self, passes: int) -> int:
         """The number of complete trees after that many passes."""
@@ -122,22 +127,32 @@ class _Growth:
         return np.cumsum([0, *[len(edges) + 1 for edges in self.edges]])
 
     def histograms(self, block: dict, passes: int) -> Iterator[tuple[int, np.ndarray]]:
-        """For each level that is due, the sums of gradients, curvatures and rows per node and bin, or per leaf."""
+        """For each level that is due, the sums of gradients and curvatures per node and bin, or per leaf.
+
+        Rows are counted too where they matter: in the leaves, and everywhere if leaves have a minimum size.
+        """
         settings, starts = self.settings, self._cell_starts()
         labels, bins, margins = self.unpack(block, passes)
         chances = (1 + np.tanh(margins / 2)) / 2
-        slopes = np.stack([chances - labels, chances * (1 - chances)]) * self.class_weights[labels]
-        slopes = np.tile(np.round(slopes / _GRADIENT_STEP) * _GRADIENT_STEP, len(bins))
-        cells = bins + starts[:-1, None]
+        steps = np.stack([chances - labels, chances * (1 - chances)]) * (self.class_weights[labels] / _GRADIENT_STEP)
+        slopes = np.round(steps[0]) * _GRADIENT_STEP, (np.floor(steps[1]) + 0.5) * _GRADIENT_STEP
+        unusual = bins != self.usual_bins[:, None]
+        # The first feature is summed in full, and so supplies the totals.
+        unusual[0] = True
+        entries = np.flatnonzero(unusual)
+        sizes = np.count_nonzero(unusual, axis=1)
+        cells = np.repeat(starts[:-1], sizes) + bins.take(entries)
+        entries -= np.repeat(np.arange(len(bins)) * len(labels), sizes)
+        amounts = [slope.take(entries) for slope in slopes] + [None] * (settings.min_leaf_rows > 1)
         for level in range(max(passes - settings.rounds + 1, 0), min(passes, settings.depth) + 1):
             nodes = self._reached(passes - level, level, bins) - 2**level
             if settings.row_share < 1:
                 draws = np.random.default_rng([settings.seed, passes - level, block["salt"]]).random(len(nodes))
                 nodes[draws >= settings.row_share] = 2**level
-            width = 1 if level == settings.depth else starts[-1]
-            places = nodes if level == settings.depth else (cells + nodes * width).ravel()
-            sums = [np.bincount(places, weights, width << level) for weights in (*slopes[:, : len(places)], None)]
-            yield level, np.stack([total[: width << level] for total in sums])
+            if level == settings.depth:
+                yield level, _sums_at(nodes, [*slopes, None], 2**level)
+            else:
+                yield level, _sums_at((nodes * starts[-1]).take(entries) + cells, amounts, 2**level * starts[-1])
 
     def decide(self, level: int, sums: np.ndarray, passes: int) -> np.ndarray:
         """The level's ``nodes``, from the histograms of all rows."""
@@ -146,16 +161,17 @@ class _Growth:
             gradient, curvature, rows = sums.reshape(3, -1)
             return np.stack([-settings.learning_rate * gradient / (curvature + _PENALTY), rows])
         features = np.repeat(np.arange(len(self.edges)), np.diff(starts))
-        running = sums.reshape(3, 2**level, -1).cumsum(axis=2)
-        whole = running[:, :, starts[1] - 1, None]
-        left = running - features * whole
+        sums = sums.reshape(-1, 2**level, len(features)).copy()
+        per_feature = np.add.reduceat(sums, starts[:-1], axis=2)
+        whole = per_feature[:, :, :1]
+        sums[:, :, starts[:-1] + self.usual_bins] += whole - per_feature
+        left = sums.cumsum(axis=2) - features * whole
         right = whole - left
         worth = [side[0] ** 2 / (side[1] + _PENALTY) for side in (left, right, whole)]
         lots = np.random.default_rng([settings.seed, passes - level]).permutation(len(self.edges))
-        allowed = (np.minimum(left[2], right[2]) >= settings.min_leaf_rows) & (
-            lots[features] < settings.column_share * len(lots)
-        )
-        gains = (worth[0] + worth[1] - worth[2]) * allowed
+        # Every row has some curvature, so without counts that tells an empty side from the others.
+        filled = np.minimum(left[-1], right[-1]) > settings.min_leaf_rows - 1
+        gains = (worth[0] + worth[1] - worth[2]) * (filled & (lots[features] < settings.column_share * len(lots)))
         best = gains.argmax(axis=1)
         last_left = np.where(gains.max(axis=1) > 0, best - starts[features[best]], _NO_SPLIT)
         return np.stack([features[best], last_left]).astype(float)
@@ -185,6 +201,11 @@ class _Growth:
         return TreeEnsemble([self._tree(number) for number in range(self.settings.rounds)], boosted=True)
 
 
+def _sums_at(places: np.ndarray, amounts: list[np.ndarray | None], size: int) -> np.ndarray:
+    """Each amount summed by place; ``None`` counts. Places beyond ``size`` hold the rows that a tree does not see."""
+    return np.concatenate([np.bincount(places, amount, size)[:size] for amount in amounts])
+
+
 def _bin_edges(values: np.ndarray) -> np.ndarray:
     """Points halfway between neighbouring distinct values: all of them if there are few, else those after quantiles."""
     distinct = np.unique(values)
