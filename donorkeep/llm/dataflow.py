@@ -1,13 +1,15 @@
 """Spark steps that several operators share. Whatever they collect or broadcast has a stated bound."""
 
+import ctypes
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from donorkeep.frames import summarise
 from donorkeep.llm.texts import text_slices
@@ -24,10 +26,28 @@ _FILTER_BITS_PER_KEY = 32
 _MAX_FILTER_BITS = 2**28
 
 
-def map_batches(frame: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def _release_memory() -> None:
+    """Hand freed memory back. Workers outlive their tasks, and the allocators would keep every earlier peak."""
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this call.
+    with suppress(OSError, AttributeError):
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
+
+
+def map_batches(frame: DataFrame, step: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
     """``mapInArrow`` with this package available on the executors."""
+
+    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        yield from step(batches)
+        _release_memory()
+
     ship_package(frame.sparkSession)
-    return frame.mapInArrow(step, schema)
+    return frame.mapInArrow(run, schema)
+
+
+def plainly_named(documents: DataFrame) -> DataFrame:
+    """All columns but ``text`` under numbered names, which clash with nothing and which ``map_batches`` accepts."""
+    return documents.toDF(*[name if name == "text" else f"column_{n}" for n, name in enumerate(documents.columns)])
 
 
 def map_groups(frame: DataFrame, keys: list[str], step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -117,11 +137,11 @@ def sum_vectors(frame: DataFrame, vector_of: Callable[[Batches], np.ndarray], si
     return total
 
 
-def probably_among(wanted: DataFrame, hashed: str) -> Column:
-    """A condition on the hash column ``hashed`` that thins out the wide side of a join before it is shuffled.
+def probably_among(frame: DataFrame, wanted: DataFrame, hashed: str) -> tuple[DataFrame, DataFrame]:
+    """The texts that may have a partner in ``wanted`` on the hash column ``hashed``, and those that surely have none.
 
-    It holds for every row with a partner in ``wanted``. It is a bitmap of at most 32 MB; the more keys share that,
-    the more other rows it lets through.
+    This thins out the wide side of a join before it is shuffled. The test is a bitmap of at most 32 MB; the more
+    keys share it, the more rows it lets through.
     """
     bits = min(2 ** math.ceil(math.log2(_FILTER_BITS_PER_KEY * (wanted.count() + 2))), _MAX_FILTER_BITS)
     places = wanted.selectExpr(f"{hashed} & {bits - 1} as place")
@@ -130,11 +150,15 @@ def probably_among(wanted: DataFrame, hashed: str) -> Column:
     bitmap[filled["word"].to_numpy()] = filled["bits"].to_numpy()
     shared = wanted.sparkSession.sparkContext.broadcast(bitmap)
 
-    def is_set(hashes: pa.Array) -> pa.Array:
-        word, bit = np.divmod(hashes.to_numpy() & (bits - 1), 64)
-        return pa.array((shared.value[word] >> bit) & 1 == 1)
+    def side(state: int) -> DataFrame:
+        def keep(batches: Batches) -> Iterator[pa.RecordBatch]:
+            for rows in text_slices(batches):
+                word, bit = np.divmod(rows[hashed].to_numpy() & (bits - 1), 64)
+                yield rows.filter((shared.value[word] >> bit) & 1 == state)
+
+        return map_batches(frame, keep, frame.schema)
 
-    return F.arrow_udf(is_set, "boolean")(hashed)
+    return side(1), side(0)
 
 
 def in_tiles(members: DataFrame) -> DataFrame:

@@ -20,7 +20,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from donorkeep.frames import first_per_key, summarise
 from donorkeep.llm.arrays import list_array, offsets_of, owners_of, run_offsets
@@ -32,6 +31,7 @@ from donorkeep.llm.dataflow import (
     map_batches,
     map_groups,
     most_frequent,
+    plainly_named,
     probably_among,
 )
 from donorkeep.llm.prefix_signatures import TokenOrder
@@ -176,7 +176,7 @@ def _verified(
     joined = memberships.join(scratch.store(groups, "groups"), "leader")
     candidates = summarise(joined, ["node"], "collect_list(struct(leader, blocks)) as groups").join(nodes, "node")
     candidates = scratch.store(candidates.selectExpr("node", "copies", "groups", "source.*"), "candidates")
-    texts = keyed.where(probably_among(candidates, "row_key")).selectExpr("struct(doc_id, row_key) as source", "text")
+    texts = probably_among(keyed, candidates, "row_key")[0].selectExpr("struct(doc_id, row_key) as source", "text")
     sources = candidates.selectExpr("* except (doc_id, row_key)", "struct(doc_id, row_key) as source")
     members = first_per_key(texts, "source", "source").join(sources, "source").selectExpr(
         "node", "copies", "text", "groups.leader as leaders", "inline(groups)"
@@ -236,10 +236,11 @@ def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSett
     joined, group = _joined(documents, settings), "label, if(label is null, row_key, 0)"
     winners = materialize(first_per_key(joined, group, "doc_id nulls last, row_key"), "winners")
     losers = materialize(joined.select("row_key").exceptAll(winners.select("row_key")), "losers")
+    names = plainly_named(documents).columns
+    rows = documents.selectExpr("*", "bigint(doc_id)", _ROW_KEY).toDF(*names, "doc_id", "row_key")
     # Only the texts that may have to go are shuffled.
-    may_go = probably_among(losers, "row_key")
-    rows = documents.select(F.struct("*").alias("record"), F.expr("bigint(doc_id) as doc_id"), F.expr(_ROW_KEY))
+    contested, safe = probably_among(rows, losers, "row_key")
     source = "struct(doc_id, row_key) as source"
-    contested = first_per_key(rows.where(may_go).selectExpr("record", source), "source", "source")
+    contested = first_per_key(contested.selectExpr(*names, source), "source", "source")
     spared = contested.join(winners.selectExpr(source), "source", "left_semi")
-    return rows.where(~may_go).select("record.*").union(spared.select("record.*"))
+    return safe.select(*names).union(spared.select(*names)).toDF(*documents.columns)

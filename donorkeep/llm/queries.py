@@ -141,7 +141,7 @@ def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.Toxicity
     verdicts = summarise(labels.where("doc_id is not null"), ["doc_id"], "max(int(toxic = 1)) as toxic")
     hashed = "xxhash64(bigint(doc_id)) as hashed"
     confirmed = verdicts.where("toxic = 1").selectExpr("doc_id", hashed)
-    positives = documents.selectExpr("doc_id", "text", hashed).where(probably_among(confirmed, "hashed"))
+    positives, _ = probably_among(documents.selectExpr("doc_id", "text", hashed), confirmed, "hashed")
     prior = single_value(verdicts, "coalesce(avg(toxic), 0)")
     return toxicity.train(positives.join(confirmed, "doc_id", "left_semi"), documents, prior)
 

@@ -20,14 +20,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from donorkeep.frames import summarise
 from donorkeep.llm.arrays import list_array, mix, offsets_of, owners_of
-from donorkeep.llm.dataflow import Batches, count_keys, map_batches, map_groups, most_frequent, sum_vectors
+from donorkeep.llm.dataflow import (
+    Batches,
+    count_keys,
+    map_batches,
+    map_groups,
+    most_frequent,
+    plainly_named,
+    sum_vectors,
+)
 from donorkeep.llm.texts import Words, sorted_sets, text_slices
 from donorkeep.settings import SEED
-from donorkeep.shipping import ship_package
 from donorkeep.sources.storage import Scratch
 
 THRESHOLD = 0.3
@@ -137,10 +144,9 @@ class ToxicityModel:
     features: pd.Index
     weights: np.ndarray
 
-    def probabilities(self, texts: pa.Array) -> pa.Array:
-        slices = text_slices([pa.record_batch({"text": texts})])
-        margins = [SparseRows.of_texts(rows["text"], self.features).margins(self.weights) for rows in slices]
-        return pa.array(_sigmoid(np.concatenate([[], *margins])))
+    def _scored(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        for rows in text_slices(batches):
+            yield rows, _sigmoid(SparseRows.of_texts(rows["text"], self.features).margins(self.weights))
 
     def score(self, documents: DataFrame, name: str = "toxicity") -> DataFrame:
         """Add the probability that ``text`` is toxic, which depends on that text alone. There is no shuffle.
@@ -148,13 +154,22 @@ class ToxicityModel:
         Null and empty texts get the score of a text without telling words. Every row stays, repeated or not, and so
         does every column but one already called ``name``.
         """
-        ship_package(documents.sparkSession)
-        return documents.withColumn(name, F.arrow_udf(self.probabilities, "double")("text"))
+
+        def add_score(batches: Batches) -> Iterator[pa.RecordBatch]:
+            return (rows.append_column("p", pa.array(scores)) for rows, scores in self._scored(batches))
+
+        others = documents.drop(name)
+        plain = plainly_named(others)
+        return map_batches(plain, add_score, StructType([*plain.schema]).add("p", "double")).toDF(*others.columns, name)
 
     def keep_clean(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows that score below the threshold, unchanged."""
-        ship_package(documents.sparkSession)
-        return documents.where(F.arrow_udf(self.probabilities, "double")("text") < threshold)
+
+        def keep(batches: Batches) -> Iterator[pa.RecordBatch]:
+            return (rows.filter(scores < threshold) for rows, scores in self._scored(batches))
+
+        plain = plainly_named(documents)
+        return map_batches(plain, keep, plain.schema).toDF(*documents.columns)
 
 
 def _binomial_log_likelihood(hits: np.ndarray, trials: int) -> np.ndarray:
