@@ -15,15 +15,15 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from donorkeep.frames import summarise
 from donorkeep.llm.arrays import portions
-from donorkeep.llm.dataflow import Batches, map_batches, map_groups
+from donorkeep.llm.dataflow import Batches, map_batches, map_groups, plainly_named
 from donorkeep.llm.piece_lattice import best_states
 from donorkeep.llm.piece_model import SPACE, PieceModel
 from donorkeep.llm.texts import text_slices
 from donorkeep.llm.tokenizing import SLICE_BYTES
-from donorkeep.shipping import ship_package
 from donorkeep.sources.storage import materialize
 
 CHUNK_CHARACTERS = 2**14
@@ -60,12 +60,14 @@ def _transfers(batches: Batches, model: Broadcast) -> Iterator[pa.RecordBatch]:
         chunks = rows.select(["text", "start", "stop"]).to_pylist()
         stretches = [_stretch(model.value, **chunk) for chunk in chunks]
         parts = portions(np.array([len(text) * len(entries) for text, entries, _ in stretches]), _LANE_CHARACTERS)
-        matrices = [matrix.ravel() for part in parts for matrix in model.value.lattice.transfer_matrices(stretches[part])]
+        lattice = model.value.lattice
+        matrices = [matrix.ravel() for part in parts for matrix in lattice.transfer_matrices(stretches[part])]
         overhangs = [
             exits[:, 1] - len(text) + len(chunk["text"]) - chunk["stop"]
             for chunk, (text, _, exits) in zip(chunks, stretches)
         ]
-        yield pa.record_batch({"row_id": rows["row_id"], "chunk": rows["chunk"], "matrix": matrices, "overhangs": overhangs})
+        keys = {name: rows[name] for name in ("row_id", "chunk")}
+        yield pa.record_batch(keys | {"matrix": matrices, "overhangs": overhangs})
 
 
 def _scan(transfers: pa.Table) -> pa.Table:
@@ -78,15 +80,30 @@ def _scan(transfers: pa.Table) -> pa.Table:
     return pa.table(keys | {"start_shift": shifts[:-1], "stop_shift": shifts[1:]})
 
 
-def _traced(frame: DataFrame, model: Broadcast, normalise: bool) -> DataFrame:
-    """Replace ``text`` by the ``ids`` along its best path."""
+def _trace_chunks(batches: Batches, model: Broadcast) -> Iterator[pa.RecordBatch]:
+    for rows in text_slices(batches, SLICE_BYTES):
+        yield rows.drop_columns("text").append_column("ids", model.value.encode_normalised(rows["text"]))
+
 
+def _encode_ordinary(rows: DataFrame, model: Broadcast, with_decoded: bool) -> DataFrame:
     def trace(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches, SLICE_BYTES):
-            texts = model.value.normalise(rows["text"]) if normalise else rows["text"]
-            yield rows.drop_columns("text").append_column("ids", model.value.encode_normalised(texts))
+        for texts in text_slices(batches, SLICE_BYTES):
+            ids = model.value.encode_normalised(model.value.normalise(texts["text"]))
+            decoded = {"text": model.value.decode(ids)} if with_decoded else {}
+            yield pa.record_batch({"kept": texts["kept"], "ids": ids} | decoded)
+
+    schema = f"{rows.select('kept').schema.toDDL()}, ids array<int>" + (", text string" if with_decoded else "")
+    return map_batches(rows, trace, schema).selectExpr("*", "1 as n_chunks")
+
+
+def _decoded(encoded: DataFrame, model: Broadcast, name: str) -> DataFrame:
+    others = encoded.drop(name)
+    plain, place = plainly_named(others), others.columns.index("ids")
 
-    return map_batches(frame, trace, f"{frame.drop('text').schema.toDDL()}, ids array<int>")
+    def spell(batches: Batches) -> Iterator[pa.RecordBatch]:
+        return (rows.append_column("decoded", model.value.decode(rows.column(place))) for rows in batches)
+
+    return map_batches(plain, spell, StructType([*plain.schema]).add("decoded", "string")).toDF(*others.columns, name)
 
 
 def _encode_giants(giants: DataFrame, model: Broadcast, size: int) -> DataFrame:
@@ -105,19 +122,24 @@ def _encode_giants(giants: DataFrame, model: Broadcast, size: int) -> DataFrame:
     transfers = map_batches(spread, partial(_transfers, model=model), schema)
     shifts = map_groups(transfers, ["row_id"], _scan, "row_id long, chunk int, start_shift long, stop_shift long")
     between = "substr(text, start + start_shift + 1, stop + stop_shift - start - start_shift) as text"
-    parts = _traced(spread.join(shifts, ["row_id", "chunk"]).selectExpr("row_id", "chunk", between), model, False)
+    parts = spread.join(shifts, ["row_id", "chunk"]).selectExpr("row_id", "chunk", between)
+    parts = map_batches(parts, partial(_trace_chunks, model=model), "row_id long, chunk int, ids array<int>")
     ids = "flatten(sort_array(collect_list(struct(chunk, ids))).ids) as ids"
     whole = summarise(parts, ["row_id"], ids, "int(count(*)) as n_chunks")
     return chunks.where("chunk = 0").select("row_id", "kept").join(whole, "row_id").drop("row_id")
 
 
-def encode(documents: DataFrame, model_path: str, chunk_characters: int = CHUNK_CHARACTERS) -> DataFrame:
+def encode(
+    documents: DataFrame, model_path: str, chunk_characters: int = CHUNK_CHARACTERS, with_decoded: bool = False
+) -> DataFrame:
     """Replace ``text`` by its ``ids``, and add ``n_chunks``, the number of parts in which they were found.
 
     Texts of two chunks or more are giant. The ids are those of the ``sentencepiece`` package, with no start or end
     token, wherever the cuts fall. Only where a unigram model has equally good paths may another one be taken, and a
     model without byte fallback gives an unknown id per chunk for a run of unknown characters across a cut. Null and
     empty texts have no ids. Every row stays, repeated or not, as do columns other than these three.
+
+    ``with_decoded`` has the effect of a following ``decode``, but saves a second Python process per task.
     """
     model = PieceModel.load(model_path)
     if chunk_characters < 2 * model.longest_piece:
@@ -127,10 +149,12 @@ def encode(documents: DataFrame, model_path: str, chunk_characters: int = CHUNK_
     kept = F.struct(*[F.col(f"`{name}`") for name in others.columns]).cast(others.schema.toNullable())
     rows = documents.select(kept.alias("kept"), "text")
     # Counting bytes is free, and spares most texts the counting of characters.
-    is_giant = f"coalesce(if(octet_length(text) < {2 * chunk_characters}, 0, length(text)), 0) >= {2 * chunk_characters}"
-    ordinary = _traced(rows.where(f"not {is_giant}"), shared, True).selectExpr("*", "1 as n_chunks")
+    least = 2 * chunk_characters
+    is_giant = f"coalesce(octet_length(text) >= {least} and length(text) >= {least}, false)"
+    ordinary = _encode_ordinary(rows.where(f"not {is_giant}"), shared, with_decoded)
     giants = _encode_giants(rows.where(is_giant), shared, chunk_characters)
-    return ordinary.unionByName(giants).select("kept.*", "ids", "n_chunks")
+    encoded = ordinary.unionByName(_decoded(giants, shared, "text") if with_decoded else giants)
+    return encoded.selectExpr("kept.*", "* except (kept)")
 
 
 def decode(encoded: DataFrame, model_path: str, name: str = "text") -> DataFrame:
@@ -139,12 +163,4 @@ def decode(encoded: DataFrame, model_path: str, name: str = "text") -> DataFrame
     A null list gives null and an empty one empty text. Control ids give nothing, null ids and those outside the
     vocabulary read as the unknown one, and bytes that are no UTF-8 as U+FFFD. A column called ``name`` is replaced.
     """
-    ship_package(encoded.sparkSession)
-    model = encoded.sparkSession.sparkContext.broadcast(PieceModel.load(model_path))
-
-    def spell(ids: pa.Array) -> pa.Array:
-        sizes = ids.value_lengths().fill_null(0).to_numpy() + 1
-        texts = [model.value.decode(ids[part]) for part in portions(sizes, _LANE_CHARACTERS)]
-        return pa.chunked_array(texts, pa.string()).combine_chunks()
-
-    return encoded.withColumn(name, F.arrow_udf(spell, "string")("ids"))
+    return _decoded(encoded, encoded.sparkSession.sparkContext.broadcast(PieceModel.load(model_path)), name)

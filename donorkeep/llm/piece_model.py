@@ -19,6 +19,7 @@ from donorkeep.llm.tokenizing import WordMemo
 SPACE = "▁"
 
 _LATTICE_CHARACTERS = 2**17
+_IDS_SPELLED_AT_ONCE = 2**17
 # Numbers of fields and values in the model file's protocol buffer.
 _PIECES, _TRAINER_SPEC, _NORMALISER_SPEC = 1, 2, 3
 _PIECE_TYPE, _USER_DEFINED = 3, 4
@@ -63,7 +64,8 @@ class PieceModel:
     @classmethod
     def load(cls, path: str) -> "PieceModel":
         model = cls(Path(path).read_bytes())
-        types = {dict(_fields(piece)).get(_PIECE_TYPE) for number, piece in _fields(model._content) if number == _PIECES}
+        pieces = (piece for number, piece in _fields(model._content) if number == _PIECES)
+        types = {dict(_fields(piece)).get(_PIECE_TYPE) for piece in pieces}
         if model._kind not in (_UNIGRAM, _BPE) or _USER_DEFINED in types:
             raise ValueError(f"{path} is no unigram or BPE model without user-defined symbols")
         return model
@@ -153,12 +155,16 @@ class PieceModel:
         words = binary_array(content, cuts).cast(pa.binary()).view(pa.string())
         return self._memo.encode(list_array(words, np.searchsorted(cuts, offsets)))
 
-    def decode(self, ids: pa.Array) -> pa.Array:
-        """The text of each list of ids. See ``piece_codec.decode``."""
+    def _spell(self, ids: pa.Array) -> pa.Array:
         flat = pc.list_flatten(ids).fill_null(-1).to_numpy()
-        surfaces = self._surfaces.take(np.where((flat >= 0) & (flat < len(self._pieces)), flat, self._processor.unk_id()))
-        _, ends, content = surfaces.buffers()
+        valid = (flat >= 0) & (flat < len(self._pieces))
+        _, ends, content = self._surfaces.take(np.where(valid, flat, self._processor.unk_id())).buffers()
         offsets = np.frombuffer(ends, np.int64)[offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())]
-        prefix = " " if self._adds_space else ""
-        texts = [text.decode(errors="replace").removeprefix(prefix) for text in binary_array(content, offsets).to_pylist()]
+        prefix, spelled = " " if self._adds_space else "", binary_array(content, offsets).to_pylist()
+        texts = [text.decode(errors="replace").removeprefix(prefix) for text in spelled]
         return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The text of each list of ids. See ``piece_codec.decode``."""
+        parts = portions(pc.list_value_length(ids).fill_null(0).to_numpy() + 1, _IDS_SPELLED_AT_ONCE)
+        return pa.chunked_array([self._spell(ids[part]) for part in parts], pa.string()).combine_chunks()

@@ -108,8 +108,7 @@ def piece_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None
     """Every document's SentencePiece ids, and whether decoding them gives back its text."""
     model_path = vocabulary_path(PIECE_MODEL, tokenizer_dir)
     documents = read_table(spark, folder, "documents").selectExpr("doc_id", "text", "md5(coalesce(text, '')) as digest")
-    decoded = piece_codec.decode(piece_codec.encode(documents, model_path), model_path)
-    return decoded.selectExpr(
+    return piece_codec.encode(documents, model_path, with_decoded=True).selectExpr(
         "doc_id", "bigint(size(ids)) as n_tokens", "ids", "n_chunks", "md5(text) = digest as round_trip"
     )
 

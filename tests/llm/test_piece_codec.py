@@ -15,7 +15,7 @@ from tests.llm.corpus import documents, with_odd_rows
 from tests.support import frame
 
 MODEL = vocabulary_path(PIECE_MODEL)
-FRAGMENTS = ["the", "ing", "inter", "national", "a", "é", "ß", "12", "😀", "𐍈", "梦", ".", "=", "-", "\n", " ", " ", " "]
+FRAGMENTS = ["the", "ing", "inter", "national", "a", "é", "ß", "12", *"😀𐍈梦.=-\n   "]
 
 
 def _texts(count: int) -> list[str]:
