@@ -31,7 +31,7 @@ from donorkeep.sources.storage import materialize
 _END_TOKEN = 0
 _RARE_RANK, _BEFORE_TEXT = -1, -2
 # Softmaxes computed at once: few enough for their logits to stay in the processor's cache.
-_SOFTMAX_ROWS = 1024
+_SOFTMAX_ROWS = 768
 
 
 @dataclass(frozen=True)
@@ -70,8 +70,28 @@ class _Choices:
     outcomes: np.ndarray
 
 
+class _Sampler:
+    """Inverts the running sums of rows of odds in two short steps: first the stretch, then the place within it."""
+
+    def __init__(self, width: int):
+        self._stretch = max(size for size in range(1, math.isqrt(width) + 1) if width % size == 0)
+        self._before_stretch = np.tri(width + 1, width, -1, np.float32)[:: self._stretch].copy()
+        self._within_stretch = np.tri(self._stretch - 1, self._stretch, dtype=np.float32)
+
+    def draw(self, odds: np.ndarray, uniform: np.ndarray) -> np.ndarray:
+        rows, before = np.arange(len(odds)), self._before_stretch @ odds.T
+        targets = uniform * before[-1]
+        stretches = (before[1:-1] < targets).sum(axis=0)
+        own = odds.reshape(-1, self._stretch).take(rows * (len(before) - 1) + stretches, axis=0)
+        within = self._within_stretch @ own.T + before[stretches, rows]
+        return stretches * self._stretch + (within < targets).sum(axis=0)
+
+
 class Factorisation:
-    """The frequent tokens by rank, and the unigram probabilities of the classes and of the tokens in each."""
+    """The frequent tokens by rank, and the unigram probabilities of the classes and of the tokens in each.
+
+    Its methods take the weights as their exponentials, the ``factors``, so a softmax costs only multiplications.
+    """
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, smoothed_total: float, settings: MaxEntSettings):
         self.settings = settings
@@ -96,7 +116,7 @@ class Factorisation:
                 histories[number] = mix(histories[number] + earlier.view(np.uint64))
         return histories
 
-    def _choices(self, weights: np.ndarray, ranks: np.ndarray, sizes: np.ndarray) -> Iterator[_Choices]:
+    def _choices(self, factors: np.ndarray, ranks: np.ndarray, sizes: np.ndarray) -> Iterator[_Choices]:
         """The choice of every token's class, then that of each listed token within its class."""
         last = self.settings.width - 1
         histories = self._histories(ranks, sizes)
@@ -111,25 +131,23 @@ class Factorisation:
             rows = ((histories[:, tokens] ^ salts) >> (64 - self.settings.hash_bits)).view(np.int64)
             for start in range(0, len(tokens), _SOFTMAX_ROWS):
                 part = slice(start, start + _SOFTMAX_ROWS)
-                odds = weights.take(rows[0, part], axis=0)
-                for feature in rows[1:, part]:
-                    odds += weights.take(feature, axis=0)
-                np.exp(odds, out=odds)
-                odds *= self._priors.take(softmaxes[part], axis=0)
+                odds = self._priors.take(softmaxes[part], axis=0)
+                for feature in rows[:, part]:
+                    odds *= factors.take(feature, axis=0)
                 yield _Choices(tokens[part], rows[:, part], odds, outcomes[part])
 
-    def context_gains(self, weights: np.ndarray, ranks: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    def context_gains(self, factors: np.ndarray, ranks: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """For every token, log10 of its probability under the model over that under the unigram."""
         ones = np.ones(self.settings.width, np.float32)
         probabilities = np.ones(len(ranks))
-        for choice in self._choices(weights, ranks, sizes):
+        for choice in self._choices(factors, ranks, sizes):
             chosen = choice.odds[np.arange(len(choice.tokens)), choice.outcomes]
             probabilities[choice.tokens] *= chosen / (choice.odds @ ones)
         unigram = np.append(self._priors[:-1] * self._priors[-1, :-1, None], self._priors[-1, -1])
         return np.log10(probabilities / unigram[np.minimum(ranks, len(unigram) - 1)])
 
     def add_gradient(
-        self, tallies: np.ndarray, weights: np.ndarray, ranks: np.ndarray, sizes: np.ndarray, draws: np.ndarray
+        self, tallies: np.ndarray, factors: np.ndarray, ranks: np.ndarray, sizes: np.ndarray, draws: np.ndarray
     ) -> None:
         """Tally, per weight, the observed outcomes and the outcomes that the model draws in their place.
 
@@ -137,10 +155,9 @@ class Factorisation:
         instead of a whole row, and the sum estimates its curvature. ``draws`` is uniform in (0, 1).
         """
         width = self.settings.width
-        running_sum = np.triu(np.ones((width, width), np.float32))
-        for choice in self._choices(weights, ranks, sizes):
-            cumulative = choice.odds @ running_sum
-            drawn = (cumulative >= (draws[choice.tokens] * cumulative[:, -1])[:, None]).argmax(axis=1)
+        sampler = _Sampler(width)
+        for choice in self._choices(factors, ranks, sizes):
+            drawn = sampler.draw(choice.odds, draws[choice.tokens])
             wrong = np.flatnonzero(drawn != choice.outcomes)
             row_starts = choice.rows[:, wrong] * width
             for tally, outcomes in zip(tallies, (choice.outcomes, drawn)):
@@ -156,7 +173,7 @@ class MaxEntModel:
     train_tokens: int
     smoothed_total: float
     factorisation: Broadcast
-    weights: Broadcast
+    factors: Broadcast
 
     def score(self, documents: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id``, ``n_tokens``, ``n_known`` (seen in training) and two log10 probabilities
@@ -165,11 +182,11 @@ class MaxEntModel:
         A null text is an empty one: just the end token. Rows with null or repeated ids are scored like any other,
         and further columns are ignored.
         """
-        factorisation, weights = self.factorisation, self.weights
+        factorisation, factors = self.factorisation, self.factors
 
         def score_batches(batches: Batches) -> Iterator[pa.RecordBatch]:
             for rows in text_slices(batches):
-                yield _score_slice(rows, factorisation.value, weights.value)
+                yield _score_slice(rows, factorisation.value, factors.value)
 
         schema = "doc_id long, n_tokens long, log_counts double, gain double, n_rare long, rare array<long>"
         partial = map_batches(documents.selectExpr("bigint(doc_id) as doc_id", "text"), score_batches, schema)
@@ -194,7 +211,7 @@ class MaxEntModel:
         )
 
 
-def _score_slice(rows: pa.RecordBatch, factorisation: Factorisation, weights: np.ndarray) -> pa.RecordBatch:
+def _score_slice(rows: pa.RecordBatch, factorisation: Factorisation, factors: np.ndarray) -> pa.RecordBatch:
     """All that can be said without the counts of the rare tokens, and those tokens."""
     tokens, sizes = tokens_of(rows["text"])
     ranks, owners = factorisation.index.get_indexer(tokens), owners_of(sizes)
@@ -206,7 +223,7 @@ def _score_slice(rows: pa.RecordBatch, factorisation: Factorisation, weights: np
             "doc_id": rows["doc_id"],
             "n_tokens": sizes,
             "log_counts": log_counts.astype(float),
-            "gain": np.bincount(owners, factorisation.context_gains(weights, ranks, sizes)),
+            "gain": np.bincount(owners, factorisation.context_gains(factors, ranks, sizes)),
             "n_rare": n_rare,
             "rare": list_array(tokens[rare].view(np.int64), offsets_of(n_rare)),
         }
@@ -215,7 +232,7 @@ def _score_slice(rows: pa.RecordBatch, factorisation: Factorisation, weights: np
 
 def _tally_batch(batch: DataFrame, factorisation: Broadcast, weights: np.ndarray) -> np.ndarray:
     """Observed and drawn outcomes per weight, summed over one batch of the corpus."""
-    shared, size = batch.sparkSession.sparkContext.broadcast(weights), weights.size
+    shared, size = batch.sparkSession.sparkContext.broadcast(np.exp(weights)), weights.size
 
     def tally(batches: Batches) -> np.ndarray:
         tallies = np.zeros((2, size), np.uint32)
@@ -251,4 +268,4 @@ def train(documents: DataFrame, settings: MaxEntSettings = MaxEntSettings()) ->
         observed, drawn = _tally_batch(salted.where(f"pmod(salt, {settings.steps}) = {step}"), factorisation, weights)
         curvature += observed + drawn
         weights += settings.learning_rate * (observed - drawn) / curvature
-    return MaxEntModel(settings, counts, total, smoothed_total, factorisation, context.broadcast(weights))
+    return MaxEntModel(settings, counts, total, smoothed_total, factorisation, context.broadcast(np.exp(weights)))

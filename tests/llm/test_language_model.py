@@ -52,8 +52,8 @@ def test_probabilities_of_the_next_token_add_up_to_one(spark, rows, model):
     texts = [f"sky red {word}" for word in vocabulary] + ["sky red"]
     scored = documents(spark, enumerate(texts))
     tokens, sizes = language_model.tokens_of(scored.toArrow()["text"])
-    factors = model.factorisation.value
-    gains = factors.context_gains(model.weights.value, factors.index.get_indexer(tokens), sizes)[2::4]
+    classes = model.factorisation.value
+    gains = classes.context_gains(model.factors.value, classes.index.get_indexer(tokens), sizes)[2::4]
     counts = dict(model.counts.collect())
     unigram = [(counts.get(key, 0) + 0.1) / model.smoothed_total for key in tokens.view("i8")[2::4].tolist()]
     assert 10**gains @ unigram == pytest.approx(1, abs=1e-5)
@@ -73,7 +73,7 @@ def test_unseen_texts_score_better_than_under_the_unigram(spark, model):
 
 def test_the_layout_does_not_change_the_model(spark, rows, model):
     again = language_model.train(documents(spark, rows[::-1]).repartition(3), SMALL)
-    assert (again.weights.value == model.weights.value).all()
+    assert (again.factors.value == model.factors.value).all()
 
 
 def test_without_training_rows_every_token_is_the_unknown_one(spark):
