@@ -8,6 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# A page is the least that Parquet can skip, so tables that are probed for a few keys get small ones.
+SMALL_PAGES = {"parquet.page.row.count.limit": 500}
 
 _scratch_roots: dict[tuple[str, str], str] = {}
 _scratch_lock = threading.Lock()
@@ -121,17 +123,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_scratch_roots[owner]}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
+def materialize(frame: DataFrame, label: str, **options) -> DataFrame:
     """Compute a frame once into shared scratch space and read it back.
 
     Unlike a cache, the result outlives any executor, and later steps get column pruning and true sizes for
     choosing their joins.
     """
-    return _stored(frame, scratch_folder(frame.sparkSession, label))
+    return _stored(frame, scratch_folder(frame.sparkSession, label), **options)
 
 
-def _stored(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
+def _stored(frame: DataFrame, path: str, **options) -> DataFrame:
+    frame.write.options(**options).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

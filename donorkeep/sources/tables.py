@@ -39,4 +39,4 @@ def export_sheets(spark: SparkSession, sheets: Mapping[str, DataFrame], folder:
 def stored_donor_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The master's distinct ids, computed and sorted once for a stream that checks every batch against them."""
     ids = read_table(spark, folder, "donor_master").select("donor_id").distinct()
-    return storage.materialize(ids.sortWithinPartitions("donor_id"), "donor-ids")
+    return storage.materialize(ids.orderBy("donor_id"), "donor-ids", **storage.SMALL_PAGES)

@@ -10,7 +10,7 @@ from donorkeep.operators.cleaning import clean_donors
 from donorkeep.sources import key_ranges, storage
 from donorkeep.sources.keyed_table import KeyedTable
 from donorkeep.sources.schemas import INT, TEXT, record
-from donorkeep.sources.tables import read_table
+from donorkeep.sources.tables import read_table, stored_donor_ids
 from donorkeep.streaming.monitors import CurrentRisk
 from donorkeep.streaming.observation_store import ObservationStore
 from donorkeep.streaming.register_views import DonorTotals, LiveRegister, MaturedLabels, MonthlyUnits
@@ -60,7 +60,8 @@ def rows_scanned(spark, tmp_path_factory):
 
 def test_the_ledger_and_all_views_together_read_a_fraction_of_one_pass(spark, empty_dir, tmp_path, rows_scanned):
     register = entries(spark, empty_dir, 0, DONATIONS, 100_000)
-    donors = storage.materialize(register.select("donor_id").distinct().orderBy("donor_id"), "donors")
+    register.select("donor_id").write.parquet(f"{tmp_path}/donor_master.parquet")
+    donors = stored_donor_ids(spark, str(tmp_path))
     views = [kind(spark, str(tmp_path), donors) for kind in (MonthlyUnits, DonorTotals, MaturedLabels)]
     live = LiveRegister(spark, str(tmp_path), views)
     live.absorb(register, 0)
