@@ -81,6 +81,11 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.store(labels, "labels")
 
 
+def forest_labels(summaries: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``label`` of every ``node`` in stored ``LinkSummary`` tables."""
+    return connected_components(summaries.where("node != root").selectExpr("node", "root as other"), scratch)
+
+
 def describe_nodes(nodes: DataFrame, summaries: DataFrame, scratch: Scratch) -> DataFrame:
     """Add ``n_links`` and ``component_id`` to nodes that stand for ``copies`` equal items, the least ``first_id``.
 
@@ -88,8 +93,7 @@ def describe_nodes(nodes: DataFrame, summaries: DataFrame, scratch: Scratch) ->
     tells components apart even where ids are null or repeated.
     """
     summaries = scratch.store(summaries, "links")
-    labels = connected_components(summaries.where("node != root").selectExpr("node", "root as other"), scratch)
-    linked = summarise(summaries, ["node"], "sum(links) as links").join(labels, "node")
+    linked = summarise(summaries, ["node"], "sum(links) as links").join(forest_labels(summaries, scratch), "node")
     linked = scratch.store(linked.join(nodes.select("node", "first_id"), "node"), "linked")
     smallest = summarise(linked, ["label"], "min(first_id) as smallest_id")
     return nodes.join(linked.drop("first_id").join(smallest, "label"), "node", "left").selectExpr(

@@ -162,9 +162,9 @@ def probably_among(frame: DataFrame, wanted: DataFrame, hashed: str) -> tuple[Da
 
 
 def in_tiles(members: DataFrame) -> DataFrame:
-    """Copy each row to the tiles ``(low, high)`` that pair its ``block`` with each of its group's ``blocks``.
+    """Copy each row to the tiles ``(low, high)`` that pair its ``block`` with each of its group's first ``blocks``.
 
-    Two rows of different blocks meet in exactly one tile, and a tile holds two blocks at most.
+    Two rows of different blocks meet in one tile at most, and a tile holds two blocks at most.
     """
     copies = members.selectExpr("*", "explode(sequence(0, blocks - 1)) as other")
     return copies.selectExpr("* except (other, blocks)", "least(block, other) as low", "greatest(block, other) as high")

@@ -3,13 +3,15 @@
 1. Count the shingles that recur, to put frequent ones last in every set.
 2. Sign each set's prefix (see ``prefix_signatures``), and let equal sets continue as one node.
 3. Give each signature to its smallest set. All sets with a signature of one such leader form a group.
-4. Cut groups into tiles of bounded size. A tile gets all its overlaps from one matrix product and returns only a
-   spanning forest and link counts, so the pairs of a large family of near copies are never rows.
+4. In crowded groups, find in linear time the families whose members need not be compared with each other: cliques
+   if links are counted (see ``jaccard_cliques``), and otherwise any sets that are already known to be connected.
+5. Cut the remaining comparisons into tiles of bounded size. A tile gets all its overlaps from one matrix product and
+   returns only a spanning forest and link counts, so the pairs of a large family of near copies are never rows.
 
 Shingles are told apart by 64-bit hashes, and whole sets by 128-bit ones.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -21,9 +23,9 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from donorkeep.frames import first_per_key, summarise
+from donorkeep.frames import first_per_key, listed, stacked, summarise
 from donorkeep.llm.arrays import list_array, offsets_of, owners_of, run_offsets
-from donorkeep.llm.components import LINK_SUMMARY, LinkSummary, describe_nodes
+from donorkeep.llm.components import LINK_SUMMARY, LinkSummary, describe_nodes, forest_labels
 from donorkeep.llm.dataflow import (
     Batches,
     count_keys,
@@ -34,6 +36,7 @@ from donorkeep.llm.dataflow import (
     plainly_named,
     probably_among,
 )
+from donorkeep.llm.jaccard_cliques import clique_links, find_cliques
 from donorkeep.llm.prefix_signatures import TokenOrder
 from donorkeep.llm.texts import shingles, sorted_sets, text_slices
 from donorkeep.sources.storage import Scratch, materialize
@@ -50,7 +53,8 @@ class JoinSettings:
 
     The other fields share out the work and never change a result. Shingles seen ``pair_count`` times sign in pairs
     and those seen ``triple_count`` times in threes; at most ``max_frequent`` of them are broadcast. A tile holds two
-    blocks of about ``block_sets`` sets or ``block_shingles`` shingles.
+    blocks of about ``block_sets`` sets or ``block_shingles`` shingles. Groups of ``crowded_blocks`` blocks or more
+    are searched for cliques first.
     """
 
     threshold: float = 0.8
@@ -60,6 +64,7 @@ class JoinSettings:
     max_frequent: int = 2**19
     block_sets: int = 1024
     block_shingles: int = 2**19
+    crowded_blocks: int = 2
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1:
@@ -69,6 +74,14 @@ class JoinSettings:
     def ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10**6)
 
+    def blocks(self, sets: str, total_size: str) -> str:
+        """The number of blocks for so many sets with so many shingles in all, as SQL."""
+        load = f"greatest(({sets}) / {self.block_sets}, ({total_size}) / {self.block_shingles})"
+        return f"int(least(ceil({load}), {sets}))"
+
+
+_FamilyFinder = Callable[[DataFrame, JoinSettings, Scratch], tuple[DataFrame, DataFrame]]
+
 
 def _profiles(keyed: DataFrame, settings: JoinSettings, scratch: Scratch) -> DataFrame:
     """One stored row per document, with the size, fingerprint and signatures of its set."""
@@ -152,7 +165,10 @@ def _overlaps(tokens: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np
 
 
 def _verify_tile(tile: pa.Table, settings: JoinSettings) -> pa.Table:
-    """The links between a tile's two blocks. A pair that meets in several groups counts under its least leader."""
+    """The links between a tile's two blocks, but for those within a family.
+
+    A pair that meets in several groups counts under its least leader.
+    """
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
     tokens, sizes = sorted_sets(*shingles(tile["text"], settings.shingle_words))
@@ -160,37 +176,100 @@ def _verify_tile(tile: pa.Table, settings: JoinSettings) -> pa.Table:
     share, whole = settings.ratio.as_integer_ratio()
     linked = overlaps * (share + whole) >= (sizes[left, None] + sizes[right]) * share
     leaders = pc.list_flatten(tile["earlier"]).to_numpy(), pc.list_value_length(tile["earlier"]).to_numpy()
-    linked &= _overlaps(*leaders, left, right) == 0
+    families = tile["family"].to_numpy()
+    linked &= (_overlaps(*leaders, left, right) == 0) & (families[left, None] != families[right])
     rows, columns = np.nonzero(np.triu(linked, 1) if low == high else linked)
     summary = LinkSummary(tile)
     summary.add(left[rows], right[columns])
     return summary.table()
 
 
-def _verified(
-    keyed: DataFrame, nodes: DataFrame, memberships: DataFrame, settings: JoinSettings, scratch: Scratch
-) -> DataFrame:
-    """Fetch the text of each candidate, which is smaller than its set, and verify all tiles."""
-    load = f"greatest(count(*) / {settings.block_sets}, sum(size) / {settings.block_shingles})"
-    groups = summarise(memberships, ["leader"], f"int(least(ceil({load}), count(*))) as blocks")
-    joined = memberships.join(scratch.store(groups, "groups"), "leader")
-    candidates = summarise(joined, ["node"], "collect_list(struct(leader, blocks)) as groups").join(nodes, "node")
+def _tile_links(tiles: DataFrame, settings: JoinSettings) -> DataFrame:
+    return map_groups(tiles, ["leader", "low", "high"], partial(_verify_tile, settings=settings), LINK_SUMMARY)
+
+
+def _with_texts(members: DataFrame, keyed: DataFrame, nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add each member's ``copies``, its ``earlier`` leaders and its ``text``, which is smaller than its set."""
+    groups = f"collect_list(struct({listed(members.drop('node').columns)})) as groups"
+    candidates = summarise(members, ["node"], groups).join(nodes, "node")
     candidates = scratch.store(candidates.selectExpr("node", "copies", "groups", "source.*"), "candidates")
     texts = probably_among(keyed, candidates, "row_key")[0].selectExpr("struct(doc_id, row_key) as source", "text")
     sources = candidates.selectExpr("* except (doc_id, row_key)", "struct(doc_id, row_key) as source")
-    members = first_per_key(texts, "source", "source").join(sources, "source").selectExpr(
+    fetched = first_per_key(texts, "source", "source").join(sources, "source").selectExpr(
         "node", "copies", "text", "groups.leader as leaders", "inline(groups)"
     )
-    placed = members.selectExpr(
-        "* except (leaders)",
-        "filter(leaders, other -> other < leader) as earlier",
-        "int(pmod(xxhash64(node), blocks)) as block",
+    return fetched.selectExpr("* except (leaders)", "filter(leaders, other -> other < leader) as earlier")
+
+
+def _in_blocks(members: DataFrame, settings: JoinSettings, scratch: Scratch) -> DataFrame:
+    """Give each member a ``block``, and the number of ``blocks`` from the first that it must be compared with.
+
+    A group's largest family fills its last blocks, which meet only the others. A group that is one family goes.
+    """
+    families = summarise(members, ["leader", "family"], "count(*) as sets", "sum(size) as size")
+    totals = "max(struct(sets, size, family)) as largest", "sum(sets) as sets", "sum(size) as size"
+    groups = summarise(families, ["leader"], *totals).where("sets > largest.sets").selectExpr(
+        "leader",
+        "largest.family as largest",
+        f"{settings.blocks('sets', 'size')} = 1 as undivided",
+        f"{settings.blocks('sets - largest.sets', 'size - largest.size')} as loose_blocks",
+        f"{settings.blocks('largest.sets', 'largest.size')} as family_blocks",
+    )
+    return members.join(scratch.store(groups, "groups"), "leader").selectExpr(
+        "leader",
+        "node",
+        "family",
+        """int(case when undivided then 0 when family = largest then loose_blocks + pmod(xxhash64(node), family_blocks)
+            else pmod(xxhash64(node), loose_blocks) end) as block""",
+        "if(undivided, 1, loose_blocks + if(family = largest, 0, family_blocks)) as blocks",
     )
-    verify = partial(_verify_tile, settings=settings)
-    return map_groups(in_tiles(placed), ["leader", "low", "high"], verify, LINK_SUMMARY)
 
 
-def _joined(documents: DataFrame, settings: JoinSettings) -> DataFrame:
+def _cliques(crowded: DataFrame, settings: JoinSettings, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Families in which everyone links with everyone, and a summary of all those links."""
+    cliques = find_cliques(crowded, settings.shingle_words, settings.ratio, scratch)
+    return cliques.selectExpr("node", "clique as family"), clique_links(cliques, scratch)
+
+
+def _connected_sets(crowded: DataFrame, settings: JoinSettings, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Families that hang together, and a summary of just enough of their links to show it.
+
+    Each group is dealt twice into random blocks, which are compared only with themselves. The second deal ties
+    together what the first has found.
+    """
+    dealt = crowded.selectExpr("*", "explode(array(0, 1)) as deal").selectExpr(
+        "* except (earlier)",
+        "cast(array() as array<long>) as earlier",
+        "node as family",
+        "deal * blocks + pmod(xxhash64(node, deal), blocks) as block",
+    )
+    links = scratch.store(_tile_links(dealt.selectExpr("*", "block as low", "block as high"), settings), "first-links")
+    return forest_labels(links, scratch).selectExpr("node", "label as family"), links
+
+
+def _verified(
+    keyed: DataFrame,
+    nodes: DataFrame,
+    memberships: DataFrame,
+    find_families: _FamilyFinder,
+    settings: JoinSettings,
+    scratch: Scratch,
+) -> DataFrame:
+    """Summaries of the links within families, and of all other links."""
+    groups = summarise(memberships, ["leader"], f"{settings.blocks('count(*)', 'sum(size)')} as blocks")
+    crowds = scratch.store(groups.where(f"blocks >= {settings.crowded_blocks}"), "crowds")
+    members, summaries = memberships.selectExpr("*", "bigint(null) as family"), []
+    if not crowds.isEmpty():
+        crowded = _with_texts(memberships.join(crowds, "leader"), keyed, nodes, scratch)
+        families, inner_links = find_families(crowded, settings, scratch)
+        members, summaries = memberships.join(families, "node", "left"), [inner_links]
+    # Families are named after nodes. Any other node is a family of its own, under a negative number.
+    members = members.selectExpr("leader", "node", "size", "coalesce(family, ~node) as family")
+    tiles = in_tiles(_with_texts(_in_blocks(members, settings, scratch), keyed, nodes, scratch))
+    return stacked([*summaries, _tile_links(tiles, settings)])
+
+
+def _joined(documents: DataFrame, find_families: _FamilyFinder, settings: JoinSettings) -> DataFrame:
     keyed = documents.selectExpr("bigint(doc_id) as doc_id", "text", _ROW_KEY)
     with Scratch(documents.sparkSession) as scratch:
         profiles = _profiles(keyed, settings, scratch)
@@ -204,7 +283,8 @@ def _joined(documents: DataFrame, settings: JoinSettings) -> DataFrame:
         )
         nodes = scratch.store(nodes, "sets")
         memberships = scratch.store(_memberships(profiles, settings.ratio, scratch), "memberships")
-        described = describe_nodes(nodes, _verified(keyed, nodes, memberships, settings, scratch), scratch)
+        summaries = _verified(keyed, nodes, memberships, find_families, settings, scratch)
+        described = describe_nodes(nodes, summaries, scratch)
         result = profiles.join(described, "fingerprint", "left").selectExpr(
             "doc_id",
             "size as n_shingles",
@@ -224,7 +304,7 @@ def self_join(documents: DataFrame, settings: JoinSettings = JoinSettings()) ->
     or blank one has none and links with nothing. Rows with repeated ids are separate rows, so repeated rows link with
     each other. A row with a null id takes part but names no component. Further columns are ignored.
     """
-    return _joined(documents, settings).drop("row_key", "label")
+    return _joined(documents, _cliques, settings).drop("row_key", "label")
 
 
 def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -233,7 +313,7 @@ def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSett
     Null ids come last, and a hash of the text decides between equal ids. Null and blank texts are nobody's
     duplicates and stay, though a row that is repeated in both id and text stays only once.
     """
-    joined, group = _joined(documents, settings), "label, if(label is null, row_key, 0)"
+    joined, group = _joined(documents, _connected_sets, settings), "label, if(label is null, row_key, 0)"
     winners = materialize(first_per_key(joined, group, "doc_id nulls last, row_key"), "winners")
     losers = materialize(joined.select("row_key").exceptAll(winners.select("row_key")), "losers")
     names = plainly_named(documents).columns

@@ -7,7 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from donorkeep.llm import jaccard_join
 from donorkeep.llm.arrays import mix
+from donorkeep.llm.dataflow import in_tiles
 from donorkeep.llm.jaccard_join import JoinSettings, drop_near_duplicates, self_join
 from donorkeep.llm.prefix_signatures import TokenOrder
 from tests.llm.corpus import documents, links_and_components, prose, with_odd_rows, words_of
@@ -18,6 +20,13 @@ def _shingles(text: str | None, width: int) -> set:
     return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, 1))} if words else set()
 
 
+def _brute_force(rows: list[tuple], join: JoinSettings) -> list[tuple]:
+    ids, sets = [doc_id for doc_id, _ in rows], [_shingles(text, join.shingle_words) for _, text in rows]
+    sizes, overlaps = np.array(list(map(len, sets))), np.array([[len(a & b) for b in sets] for a in sets])
+    linked = (overlaps > 0) & (100 * overlaps >= round(100 * join.threshold) * (sizes[:, None] + sizes - overlaps))
+    return [(*row, group, n) for *row, (n, group) in zip(ids, sizes.tolist(), links_and_components(ids, linked))]
+
+
 def _families() -> list[str]:
     """Copies of copies with small edits, texts that share a long passage, and a crowd of exact copies."""
     chance = random.Random(1)
@@ -76,11 +85,49 @@ def test_one_frequent_token_in_common_makes_no_candidate():
 )
 def test_links_and_components_equal_brute_force(spark, join):
     rows = with_odd_rows(_families())
-    ids, sets = [doc_id for doc_id, _ in rows], [_shingles(text, join.shingle_words) for _, text in rows]
-    sizes, overlaps = np.array(list(map(len, sets))), np.array([[len(a & b) for b in sets] for a in sets])
-    linked = (overlaps > 0) & (100 * overlaps >= round(100 * join.threshold) * (sizes[:, None] + sizes - overlaps))
-    expected = [(*row, group, n) for *row, (n, group) in zip(ids, sizes.tolist(), links_and_components(ids, linked))]
-    assert Counter(map(tuple, self_join(documents(spark, rows), join).collect())) == Counter(expected)
+    assert Counter(map(tuple, self_join(documents(spark, rows), join).collect())) == Counter(_brute_force(rows, join))
+
+
+def test_the_rows_that_stay_from_crowded_groups_equal_brute_force(spark):
+    rows, join = list(enumerate(_families())), JoinSettings(block_sets=5)
+    remaining = drop_near_duplicates(documents(spark, rows), join).collect()
+    assert sorted(row.doc_id for row in remaining) == sorted({row[2] for row in _brute_force(rows, join)})
+
+
+@pytest.fixture
+def tiled_rows(monkeypatch) -> list[int]:
+    """The number of rows that each join sends to the tiles that pair its blocks."""
+    counts = []
+
+    def counting(members):
+        tiles = in_tiles(members)
+        counts.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(jaccard_join, "in_tiles", counting)
+    return counts
+
+
+def _edited_copies(edits: list[int]) -> list[tuple]:
+    """Copies of one text of 150 words, each with so many words replaced by words of its own."""
+    chance = random.Random(4)
+    words, rows = prose(chance, 150).split(), []
+    for doc_id, count in enumerate(edits):
+        places = chance.sample(range(len(words)), count)
+        rows.append((doc_id, " ".join(f"own{doc_id}" if n in places else word for n, word in enumerate(words))))
+    return rows
+
+
+def test_close_copies_get_exact_link_counts_without_meeting_each_other(spark, tiled_rows):
+    rows, join = _edited_copies([1] * 600 + [2, 2, 3, 4]), JoinSettings(block_sets=10)
+    assert Counter(map(tuple, self_join(documents(spark, rows), join).collect())) == Counter(_brute_force(rows, join))
+    assert 0 < tiled_rows[0] < 10 * len(rows)
+
+
+def test_a_connected_crowd_is_dropped_without_comparing_all_its_blocks(spark, tiled_rows):
+    rows = _edited_copies([1, 2] * 300)
+    remaining = drop_near_duplicates(documents(spark, rows), JoinSettings(block_sets=10)).collect()
+    assert [row.doc_id for row in remaining] == [0] and tiled_rows[0] < 10 * len(rows)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
