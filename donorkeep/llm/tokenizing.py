@@ -18,6 +18,9 @@ SLICE_BYTES = 2**22
 _REMEMBERED_BYTES = 2**24
 _TEXTS_PER_CALL = 1024
 _PROBE = "It's 12 o'clock,\n\tisn't it?  Ünï-code ́ ... end"
+# Latin letters, then the marks that end a clause.
+_PLAIN_WORD = "^([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:]*)$"
+_PLAIN_PROBES = ("Word", "WORD,", "Déjà.", "the?!", "end;:")
 
 
 def vocabulary_path(file_name: str, folder: str | None = None) -> str:
@@ -51,10 +54,17 @@ class WordMemo:
         return list_array(per_word.values, per_word.offsets.to_numpy()[words_per_text.offsets.to_numpy()])
 
 
+def _bare_parts(words: pa.Array) -> pa.ListArray:
+    """Each plain word as its letters, with A-Z lower-cased, and its punctuation. Any other word stays whole."""
+    spaced = pc.replace_substring_regex(pc.ascii_lower(words), _PLAIN_WORD, r"\1 \2")
+    return pc.split_pattern(pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), spaced, words), " ")
+
+
 class JsonTokenizer:
     """A tokenizer of the ``tokenizers`` library. It travels as its JSON, so executors need no file.
 
-    One that marks word ends and drops white space gives a text the ids of its words, and is run word by word.
+    One that marks word ends and drops white space gives a text the ids of its words, and is run word by word. If
+    it also ignores case and cuts off punctuation, the variants of a word share one encoding.
     """
 
     def __init__(self, definition: str):
@@ -66,7 +76,7 @@ class JsonTokenizer:
         self._tokenizer.no_padding()
         marks_ends = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         word_wise = marks_ends and self._ids_of([_PROBE]).values == self._ids_of(_PROBE.split()).values
-        self._memo = WordMemo(lambda words: self._ids_of(words.to_pylist())) if word_wise else None
+        self._memo = self._word_memo() if word_wise else None
 
     @classmethod
     def load(cls, path: str) -> "JsonTokenizer":
@@ -75,6 +85,12 @@ class JsonTokenizer:
     def __reduce__(self):
         return type(self), (self._definition,)
 
+    def _word_memo(self) -> WordMemo:
+        memo = WordMemo(lambda words: self._ids_of(words.to_pylist()))
+        if memo.encode(_bare_parts(pa.array(_PLAIN_PROBES))) != self._ids_of(_PLAIN_PROBES):
+            return memo
+        return WordMemo(lambda words: memo.encode(_bare_parts(words)))
+
     def _ids_of(self, texts: Sequence[str]) -> pa.ListArray:
         calls = (self._tokenizer.encode_batch_fast(part, False, False) for part in batched(texts, _TEXTS_PER_CALL))
         ids = [encoding.ids for encoding in chain.from_iterable(calls)]
