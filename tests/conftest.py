@@ -10,6 +10,7 @@ from tests.support import data_folder, write_tables
 _TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
+    "spark.stage.maxConsecutiveAttempts": "50",
     "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
 }

@@ -4,7 +4,9 @@ import contextlib
 import io
 import math
 import os
-from collections.abc import Iterable, Sequence
+import threading
+from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -99,6 +101,32 @@ def read_csv_folder(folder: Path) -> pd.DataFrame:
     return pd.concat([pd.read_csv(path) for path in sorted(folder.glob("*.csv"))], ignore_index=True)
 
 
+@contextlib.contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
+    """Make Spark forget all shuffle output again and again, as it does when an executor is lost.
+
+    The pauses grow, so that every stage finishes in the end. Fails unless some stage had to be run again.
+    """
+    outputs, status = spark._jsc.sc().env().mapOutputTracker(), spark.sparkContext.statusTracker()
+    earlier_jobs, finished = set(status.getJobIdsForGroup()), threading.Event()
+
+    def lose() -> None:
+        pause = 1.0
+        while not finished.wait(pause := 1.15 * pause):
+            outputs.removeOutputsOnExecutor(spark._jsc.sc().env().executorId())
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose)
+        try:
+            yield
+        finally:
+            finished.set()
+    losses.result()
+    jobs = filter(None, map(status.getJobInfo, set(status.getJobIdsForGroup()) - earlier_jobs))
+    stages = filter(None, (status.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert any(stage.currentAttemptId > 0 for stage in stages), "no stage was run again"
+
+
 def physical_plan(result: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         result.explain("formatted")
