@@ -15,7 +15,7 @@ from donorkeep.llm import plain_sql, queries
 from donorkeep.parallel import run_together
 from donorkeep.sources.storage import materialize
 from tests.llm.corpus import SCHEMAS, prose, with_clashing_columns, with_odd_rows, write_folder
-from tests.support import assert_same_rows, data_folder, pairwise_auc, pandas_rows
+from tests.support import assert_same_rows, data_folder, losing_shuffle_output, pairwise_auc, pandas_rows
 
 EVERY_QUERY = (
     corpus_pipeline.run,
@@ -57,6 +57,13 @@ def test_empty_tables_give_empty_results_with_the_usual_columns(spark, tmp_path,
         assert result.num_rows == 0 and result.column_names == results[query].column_names
 
 
+def test_lost_shuffle_output_changes_no_result(spark, results):
+    with losing_shuffle_output(spark):
+        disturbed = _run_all(spark, data_folder("sf0.01"))
+    for query, result in disturbed.items():
+        assert_same_rows(result, results[query])
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
