@@ -1,13 +1,13 @@
 """Near-duplicate embeddings, found with one small-world graph per shard.
 
-Equal vectors continue as one node. Each label's nodes are dealt into shards of bounded size, and every shard is
-queried with itself and with every later one, so that each pair of nodes is tried in exactly one task. The task widens
-its beam until an audit against brute force passes, verifies the cosines in double precision, and returns a spanning
-forest and link counts rather than pairs.
+Equal vectors continue as one node. Each label's nodes are dealt into shards of bounded size. One task builds a shard's
+graph, queries it with its own nodes and stores it; further tasks query it with each later shard. So a graph is built
+once, and each pair of nodes is tried in exactly one task. A task widens its beam until an audit against brute force
+passes, verifies the cosines in double precision, and returns a spanning forest and link counts rather than pairs.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from donorkeep.frames import summarise
+from donorkeep.frames import stacked, summarise
 from donorkeep.llm.components import LINK_SUMMARY, LinkSummary, describe_nodes
 from donorkeep.llm.dataflow import in_tiles, map_groups
 from donorkeep.llm.small_world import BATCH, SmallWorld, paired_products
@@ -26,6 +26,7 @@ from donorkeep.sources.storage import Scratch, materialize
 
 # The graph works in single precision, so it is asked for slightly more than is verified.
 _ROUNDING_MARGIN = 1e-4
+_LINKS_AND_GRAPH = f"{LINK_SUMMARY}, pool long, block int, blocks int, edges binary"
 
 
 @dataclass(frozen=True)
@@ -48,9 +49,8 @@ class DedupSettings:
 class ShardSearch:
     """The search of one graph for one shard of queries, which are the graph's own nodes if ``queries`` is None."""
 
-    def __init__(self, indexed: np.ndarray, queries: np.ndarray | None, settings: DedupSettings):
-        self._graph = SmallWorld(indexed, settings.degree, settings.beam, settings.seed)
-        self._indexed, self._settings = indexed, settings
+    def __init__(self, graph: SmallWorld, indexed: np.ndarray, queries: np.ndarray | None, settings: DedupSettings):
+        self._graph, self._indexed, self._settings = graph, indexed, settings
         self._is_own = queries is None
         self._queries = indexed if self._is_own else queries
 
@@ -95,19 +95,67 @@ class ShardSearch:
             yield rows[lanes[linked]], nodes[linked]
 
 
-def _link_tile(tile: pa.Table, settings: DedupSettings) -> pa.Table:
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    tile = tile.sort_by([("block", "ascending"), ("draw", "ascending")])
-    vectors, summary = unit_rows(matrix_of(tile)), LinkSummary(tile)
-    indexed = np.count_nonzero(tile["block"].to_numpy() == low)
-    first_query = 0 if low == high else indexed
-    if indexed > 0 and first_query < len(tile):
-        search = ShardSearch(vectors[:indexed], None if low == high else vectors[indexed:], settings)
-        for queries, nodes in search.links():
-            summary.add(first_query + queries, nodes)
+def _in_graph_order(nodes: pa.Table) -> pa.Table:
+    return nodes.sort_by([(name, "ascending") for name in ("block", "draw", "node")])
+
+
+def _index_shard(shard: pa.Table, settings: DedupSettings) -> pa.Table:
+    """The links within a shard and, if later shards will query it, one more row with the ``edges`` of its graph."""
+    shard = _in_graph_order(shard)
+    vectors, summary = unit_rows(matrix_of(shard)), LinkSummary(shard)
+    graph = SmallWorld.build(vectors, settings.degree, settings.beam, settings.seed)
+    for queries, nodes in ShardSearch(graph, vectors, None, settings).links():
+        summary.add(queries, nodes)
+    is_last = shard["block"][0].as_py() == shard["blocks"][0].as_py() - 1
+    edges = pa.array([] if is_last else [graph.edges()], pa.binary())
+    saved = shard.select(["pool", "block", "blocks"])[: len(edges)].append_column("edges", edges)
+    return pa.concat_tables([summary.table(), saved], promote_options="default")
+
+
+def _query_shard(tile: pa.Table, settings: DedupSettings) -> pa.Table:
+    """The links between a tile's two shards. The graph of the earlier one comes as one more row."""
+    members = _in_graph_order(tile.filter(tile["edges"].is_null()))
+    summary = LinkSummary(members)
+    indexed = np.count_nonzero(members["block"].to_numpy() == tile["low"][0].as_py())
+    if 0 < indexed < len(members):
+        vectors, asked = np.split(unit_rows(matrix_of(members)), [indexed])
+        graph = SmallWorld.restore(vectors, tile["edges"].drop_null()[0].as_py())
+        for queries, nodes in ShardSearch(graph, vectors, asked, settings).links():
+            summary.add(indexed + queries, nodes)
     return summary.table()
 
 
+def _in_shards(nodes: DataFrame, settings: DedupSettings, scratch: Scratch) -> DataFrame:
+    """Each node with the ``pool`` of those it can be compared with, and its ``block`` among that pool's ``blocks``."""
+    members = nodes.selectExpr(
+        "struct(item.scope, size(item.embedding) as dimension) as kind",
+        "node",
+        "copies",
+        "item.embedding",
+        "xxhash64(item.embedding) as draw",
+    )
+    pools = summarise(members, ["kind"], "min(node) as pool", f"int(ceil(count(*) / {settings.shard_rows})) as blocks")
+    placed = members.join(scratch.store(pools, "pools"), "kind")
+    return placed.selectExpr("* except (kind)", "int(pmod(draw, blocks)) as block")
+
+
+def _link_summaries(placed: DataFrame, settings: DedupSettings, scratch: Scratch) -> DataFrame:
+    """The links within every shard and between any two of one pool."""
+
+    def per_group(rows: DataFrame, keys: list[str], step: Callable, schema: str) -> DataFrame:
+        # The groups are small but slow, so they must not be merged into few tasks by their size.
+        spread = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+        return map_groups(spread, keys, partial(step, settings=settings), schema)
+
+    indexed = scratch.store(per_group(placed, ["pool", "block"], _index_shard, _LINKS_AND_GRAPH), "graphs")
+    graphs = indexed.where("edges is not null").selectExpr(
+        "pool", "block as low", "explode(sequence(block + 1, blocks - 1)) as high", "edges"
+    )
+    tiles = stacked([in_tiles(placed).where("low < high"), graphs])
+    inner = indexed.where("edges is null").select("node", "root", "links")
+    return inner.union(per_group(tiles, ["pool", "low", "high"], _query_shard, LINK_SUMMARY))
+
+
 def near_duplicates(vectors: DataFrame, within: str = "label", settings: DedupSettings = DedupSettings()) -> DataFrame:
     """One row per input row: ``vec_id``, ``n_links`` (other rows linked with it), ``component_id`` (the smallest id
     that links lead to, its own included) and ``kept`` (it has that id).
@@ -117,24 +165,12 @@ def near_duplicates(vectors: DataFrame, within: str = "label", settings: DedupSe
     component, links with nothing. Rows with repeated ids are separate rows, so repeated rows link with each other.
     A row with a null id takes part but names no component. Further columns are ignored.
     """
-    spark = vectors.sparkSession
     item = f"if(({within}) is not null and {USABLE}, struct({within} as scope, embedding), null) as item"
     rows = vectors.selectExpr("bigint(vec_id) as vec_id", item)
-    with Scratch(spark) as scratch:
+    with Scratch(vectors.sparkSession) as scratch:
         nodes = summarise(rows.where("item is not null"), ["item"], "min(vec_id) as first_id", "count(*) as copies")
         nodes = scratch.store(nodes.selectExpr("*", "monotonically_increasing_id() as node"), "vectors")
-        members = nodes.selectExpr(
-            "struct(item.scope, size(item.embedding) as dimension) as pool",
-            "node",
-            "copies",
-            "item.embedding",
-            "xxhash64(item.embedding) as draw",
-        )
-        pools = summarise(members, ["pool"], f"int(ceil(count(*) / {settings.shard_rows})) as blocks")
-        placed = members.join(scratch.store(pools, "pools"), "pool").selectExpr("*", "int(pmod(draw, blocks)) as block")
-        # Tiles are small but slow, so they must not be merged into few tasks by their size.
-        tiles = in_tiles(placed).repartition(shuffle_partitions(spark), "pool", "low", "high")
-        summaries = map_groups(tiles, ["pool", "low", "high"], partial(_link_tile, settings=settings), LINK_SUMMARY)
+        summaries = _link_summaries(_in_shards(nodes, settings, scratch), settings, scratch)
         result = rows.join(describe_nodes(nodes, summaries, scratch), "item", "left").selectExpr(
             "vec_id", "coalesce(n_links, 0) as n_links", "if(item is null, vec_id, component_id) as component_id"
         )

@@ -4,6 +4,9 @@ Many searches advance in lockstep, so that every step is a few array operations.
 same reason: a batch searches the graph so far, and its members also consider each other.
 """
 
+import io
+from functools import cached_property
+
 import numpy as np
 
 from donorkeep.llm.arrays import offsets_of, portions, ranges, run_offsets
@@ -17,23 +20,35 @@ _ABSENT = -np.inf
 class SmallWorld:
     """``layers[l][node]`` lists a node's neighbours on layer ``l``, padded with the id one past the last node."""
 
-    def __init__(self, vectors: np.ndarray, degree: int, build_beam: int, seed: int):
-        self.size = len(vectors)
+    def __init__(self, vectors: np.ndarray, layers: list[np.ndarray], entry: int):
+        self.size, self.layers, self._entry = len(vectors), layers, entry
         self._vectors = np.vstack([vectors, np.zeros(vectors.shape[1])]).astype(np.float32)
-        generator = np.random.default_rng(seed)
-        heights = generator.exponential(1 / np.log(degree), self.size)
+
+    @classmethod
+    def build(cls, vectors: np.ndarray, degree: int, build_beam: int, seed: int) -> "SmallWorld":
+        size = len(vectors)
+        heights = np.random.default_rng(seed).exponential(1 / np.log(degree), size)
         # Inserting the highest nodes first makes the first one the entry to every layer.
         order, levels = np.argsort(-heights), heights.astype(int)
-        self._entry = order[0]
-        self.layers = [
-            np.full((self.size + 1, degree if level else 2 * degree), self.size) for level in range(levels.max() + 1)
-        ]
-        done = 1
-        while done < self.size:
+        layers = [np.full((size + 1, degree if level else 2 * degree), size) for level in range(levels.max() + 1)]
+        graph, done = cls(vectors, layers, order[0]), 1
+        while done < size:
             batch = order[done : done + min(done, BATCH)]
-            self._insert(batch, levels[batch], degree, build_beam)
+            graph._insert(batch, levels[batch], degree, build_beam)
             done += len(batch)
-        self._two_way_starts, self._two_way = self._undirected()
+        return graph
+
+    def edges(self) -> bytes:
+        """The graph without its vectors."""
+        content = io.BytesIO()
+        np.savez_compressed(content, self._entry, *[layer.astype(np.int32) for layer in self.layers])
+        return content.getvalue()
+
+    @classmethod
+    def restore(cls, vectors: np.ndarray, edges: bytes) -> "SmallWorld":
+        """The graph with these ``edges``, over the same vectors in the same order."""
+        entry, *layers = np.load(io.BytesIO(edges)).values()
+        return cls(vectors, [layer.astype(np.int64) for layer in layers], int(entry))
 
     def _similarities(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """Of each query with its own row of nodes."""
@@ -113,6 +128,7 @@ class SmallWorld:
                 self.layers[level][new, : chosen.shape[1]] = chosen
                 self._link_back(self.layers[level], np.repeat(new, chosen.shape[1]), chosen.ravel())
 
+    @cached_property
     def _undirected(self) -> tuple[np.ndarray, np.ndarray]:
         """The bottom layer with all edges both ways: in a crowd of near copies, some node is nobody's nearest."""
         sources, places = np.nonzero(self.layers[0] < self.size)
@@ -140,13 +156,13 @@ class SmallWorld:
         """``frontier`` holds cells of the mask, which has a row per query and a column per node."""
         hits = np.zeros(len(queries) * self.size, bool)
         hits[frontier] = True
-        visited = hits.copy()
+        visited, (starts, targets) = hits.copy(), self._undirected
         while len(frontier):
             lanes, nodes = np.divmod(frontier, self.size)
-            degrees = np.diff(self._two_way_starts)[nodes]
+            degrees = np.diff(starts)[nodes]
             before = visited.copy()
             for part in portions(degrees, _GATHERED_VALUES):
-                neighbours = self._two_way[ranges(self._two_way_starts[nodes[part]], degrees[part])]
+                neighbours = targets[ranges(starts[nodes[part]], degrees[part])]
                 visited[np.repeat(lanes[part] * self.size, degrees[part]) + neighbours] = True
             reached = np.flatnonzero(visited ^ before)
             frontier = reached[paired_products(queries, self._vectors, *np.divmod(reached, self.size)) >= floor]

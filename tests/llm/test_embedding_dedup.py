@@ -21,16 +21,34 @@ def _clustered(generator, size: int) -> np.ndarray:
 def test_the_graph_has_thinning_layers_and_finds_near_copies():
     generator = np.random.default_rng(1)
     vectors = unit_rows(generator.normal(size=(3000, 16)))
-    graph = SmallWorld(vectors, degree=16, build_beam=32, seed=1)
+    graph = SmallWorld.build(vectors, degree=16, build_beam=32, seed=1)
     populations = [np.count_nonzero((layer < graph.size).any(axis=1)) for layer in graph.layers]
     assert populations[0] == 3000 and 100 < populations[1] < 300 and populations[2] < 30
     hits = graph.within(unit_rows(vectors[:500] + generator.normal(0, 0.01, (500, 16))), 0.98, beam=32)
     assert hits.diagonal().mean() > 0.99
 
 
+@pytest.mark.parametrize("size", [1, 2, 1500])
+def test_a_restored_graph_answers_like_the_one_that_was_built(size):
+    vectors, queries = np.split(unit_rows(np.random.default_rng(4).normal(size=(size + 200, 8))), [size])
+    built = SmallWorld.build(vectors, degree=2, build_beam=4, seed=1)
+    restored = SmallWorld.restore(vectors, built.edges())
+    assert [layer.tolist() for layer in restored.layers] == [layer.tolist() for layer in built.layers]
+    assert (restored.within(queries, 0.8, beam=4) == built.within(queries, 0.8, beam=4)).all()
+
+
+def test_shards_that_stay_empty_lose_no_link(spark):
+    rows = [(vec_id, [1.0, vec_id / 1000], 0) for vec_id in range(12)]
+    vectors = frame(spark, rows, "vec_id long, embedding array<double>, label int")
+    found = near_duplicates(vectors, settings=DedupSettings(shard_rows=1))
+    assert sorted(map(tuple, found.collect())) == [(vec_id, 11, 0, vec_id == 0) for vec_id in range(12)]
+
+
 def test_a_failed_audit_widens_the_beam():
     vectors = unit_rows(np.random.default_rng(2).normal(size=(2000, 48)))
-    search = ShardSearch(vectors, vectors, DedupSettings(degree=8, beam=8))
+    settings = DedupSettings(degree=8, beam=8)
+    graph = SmallWorld.build(vectors, settings.degree, settings.beam, settings.seed)
+    search = ShardSearch(graph, vectors, vectors, settings)
     assert search.audited_beam() > 8
     assert sum(len(queries) for queries, _ in search.links()) > 0.98 * len(vectors)
 
