@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from donorkeep.frames import summarise
+from donorkeep.frames import first_per_key, single_value, summarise
 from donorkeep.llm.arrays import list_array, mix, offsets_of, owners_of
 from donorkeep.llm.dataflow import (
     Batches,
@@ -48,7 +48,8 @@ _FEATURE_ROWS = "draw long, columns array<int>, values array<float>"
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """At most ``max_positives`` confirmed texts are used, chosen by a seeded hash; all unlabelled texts are.
+    """Of more than ``max_positives`` confirmed rows, a seeded hash picks that many distinct ones at most.
+    All unlabelled texts are used.
 
     Of the ``candidates`` features that most confirmed texts have, the model keeps up to ``max_features``. They must be
     ``min_lift`` times as common in toxic texts as in clean ones, with a log-likelihood ratio of ``min_evidence``.
@@ -199,6 +200,13 @@ def _telling_features(
     return pd.Index(keys[best[evidence[best] >= settings.min_evidence]])
 
 
+def _sample(drawn: DataFrame, size: int) -> DataFrame:
+    """Up to ``size`` distinct rows, chosen by their draws alone. A first cut leaves only twice as many to sort."""
+    likely = drawn.where(f"pmod(draw, {single_value(drawn, 'count(distinct draw)')}) < {2 * size}")
+    last = single_value(likely.select("draw").distinct().orderBy("draw").limit(size), "max(draw)")
+    return first_per_key(likely.where(likely["draw"] <= last), "draw", "draw")
+
+
 def _feature_rows(drawn: DataFrame, features: pd.Index) -> DataFrame:
     def extract(batches: Batches) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
@@ -237,9 +245,8 @@ def train(
     draw = f"xxhash64(doc_id, text, {settings.seed}) as draw"
     with Scratch(spark) as scratch:
         positives = scratch.store(positives.selectExpr("text", draw), "positives")
-        if (confirmed := positives.count()) > settings.max_positives:
-            chosen = positives.where(f"pmod(draw, {confirmed}) < {settings.max_positives}")
-            positives = scratch.store(chosen.limit(settings.max_positives).repartition("draw"), "sample")
+        if positives.count() > settings.max_positives:
+            positives = scratch.store(_sample(positives, settings.max_positives), "sample")
         sizes = positives.count(), unlabelled.count()
         if 0 in sizes or prior in (0, 1):
             with np.errstate(divide="ignore"):

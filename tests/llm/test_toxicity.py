@@ -42,6 +42,19 @@ def test_the_whole_text_counts_and_odd_rows_get_scores(spark, model):
     assert all(0 <= row.score <= 1 and (row.score >= toxicity.THRESHOLD) == (row.doc_id == 0) for row in scored)
 
 
+def test_neither_repeats_nor_partitions_decide_which_confirmed_texts_are_used(spark):
+    chance = random.Random(4)
+    corpus = [(number, _text(chance, number % 10 == 0)) for number in range(800)]
+    confirmed, settings = corpus[::10], TrainingSettings(max_positives=50)
+    repeated = documents(spark, confirmed[::-1] + confirmed[:1] * 2000).repartition(5)
+    plain, crowded = (
+        toxicity.train(positives, documents(spark, corpus), 0.1, settings)
+        for positives in (documents(spark, confirmed), repeated)
+    )
+    assert len(plain.features) > 0 and crowded.features.equals(plain.features)
+    assert crowded.weights == pytest.approx(plain.weights)
+
+
 def test_memorising_the_confirmed_texts_does_not_drive_the_risk_below_zero():
     positives = SparseRows(np.ones(20, int), np.arange(20), np.ones(20))
     unlabelled = SparseRows(np.zeros(200, int), np.zeros(0, int), np.zeros(0))
