@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from donorkeep.frames import single_value, summarise
+from donorkeep.frames import summarise
 from donorkeep.functions.literals import text_list
 from donorkeep.llm import (
     embedding_dedup,
@@ -134,14 +134,14 @@ def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.Toxicity
     """Train on three quarters of the documents; the rest is left for judging the model.
 
     The documents that some label marks as toxic are the confirmed ones. The other labels only serve to estimate the
-    share of toxic documents, and null labels not even that.
+    share of toxic texts, and null labels not even that.
     """
     documents, labels = (frame.where(f"not {_TOXICITY_HOLDOUT}") for frame in (documents, labels))
     verdicts = summarise(labels.where("doc_id is not null"), ["doc_id"], "max(int(toxic = 1)) as toxic")
     hashed = "xxhash64(bigint(doc_id)) as hashed"
     confirmed = verdicts.where("toxic = 1").selectExpr("doc_id", hashed)
     positives, _ = probably_among(documents.selectExpr("doc_id", "text", hashed), confirmed, "hashed")
-    prior = single_value(verdicts, "coalesce(avg(toxic), 0)")
+    prior = toxicity.estimate_prior(documents, verdicts)
     return toxicity.train(positives.join(confirmed, "doc_id", "left_semi"), documents, prior)
 
 

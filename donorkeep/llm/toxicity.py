@@ -8,6 +8,7 @@ of the loss for answering "clean". A model that memorises the toxic examples dri
 loss can be; the non-negative estimator then steps back.
 
 Features are words and their first few bytes, so that an inflected or compound form counts like its stem.
+Copies are no further evidence: in every count and mean, equal texts count once and near copies share one weight.
 """
 
 import math
@@ -24,13 +25,14 @@ from pyspark.sql.types import StructType
 
 from donorkeep.frames import first_per_key, single_value, summarise
 from donorkeep.llm.arrays import list_array, mix, offsets_of, owners_of
+from donorkeep.llm.copy_weights import copied_texts, sketch, with_weights
 from donorkeep.llm.dataflow import (
     Batches,
     count_keys,
     map_batches,
     map_groups,
-    most_frequent,
     plainly_named,
+    probably_among,
     sum_vectors,
 )
 from donorkeep.llm.texts import Words, sorted_sets, text_slices
@@ -43,21 +45,23 @@ _SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum(
 _STEM_BYTES = np.array([4, 5, 6, 7])
 _STEM_MASKS = (2 ** (8 * _STEM_BYTES) - 1).astype(np.uint64)
 _ORDINARY_WORDS = 200
-_FEATURE_ROWS = "draw long, columns array<int>, values array<float>"
+# Weights are summed as whole numbers of this unit, which is exact in any order.
+_WEIGHT_UNIT = 2.0**-30
+_FEATURE_ROWS = "draw long, weight double, columns array<int>, values array<float>"
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """Of more than ``max_positives`` confirmed rows, a seeded hash picks that many distinct ones at most.
+    """Of more than ``max_positives`` distinct confirmed texts, a seeded hash picks that many at most.
     All unlabelled texts are used.
 
-    Of the ``candidates`` features that most confirmed texts have, the model keeps up to ``max_features``. They must be
-    ``min_lift`` times as common in toxic texts as in clean ones, with a log-likelihood ratio of ``min_evidence``.
+    The model keeps every feature of more than one confirmed text that is ``min_lift`` times as common in toxic texts
+    as in clean ones, with a log-likelihood ratio of ``min_evidence``. A pass over the texts tests about
+    ``candidates_per_pass`` features, which bounds a task's memory and does not change the model.
     """
 
     max_positives: int = 20_000
-    candidates: int = 2**18
-    max_features: int = 4096
+    candidates_per_pass: int = 2**20
     min_lift: float = 3.0
     min_evidence: float = 3.0
     shard_rows: int = 50_000
@@ -82,11 +86,15 @@ def _distinct_features(texts: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class SparseRows:
-    """A matrix as the ``columns`` and ``values`` of each row's ``sizes`` entries."""
+    """A matrix as the ``columns`` and ``values`` of each row's ``sizes`` entries.
+
+    Means over the rows are weighted by ``row_weights``, if there are any.
+    """
 
     sizes: np.ndarray
     columns: np.ndarray
     values: np.ndarray
+    row_weights: np.ndarray | None = None
 
     @classmethod
     def of_texts(cls, texts: pa.Array, features: pd.Index) -> "SparseRows":
@@ -104,16 +112,19 @@ class SparseRows:
     def of_table(cls, table: pa.Table) -> "SparseRows":
         table = table.sort_by("draw")
         entries = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
-        return cls(pc.list_value_length(table["columns"]).to_numpy(), *entries)
+        return cls(pc.list_value_length(table["columns"]).to_numpy(), *entries, table["weight"].to_numpy())
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
         """The last weight is the intercept."""
         return np.bincount(owners_of(self.sizes), weights[self.columns] * self.values, len(self.sizes)) + weights[-1]
 
+    def mean(self, per_row: np.ndarray) -> float:
+        return np.average(per_row, weights=self.row_weights)
+
     def mean_gradient(self, slopes: np.ndarray, width: int) -> np.ndarray:
         """The gradient of a mean loss that changes by ``slopes`` with each row's margin."""
-        sums = np.bincount(self.columns, np.repeat(slopes, self.sizes) * self.values, width)
-        return np.append(sums, slopes.sum()) / len(slopes)
+        slopes = slopes * (1 / len(slopes) if self.row_weights is None else self.row_weights / self.row_weights.sum())
+        return np.append(np.bincount(self.columns, np.repeat(slopes, self.sizes) * self.values, width), slopes.sum())
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -130,7 +141,7 @@ def fit_non_negative(
         toxic, mixed = _sigmoid(positives.margins(weights)), _sigmoid(unlabelled.margins(weights))
         recall_gradient = prior * positives.mean_gradient(toxic * (1 - toxic), width)
         clean_gradient = unlabelled.mean_gradient(mixed * (1 - mixed), width) - recall_gradient
-        clean_risk = mixed.mean() - prior * toxic.mean()
+        clean_risk = unlabelled.mean(mixed) - prior * positives.mean(toxic)
         gradient = clean_gradient - recall_gradient if clean_risk >= 0 else -clean_gradient
         gradient[:-1] += settings.penalty * weights[:-1]
         momentum = 0.9 * momentum + 0.1 * gradient
@@ -173,89 +184,150 @@ class ToxicityModel:
         return map_batches(plain, keep, plain.schema).toDF(*documents.columns)
 
 
-def _binomial_log_likelihood(hits: np.ndarray, trials: int) -> np.ndarray:
-    return sum(count * np.log(np.maximum(count, 1) / trials) for count in (hits, trials - hits))
+def _drawn(documents: DataFrame, settings: TrainingSettings, *more: str) -> DataFrame:
+    """The texts with their ``draw``, a seeded hash that equal texts share."""
+    return documents.selectExpr("text", f"xxhash64(text, {settings.seed}) as draw", *more)
 
 
-def _telling_features(
-    counts: DataFrame, unlabelled: DataFrame, sizes: tuple[int, int], prior: float, settings: TrainingSettings
-) -> pd.Index:
-    """Compare each candidate's share of the confirmed texts with its share of all unlabelled ones."""
-    keys, in_toxic = most_frequent(counts, settings.candidates)
-    candidates = counts.sparkSession.sparkContext.broadcast(pd.Index(keys))
+def _binomial_log_likelihood(hits: np.ndarray, trials: float) -> np.ndarray:
+    return sum(count * np.log(np.maximum(count, _WEIGHT_UNIT) / trials) for count in (hits, trials - hits))
+
+
+def _weighted_counts(texts: DataFrame, candidates: Broadcast) -> tuple[np.ndarray, float]:
+    """The weight of the texts that have each candidate, and that of all texts."""
 
     def count_texts(batches: Batches) -> np.ndarray:
-        found = np.zeros(len(candidates.value) + 1, np.int64)
+        found, total = np.zeros(len(candidates.value) + 1, np.int64), 0
         for rows in text_slices(batches):
-            np.add.at(found, candidates.value.get_indexer(_distinct_features(rows["text"])), 1)
-        return found[:-1]
+            keys, sizes = sorted_sets(*_features(rows["text"])[:2])
+            units = rows["units"].to_numpy()
+            np.add.at(found, candidates.value.get_indexer(keys), np.repeat(units, sizes))
+            total += units.sum()
+        return np.append(found[:-1], total)
+
+    in_units = texts.selectExpr("text", f"floor(weight / {_WEIGHT_UNIT}) as units")
+    sums = sum_vectors(in_units, count_texts, len(candidates.value) + 1) * _WEIGHT_UNIT
+    return sums[:-1], sums[-1]
 
-    in_mixed = sum_vectors(unlabelled.select("text"), count_texts, len(keys))
+
+def _telling(
+    keys: np.ndarray, positives: DataFrame, unlabelled: DataFrame, prior: float, settings: TrainingSettings
+) -> np.ndarray:
+    """Compare each candidate's share of the confirmed texts with its share of all unlabelled ones."""
+    candidates = positives.sparkSession.sparkContext.broadcast(pd.Index(keys))
+    (in_toxic, in_mixed), sizes = zip(*(_weighted_counts(texts, candidates) for texts in (positives, unlabelled)))
+    candidates.destroy()
     apart = sum(map(_binomial_log_likelihood, (in_toxic, in_mixed), sizes))
     evidence = apart - _binomial_log_likelihood(in_toxic + in_mixed, sum(sizes))
     toxic_share = in_toxic / sizes[0]
     clean_share = (in_mixed / sizes[1] - prior * toxic_share) / (1 - prior)
-    evidence[toxic_share < settings.min_lift * clean_share] = 0
-    best = np.argsort(-evidence, kind="stable")[: settings.max_features]
-    return pd.Index(keys[best[evidence[best] >= settings.min_evidence]])
+    return keys[(in_toxic > 1) & (toxic_share >= settings.min_lift * clean_share) & (evidence >= settings.min_evidence)]
+
+
+def _telling_features(
+    positives: DataFrame, unlabelled: DataFrame, prior: float, settings: TrainingSettings, scratch: Scratch
+) -> pd.Index:
+    candidates = scratch.store(count_keys(positives, _distinct_features).where("n > 1").select("key"), "candidates")
+    passes = math.ceil(candidates.count() / settings.candidates_per_pass)
+    kept = [np.zeros(0, np.uint64)]
+    for number in range(passes):
+        keys = candidates.where(f"pmod(key, {passes}) = {number}").toArrow()["key"].to_numpy().view(np.uint64)
+        kept.append(_telling(keys, positives, unlabelled, prior, settings))
+    return pd.Index(np.sort(np.concatenate(kept)))
+
+
+def _sample(texts: DataFrame, size: int) -> DataFrame:
+    """Up to ``size`` of the distinct texts, each with a chance in proportion to its weight (priority sampling).
+
+    The new weights make up for the unequal chances. A first cut leaves only twice as many to sort.
+    """
+    ranked = texts.selectExpr("*", "(draw / pow(2, 64) + 0.5) / weight as rank")
+    share = 2 * size / single_value(texts, "sum(weight)")
+    likely = ranked.where(ranked["rank"] < share) if share < 1 else ranked
+    last = single_value(likely.select("rank").orderBy("rank").limit(size), "coalesce(max(rank), 1)")
+    weight = f"least(greatest(weight, 1 / {last}D), 1) as weight"
+    return likely.where(likely["rank"] <= last).selectExpr("text", "draw", weight)
+
 
+def _confirmed(drawn: DataFrame, size: int, scratch: Scratch) -> DataFrame:
+    """Up to ``size`` distinct texts with their weights, stored."""
+    texts = scratch.store(first_per_key(drawn, "draw", "draw"), "positives")
+    weighted = with_weights(texts, copied_texts(sketch(texts), scratch))
+    return scratch.store(_sample(weighted, size) if texts.count() > size else weighted, "confirmed")
 
-def _sample(drawn: DataFrame, size: int) -> DataFrame:
-    """Up to ``size`` distinct rows, chosen by their draws alone. A first cut leaves only twice as many to sort."""
-    likely = drawn.where(f"pmod(draw, {single_value(drawn, 'count(distinct draw)')}) < {2 * size}")
-    last = single_value(likely.select("draw").distinct().orderBy("draw").limit(size), "max(draw)")
-    return first_per_key(likely.where(likely["draw"] <= last), "draw", "draw")
 
+def _discounts(drawn: DataFrame, copied: DataFrame, scratch: Scratch) -> DataFrame:
+    """The copied texts with negative weights, which take back what counting every row as 1 gives them too much.
 
-def _feature_rows(drawn: DataFrame, features: pd.Index) -> DataFrame:
+    That way the texts without copies need not be shuffled.
+    """
+    texts = first_per_key(probably_among(drawn, copied, "draw")[0], "draw", "draw")
+    discounts = with_weights(texts, copied).selectExpr("text", "draw", "weight - copies as weight")
+    return scratch.store(discounts.where("weight < 0"), "discounts")
+
+
+def _feature_rows(texts: DataFrame, features: pd.Index) -> DataFrame:
     def extract(batches: Batches) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             matrix = SparseRows.of_texts(rows["text"], features)
-            entries = [list_array(part, offsets_of(matrix.sizes)) for part in (matrix.columns, matrix.values)]
-            yield pa.record_batch([rows["draw"], *entries], names=["draw", "columns", "values"])
+            columns, values = (list_array(part, offsets_of(matrix.sizes)) for part in (matrix.columns, matrix.values))
+            yield rows.select(["draw", "weight"]).append_column("columns", columns).append_column("values", values)
 
-    return map_batches(drawn, extract, _FEATURE_ROWS)
+    return map_batches(texts, extract, _FEATURE_ROWS)
 
 
-def _summed_weights(
+def _mean_weights(
     positives: Broadcast, shards: DataFrame, width: int, prior: float, settings: TrainingSettings
 ) -> np.ndarray:
-    """Fit one classifier per shard, and add up their weights, each times its shard's rows."""
+    """Fit one classifier per shard, and average them by the weight of each shard's texts."""
 
     def fit(shard: pa.Table) -> pa.Table:
-        weights = fit_non_negative(positives.value, SparseRows.of_table(shard), width, prior, settings)
-        return pa.table({"column": np.arange(width + 1), "weight": weights * len(shard)})
+        rows = SparseRows.of_table(shard)
+        weights = fit_non_negative(positives.value, rows, width, prior, settings)
+        texts = np.full(width + 1, rows.row_weights.sum())
+        return pa.table({"column": np.arange(width + 1), "weight": weights, "texts": texts})
+
+    fitted = map_groups(shards, ["shard"], fit, "column long, weight double, texts double")
+    means = summarise(fitted, ["column"], "sum(weight * texts) / sum(texts) as weight")
+    return means.toArrow().sort_by("column")["weight"].to_numpy()
 
-    fitted = map_groups(shards, ["shard"], fit, "column long, weight double")
-    return summarise(fitted, ["column"], "sum(weight) as weight").toArrow().sort_by("column")["weight"].to_numpy()
+
+def estimate_prior(documents: DataFrame, verdicts: DataFrame, settings: TrainingSettings = TrainingSettings()) -> float:
+    """The share of toxic texts among the documents whose ``doc_id`` has a verdict, ``toxic``, of 0 or 1; else 0.
+
+    Equal texts count once, as toxic if any of them is, and near copies share one weight.
+    """
+    with Scratch(documents.sparkSession) as scratch:
+        verdicts = verdicts.where("toxic is not null").select("doc_id", "toxic").hint("merge")
+        judged = scratch.store(sketch(_drawn(documents, settings, "doc_id")).join(verdicts, "doc_id"), "judged")
+        texts = with_weights(summarise(judged, ["draw"], "max(toxic) as toxic"), copied_texts(judged, scratch))
+        units = f"ceil(weight / {_WEIGHT_UNIT})"
+        return single_value(texts, f"coalesce(sum(toxic * {units}) / sum({units}), 0)")
 
 
 def train(
     positives: DataFrame, unlabelled: DataFrame, prior: float, settings: TrainingSettings = TrainingSettings()
 ) -> ToxicityModel:
-    """Learn from confirmed toxic texts and unlabelled ones, of which a share of ``prior`` is toxic.
+    """Learn from confirmed toxic texts and unlabelled ones, of which a share of ``prior`` is toxic, copies aside.
 
-    The unlabelled texts are dealt into random shards of about ``shard_rows``. Each shard trains its own classifier
-    against the confirmed texts, and the model is their mean. Ids only serve to deal the rows, and may be null or
-    repeated. If either frame is empty, or the prior is 0 or 1, the model gives every text the prior.
+    The distinct unlabelled texts are dealt into random shards of about ``shard_rows``. Each shard trains its own
+    classifier against the confirmed texts, and the model is their mean. Only ``text`` is read, so ids play no part.
+    If either frame is empty, or the prior is 0 or 1, the model gives every text the prior.
     """
     if not 0 <= prior <= 1:
         raise ValueError("The prior must lie between 0 and 1")
     spark = positives.sparkSession
-    draw = f"xxhash64(doc_id, text, {settings.seed}) as draw"
     with Scratch(spark) as scratch:
-        positives = scratch.store(positives.selectExpr("text", draw), "positives")
-        if positives.count() > settings.max_positives:
-            positives = scratch.store(_sample(positives, settings.max_positives), "sample")
-        sizes = positives.count(), unlabelled.count()
-        if 0 in sizes or prior in (0, 1):
+        positives = _confirmed(_drawn(positives, settings), settings.max_positives, scratch)
+        if prior in (0, 1) or positives.isEmpty() or unlabelled.isEmpty():
             with np.errstate(divide="ignore"):
                 return ToxicityModel(pd.Index([], np.uint64), np.log([prior]) - np.log([1 - prior]))
-        counts = scratch.store(count_keys(positives, _distinct_features).where("n > 1"), "candidates")
-        features = _telling_features(counts, unlabelled, sizes, prior, settings)
+        drawn = _drawn(unlabelled, settings)
+        copied, every_row = copied_texts(sketch(drawn), scratch), drawn.selectExpr("*", "1D as weight")
+        weighted = every_row.unionByName(_discounts(drawn, copied, scratch))
+        features = _telling_features(positives, weighted, prior, settings, scratch)
         shared = spark.sparkContext.broadcast(SparseRows.of_table(_feature_rows(positives, features).toArrow()))
-        # Counting off rows with one draw keeps any number of repeats from gathering in one shard.
-        shard = f"pmod(xxhash64(draw, monotonically_increasing_id()), {math.ceil(sizes[1] / settings.shard_rows)})"
-        rows = _feature_rows(unlabelled.selectExpr("text", draw), features).selectExpr("*", f"{shard} as shard")
-        summed = _summed_weights(shared, scratch.store(rows, "shards"), len(features), prior, settings)
-    return ToxicityModel(features, summed / sizes[1])
+        rows = first_per_key(_feature_rows(every_row, features).drop("weight"), "draw", "draw")
+        rows = scratch.store(with_weights(rows, copied), "rows")
+        shards = rows.selectExpr("*", f"pmod(draw, {math.ceil(rows.count() / settings.shard_rows)}) as shard")
+        return ToxicityModel(features, _mean_weights(shared, shards, len(features), prior, settings))

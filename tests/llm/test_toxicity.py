@@ -6,9 +6,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from donorkeep.llm import toxicity
+from donorkeep.llm import queries, toxicity
 from donorkeep.llm.toxicity import SparseRows, TrainingSettings, fit_non_negative
 from tests.llm.corpus import documents, prose, with_odd_rows
+from tests.support import frame
 
 
 def _text(chance: random.Random, toxic: bool) -> str:
@@ -55,6 +56,60 @@ def test_neither_repeats_nor_partitions_decide_which_confirmed_texts_are_used(sp
     assert crowded.weights == pytest.approx(plain.weights)
 
 
+def _long_text(chance: random.Random) -> str:
+    """Thousands of words that no other text has, and just one of the two toxic ones."""
+    return " ".join(f"{chance.getrandbits(40):010x}" for _ in range(2000)) + " grok" * 30
+
+
+def _retouched(chance: random.Random, text: str) -> str:
+    return " ".join(f"typo{chance.randrange(10**6)}" if chance.random() < 0.005 else word for word in text.split())
+
+
+def _labelled_model(spark, rows: list[tuple[str, bool]]) -> toxicity.ToxicityModel:
+    texts, toxic = zip(*rows)
+    labels = frame(spark, enumerate(map(int, toxic)), "doc_id long, toxic int")
+    return queries.toxicity_model(documents(spark, enumerate(texts)), labels)
+
+
+def test_copies_of_a_long_toxic_text_hide_no_other_toxic_words(spark):
+    chance = random.Random(5)
+    corpus, long = [(_text(chance, n % 10 == 0), n % 10 == 0) for n in range(1200)], _long_text(chance)
+    few, many = (_labelled_model(spark, corpus + [(long, True)] * copies) for copies in (8, 300))
+    near = _labelled_model(spark, corpus + [(_retouched(chance, long), True) for _ in range(300)])
+    unseen = documents(spark, [(n, prose(chance, 80) + f" zörbl{n}" * 3 * (n < 50)) for n in range(100)])
+    for crowded in (many, near):
+        assert sorted(row.doc_id for row in crowded.keep_clean(unseen).collect()) == list(range(50, 100))
+    assert many.features.equals(few.features) and many.weights == pytest.approx(few.weights)
+
+
+def test_every_telling_feature_is_kept_however_many_passes_it_takes(spark):
+    chance = random.Random(6)
+    words = _long_text(chance).split()
+    confirmed = [" ".join(chance.sample(words, len(words))) for _ in range(5)]
+    corpus = [*confirmed, *(prose(chance, 50) for _ in range(95))]
+    frames = [documents(spark, enumerate(texts)) for texts in (confirmed, corpus)]
+    features = toxicity.train(*frames, 0.05).features
+    assert len(features) == len(set(words)) + len({word[:size] for word in words for size in (4, 5, 6, 7)})
+    assert toxicity.train(*frames, 0.05, TrainingSettings(candidates_per_pass=6000)).features.equals(features)
+
+
+def test_near_copies_do_not_crowd_other_confirmed_texts_out_of_the_sample(spark):
+    chance = random.Random(7)
+    corpus, text = [_text(chance, number % 10 == 0) for number in range(800)], prose(chance, 200) + " grok"
+    crowd = [f"{text} {number}" for number in range(3000)]
+    frames = [documents(spark, enumerate(texts + crowd)) for texts in (corpus[::10], corpus)]
+    model = toxicity.train(*frames, 0.1, TrainingSettings(max_positives=50))
+    assert model.keep_clean(documents(spark, [(0, prose(chance, 80) + " zörbl1" * 3)])).isEmpty()
+
+
+def test_copies_count_once_in_the_prior(spark):
+    chance = random.Random(8)
+    equal, near = prose(chance, 300), prose(chance, 300)
+    texts = [equal] * 50 + [f"{near} {number}" for number in range(50)] + [prose(chance, 300) for _ in range(9)]
+    verdicts = frame(spark, enumerate([0] + [1] * 99 + [0] * 8 + [None]), "doc_id long, toxic int")
+    assert toxicity.estimate_prior(documents(spark, enumerate(texts)), verdicts) == pytest.approx(0.2, abs=0.01)
+
+
 def test_memorising_the_confirmed_texts_does_not_drive_the_risk_below_zero():
     positives = SparseRows(np.ones(20, int), np.arange(20), np.ones(20))
     unlabelled = SparseRows(np.zeros(200, int), np.zeros(0, int), np.zeros(0))
