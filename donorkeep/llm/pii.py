@@ -54,12 +54,14 @@ class Recogniser:
 
     def spans(self) -> str:
         def near(words: Sequence[str]) -> str:
-            return "int(hit.context rlike " + regex(rf"(?i)\b(?:{'|'.join(words)})\b") + ")"
+            return "int(context rlike " + regex(rf"(?i)\b(?:{'|'.join(words)})\b") + ")"
 
         score = f"{self.score} + {_SUPPORT} * {near(self.context_words)} - {_DOUBT} * {near(_DOUBTFUL_WORDS)}"
+        score = let("context", spans.context("encoded", "hit"), score)
         confirmed = f"filter({spans.matches('text', self.pattern, self.clue)}, hit -> {self.validator})"
-        return f"""transform({confirmed}, hit -> struct('{self.kind}' as kind, hit.start, hit.end, hit.byte_start,
+        scored = f"""transform({confirmed}, hit -> struct('{self.kind}' as kind, hit.start, hit.end, hit.byte_start,
             hit.byte_end, double(least({score}, 1)) as score, '{self.mask}' as mask))"""
+        return let("encoded", "binary(text)", scored)
 
 
 _CARD_WORDS = ("card", "credit", "debit", "visa", "mastercard", "amex", "cvv")

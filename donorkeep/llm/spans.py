@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from donorkeep.functions.literals import text_list
 
 _CONTEXT_BEFORE, _CONTEXT_AFTER = 40, 20
+_MAX_BYTES_PER_CHARACTER = 4
 
 
 def regex(pattern: str) -> str:
@@ -32,7 +33,7 @@ def running(values: str, combine: str) -> str:
 
 
 def matches(text: str, pattern: str, clue: str = "") -> str:
-    """The leftmost non-overlapping matches as spans with their ``value`` and the ``context`` around them.
+    """The leftmost non-overlapping matches as spans with their ``value``.
 
     Positions are running sums of the lengths of the matches and of the gaps between them. ``clue`` is a string that
     every match holds; texts without it are not searched. A null text has no matches.
@@ -45,14 +46,24 @@ def matches(text: str, pattern: str, clue: str = "") -> str:
     spans = f"""transform(found, (value, place) -> named_struct(
         'start', ends[place] - length(value), 'end', ends[place],
         'byte_start', byte_ends[place] - octet_length(value), 'byte_end', byte_ends[place],
-        'value', value,
-        'context', right(gaps[place], {_CONTEXT_BEFORE}) || ' ' || left(gaps[place + 1], {_CONTEXT_AFTER})))"""
+        'value', value))"""
     placed = let("ends", ends("length"), let("byte_ends", ends("octet_length"), spans))
     located = let("gaps", f"split({text}, {regex(pattern)})", placed)
     found = f"if(contains({text}, '{clue}'), regexp_extract_all({text}, {regex(pattern)}, 0), array())"
     return let("found", found, f"if(size(found) > 0, {located}, array())")
 
 
+def context(encoded: str, span: str) -> str:
+    """The characters just before a span and just after it, other matches included, from the text's UTF-8 bytes.
+
+    The slices are so wide that a character which they cut in two lies outside the window.
+    """
+    back, ahead = (_MAX_BYTES_PER_CHARACTER * characters for characters in (_CONTEXT_BEFORE, _CONTEXT_AFTER))
+    before = f"substr({encoded}, greatest({span}.byte_start - {back}, 0) + 1, least({span}.byte_start, {back}))"
+    after = f"substr({encoded}, {span}.byte_end + 1, {ahead})"
+    return f"right(string({before}), {_CONTEXT_BEFORE}) || ' ' || left(string({after}), {_CONTEXT_AFTER})"
+
+
 def in_order(spans: str, kinds: Sequence[str]) -> str:
     """Spans by start, then by the place of their ``kind`` in ``kinds``."""
     keyed = f"transform({spans}, span -> struct(span.start, array_position({text_list(kinds)}, span.kind), span))"

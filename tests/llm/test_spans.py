@@ -97,6 +97,24 @@ def test_checksums_and_context_decide_what_is_masked(spark):
     assert [row.text for row in redacted.collect()] == list(cases.values())
 
 
+def test_context_reaches_across_neighbouring_matches(spark):
+    cases = {
+        "phone: 212-555-1234, 212-555-9876": "phone: [PHONE], [PHONE]",
+        "212-555-1234, 212-555-9876 fax": "[PHONE], [PHONE] fax",
+        "SSN 123-45-6789 234-56-7890": "SSN [SSN] [SSN]",
+    }
+    assert [row.text for row in pii.redact(documents(spark, enumerate(cases))).collect()] == list(cases.values())
+
+
+def test_the_context_window_is_counted_in_characters(spark):
+    cases = {}
+    for filler in "~§€😀":
+        for beyond in (0, 1):
+            cases[f"{filler * 99} fax {filler * (35 + beyond)} 212-555-1234"] = 1 - beyond
+            cases[f"212-555-1234 {filler * (15 + beyond)} fax {filler * 99}"] = 1 - beyond
+    assert [len(row.pii) for row in pii.find(documents(spark, enumerate(cases))).collect()] == list(cases.values())
+
+
 def test_context_words_move_the_score(spark):
     rows = documents(spark, enumerate(["version 1.2.3.4", "see 1.2.3.4", "1.2.3.4 is my IP"]))
     assert [row.pii[0].score for row in pii.find(rows.selectExpr("*", "1 as pii")).collect()] == [0.5, 0.7, 1.0]
