@@ -6,8 +6,9 @@ by 64-bit hashes. The model is
     P(token | history) = P(class | history) * P(token | class, history)
 
 where each factor is a softmax over the smoothed unigram's log-probabilities plus the weights of the history's n-gram
-and skip features. Classes are bands of frequency rank. The last class holds every rarer token and the unknown one, in
-their unigram proportions, so the probabilities add up to one over the whole vocabulary, however large it is.
+and skip features. Classes are bands of frequency rank. The last class, the tail, holds every rarer token and the
+unknown one, and splits into a tree of further softmaxes of the same kind. So context bears on every token, and the
+probabilities add up to one over the whole vocabulary, however large it is.
 """
 
 import math
@@ -38,9 +39,10 @@ _SOFTMAX_ROWS = 768
 class MaxEntSettings:
     """``features`` lists, for each feature, how many tokens back it looks.
 
-    There are ``width`` classes of ``width`` tokens, and ``2 ** hash_bits`` rows of ``width`` weights. Training deals
-    all texts into ``steps`` batches and takes one gradient step for each; ``damping`` shrinks the step of a weight
-    that few tokens speak for. The counts of at most ``broadcast_tokens`` tokens go to every task, the rest are joined.
+    Every softmax has ``width`` outcomes. There are ``2 ** hash_bits`` rows of ``width`` weights, and as many again for
+    the tail. Training deals all texts into ``steps`` batches and takes one gradient step for each; ``damping`` shrinks
+    the step of a weight that few tokens speak for. The counts of at most ``broadcast_tokens`` tokens go to every task.
+    The other tokens have theirs joined, and are hashed to as many leaves of the tail, which they share by their counts.
     """
 
     features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
@@ -87,27 +89,56 @@ class _Sampler:
         return stretches * self._stretch + (within < targets).sum(axis=0)
 
 
+class Ranks:
+    """The frequent tokens by rank, then the hash ``buckets`` that hold other seen ones, and last the unknown token."""
+
+    def __init__(self, keys: np.ndarray, buckets: np.ndarray, modulus: int):
+        self._keys, self._buckets, self._modulus = pd.Index(keys), pd.Index(buckets), modulus
+        self.first_rare, self.unknown = len(keys), len(keys) + len(buckets)
+
+    def get_indexer(self, tokens: np.ndarray) -> np.ndarray:
+        """Each token's rank. Only the counts can tell whether a token that falls into a bucket was seen."""
+        ranks = self._keys.get_indexer(tokens)
+        rare = np.flatnonzero(ranks < 0)
+        buckets = self._buckets.get_indexer(tokens[rare].view(np.int64) % self._modulus)
+        ranks[rare] = np.where(buckets < 0, self.unknown, self.first_rare + buckets)
+        return ranks
+
+
+def _tree_masses(leaves: np.ndarray, width: int) -> np.ndarray:
+    """The masses of each inner node's children. Those of node n start at ``n * width + 1``; the leaves come last."""
+    inner = math.ceil((len(leaves) - 1) / (width - 1))
+    masses = np.zeros(inner * width + 1)
+    masses[inner : inner + len(leaves)] = leaves
+    children = masses[1:].reshape(inner, width)
+    for node in reversed(range(inner)):
+        masses[node] = children[node].sum()
+    return children
+
+
 class Factorisation:
-    """The frequent tokens by rank, and the unigram probabilities of the classes and of the tokens in each.
+    """The tokens by rank, and the unigram probabilities of the outcomes of every softmax.
 
     Its methods take the weights as their exponentials, the ``factors``, so a softmax costs only multiplications.
     """
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, smoothed_total: float, settings: MaxEntSettings):
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, buckets: pa.Table, settings: MaxEntSettings):
         self.settings = settings
-        self.index = pd.Index(keys)
+        self.index = Ranks(keys, buckets["bucket"].to_numpy(), _bucket_count(settings))
         self.log_counts = np.log10(counts + settings.smoothing)
         width = settings.width
-        listed = counts[: (width - 1) * width] + settings.smoothing
+        leaves = np.concatenate([counts + settings.smoothing, buckets["mass"].to_numpy(), [settings.smoothing]])
+        self._first_in_tail = min(len(keys), (width - 1) * width)
+        listed, tail = np.split(leaves, [self._first_in_tail])
         masses = np.pad(listed, (0, (width - 1) * width - len(listed))).reshape(width - 1, width)
-        of_classes = np.append(masses.sum(axis=1), smoothed_total - listed.sum())
-        # Row c spreads class c over its tokens, and the last row spreads everything over the classes.
-        masses = np.vstack([masses, of_classes])
+        of_classes = np.append(masses.sum(axis=1), tail.sum())
+        # Row c spreads class c over its tokens, the next one everything over the classes, and the tail's nodes follow.
+        masses = np.vstack([masses, of_classes, _tree_masses(tail, width)])
         self._priors = (masses / np.maximum(masses.sum(axis=1, keepdims=True), settings.smoothing)).astype(np.float32)
 
     def _histories(self, ranks: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """One hash per feature and token."""
-        places = ranges(0, sizes)
+        places, ranks = ranges(0, sizes), np.where(ranks < self.index.first_rare, ranks, _RARE_RANK)
         histories = np.empty((len(self.settings.features), len(ranks)), np.uint64)
         for number, distances in enumerate(self.settings.features):
             histories[number] = (number + 1) << 48
@@ -116,19 +147,25 @@ class Factorisation:
                 histories[number] = mix(histories[number] + earlier.view(np.uint64))
         return histories
 
-    def _choices(self, factors: np.ndarray, ranks: np.ndarray, sizes: np.ndarray) -> Iterator[_Choices]:
-        """The choice of every token's class, then that of each listed token within its class."""
-        last = self.settings.width - 1
-        histories = self._histories(ranks, sizes)
-        classes, members = np.divmod(ranks, self.settings.width)
-        classes[(ranks == _RARE_RANK) | (classes > last)] = last
-        listed = np.flatnonzero(classes < last)
-        for tokens, softmaxes, outcomes in (
-            (np.arange(len(ranks)), np.full(len(ranks), last), classes),
-            (listed, classes[listed], members[listed]),
-        ):
-            salts = mix(np.arange(last + 1) + 1)[softmaxes]
-            rows = ((histories[:, tokens] ^ salts) >> (64 - self.settings.hash_bits)).view(np.int64)
+    def _levels(self, ranks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Tokens, softmaxes and outcomes: of the classes, within the listed classes, then up the tail's tree."""
+        width = self.settings.width
+        in_tail = ranks >= self._first_in_tail
+        yield np.arange(len(ranks)), np.full(len(ranks), width - 1), np.where(in_tail, width - 1, ranks // width)
+        yield np.flatnonzero(~in_tail), *np.divmod(ranks[~in_tail], width)
+        tokens = np.flatnonzero(in_tail)
+        nodes = ranks[tokens] - self._first_in_tail + len(self._priors) - width
+        while nodes.any():
+            tokens = tokens[nodes > 0]
+            nodes, outcomes = np.divmod(nodes[nodes > 0] - 1, width)
+            yield tokens, width + nodes, outcomes
+
+    def _choices(self, factors: np.ndarray, ranks: np.ndarray, histories: np.ndarray) -> Iterator[_Choices]:
+        """Every choice on the way to each token."""
+        bits = self.settings.hash_bits
+        for tokens, softmaxes, outcomes in self._levels(ranks):
+            rows = ((histories[:, tokens] ^ mix(softmaxes + 1)) >> (64 - bits)).view(np.int64)
+            rows += (softmaxes >= self.settings.width) * 2**bits
             for start in range(0, len(tokens), _SOFTMAX_ROWS):
                 part = slice(start, start + _SOFTMAX_ROWS)
                 odds = self._priors.take(softmaxes[part], axis=0)
@@ -136,15 +173,24 @@ class Factorisation:
                     odds *= factors.take(feature, axis=0)
                 yield _Choices(tokens[part], rows[:, part], odds, outcomes[part])
 
-    def context_gains(self, factors: np.ndarray, ranks: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """For every token, log10 of its probability under the model over that under the unigram."""
+    def _gains(self, factors: np.ndarray, ranks: np.ndarray, histories: np.ndarray) -> np.ndarray:
         ones = np.ones(self.settings.width, np.float32)
-        probabilities = np.ones(len(ranks))
-        for choice in self._choices(factors, ranks, sizes):
+        ratios = np.ones(len(ranks))
+        for choice in self._choices(factors, ranks, histories):
             chosen = choice.odds[np.arange(len(choice.tokens)), choice.outcomes]
-            probabilities[choice.tokens] *= chosen / (choice.odds @ ones)
-        unigram = np.append(self._priors[:-1] * self._priors[-1, :-1, None], self._priors[-1, -1])
-        return np.log10(probabilities / unigram[np.minimum(ranks, len(unigram) - 1)])
+            ratios[choice.tokens] *= chosen / (choice.odds @ ones)
+        for tokens, softmaxes, outcomes in self._levels(ranks):
+            ratios[tokens] /= self._priors[softmaxes, outcomes]
+        return np.log10(ratios)
+
+    def context_gains(self, factors: np.ndarray, ranks: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """For every token, log10 of its probability under the model over that under the unigram."""
+        return self._gains(factors, ranks, self._histories(ranks, sizes))
+
+    def unknown_gains(self, factors: np.ndarray, ranks: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The gain of the unknown token in the place of each rare one."""
+        histories = self._histories(ranks, sizes)[:, ranks >= self.index.first_rare]
+        return self._gains(factors, np.full(histories.shape[1], self.index.unknown), histories)
 
     def add_gradient(
         self, tallies: np.ndarray, factors: np.ndarray, ranks: np.ndarray, sizes: np.ndarray, draws: np.ndarray
@@ -156,7 +202,7 @@ class Factorisation:
         """
         width = self.settings.width
         sampler = _Sampler(width)
-        for choice in self._choices(factors, ranks, sizes):
+        for choice in self._choices(factors, ranks, self._histories(ranks, sizes)):
             drawn = sampler.draw(choice.odds, draws[choice.tokens])
             wrong = np.flatnonzero(drawn != choice.outcomes)
             row_starts = choice.rows[:, wrong] * width
@@ -166,7 +212,7 @@ class Factorisation:
 
 @dataclass(frozen=True)
 class MaxEntModel:
-    """The stored ``counts`` of all training tokens, and the broadcast parts of the model, whose size is fixed."""
+    """The stored ``counts`` of all training tokens, and the broadcast parts of the model, of bounded size."""
 
     settings: MaxEntSettings
     counts: DataFrame
@@ -188,15 +234,17 @@ class MaxEntModel:
             for rows in text_slices(batches):
                 yield _score_slice(rows, factorisation.value, factors.value)
 
-        schema = "doc_id long, n_tokens long, log_counts double, gain double, n_rare long, rare array<long>"
+        rare = "n_rare long, rare array<struct<key long, gain_if_seen float>>"
+        schema = f"doc_id long, n_tokens long, log_counts double, gain double, {rare}"
         partial = map_batches(documents.selectExpr("bigint(doc_id) as doc_id", "text"), score_batches, schema)
         partial = materialize(partial.selectExpr("*", "monotonically_increasing_id() as row_id"), "partial-scores")
         smoothing = double_literal(self.settings.smoothing)
         seen = summarise(
-            partial.selectExpr("row_id", "explode(rare) as key").join(self.counts, "key"),
+            partial.selectExpr("row_id", "inline(rare)").join(self.counts, "key"),
             ["row_id"],
             "count(*) as rare_seen",
             f"sum(log10(n / {smoothing} + 1)) as above_unseen",
+            "sum(gain_if_seen) as seen_gain",
         )
         base_score = (
             f"log_counts + n_rare * log10({smoothing}) + coalesce(above_unseen, 0)"
@@ -207,15 +255,19 @@ class MaxEntModel:
             "n_tokens",
             "n_tokens - n_rare + coalesce(rare_seen, 0) as n_known",
             f"{base_score} as base_score",
-            f"least({base_score} + gain, 0) as score",
+            f"least({base_score} + gain + coalesce(seen_gain, 0), 0) as score",
         )
 
 
 def _score_slice(rows: pa.RecordBatch, factorisation: Factorisation, factors: np.ndarray) -> pa.RecordBatch:
-    """All that can be said without the counts of the rare tokens, and those tokens."""
+    """All that can be said without the counts of the rare tokens, which pass as unknown, and those tokens."""
     tokens, sizes = tokens_of(rows["text"])
     ranks, owners = factorisation.index.get_indexer(tokens), owners_of(sizes)
-    rare = ranks == _RARE_RANK
+    rare = ranks >= factorisation.index.first_rare
+    gains = factorisation.context_gains(factors, ranks, sizes)
+    as_unknown = factorisation.unknown_gains(factors, ranks, sizes)
+    pending = [tokens[rare].view(np.int64), (gains[rare] - as_unknown).astype(np.float32)]
+    gains[rare] = as_unknown
     log_counts = np.bincount(owners[~rare], factorisation.log_counts[ranks[~rare]], len(rows))
     n_rare = np.bincount(owners[rare], minlength=len(rows))
     return pa.record_batch(
@@ -223,9 +275,9 @@ def _score_slice(rows: pa.RecordBatch, factorisation: Factorisation, factors: np
             "doc_id": rows["doc_id"],
             "n_tokens": sizes,
             "log_counts": log_counts.astype(float),
-            "gain": np.bincount(owners, factorisation.context_gains(factors, ranks, sizes)),
+            "gain": np.bincount(owners, gains),
             "n_rare": n_rare,
-            "rare": list_array(tokens[rare].view(np.int64), offsets_of(n_rare)),
+            "rare": list_array(pa.StructArray.from_arrays(pending, ["key", "gain_if_seen"]), offsets_of(n_rare)),
         }
     )
 
@@ -248,6 +300,18 @@ def _tally_batch(batch: DataFrame, factorisation: Broadcast, weights: np.ndarray
     return tallies.astype(np.float32).reshape(2, *weights.shape)
 
 
+def _bucket_count(settings: MaxEntSettings) -> int:
+    return max(settings.broadcast_tokens, 1)
+
+
+def _rare_buckets(counts: DataFrame, frequent: np.ndarray, settings: MaxEntSettings) -> pa.Table:
+    """The smoothed counts of all tokens rarer than the ``frequent`` counts, summed by hash bucket, heaviest first."""
+    rare = counts.where(f"n < {frequent.min()}") if len(frequent) else counts
+    mass = f"sum(n) + count(*) * {double_literal(settings.smoothing)} as mass"
+    buckets = summarise(rare, [f"pmod(key, {_bucket_count(settings)}) as bucket"], mass)
+    return buckets.toArrow().sort_by([("mass", "descending"), ("bucket", "ascending")])
+
+
 def train(documents: DataFrame, settings: MaxEntSettings = MaxEntSettings()) -> MaxEntModel:
     """Count every token of every text, then learn the weights from all of them by synchronous gradient steps.
 
@@ -258,11 +322,12 @@ def train(documents: DataFrame, settings: MaxEntSettings = MaxEntSettings()) ->
     counts = materialize(count_keys(documents, lambda texts: tokens_of(texts)[0]), "token-counts")
     total, distinct = counts.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
     smoothed_total = total + settings.smoothing * (distinct + 1)
-    frequent = most_frequent(counts, settings.broadcast_tokens)
-    factorisation = context.broadcast(Factorisation(*frequent, smoothed_total, settings))
+    keys, frequent = most_frequent(counts, settings.broadcast_tokens)
+    buckets = _rare_buckets(counts, frequent, settings)
+    factorisation = context.broadcast(Factorisation(keys, frequent, buckets, settings))
 
     salted = documents.selectExpr("text", f"xxhash64(doc_id, text, {settings.seed}) as salt")
-    weights = np.zeros((2**settings.hash_bits, settings.width), np.float32)
+    weights = np.zeros((2 * 2**settings.hash_bits, settings.width), np.float32)
     curvature = np.full_like(weights, settings.damping)
     for step in range(settings.steps):
         observed, drawn = _tally_batch(salted.where(f"pmod(salt, {settings.steps}) = {step}"), factorisation, weights)

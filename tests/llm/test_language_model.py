@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -65,6 +66,21 @@ def test_ngram_and_skip_features_are_learned(spark, model):
     assert skip > broken_skip + 0.5
 
 
+@pytest.mark.parametrize("broadcast_tokens", [20, 1000])
+def test_context_chooses_among_tokens_beyond_the_listed_classes(spark, broadcast_tokens):
+    common = " ".join(f"cue{number}" for number in range(12))
+    texts = [common, *(f"cue{number} tail{number}" for number in range(12))] * 100
+    settings = replace(SMALL, broadcast_tokens=broadcast_tokens)
+    model = language_model.train(documents(spark, enumerate(texts)), settings)
+    scores = _scores(spark, model, [f"cue{n} tail{(n + shift) % 12}" for shift in (0, 1) for n in range(12)])
+    assert sum(scores[:12]) > sum(scores[12:]) + 12 * 0.5
+
+
+def test_all_unseen_tokens_are_the_same_unknown_one(spark, model):
+    scores = _scores(spark, model, [f"sky from unseen{number} to" for number in range(50)])
+    assert scores == pytest.approx(scores[:1] * 50, abs=1e-6)
+
+
 def test_unseen_texts_score_better_than_under_the_unigram(spark, model):
     chance = random.Random(2)
     held_out = model.score(documents(spark, enumerate(_patterned(chance) for _ in range(20)))).collect()
