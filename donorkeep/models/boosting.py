@@ -17,13 +17,14 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from donorkeep.frames import stacked
+from donorkeep.frames import stacked, summarise
 from donorkeep.models.arrays import LEAF, Tree, TreeEnsemble
 from donorkeep.models.scoring import as_batch
 from donorkeep.parallel import run_together
@@ -32,14 +33,13 @@ from donorkeep.shipping import ship_package
 from donorkeep.sources.storage import checkpoint
 
 _BINS = 32
-# The edges of the bins are quantiles of about this many rows.
-_BINNING_ROWS = 20_000
 _NO_SPLIT = 255
 _PENALTY = 1.0
 _GRADIENT_STEP = 2.0**-16
 # Between two checkpoints of the margins, tasks apply the newer trees again.
 _PASSES_PER_CHECKPOINT = 10
 
+_VALUES = "feature long, value double, n long"
 _BLOCKS = "fit long, salt long, labels binary, bins binary, margins binary"
 _SUMS = "fit long, level long, sums binary"
 _DECISIONS = "fit long, level long, decisions binary"
@@ -89,10 +89,7 @@ class _Growth:
     @classmethod
     def start(cls, problem: Problem) -> "_Growth":
         settings, sizes = problem.settings, problem.class_sizes
-        sample = problem.rows.sample(fraction=min(_BINNING_ROWS / sizes.total(), 1.0), seed=settings.seed)
-        sample = as_batch(sample.toArrow()["inputs"])
-        edges = list(map(_bin_edges, sample))
-        usual_bins = np.array([np.bincount(bins).argmax() for bins in map(np.searchsorted, edges, sample)], np.uint8)
+        edges, usual_bins = _binning(problem.rows)
         weights = np.array([problem.class_weights.get(label, 0) for label in (0, 1)])
         prior = math.log((weights[1] * sizes[1] + 0.5) / (weights[0] * sizes[0] + 0.5))
         nodes = np.zeros((settings.rounds, 2, 2 ** (settings.depth + 1)))
@@ -206,13 +203,35 @@ def _sums_at(places: np.ndarray, amounts: list[np.ndarray | None], size: int) ->
     return np.concatenate([np.bincount(places, amount, size)[:size] for amount in amounts])
 
 
-def _bin_edges(values: np.ndarray) -> np.ndarray:
-    """Points halfway between neighbouring distinct values: all of them if there are few, else those after quantiles."""
-    distinct = np.unique(values)
-    halfway = (distinct[:-1] + distinct[1:]) / 2
-    if len(distinct) <= _BINS:
-        return halfway
-    return halfway[np.isin(distinct[:-1], np.quantile(values, np.arange(1, _BINS) / _BINS, method="lower"))]
+def _count_values(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for feature, values in enumerate(as_batch(batch["inputs"])):
+            distinct, counts = np.unique(values.astype(float), return_counts=True)
+            yield pa.record_batch({"feature": np.full(len(distinct), feature), "value": distinct, "n": counts})
+
+
+def _binning(rows: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each feature's edges and fullest bin, from the exact counts of its values in all rows.
+
+    Edges lie halfway between neighbouring distinct values: all of them if there are few, else those after quantiles.
+    Only distinct values are sorted, and only the last of each bin is collected.
+    """
+    counts = summarise(rows.select("inputs").mapInArrow(_count_values, _VALUES), ["feature", "value"], "sum(n) as n")
+    ascending, whole = "over (partition by feature order by value)", "over (partition by feature)"
+    placed = counts.selectExpr(
+        "feature",
+        "n",
+        f"(value + lead(value) {ascending}) / 2 as edge",
+        f"sum(n) {ascending} as reached",
+        f"sum(n) {whole} as total",
+        f"count(*) {whole} as n_values",
+    )
+    is_quantile = f"exists(sequence(1, {_BINS}), k -> k * (total - 1) div {_BINS} between reached - n and reached - 1)"
+    ends = placed.where(f"n_values <= {_BINS} or {is_quantile}").select("feature", "reached", "edge").collect()
+    by_feature = [list(bins) for _, bins in groupby(sorted(ends), lambda end: end.feature)]
+    edges = [np.array([end.edge for end in bins[:-1]], float) for bins in by_feature]
+    fullest = [np.diff([end.reached for end in bins], prepend=0).argmax() for bins in by_feature]
+    return edges, np.array(fullest, np.uint8)
 
 
 def _blocks(rows: DataFrame, fit: int, growth: _Growth) -> DataFrame:

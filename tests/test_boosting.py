@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from donorkeep.models.arrays import TreeEnsemble
-from donorkeep.models.boosting import Boosting, Problem, boost
+from donorkeep.models.boosting import Boosting, Problem, _Growth, boost
 from donorkeep.sources.storage import checkpoint
 from tests.support import frame
 
@@ -61,3 +61,16 @@ def test_sampling_is_per_tree_and_a_fit_does_not_depend_on_its_company(examples,
     _, together, alone = fitted
     assert (together.output(examples[0]) == alone.output(examples[0])).all()
     assert all(520 < tree.cover[0] < 680 and len(set(tree.feature[tree.splits])) <= 1 for tree in alone.trees)
+
+
+def test_rare_indicators_and_quantiles_get_their_edges_from_all_rows(spark):
+    size, rare = 200_000, 8
+    indicators = ", ".join(f"double(id div 3 = {number})" for number in range(rare))
+    inputs = f"array({indicators}, double(id * 7919 % {size}), 1D) as inputs"
+    rows = checkpoint(spark.range(size, numPartitions=4).selectExpr(f"int(id < {3 * rare}) as label", inputs))
+    problem = Problem(Boosting(rounds=1, depth=rare), rows, Counter({0: size - 3 * rare, 1: 3 * rare}), {0: 1, 1: 1})
+    tree = boost([problem])[0].trees[0]
+    assert set(zip(tree.feature[tree.splits], tree.above[tree.splits])) == {(number, 0.5) for number in range(rare)}
+    *_, spread, constant = _Growth.start(problem).edges
+    assert list(spread) == list(np.quantile(np.arange(size), np.arange(1, 32) / 32, method="lower") + 0.5)
+    assert len(constant) == 0
