@@ -12,6 +12,7 @@ import numpy as np
 LEAF = -1
 
 _SMALL_TREE_NODES = 127
+_CASES_PER_TESTED_NODE = 50
 _PATH_CELLS_AT_ONCE = 1 << 18
 
 
@@ -32,18 +33,34 @@ class Tree:
     cover: np.ndarray
     value: np.ndarray
 
+    @classmethod
+    def numbered(cls, numbers: np.ndarray, *fields: np.ndarray) -> "Tree":
+        """A tree of plain thresholds from its nodes' ascending ``numbers``, the root's first.
+
+        ``fields`` are the feature, the threshold, the numbers of both children, the cover and the value.
+        """
+        feature, above, *children, cover, value = fields
+        left, right = np.where(feature == LEAF, LEAF, np.searchsorted(numbers, children)).astype(np.int32)
+        up_to, missing_right = np.full(len(numbers), np.inf, np.float32), np.zeros(len(numbers), bool)
+        return cls(feature.astype(np.int32), above, up_to, missing_right, left, right, cover, value)
+
     @cached_property
     def leaves(self) -> np.ndarray:
         return np.flatnonzero(self.feature == LEAF)
 
     @cached_property
-    def splits(self) -> np.ndarray:
-        """The inner nodes, every parent before its children."""
+    def _levels(self) -> list[np.ndarray]:
+        """The inner nodes by their depth."""
         levels, level = [], np.zeros(1, int)
         while len(level := level[self.feature[level] != LEAF]):
             levels.append(level)
             level = np.concatenate([self.left[level], self.right[level]])
-        return np.concatenate([level, *levels])
+        return levels
+
+    @cached_property
+    def splits(self) -> np.ndarray:
+        """The inner nodes, every parent before its children."""
+        return np.concatenate([np.zeros(0, int), *self._levels])
 
     def _goes_right(self, node: int, values: np.ndarray) -> np.ndarray:
         if self.up_to[node] == np.inf:
@@ -53,18 +70,21 @@ class Tree:
         return (values > self.above[node]) & (values <= self.up_to[node])
 
     def predict(self, batch: np.ndarray) -> np.ndarray:
-        if len(self.feature) <= _SMALL_TREE_NODES:
+        if len(self.feature) <= min(_SMALL_TREE_NODES, batch.shape[1] // _CASES_PER_TESTED_NODE):
             return self._predict_by_testing_every_split(batch)
-        outputs = np.empty(batch.shape[1])
-        pending = [(0, np.arange(batch.shape[1]))]
-        while pending:
-            node, cases = pending.pop()
-            if self.feature[node] == LEAF:
-                outputs[cases] = self.value[node]
-            elif len(cases):
-                right = self._goes_right(node, batch[self.feature[node]].take(cases))
-                pending += [(self.left[node], cases.compress(~right)), (self.right[node], cases.compress(right))]
-        return outputs
+        # All cases take a step down at once, and a leaf leads to itself.
+        is_leaf = self.feature == LEAF
+        children = np.where(is_leaf, np.arange(len(is_leaf)), [self.left, self.right]).T.ravel()
+        starts, cases = np.where(is_leaf, 0, self.feature.astype(int) * batch.shape[1]), np.arange(batch.shape[1])
+        is_plain = ((self.up_to == np.inf) & ~self.missing_right | is_leaf).all()
+        flat, nodes = batch.ravel(), np.zeros_like(cases)
+        for _ in self._levels:
+            values = flat.take(starts.take(nodes) + cases)
+            right = values > self.above.take(nodes)
+            if not is_plain:
+                right = right & (values <= self.up_to.take(nodes)) | np.isnan(values) & self.missing_right.take(nodes)
+            nodes = children.take(nodes + nodes + right)
+        return self.value.take(nodes)
 
     def _predict_by_testing_every_split(self, batch: np.ndarray) -> np.ndarray:
         """With few splits, comparing whole rows and blending leaf numbers as bytes beats routing the cases."""
@@ -175,6 +195,10 @@ class LinearModel:
     coefficients: np.ndarray
     intercept: float
 
+    @classmethod
+    def uninformed(cls) -> "LinearModel":
+        return cls(np.zeros(0), 0.0)
+
     @property
     def used_features(self) -> np.ndarray:
         return np.flatnonzero(self.coefficients)

@@ -1,55 +1,48 @@
-"""Gradient-boosted trees on the log loss, with one pass over the rows per round.
+"""Gradient-boosted trees on the log loss, with one pass over the binned matrix per round.
 
-Tasks sum the gradients of their rows into histograms of binned features. The histograms are added up behind a
-shuffle, where the splits are chosen, and only those are collected. Two things keep the passes few, where growing each
-tree level by level would take 60,000 of them for a leaderboard:
+Tasks sum the gradients of their rows into histograms, which are added up level by level (see ``passes``), and the
+splits are chosen from the totals. Two things keep the passes few, where growing each tree level by level would take
+60,000 of them for a leaderboard:
 
 * Any number of fits share each pass.
 * Trees grow staggered. A pass splits the roots of one round, the second level of the round before, and so on, and
   gives the oldest unfinished tree its leaf values. So upper splits are chosen a few rounds early, but every leaf value
   is a Newton step from the sum of all earlier trees.
 
-Gradients are rounded to multiples of a power of two. Their sums are then exact in any order, and fits repeatable.
+The rows' margins are stored apart from their bins every few dozen passes; in between, tasks apply the newer trees,
+which come by broadcast. Gradients are rounded to whole units, so their sums are exact in any order.
 """
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import groupby
 
 import numpy as np
-import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from donorkeep.frames import stacked, summarise
 from donorkeep.models.arrays import LEAF, Tree, TreeEnsemble
-from donorkeep.models.scoring import as_batch
-from donorkeep.parallel import run_together
+from donorkeep.models.binning import BinnedMatrix, Block, Layout
+from donorkeep.models.passes import Batches, Traffic, added, broadcast, map_packed, run_pass, unpacked
+from donorkeep.models.scoring import check_model_size
 from donorkeep.settings import SEED
-from donorkeep.shipping import ship_package
-from donorkeep.sources.storage import checkpoint
+from donorkeep.sources.storage import Scratch
 
-_BINS = 32
-_NO_SPLIT = 255
+_NO_SPLIT = -1
 _PENALTY = 1.0
-_GRADIENT_STEP = 2.0**-16
-# Between two checkpoints of the margins, tasks apply the newer trees again.
-_PASSES_PER_CHECKPOINT = 10
-
-_VALUES = "feature long, value double, n long"
-_BLOCKS = "fit long, salt long, labels binary, bins binary, margins binary"
-_SUMS = "fit long, level long, sums binary"
-_DECISIONS = "fit long, level long, decisions binary"
-
-Batches = Iterable[pa.RecordBatch]
+_GRADIENT_UNIT = 2.0**-16
+# Heavier rows get coarser units, so that the sums over a block stay exact.
+_HEAVIEST_FINE_WEIGHT = 2**7
+_PASSES_PER_STORE = 40
+_TREES_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Each tree sees ``row_share`` of the rows and ``column_share`` of the columns."""
+    """Each tree sees ``row_share`` of the rows and ``column_share`` of the encoded columns."""
 
     rounds: int
     depth: int
@@ -62,238 +55,264 @@ class Boosting:
 
 @dataclass(frozen=True)
 class Problem:
-    """Stored rows of a ``label`` and encoded ``inputs``, with the size of each class and the weight of its rows."""
+    """A fit on one ``trial`` of a matrix, with the size of each class and the weight of its rows."""
 
     settings: Boosting
-    rows: DataFrame
+    trial: int
     class_sizes: Counter
     class_weights: dict[int, float]
 
 
+class _Router:
+    """Sends a block's rows down trees 64 at a time, with a bitmap of the rows that each possible split sends right."""
+
+    def __init__(self, block: Block, layout: Layout):
+        self._size = len(block.labels)
+        # The last bitmap, that of no split, stays empty.
+        bitmaps = np.zeros((layout.starts[-1] + 1, 8 * math.ceil(self._size / 64)), np.uint8)
+        for column, (bins, start, width) in enumerate(zip(block.bins, layout.starts, layout.widths)):
+            test = np.greater if column < len(layout.edges) else np.equal
+            packed = np.packbits(test(bins, np.arange(width, dtype=bins.dtype)[:, None]), axis=1)
+            bitmaps[start : start + width, : packed.shape[1]] = packed
+        self._bitmaps = bitmaps.view(np.uint64)
+
+    def leaves(self, splits: np.ndarray, depth: int) -> Iterator[np.ndarray]:
+        """For each tree, every row's leaf from 0."""
+        for start in range(0, len(splits), _TREES_AT_ONCE):
+            trees = splits[start : start + _TREES_AT_ONCE]
+            leaves = np.zeros((len(trees), self._size), np.min_scalar_type(2**depth))
+            reached = ~self._bitmaps[_NO_SPLIT]
+            for level in range(depth):
+                right = self._bitmaps[trees[:, 2**level : 2 ** (level + 1)]]
+                right &= reached
+                leaves += leaves
+                leaves += np.unpackbits(np.bitwise_or.reduce(right, axis=1).view(np.uint8), axis=1, count=self._size)
+                if level < depth - 1:
+                    reached = np.stack([reached ^ right, right], axis=2).reshape(len(trees), 2 ** (level + 1), -1)
+            yield from leaves
+
+
+def _node_histograms(block: Block, layout: Layout, amounts: np.ndarray, nodes: dict[int, np.ndarray]) -> Iterator:
+    """For each level, the ``amounts`` summed by node and cell. Rows at node ``2 ** level`` are left out.
+
+    One histogram of all rows serves every level: a level's fullest node is what the other nodes leave of it.
+    """
+    cells, everyone = layout.starts[-1], np.arange(len(amounts))
+    firsts = np.cumsum([1, *[2**level + 1 for level in nodes]])
+    fullest = [np.bincount(own[::16]).argmax() for own in nodes.values()]
+    others = [np.flatnonzero(own != int(skipped)) for own, skipped in zip(nodes.values(), fullest)]
+    slots = [own.take(rows) + first for own, rows, first in zip(nodes.values(), others, firsts)]
+    rows, offsets = np.concatenate([everyone, *others]), np.concatenate([everyone * 0, *slots]) * cells
+    amounts, places = amounts.take(rows), np.empty_like(offsets)
+    sums = np.zeros(firsts[-1] * cells, amounts.dtype)
+    for bins, start in zip(block.bins.T.take(rows, axis=0).T, layout.starts):
+        np.add.at(sums[start:], np.add(offsets, bins, out=places), amounts)
+    (total,), *levels = np.split(sums.reshape(-1, cells), firsts[:-1])
+    for level, histograms, skipped in zip(nodes, levels, fullest):
+        histograms[skipped] = total - histograms.sum(axis=0)
+        yield level, histograms[:-1]
+
+
 @dataclass(frozen=True)
 class _Growth:
     """A fit's trees from round ``first`` on, as complete binary trees in which node n has the children 2n and 2n + 1.
 
-    ``nodes[round, :, n]`` is a split's feature and last bin to the left, or a leaf's value and rows.
-    Tasks skip the rows in each feature's ``usual_bins`` entry, whose sums follow from the node's total.
+    ``splits`` holds the cell of each inner node's split, ``values`` and ``covers`` each leaf's value and rows.
     """
 
-    settings: Boosting
-    class_weights: np.ndarray
-    prior_log_odds: float
-    edges: list[np.ndarray]
-    usual_bins: np.ndarray
-    nodes: np.ndarray
+    problem: Problem
+    splits: np.ndarray
+    values: np.ndarray
+    covers: np.ndarray | None
     first: int = 0
 
     @classmethod
     def start(cls, problem: Problem) -> "_Growth":
-        settings, sizes = problem.settings, problem.class_sizes
-        edges, usual_bins = _binning(problem.rows)
-        weights = np.array([problem.class_weights.get(label, 0) for label in (0, 1)])
-        prior = math.log((weights[1] * sizes[1] + 0.5) / (weights[0] * sizes[0] + 0.5))
-        nodes = np.zeros((settings.rounds, 2, 2 ** (settings.depth + 1)))
-        return cls(settings, weights, prior, edges, usual_bins, nodes)
-
-    def finished(self, passes: int) -> int:
-        """The number of complete trees after that many passes."""
-        return min(max(passes - self.settings.depth, 0), self.settings.rounds)
-
-    def since(self, checkpointed: int, passes: int) -> "_Growth":
-        """Only the trees that a task needs beyond the margins of the last checkpoint."""
-        first = self.finished(checkpointed)
-        return replace(self, nodes=self.nodes[first : passes + 1], first=first)
-
-    def _reached(self, number: int, level: int, bins: np.ndarray) -> np.ndarray:
-        features, last_left = self.nodes[number - self.first, :, : 2**level].astype(np.intp)
-        nodes, rows = np.ones(bins.shape[1], np.intp), np.arange(bins.shape[1])
-        for _ in range(level):
-            nodes += nodes + (bins.take((features * len(rows)).take(nodes) + rows) > last_left.take(nodes))
-        return nodes
-
-    def unpack(self, block: dict, passes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A block's labels, its bins by feature, and its margins under all complete trees."""
-        labels, margins = np.frombuffer(block["labels"], np.uint8), np.frombuffer(block["margins"]).copy()
-        bins = np.frombuffer(block["bins"], np.uint8).reshape(-1, len(labels))
-        for number in range(self.first, self.finished(passes)):
-            margins += self.nodes[number - self.first, 0].take(self._reached(number, self.settings.depth, bins))
-        return labels, bins, margins
-
-    def _cell_starts(self) -> np.ndarray:
-        """A node's histogram lists the bins of all features end to end."""
-        return np.cumsum([0, *[len(edges) + 1 for edges in self.edges]])
-
-    def histograms(self, block: dict, passes: int) -> Iterator[tuple[int, np.ndarray]]:
-        """For each level that is due, the sums of gradients and curvatures per node and bin, or per leaf.
-
-        Rows are counted too where they matter: in the leaves, and everywhere if leaves have a minimum size.
-        """
-        settings, starts = self.settings, self._cell_starts()
-        labels, bins, margins = self.unpack(block, passes)
-        chances = (1 + np.tanh(margins / 2)) / 2
-        steps = np.stack([chances - labels, chances * (1 - chances)]) * (self.class_weights[labels] / _GRADIENT_STEP)
-        slopes = np.round(steps[0]) * _GRADIENT_STEP, (np.floor(steps[1]) + 0.5) * _GRADIENT_STEP
-        unusual = bins != self.usual_bins[:, None]
-        # The first feature is summed in full, and so supplies the totals.
-        unusual[0] = True
-        entries = np.flatnonzero(unusual)
-        sizes = np.count_nonzero(unusual, axis=1)
-        cells = np.repeat(starts[:-1], sizes) + bins.take(entries)
-        entries -= np.repeat(np.arange(len(bins)) * len(labels), sizes)
-        amounts = [slope.take(entries) for slope in slopes] + [None] * (settings.min_leaf_rows > 1)
-        for level in range(max(passes - settings.rounds + 1, 0), min(passes, settings.depth) + 1):
-            nodes = self._reached(passes - level, level, bins) - 2**level
-            if settings.row_share < 1:
-                draws = np.random.default_rng([settings.seed, passes - level, block["salt"]]).random(len(nodes))
-                nodes[draws >= settings.row_share] = 2**level
-            if level == settings.depth:
-                yield level, _sums_at(nodes, [*slopes, None], 2**level)
-            else:
-                yield level, _sums_at((nodes * starts[-1]).take(entries) + cells, amounts, 2**level * starts[-1])
-
-    def decide(self, level: int, sums: np.ndarray, passes: int) -> np.ndarray:
-        """The level's ``nodes``, from the histograms of all rows."""
-        settings, starts = self.settings, self._cell_starts()
-        if level == settings.depth:
-            gradient, curvature, rows = sums.reshape(3, -1)
-            return np.stack([-settings.learning_rate * gradient / (curvature + _PENALTY), rows])
-        features = np.repeat(np.arange(len(self.edges)), np.diff(starts))
-        sums = sums.reshape(-1, 2**level, len(features)).copy()
-        per_feature = np.add.reduceat(sums, starts[:-1], axis=2)
-        whole = per_feature[:, :, :1]
-        sums[:, :, starts[:-1] + self.usual_bins] += whole - per_feature
-        left = sums.cumsum(axis=2) - features * whole
-        right = whole - left
-        worth = [side[0] ** 2 / (side[1] + _PENALTY) for side in (left, right, whole)]
-        lots = np.random.default_rng([settings.seed, passes - level]).permutation(len(self.edges))
-        # Every row has some curvature, so without counts that tells an empty side from the others.
-        filled = np.minimum(left[-1], right[-1]) > settings.min_leaf_rows - 1
-        gains = (worth[0] + worth[1] - worth[2]) * (filled & (lots[features] < settings.column_share * len(lots)))
-        best = gains.argmax(axis=1)
-        last_left = np.where(gains.max(axis=1) > 0, best - starts[features[best]], _NO_SPLIT)
-        return np.stack([features[best], last_left]).astype(float)
-
-    def _tree(self, number: int) -> Tree:
-        """A finished tree without the nodes that found no split. The first one takes in the prior."""
-        listed = []
-
-        def add(node: int) -> int:
-            first, second = self.nodes[number, :, node]
-            is_leaf = node >= 2**self.settings.depth
-            if not is_leaf and second == _NO_SPLIT:
-                return add(2 * node)
-            place = len(listed)
-            listed.append((LEAF, np.nan, LEAF, LEAF, max(second, 1), first + self.prior_log_odds * (number == 0)))
-            if not is_leaf:
-                left, right = add(2 * node), add(2 * node + 1)
-                cover = listed[left][4] + listed[right][4]
-                listed[place] = (int(first), self.edges[int(first)][int(second)], left, right, cover, 0.0)
-            return place
-
-        add(1)
-        feature, above, left, right, cover, value = map(np.array, zip(*listed))
-        return Tree(feature, above, np.full(len(above), np.inf), np.zeros(len(above), bool), left, right, cover, value)
-
-    def ensemble(self) -> TreeEnsemble:
-        return TreeEnsemble([self._tree(number) for number in range(self.settings.rounds)], boosted=True)
-
-
-def _sums_at(places: np.ndarray, amounts: list[np.ndarray | None], size: int) -> np.ndarray:
-    """Each amount summed by place; ``None`` counts. Places beyond ``size`` hold the rows that a tree does not see."""
-    return np.concatenate([np.bincount(places, amount, size)[:size] for amount in amounts])
-
-
-def _count_values(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for feature, values in enumerate(as_batch(batch["inputs"])):
-            distinct, counts = np.unique(values.astype(float), return_counts=True)
-            yield pa.record_batch({"feature": np.full(len(distinct), feature), "value": distinct, "n": counts})
-
-
-def _binning(rows: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
-    """Each feature's edges and fullest bin, from the exact counts of its values in all rows.
-
-    Edges lie halfway between neighbouring distinct values: all of them if there are few, else those after quantiles.
-    Only distinct values are sorted, and only the last of each bin is collected.
-    """
-    counts = summarise(rows.select("inputs").mapInArrow(_count_values, _VALUES), ["feature", "value"], "sum(n) as n")
-    ascending, whole = "over (partition by feature order by value)", "over (partition by feature)"
-    placed = counts.selectExpr(
-        "feature",
-        "n",
-        f"(value + lead(value) {ascending}) / 2 as edge",
-        f"sum(n) {ascending} as reached",
-        f"sum(n) {whole} as total",
-        f"count(*) {whole} as n_values",
-    )
-    is_quantile = f"exists(sequence(1, {_BINS}), k -> k * (total - 1) div {_BINS} between reached - n and reached - 1)"
-    ends = placed.where(f"n_values <= {_BINS} or {is_quantile}").select("feature", "reached", "edge").collect()
-    by_feature = [list(bins) for _, bins in groupby(sorted(ends), lambda end: end.feature)]
-    edges = [np.array([end.edge for end in bins[:-1]], float) for bins in by_feature]
-    fullest = [np.diff([end.reached for end in bins], prepend=0).argmax() for bins in by_feature]
-    return edges, np.array(fullest, np.uint8)
+        shape = problem.settings.rounds, 2**problem.settings.depth
+        check_model_size(2 * math.prod(shape))
+        return cls(problem, np.full(shape, _NO_SPLIT, np.int32), np.zeros(shape), np.zeros(shape))
 
+    @property
+    def _weights(self) -> np.ndarray:
+        return np.array([self.problem.class_weights.get(label, 0) for label in (0, 1)], float)
 
-def _blocks(rows: DataFrame, fit: int, growth: _Growth) -> DataFrame:
-    """One row of packed arrays per batch of rows."""
-    edges, prior = growth.edges, growth.prior_log_odds
+    @property
+    def _unit(self) -> float:
+        excess = max(self.problem.class_weights.values()) / _HEAVIEST_FINE_WEIGHT
+        return _GRADIENT_UNIT * 2 ** max(math.ceil(math.log2(excess)), 0)
 
-    def pack(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bins = np.array(list(map(np.searchsorted, edges, as_batch(batch["inputs"]))), np.uint8)
-            arrays = {"labels": np.array(batch["label"], np.uint8), "bins": bins, "margins": np.full(len(batch), prior)}
-            packed = {name: [array.tobytes()] for name, array in arrays.items()}
-            yield pa.record_batch({"fit": [fit], "salt": batch["place"][:1]} | packed)
-
-    return rows.selectExpr("label", "inputs", "monotonically_increasing_id() as place").mapInArrow(pack, _BLOCKS)
+    @property
+    def _prior_log_odds(self) -> float:
+        weights, sizes = self._weights, self.problem.class_sizes
+        return math.log((weights[1] * sizes[1] + 0.5) / (weights[0] * sizes[0] + 0.5))
 
+    def _finished(self, passes: int) -> int:
+        """The number of complete trees after that many passes."""
+        return min(max(passes - self.problem.settings.depth, 0), self.problem.settings.rounds)
+
+    def since(self, stored: int, passes: int) -> "_Growth":
+        """Only the trees that a task needs beyond the margins that were stored after an earlier pass."""
+        trees = slice(self._finished(stored), passes + 1)
+        return replace(self, splits=self.splits[trees], values=self.values[trees], covers=None, first=trees.start)
+
+    def advance(self, block: Block, router: _Router, stored: np.ndarray | None, passes: int) -> tuple[np.ndarray, dict]:
+        """The rows' margins under all complete trees, and by round their leaves in the others."""
+        margins = np.full(len(block.labels), self._prior_log_odds) if stored is None else stored.copy()
+        finished, unfinished = self._finished(passes), {}
+        for number, leaves in enumerate(router.leaves(self.splits, self.problem.settings.depth), self.first):
+            if number < finished:
+                margins += self.values[number - self.first].take(leaves)
+            else:
+                unfinished[number] = leaves
+        return margins, unfinished
+
+    def sums(self, block: Block, layout: Layout, margins: np.ndarray, unfinished: dict, passes: int) -> Iterator:
+        """For each level that is due, the gradients, curvatures and rows per node and cell, or per leaf."""
+        settings, count_bits = self.problem.settings, len(margins).bit_length()
+        chances, scale = (1 + np.tanh(margins / 2)) / 2, (self._weights / self._unit).take(block.labels)
+        # One complex number holds all three amounts of a row, so that a single addition sums them.
+        amounts = np.round((chances - block.labels) * scale).astype(complex)
+        amounts.imag = np.floor(chances * (1 - chances) * scale) * 2**count_bits + 1
+
+        def separated(sums: np.ndarray) -> np.ndarray:
+            counted = sums.imag.astype(np.int64)
+            return np.stack([sums.real.astype(np.int64), counted >> count_bits, counted & (2**count_bits - 1)])
+
+        nodes = {}
+        for number, leaves in unfinished.items():
+            level = passes - number
+            nodes[level] = leaves >> (settings.depth - level)
+            if settings.row_share < 1:
+                nodes[level][block.draws(settings.seed, number) >= int(settings.row_share * 2**64)] = 2**level
+        if settings.depth in nodes:
+            per_leaf = np.zeros(2**settings.depth + 1, complex)
+            np.add.at(per_leaf, nodes.pop(settings.depth), amounts)
+            yield settings.depth, separated(per_leaf[:-1])
+        if nodes:
+            yield from ((level, separated(sums)) for level, sums in _node_histograms(block, layout, amounts, nodes))
+
+    def _slopes(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Gradients and penalised curvatures, in units. Rounding down took half a unit from each row's curvature."""
+        return sums[0].astype(float), sums[1] + (sums[2] * 0.5 + _PENALTY / self._unit)
+
+    def _worth(self, sums: np.ndarray) -> np.ndarray:
+        gradient, curvature = self._slopes(sums)
+        return gradient * gradient / curvature
+
+    def decide(self, layout: Layout, level: int, sums: np.ndarray, passes: int) -> np.ndarray:
+        """The level's splits, or the leaves' values and rows, from the sums over all rows."""
+        settings = self.problem.settings
+        if level == settings.depth:
+            gradient, curvature = self._slopes(sums)
+            return np.stack([-settings.learning_rate * gradient / curvature, sums[2]])
+        whole = sums[:, :, : layout.widths[0]].sum(axis=2, keepdims=True)
+        large = np.flatnonzero(whole[2] >= 2 * settings.min_leaf_rows)
+        whole = whole.take(large, axis=1)
+        right = layout.right_sums(sums.take(large, axis=1), whole)
+        left = whole - right
+        allowed = np.minimum(left[2], right[2]) >= settings.min_leaf_rows
+        if settings.column_share < 1:
+            lots = np.random.default_rng([settings.seed, passes - level]).permutation(layout.features[-1] + 1)
+            allowed &= lots[layout.features] < settings.column_share * len(lots)
+        gains = (self._worth(left) + self._worth(right) - self._worth(whole)) * allowed
+        splits = np.full(2**level, _NO_SPLIT, np.int32)
+        splits[large] = np.where(gains.max(axis=1) > 0, gains.argmax(axis=1), _NO_SPLIT)
+        return splits
+
+    def record(self, level: int, decided: np.ndarray, passes: int) -> None:
+        if level == self.problem.settings.depth:
+            self.values[passes - level], self.covers[passes - level] = decided
+        else:
+            self.splits[passes - level, 2**level : 2 ** (level + 1)] = decided
+
+    def ensemble(self, layout: Layout) -> TreeEnsemble:
+        """The finished trees. A node that found no split gives way to its left child; the first tree has the prior."""
+        rounds, inner = self.splits.shape
+        cells = np.hstack([self.splits, np.full_like(self.splits, _NO_SPLIT)])
+        covers, values = (np.pad(leaves, ((0, 0), (inner, 0))) for leaves in (np.maximum(self.covers, 1), self.values))
+        values[0, inner:] += self._prior_log_odds
+        is_split, stand_ins = cells != _NO_SPLIT, np.tile(np.arange(4 * inner), (rounds, 1))
+        for node in reversed(range(1, inner)):
+            stand_ins[:, node] = np.where(is_split[:, node], node, stand_ins[:, 2 * node])
+            covers[:, node] = covers[:, 2 * node] + covers[:, 2 * node + 1] * is_split[:, node]
+        features, above = np.where(is_split, layout.features[cells], LEAF), layout.thresholds[cells]
+        trees = []
+        for fields in zip(features, above, stand_ins[:, ::2], stand_ins[:, 1::2], covers, values):
+            feature, _, left, right, *_ = fields
+            kept = np.sort(np.concatenate([right[:1], left[feature != LEAF], right[feature != LEAF]]))
+            trees.append(Tree.numbered(kept, *[field[kept] for field in fields]))
+        return TreeEnsemble(trees, boosted=True)
+
+
+def _advanced(batches: Batches, layouts: Broadcast, fits: Broadcast, passes: int) -> Iterator[tuple]:
+    """Each block's trial, part and rows, with every fit on it and what its ``advance`` gives."""
+    for (trial, part), rows in groupby(unpacked(batches), lambda row: row[:2]):
+        block, stored, *_ = [*[value for *_, value in rows], {}]
+        router = _Router(block, layouts.value[trial])
+        own = {fit: growth for fit, growth in enumerate(fits.value) if growth.problem.trial == trial}
+        yield trial, part, block, {fit: own[fit].advance(block, router, stored.get(fit), passes) for fit in own}
+
+
+def _sums(batches: Batches, layouts: Broadcast, fits: Broadcast, passes: int) -> Iterator[tuple]:
+    return added(
+        (fit, level, sums)
+        for trial, _, block, states in _advanced(batches, layouts, fits, passes)
+        for fit, state in states.items()
+        for level, sums in fits.value[fit].sums(block, layouts.value[trial], *state, passes)
+    )
 
-def _totals(parts: Iterable[tuple[int, int, np.ndarray]]) -> dict[tuple[int, int], np.ndarray]:
-    totals = {}
-    for fit, level, sums in parts:
-        totals[fit, level] = totals[fit, level] + sums if (fit, level) in totals else sums
-    return totals
 
+def _decide(fit: int, level: int, sums: np.ndarray, layouts: Broadcast, fits: Broadcast, passes: int) -> np.ndarray:
+    growth = fits.value[fit]
+    return growth.decide(layouts.value[growth.problem.trial], level, sums, passes)
 
-def _as_rows(arrays: dict[tuple[int, int], np.ndarray], name: str) -> Iterator[pa.RecordBatch]:
-    if arrays:
-        fits, levels = zip(*arrays)
-        yield pa.record_batch({"fit": fits, "level": levels, name: [array.tobytes() for array in arrays.values()]})
 
+def _margins(batches: Batches, layouts: Broadcast, fits: Broadcast, passes: int) -> Iterator[tuple]:
+    for trial, part, _, states in _advanced(batches, layouts, fits, passes):
+        yield trial, part, passes, {fit: margins for fit, (margins, _) in states.items()}
 
-def _rows_of(batches: Batches) -> Iterator[dict]:
-    return (row for batch in batches for row in batch.to_pylist())
 
+class _WorkingSet:
+    """The cached blocks of some trials, each followed by its latest margins. A lost cache is rebuilt from storage."""
 
-def _sum_blocks(batches: Batches, fits: Sequence[_Growth], passes: int) -> Iterator[pa.RecordBatch]:
-    parts = ((row["fit"], *part) for row in _rows_of(batches) for part in fits[row["fit"]].histograms(row, passes))
-    return _as_rows(_totals(parts), "sums")
+    def __init__(self, matrix: BinnedMatrix, trials: Sequence[int], scratch: Scratch):
+        self._matrix, self._trials, self._scratch = matrix, trials, scratch
+        self._bins = matrix.of_trials(trials).selectExpr("trial", "part", "0 as passes", "content")
+        self.rows, self.passes = self._cached(self._bins), 0
 
+    def __enter__(self) -> "_WorkingSet":
+        return self
 
-def _decide(batches: Batches, fits: Sequence[_Growth], passes: int) -> Iterator[pa.RecordBatch]:
-    totals = _totals((row["fit"], row["level"], np.frombuffer(row["sums"])) for row in _rows_of(batches))
-    return _as_rows({key: fits[key[0]].decide(key[1], sums, passes) for key, sums in totals.items()}, "decisions")
+    def __exit__(self, *_) -> None:
+        self.rows.unpersist()
 
+    def _cached(self, rows: DataFrame) -> DataFrame:
+        return self._matrix.dealt(rows, self._trials, "passes").persist()
 
-def _advance(batches: Batches, fits: Sequence[_Growth], passes: int) -> Iterator[pa.RecordBatch]:
-    for block in _rows_of(batches):
-        yield pa.RecordBatch.from_pylist([block | {"margins": fits[block["fit"]].unpack(block, passes)[2].tobytes()}])
+    def store(self, margins: DataFrame, passes: int) -> None:
+        stored = self._scratch.replace(margins, "margins")
+        self.rows.unpersist()
+        self.rows, self.passes = self._cached(self._bins.union(stored)), passes
 
 
-def boost(problems: Sequence[Problem]) -> list[TreeEnsemble]:
+def boost(matrix: BinnedMatrix, problems: Sequence[Problem]) -> list[TreeEnsemble]:
     """Fit all problems together. Each needs at least one row."""
-    spark = problems[0].rows.sparkSession
-    ship_package(spark)
-    cores = spark.sparkContext.defaultParallelism
-    fits = run_together(spark, [partial(_Growth.start, problem) for problem in problems])
-    blocks = stacked(_blocks(problem.rows, number, fits[number]) for number, problem in enumerate(problems))
-    blocks, checkpointed = checkpoint(blocks.coalesce(cores)), 0
-    for passes in range(max(fit.settings.rounds + fit.settings.depth for fit in fits)):
-        state = {"fits": [fit.since(checkpointed, passes) for fit in fits], "passes": passes}
-        sums = blocks.mapInArrow(partial(_sum_blocks, **state), _SUMS)
-        sums = sums.repartitionById(min(len(fits), cores), F.expr("int(fit)"))
-        for fit, level, decisions in sums.mapInArrow(partial(_decide, **state), _DECISIONS).collect():
-            fits[fit].nodes[passes - level, :, 2**level : 2 ** (level + 1)] = np.frombuffer(decisions).reshape(2, -1)
-        if passes - checkpointed == _PASSES_PER_CHECKPOINT:
-            blocks, checkpointed = checkpoint(blocks.mapInArrow(partial(_advance, **state), _BLOCKS)), passes
-    return [fit.ensemble() for fit in fits]
+    spark, fits = matrix.blocks.sparkSession, list(map(_Growth.start, problems))
+    trials = sorted({problem.trial for problem in problems})
+    cells = sum(2**problem.settings.depth * matrix.layouts[problem.trial].starts[-1] for problem in problems)
+    levels = sum(problem.settings.depth + 1 for problem in problems)
+    traffic = Traffic(levels, 3 * 8 * cells, matrix.tasks_per_trial(trials))
+    with (
+        Scratch(spark) as scratch,
+        _WorkingSet(matrix, trials, scratch) as held,
+        broadcast(spark, matrix.layouts) as layouts,
+    ):
+        for passes in range(max(problem.settings.rounds + problem.settings.depth for problem in problems)):
+            with broadcast(spark, [fit.since(held.passes, passes) for fit in fits]) as newer:
+                state = {"layouts": layouts, "fits": newer, "passes": passes}
+                decisions = run_pass(held.rows, partial(_sums, **state), partial(_decide, **state), traffic)
+                if passes - held.passes == _PASSES_PER_STORE:
+                    held.store(map_packed(held.rows, partial(_margins, **state), "trial", "part", "passes"), passes)
+            for fit, level, decided in decisions:
+                fits[fit].record(level, decided, passes)
+    return [fit.ensemble(matrix.layouts[fit.problem.trial]) for fit in fits]

@@ -4,12 +4,11 @@ from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
 
-from pyspark.ml.classification import RandomForestClassifier
-
 from donorkeep.models.boosting import Boosting
+from donorkeep.models.forest import Forest
 from donorkeep.settings import SEED
 
-TreeLearner = RandomForestClassifier | Boosting
+TreeLearner = Forest | Boosting
 
 
 @dataclass(frozen=True)
@@ -35,18 +34,12 @@ class ModelSpec:
 
     def tree_learner(self) -> TreeLearner:
         if self.learner is Boosting:
-            return self.learner(**self.settings, rounds=self.trees, seed=self.seed)
-        # Remembering each row's nodes saves sending the growing forest to every task at every level.
-        return self.learner(**self.settings, numTrees=self.trees, cacheNodeIds=True, seed=self.seed)
+            return Boosting(**self.settings, rounds=self.trees, seed=self.seed)
+        return Forest(**self.settings, trees=self.trees, balanced=self.balanced, seed=self.seed)
 
 
 LOGISTIC_REGRESSION = ModelSpec("logistic_regression")
-RANDOM_FOREST = ModelSpec(
-    "random_forest",
-    RandomForestClassifier,
-    trees=300,
-    settings={"maxDepth": 12, "minInstancesPerNode": 5, "featureSubsetStrategy": "sqrt"},
-)
+RANDOM_FOREST = ModelSpec("random_forest", Forest, trees=300, settings={"depth": 12, "min_leaf_rows": 5})
 BOOSTED_SUBSAMPLED = ModelSpec(
     "boosted_subsampled",
     Boosting,
@@ -66,7 +59,7 @@ BOOSTED_BALANCED = ModelSpec("boosted_balanced", Boosting, trees=300, settings={
 LEADERBOARD_MODELS = (LOGISTIC_REGRESSION, RANDOM_FOREST, BOOSTED_SUBSAMPLED, BOOSTED_LEAF_LIMITED, BOOSTED_BALANCED)
 DONOR_SPLIT_MODELS = (
     # Deep, but not unlimited: that would let the model grow with the data.
-    replace(RANDOM_FOREST, trees=100, settings={"maxDepth": 16, "featureSubsetStrategy": "sqrt"}),
+    replace(RANDOM_FOREST, trees=100, settings={"depth": 16}),
     replace(BOOSTED_BALANCED, name="boosted_unweighted", trees=100, balanced=False),
     replace(BOOSTED_LEAF_LIMITED, trees=100),
 )

@@ -10,6 +10,9 @@ from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from itertools import islice
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -173,6 +176,26 @@ class Encoding:
         scaled = f"cast(array({listed(scaling.value() for scaling in self.numeric)}) as array<double>)"
         return f"concat({listed([scaled, *[levels.values() for levels in self.text]])})"
 
+    def scaled(self, rows: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
+        """Inside a task, the encoded values of each numeric feature."""
+        return [
+            (rows[own.feature].cast(pa.float64(), safe=False).fill_null(own.fill).to_numpy() - own.mean) / own.scale
+            for own in self.numeric
+        ]
+
+    def categories(self, rows: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
+        """Inside a task, each text feature as the place of its category from 0, or -1 if it was not seen in fitting."""
+        return [
+            pc.index_in(rows[own.feature].fill_null(own.fill), pa.array(own.categories)).fill_null(-1).to_numpy()
+            for own in self.text
+        ]
+
+    def matrix(self, rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+        """Inside a task, the same numbers as ``values``, with one row per name and one column per case."""
+        places = zip(self.categories(rows), self.text)
+        indicators = [place == np.arange(len(own.categories))[:, None] for place, own in places]
+        return np.vstack([np.empty((0, len(rows))), *self.scaled(rows), *indicators])
+
     def weighted(self, weights: Iterable[float]) -> list[str]:
         """Per feature, the sum of its encoded values times their weights, which are in the order of ``names``."""
         weights = iter(weights)

@@ -1,28 +1,20 @@
-"""A fitted classifier together with its encoding: fitting, scoring, saving and loading."""
+"""A fitted classifier together with its encoding: scoring, saving and loading."""
 
-import json
 from abc import ABC, abstractmethod
-from collections import Counter
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from donorkeep.functions.literals import double_literal
-from donorkeep.models.arrays import LEAF, LinearModel, Tree, TreeEnsemble
-from donorkeep.models.boosting import Boosting, Problem, boost
-from donorkeep.models.classifiers import ModelSpec
+from donorkeep.models.arrays import LinearModel, Tree, TreeEnsemble
 from donorkeep.models.encoding import Encoding
-from donorkeep.models.logistic import fit_logistic
 from donorkeep.models.scoring import ArrayModel, Scorer, check_model_size
 from donorkeep.sources import storage
 
-# Tells MLlib that there are two classes, which saves it a pass and holds even if only one occurs.
-_BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+_NODE_FIELDS = [field.name for field in fields(Tree)]
 
 
 @dataclass
@@ -30,43 +22,26 @@ class FittedModel(ABC):
     name: str
     encoding: Encoding
 
-    @staticmethod
-    def fit(spec: ModelSpec, rows: DataFrame, encoding: Encoding, class_sizes: Counter) -> "FittedModel":
-        """Fit on rows of a ``label`` and encoded ``inputs``. Without any, as in a very short log, it answers 0.5."""
-        if not class_sizes:
-            return LogisticModel(spec.name, encoding, LinearModel(np.zeros(0), 0.0))
-        if spec.learner is Boosting:
-            return BoostedModel.fit_together([(spec, rows, encoding, class_sizes)])[0]
-        weights = spec.class_weights(class_sizes)
-        cases = " ".join(f"when {label} then {double_literal(weight)}" for label, weight in weights.items())
-        examples = rows.selectExpr("double(label) as label", f"case label {cases} end as weight", "inputs")
-        if spec.learner is None:
-            total_weight = sum(weights[label] * n for label, n in class_sizes.items())
-            return LogisticModel(spec.name, encoding, fit_logistic(examples, len(encoding.names), total_weight))
-        learner = spec.tree_learner().setWeightCol("weight").setFeaturesCol("_features")
-        learner.setProbabilityCol("_probabilities").setRawPredictionCol("_margins").setPredictionCol("_class")
-        vectors = examples.select(F.col("label").alias("label", metadata=_BINARY_LABEL), "weight", _vector("inputs"))
-        return ForestModel(spec.name, encoding, learner.fit(vectors))
-
     @staticmethod
     def load(spark: SparkSession, path: str) -> "FittedModel":
         saved = storage.read_document(spark, storage.required(spark, f"{path}/model.json"))
         name, encoding = saved["name"], Encoding.from_document(saved["encoding"])
         if "coefficients" in saved:
             return LogisticModel(name, encoding, LinearModel(np.array(saved["coefficients"]), saved["intercept"]))
-        trees = storage.required(spark, f"{path}/trees")
-        if saved["boosted"]:
-            return BoostedModel.from_nodes(name, encoding, storage.read_document(spark, f"{trees}/nodes.json"))
-        return ForestModel(name, encoding, RandomForestClassificationModel.load(trees), saved_at=path)
+        return TreeModel(name, encoding, TreeEnsemble(_read_trees(spark, path), saved["boosted"]))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model with its encoding to a folder, replacing an earlier copy."""
         saved = {"name": self.name, "encoding": self.encoding.to_document()} | self._save_parameters(spark, path)
         storage.write_document(spark, f"{path}/model.json", saved)
 
-    def scorer(self, spark: SparkSession) -> Scorer:
-        """The same model as arrays over the encoded features, which the explainers need."""
-        return Scorer(self._as_arrays(spark), self.encoding.names, self.encoding.values())
+    def scorer(self) -> Scorer:
+        """The same model as arrays over the encoded features, which tasks and the explainers need."""
+        return Scorer(self.arrays(), self.encoding.names, self.encoding.values())
+
+    @abstractmethod
+    def arrays(self) -> ArrayModel:
+        """The parameters, once they are known to be few enough for a broadcast."""
 
     @abstractmethod
     def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
@@ -76,15 +51,14 @@ class FittedModel(ABC):
     def _save_parameters(self, spark: SparkSession, path: str) -> dict:
         """Write what is large to the folder, and return the rest."""
 
-    @abstractmethod
-    def _as_arrays(self, spark: SparkSession) -> ArrayModel:
-        """The parameters as an array model."""
-
 
 @dataclass
 class LogisticModel(FittedModel):
     linear: LinearModel
 
+    def arrays(self) -> ArrayModel:
+        return self.linear
+
     def log_odds(self) -> str:
         return " + ".join([double_literal(self.linear.intercept), *self.encoding.weighted(self.linear.coefficients)])
 
@@ -94,92 +68,37 @@ class LogisticModel(FittedModel):
     def _save_parameters(self, spark: SparkSession, path: str) -> dict:
         return {"coefficients": self.linear.coefficients.tolist(), "intercept": self.linear.intercept}
 
-    def _as_arrays(self, spark: SparkSession) -> ArrayModel:
-        return self.linear
-
-
-class TreeModel(FittedModel, ABC):
-    """A model made of trees, which has exact Shapley values."""
-
 
 @dataclass
-class BoostedModel(TreeModel):
-    ensemble: TreeEnsemble
+class TreeModel(FittedModel):
+    """A forest or boosted trees, which have exact Shapley values. They are saved as a Parquet table of nodes."""
 
-    @classmethod
-    def fit_together(cls, fits: Sequence[tuple[ModelSpec, DataFrame, Encoding, Counter]]) -> list["BoostedModel"]:
-        """Several calls of ``fit`` in the passes of one. Each needs at least one row."""
-        problems = [
-            Problem(spec.tree_learner(), rows, sizes, spec.class_weights(sizes)) for spec, rows, _, sizes in fits
-        ]
-        return [cls(spec.name, encoding, trees) for (spec, _, encoding, _), trees in zip(fits, boost(problems))]
+    ensemble: TreeEnsemble
 
-    @classmethod
-    def from_nodes(cls, name: str, encoding: Encoding, trees: list[dict]) -> "BoostedModel":
-        arrays = [Tree(**{field: np.array(values) for field, values in tree.items()}) for tree in trees]
-        return cls(name, encoding, TreeEnsemble(arrays, boosted=True))
+    def arrays(self) -> ArrayModel:
+        check_model_size(sum(len(tree.feature) for tree in self.ensemble.trees))
+        return self.ensemble
 
     def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
-        return rows.withColumn(name, self.scorer(rows.sparkSession).probability(rows.sparkSession))
+        return rows.withColumn(name, self.scorer().probability(rows.sparkSession))
 
     def _save_parameters(self, spark: SparkSession, path: str) -> dict:
-        trees = [{field: values.tolist() for field, values in asdict(tree).items()} for tree in self.ensemble.trees]
-        storage.write_bytes(spark, f"{path}/trees/nodes.json", json.dumps(trees).encode())
-        return {"boosted": True}
+        trees = self.ensemble.trees
+        numbers = np.repeat(np.arange(len(trees), dtype=np.int32), [len(tree.feature) for tree in trees])
+        columns = {name: np.concatenate([getattr(tree, name) for tree in trees]) for name in _NODE_FIELDS}
+        content = pa.BufferOutputStream()
+        pq.write_table(pa.table({"tree": numbers} | columns), content, compression="zstd")
+        storage.write_bytes(spark, _node_file(path), content.getvalue().to_pybytes())
+        return {"boosted": self.ensemble.boosted}
 
-    def _as_arrays(self, spark: SparkSession) -> ArrayModel:
-        check_model_size(sum(len(tree.feature) for tree in self.ensemble.trees))
-        return self.ensemble
 
+def _node_file(path: str) -> str:
+    return f"{path}/trees/nodes.parquet"
 
-@dataclass
-class ForestModel(TreeModel):
-    ensemble: RandomForestClassificationModel
-    saved_at: str | None = None
 
-    def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
-        scored = self.ensemble.transform(rows.select("*", _vector(self.encoding.values())))
-        return scored.withColumn(name, vector_to_array(F.col("_probabilities"))[1]).selectExpr(*rows.columns, name)
-
-    def _save_parameters(self, spark: SparkSession, path: str) -> dict:
-        self.ensemble.write().overwrite().save(f"{path}/trees")
-        self.saved_at = path
-        return {"boosted": False}
-
-    def _as_arrays(self, spark: SparkSession) -> ArrayModel:
-        """MLlib shows a tree's nodes only in its saved form, so an unsaved model is saved to scratch space."""
-        check_model_size(self.ensemble.totalNumNodes)
-        if self.saved_at is None:
-            self.save(spark, storage.scratch_folder(spark, "model"))
-        return _forest(spark.read.parquet(f"{self.saved_at}/trees/data"))
-
-
-def _vector(values: str) -> Column:
-    return array_to_vector(F.expr(values)).alias("_features")
-
-
-def _forest(saved_nodes: DataFrame) -> TreeEnsemble:
-    """Read MLlib's node table, in which a node's statistics are the weights of the two classes."""
-    cover = "impurityStats[0] + impurityStats[1]"
-    value = f"coalesce(try_divide(impurityStats[1], {cover}), 0.5D)"
-    table = (
-        saved_nodes.select("treeID", "nodeData.*")
-        .selectExpr(
-            "treeID as tree",
-            "id",
-            f"if(leftChild < 0, {LEAF}, split.featureIndex) as feature",
-            "get(split.leftCategoriesOrThreshold, 0) as above",
-            "double('inf') as up_to",
-            "false as missing_right",
-            "leftChild as left",
-            "rightChild as right",
-            f"coalesce(nullif({cover}, 0), 1D) as cover",
-            f"{value} as value",
-        )
-        .toArrow()
-        .sort_by([("tree", "ascending"), ("id", "ascending")])
-    )
-    arrays = {name: table[name].to_numpy() for name in table.column_names if name != "tree"}
-    roots = np.flatnonzero(arrays.pop("id") == 0)[1:]
-    per_tree = zip(*[np.split(array, roots) for array in arrays.values()])
-    return TreeEnsemble([Tree(**dict(zip(arrays, fields))) for fields in per_tree])
+def _read_trees(spark: SparkSession, path: str) -> list[Tree]:
+    saved = pq.ParquetFile(pa.BufferReader(storage.read_bytes(spark, storage.required(spark, _node_file(path)))))
+    check_model_size(saved.metadata.num_rows)
+    nodes = saved.read()
+    roots = np.flatnonzero(np.diff(nodes["tree"].to_numpy())) + 1
+    return list(map(Tree, *[np.split(nodes[name].to_numpy(), roots) for name in _NODE_FIELDS]))

@@ -1,23 +1,24 @@
-"""Penalised logistic regression in few passes over the data.
+"""Penalised logistic regression in few passes over the data, which any number of fits share.
 
 The objective is the weighted sum of log losses plus half the squared coefficients. Donation counts are so
 strongly correlated that L-BFGS needs hundreds of passes for it, and Newton's method about ten.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from donorkeep.frames import summarise
+from donorkeep.functions.literals import nested_literal
 from donorkeep.models.arrays import LinearModel
-from donorkeep.models.scoring import as_batch
-from donorkeep.shipping import ship_package
-from donorkeep.sources.storage import checkpoint
+from donorkeep.models.encoding import Encoding
+from donorkeep.models.examples import Examples, by_trial
+from donorkeep.models.passes import Batches, Traffic, added, run_pass
 
 MAX_ITERATIONS = 2000
 
@@ -28,66 +29,84 @@ _NEWTON_INPUTS = 500
 _NEGLIGIBLE_GAIN = 1e-9
 
 
-def fit_logistic(examples: DataFrame, width: int, total_weight: float) -> LinearModel:
-    """Fit on rows of ``label``, ``weight`` and a list of ``width`` ``inputs``."""
-    solved = _by_newton(examples, width) if width <= _NEWTON_INPUTS else None
-    return solved or _by_lbfgs(examples, total_weight)
-
-
-def _as_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch as one matrix, so that later passes need not convert its rows again."""
-    for rows in batches:
-        matrix = np.vstack([rows["label"], rows["weight"], as_batch(rows["inputs"]), np.ones(len(rows))])
-        yield pa.record_batch({"block": [matrix.tobytes()]})
-
-
-def _expansion(blocks: DataFrame, terms: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """The objective, its gradient and its Hessian over all rows. The last of the ``terms`` is the intercept."""
+@dataclass
+class _Descent:
+    """Newton steps, halved where they overshoot. The last of the ``terms`` is the intercept."""
+
+    trial: int
+    encoding: Encoding
+    class_weights: np.ndarray
+    terms: np.ndarray
+    step: np.ndarray | float = 0.0
+    lowest: float = np.inf
+
+    def expansion(self, rows: pa.RecordBatch) -> np.ndarray:
+        """The loss of some rows after the next step, then its gradient and its Hessian."""
+        labels, design = rows["label"].to_numpy(), np.vstack([self.encoding.matrix(rows), np.ones(len(rows))])
+        weights, margins = self.class_weights[labels], (self.terms - self.step) @ design
+        chances = (1 + np.tanh(margins / 2)) / 2
+        loss = weights @ (np.logaddexp(0, margins) - labels * margins)
+        gradient = design @ (weights * (chances - labels))
+        design *= np.sqrt(weights * chances * (1 - chances))
+        return np.concatenate([[loss], gradient, (design @ design.T).ravel()])
+
+    def advance(self, expansion: np.ndarray) -> LinearModel | None:
+        """Take or halve the step, given the expansion over all rows. Returns the model once the gradient vanishes."""
+        terms = self.terms - self.step
+        (loss,), gradient, hessian = np.split(expansion, [1, 1 + len(terms)])
+        penalised = np.append(np.ones(len(terms) - 1), 0)
+        objective, gradient = loss + penalised @ terms**2 / 2, gradient + penalised * terms
+        if not objective < self.lowest:
+            self.step = self.step / 2
+            return None
+        self.terms, self.lowest = terms, objective
+        self.step = np.linalg.lstsq(hessian.reshape(len(terms), -1) + np.diag(penalised), gradient)[0]
+        if gradient @ self.step > _NEGLIGIBLE_GAIN * (1 + objective):
+            return None
+        return LinearModel((terms - self.step)[:-1], float((terms - self.step)[-1]))
+
+
+def _expansions(batches: Batches, descents: dict[int, _Descent]) -> Iterator[tuple]:
+    return added(
+        (fit, 0, descent.expansion(rows))
+        for trial, rows in by_trial(batches, (descent.trial for descent in descents.values()))
+        for fit, descent in descents.items()
+        if descent.trial == trial
+    )
 
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(1 + len(terms) + len(terms) ** 2)
-        for block in (block for batch in batches for block in batch["block"]):
-            (labels, weights), design = np.split(np.frombuffer(block.as_buffer()).reshape(len(terms) + 2, -1), [2])
-            margins = terms @ design
-            chances = (1 + np.tanh(margins / 2)) / 2
-            loss = weights @ (np.logaddexp(0, margins) - labels * margins)
-            hessian = design * (weights * chances * (1 - chances)) @ design.T
-            sums += np.concatenate([[loss], design @ (weights * (chances - labels)), hessian.ravel()])
-        yield pa.record_batch({"cell": np.arange(len(sums)), "part": sums})
 
-    cells = summarise(blocks.mapInArrow(expand, "cell long, part double"), ["cell"], "sum(part) as total")
-    (loss,), gradient, hessian = np.split(cells.toArrow().sort_by("cell")["total"].to_numpy(), [1, 1 + len(terms)])
-    penalised = np.append(np.ones(len(terms) - 1), 0)
-    hessian = hessian.reshape(len(terms), -1) + np.diag(penalised)
-    return loss + penalised @ terms**2 / 2, gradient + penalised * terms, hessian
+def fit_logistic(examples: Examples, fits: Sequence[tuple[int, dict[int, float]]]) -> list[LinearModel]:
+    """One model for each pair of a trial and the weights of its two classes."""
+    fits = [(trial, np.array([weights.get(label, 0) for label in (0, 1)], float)) for trial, weights in fits]
+    descents = {
+        fit: _Descent(trial, examples.encodings[trial], weights, np.zeros(width + 1))
+        for fit, (trial, weights) in enumerate(fits)
+        if (width := len(examples.encodings[trial].names)) <= _NEWTON_INPUTS
+    }
+    size = sum(8 * (len(descent.terms) + 1) ** 2 for descent in descents.values())
+    traffic, solved = Traffic(len(descents), size, examples.rows.rdd.getNumPartitions()), {}
+    for _ in range(_NEWTON_STEPS):
+        if not (unsolved := {fit: descent for fit, descent in descents.items() if not solved.get(fit)}):
+            break
+        totals = run_pass(examples.rows, partial(_expansions, descents=unsolved), lambda *total: total[-1], traffic)
+        solved |= {fit: unsolved[fit].advance(expansion) for fit, _, expansion in totals}
+    return [solved.get(fit) or _by_lbfgs(examples, *problem) for fit, problem in enumerate(fits)]
 
 
-def _by_newton(examples: DataFrame, width: int) -> LinearModel | None:
-    """Newton steps, halved where they overshoot; ``None`` unless the gradient comes to vanish."""
-    ship_package(examples.sparkSession)
-    blocks = checkpoint(examples.select("label", "weight", "inputs").mapInArrow(_as_blocks, "block binary"))
-    terms, step, lowest = np.zeros(width + 1), np.zeros(width + 1), np.inf
-    for _ in range(_NEWTON_STEPS):
-        objective, gradient, hessian = _expansion(blocks, terms - step)
-        if not objective < lowest:
-            step = step / 2
-            continue
-        terms, lowest = terms - step, objective
-        step = np.linalg.lstsq(hessian, gradient)[0]
-        if gradient @ step <= _NEGLIGIBLE_GAIN * (1 + objective):
-            return LinearModel((terms - step)[:-1], float((terms - step)[-1]))
-    return None
-
-
-def _by_lbfgs(examples: DataFrame, total_weight: float) -> LinearModel:
+def _by_lbfgs(examples: Examples, trial: int, weights: np.ndarray) -> LinearModel:
     """MLlib averages the loss, so the penalty is divided by the total weight too."""
     solver = LogisticRegression(
         family="binomial",
         weightCol="weight",
-        regParam=1 / total_weight,
+        regParam=1 / sum(weights[label] * rows for label, rows in examples.class_sizes[trial].items()),
         standardization=False,
         maxIter=MAX_ITERATIONS,
         tol=1e-9,
     )
-    fitted = solver.fit(examples.select("label", "weight", array_to_vector(F.col("inputs")).alias("features")))
+    rows = examples.rows.where(f"learns[{trial}]").select(
+        F.expr("double(label) as label"),
+        F.expr(f"{nested_literal(weights.tolist(), 'array<double>')}[label] as weight"),
+        array_to_vector(F.expr(examples.encodings[trial].values())).alias("features"),
+    )
+    fitted = solver.fit(rows)
     return LinearModel(fitted.coefficients.toArray(), fitted.intercept)

@@ -1,38 +1,49 @@
 """The training protocol: split, refit encoding and model in every fold, test, and rank the models."""
 
-import math
-from collections import Counter
-from collections.abc import Sequence
+import hashlib
+import threading
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
+from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from donorkeep.frames import literal_frame, stacked, summarise
+from donorkeep.frames import listed, literal_frame, summarise
 from donorkeep.functions.numbers import predicted_class
-from donorkeep.models.boosting import Boosting
+from donorkeep.models.arrays import LinearModel
+from donorkeep.models.binning import BinnedMatrix, part_count
+from donorkeep.models.boosting import Boosting, Problem, boost
 from donorkeep.models.classifiers import LOGISTIC_REGRESSION, ModelSpec
 from donorkeep.models.encoding import fit_encodings
-from donorkeep.models.fitted import BoostedModel, FittedModel
+from donorkeep.models.examples import Examples
+from donorkeep.models.fit_store import CASES, FitStore
+from donorkeep.models.fitted import FittedModel, LogisticModel, TreeModel
+from donorkeep.models.forest import Forest, grow_forests
+from donorkeep.models.logistic import fit_logistic
+from donorkeep.models.passes import Batches, broadcast
+from donorkeep.models.scoring import ArrayModel
 from donorkeep.operators import metrics, splits
+from donorkeep.operators.blocks import shuffle_partitions
 from donorkeep.operators.model_reports import TEST_METRICS, evaluation_documents
 from donorkeep.operators.observations import ALL_FEATURES, COMPACT_FEATURES, FeatureSet, model_matrix
 from donorkeep.operators.splits import FOLDS, TEST, TRAIN
-from donorkeep.parallel import run_together
+from donorkeep.parallel import in_pool, run_together
 from donorkeep.settings import DEFAULT_SETTINGS, TARGETS, RunSettings
+from donorkeep.shipping import ship_package
 from donorkeep.sources.schemas import DOUBLE, INT, LONG, TEXT, record
-from donorkeep.sources.storage import checkpoint, materialize, scratch_folder
+from donorkeep.sources.storage import materialize, scratch_folder
 
 MODEL_KEY = ["target_name", "model_name"]
 FOLD_NUMBERS = tuple(range(1, FOLDS + 1))
 
-_CASES = record(target_name=TEXT, model_name=TEXT, split_name=TEXT, fold_no=INT, label=INT, probability=DOUBLE)
-
-FIT_PARTITION_ROWS_SETTING = "spark.donorkeep.fitPartitionRows"
-
-_SMALL_PARTITION_ROWS = 6_000
-_FEW_PARTITIONS = 8
+_STRATA = ("target_name", "split_name", "fold_no", "label")
 
 
 def row_level_split(
@@ -71,77 +82,151 @@ class Trial:
         return f"target_name = '{self.target}' and {held_out}"
 
 
-class Trainer:
-    """Prepares a split once for any number of trials and models. Test rows never reach a fit."""
-
-    def __init__(self, split: DataFrame, features: FeatureSet, trials: Sequence[Trial]):
-        self.spark = split.sparkSession
-        self.split = split
-        self.trials = list(trials)
-        strata = ["target_name", "fold_no", "label"]
-        train = split.where(f"split_name = '{TRAIN}'").selectExpr("donation_id", *strata, *features.names)
-        self._fold_sizes = summarise(train, strata, "count(*)").collect()
-        targets = list(dict.fromkeys(trial.target for trial in trials))
-        arranged = run_together(self.spark, [partial(self._arrange, train, Trial(target)) for target in targets])
-        self._train_rows = dict(zip(targets, arranged))
-        encodings = fit_encodings(stacked(arranged), features, [trial.learns_from() for trial in trials])
-        self._encodings = {trial: encoding.steadied() for trial, encoding in zip(trials, encodings)}
+def trials_of(targets: Sequence[str], folds: Sequence[int | None]) -> list[Trial]:
+    return [Trial(target, fold) for fold in folds for target in targets]
 
-    def class_sizes(self, trial: Trial) -> Counter:
-        """The rows per label that a trial learns from."""
-        sizes = Counter()
-        for target, fold, label, rows in self._fold_sizes:
-            if target == trial.target and (trial.fold is None or fold != trial.fold):
-                sizes[label] += rows
-        return sizes
 
-    def _arrange(self, train: DataFrame, trial: Trial) -> DataFrame:
-        """Lay out a target's rows by their ids alone. MLlib draws per partition, so this makes fits repeatable."""
-        rows = self.class_sizes(trial).total()
-        few = min(math.ceil(rows / _SMALL_PARTITION_ROWS), _FEW_PARTITIONS)
-        partitions = max(1, few, math.ceil(rows / int(self.spark.conf.get(FIT_PARTITION_ROWS_SETTING, "25000"))))
-        own = train.where(trial.learns_from())
-        return checkpoint(own.repartition(partitions, "donation_id").sortWithinPartitions("donation_id"))
+class Fits(NamedTuple):
+    """The models fitted on all train rows, by target and name, and each trial's predictions for its held-out rows."""
 
-    def _encoded(self, trial: Trial) -> DataFrame:
-        rows = self._train_rows[trial.target].where(trial.learns_from())
-        return rows.selectExpr("label", f"{self._encodings[trial].values()} as inputs")
+    models: dict[tuple[str, str], FittedModel]
+    cases: DataFrame
 
-    def fit(self, trial: Trial, spec: ModelSpec) -> FittedModel:
-        return FittedModel.fit(spec, self._encoded(trial), self._encodings[trial], self.class_sizes(trial))
 
-    def run(self, specs: Sequence[ModelSpec]) -> tuple[dict[tuple[str, str], FittedModel], DataFrame]:
-        """Fit every model in every trial, several at a time. A trial's rows are encoded once for all its models.
+def _digest(value) -> str:
+    return hashlib.sha256(repr(value).encode()).hexdigest()[:16]
 
-        Returns the models fitted on all train rows, by target and name, and every trial's predictions for
-        its held-out rows. These are written as they come, so a fold's model is let go at once.
-        """
-        folder = scratch_folder(self.spark, "predictions")
-        stored = run_together(self.spark, [partial(checkpoint, self._encoded(trial)) for trial in self.trials])
-        encoded = dict(zip(self.trials, stored))
-        models = {}
 
-        def arguments(trial: Trial, spec: ModelSpec) -> tuple:
-            return spec, encoded[trial], self._encodings[trial], self.class_sizes(trial)
+class Trainer:
+    """Prepares a split once for any number of trials and models. Test rows never reach a fit.
+
+    The rows are stored once, and binned once per trial. All fits of one learner share their passes. Finished fits
+    are committed to ``store_dir`` under a digest of the rows and of their settings, where a later trainer finds them.
+    """
+
+    def __init__(self, split: DataFrame, features: FeatureSet, trials: Sequence[Trial], store_dir: str | None = None):
+        self.spark, self.trials = split.sparkSession, list(trials)
+        self._rows = materialize(split.selectExpr("xxhash64(donation_id) as lot", *_STRATA, *features.names), "split")
+        train, subsets = self._rows.where(f"split_name = '{TRAIN}'"), [trial.learns_from() for trial in trials]
+        strata = summarise(self._rows, _STRATA, "count(*) as n", f"bit_xor(xxhash64(lot, {listed(features.names)}))")
+        self._strata, encodings = run_together(
+            self.spark, [strata.collect, partial(fit_encodings, train, features, subsets)]
+        )
+        self.examples = Examples(
+            train.selectExpr("label", "lot", f"array({listed(subsets)}) as learns", *features.names),
+            [encoding.steadied() for encoding in encodings],
+            list(map(self.class_sizes, trials)),
+        )
+        version = _digest((features, sorted(map(repr, self._strata))))
+        self._store = FitStore(self.spark, f"{store_dir or scratch_folder(self.spark, 'fits')}/{version}")
+        self._matrix, self._matrix_lock = None, threading.Lock()
 
-        def predict(trial: Trial, model: FittedModel) -> None:
-            cases = model.score(self.split.where(trial.judged_on())).selectExpr("*", f"'{model.name}' as model_name")
-            cases.selectExpr(*_CASES.names).write.parquet(f"{folder}/{trial.target}-{trial.fold}-{model.name}")
-            if trial.fold is None:
-                models[trial.target, model.name] = model
+    def class_sizes(self, trial: Trial) -> Counter:
+        """The rows per label that a trial learns from."""
+        sizes = Counter()
+        for target, side, fold, label, rows, _ in self._strata:
+            if (target, side) == (trial.target, TRAIN) and (trial.fold is None or fold != trial.fold):
+                sizes[label] += rows
+        return sizes
 
-        def fit_alone(trial: Trial, spec: ModelSpec) -> None:
-            predict(trial, FittedModel.fit(*arguments(trial, spec)))
+    def matrix(self) -> BinnedMatrix:
+        with self._matrix_lock:
+            self._matrix = self._matrix or BinnedMatrix.build(self.examples)
+            return self._matrix
+
+    def _learn(self, fits: Sequence[tuple[int, ModelSpec]]) -> list[ArrayModel]:
+        """The parameters for pairs of a trial's number and a model, all of one learner."""
+        sizes, learner = self.examples.class_sizes, fits[0][1].learner
+        if learner is Forest:
+            return grow_forests(self.matrix(), [(spec.tree_learner(), n, sizes[n].total()) for n, spec in fits])
+        if learner is Boosting:
+            problems = [Problem(spec.tree_learner(), n, sizes[n], spec.class_weights(sizes[n])) for n, spec in fits]
+            return boost(self.matrix(), problems)
+        return fit_logistic(self.examples, [(n, spec.class_weights(sizes[n])) for n, spec in fits])
+
+    def _fit_together(self, fits: Sequence[tuple[int, ModelSpec]]) -> Iterator[FittedModel]:
+        """With nothing to learn from, as in a very short log, a model answers 0.5."""
+        encodings = self.examples.encodings
+        informed = [(number, spec) for number, spec in fits if encodings[number].names]
+        learned = iter(self._learn(informed) if informed else ())
+        for number, spec in fits:
+            if encodings[number].names:
+                yield (TreeModel if spec.learner else LogisticModel)(spec.name, encodings[number], next(learned))
+            else:
+                yield LogisticModel(spec.name, encodings[number], LinearModel.uninformed())
 
-        work = list(product(self.trials, specs))
-        boosted = [(trial, spec) for trial, spec in work if spec.learner is Boosting and self.class_sizes(trial)]
+    def fit(self, trial: Trial, spec: ModelSpec) -> FittedModel:
+        return next(self._fit_together([(self.trials.index(trial), spec)]))
+
+    def _held_out(self, numbers: Sequence[int]) -> DataFrame:
+        """The rows that some trials are judged on, with their ``trial``. A task gets rows of few trials."""
+        choices = " ".join(f"when {self.trials[n].judged_on()} then {place}" for place, n in enumerate(numbers))
+        rows = self._rows.selectExpr("*", f"case {choices} end as place").where("place is not null")
+        parts = min(part_count(rows, max((row.n for row in self._strata), default=0)), shuffle_partitions(self.spark))
+        spread = rows.repartitionById(len(numbers) * parts, F.expr(f"int(place * {parts} + pmod(lot, {parts}))"))
+        return spread.selectExpr("*", f"array({listed(map(str, numbers))})[place] as trial")
+
+    def _fit_and_commit(self, fits: dict[str, tuple[int, ModelSpec]]) -> dict[str, FittedModel | None]:
+        """Fit one learner's models and store their predictions. A fold's model is let go at once."""
+        models = dict(zip(fits, self._fit_together(list(fits.values()))))
+        ship_package(self.spark)
+        with ExitStack() as stack:
+            shared = defaultdict(dict)
+            for fit, model in models.items():
+                sent = broadcast(self.spark, (model.name, model.encoding, model.arrays()))
+                shared[fits[fit][0]][fit] = stack.enter_context(sent)
+            kept = {fit: None if self.trials[fits[fit][0]].fold else model for fit, model in models.items()}
+            self._store.commit(kept, self._held_out(list(shared)).mapInArrow(partial(_predict, models=shared), CASES))
+        return kept
+
+    def run(self, specs: Sequence[ModelSpec], trials: Sequence[Trial] | None = None) -> Fits:
+        """Fit every model in the given trials, by default all, unless the store has it. Learners run side by side."""
+        wanted = {
+            f"{trial.target}_{spec.name}_{f'fold{trial.fold}' if trial.fold else 'all'}_{_digest(spec)}": (trial, spec)
+            for trial, spec in product(self.trials if trials is None else trials, specs)
+        }
+        missing = defaultdict(dict)
+        for fit, (trial, spec) in wanted.items():
+            if fit not in self._store:
+                missing[spec.learner.__name__ if spec.learner else "Logistic"][fit] = self.trials.index(trial), spec
+        steps = [partial(in_pool, self.spark, pool, partial(self._fit_and_commit, missing[pool])) for pool in missing]
+        fresh = {fit: model for models in run_together(self.spark, steps) for fit, model in models.items()}
+        models = {
+            (trial.target, spec.name): fresh.get(fit) or self._store.model(fit)
+            for fit, (trial, spec) in wanted.items()
+            if trial.fold is None
+        }
+        return Fits(models, self._store.cases(wanted))
+
+    def rank(self, specs: Sequence[ModelSpec], fits: Fits) -> "Leaderboard":
+        """Measure the models on the predictions of ``fits``, and rank them by test ROC-AUC."""
+        entrants = [
+            (trial.target, spec.name, place, self.class_sizes(trial).total())
+            for trial in self.trials
+            for place, spec in enumerate(specs)
+            if trial.fold is None
+        ]
+        line_up = literal_frame(self.spark, entrants, record(target_name=TEXT, model_name=TEXT, place=INT, rows=LONG))
+        order = "metrics.roc_auc desc nulls last, place"
+        standings = line_up.join(evaluation_documents(fits.cases, MODEL_KEY), MODEL_KEY, "left").selectExpr(
+            "* except (place, rows)",
+            f"row_number() over (partition by target_name order by {order}) as model_rank",
+            "rows as train_rows",
+            "coalesce(aggregate(flatten(metrics.confusion_matrix), 0L, (sum, cell) -> sum + cell), 0) as test_rows",
+        )
+        return Leaderboard(fits.models, materialize(standings, "standings"))
 
-        def boost_together() -> None:
-            fitted = BoostedModel.fit_together([arguments(*pair) for pair in boosted]) if boosted else []
-            run_together(self.spark, [partial(predict, trial, model) for (trial, _), model in zip(boosted, fitted)])
 
-        run_together(self.spark, [boost_together, *[partial(fit_alone, *pair) for pair in work if pair not in boosted]])
-        return models, self.spark.read.schema(_CASES).parquet(folder, recursiveFileLookup=True)
+def _predict(batches: Batches, models: dict[int, dict]) -> Iterator[pa.RecordBatch]:
+    """The ``CASES`` of held-out rows, given the broadcast models by trial and fit."""
+    for batch in batches:
+        for trial in batch["trial"].unique().to_pylist():
+            rows = batch.filter(pc.equal(batch["trial"], trial))
+            for fit, shared in models[trial].items():
+                name, encoding, model = shared.value
+                labels = {"fit": pa.repeat(fit, len(rows)), "model_name": pa.repeat(name, len(rows))}
+                scores = {"probability": model.probability(encoding.matrix(rows))}
+                yield pa.record_batch({key: rows[key] for key in _STRATA} | labels | scores).select(CASES.names)
 
 
 def fit_model(split: DataFrame, target: str, spec: ModelSpec, features: FeatureSet = ALL_FEATURES) -> FittedModel:
@@ -198,9 +283,13 @@ class Leaderboard:
     models: dict[tuple[str, str], FittedModel]
     standings: DataFrame
 
+    def winners(self) -> dict[str, FittedModel]:
+        """Each target's first-ranked model."""
+        first = self.standings.where("model_rank = 1").select(*MODEL_KEY).collect()
+        return {target: self.models[target, name] for target, name in first}
+
     def best(self, target: str) -> FittedModel:
-        winner = self.standings.where(f"target_name = '{target}' and model_rank = 1").first()
-        return self.models[target, winner.model_name]
+        return self.winners()[target]
 
     def table(self) -> DataFrame:
         return self.standings.selectExpr(
@@ -222,22 +311,8 @@ def train_leaderboard(
     specs: Sequence[ModelSpec],
     folds: Sequence[int] = FOLD_NUMBERS,
     targets: Sequence[str] = TARGETS,
+    store_dir: str | None = None,
 ) -> Leaderboard:
     """Fit, cross-validate and test every model for every target, and rank them by test ROC-AUC."""
-    trainer = Trainer(split, features, [Trial(target, fold) for fold in (None, *folds) for target in targets])
-    models, cases = trainer.run(specs)
-    line_up = literal_frame(
-        split.sparkSession,
-        [
-            (target, spec.name, place, trainer.class_sizes(Trial(target)).total())
-            for target in targets
-            for place, spec in enumerate(specs)
-        ],
-        record(target_name=TEXT, model_name=TEXT, place=INT, train_rows=LONG),
-    )
-    standings = line_up.join(evaluation_documents(cases, MODEL_KEY), MODEL_KEY, "left").selectExpr(
-        "* except (place)",
-        "row_number() over (partition by target_name order by metrics.roc_auc desc nulls last, place) as model_rank",
-        "coalesce(aggregate(flatten(metrics.confusion_matrix), 0L, (rows, cell) -> rows + cell), 0) as test_rows",
-    )
-    return Leaderboard(models, materialize(standings, "standings"))
+    trainer = Trainer(split, features, trials_of(targets, (None, *folds)), store_dir)
+    return trainer.rank(specs, trainer.run(specs))

@@ -1,13 +1,17 @@
 """Submits independent Spark jobs side by side, so that small ones do not leave the cluster idle."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+import inspect
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CONCURRENT_JOBS_SETTING = "spark.donorkeep.concurrentJobs"
 
+_POOL_PROPERTY = "spark.scheduler.pool"
+
 
 def run_together(spark: SparkSession, steps: Iterable[Callable]) -> list:
     """Call every step on a thread pool and return the results in order; the first failure is raised."""
@@ -17,3 +21,41 @@ def run_together(spark: SparkSession, steps: Iterable[Callable]) -> list:
         return [step.result() for step in running]
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def in_pool(spark: SparkSession, name: str, step: Callable):
+    """Call a step with its jobs in a scheduler pool of their own, named after the caller's pool and ``name``.
+
+    Under fair scheduling, a step's short jobs then do not queue behind the long jobs of another.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_POOL_PROPERTY)
+    context.setLocalProperty(_POOL_PROPERTY, f"{outer}.{name}" if outer else name)
+    try:
+        return step()
+    finally:
+        context.setLocalProperty(_POOL_PROPERTY, outer)
+
+
+def run_graph(spark: SparkSession, steps: Mapping[str, Callable], **given) -> dict:
+    """Run every step as soon as its inputs exist, in a scheduler pool of its own. Returns the results by name.
+
+    A step's parameters name its inputs: ``given`` values and earlier steps. Nothing that depends on a failed step is
+    started; the others are seen through, and then the first failure is raised.
+    """
+    running: dict[str, Future] = {}
+
+    def run(name: str, inputs: list[str]):
+        arguments = [given[source] if source in given else running[source].result() for source in inputs]
+        return in_pool(spark, name, partial(steps[name], *arguments))
+
+    needs = {}
+    for name, step in steps.items():
+        inputs = list(inspect.signature(step).parameters)
+        if unknown := set(inputs) - given.keys() - needs.keys():
+            raise ValueError(f"The step {name} needs {sorted(unknown)}, which nothing before it supplies")
+        needs[name] = inputs
+    with ThreadPoolExecutor(len(steps)) as threads:
+        for name, inputs in needs.items():
+            running[name] = threads.submit(inheritable_thread_target(spark)(partial(run, name, inputs)))
+    return {name: step.result() for name, step in running.items()}

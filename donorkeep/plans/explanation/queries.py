@@ -95,7 +95,7 @@ def explain_best_trained_models(spark: SparkSession, data_dir: str, trees: int |
 
     def explain(target: str) -> DataFrame:
         model, held_out = leaderboard.best(target), explanation.held_out_rows(split, target)
-        scorer = model.scorer(spark)
+        scorer = model.scorer()
         permuted = explanation.permutation_ranking(held_out, scorer)
         attributed = explanation.shapley_ranking(held_out, scorer).withColumnRenamed("feature_rank", "shapley_rank")
         both = permuted.withColumnRenamed("feature_rank", "permutation_rank").join(attributed, "feature")

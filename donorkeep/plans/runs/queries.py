@@ -58,10 +58,9 @@ def configured_retention_run(
 ) -> DataFrame:
     """A full run under chosen settings, reported per observation with its labels, splits, segment and score."""
     folder = output_folder(spark, output_dir)
-    segmented = full_run.train(spark, data_dir, folder, resized(LEADERBOARD_MODELS, trees), settings)
-    full_run.finish(spark, folder)
+    plan = full_run.run(spark, data_dir, folder, resized(LEADERBOARD_MODELS, trees), settings)
     placement = ("retention_split", "churn_split", "segment")
-    return full_run.scored_observations(spark, folder, segmented).select(
+    return full_run.scored_observations(spark, folder, plan).select(
         "donation_id", "donor_id", "age_group", *TARGETS, *placement, "model_name", "retention_probability"
     )
 

@@ -135,8 +135,9 @@ def train_model_leaderboard(
     """Train, cross-validate, test, save and rank all five models for both targets: sixty fits."""
     split = training.row_level_split(_stored_observations(spark, data_dir))
     specs = classifiers.resized(classifiers.LEADERBOARD_MODELS, trees)
-    leaderboard = training.train_leaderboard(split, ALL_FEATURES, specs)
-    RunFolder(spark, output_folder(spark, output_dir)).write_leaderboard(leaderboard)
+    folder = RunFolder(spark, output_folder(spark, output_dir))
+    leaderboard = training.train_leaderboard(split, ALL_FEATURES, specs, store_dir=folder.fits)
+    folder.write_leaderboard(leaderboard)
     return leaderboard.table()
 
 

@@ -7,6 +7,8 @@ DEFAULTS = {
     "spark.app.name": "donorkeep",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Steps that run side by side have pools of their own, so that short passes do not wait for long jobs.
+    "spark.scheduler.mode": "FAIR",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A few megabytes of these well-compressed tables are enough work to be worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",

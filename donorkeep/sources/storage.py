@@ -84,15 +84,19 @@ def publish_document(spark: SparkSession, path: str, content: dict | list) -> No
         raise OSError(f"Could not publish {path}")
 
 
-def read_document(spark: SparkSession, path: str) -> dict | list:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_document(spark: SparkSession, path: str) -> dict | list:
+    return json.loads(read_bytes(spark, path))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which Spark's own checkpoints then use too.
 
@@ -143,6 +147,7 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = scratch_folder(spark, "step")
+        self._latest: dict[str, str] = {}
 
     def __enter__(self) -> "Scratch":
         return self
@@ -152,7 +157,16 @@ class Scratch:
 
     def store(self, frame: DataFrame, label: str) -> DataFrame:
         """As ``materialize``, into this folder."""
-        return _stored(frame, f"{self._folder}/{label}-{uuid.uuid4().hex}")
+        path = self._latest[label] = f"{self._folder}/{label}-{uuid.uuid4().hex}"
+        return _stored(frame, path)
+
+    def replace(self, frame: DataFrame, label: str) -> DataFrame:
+        """As ``store``, and then remove what was stored under that label before."""
+        earlier = self._latest.get(label)
+        stored = self.store(frame, label)
+        if earlier:
+            remove_own(self._spark, earlier)
+        return stored
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -101,16 +101,15 @@ class Workbook:
         """Recency, frequency and units with their quartile scores and the segment; see ``segment_donors``."""
         return segments.segment_donors(materialize(self.donor_totals(as_of), "donor-totals"), as_of, recent_first)
 
-    def observations_and_segments(self, settings: RunSettings) -> tuple[DataFrame, DataFrame]:
-        """The two stored tables that a training run starts from, under that run's settings."""
-        observed, segmented = run_together(
-            self.spark,
-            [
-                lambda: self.stored_observations(windows=settings.windows),
-                lambda: self.segments(settings.reference_date),
-            ],
-        )
-        return observed.withColumn("age_group", F.expr(history.age_group("age", settings.age_groups))), segmented
+    def run_observations(self, settings: RunSettings) -> DataFrame:
+        """The stored observations that a training run starts from, under that run's windows and age groups."""
+        observed = self.stored_observations(windows=settings.windows)
+        return observed.withColumn("age_group", F.expr(history.age_group("age", settings.age_groups)))
+
+    def observations_and_segments(self, settings: RunSettings) -> list[DataFrame]:
+        """``run_observations``, and the segments as of the run's reference date."""
+        steps = [lambda: self.run_observations(settings), lambda: self.segments(settings.reference_date)]
+        return run_together(self.spark, steps)
 
     def _labelled(self, history_rows: Callable[[], DataFrame], windows: LabelWindows) -> DataFrame:
         rows, horizon = run_together(self.spark, [history_rows, lambda: self.horizon])

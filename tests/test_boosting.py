@@ -1,32 +1,44 @@
-from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
+from donorkeep.models import binning, boosting, passes
 from donorkeep.models.arrays import TreeEnsemble
-from donorkeep.models.boosting import Boosting, Problem, _Growth, boost
-from donorkeep.sources.storage import checkpoint
-from tests.support import frame
+from donorkeep.models.binning import BinnedMatrix
+from donorkeep.models.boosting import Boosting, Problem, boost
+from donorkeep.sources import storage
+from tests.learning import as_examples, assert_same_trees, binned, planted
+from tests.support import losing_shuffle_output, physical_plan
 
 PLAIN = Boosting(rounds=14, depth=3, learning_rate=0.3, min_leaf_rows=20)
-SAMPLED = Boosting(rounds=4, depth=2, row_share=0.5, column_share=0.25)
+SAMPLED = Boosting(rounds=4, depth=2, row_share=0.5, column_share=0.125)
 WEIGHTS = np.array([1.0, 2.0])
 
 
 @pytest.fixture(scope="module")
-def examples():
-    random = np.random.default_rng(0)
-    batch = random.integers([[20], [5], [2], [1]], size=(4, 1200)).astype(float)
-    return batch, (batch[0] * (2 * batch[2] - 1) + 3 * batch[1] + random.normal(0, 5, 1200) > 8).astype(int)
+def stored(spark):
+    return as_examples(spark.createDataFrame(planted()))
 
 
 @pytest.fixture(scope="module")
-def fitted(spark, examples):
-    batch, labels = examples
-    rows = frame(spark, zip(labels.tolist(), batch.T.tolist()), "label int, inputs array<double>")
-    rows = checkpoint(rows.repartition(3))
-    problems = [Problem(own, rows, Counter(labels.tolist()), dict(enumerate(WEIGHTS))) for own in (PLAIN, SAMPLED)]
-    return [*boost(problems), *boost(problems[1:])]
+def examples(stored):
+    return stored.encodings[0].matrix(planted()), planted()["label"].to_numpy()
+
+
+@pytest.fixture(scope="module")
+def problems(stored):
+    return [Problem(own, 0, stored.class_sizes[0], dict(enumerate(WEIGHTS))) for own in (PLAIN, SAMPLED)]
+
+
+@pytest.fixture(scope="module")
+def matrix(spark, stored):
+    return binned(spark, stored, block_rows=250)
+
+
+@pytest.fixture(scope="module")
+def fitted(matrix, problems):
+    return [*boost(matrix, problems), *boost(matrix, problems[1:])]
 
 
 def test_each_leaf_is_a_newton_step_from_all_earlier_trees(examples, fitted):
@@ -54,7 +66,7 @@ def test_the_first_split_is_the_best_of_all(examples, fitted):
         return np.sum(np.bincount(sides, weights * (labels - rate)) ** 2 / (curvatures + 1))
 
     root = fitted[0].trees[0]
-    assert (root.feature[0], root.above[0]) == max(((n, x + 0.5) for n in range(4) for x in set(batch[n])), key=gain)
+    assert (root.feature[0], root.above[0]) == max(((n, x + 0.5) for n in range(7) for x in set(batch[n])), key=gain)
 
 
 def test_sampling_is_per_tree_and_a_fit_does_not_depend_on_its_company(examples, fitted):
@@ -63,14 +75,57 @@ def test_sampling_is_per_tree_and_a_fit_does_not_depend_on_its_company(examples,
     assert all(520 < tree.cover[0] < 680 and len(set(tree.feature[tree.splits])) <= 1 for tree in alone.trees)
 
 
+def test_one_block_gives_the_same_trees_as_many(spark, stored, problems, fitted):
+    for whole, divided in zip(boost(binned(spark, stored, block_rows=2000), problems), fitted):
+        assert_same_trees(whole, divided)
+
+
+def test_reducing_in_levels_and_losing_shuffle_output_change_no_tree(spark, matrix, problems, fitted, monkeypatch):
+    monkeypatch.setattr(passes, "FAN_IN", 2)
+    monkeypatch.setattr(passes, "COLLECTED_BYTES", 0)
+    with losing_shuffle_output(spark):
+        disturbed = boost(matrix, problems)
+    for ensemble, expected in zip(disturbed, fitted):
+        assert_same_trees(ensemble, expected)
+
+
+def test_only_margins_are_written_and_that_changes_no_tree(matrix, problems, fitted, monkeypatch):
+    written, store = [], storage._stored
+
+    def recording(frame, path):
+        stored = store(frame, path)
+        written.append((path, [value for *_, value in passes.collect_packed(stored)]))
+        return stored
+
+    monkeypatch.setattr(boosting, "_PASSES_PER_STORE", 5)
+    monkeypatch.setattr(storage, "_stored", recording)
+    for ensemble, expected in zip(boost(matrix, problems), fitted):
+        assert_same_trees(ensemble, expected)
+    assert [sum(len(margins[0]) for margins in blocks) for _, blocks in written] == [1200] * 3
+    assert not any(storage.exists(matrix.blocks.sparkSession, path) for path, _ in written)
+
+
+def test_very_heavy_rows_still_take_newton_steps(examples, matrix, problems):
+    batch, labels = examples
+    heavy = replace(problems[0], settings=replace(PLAIN, rounds=1), class_weights={0: 2.0**30, 1: 2.0**30})
+    tree, rate = boost(matrix, [heavy])[0].trees[0], labels.mean()
+    leaves = np.unique_inverse(tree.predict(batch)).inverse_indices
+    steps = np.bincount(leaves, labels - rate) / (np.bincount(leaves) * rate * (1 - rate))
+    np.testing.assert_allclose(tree.predict(batch), np.log(rate / (1 - rate)) + 0.3 * steps[leaves], atol=1e-5)
+    assert tree.cover[0] == len(labels)
+
+
 def test_rare_indicators_and_quantiles_get_their_edges_from_all_rows(spark):
     size, rare = 200_000, 8
-    indicators = ", ".join(f"double(id div 3 = {number})" for number in range(rare))
-    inputs = f"array({indicators}, double(id * 7919 % {size}), 1D) as inputs"
-    rows = checkpoint(spark.range(size, numPartitions=4).selectExpr(f"int(id < {3 * rare}) as label", inputs))
-    problem = Problem(Boosting(rounds=1, depth=rare), rows, Counter({0: size - 3 * rare, 1: 3 * rare}), {0: 1, 1: 1})
-    tree = boost([problem])[0].trees[0]
+    inputs = [*[f"double(id div 3 = {number})" for number in range(rare)], f"double(id * 7919 % {size})", "1D"]
+    columns = [f"int(id < {3 * rare}) label", "xxhash64(id) lot", *[f"{own} x{n}" for n, own in enumerate(inputs)]]
+    rows = as_examples(spark.range(size, numPartitions=4).selectExpr(*columns))
+    matrix = BinnedMatrix.build(rows)
+    tree = boost(matrix, [Problem(Boosting(rounds=1, depth=rare), 0, rows.class_sizes[0], {0: 1, 1: 1})])[0].trees[0]
     assert set(zip(tree.feature[tree.splits], tree.above[tree.splits])) == {(number, 0.5) for number in range(rare)}
-    *_, spread, constant = _Growth.start(problem).edges
+    *_, spread, constant = matrix.layouts[0].edges
     assert list(spread) == list(np.quantile(np.arange(size), np.arange(1, 32) / 32, method="lower") + 0.5)
     assert len(constant) == 0
+    plan = physical_plan(binning.bin_ranges(storage.materialize(binning.value_counts(rows), "values")))
+    by_value = [window for window in plan.split("windowspecdefinition(")[1:] if "value#" in window.partition(")")[0]]
+    assert by_value and all(window.startswith("_cell#") for window in by_value)

@@ -10,7 +10,7 @@ import pytest
 from donorkeep import Workbook, cli
 from donorkeep.jobs import donor_split_run, full_run
 from donorkeep.models import classifiers
-from donorkeep.models.fitted import FittedModel
+from donorkeep.models.training import Trainer
 from donorkeep.operators.observations import OBSERVATION_SCHEMA
 from donorkeep.parallel import run_together
 from donorkeep.plans.exploration.queries import exploration_report
@@ -80,7 +80,7 @@ class TestFullRun:
     def test_resumes_from_a_copy_of_its_folder_without_fitting(self, finished, tmp_path, monkeypatch):
         folder, plan = finished
         shutil.copytree(folder, tmp_path / "copy", ignore=shutil.ignore_patterns("reports", "*importance*"))
-        monkeypatch.delattr(FittedModel, "fit")
+        monkeypatch.delattr(Trainer, "_learn")
         cli.main(["resume", str(tmp_path / "copy")])
         resumed = read_csv_folder(tmp_path / "copy/reports/donor_action_plan").set_index("donor_id")
         assert resumed.retention_probability.to_dict() == pytest.approx(plan.retention_probability.to_dict(), abs=1e-12)

@@ -38,9 +38,9 @@ def matrix(awkward_dir):
     return sql_result(awkward_dir, "compact_model_matrix").to_pandas().groupby("target_name")
 
 
-def test_ensembles_have_their_full_size_unless_resized(spark):
+def test_ensembles_have_their_full_size_unless_resized():
     forest, *boosted = (spec.tree_learner() for spec in classifiers.resized(classifiers.LEADERBOARD_MODELS[1:], None))
-    assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getMinInstancesPerNode()) == (300, 12, 5)
+    assert (forest.trees, forest.depth, forest.min_leaf_rows) == (300, 12, 5)
     assert {(each.rounds, each.learning_rate, each.seed) for each in boosted} == {(300, 0.05, 42)}
 
 

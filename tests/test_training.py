@@ -1,4 +1,4 @@
-from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -59,6 +59,8 @@ class TestEncoding:
         scaled = (filled - filled.mean()) / filled.std()
         expected = [[scaled[4], 2, 1, 0], [scaled[3], 0, 0, 1], [scaled[0], 0, 0, 0]]
         np.testing.assert_allclose([row[0] for row in rows.selectExpr(encoding.values()).collect()], expected)
+        in_tasks = encoding.matrix(rows.toArrow()).T.tolist()
+        assert in_tasks == [row[0] for row in rows.selectExpr(encoding.values()).collect()]
 
     @pytest.mark.parametrize("suggested", [(0.4, 0.6), (0.8, 0.9)], ids=["range holds", "range misses"])
     def test_narrowing_by_a_sample_changes_no_figure(self, split, monkeypatch, suggested):
@@ -85,7 +87,7 @@ class TestEveryModel:
     def test_scores_alike_after_reloading_and_as_arrays(self, spark, split, models, name, tmp_path):
         models[name].save(spark, str(tmp_path))
         reloaded = FittedModel.load(spark, str(tmp_path))
-        scorer = reloaded.scorer(spark)
+        scorer = reloaded.scorer()
         scored = reloaded.score(models[name].score(split), "reloaded").withColumn("arrays", scorer.probability(spark))
         scores = pandas_rows(scored)
         np.testing.assert_allclose(scores.reloaded, scores.probability, atol=1e-12, rtol=0)
@@ -108,6 +110,43 @@ def test_neither_test_rows_nor_layout_reach_a_fit(split, models, spec):
     assert_same_rows(refitted.score(split), models[spec.name].score(split))
 
 
+class TestCommittedFits:
+    TRIALS = [Trial(RETAINED), Trial(RETAINED, 1)]
+
+    @pytest.fixture
+    def learned(self, monkeypatch):
+        """The names of the models that are really fitted."""
+        names, learn = [], Trainer._learn
+
+        def recording(trainer, fits):
+            names.extend(spec.name for _, spec in fits)
+            return learn(trainer, fits)
+
+        monkeypatch.setattr(Trainer, "_learn", recording)
+        return names
+
+    def test_a_stopped_training_repeats_only_what_it_had_not_committed(self, split, tmp_path, learned):
+        unbroken = Trainer(split, FEATURES, self.TRIALS).run(SPECS)
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr(training, "boost", lambda *_: 1 / 0)
+            Trainer(split, FEATURES, self.TRIALS, str(tmp_path)).run(SPECS)
+        # As if the writer had stopped between this fit's predictions and its marker.
+        next(tmp_path.glob("*/committed/*random_forest_fold1*.json")).unlink()
+        learned.clear()
+        continued = Trainer(split.repartition(3), FEATURES, self.TRIALS, str(tmp_path)).run(SPECS)
+        assert sorted(learned) == sorted(["random_forest", *[spec.name for spec in SPECS[2:]] * 2])
+        assert_same_rows(*[fits.cases.orderBy("probability") for fits in (continued, unbroken)])
+        for key, model in unbroken.models.items():
+            assert_same_rows(continued.models[key].score(split), model.score(split))
+
+    def test_other_rows_or_settings_are_fitted_anew(self, split, tmp_path, learned):
+        changed = split.replace(2, 3, "noise")
+        runs = [(split, SPECS[0]), (split, SPECS[0]), (split, replace(SPECS[0], balanced=False)), (changed, SPECS[0])]
+        for (rows, spec), fits_so_far in zip(runs, [1, 1, 2, 3]):
+            Trainer(rows, FEATURES, self.TRIALS[:1], str(tmp_path)).run([spec])
+            assert len(learned) == fits_so_far
+
+
 def test_cross_validation_predicts_each_fold_from_the_others(split):
     folds = pandas_rows(training.cross_validate(split, RETAINED, SPECS[0], FEATURES)).set_index("fold_no")
     assert sorted(folds.index) == [1, 2, 3, 4, 5]
@@ -123,7 +162,7 @@ def test_all_held_out_rows_are_explained_however_many(split):
     matrix = copies.selectExpr("target_name", "concat(donation_id, '-', copy) as donation_id", "label", *FEATURES.names)
     large = splits.stratified_split(matrix)
     leaderboard = training.train_leaderboard(large, FEATURES, SPECS[3:4], folds=(), targets=[RETAINED])
-    held_out, scorer = explanation.held_out_rows(large, RETAINED), leaderboard.best(RETAINED).scorer(split.sparkSession)
+    held_out, scorer = explanation.held_out_rows(large, RETAINED), leaderboard.best(RETAINED).scorer()
     assert held_out.count() == 6000
     assert_same_rows(explanation.explain_rows(held_out, scorer).select("donation_id"), held_out.select("donation_id"))
     accuracy = explanation.permutation_ranking(held_out, scorer).first().baseline_accuracy
@@ -134,7 +173,7 @@ def test_a_single_class_or_no_rows_still_give_probabilities(spark, split):
     zeros = split.where("label = 0")
     trainer = Trainer(zeros, FEATURES, [Trial(RETAINED)])
     assert pandas_rows(trainer.run(SPECS[:3])[1]).probability.between(0, 0.2).all()
-    uninformed = FittedModel.fit(SPECS[1], zeros.limit(0), fit_encoding(zeros.limit(0), FEATURES), Counter())
+    uninformed = training.fit_model(zeros.limit(0), RETAINED, SPECS[1], FEATURES)
     assert set(pandas_rows(uninformed.score(split)).probability) == {0.5}
 
 
@@ -166,10 +205,10 @@ def test_logistic_coefficients_are_the_minimum(spark, request, folder):
 
 
 def test_both_logistic_solvers_agree(split, monkeypatch):
-    examples = split.selectExpr("double(label)", "2D as weight", "array(coalesce(signal, 0), noise) as inputs")
-    by_newton = logistic.fit_logistic(examples, 2, 3000)
+    examples, fits = Trainer(split, FEATURES, [Trial(RETAINED)]).examples, [(0, {0: 2.0, 1: 3.0})]
+    (by_newton,) = logistic.fit_logistic(examples, fits)
     monkeypatch.setattr(logistic, "_NEWTON_STEPS", 1)
-    by_lbfgs = logistic.fit_logistic(examples, 2, 3000)
+    (by_lbfgs,) = logistic.fit_logistic(examples, fits)
     assert [*by_newton.coefficients, by_newton.intercept] == pytest.approx(
         [*by_lbfgs.coefficients, by_lbfgs.intercept], abs=1e-4
     )
