@@ -5,7 +5,7 @@ import io
 import math
 import os
 import threading
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -102,10 +102,11 @@ def read_csv_folder(folder: Path) -> pd.DataFrame:
 
 
 @contextlib.contextmanager
-def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
+def losing_shuffle_output(spark: SparkSession) -> Iterator[Callable[[], bool]]:
     """Make Spark forget all shuffle output again and again, as it does when an executor is lost.
 
-    The pauses grow, so that every stage finishes in the end. Fails unless some stage had to be run again.
+    The pauses grow, so that every stage finishes in the end. Fails unless some stage had to be run again; short
+    work can ask the function that is handed out whether that has happened yet.
     """
     outputs, status = spark._jsc.sc().env().mapOutputTracker(), spark.sparkContext.statusTracker()
     earlier_jobs, finished = set(status.getJobIdsForGroup()), threading.Event()
@@ -115,16 +116,19 @@ def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
         while not finished.wait(pause := 1.15 * pause):
             outputs.removeOutputsOnExecutor(spark._jsc.sc().env().executorId())
 
+    def was_felt() -> bool:
+        jobs = filter(None, map(status.getJobInfo, set(status.getJobIdsForGroup()) - earlier_jobs))
+        stages = filter(None, (status.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+        return any(stage.currentAttemptId > 0 for stage in stages)
+
     with ThreadPoolExecutor(1) as pool:
         losses = pool.submit(lose)
         try:
-            yield
+            yield was_felt
         finally:
             finished.set()
     losses.result()
-    jobs = filter(None, map(status.getJobInfo, set(status.getJobIdsForGroup()) - earlier_jobs))
-    stages = filter(None, (status.getStageInfo(stage) for job in jobs for stage in job.stageIds))
-    assert any(stage.currentAttemptId > 0 for stage in stages), "no stage was run again"
+    assert was_felt(), "no stage was run again"
 
 
 def physical_plan(result: DataFrame) -> str:

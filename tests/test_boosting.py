@@ -83,8 +83,9 @@ def test_one_block_gives_the_same_trees_as_many(spark, stored, problems, fitted)
 def test_reducing_in_levels_and_losing_shuffle_output_change_no_tree(spark, matrix, problems, fitted, monkeypatch):
     monkeypatch.setattr(passes, "FAN_IN", 2)
     monkeypatch.setattr(passes, "COLLECTED_BYTES", 0)
-    with losing_shuffle_output(spark):
-        disturbed = boost(matrix, problems)
+    with losing_shuffle_output(spark) as was_felt:
+        while not was_felt():
+            disturbed = boost(matrix, problems)
     for ensemble, expected in zip(disturbed, fitted):
         assert_same_trees(ensemble, expected)
 
