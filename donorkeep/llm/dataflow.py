@@ -8,10 +8,12 @@ from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from donorkeep.frames import summarise
+from donorkeep.llm.arrays import portions
 from donorkeep.llm.texts import text_slices
 from donorkeep.shipping import ship_package
 from donorkeep.sources.storage import estimated_bytes
@@ -50,6 +52,30 @@ def plainly_named(documents: DataFrame) -> DataFrame:
     return documents.toDF(*[name if name == "text" else f"column_{n}" for n, name in enumerate(documents.columns)])
 
 
+def replace_column(
+    frame: DataFrame, name: str, step: Callable[[pa.Array], list[pa.Array]], results: str, slice_bytes: int = 2**19
+) -> DataFrame:
+    """Replace a column of texts or lists by the ``results`` that ``step`` makes of it, a bounded slice at a time.
+
+    The other columns stay, whatever their names, unless a result takes their name.
+    """
+    added = StructType.fromDDL(results)
+    frame = frame.drop(*set(added.names) - {name})
+    place = frame.columns.index(name)
+    plain = frame.toDF(*[f"column_{number}" for number in range(len(frame.columns))])
+
+    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch.column(place)
+            lengths, unit = (values.value_lengths(), 4) if values.type.num_fields else (pc.binary_length(values), 1)
+            for rows in portions(lengths.fill_null(0).to_numpy() + 1, slice_bytes // unit):
+                others = batch[rows].remove_column(place)
+                yield pa.record_batch([*others.columns, *step(values[rows])], [*others.column_names, *added.names])
+
+    schema = StructType([*plain.drop(f"column_{place}").schema, *added])
+    return map_batches(plain, run, schema).toDF(*frame.drop(name).columns, *added.names)
+
+
 def map_groups(frame: DataFrame, keys: list[str], step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """``applyInArrow`` likewise. The caller makes sure that every group fits in memory."""
     ship_package(frame.sparkSession)

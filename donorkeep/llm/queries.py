@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from donorkeep.frames import summarise
 from donorkeep.functions.literals import text_list
 from donorkeep.llm import (
+    bpe_codec,
     embedding_dedup,
     jaccard_join,
     language_model,
     nearest_neighbours,
     packing,
+    periodic_runs,
     piece_codec,
     pii,
     secret_scan,
@@ -24,7 +26,7 @@ from donorkeep.llm.tokenizing import vocabulary_path
 from donorkeep.sources.storage import output_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
-PACKING_TOKENIZER = "word_bpe_49k.json"
+BPE_TOKENIZER = PACKING_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 
 
@@ -163,3 +165,30 @@ def token_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> Data
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of every document in sequences of 4096 tokens."""
     return packing.pack(token_pieces(read_table(spark, folder, "documents"), tokenizer_dir).drop("ids"))
+
+
+def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of BPE tokens, with digests of its ids and of the text that they decode to."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return bpe_codec.encode(documents, vocabulary_path(BPE_TOKENIZER, tokenizer_dir), with_decoded=True).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) as n_tokens",
+        "sha2(array_join(cast(ids as array<string>), ' '), 256) as ids_sha256",
+        "sha2(text, 256) as decoded_sha256",
+    )
+
+
+def run_report(documents: DataFrame) -> DataFrame:
+    """Per document: its number of periodic runs, the one with the most repeats, and digests of all of them and of
+    the collapsed text. Of runs with equally many repeats, the first is reported."""
+    repeats_more = "run.length * best.period > best.length * run.period"
+    best = f"aggregate(runs, get(runs, 0), (best, run) -> if({repeats_more}, run, best)) as best"
+    listing = r"array_join(transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n')), '')"
+    return periodic_runs.collapse(documents.select("doc_id", "text")).selectExpr("*", best).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) as n_runs",
+        "best.*",
+        "1000 * best.length div best.period as exponent_milli",
+        f"sha2({listing}, 256) as runs_sha256",
+        "sha2(text, 256) as collapsed_sha256",
+    )
