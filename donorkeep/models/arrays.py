@@ -5,7 +5,8 @@ feature is the number of its category.
 """
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
+from itertools import pairwise
 
 import numpy as np
 
@@ -13,7 +14,7 @@ LEAF = -1
 
 _SMALL_TREE_NODES = 127
 _CASES_PER_TESTED_NODE = 50
-_PATH_CELLS_AT_ONCE = 1 << 18
+_EDGE_CELLS_AT_ONCE = 1 << 16
 
 
 @dataclass
@@ -49,7 +50,7 @@ class Tree:
         return np.flatnonzero(self.feature == LEAF)
 
     @cached_property
-    def _levels(self) -> list[np.ndarray]:
+    def levels(self) -> list[np.ndarray]:
         """The inner nodes by their depth."""
         levels, level = [], np.zeros(1, int)
         while len(level := level[self.feature[level] != LEAF]):
@@ -60,7 +61,7 @@ class Tree:
     @cached_property
     def splits(self) -> np.ndarray:
         """The inner nodes, every parent before its children."""
-        return np.concatenate([np.zeros(0, int), *self._levels])
+        return np.concatenate([np.zeros(0, int), *self.levels])
 
     def _goes_right(self, node: int, values: np.ndarray) -> np.ndarray:
         if self.up_to[node] == np.inf:
@@ -78,7 +79,7 @@ class Tree:
         starts, cases = np.where(is_leaf, 0, self.feature.astype(int) * batch.shape[1]), np.arange(batch.shape[1])
         is_plain = ((self.up_to == np.inf) & ~self.missing_right | is_leaf).all()
         flat, nodes = batch.ravel(), np.zeros_like(cases)
-        for _ in self._levels:
+        for _ in self.levels:
             values = flat.take(starts.take(nodes) + cases)
             right = values > self.above.take(nodes)
             if not is_plain:
@@ -98,67 +99,93 @@ class Tree:
     def expected_value(self) -> float:
         return float(np.average(self.value[self.leaves], weights=self.cover[self.leaves]))
 
-    @cached_property
-    def _paths(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Describe each edge by the node it leads to, merged with the edges above it that test the same feature.
-
-        Gives each edge's parent, its previous edge on that feature, and the share of cover that passes all
-        of them; and for each leaf the last edge per feature. The root stands for "no edge".
-        """
-        parent, previous = np.zeros((2, len(self.feature)), int)
-        share = np.ones(len(self.feature))
-        last_edges: dict[int, dict[int, int]] = {0: {}}
-        for node in self.splits.tolist():
-            above, feature = last_edges.pop(node), int(self.feature[node])
-            for child in (int(self.left[node]), int(self.right[node])):
-                parent[child], previous[child] = node, above.get(feature, 0)
-                share[child] = share[previous[child]] * self.cover[child] / self.cover[node]
-                last_edges[child] = above | {feature: child}
-        paths = [list(last_edges[leaf].values()) for leaf in self.leaves.tolist()]
-        longest = max(1, *map(len, paths))
-        return parent, previous, share, np.array([path + [0] * (longest - len(path)) for path in paths])
-
-    def _follows(self, batch: np.ndarray) -> np.ndarray:
-        """For each edge and case, whether the case takes it and all its previous edges."""
-        parent, previous, _, _ = self._paths
-        values = batch[self.feature[parent]]
-        right = (values > self.above[parent, None]) & (values <= self.up_to[parent, None])
-        right |= np.isnan(values) & self.missing_right[parent, None]
-        follows = right == (self.right[parent] == np.arange(len(parent)))[:, None]
-        follows[0] = True
-        while previous.any():
-            follows, previous = follows & follows[previous], previous[previous]
-        return follows
-
     def shapley_values(self, batch: np.ndarray) -> np.ndarray:
         """Exact Shapley values of the game in which unknown features follow the cover (Lundberg et al., 2018).
 
         A leaf's weight is a product over its path's features: ``follows`` if the feature is known, else
         ``share``. By Owen's multilinear extension, a feature's value is the integral over t in [0, 1] of
         (follows - share) times the product of the other features' t * follows + (1 - t) * share. That is a
-        polynomial, which Gauss-Legendre quadrature integrates exactly.
+        polynomial, which Gauss-Legendre quadrature integrates exactly. The products are formed down the tree
+        and summed up again, so the work is in proportion to the nodes (Yu et al., 2022).
         """
-        parent, _, edge_share, paths = self._paths
-        points, weights = np.polynomial.legendre.leggauss((paths.shape[1] + 1) // 2)
-        t, weights = (points + 1) / 2, weights / 2 * self.value[self.leaves, None, None]
-        share = edge_share[paths][:, :, None]
-        if_astray = (1 - t) * share
-        if_followed = t + if_astray
-        log_astray = np.log(if_astray).sum(axis=1)[:, :, None]
-        log_gain = np.log(if_followed / if_astray).transpose(0, 2, 1)
-        credit, blame = weights * (1 - share) / if_followed, weights / (t - 1)
-        owners = (np.arange(len(batch))[:, None] == self.feature[parent[paths]].ravel()).astype(float)
-
-        values = np.empty(batch.shape)
-        step = max(16, _PATH_CELLS_AT_ONCE // paths.size)
-        for start in range(0, batch.shape[1], step):
-            follows = self._follows(batch[:, start : start + step])[paths]
-            products = np.exp(log_astray + log_gain @ follows.astype(float))
-            per_edge = np.where(follows, credit @ products, blame @ products)
-            values[:, start : start + step] = owners @ per_edge.reshape(paths.size, -1)
+        values = np.zeros(batch.shape)
+        if len(self.splits):
+            edges = _Edges(self)
+            step = max(16, _EDGE_CELLS_AT_ONCE // len(self.feature))
+            for start in range(0, batch.shape[1], step):
+                values[edges.tested, start : start + step] = edges.credits(batch[:, start : start + step])
         return values
 
 
+class _Edges:
+    """A tree's edges level by level, each merged with the edges above it that test the same feature.
+
+    An edge is known by the node that it leads to: 0 is the root, which stands for "no edge", and the children of the
+    n-th split are 2n + 1 and 2n + 2. A case ``follows`` an edge if it takes it and all its ``previous`` ones.
+    """
+
+    def __init__(self, tree: Tree):
+        self._tree, splits = tree, tree.splits
+        nodes = np.append(0, np.column_stack([tree.left[splits], tree.right[splits]]))
+        places = np.zeros(len(tree.feature), int)
+        places[nodes] = np.arange(len(nodes))
+        self.tested, features = np.unique_inverse(np.repeat(tree.feature[splits], 2))
+        self._owners = (np.arange(len(self.tested))[:, None] == features[::2]).astype(float)
+        ends = np.cumsum([1, *[2 * len(level) for level in tree.levels]])
+        self._levels = [(places[level], slice(*own)) for level, own in zip(tree.levels, pairwise(ends))]
+
+        self._previous, share = np.zeros(len(nodes), int), np.ones(len(nodes))
+        last_edges = np.zeros((len(nodes), len(self.tested)), int)
+        for parents, level in self._levels:
+            own, parents = np.arange(level.start, level.stop), np.repeat(parents, 2)
+            last_edges[level], self._previous[level] = last_edges[parents], last_edges[parents, features[own - 1]]
+            last_edges[own, features[own - 1]] = own
+            share[level] = share[self._previous[level]] * tree.cover[nodes[level]] / tree.cover[nodes[parents]]
+
+        points, weights = _quadrature((np.count_nonzero(last_edges, axis=1).max() + 1) // 2)
+        follows = np.arange(2)
+        factors = points[:, None] * follows + ((1 - points) * share[:, None])[:, :, None]
+        gains = weights[:, None] * (follows - share[:, None, None]) / factors
+        # A case follows neither edge, only the previous one, or both. Tables hold the first case and both increments.
+        own, earlier = [0, 0, 1], [0, 1, 1]
+        outputs = np.where(tree.feature[nodes] == LEAF, tree.value[nodes], 1)[:, None, None]
+        self._ratios = np.diff(factors[:, :, own] / factors[self._previous][:, :, earlier] * outputs, prepend=0).copy()
+        self._gains = np.diff(gains[:, :, own] - gains[self._previous][:, :, earlier], prepend=0).swapaxes(1, 2).copy()
+
+    def _follows(self, batch: np.ndarray) -> np.ndarray:
+        tree, splits = self._tree, self._tree.splits
+        values = batch[tree.feature[splits]]
+        right = (values > tree.above[splits, None]) & (values <= tree.up_to[splits, None])
+        right |= np.isnan(values) & tree.missing_right[splits, None]
+        follows = np.ones((2 * len(splits) + 1, batch.shape[1]), bool)
+        follows[1::2], follows[2::2] = ~right, right
+        for _, level in self._levels[1:]:
+            follows[level] &= follows[self._previous[level]]
+        return follows
+
+    def credits(self, batch: np.ndarray) -> np.ndarray:
+        """The Shapley values of the ``tested`` features. Each edge takes back what its previous one was given."""
+        follows = self._follows(batch)
+        states = np.empty((len(follows), 3, batch.shape[1]))
+        states[:, 0], states[:, 1], states[:, 2] = 1, follows[self._previous], follows
+        products = self._ratios @ states
+        pairs = [(parents, products[level].reshape(len(parents), 2, -1)) for parents, level in self._levels]
+        by_edge = products.reshape(len(products), 1, -1)
+        for parents, children in pairs:
+            children *= by_edge[parents]
+        for parents, children in reversed(pairs):
+            by_edge[parents, 0] = children[:, 0] + children[:, 1]
+        by_split = (part[1:].reshape(-1, 6, batch.shape[1]) for part in (self._gains @ products, states))
+        return self._owners @ np.einsum("sec,sec->sc", *by_split)
+
+
+@cache
+def _quadrature(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Gauss-Legendre points and weights on [0, 1]."""
+    points, weights = np.polynomial.legendre.leggauss(size)
+    return (points + 1) / 2, weights / 2
+
+
 @dataclass
 class TreeEnsemble:
     """A forest, whose mean output is a probability, or boosted trees, whose summed output is the log-odds."""
