@@ -8,7 +8,20 @@ from fractions import Fraction
 
 from pyspark.sql import SparkSession
 
-from donorkeep.jobs import backtest, campaign, donor_split_run, full_run, live, portfolio, review, workbook_import
+from donorkeep.jobs import (
+    backtest,
+    camp_outreach,
+    campaign,
+    clusters,
+    donor_split_run,
+    drift_watch,
+    full_run,
+    live,
+    portfolio,
+    recalibration,
+    review,
+    workbook_import,
+)
 from donorkeep.models.classifiers import DONOR_SPLIT_MODELS, LEADERBOARD_MODELS, RANDOM_FOREST, resized
 from donorkeep.plans import catalogue
 from donorkeep.session import start_session
@@ -41,7 +54,7 @@ def _import(spark: SparkSession, export_dir: str, input_dir: str) -> None:
 
 
 def _run(spark: SparkSession, input_dir: str, output_dir: str, trees: int | None, **chosen) -> None:
-    """From the raw sheets to trained and explained models and an outreach plan."""
+    """From the raw sheets to explained models and an outreach plan. Started again, it repeats no finished fit."""
     full_run.run(spark, input_dir, output_dir, resized(LEADERBOARD_MODELS, trees), _settings(**chosen))
 
 
@@ -80,6 +93,26 @@ def _campaign(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     campaign.run(spark, input_dir, output_dir)
 
 
+def _recalibrate(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Learn from actual returns what the score feed means, and move the tier thresholds accordingly."""
+    write_csv(recalibration.run(spark, input_dir, output_dir), f"{output_dir}/calibrated_tiers")
+
+
+def _cluster(spark: SparkSession, input_dir: str, output_dir: str, k: int) -> None:
+    """Find groups of similar donors, assign every donor and profile each group."""
+    write_csv(clusters.run(spark, input_dir, output_dir, k), f"{output_dir}/donor_clusters")
+
+
+def _drift(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Measure month by month how far features and scores lie from the labelled population."""
+    drift_watch.run(spark, input_dir, output_dir)
+
+
+def _camps(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Export a ranked notification list per camp, and report how well each camp keeps its donors."""
+    camp_outreach.run(spark, input_dir, output_dir)
+
+
 def _merge(spark: SparkSession, input_dir: str, store_dir: str) -> None:
     """Merge the input folder's donor master and register entries into the stored observation table."""
     live.observation_store(spark, input_dir, store_dir).merge(read_table(spark, input_dir, "donation_register"))
@@ -128,6 +161,11 @@ def build_parser() -> argparse.ArgumentParser:
     add("portfolio", _portfolio, "input_dir", "output_dir")
     add("review", _review, "input_dir", "output_dir")
     add("campaign", _campaign, "input_dir", "output_dir")
+    add("recalibrate", _recalibrate, "input_dir", "output_dir")
+    clustering = add("cluster", _cluster, "input_dir", "output_dir")
+    clustering.add_argument("--clusters", dest="k", type=int, default=clusters.CLUSTERS, help="number of groups")
+    add("drift", _drift, "input_dir", "output_dir")
+    add("camps", _camps, "input_dir", "output_dir")
     add("merge", _merge, "input_dir", "store_dir")
     for stream in (
         add("follow-register", _follow_register, "input_dir", "inbox_dir", "store_dir"),

@@ -1,6 +1,7 @@
 """Exact quantiles that never hold a group's distinct values in one task, and their approximate cousins."""
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
@@ -16,14 +17,14 @@ def long_values(frame: DataFrame, columns: Sequence[str], name: str, keep: Seque
     return unpivoted(frame, keep, {column: f"double({column})" for column in columns}, name, "value")
 
 
-def exact_quantiles(value_counts: DataFrame, groups: Sequence[str], shares: Sequence[float]) -> DataFrame:
+def exact_quantiles(value_counts: DataFrame, groups: Sequence[str], shares: Sequence[float | Fraction]) -> DataFrame:
     """Per group, the list ``quantiles``, each interpolated linearly at sorted position share * (n - 1).
 
     ``value_counts`` holds each group's distinct non-null ``value`` with its ``count``. It is read more than
-    once, so it should be stored.
+    once, so it should be stored. Give a share such as a tenth as a fraction, so that whole positions stay whole.
     """
 
-    def quantile(share: float) -> str:
+    def quantile(share: float | Fraction) -> str:
         position = f"(seen_total - 1) * {share}D"
         below, above = (f"min(value) filter (where seen > {rounded}({position}))" for rounded in ("floor", "ceil"))
         return f"{below} + ({above} - {below}) * max({position} % 1)"

@@ -61,4 +61,5 @@ def predicted_vs_actual_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted and actual return within 180 days, per scoring day and risk tier."""
     book = Workbook.read(spark, data_dir)
     scores = read_table(spark, data_dir, "donor_scores")
-    return score_feed.predicted_vs_actual(scores, book.donations, book.donor_ids, book.horizon)
+    outcomes = score_feed.score_outcomes(scores, book.donations, book.donor_ids, book.horizon)
+    return score_feed.predicted_vs_actual(outcomes)

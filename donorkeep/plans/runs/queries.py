@@ -5,7 +5,17 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from donorkeep.jobs import backtest, campaign, full_run, portfolio, review
+from donorkeep.jobs import (
+    backtest,
+    camp_outreach,
+    campaign,
+    clusters,
+    drift_watch,
+    full_run,
+    portfolio,
+    recalibration,
+    review,
+)
 from donorkeep.jobs import donor_split_run as donor_split_job
 from donorkeep.models.classifiers import DONOR_SPLIT_MODELS, LEADERBOARD_MODELS, RANDOM_FOREST, resized
 from donorkeep.settings import TARGETS, AgeGroups, LabelWindows, RunSettings
@@ -92,3 +102,25 @@ def analysis_review_run(spark: SparkSession, data_dir: str, output_dir: str | No
 def weekly_campaign_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the active donors with the stored return model, apply the outreach rules and export the list."""
     return campaign.run(spark, data_dir, output_folder(spark, output_dir))
+
+
+def score_recalibration_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn from actual returns what the outside scores mean, and tier every scored donor anew."""
+    return recalibration.run(spark, data_dir, output_folder(spark, output_dir))
+
+
+def donor_cluster_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = clusters.CLUSTERS
+) -> DataFrame:
+    """Divide the donors into ``k`` groups of similar recency, frequency, camp use and age."""
+    return clusters.run(spark, data_dir, output_folder(spark, output_dir), k)
+
+
+def feature_drift_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Month by month, how far each feature and the stored model's score lie from the labelled population."""
+    return drift_watch.run(spark, data_dir, output_folder(spark, output_dir))
+
+
+def camp_outreach_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every camp-oriented donor's usual camp, and their rank on that camp's notification list."""
+    return camp_outreach.run(spark, data_dir, output_folder(spark, output_dir))
