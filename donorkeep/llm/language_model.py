@@ -30,7 +30,7 @@ from donorkeep.settings import SEED
 from donorkeep.sources.storage import materialize
 
 _END_TOKEN = 0
-_RARE_RANK, _BEFORE_TEXT = -1, -2
+_BEFORE_TEXT = np.uint64(1)
 # Softmaxes computed at once: few enough for their logits to stay in the processor's cache.
 _SOFTMAX_ROWS = 768
 
@@ -136,15 +136,15 @@ class Factorisation:
         masses = np.vstack([masses, of_classes, _tree_masses(tail, width)])
         self._priors = (masses / np.maximum(masses.sum(axis=1, keepdims=True), settings.smoothing)).astype(np.float32)
 
-    def _histories(self, ranks: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """One hash per feature and token."""
-        places, ranks = ranges(0, sizes), np.where(ranks < self.index.first_rare, ranks, _RARE_RANK)
-        histories = np.empty((len(self.settings.features), len(ranks)), np.uint64)
-        for number, distances in enumerate(self.settings.features):
+    def histories(self, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """One hash per feature and token. They come from the tokens' own hashes, so the rarest word is a cue too."""
+        places, distances = ranges(0, sizes), {distance for feature in self.settings.features for distance in feature}
+        earlier = {back: np.where(places < back, _BEFORE_TEXT, np.roll(tokens, back)) for back in distances}
+        histories = np.empty((len(self.settings.features), len(tokens)), np.uint64)
+        for number, feature in enumerate(self.settings.features):
             histories[number] = (number + 1) << 48
-            for distance in distances:
-                earlier = np.where(places < distance, _BEFORE_TEXT, np.roll(ranks, distance))
-                histories[number] = mix(histories[number] + earlier.view(np.uint64))
+            for distance in feature:
+                histories[number] = mix(histories[number] + earlier[distance])
         return histories
 
     def _levels(self, ranks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -173,7 +173,8 @@ class Factorisation:
                     odds *= factors.take(feature, axis=0)
                 yield _Choices(tokens[part], rows[:, part], odds, outcomes[part])
 
-    def _gains(self, factors: np.ndarray, ranks: np.ndarray, histories: np.ndarray) -> np.ndarray:
+    def context_gains(self, factors: np.ndarray, ranks: np.ndarray, histories: np.ndarray) -> np.ndarray:
+        """For every token, log10 of its probability under the model over that under the unigram."""
         ones = np.ones(self.settings.width, np.float32)
         ratios = np.ones(len(ranks))
         for choice in self._choices(factors, ranks, histories):
@@ -183,17 +184,8 @@ class Factorisation:
             ratios[tokens] /= self._priors[softmaxes, outcomes]
         return np.log10(ratios)
 
-    def context_gains(self, factors: np.ndarray, ranks: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """For every token, log10 of its probability under the model over that under the unigram."""
-        return self._gains(factors, ranks, self._histories(ranks, sizes))
-
-    def unknown_gains(self, factors: np.ndarray, ranks: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The gain of the unknown token in the place of each rare one."""
-        histories = self._histories(ranks, sizes)[:, ranks >= self.index.first_rare]
-        return self._gains(factors, np.full(histories.shape[1], self.index.unknown), histories)
-
     def add_gradient(
-        self, tallies: np.ndarray, factors: np.ndarray, ranks: np.ndarray, sizes: np.ndarray, draws: np.ndarray
+        self, tallies: np.ndarray, factors: np.ndarray, tokens: np.ndarray, sizes: np.ndarray, draws: np.ndarray
     ) -> None:
         """Tally, per weight, the observed outcomes and the outcomes that the model draws in their place.
 
@@ -202,7 +194,7 @@ class Factorisation:
         """
         width = self.settings.width
         sampler = _Sampler(width)
-        for choice in self._choices(factors, ranks, self._histories(ranks, sizes)):
+        for choice in self._choices(factors, self.index.get_indexer(tokens), self.histories(tokens, sizes)):
             drawn = sampler.draw(choice.odds, draws[choice.tokens])
             wrong = np.flatnonzero(drawn != choice.outcomes)
             row_starts = choice.rows[:, wrong] * width
@@ -226,7 +218,8 @@ class MaxEntModel:
         of the whole text, the unigram's ``base_score`` and the model's ``score``.
 
         A null text is an empty one: just the end token. Rows with null or repeated ids are scored like any other,
-        and further columns are ignored.
+        further columns are ignored, and an empty table stays empty. A very long text is scored whole, in memory of
+        some thirty times its size.
         """
         factorisation, factors = self.factorisation, self.factors
 
@@ -264,8 +257,9 @@ def _score_slice(rows: pa.RecordBatch, factorisation: Factorisation, factors: np
     tokens, sizes = tokens_of(rows["text"])
     ranks, owners = factorisation.index.get_indexer(tokens), owners_of(sizes)
     rare = ranks >= factorisation.index.first_rare
-    gains = factorisation.context_gains(factors, ranks, sizes)
-    as_unknown = factorisation.unknown_gains(factors, ranks, sizes)
+    histories, unknown = factorisation.histories(tokens, sizes), np.full(rare.sum(), factorisation.index.unknown)
+    gains = factorisation.context_gains(factors, ranks, histories)
+    as_unknown = factorisation.context_gains(factors, unknown, histories[:, rare])
     pending = [tokens[rare].view(np.int64), (gains[rare] - as_unknown).astype(np.float32)]
     gains[rare] = as_unknown
     log_counts = np.bincount(owners[~rare], factorisation.log_counts[ranks[~rare]], len(rows))
@@ -291,8 +285,7 @@ def _tally_batch(batch: DataFrame, factorisation: Broadcast, weights: np.ndarray
         for rows in text_slices(batches):
             tokens, sizes = tokens_of(rows["text"])
             draws = ((mix(ranges(rows["salt"].to_numpy() >> 1, sizes)) >> 41).astype(np.float32) + 0.5) / 2**23
-            ranks = factorisation.value.index.get_indexer(tokens)
-            factorisation.value.add_gradient(tallies, shared.value, ranks, sizes, draws)
+            factorisation.value.add_gradient(tallies, shared.value, tokens, sizes, draws)
         return tallies.ravel()
 
     tallies = sum_vectors(batch, tally, 2 * size)

@@ -3,9 +3,12 @@ import random
 from collections import Counter
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from donorkeep.llm import language_model
+from donorkeep.llm.arrays import mix
 from donorkeep.llm.language_model import MaxEntSettings
 from tests.llm.corpus import documents, prose, with_odd_rows, words_of
 
@@ -54,7 +57,8 @@ def test_probabilities_of_the_next_token_add_up_to_one(spark, rows, model):
     scored = documents(spark, enumerate(texts))
     tokens, sizes = language_model.tokens_of(scored.toArrow()["text"])
     classes = model.factorisation.value
-    gains = classes.context_gains(model.factors.value, classes.index.get_indexer(tokens), sizes)[2::4]
+    ranks, histories = classes.index.get_indexer(tokens), classes.histories(tokens, sizes)
+    gains = classes.context_gains(model.factors.value, ranks, histories)[2::4]
     counts = dict(model.counts.collect())
     unigram = [(counts.get(key, 0) + 0.1) / model.smoothed_total for key in tokens.view("i8")[2::4].tolist()]
     assert 10**gains @ unigram == pytest.approx(1, abs=1e-5)
@@ -76,9 +80,47 @@ def test_context_chooses_among_tokens_beyond_the_listed_classes(spark, broadcast
     assert sum(scores[:12]) > sum(scores[12:]) + 12 * 0.5
 
 
-def test_all_unseen_tokens_are_the_same_unknown_one(spark, model):
-    scores = _scores(spark, model, [f"sky from unseen{number} to" for number in range(50)])
-    assert scores == pytest.approx(scores[:1] * 50, abs=1e-6)
+def test_a_cue_beyond_the_broadcast_tokens_still_predicts_the_next_word(spark):
+    filler = " ".join(f"common{number}" for number in range(5))
+    texts = [*[filler] * 3, *(f"cue{number} {('left', 'right')[number % 2]}" for number in range(12))] * 100
+    model = language_model.train(documents(spark, enumerate(texts)), replace(SMALL, broadcast_tokens=8))
+    index = model.factorisation.value.index
+    assert index.get_indexer(language_model.tokens_of(pa.array(["cue0"]))[0])[0] >= index.first_rare == 8
+    right, wrong, also_right, also_wrong = _scores(spark, model, ["cue0 left", "cue0 right", "cue1 right", "cue1 left"])
+    assert right > wrong + 0.5 and also_right > also_wrong + 0.5
+
+
+def _plain_log_probabilities(model, text: str, counts: dict) -> list[float]:
+    """Each token's log10 probability, one softmax after the other. Rare tokens share their leaf by their counts."""
+    classes, bits = model.factorisation.value, model.settings.hash_bits
+    tokens, sizes = language_model.tokens_of(pa.array([text]))
+    leaves = dict(zip(counts, classes.index.get_indexer(np.array(list(counts)).view(np.uint64))))
+    result = []
+    for key, history in zip(tokens.view(np.int64).tolist(), classes.histories(tokens, sizes).T):
+        rank = leaves.get(key, classes.index.unknown)
+        sharers = [counts[other] + 0.1 for other in counts if leaves[other] == rank]
+        probability = (counts[key] + 0.1) / sum(sharers) if key in counts else 1
+        for _, softmaxes, outcomes in classes._levels(np.array([rank])):
+            for softmax, outcome in zip(softmaxes, outcomes):
+                rows = ((history ^ mix(softmaxes + 1)) >> (64 - bits)).astype(int)
+                factors = model.factors.value[rows + (softmax >= model.settings.width) * 2**bits]
+                odds = classes._priors[softmax] * factors.prod(axis=0, dtype=float)
+                probability *= odds[outcome] / odds.sum()
+        result.append(math.log10(probability))
+    return result
+
+
+def test_scores_equal_a_plain_product_of_softmaxes(spark, rows, model):
+    texts, counts = [rows[0][1], "never SEEN before w1 RED w59 x", ""], dict(model.counts.collect())
+    expected = [sum(_plain_log_probabilities(model, text, counts)) for text in texts]
+    assert _scores(spark, model, texts) == pytest.approx(expected, abs=1e-4)
+
+
+def test_all_unseen_tokens_are_predicted_as_the_same_unknown_one(spark, model):
+    texts, counts = [f"sky from unseen{number}" for number in range(50)], dict(model.counts.collect())
+    ends = [_plain_log_probabilities(model, text, counts)[-1] for text in texts]
+    up_to_the_end = list(np.subtract(_scores(spark, model, texts), ends))
+    assert up_to_the_end == pytest.approx(up_to_the_end[:1] * 50, abs=1e-6)
 
 
 def test_unseen_texts_score_better_than_under_the_unigram(spark, model):
