@@ -11,9 +11,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from donorkeep.frames import first_per_key, summarise
+from donorkeep.frames import first_per_key, stacked, summarise
 from donorkeep.llm.binary_codes import Coder, MultiIndex
 from donorkeep.llm.dataflow import map_groups
 from donorkeep.llm.vectors import USABLE, matrix_of
@@ -92,27 +92,10 @@ def _search_tile(tile: pa.Table, coder: Coder, audit: pa.Table, k: int, recall:
     return pa.table([*hits, np.full(len(hits[0]), np.mean(depths <= depth))], schema=_HITS)
 
 
-def search(rows: DataFrame, queries: DataFrame, k: int = 20, settings: SearchSettings = SearchSettings()) -> DataFrame:
-    """Each query's ``k`` best rows: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact inner product.
-
-    ``audit_recall`` is the recall measured in the row's shard. Ties go to the smaller id, and a query never finds
-    rows with its own id. Rows and queries take no part if their id or vector is null, or the vector is zero, has a
-    null or non-finite component, or is not of the rows' commonest length. A repeated row can be found repeatedly; of
-    queries with one id, the one with the least vector is asked. Without rows or queries the result is empty. Further
-    columns are ignored.
-    """
-    spark = rows.sparkSession
-    rows, queries = (
-        frame.selectExpr("bigint(vec_id) as vec_id", "embedding").where(f"vec_id is not null and {USABLE}")
-        for frame in (rows, queries)
-    )
-    length = "aggregate(embedding, 0D, (length, part) -> hypot(length, part))"
-    by_dimension = summarise(rows, ["size(embedding) as dimension"], "count(*) as n", f"max({length})")
-    dimension, n_rows, radius = by_dimension.orderBy("n", "dimension", ascending=False).first() or (0, 0, 0)
+def _search_pool(rows: DataFrame, queries: DataFrame, pool: Row, k: int, settings: SearchSettings) -> DataFrame:
+    """Every shard's best rows for the queries of one length."""
+    spark, (dimension, n_rows, radius, n_queries) = rows.sparkSession, pool
     rows, queries = (frame.where(f"size(embedding) = {dimension}") for frame in (rows, queries))
-    queries = materialize(first_per_key(queries, "vec_id", "embedding"), "queries")
-    if (n_queries := queries.count()) == 0:
-        return spark.createDataFrame([], _NEIGHBOURS)
 
     def sample(frame: DataFrame, size: int, total: int) -> pa.Table:
         drawn = frame.selectExpr("*", f"pmod(xxhash64(vec_id, {settings.seed}), {total}) as draw")
@@ -133,11 +116,31 @@ def search(rows: DataFrame, queries: DataFrame, k: int = 20, settings: SearchSet
         "*", f"explode(sequence(0L, {shards - 1})) shard", f"pmod(xxhash64(vec_id), {blocks}) block", "true is_query"
     )
     tiles = indexed.unionByName(asked).repartition(min(2 * shards * blocks, _MAX_PARTITIONS), "shard", "block")
-    hits = map_groups(
+    return map_groups(
         tiles,
         ["shard", "block"],
         lambda tile: _search_tile(tile, *shared.value, k, settings.recall),
         "query_id long, vec_id long, score double, audit_recall double",
     )
+
+
+def search(rows: DataFrame, queries: DataFrame, k: int = 20, settings: SearchSettings = SearchSettings()) -> DataFrame:
+    """Each query's ``k`` best rows: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact inner product.
+
+    ``audit_recall`` is the recall measured in the row's shard. Ties go to the smaller id, and a query never finds
+    rows with its own id. Vectors of each length have an index of their own. Rows and queries take no part if their id
+    or vector is null, or the vector is zero or has a null or non-finite component. A repeated row can be found
+    repeatedly; of queries with one id, the one with the least vector is asked. Without rows or queries the result is
+    empty. Further columns are ignored.
+    """
+    rows, queries = (
+        frame.selectExpr("bigint(vec_id) as vec_id", "embedding").where(f"vec_id is not null and {USABLE}")
+        for frame in (rows, queries)
+    )
+    queries = materialize(first_per_key(queries, "vec_id", "embedding"), "queries")
+    key, length = ["size(embedding) as dimension"], "aggregate(embedding, 0D, (length, part) -> hypot(length, part))"
+    pools = summarise(rows, key, "count(*)", f"max({length})").join(summarise(queries, key, "count(*)"), "dimension")
+    if not (hits := [_search_pool(rows, queries, pool, k, settings) for pool in pools.collect()]):
+        return rows.sparkSession.createDataFrame([], _NEIGHBOURS)
     rank = "row_number() over (partition by query_id order by score desc, vec_id) as rank"
-    return hits.selectExpr("query_id", rank, "vec_id", "score", "audit_recall").where(f"rank <= {k}")
+    return stacked(hits).selectExpr("query_id", rank, "vec_id", "score", "audit_recall").where(f"rank <= {k}")

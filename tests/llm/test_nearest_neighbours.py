@@ -63,3 +63,9 @@ def test_ties_go_to_smaller_ids_and_odd_rows_take_no_part(spark):
 def test_few_rows_give_all_there_are(spark, size, expected):
     vectors = _vectors(spark, [(number, [1.0, -number]) for number in range(size)])
     assert search(vectors, vectors).count() == expected
+
+
+def test_vectors_of_a_rarer_length_are_searched_among_their_own(spark):
+    rows = [(number, [1.0, number] + [0.5] * (number < 3)) for number in range(10)]
+    found = search(_vectors(spark, rows), _vectors(spark, [rows[0], rows[9], (20, [1.0])]), k=3)
+    assert sorted(row[:3] for row in found.collect()) == [(0, 1, 1), (0, 2, 2), (9, 1, 8), (9, 2, 7), (9, 3, 6)]
