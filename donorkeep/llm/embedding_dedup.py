@@ -56,7 +56,8 @@ class ShardSearch:
 
     def _hits(self, queries: np.ndarray, beam: int, rows: np.ndarray) -> np.ndarray:
         floor = self._settings.threshold - _ROUNDING_MARGIN
-        return self._graph.within(queries, floor, beam, rows if self._is_own else None)
+        # What the beam has gained in width is filled with further entry nodes, which reach what no edge leads to.
+        return self._graph.within(queries, floor, beam, rows if self._is_own else None, beam - self._settings.beam)
 
     def _audit(self) -> tuple[np.ndarray, np.ndarray]:
         """A sample of the queries. Few of another shard's have a link, so some of the graph's nodes join them."""
@@ -68,8 +69,8 @@ class ShardSearch:
         sample = self._queries[rows]
         return rows, sample if self._is_own else np.vstack([sample, self._indexed[nodes]])
 
-    def audited_beam(self) -> int | None:
-        """The first beam that passes the audit; None if only one as wide as the shard would."""
+    def audited_beam(self) -> int:
+        """The first beam that passes the audit. One that holds every node as an entry cannot fail."""
         rows, sample = self._audit()
         truth = sample @ self._indexed.T >= self._settings.threshold
         if self._is_own:
@@ -79,15 +80,14 @@ class ShardSearch:
             missed = (truth & ~self._hits(sample, beam, rows)).sum(axis=1) / np.maximum(wanted, 1)
             if missed.sum() <= (1 - self._settings.recall) * np.count_nonzero(wanted):
                 return beam
-            if (beam := 2 * beam) >= len(self._indexed):
-                return None
+            beam *= 2
 
     def links(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Verified pairs of a query and a node, a batch of queries at a time."""
         beam = self.audited_beam()
         for rows in np.array_split(np.arange(len(self._queries)), math.ceil(len(self._queries) / BATCH)):
             queries = self._queries[rows]
-            hits = self._hits(queries, beam, rows) if beam else np.ones((len(rows), len(self._indexed)), bool)
+            hits = self._hits(queries, beam, rows)
             if self._is_own:
                 hits &= np.arange(len(self._indexed)) < rows[:, None]
             lanes, nodes = np.nonzero(hits)
@@ -163,7 +163,8 @@ def near_duplicates(vectors: DataFrame, within: str = "label", settings: DedupSe
     Rows are compared only if the SQL expression ``within`` is equal and not null for both and their vectors are of
     one length; pass a constant to compare all. A vector that is null, empty or zero, or has a null or non-finite
     component, links with nothing. Rows with repeated ids are separate rows, so repeated rows link with each other.
-    A row with a null id takes part but names no component. Further columns are ignored.
+    A row with a null id takes part but names no component. Further columns are ignored, and an empty table stays
+    empty.
     """
     item = f"if(({within}) is not null and {USABLE}, struct({within} as scope, embedding), null) as item"
     rows = vectors.selectExpr("bigint(vec_id) as vec_id", item)

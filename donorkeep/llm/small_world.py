@@ -136,11 +136,14 @@ class SmallWorld:
         edges = np.unique(np.concatenate([sources * self.size + targets, targets * self.size + sources]))
         return offsets_of(np.bincount(edges // self.size, minlength=self.size)), edges % self.size
 
-    def within(self, queries: np.ndarray, floor: float, beam: int, homes: np.ndarray | None = None) -> np.ndarray:
+    def within(
+        self, queries: np.ndarray, floor: float, beam: int, homes: np.ndarray | None = None, more_entries: int = 0
+    ) -> np.ndarray:
         """For a batch of queries, a mask of the nodes found with a similarity of ``floor`` or more.
 
         The search descends the layers and then spreads from every hit to its neighbours, so a query can have any
-        number of hits. ``homes`` are nodes to start from as well, such as a query's own.
+        number of hits. ``homes`` are nodes to start from as well, such as a query's own, and so are the first
+        ``more_entries`` nodes of the graph.
         """
         queries = queries.astype(np.float32)
         entries = np.full((len(queries), 1), self._entry)
@@ -148,6 +151,8 @@ class SmallWorld:
             entries = self._search_layer(level, queries, entries, 1)
         if homes is not None:
             entries = np.column_stack([np.where(entries[:, 0] == homes, self.size, entries[:, 0]), homes])
+        further = np.tile(np.arange(min(more_entries, self.size)), (len(queries), 1))
+        entries = np.hstack([np.where(entries < more_entries, self.size, entries), further])
         found = self._search_layer(0, queries, entries, beam)
         lanes, places = np.nonzero(self._similarities(queries, found) >= floor)
         return self._spread(queries, lanes * self.size + found[lanes, places], floor)

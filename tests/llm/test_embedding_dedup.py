@@ -53,6 +53,16 @@ def test_a_failed_audit_widens_the_beam():
     assert sum(len(queries) for queries, _ in search.links()) > 0.98 * len(vectors)
 
 
+def test_the_beam_keeps_widening_until_it_reaches_nodes_that_no_edge_leads_to():
+    vectors = unit_rows(np.random.default_rng(5).normal(size=(200, 48)))
+    graph = SmallWorld.build(vectors, degree=8, build_beam=8, seed=1)
+    for layer in graph.layers:
+        layer[(layer >= 150) & (layer < 200)] = graph.size
+    search = ShardSearch(graph, vectors, vectors, DedupSettings(degree=8, beam=8))
+    assert search.audited_beam() == 256
+    assert [(list(queries), list(nodes)) for queries, nodes in search.links()] == [(list(range(200)),) * 2]
+
+
 @pytest.mark.parametrize("shard_rows", [150, 10_000])
 def test_links_and_components_equal_brute_force(spark, shard_rows):
     generator = np.random.default_rng(3)
