@@ -40,6 +40,8 @@ from donorkeep.settings import SEED
 from donorkeep.sources.storage import Scratch
 
 THRESHOLD = 0.3
+# The most features of a model, and the most entries of the confirmed texts' matrix: about half a gigabyte of each.
+MAX_BROADCAST_ENTRIES = 2**25
 
 _SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 _STEM_BYTES = np.array([4, 5, 6, 7])
@@ -156,6 +158,10 @@ class ToxicityModel:
     features: pd.Index
     weights: np.ndarray
 
+    def _broadcast(self, documents: DataFrame) -> Broadcast:
+        _check_size(len(self.features), "features")
+        return documents.sparkSession.sparkContext.broadcast(self)
+
     def _scored(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
         for rows in text_slices(batches):
             yield rows, _sigmoid(SparseRows.of_texts(rows["text"], self.features).margins(self.weights))
@@ -164,11 +170,13 @@ class ToxicityModel:
         """Add the probability that ``text`` is toxic, which depends on that text alone. There is no shuffle.
 
         Null and empty texts get the score of a text without telling words. Every row stays, repeated or not, and so
-        does every column but one already called ``name``.
+        does every column but one already called ``name``; an empty table stays empty. A very long text is scored
+        whole, in memory of some twenty-five times its size.
         """
+        shared = self._broadcast(documents)
 
         def add_score(batches: Batches) -> Iterator[pa.RecordBatch]:
-            return (rows.append_column("p", pa.array(scores)) for rows, scores in self._scored(batches))
+            return (rows.append_column("p", pa.array(scores)) for rows, scores in shared.value._scored(batches))
 
         others = documents.drop(name)
         plain = plainly_named(others)
@@ -176,9 +184,10 @@ class ToxicityModel:
 
     def keep_clean(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows that score below the threshold, unchanged."""
+        shared = self._broadcast(documents)
 
         def keep(batches: Batches) -> Iterator[pa.RecordBatch]:
-            return (rows.filter(scores < threshold) for rows, scores in self._scored(batches))
+            return (rows.filter(scores < threshold) for rows, scores in shared.value._scored(batches))
 
         plain = plainly_named(documents)
         return map_batches(plain, keep, plain.schema).toDF(*documents.columns)
@@ -194,20 +203,34 @@ def _binomial_log_likelihood(hits: np.ndarray, trials: float) -> np.ndarray:
 
 
 def _weighted_counts(texts: DataFrame, candidates: Broadcast) -> tuple[np.ndarray, float]:
-    """The weight of the texts that have each candidate, and that of all texts."""
+    """The weight of the texts that have each candidate, and that of all texts.
+
+    Whole texts and fractions are summed apart, since 2 ** 33 texts in units of fractions would overflow.
+    """
+    size = len(candidates.value) + 2
 
     def count_texts(batches: Batches) -> np.ndarray:
-        found, total = np.zeros(len(candidates.value) + 1, np.int64), 0
+        # After the candidates come the total and then all other features.
+        wholes, fractions = np.zeros((2, size), np.int64)
         for rows in text_slices(batches):
             keys, sizes = sorted_sets(*_features(rows["text"])[:2])
-            units = rows["units"].to_numpy()
-            np.add.at(found, candidates.value.get_indexer(keys), np.repeat(units, sizes))
-            total += units.sum()
-        return np.append(found[:-1], total)
+            places = candidates.value.get_indexer(keys)
+            for sums, amounts in ((wholes, rows["whole"].to_numpy()), (fractions, rows["fraction"].to_numpy())):
+                if amounts.any():
+                    np.add.at(sums, places, np.repeat(amounts, sizes))
+                    sums[-2] += amounts.sum()
+        carried, fractions = np.divmod(fractions, round(1 / _WEIGHT_UNIT))
+        return np.concatenate([wholes + carried, fractions])
+
+    parts = texts.selectExpr("text", "floor(weight) as whole", f"floor((weight - whole) / {_WEIGHT_UNIT}) as fraction")
+    wholes, fractions = sum_vectors(parts, count_texts, 2 * size).reshape(2, size)
+    sums = wholes + fractions * _WEIGHT_UNIT
+    return sums[:-2], sums[-2]
+
 
-    in_units = texts.selectExpr("text", f"floor(weight / {_WEIGHT_UNIT}) as units")
-    sums = sum_vectors(in_units, count_texts, len(candidates.value) + 1) * _WEIGHT_UNIT
-    return sums[:-1], sums[-1]
+def _check_size(entries: int, what: str) -> None:
+    if entries > MAX_BROADCAST_ENTRIES:
+        raise ValueError(f"{entries} {what} are too many to broadcast; lower max_positives or raise min_evidence")
 
 
 def _telling(
@@ -233,6 +256,7 @@ def _telling_features(
     for number in range(passes):
         keys = candidates.where(f"pmod(key, {passes}) = {number}").toArrow()["key"].to_numpy().view(np.uint64)
         kept.append(_telling(keys, positives, unlabelled, prior, settings))
+        _check_size(sum(map(len, kept)), "features")
     return pd.Index(np.sort(np.concatenate(kept)))
 
 
@@ -266,10 +290,10 @@ def _discounts(drawn: DataFrame, copied: DataFrame, scratch: Scratch) -> DataFra
     return scratch.store(discounts.where("weight < 0"), "discounts")
 
 
-def _feature_rows(texts: DataFrame, features: pd.Index) -> DataFrame:
+def _feature_rows(texts: DataFrame, features: Broadcast) -> DataFrame:
     def extract(batches: Batches) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            matrix = SparseRows.of_texts(rows["text"], features)
+            matrix = SparseRows.of_texts(rows["text"], features.value)
             columns, values = (list_array(part, offsets_of(matrix.sizes)) for part in (matrix.columns, matrix.values))
             yield rows.select(["draw", "weight"]).append_column("columns", columns).append_column("values", values)
 
@@ -301,8 +325,8 @@ def estimate_prior(documents: DataFrame, verdicts: DataFrame, settings: Training
         verdicts = verdicts.where("toxic is not null").select("doc_id", "toxic").hint("merge")
         judged = scratch.store(sketch(_drawn(documents, settings, "doc_id")).join(verdicts, "doc_id"), "judged")
         texts = with_weights(summarise(judged, ["draw"], "max(toxic) as toxic"), copied_texts(judged, scratch))
-        units = f"ceil(weight / {_WEIGHT_UNIT})"
-        return single_value(texts, f"coalesce(sum(toxic * {units}) / sum({units}), 0)")
+        units = f"cast(ceil(weight / {_WEIGHT_UNIT}) as decimal(20, 0))"
+        return single_value(texts, f"coalesce(double(sum(toxic * {units})) / sum({units}), 0)")
 
 
 def train(
@@ -326,8 +350,11 @@ def train(
         copied, every_row = copied_texts(sketch(drawn), scratch), drawn.selectExpr("*", "1D as weight")
         weighted = every_row.unionByName(_discounts(drawn, copied, scratch))
         features = _telling_features(positives, weighted, prior, settings, scratch)
-        shared = spark.sparkContext.broadcast(SparseRows.of_table(_feature_rows(positives, features).toArrow()))
-        rows = first_per_key(_feature_rows(every_row, features).drop("weight"), "draw", "draw")
+        columns = spark.sparkContext.broadcast(features)
+        confirmed = scratch.store(_feature_rows(positives, columns), "confirmed-rows")
+        _check_size(single_value(confirmed, "sum(size(columns))"), "entries of confirmed texts")
+        shared = spark.sparkContext.broadcast(SparseRows.of_table(confirmed.toArrow()))
+        rows = first_per_key(_feature_rows(every_row, columns).drop("weight"), "draw", "draw")
         rows = scratch.store(with_weights(rows, copied), "rows")
         shards = rows.selectExpr("*", f"pmod(draw, {math.ceil(rows.count() / settings.shard_rows)}) as shard")
         return ToxicityModel(features, _mean_weights(shared, shards, len(features), prior, settings))

@@ -4,6 +4,8 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from donorkeep.llm import queries, toxicity
@@ -123,3 +125,43 @@ def test_with_nothing_to_learn_every_text_gets_the_prior(spark, confirmed, prior
     rows = documents(spark, [(1, "grok"), (2, None)])
     model = toxicity.train(documents(spark, confirmed), rows, prior)
     assert [row.toxicity for row in model.score(rows).collect()] == pytest.approx([prior, prior])
+
+
+def test_counts_worth_more_than_eight_billion_texts_stay_right(spark):
+    rows = [("grok one", 2.0**34), ("two", 3.0 * 2**34), ("grok", 0.25 - 2.0**33), ("grok", 0.875)]
+    candidates = spark.sparkContext.broadcast(pd.Index(toxicity._features(pa.array(["grok"]))[0][:1]))
+    with_word, total = toxicity._weighted_counts(frame(spark, rows, "text string, weight double"), candidates)
+    assert (list(with_word), total) == ([2**33 + 1.125], 7 * 2**33 + 1.125)
+
+
+def test_a_model_too_large_to_broadcast_is_refused(spark, model, monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_BROADCAST_ENTRIES", 1)
+    with pytest.raises(ValueError, match="too many to broadcast"):
+        model.score(documents(spark, []))
+
+
+def test_the_fit_equals_a_dense_version_that_differentiates_the_risk_numerically():
+    random_numbers, prior, settings = np.random.default_rng(1), 0.3, TrainingSettings(iterations=40)
+    toxic, mixed = (random_numbers.poisson(rate, (rows, 6)).astype(float) for rate, rows in ((1.5, 15), (0.2, 60)))
+    shares = random_numbers.random(len(mixed))
+
+    def risks(weights: np.ndarray) -> np.ndarray:
+        """That of missing a toxic text, and the estimate of that of flagging a clean one."""
+        on_toxic, on_mixed = (1 / (1 + np.exp(-rows @ weights[:-1] - weights[-1])) for rows in (toxic, mixed))
+        return np.array([prior * (1 - on_toxic.mean()), shares @ on_mixed / shares.sum() - prior * on_toxic.mean()])
+
+    weights, momentum, energy, stepped_back = np.append(np.zeros(6), np.log(prior / (1 - prior))), 0, 0, 0
+    for step in range(1, 41):
+        missing, flagging = np.array([risks(weights + 1e-20j * unit).imag / 1e-20 for unit in np.eye(7)]).T
+        stepped_back += (is_negative := risks(weights)[1] < 0)
+        gradient = (-flagging if is_negative else missing + flagging) + settings.penalty * np.append(weights[:-1], 0)
+        momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.99 * energy + 0.01 * gradient**2
+        direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-9)
+        weights = weights - settings.learning_rate * (41 - step) / 40 * direction
+
+    def sparse(rows: np.ndarray, *row_weights: np.ndarray) -> SparseRows:
+        return SparseRows(np.count_nonzero(rows, axis=1), np.nonzero(rows)[1], rows[rows > 0], *row_weights)
+
+    assert 0 < stepped_back < 40
+    assert fit_non_negative(sparse(toxic), sparse(mixed, shares), 6, prior, settings) == pytest.approx(weights)
+    assert sparse(mixed).margins(weights) == pytest.approx(mixed @ weights[:-1] + weights[-1])
