@@ -37,8 +37,10 @@ def fisher_yates(size: int, generator: np.random.Generator) -> list[int]:
 def _ticketed(records: DataFrame, census: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """The records, with a ticket of its own for each one that shared a ticket, and a cheap frame of all tickets."""
     shared = scratch.store(census.where("copies > 1").select("ticket"), "shared-tickets")
-    repeats = records.join(shared, "ticket", "left_semi").selectExpr("*", "monotonically_increasing_id() as row_id")
-    numbered = ranked(scratch.store(repeats, "repeats"), ["ticket"], ["row_id"], "copy")
+    # The row id depends on the layout, so it orders only records that are equal throughout.
+    order = "xxhash64(string(record)) as content", "monotonically_increasing_id() as row_id"
+    repeats = records.join(shared, "ticket", "left_semi").selectExpr("*", *order)
+    numbered = ranked(scratch.store(repeats, "repeats"), ["ticket"], ["content", "row_id"], "copy")
     reissued = scratch.store(numbered.selectExpr("xxhash64(ticket, copy) as ticket", "record"), "reissued")
     tickets = census.where("copies = 1").select("ticket").union(reissued.select("ticket"))
     return records.join(shared, "ticket", "left_anti").unionByName(reissued), tickets
@@ -57,7 +59,8 @@ def write_shards(
     Rows gain ``shard`` and ``slot``, their gapless place in it from 0; columns of those names are replaced. The row
     counts of the shards are at most one apart, and an empty frame leaves an empty folder. The order depends on the
     data and the arguments, not on partitions or retries. Nulls are values like any other. Rows that agree in the
-    ``key`` columns all stay, and are numbered first so that they scatter like the rest.
+    ``key`` columns all stay, and are numbered first so that they scatter like the rest. A very long text stays whole,
+    and enlarges its bucket by its own size.
     """
     if shards < 1:
         raise ValueError("At least one shard is needed")

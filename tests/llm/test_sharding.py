@@ -51,3 +51,24 @@ def test_the_order_follows_the_seed_and_not_the_layout(spark, tmp_path, tiny_blo
 def test_an_existing_folder_is_not_replaced(spark, tmp_path):
     with pytest.raises(AnalysisException, match="already exists"):
         write_shards(documents(spark, ROWS[:2]), str(tmp_path), 2)
+
+
+def test_rows_that_share_a_key_keep_their_order_in_any_layout(spark, tmp_path):
+    rows = spark.range(200).selectExpr("1L as doc_id", "'one text' as text", "id as version")
+    layouts = {"a": rows, "b": rows.orderBy(-rows.version).repartition(3)}
+    first, second = (sorted(write_shards(layouts[name], f"{tmp_path}/{name}", 3).collect()) for name in layouts)
+    assert first == second
+
+
+def test_the_order_equals_a_plain_scatter_and_shuffle(spark, tmp_path):
+    rows = spark.range(100, 1000).selectExpr("id as doc_id", "concat('text ', id) as text")
+    tickets = sorted(rows.selectExpr("xxhash64(42, doc_id, text)", "doc_id", "text").collect())
+    expected, buckets = [], 5
+    for number in range(buckets):
+        bucket = [row[1:] for row in tickets if row[0] % buckets == number]
+        generator = np.random.default_rng([42, number])
+        for place, other in enumerate(generator.integers(np.arange(len(bucket)), len(bucket))):
+            bucket[place], bucket[other] = bucket[other], bucket[place]
+        expected += bucket
+    # Each of the 900 rows counts as 27 bytes.
+    assert _order(write_shards(rows, f"{tmp_path}/out", 4, bucket_bytes=900 * 27 // buckets)) == expected
