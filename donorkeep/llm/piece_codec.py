@@ -126,6 +126,9 @@ def _encode_giants(giants: DataFrame, model: Broadcast, size: int) -> DataFrame:
     parts = map_batches(parts, partial(_trace_chunks, model=model), "row_id long, chunk int, ids array<int>")
     ids = "flatten(sort_array(collect_list(struct(chunk, ids))).ids) as ids"
     whole = summarise(parts, ["row_id"], ids, "int(count(*)) as n_chunks")
+    if (unknown := model.value.unknown_run_id) is not None:
+        continues_run = f"id = {unknown} and get(ids, place - 1) <=> id"
+        whole = whole.withColumn("ids", F.expr(f"filter(ids, (id, place) -> not ({continues_run}))"))
     return chunks.where("chunk = 0").select("row_id", "kept").join(whole, "row_id").drop("row_id")
 
 
@@ -135,9 +138,9 @@ def encode(
     """Replace ``text`` by its ``ids``, and add ``n_chunks``, the number of parts in which they were found.
 
     Texts of two chunks or more are giant. The ids are those of the ``sentencepiece`` package, with no start or end
-    token, wherever the cuts fall. Only where a unigram model has equally good paths may another one be taken, and a
-    model without byte fallback gives an unknown id per chunk for a run of unknown characters across a cut. Null and
-    empty texts have no ids. Every row stays, repeated or not, as do columns other than these three.
+    token, wherever the cuts fall. Only where a unigram model has equally good paths may another one be taken. Null
+    and empty texts have no ids. Every row stays, repeated or not, as do columns other than these three; an empty table
+    stays empty.
 
     ``with_decoded`` has the effect of a following ``decode``, but saves a second Python process per task.
     """

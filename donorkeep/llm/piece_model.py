@@ -104,6 +104,11 @@ class PieceModel:
     def _byte_ids(self) -> np.ndarray:
         return np.array(self._processor.piece_to_id([f"<0x{value:02X}>" for value in range(256)]))
 
+    @cached_property
+    def unknown_run_id(self) -> int | None:
+        """The id that stands for a whole run of unknown characters, unless the model spells them as bytes."""
+        return None if self._processor.is_byte(int(self._byte_ids[0])) else self._processor.unk_id()
+
     @cached_property
     def _surfaces(self) -> pa.Array:
         """The bytes that each id stands for."""
@@ -123,7 +128,7 @@ class PieceModel:
     def _spell_unknown(self, pieces: np.ndarray, characters: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
         """Replace unknown characters by the ids of their bytes, or each run of them by one unknown id."""
         is_unknown = pieces == self._processor.unk_id()
-        if self._processor.is_byte(int(self._byte_ids[0])):
+        if self.unknown_run_id is None:
             spelled = [chr(character).encode() for character in characters[is_unknown].tolist()]
             widths = np.ones(len(pieces), np.int64)
             widths[is_unknown] = list(map(len, spelled))

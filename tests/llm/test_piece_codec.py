@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from itertools import pairwise, product
 from pathlib import Path
@@ -66,3 +67,13 @@ def test_odd_ids_decode_to_defined_texts(spark):
     lists = [None, [], [1, *hello, 2], [*hello, None], [*hello, 10**6], [3 + 0xFF]]
     decoded = piece_codec.decode(frame(spark, [(ids,) for ids in lists], "ids array<int>"), MODEL)
     assert [row.text for row in decoded.collect()] == [None, "", "Hello", "Hello ⁇ ", "Hello ⁇ ", "�"]
+
+
+def test_without_byte_fallback_an_unknown_run_across_cuts_is_one_id(spark, tmp_path):
+    # The byte pieces become unused ones, and a later trainer field switches the fallback off.
+    content = re.sub(rb"(?s)(?<=<0x[0-9A-F]{2}>\x15....\x18)\x06", b"\x05", Path(MODEL).read_bytes())
+    path = tmp_path / "plain.model"
+    path.write_bytes(content + bytes([0x12, 3, 0x98, 0x02, 0]))
+    package, text = SentencePieceProcessor(model_file=str(path)), "the " + "𐍈" * 150 + " a 𐍈"
+    (row,) = piece_codec.encode(documents(spark, [(1, text)]), str(path), 32).collect()
+    assert row.n_chunks > 3 and row.ids == package.encode(text) and row.ids.count(package.unk_id()) == 2
