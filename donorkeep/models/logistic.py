@@ -10,15 +10,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from donorkeep.functions.literals import nested_literal
 from donorkeep.models.arrays import LinearModel
 from donorkeep.models.encoding import Encoding
 from donorkeep.models.examples import Examples, by_trial
-from donorkeep.models.passes import Batches, Traffic, added, run_pass
+from donorkeep.models.passes import Batches, Traffic, added, map_packed, run_pass, unpacked
 
 MAX_ITERATIONS = 2000
 
@@ -67,14 +66,31 @@ class _Descent:
 
 
 def _expansions(batches: Batches, descents: dict[int, _Descent]) -> Iterator[tuple]:
+    trials = [descent.trial for descent in descents.values()]
     return added(
         (fit, 0, descent.expansion(rows))
-        for trial, rows in by_trial(batches, (descent.trial for descent in descents.values()))
+        for trial, rows in by_trial((batch for (batch,) in unpacked(batches)), trials)
         for fit, descent in descents.items()
         if descent.trial == trial
     )
 
 
+def _by_newton(rows: DataFrame, descents: dict[int, _Descent]) -> dict[int, LinearModel | None]:
+    """The models of the fits whose gradient comes to vanish. Rows are converted once, and cached as whole batches."""
+    size = sum(8 * (len(descent.terms) + 1) ** 2 for descent in descents.values())
+    traffic, solved = Traffic(len(descents), size, rows.rdd.getNumPartitions()), {}
+    held = map_packed(rows, zip).persist()
+    try:
+        for _ in range(_NEWTON_STEPS):
+            if not (unsolved := {fit: descent for fit, descent in descents.items() if not solved.get(fit)}):
+                break
+            totals = run_pass(held, partial(_expansions, descents=unsolved), lambda fit, piece, total: total, traffic)
+            solved |= {fit: unsolved[fit].advance(expansion) for fit, _, expansion in totals}
+    finally:
+        held.unpersist()
+    return solved
+
+
 def fit_logistic(examples: Examples, fits: Sequence[tuple[int, dict[int, float]]]) -> list[LinearModel]:
     """One model for each pair of a trial and the weights of its two classes."""
     fits = [(trial, np.array([weights.get(label, 0) for label in (0, 1)], float)) for trial, weights in fits]
@@ -83,18 +99,16 @@ def fit_logistic(examples: Examples, fits: Sequence[tuple[int, dict[int, float]]
         for fit, (trial, weights) in enumerate(fits)
         if (width := len(examples.encodings[trial].names)) <= _NEWTON_INPUTS
     }
-    size = sum(8 * (len(descent.terms) + 1) ** 2 for descent in descents.values())
-    traffic, solved = Traffic(len(descents), size, examples.rows.rdd.getNumPartitions()), {}
-    for _ in range(_NEWTON_STEPS):
-        if not (unsolved := {fit: descent for fit, descent in descents.items() if not solved.get(fit)}):
-            break
-        totals = run_pass(examples.rows, partial(_expansions, descents=unsolved), lambda *total: total[-1], traffic)
-        solved |= {fit: unsolved[fit].advance(expansion) for fit, _, expansion in totals}
+    solved = _by_newton(examples.rows, descents)
     return [solved.get(fit) or _by_lbfgs(examples, *problem) for fit, problem in enumerate(fits)]
 
 
 def _by_lbfgs(examples: Examples, trial: int, weights: np.ndarray) -> LinearModel:
     """MLlib averages the loss, so the penalty is divided by the total weight too."""
+    # Every worker imports this module, and MLlib would take each of them a second.
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import array_to_vector
+
     solver = LogisticRegression(
         family="binomial",
         weightCol="weight",

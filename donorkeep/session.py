@@ -1,5 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
+import os
+
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
@@ -19,12 +21,16 @@ DEFAULTS = {
     # Recording the Python call site of every Column costs a dozen calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Loopback TCP holds back the end of every Python task for 40 ms, which is half of a boosting pass. Socket files have
+# short paths, so this is left to the user on a cluster, whose temporary folders may lie deep.
+LOCAL_DEFAULTS = DEFAULTS | {"spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower()}
 
 
 def start_session() -> SparkSession:
     """Start or join a session. Whatever ``spark-submit`` or the cluster has set wins over ``DEFAULTS``."""
     SparkContext._ensure_initialized()
     settings = SparkConf()
-    for name, value in DEFAULTS.items():
+    is_local = settings.get("spark.master", "local").split("[")[0] == "local"
+    for name, value in (LOCAL_DEFAULTS if is_local else DEFAULTS).items():
         settings.setIfMissing(name, value)
     return SparkSession.builder.config(conf=settings).getOrCreate()

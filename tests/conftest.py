@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from donorkeep.operators.blocks import MIN_BLOCK_ROWS_SETTING
-from donorkeep.session import DEFAULTS
+from donorkeep.session import LOCAL_DEFAULTS
 from tests import awkward
 from tests.support import data_folder, write_tables
 
@@ -18,7 +18,7 @@ _TEST_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = SparkSession.builder.master("local[*]").config(map=DEFAULTS | _TEST_SETTINGS).getOrCreate()
+    session = SparkSession.builder.master("local[*]").config(map=LOCAL_DEFAULTS | _TEST_SETTINGS).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -29,6 +29,7 @@ EVERY_QUERY = (
     queries.similar_documents,
     queries.toxicity_scores,
     queries.packed_pieces,
+    queries.bpe_round_trip,
 )
 
 
