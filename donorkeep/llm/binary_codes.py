@@ -1,6 +1,8 @@
 """Learned binary codes (Gong and Lazebnik 2011) and multi-index hashing over them (Norouzi et al. 2012)."""
 
+import math
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 
@@ -11,6 +13,7 @@ SUBSTRING_BITS = 16
 
 _ROTATION_STEPS = 20
 _ROWS_CODED_AT_ONCE = 4096
+_TABLES_PER_STEP = 8
 _SUBSTRINGS = np.arange(2**SUBSTRING_BITS)
 _FLIPS_BY_WEIGHT = [_SUBSTRINGS[np.bitwise_count(_SUBSTRINGS) == weight] for weight in range(SUBSTRING_BITS + 1)]
 
@@ -68,10 +71,10 @@ class MultiIndex:
     def __init__(self, codes: np.ndarray):
         self._words = np.ascontiguousarray(codes.T)
         substrings = codes.view(np.uint16).T
-        self._rows = np.argsort(substrings, axis=1, kind="stable")
-        self._sizes = np.stack([np.bincount(values, minlength=len(_SUBSTRINGS)) for values in substrings])
-        self._starts = np.stack([offsets_of(sizes) for sizes in self._sizes])
-        self._filled = self._sizes > 0
+        # The tables lie end to end, so that one step probes them all.
+        self._rows = np.argsort(substrings, axis=1, kind="stable").ravel()
+        sizes = np.concatenate([np.bincount(values, minlength=len(_SUBSTRINGS)) for values in substrings])
+        self._starts, self._filled = offsets_of(sizes).astype(np.int32), sizes > 0
 
     def distances(self, code: np.ndarray, rows: np.ndarray) -> np.ndarray:
         return np.bitwise_count(self._words.take(rows, axis=1) ^ code[:, None]).sum(axis=0, dtype=np.uint16)
@@ -81,17 +84,22 @@ class MultiIndex:
         unseen = np.ones(self._words.shape[1], bool)
         found_at = np.zeros(64 * len(code) + 1, np.int64)
         rows, distances = [], []
-        substrings = code.view(np.uint16).tolist()
+        substrings = code.view(np.uint16)
+        homes = np.arange(len(substrings)) << SUBSTRING_BITS | substrings
+        steps = np.array_split(homes, math.ceil(len(homes) / _TABLES_PER_STEP))
         # Each further probe of one table makes one more distance complete.
-        for radius in range(len(found_at)):
-            flips, table = divmod(radius, len(substrings))
-            keys = _FLIPS_BY_WEIGHT[flips] ^ substrings[table]
-            keys = keys.compress(self._filled[table].take(keys))
-            probed = self._rows[table].take(ranges(self._starts[table].take(keys), self._sizes[table].take(keys)))
-            rows.append(probed.compress(unseen.take(probed)))
-            unseen[rows[-1]] = False
+        complete = 0
+        for flips, tables in product(_FLIPS_BY_WEIGHT, steps):
+            keys = (tables[:, None] ^ flips).ravel()
+            keys = keys.compress(self._filled.take(keys))
+            starts = self._starts.take(keys)
+            fresh = np.zeros_like(unseen)
+            fresh[self._rows.take(ranges(starts, self._starts.take(keys + 1) - starts))] = True
+            rows.append(np.flatnonzero(fresh & unseen))
+            unseen &= ~fresh
             distances.append(self.distances(code, rows[-1]))
             found_at += np.bincount(distances[-1], minlength=len(found_at))
-            if found_at[: radius + 1].sum() >= min(count, len(unseen)):
+            complete += len(tables)
+            if (radius := np.searchsorted(found_at.cumsum(), min(count, len(unseen)))) < complete:
                 break
         return np.sort(np.concatenate(rows)[np.concatenate(distances) <= radius])

@@ -115,10 +115,10 @@ def _search_pool(rows: DataFrame, queries: DataFrame, pool: Row, k: int, setting
     asked = queries.selectExpr(
         "*", f"explode(sequence(0L, {shards - 1})) shard", f"pmod(xxhash64(vec_id), {blocks}) block", "true is_query"
     )
-    tiles = indexed.unionByName(asked).repartition(min(2 * shards * blocks, _MAX_PARTITIONS), "shard", "block")
+    tiles = indexed.unionByName(asked).selectExpr("*", f"int((shard * {blocks} + block) % {_MAX_PARTITIONS}) as task")
     return map_groups(
-        tiles,
-        ["shard", "block"],
+        tiles.repartitionById(min(shards * blocks, _MAX_PARTITIONS), "task"),
+        ["task", "shard", "block"],
         lambda tile: _search_tile(tile, *shared.value, k, settings.recall),
         "query_id long, vec_id long, score double, audit_recall double",
     )
