@@ -86,6 +86,30 @@ class TestFullRun:
         assert resumed.retention_probability.to_dict() == pytest.approx(plan.retention_probability.to_dict(), abs=1e-12)
         for path in folder.glob("metrics/*permutation_importance.json"):
             assert document(tmp_path / "copy/metrics" / path.name) == document(path)
+        first, second = (document(run / "metrics/run_summary.json") for run in (folder, tmp_path / "copy"))
+        assert all(first[name] == second[name] for name in ("observation_rows", "labelled_rows", "best_models"))
+
+    def test_plans_before_the_folds_end_and_continues_with_only_those(self, spark, sample_dir, finished, tmp_path):
+        learn, learned, stopping = Trainer._learn, [], True
+
+        def stopping_at_the_folds(trainer, fits):
+            folds = [trainer.trials[number].fold for number, _ in fits]
+            if stopping and any(folds):
+                raise InterruptedError
+            learned.extend(folds)
+            return learn(trainer, fits)
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(Trainer, "_learn", stopping_at_the_folds)
+            with pytest.raises(InterruptedError):
+                full_run.run(spark, sample_dir, str(tmp_path), TWO_SMALL_MODELS)
+            assert (tmp_path / "reports/donor_action_plan").exists() and list(tmp_path.glob("metrics/*importance.json"))
+            assert not (tmp_path / "metrics/run_summary.json").exists()
+            learned, stopping = [], False
+            plan = pandas_rows(full_run.run(spark, sample_dir, str(tmp_path), TWO_SMALL_MODELS)).set_index("donor_id")
+        assert sorted(learned) == sorted([1, 2, 3, 4, 5] * 4)
+        assert plan.retention_probability.to_dict() == finished[1].retention_probability.to_dict()
+        assert document(tmp_path / "metrics/run_summary.json") == document(finished[0] / "metrics/run_summary.json")
 
     @pytest.mark.parametrize("lost", ["observations", "churn_365_leaderboard.json", "trees"])
     def test_refuses_to_resume_an_incomplete_run(self, spark, finished, tmp_path, lost):

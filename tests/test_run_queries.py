@@ -12,7 +12,6 @@ import pytest
 
 from donorkeep import Workbook, cli
 from donorkeep.jobs import donor_split_run, full_run
-from donorkeep.models import classifiers
 from donorkeep.parallel import run_together
 from donorkeep.plans import catalogue
 from donorkeep.plans.runs import queries
@@ -36,14 +35,12 @@ def outputs(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(spark, sample_dir, outputs):
-    """In the full runs the logistic model faces a single tree, so it wins."""
+    """In the full runs the logistic model faces four single trees, so it wins."""
 
     def run(name: str) -> pd.DataFrame:
         return pandas_rows(catalogue.queries()[name](spark, sample_dir, str(outputs / name), trees=1))
 
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(queries, "LEADERBOARD_MODELS", (classifiers.RANDOM_FOREST, classifiers.LOGISTIC_REGRESSION))
-        return dict(zip(RUNS, run_together(spark, [partial(run, name) for name in RUNS])))
+    return dict(zip(RUNS, run_together(spark, [partial(run, name) for name in RUNS])))
 
 
 def test_a_resumed_run_that_the_logistic_model_wins_equals_an_unbroken_one(results, outputs):

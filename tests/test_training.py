@@ -1,12 +1,16 @@
+from copy import deepcopy
 from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
+from pyspark.core import rdd
 
 from donorkeep.jobs import explanation
 from donorkeep.models import classifiers, logistic, training
+from donorkeep.models.arrays import TreeEnsemble
 from donorkeep.models.encoding import fit_encoding, fit_encodings, numeric_statistics
 from donorkeep.models.fitted import FittedModel, TreeModel
 from donorkeep.models.shapley import tree_shapley
@@ -147,6 +151,19 @@ class TestCommittedFits:
             assert len(learned) == fits_so_far
 
 
+def test_a_forest_travels_by_broadcast_and_not_with_the_tasks(spark, split, models, monkeypatch):
+    forest, sizes, prepare = models["random_forest"], [], rdd._prepare_for_python_RDD
+    large = replace(forest, ensemble=TreeEnsemble([deepcopy(tree) for tree in forest.ensemble.trees * 60]))
+
+    def measuring(context, command):
+        sizes.append(len(cloudpickle.dumps(command)))
+        return prepare(context, command)
+
+    monkeypatch.setattr(rdd, "_prepare_for_python_RDD", measuring)
+    assert_same_rows(large.score(split), forest.score(split))
+    assert len(cloudpickle.dumps(large)) > 500_000 and max(sizes) < 10_000
+
+
 def test_cross_validation_predicts_each_fold_from_the_others(split):
     folds = pandas_rows(training.cross_validate(split, RETAINED, SPECS[0], FEATURES)).set_index("fold_no")
     assert sorted(folds.index) == [1, 2, 3, 4, 5]
