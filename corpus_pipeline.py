@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: drop toxic texts and near duplicates, redact, then pack.
 
 Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the input folder. All but the last return
-the columns of ``docs``.
+the columns of ``docs``, whatever their names. Every stage reads very long texts to their end, and turns an empty table
+into an empty one.
 """
 
 import argparse
@@ -15,17 +16,26 @@ from donorkeep.sources.storage import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the folder's labels and keep what the model accepts. Without toxic labels, that is everything."""
+    """Learn from the folder's labels and keep what the model accepts. Without toxic labels, that is everything.
+
+    Null and empty texts score as texts without telling words. Repeated rows stay or go together.
+    """
     return queries.toxicity_model(docs, queries.read_table(spark, sf_dir, "labels")).keep_clean(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies. Null and blank texts are in no group."""
+    """Keep the document with the smallest id of each group of near copies. Null and blank texts are in no group.
+
+    A row that is repeated in id and text stays once.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data in the texts, and update ``n_chars`` of those that change. Every row stays."""
+    """Mask personal data in the texts, and update ``n_chars`` of those that change. Every row stays.
+
+    Null and empty texts stay as they are, and repeated rows are masked alike.
+    """
     redacted = pii.redact(docs.select("text", F.struct("*").alias("original")))
     n_chars = F.expr("if(text <=> original.text, original.n_chars, length(text))")
     updated = F.col("original").withField("text", F.col("text")).withField("n_chars", n_chars)
@@ -33,7 +43,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence. A null text is an empty one."""
+    """One row per piece of a document, with its token ids and its place in a sequence. A null text is an empty one.
+
+    A repeated row is packed again, and further columns are ignored.
+    """
     return packing.pack(queries.token_pieces(docs))
 
 
