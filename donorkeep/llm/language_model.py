@@ -25,7 +25,7 @@ from donorkeep.frames import summarise
 from donorkeep.functions.literals import double_literal
 from donorkeep.llm.arrays import list_array, mix, offsets_of, owners_of, ranges
 from donorkeep.llm.dataflow import Batches, count_keys, map_batches, most_frequent, sum_vectors
-from donorkeep.llm.texts import Words, text_slices
+from donorkeep.llm.texts import Words, text_slices, text_windows
 from donorkeep.settings import SEED
 from donorkeep.sources.storage import materialize
 
@@ -64,29 +64,34 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class _Choices:
-    """Softmaxes of one level: their tokens, active weight rows, unnormalised probabilities and true outcomes."""
+    """Softmaxes of one level: their tokens, numbers, active weight rows, unnormalised probabilities and outcomes."""
 
     tokens: np.ndarray
+    softmaxes: np.ndarray
     rows: np.ndarray
     odds: np.ndarray
     outcomes: np.ndarray
 
 
+def _count_below(sums: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    return np.add.reduce((sums < targets).view(np.uint8), dtype=np.min_scalar_type(len(sums))).astype(np.intp)
+
+
 class _Sampler:
     """Inverts the running sums of rows of odds in two short steps: first the stretch, then the place within it."""
 
     def __init__(self, width: int):
         self._stretch = max(size for size in range(1, math.isqrt(width) + 1) if width % size == 0)
-        self._before_stretch = np.tri(width + 1, width, -1, np.float32)[:: self._stretch].copy()
+        self._before_stretch = np.tri(width + 1, width, -1, np.float32)[:: self._stretch].T.copy()
         self._within_stretch = np.tri(self._stretch - 1, self._stretch, dtype=np.float32)
 
     def draw(self, odds: np.ndarray, uniform: np.ndarray) -> np.ndarray:
-        rows, before = np.arange(len(odds)), self._before_stretch @ odds.T
+        rows, before = np.arange(len(odds)), (odds @ self._before_stretch).T.copy()
         targets = uniform * before[-1]
-        stretches = (before[1:-1] < targets).sum(axis=0)
+        stretches = _count_below(before[1:-1], targets)
         own = odds.reshape(-1, self._stretch).take(rows * (len(before) - 1) + stretches, axis=0)
-        within = self._within_stretch @ own.T + before[stretches, rows]
-        return stretches * self._stretch + (within < targets).sum(axis=0)
+        within = self._within_stretch @ own.T + before.take(stretches * len(odds) + rows)
+        return stretches * self._stretch + _count_below(within, targets)
 
 
 class Ranks:
@@ -135,6 +140,7 @@ class Factorisation:
         # Row c spreads class c over its tokens, the next one everything over the classes, and the tail's nodes follow.
         masses = np.vstack([masses, of_classes, _tree_masses(tail, width)])
         self._priors = (masses / np.maximum(masses.sum(axis=1, keepdims=True), settings.smoothing)).astype(np.float32)
+        self._salts = mix(np.arange(len(masses)) + 1)
 
     def histories(self, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """One hash per feature and token. They come from the tokens' own hashes, so the rarest word is a cue too."""
@@ -147,45 +153,61 @@ class Factorisation:
                 histories[number] = mix(histories[number] + earlier[distance])
         return histories
 
+    def windows(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+        """For a bounded number of tokens at a time: their texts, their places there, the tokens and the histories."""
+        reach, recent, passed = max(map(max, self.settings.features)), np.zeros(0, np.uint64), 0
+        for first, window, ends in text_windows(texts):
+            tokens, sizes = tokens_of(window)
+            if not ends:
+                tokens, sizes = tokens[:-1], sizes - 1
+            extended = np.concatenate([recent, tokens])
+            histories = self.histories(extended, sizes + len(recent))[:, len(recent) :]
+            yield first + owners_of(sizes), ranges(passed, sizes), tokens, histories
+            recent, passed = (recent[:0], 0) if ends else (extended[-reach:], passed + len(tokens))
+
     def _levels(self, ranks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Tokens, softmaxes and outcomes: of the classes, within the listed classes, then up the tail's tree."""
         width = self.settings.width
         in_tail = ranks >= self._first_in_tail
         yield np.arange(len(ranks)), np.full(len(ranks), width - 1), np.where(in_tail, width - 1, ranks // width)
-        yield np.flatnonzero(~in_tail), *np.divmod(ranks[~in_tail], width)
-        tokens = np.flatnonzero(in_tail)
-        nodes = ranks[tokens] - self._first_in_tail + len(self._priors) - width
-        while nodes.any():
-            tokens = tokens[nodes > 0]
-            nodes, outcomes = np.divmod(nodes[nodes > 0] - 1, width)
-            yield tokens, width + nodes, outcomes
+        listed, tokens = np.flatnonzero(~in_tail), np.flatnonzero(in_tail)
+        classes = ranks.take(listed) // width
+        yield listed, classes, ranks.take(listed) - classes * width
+        nodes = ranks.take(tokens) - self._first_in_tail + len(self._priors) - width
+        while len(below_root := np.flatnonzero(nodes > 0)):
+            tokens, places = tokens.take(below_root), nodes.take(below_root) - 1
+            nodes = places // width
+            yield tokens, width + nodes, places - nodes * width
 
     def _choices(self, factors: np.ndarray, ranks: np.ndarray, histories: np.ndarray) -> Iterator[_Choices]:
         """Every choice on the way to each token."""
-        bits = self.settings.hash_bits
+        bits, gathered = self.settings.hash_bits, np.empty((_SOFTMAX_ROWS, self.settings.width), np.float32)
         for tokens, softmaxes, outcomes in self._levels(ranks):
-            rows = ((histories[:, tokens] ^ mix(softmaxes + 1)) >> (64 - bits)).view(np.int64)
+            rows = histories.take(tokens, axis=1)
+            rows ^= self._salts.take(softmaxes)
+            rows >>= 64 - bits
+            rows = rows.view(np.int64)
             rows += (softmaxes >= self.settings.width) * 2**bits
             for start in range(0, len(tokens), _SOFTMAX_ROWS):
                 part = slice(start, start + _SOFTMAX_ROWS)
                 odds = self._priors.take(softmaxes[part], axis=0)
                 for feature in rows[:, part]:
-                    odds *= factors.take(feature, axis=0)
-                yield _Choices(tokens[part], rows[:, part], odds, outcomes[part])
+                    odds *= factors.take(feature, axis=0, out=gathered[: len(odds)], mode="clip")
+                yield _Choices(tokens[part], softmaxes[part], rows[:, part], odds, outcomes[part])
 
     def context_gains(self, factors: np.ndarray, ranks: np.ndarray, histories: np.ndarray) -> np.ndarray:
         """For every token, log10 of its probability under the model over that under the unigram."""
-        ones = np.ones(self.settings.width, np.float32)
-        ratios = np.ones(len(ranks))
+        width, ratios = self.settings.width, np.ones(len(ranks))
         for choice in self._choices(factors, ranks, histories):
-            chosen = choice.odds[np.arange(len(choice.tokens)), choice.outcomes]
-            ratios[choice.tokens] *= chosen / (choice.odds @ ones)
-        for tokens, softmaxes, outcomes in self._levels(ranks):
-            ratios[tokens] /= self._priors[softmaxes, outcomes]
+            chosen = choice.odds.take(np.arange(0, choice.odds.size, width) + choice.outcomes)
+            # Unlike a matrix product, this rounds a row alike whatever its neighbours are.
+            chosen /= np.einsum("ij->i", choice.odds)
+            prior = self._priors.take(choice.softmaxes * width + choice.outcomes)
+            ratios[choice.tokens] = ratios.take(choice.tokens) * chosen / prior
         return np.log10(ratios)
 
     def add_gradient(
-        self, tallies: np.ndarray, factors: np.ndarray, tokens: np.ndarray, sizes: np.ndarray, draws: np.ndarray
+        self, tallies: np.ndarray, factors: np.ndarray, tokens: np.ndarray, histories: np.ndarray, draws: np.ndarray
     ) -> None:
         """Tally, per weight, the observed outcomes and the outcomes that the model draws in their place.
 
@@ -194,10 +216,10 @@ class Factorisation:
         """
         width = self.settings.width
         sampler = _Sampler(width)
-        for choice in self._choices(factors, self.index.get_indexer(tokens), self.histories(tokens, sizes)):
+        for choice in self._choices(factors, self.index.get_indexer(tokens), histories):
             drawn = sampler.draw(choice.odds, draws[choice.tokens])
             wrong = np.flatnonzero(drawn != choice.outcomes)
-            row_starts = choice.rows[:, wrong] * width
+            row_starts = choice.rows.take(wrong, axis=1) * width
             for tally, outcomes in zip(tallies, (choice.outcomes, drawn)):
                 np.add.at(tally, (row_starts + outcomes[wrong]).ravel(), tally.dtype.type(1))
 
@@ -218,8 +240,8 @@ class MaxEntModel:
         of the whole text, the unigram's ``base_score`` and the model's ``score``.
 
         A null text is an empty one: just the end token. Rows with null or repeated ids are scored like any other,
-        further columns are ignored, and an empty table stays empty. A very long text is scored whole, in memory of
-        some thirty times its size.
+        further columns are ignored, and an empty table stays empty. A very long text is read in windows, with the
+        same result.
         """
         factorisation, factors = self.factorisation, self.factors
 
@@ -254,26 +276,22 @@ class MaxEntModel:
 
 def _score_slice(rows: pa.RecordBatch, factorisation: Factorisation, factors: np.ndarray) -> pa.RecordBatch:
     """All that can be said without the counts of the rare tokens, which pass as unknown, and those tokens."""
-    tokens, sizes = tokens_of(rows["text"])
-    ranks, owners = factorisation.index.get_indexer(tokens), owners_of(sizes)
-    rare = ranks >= factorisation.index.first_rare
-    histories, unknown = factorisation.histories(tokens, sizes), np.full(rare.sum(), factorisation.index.unknown)
-    gains = factorisation.context_gains(factors, ranks, histories)
-    as_unknown = factorisation.context_gains(factors, unknown, histories[:, rare])
-    pending = [tokens[rare].view(np.int64), (gains[rare] - as_unknown).astype(np.float32)]
-    gains[rare] = as_unknown
-    log_counts = np.bincount(owners[~rare], factorisation.log_counts[ranks[~rare]], len(rows))
-    n_rare = np.bincount(owners[rare], minlength=len(rows))
-    return pa.record_batch(
-        {
-            "doc_id": rows["doc_id"],
-            "n_tokens": sizes,
-            "log_counts": log_counts.astype(float),
-            "gain": np.bincount(owners, gains),
-            "n_rare": n_rare,
-            "rare": list_array(pa.StructArray.from_arrays(pending, ["key", "gain_if_seen"]), offsets_of(n_rare)),
-        }
-    )
+    (n_tokens, n_rare), (log_counts, gain), pending = np.zeros((2, len(rows)), int), np.zeros((2, len(rows))), []
+    for owners, _, tokens, histories in factorisation.windows(rows["text"]):
+        ranks = factorisation.index.get_indexer(tokens)
+        rare = ranks >= factorisation.index.first_rare
+        gains = factorisation.context_gains(factors, ranks, histories)
+        unknown = np.full(rare.sum(), factorisation.index.unknown)
+        as_unknown = factorisation.context_gains(factors, unknown, histories[:, rare])
+        pending.append([tokens[rare].view(np.int64), (gains[rare] - as_unknown).astype(np.float32)])
+        gains[rare] = as_unknown
+        n_tokens += np.bincount(owners, minlength=len(rows))
+        n_rare += np.bincount(owners[rare], minlength=len(rows))
+        log_counts += np.bincount(owners[~rare], factorisation.log_counts[ranks[~rare]], len(rows))
+        gain += np.bincount(owners, gains, len(rows))
+    rare = pa.StructArray.from_arrays(list(map(np.concatenate, zip(*pending))), ["key", "gain_if_seen"])
+    totals = {"n_tokens": n_tokens, "log_counts": log_counts, "gain": gain, "n_rare": n_rare}
+    return pa.record_batch({"doc_id": rows["doc_id"], **totals, "rare": list_array(rare, offsets_of(n_rare))})
 
 
 def _tally_batch(batch: DataFrame, factorisation: Broadcast, weights: np.ndarray) -> np.ndarray:
@@ -283,9 +301,10 @@ def _tally_batch(batch: DataFrame, factorisation: Broadcast, weights: np.ndarray
     def tally(batches: Batches) -> np.ndarray:
         tallies = np.zeros((2, size), np.uint32)
         for rows in text_slices(batches):
-            tokens, sizes = tokens_of(rows["text"])
-            draws = ((mix(ranges(rows["salt"].to_numpy() >> 1, sizes)) >> 41).astype(np.float32) + 0.5) / 2**23
-            factorisation.value.add_gradient(tallies, shared.value, tokens, sizes, draws)
+            salts = rows["salt"].to_numpy() >> 1
+            for owners, places, tokens, histories in factorisation.value.windows(rows["text"]):
+                draws = ((mix(salts.take(owners) + places) >> 41).astype(np.float32) + 0.5) / 2**23
+                factorisation.value.add_gradient(tallies, shared.value, tokens, histories, draws)
         return tallies.ravel()
 
     tallies = sum_vectors(batch, tally, 2 * size)

@@ -151,7 +151,8 @@ def find(
     """Add ``pii``: each text's spans with ``kind`` and ``score``, by start and then in the recognisers' order.
 
     Core spans may overlap; another span is left out if an earlier one covers it. Null and empty texts get an empty
-    list. Every row stays, repeated or not, and so does every column but one already called ``pii``.
+    list. Every row stays, repeated or not, and so does every column but one already called ``pii``; an empty table
+    stays empty. A very long text is searched whole.
     """
     return documents.withColumn("pii", F.expr(_spans(recognisers, min_score)))
 

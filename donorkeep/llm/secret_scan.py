@@ -102,7 +102,7 @@ def scan(
     - ``live``: one owner has it, in however many repositories.
 
     Null and empty texts have no findings. Rows with null or repeated ids stay separate rows, and repeats add no
-    owner. Further columns are ignored.
+    owner. Further columns are ignored, an empty table stays empty, and a very long text is searched whole.
     """
     proposed = f"concat({', '.join(detector.candidates() for detector in detectors)})"
     scanned = documents.selectExpr(

@@ -1,5 +1,6 @@
 """Words and shingles of whole Arrow batches as 64-bit hashes, without a Python object per word."""
 
+import re
 import string
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
@@ -12,7 +13,9 @@ import xxhash
 from donorkeep.llm.arrays import mix, offsets_of, portions, ranges
 
 _SLICE_BYTES = 2**19
+_WINDOW_BYTES = 2**19
 _ROW_OVERHEAD_BYTES = 16
+_WHITE_SPACE = re.compile(rb"\s")
 _LONGEST_VECTORISED_WORD = 32
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -25,6 +28,25 @@ def text_slices(batches: Iterable[pa.RecordBatch], budget: int = _SLICE_BYTES) -
             yield batch[rows]
 
 
+def text_windows(texts: pa.Array) -> Iterator[tuple[int, pa.Array, bool]]:
+    """The texts in order, with very long ones cut at white space into windows that come one at a time.
+
+    Each item has the row of its first text, the texts or the window, and whether its last text ends there.
+    """
+    done = 0
+    for row in np.flatnonzero(pc.binary_length(texts).fill_null(0).to_numpy() > _WINDOW_BYTES).tolist():
+        if done < row:
+            yield done, texts[done:row], True
+        content, start, done = memoryview(texts[row].as_buffer()), 0, row + 1
+        while start < len(content):
+            cut = _WHITE_SPACE.search(content, start + _WINDOW_BYTES)
+            stop = cut.start() if cut else len(content)
+            yield row, pa.array([content[start:stop].tobytes()]).view(pa.string()), stop == len(content)
+            start = stop
+    if done < len(texts):
+        yield done, texts[done:], True
+
+
 class Words:
     """The words between ASCII separators, with A-Z lower-cased. A null text has none."""
 

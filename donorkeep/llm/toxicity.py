@@ -35,7 +35,7 @@ from donorkeep.llm.dataflow import (
     probably_among,
     sum_vectors,
 )
-from donorkeep.llm.texts import Words, sorted_sets, text_slices
+from donorkeep.llm.texts import Words, sorted_sets, text_slices, text_windows
 from donorkeep.settings import SEED
 from donorkeep.sources.storage import Scratch
 
@@ -82,8 +82,21 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return mix(keys[present]), np.diff(offsets_of(per_word)[offsets_of(words.per_text)]), words.per_text
 
 
+def _feature_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct features, and their numbers."""
+    sets, begun = [], None
+    for _, window, ends in text_windows(texts):
+        keys, sizes = sorted_sets(*_features(window)[:2])
+        if begun is not None:
+            keys, sizes = sorted_sets(np.concatenate([begun, keys]), sizes + len(begun))
+        begun = None if ends else keys
+        if ends:
+            sets.append((keys, sizes))
+    return tuple(map(np.concatenate, zip(*sets)))
+
+
 def _distinct_features(texts: pa.Array) -> np.ndarray:
-    return sorted_sets(*_features(texts)[:2])[0]
+    return _feature_sets(texts)[0]
 
 
 @dataclass(frozen=True)
@@ -101,11 +114,16 @@ class SparseRows:
     @classmethod
     def of_texts(cls, texts: pa.Array, features: pd.Index) -> "SparseRows":
         """Damped counts. In a long text they are scaled down, since it holds some of any feature by chance."""
-        keys, per_text, n_words = _features(texts)
-        columns, stride = features.get_indexer(keys), max(len(features), 1)
-        known = np.flatnonzero(columns >= 0)
-        owners = np.searchsorted(offsets_of(per_text), known, side="right") - 1
-        cells, counts = np.unique(owners * stride + columns[known], return_counts=True)
+        n_words, found, stride = np.zeros(len(texts), int), [], max(len(features), 1)
+        for first, window, _ in text_windows(texts):
+            keys, per_text, words = _features(window)
+            columns = features.get_indexer(keys)
+            known = np.flatnonzero(columns >= 0)
+            owners = first + np.searchsorted(offsets_of(per_text), known, side="right") - 1
+            found.append(np.unique_counts(owners * stride + columns[known]))
+            n_words[first : first + len(window)] += words
+        cells, places = np.unique_inverse(np.concatenate([part.values for part in found]))
+        counts = np.bincount(places, np.concatenate([part.counts for part in found]))
         rows, columns = np.divmod(cells, stride)
         values = np.log2(1 + counts / np.sqrt(np.maximum(n_words[rows] / _ORDINARY_WORDS, 1)))
         return cls(np.bincount(rows, minlength=len(texts)), columns.astype(np.int32), values.astype(np.float32))
@@ -170,8 +188,8 @@ class ToxicityModel:
         """Add the probability that ``text`` is toxic, which depends on that text alone. There is no shuffle.
 
         Null and empty texts get the score of a text without telling words. Every row stays, repeated or not, and so
-        does every column but one already called ``name``; an empty table stays empty. A very long text is scored
-        whole, in memory of some twenty-five times its size.
+        does every column but one already called ``name``; an empty table stays empty. A very long text is read
+        in windows, with the same result.
         """
         shared = self._broadcast(documents)
 
@@ -213,7 +231,7 @@ def _weighted_counts(texts: DataFrame, candidates: Broadcast) -> tuple[np.ndarra
         # After the candidates come the total and then all other features.
         wholes, fractions = np.zeros((2, size), np.int64)
         for rows in text_slices(batches):
-            keys, sizes = sorted_sets(*_features(rows["text"])[:2])
+            keys, sizes = _feature_sets(rows["text"])
             places = candidates.value.get_indexer(keys)
             for sums, amounts in ((wholes, rows["whole"].to_numpy()), (fractions, rows["fraction"].to_numpy())):
                 if amounts.any():
