@@ -1,16 +1,18 @@
-"""Gradient-boosted trees on the log loss, with one pass over the binned matrix per round.
+"""Gradient-boosted trees on the log loss, with several rounds for each pass over the binned matrix.
 
 Tasks sum the gradients of their rows into histograms, which are added up level by level (see ``passes``), and the
-splits are chosen from the totals. Two things keep the passes few, where growing each tree level by level would take
-60,000 of them for a leaderboard:
+splits are chosen from the totals. Three things keep the passes to a few dozen, where growing each tree level by level
+would take 60,000 of them for a leaderboard:
 
 * Any number of fits share each pass.
-* Trees grow staggered. A pass splits the roots of one round, the second level of the round before, and so on, and
-  gives the oldest unfinished tree its leaf values. So upper splits are chosen a few rounds early, but every leaf value
-  is a Newton step from the sum of all earlier trees.
-
-The rows' margins are stored apart from their bins every few dozen passes; in between, tasks apply the newer trees,
-which come by broadcast. Gradients are rounded to whole units, so their sums are exact in any order.
+* Trees grow staggered. A pass splits the roots of one wave of trees, the second level of the wave before, and so on,
+  and gives the oldest unfinished wave its leaf values. So splits are chosen some rounds early, but leaf values are not.
+* A wave holds several rounds, whose roots split different columns. Its last pass also sums the curvature that any two
+  of its leaves share. That tells how each tree moves the gradients of the later ones, so the trees still take their
+  Newton steps one after the other.
+
+The rows' margins are stored apart from their bins every few passes; in between, tasks apply the newer trees, which
+come by broadcast. Gradients are rounded to whole units, so their sums are exact in any order.
 """
 
 import math
@@ -18,7 +20,8 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import groupby
+from itertools import combinations, groupby
+from operator import itemgetter
 
 import numpy as np
 from pyspark import Broadcast
@@ -36,13 +39,21 @@ _PENALTY = 1.0
 _GRADIENT_UNIT = 2.0**-16
 # Heavier rows get coarser units, so that the sums over a block stay exact.
 _HEAVIEST_FINE_WEIGHT = 2**7
-_PASSES_PER_STORE = 40
-_TREES_AT_ONCE = 8
+_PASSES_PER_STORE = 12
+_MOST_LEAF_PAIRS = 2**22
+# Few enough for the arrays of one step to stay in the processor's cache.
+_TREES_AT_ONCE = 5
+_ROWS_AT_ONCE = 1024
+_NODES_AT_ONCE = 24
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Each tree sees ``row_share`` of the rows and ``column_share`` of the encoded columns."""
+    """Each tree sees ``row_share`` of the rows and ``column_share`` of the encoded columns.
+
+    Between the ``rounds_per_pass`` trees of a wave, the loss is taken to be quadratic. That holds well while their
+    learning rates add up to no more than about a half.
+    """
 
     rounds: int
     depth: int
@@ -50,8 +61,26 @@ class Boosting:
     min_leaf_rows: int = 1
     row_share: float = 1.0
     column_share: float = 1.0
+    rounds_per_pass: int = 1
     seed: int = SEED
 
+    def __post_init__(self):
+        if self.rounds_per_pass < 1 or self.leaf_pairs > _MOST_LEAF_PAIRS:
+            raise ValueError(f"Trees of depth {self.depth} cannot grow {self.rounds_per_pass} to a pass")
+
+    @property
+    def leaf_pairs(self) -> int:
+        return math.comb(self.rounds_per_pass, 2) * 4**self.depth
+
+    @property
+    def passes(self) -> int:
+        return math.ceil(self.rounds / self.rounds_per_pass) + self.depth
+
+    def wave(self, level: int, passes: int) -> range:
+        """The rounds whose ``level`` is due after that many passes. The leaves are at level ``depth``."""
+        first = (passes - level) * self.rounds_per_pass
+        return range(max(first, 0), min(first + self.rounds_per_pass, self.rounds))
+
 
 @dataclass(frozen=True)
 class Problem:
@@ -77,7 +106,7 @@ class _Router:
         self._bitmaps = bitmaps.view(np.uint64)
 
     def leaves(self, splits: np.ndarray, depth: int) -> Iterator[np.ndarray]:
-        """For each tree, every row's leaf from 0."""
+        """For each tree, the node from 0 that every row reaches at that depth."""
         for start in range(0, len(splits), _TREES_AT_ONCE):
             trees = splits[start : start + _TREES_AT_ONCE]
             leaves = np.zeros((len(trees), self._size), np.min_scalar_type(2**depth))
@@ -92,25 +121,63 @@ class _Router:
             yield from leaves
 
 
-def _node_histograms(block: Block, layout: Layout, amounts: np.ndarray, nodes: dict[int, np.ndarray]) -> Iterator:
-    """For each level, the ``amounts`` summed by node and cell. Rows at node ``2 ** level`` are left out.
+class _Amounts:
+    """The gradient, the curvature and a count of 1 for each row of a block, to be summed in various ways.
 
-    One histogram of all rows serves every level: a level's fullest node is what the other nodes leave of it.
+    One complex number holds all three, so that a single addition sums them. Rows at node ``width`` are left out.
     """
-    cells, everyone = layout.starts[-1], np.arange(len(amounts))
-    firsts = np.cumsum([1, *[2**level + 1 for level in nodes]])
-    fullest = [np.bincount(own[::16]).argmax() for own in nodes.values()]
-    others = [np.flatnonzero(own != int(skipped)) for own, skipped in zip(nodes.values(), fullest)]
-    slots = [own.take(rows) + first for own, rows, first in zip(nodes.values(), others, firsts)]
-    rows, offsets = np.concatenate([everyone, *others]), np.concatenate([everyone * 0, *slots]) * cells
-    amounts, places = amounts.take(rows), np.empty_like(offsets)
-    sums = np.zeros(firsts[-1] * cells, amounts.dtype)
-    for bins, start in zip(block.bins.T.take(rows, axis=0).T, layout.starts):
-        np.add.at(sums[start:], np.add(offsets, bins, out=places), amounts)
-    (total,), *levels = np.split(sums.reshape(-1, cells), firsts[:-1])
-    for level, histograms, skipped in zip(nodes, levels, fullest):
-        histograms[skipped] = total - histograms.sum(axis=0)
-        yield level, histograms[:-1]
+
+    def __init__(self, block: Block, layout: Layout, gradients: np.ndarray, curvatures: np.ndarray):
+        self._curvatures, self._count_bits, self._cells = curvatures, len(gradients).bit_length(), layout.starts[-1]
+        self._packed = gradients + 1j * (curvatures * 2**self._count_bits + 1)
+        self._places = (block.bins.T + layout.starts[:-1]).astype(np.int32, order="C")
+        self._total = self._histograms(np.arange(len(gradients)), np.zeros(len(gradients), np.uint8), 0)[0]
+
+    def _separated(self, sums: np.ndarray) -> np.ndarray:
+        parts = np.empty((3, *sums.shape), np.int64)
+        parts[0], parts[2] = sums.real, sums.imag
+        np.right_shift(parts[2], self._count_bits, out=parts[1])
+        parts[2] &= 2**self._count_bits - 1
+        return parts
+
+    def _histograms(self, rows: np.ndarray, nodes: np.ndarray, width: int) -> np.ndarray:
+        sums = np.zeros((width + 1) * self._cells, complex)
+        for start in range(0, len(rows), _ROWS_AT_ONCE):
+            some = rows[start : start + _ROWS_AT_ONCE]
+            places = self._places.take(some, axis=0).ravel()
+            places += (nodes.take(some) * np.int32(self._cells)).repeat(self._places.shape[1])
+            np.add.at(sums, places, self._packed.take(some).repeat(self._places.shape[1]))
+        return sums.reshape(-1, self._cells)
+
+    def by_cell(self, trees: Sequence[np.ndarray], width: int) -> np.ndarray:
+        """The histograms of all trees' nodes. A tree's fullest node is what its other nodes leave of the total."""
+        sums = np.empty((len(trees), width, self._cells), complex)
+        for own, nodes in zip(sums, trees):
+            fullest = int(np.bincount(nodes[::16]).argmax())
+            histograms = self._histograms(np.flatnonzero(nodes != fullest), nodes, width)
+            histograms[fullest] = self._total - histograms.sum(axis=0)
+            own[:] = histograms[:-1]
+        return self._separated(sums.reshape(-1, self._cells))
+
+    def by_leaf(self, trees: Sequence[np.ndarray], width: int) -> np.ndarray:
+        sums = np.zeros((len(trees), width + 1), complex)
+        for own, leaves in zip(sums, trees):
+            np.add.at(own, leaves, self._packed)
+        return self._separated(sums[:, :-1])
+
+    def shared_curvature(self, later: np.ndarray, earlier: np.ndarray, width: int) -> np.ndarray:
+        """The curvature of the rows in each leaf of a later tree and each leaf of an earlier one."""
+        return np.bincount(later * np.intp(width) + earlier, self._curvatures, width**2)[: width**2].astype(np.int64)
+
+
+def _on_different_features(gains: np.ndarray, features: np.ndarray) -> None:
+    """Leave each root only the gains of features that no root before it splits, until those run out."""
+    free = np.ones(len(features), bool)
+    for own in gains:
+        if not (own[free] > 0).any():
+            free[:] = True
+        own *= free
+        free &= features != features[own.argmax()]
 
 
 @dataclass(frozen=True)
@@ -148,48 +215,47 @@ class _Growth:
 
     def _finished(self, passes: int) -> int:
         """The number of complete trees after that many passes."""
-        return min(max(passes - self.problem.settings.depth, 0), self.problem.settings.rounds)
+        settings = self.problem.settings
+        return min(settings.wave(settings.depth, passes).start, settings.rounds)
 
     def since(self, stored: int, passes: int) -> "_Growth":
         """Only the trees that a task needs beyond the margins that were stored after an earlier pass."""
-        trees = slice(self._finished(stored), passes + 1)
+        trees = slice(self._finished(stored), self.problem.settings.wave(0, passes).stop)
         return replace(self, splits=self.splits[trees], values=self.values[trees], covers=None, first=trees.start)
 
-    def advance(self, block: Block, router: _Router, stored: np.ndarray | None, passes: int) -> tuple[np.ndarray, dict]:
-        """The rows' margins under all complete trees, and by round their leaves in the others."""
+    def margins(self, block: Block, router: _Router, stored: np.ndarray | None, passes: int) -> np.ndarray:
+        """The rows' margins under all complete trees."""
         margins = np.full(len(block.labels), self._prior_log_odds) if stored is None else stored.copy()
-        finished, unfinished = self._finished(passes), {}
-        for number, leaves in enumerate(router.leaves(self.splits, self.problem.settings.depth), self.first):
-            if number < finished:
-                margins += self.values[number - self.first].take(leaves)
-            else:
-                unfinished[number] = leaves
-        return margins, unfinished
+        complete = self.splits[: self._finished(passes) - self.first]
+        for values, leaves in zip(self.values, router.leaves(complete, self.problem.settings.depth)):
+            margins += values.take(leaves)
+        return margins
 
-    def sums(self, block: Block, layout: Layout, margins: np.ndarray, unfinished: dict, passes: int) -> Iterator:
+    def _drawn(self, block: Block, wave: range, trees: list[np.ndarray], width: int) -> list[np.ndarray]:
+        """The rows' nodes in each tree, but ``width`` where the tree does not see the row."""
+        settings = self.problem.settings
+        if settings.row_share == 1:
+            return trees
+        unseen = (block.draws(settings.seed, number) >= int(settings.row_share * 2**64) for number in wave)
+        return [np.maximum(nodes, out * nodes.dtype.type(width)) for nodes, out in zip(trees, unseen)]
+
+    def sums(self, block: Block, layout: Layout, router: _Router, margins: np.ndarray, passes: int) -> Iterator:
         """For each level that is due, the gradients, curvatures and rows per node and cell, or per leaf."""
-        settings, count_bits = self.problem.settings, len(margins).bit_length()
+        settings = self.problem.settings
         chances, scale = (1 + np.tanh(margins / 2)) / 2, (self._weights / self._unit).take(block.labels)
-        # One complex number holds all three amounts of a row, so that a single addition sums them.
-        amounts = np.round((chances - block.labels) * scale).astype(complex)
-        amounts.imag = np.floor(chances * (1 - chances) * scale) * 2**count_bits + 1
-
-        def separated(sums: np.ndarray) -> np.ndarray:
-            counted = sums.imag.astype(np.int64)
-            return np.stack([sums.real.astype(np.int64), counted >> count_bits, counted & (2**count_bits - 1)])
-
-        nodes = {}
-        for number, leaves in unfinished.items():
-            level = passes - number
-            nodes[level] = leaves >> (settings.depth - level)
-            if settings.row_share < 1:
-                nodes[level][block.draws(settings.seed, number) >= int(settings.row_share * 2**64)] = 2**level
-        if settings.depth in nodes:
-            per_leaf = np.zeros(2**settings.depth + 1, complex)
-            np.add.at(per_leaf, nodes.pop(settings.depth), amounts)
-            yield settings.depth, separated(per_leaf[:-1])
-        if nodes:
-            yield from ((level, separated(sums)) for level, sums in _node_histograms(block, layout, amounts, nodes))
+        gradients, curvatures = np.round((chances - block.labels) * scale), np.floor(chances * (1 - chances) * scale)
+        amounts = _Amounts(block, layout, gradients, curvatures)
+        for level in range(settings.depth + 1):
+            if not (wave := settings.wave(level, passes)):
+                continue
+            reached = list(router.leaves(self.splits[wave.start - self.first : wave.stop - self.first], level))
+            drawn = self._drawn(block, wave, reached, 2**level)
+            if level < settings.depth:
+                yield level, amounts.by_cell(drawn, 2**level)
+            else:
+                pairs = combinations(range(len(wave)), 2)
+                shared = [amounts.shared_curvature(drawn[later], reached[early], 2**level) for early, later in pairs]
+                yield level, np.concatenate([amounts.by_leaf(drawn, 2**level).ravel(), *shared])
 
     def _slopes(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Gradients and penalised curvatures, in units. Rounding down took half a unit from each row's curvature."""
@@ -199,31 +265,53 @@ class _Growth:
         gradient, curvature = self._slopes(sums)
         return gradient * gradient / curvature
 
+    def _leaves(self, trees: int, sums: np.ndarray) -> np.ndarray:
+        """The values and rows of a wave's leaves. Each tree's step changes the gradients of the trees after it."""
+        settings, width = self.problem.settings, 2**self.problem.settings.depth
+        own, shared = np.split(sums, [3 * trees * width])
+        own, shared = own.reshape(3, trees, width), iter(shared.reshape(-1, width, width))
+        (gradients, curvatures), values = self._slopes(own), np.empty((trees, width))
+        for tree in range(trees):
+            values[tree] = -settings.learning_rate * gradients[tree] / curvatures[tree]
+            for later in gradients[tree + 1 :]:
+                later += (next(shared) * values[tree]).sum(axis=1)
+        return np.stack([values, own[2]])
+
+    def _gains(self, layout: Layout, sums: np.ndarray) -> np.ndarray:
+        """What each split of each node gains, or 0 if it leaves a side too small."""
+        whole = sums[:, :, : layout.widths[0]].sum(axis=2, keepdims=True)
+        right = layout.right_sums(sums, whole)
+        left = whole - right
+        allowed = np.minimum(left[2], right[2]) >= self.problem.settings.min_leaf_rows
+        return (self._worth(left) + self._worth(right) - self._worth(whole)) * allowed
+
+    def _seen_cells(self, layout: Layout, number: int) -> np.ndarray:
+        settings = self.problem.settings
+        lots = np.random.default_rng([settings.seed, number]).permutation(layout.features[-1] + 1)
+        return lots[layout.features] < settings.column_share * len(lots)
+
     def decide(self, layout: Layout, level: int, sums: np.ndarray, passes: int) -> np.ndarray:
         """The level's splits, or the leaves' values and rows, from the sums over all rows."""
-        settings = self.problem.settings
+        settings, wave = self.problem.settings, self.problem.settings.wave(level, passes)
         if level == settings.depth:
-            gradient, curvature = self._slopes(sums)
-            return np.stack([-settings.learning_rate * gradient / curvature, sums[2]])
-        whole = sums[:, :, : layout.widths[0]].sum(axis=2, keepdims=True)
-        large = np.flatnonzero(whole[2] >= 2 * settings.min_leaf_rows)
-        whole = whole.take(large, axis=1)
-        right = layout.right_sums(sums.take(large, axis=1), whole)
-        left = whole - right
-        allowed = np.minimum(left[2], right[2]) >= settings.min_leaf_rows
+            return self._leaves(len(wave), sums)
+        gains = np.zeros(sums.shape[1:])
+        large = np.flatnonzero(sums[2, :, : layout.widths[0]].sum(axis=1) >= 2 * settings.min_leaf_rows)
+        for nodes in np.split(large, range(_NODES_AT_ONCE, len(large), _NODES_AT_ONCE)):
+            gains[nodes] = self._gains(layout, sums.take(nodes, axis=1))
+        gains = gains.reshape(len(wave), 2**level, -1)
         if settings.column_share < 1:
-            lots = np.random.default_rng([settings.seed, passes - level]).permutation(layout.features[-1] + 1)
-            allowed &= lots[layout.features] < settings.column_share * len(lots)
-        gains = (self._worth(left) + self._worth(right) - self._worth(whole)) * allowed
-        splits = np.full(2**level, _NO_SPLIT, np.int32)
-        splits[large] = np.where(gains.max(axis=1) > 0, gains.argmax(axis=1), _NO_SPLIT)
-        return splits
+            gains *= np.array([self._seen_cells(layout, number) for number in wave])[:, None]
+        if level == 0:
+            _on_different_features(gains[:, 0], layout.features)
+        return np.where(gains.max(axis=2) > 0, gains.argmax(axis=2), _NO_SPLIT).astype(np.int32)
 
     def record(self, level: int, decided: np.ndarray, passes: int) -> None:
+        wave = self.problem.settings.wave(level, passes)
         if level == self.problem.settings.depth:
-            self.values[passes - level], self.covers[passes - level] = decided
+            self.values[wave], self.covers[wave] = decided
         else:
-            self.splits[passes - level, 2**level : 2 ** (level + 1)] = decided
+            self.splits[wave, 2**level : 2 ** (level + 1)] = decided
 
     def ensemble(self, layout: Layout) -> TreeEnsemble:
         """The finished trees. A node that found no split gives way to its left child; the first tree has the prior."""
@@ -245,21 +333,23 @@ class _Growth:
 
 
 def _advanced(batches: Batches, layouts: Broadcast, fits: Broadcast, passes: int) -> Iterator[tuple]:
-    """Each block's trial, part and rows, with every fit on it and what its ``advance`` gives."""
+    """Each block's trial, part, rows and router, with the margins of every fit on it."""
     for (trial, part), rows in groupby(unpacked(batches), lambda row: row[:2]):
         block, stored, *_ = [*[value for *_, value in rows], {}]
         router = _Router(block, layouts.value[trial])
         own = {fit: growth for fit, growth in enumerate(fits.value) if growth.problem.trial == trial}
-        yield trial, part, block, {fit: own[fit].advance(block, router, stored.get(fit), passes) for fit in own}
+        yield trial, part, block, router, {fit: own[fit].margins(block, router, stored.get(fit), passes) for fit in own}
 
 
 def _sums(batches: Batches, layouts: Broadcast, fits: Broadcast, passes: int) -> Iterator[tuple]:
-    return added(
-        (fit, level, sums)
-        for trial, _, block, states in _advanced(batches, layouts, fits, passes)
-        for fit, state in states.items()
-        for level, sums in fits.value[fit].sums(block, layouts.value[trial], *state, passes)
-    )
+    """A task's blocks come trial by trial, so it holds the sums of one trial at a time."""
+    for trial, blocks in groupby(_advanced(batches, layouts, fits, passes), itemgetter(0)):
+        yield from added(
+            (fit, level, sums)
+            for *_, block, router, margins in blocks
+            for fit in margins
+            for level, sums in fits.value[fit].sums(block, layouts.value[trial], router, margins[fit], passes)
+        )
 
 
 def _decide(fit: int, level: int, sums: np.ndarray, layouts: Broadcast, fits: Broadcast, passes: int) -> np.ndarray:
@@ -268,8 +358,7 @@ def _decide(fit: int, level: int, sums: np.ndarray, layouts: Broadcast, fits: Br
 
 
 def _margins(batches: Batches, layouts: Broadcast, fits: Broadcast, passes: int) -> Iterator[tuple]:
-    for trial, part, _, states in _advanced(batches, layouts, fits, passes):
-        yield trial, part, passes, {fit: margins for fit, (margins, _) in states.items()}
+    return ((trial, part, passes, margins) for trial, part, *_, margins in _advanced(batches, layouts, fits, passes))
 
 
 class _WorkingSet:
@@ -299,15 +388,15 @@ def boost(matrix: BinnedMatrix, problems: Sequence[Problem]) -> list[TreeEnsembl
     """Fit all problems together. Each needs at least one row."""
     spark, fits = matrix.blocks.sparkSession, list(map(_Growth.start, problems))
     trials = sorted({problem.trial for problem in problems})
-    cells = sum(2**problem.settings.depth * matrix.layouts[problem.trial].starts[-1] for problem in problems)
-    levels = sum(problem.settings.depth + 1 for problem in problems)
-    traffic = Traffic(levels, 3 * 8 * cells, matrix.tasks_per_trial(trials))
+    shapes = [(problem.settings, matrix.layouts[problem.trial].starts[-1]) for problem in problems]
+    sums = sum(3 * own.rounds_per_pass * 2**own.depth * cells + own.leaf_pairs for own, cells in shapes)
+    traffic = Traffic(sum(own.depth + 1 for own, _ in shapes), 8 * sums, matrix.tasks_per_trial(trials))
     with (
         Scratch(spark) as scratch,
         _WorkingSet(matrix, trials, scratch) as held,
         broadcast(spark, matrix.layouts) as layouts,
     ):
-        for passes in range(max(problem.settings.rounds + problem.settings.depth for problem in problems)):
+        for passes in range(max(problem.settings.passes for problem in problems)):
             with broadcast(spark, [fit.since(held.passes, passes) for fit in fits]) as newer:
                 state = {"layouts": layouts, "fits": newer, "passes": passes}
                 decisions = run_pass(held.rows, partial(_sums, **state), partial(_decide, **state), traffic)

@@ -10,6 +10,9 @@ from donorkeep.settings import SEED
 
 TreeLearner = Forest | Boosting
 
+# At a learning rate of 0.05, the trees of a pass together take less than half a Newton step.
+ROUNDS_PER_PASS = 10
+
 
 @dataclass(frozen=True)
 class ModelSpec:
@@ -34,7 +37,7 @@ class ModelSpec:
 
     def tree_learner(self) -> TreeLearner:
         if self.learner is Boosting:
-            return Boosting(**self.settings, rounds=self.trees, seed=self.seed)
+            return Boosting(**{"rounds_per_pass": ROUNDS_PER_PASS} | self.settings, rounds=self.trees, seed=self.seed)
         return Forest(**self.settings, trees=self.trees, balanced=self.balanced, seed=self.seed)
 
 
