@@ -2,26 +2,23 @@
 
 import math
 import pickle
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from donorkeep.frames import listed, summarise
+from donorkeep.frames import listed
+from donorkeep.models.distributions import Distribution
 from donorkeep.models.encoding import Encoding
 from donorkeep.models.examples import Examples, by_trial
-from donorkeep.models.passes import Batches
-from donorkeep.operators.blocks import running_totals, shuffle_partitions
+from donorkeep.operators.blocks import shuffle_partitions
 from donorkeep.shipping import ship_package
-from donorkeep.sources.storage import Scratch, materialize
+from donorkeep.sources.storage import materialize
 
-BINS = 32
 BLOCK_ROWS_SETTING = "spark.donorkeep.fitPartitionRows"
 
 # The learners keep several sums over a block's rows in one number, which has room for twice as many.
@@ -40,6 +37,11 @@ class Layout:
     edges: Sequence[np.ndarray]
     categories: Sequence[int]
 
+    @classmethod
+    def of(cls, encoding: Encoding, distributions: dict[str, Distribution]) -> "Layout":
+        edges = [(distributions[own.feature].edges - own.mean) / own.scale for own in encoding.numeric]
+        return cls(edges, [len(levels.categories) for levels in encoding.text])
+
     @cached_property
     def widths(self) -> np.ndarray:
         return np.array([*[len(edges) + 1 for edges in self.edges], *self.categories])
@@ -107,11 +109,7 @@ class BinnedMatrix:
         """Rows are dealt into parts by their lots. The learners' sums are exact, so the parts change no model."""
         spark, encodings = examples.rows.sparkSession, examples.encodings
         ship_package(spark)
-        edges = _edges(examples)
-        layouts = [
-            Layout(edges[trial], [len(levels.categories) for levels in encoding.text])
-            for trial, encoding in enumerate(encodings)
-        ]
+        layouts = list(map(Layout.of, encodings, examples.distributions))
         parts = part_count(examples.rows, max(sizes.total() for sizes in examples.class_sizes))
         schema = pa.schema({"trial": pa.int32(), "part": pa.int32(), "content": pa.binary()})
 
@@ -149,40 +147,3 @@ def part_count(rows: DataFrame, size: int) -> int:
     """Into how many blocks that many rows are cut."""
     block_rows = min(int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, "25000")), _LARGEST_BLOCK_ROWS)
     return max(math.ceil(size / block_rows), 1)
-
-
-def value_counts(examples: Examples) -> DataFrame:
-    """How often (``n``) each encoded ``value`` occurs in each ``trial`` and numeric ``feature``."""
-    encodings = examples.encodings
-
-    def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for trial, rows in by_trial(batches, (trial for trial, encoding in enumerate(encodings) if encoding.numeric)):
-            values, counts = zip(*map(np.unique_counts, encodings[trial].scaled(rows)))
-            features = np.repeat(np.arange(len(values)), list(map(len, values)))
-            columns = [np.full(len(features), trial), features, np.concatenate(values), np.concatenate(counts)]
-            yield pa.record_batch(columns, ["trial", "feature", "value", "n"])
-
-    counted = examples.rows.mapInArrow(count, "trial long, feature long, value double, n long")
-    return summarise(counted, ["trial", "feature", "value"], "sum(n) as n")
-
-
-def bin_ranges(counts: DataFrame) -> DataFrame:
-    """The ``low`` and ``high`` value of every bin, from stored ``value_counts``.
-
-    Few values get a bin each; otherwise bins end at the quantiles. The values are ranked in range blocks.
-    """
-    placed = running_totals(counts, ["trial", "feature"], ["value"], {"reached": "n", "place": "1"})
-    quantiles_before = f"({BINS} * (reached - n) - 1) div (reached_total - 1)"
-    keys = ["trial", "feature", f"if(place_total <= {BINS}, place, {quantiles_before}) as bin"]
-    return summarise(placed, keys, "min(value) as low", "max(value) as high")
-
-
-def _edges(examples: Examples) -> dict[int, list[np.ndarray]]:
-    """By trial and feature, the points halfway between neighbouring bins."""
-    bins, edges = defaultdict(list), defaultdict(list)
-    with Scratch(examples.rows.sparkSession) as scratch:
-        for row in sorted(bin_ranges(scratch.store(value_counts(examples), "values")).collect()):
-            bins[row.trial, row.feature].append(row)
-    for (trial, _), own in bins.items():
-        edges[trial].append(np.array([(lower.high + upper.low) / 2 for lower, upper in pairwise(own)], float))
-    return edges

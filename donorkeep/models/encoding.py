@@ -8,6 +8,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from donorkeep.frames import listed, literal_frame, summarise, unpivoted
 from donorkeep.functions.literals import double_literal, nested_literal, text_list
+from donorkeep.models.distributions import Distribution, describe
 from donorkeep.operators.blocks import ranked, running_totals
 from donorkeep.operators.observations import FeatureSet
 from donorkeep.operators.quantiles import approximate_quantiles, sketched_quantiles
@@ -132,6 +134,11 @@ class Scaling:
     mean: float
     scale: float
 
+    @classmethod
+    def of(cls, feature: str, values: Distribution) -> "Scaling":
+        share = values.count / (values.count + values.nulls)
+        return cls(feature, *_after_filling(values.median, share, values.mean, values.variance))
+
     def value(self) -> str:
         fill, mean, scale = map(double_literal, (self.fill, self.mean, self.scale))
         return f"(coalesce({self.feature}, {fill}) - {mean}) / {scale}"
@@ -234,29 +241,26 @@ def fit_encoding(rows: DataFrame, features: FeatureSet) -> Encoding:
 
 def fit_encodings(rows: DataFrame, features: FeatureSet, subsets: Sequence[str]) -> list[Encoding]:
     """One encoding per subset of the rows. Subsets are SQL conditions and may overlap."""
-    members = rows.selectExpr("*", f"posexplode(array({listed(subsets)})) as (subset, member)").where("member")
+    return encodings_and_distributions(rows, features, subsets)[0]
 
-    def fit_numbers() -> dict:
-        return {
-            (row.subset, row.feature): Scaling(row.feature, row.fill_value, row.mean_value, row.scale_value)
-            for row in numeric_statistics(members, features.numeric, ["subset"]).collect()
-        }
-
-    def fit_text() -> dict:
-        most = MAX_INDICATORS * len(subsets)
-        levels = category_counts(members, features.text, ["subset"]).take(most + 1)
-        if len(levels) > most:
-            raise ValueError(f"The text features have over {MAX_INDICATORS} categories, too many for indicators")
-        counts = defaultdict(dict)
-        for subset, feature, category, count in levels:
-            counts[subset, feature][category] = count
-        return {key: Indicators.from_counts(key[1], categories) for key, categories in counts.items()}
-
-    scalings, indicators = run_together(rows.sparkSession, [fit_numbers, fit_text])
-    return [
-        Encoding(
-            [scalings[number, name] for name in features.numeric if (number, name) in scalings],
-            [indicators[number, name] for name in features.text if (number, name) in indicators],
-        )
-        for number in range(len(subsets))
-    ]
+
+def encodings_and_distributions(
+    rows: DataFrame, features: FeatureSet, subsets: Sequence[str]
+) -> tuple[list[Encoding], list[dict[str, Distribution]]]:
+    """``fit_encodings``, and the distributions behind their figures, which also hold the bins for tree models."""
+    fits = [partial(describe, rows, features.numeric, subsets), partial(_indicators, rows, features.text, subsets)]
+    distributions, indicators = run_together(rows.sparkSession, fits)
+    scalings = [[Scaling.of(*feature) for feature in own.items()] for own in distributions]
+    return list(map(Encoding, scalings, indicators)), distributions
+
+
+def _indicators(rows: DataFrame, features: Sequence[str], subsets: Sequence[str]) -> list[list[Indicators]]:
+    members = rows.selectExpr("*", f"posexplode(array({listed(subsets)})) as (subset, member)").where("member")
+    most = MAX_INDICATORS * len(subsets)
+    levels = category_counts(members, features, ["subset"]).take(most + 1)
+    if len(levels) > most:
+        raise ValueError(f"The text features have over {MAX_INDICATORS} categories, too many for indicators")
+    counts = [defaultdict(dict) for _ in subsets]
+    for subset, feature, category, count in levels:
+        counts[subset][feature][category] = count
+    return [[Indicators.from_counts(name, own[name]) for name in features if name in own] for own in counts]

@@ -7,13 +7,14 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from donorkeep.models.distributions import Distribution
 from donorkeep.models.encoding import Encoding
 from donorkeep.models.scoring import as_batch
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Stored ``rows`` with each trial's encoding and rows per label. Trials are numbered from 0.
+    """Stored ``rows`` with each trial's encoding, numeric distributions and rows per label. Trials are numbered from 0.
 
     A row holds its unencoded features, its ``label``, a 64-bit hash of its id called ``lot``, from which all its
     random draws follow, and ``learns``, a flag for each trial. Tasks encode a row for each trial as they need it.
@@ -21,6 +22,7 @@ class Examples:
 
     rows: DataFrame
     encodings: Sequence[Encoding]
+    distributions: Sequence[dict[str, Distribution]]
     class_sizes: Sequence[Counter]
 
 

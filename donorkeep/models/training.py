@@ -21,7 +21,7 @@ from donorkeep.models.arrays import LinearModel
 from donorkeep.models.binning import BinnedMatrix, part_count
 from donorkeep.models.boosting import Boosting, Problem, boost
 from donorkeep.models.classifiers import LOGISTIC_REGRESSION, ModelSpec
-from donorkeep.models.encoding import fit_encodings
+from donorkeep.models.encoding import encodings_and_distributions
 from donorkeep.models.examples import Examples
 from donorkeep.models.fit_store import CASES, FitStore
 from donorkeep.models.fitted import FittedModel, LogisticModel, TreeModel
@@ -109,12 +109,13 @@ class Trainer:
         self._rows = materialize(split.selectExpr("xxhash64(donation_id) as lot", *_STRATA, *features.names), "split")
         train, subsets = self._rows.where(f"split_name = '{TRAIN}'"), [trial.learns_from() for trial in trials]
         strata = summarise(self._rows, _STRATA, "count(*) as n", f"bit_xor(xxhash64(lot, {listed(features.names)}))")
-        self._strata, encodings = run_together(
-            self.spark, [strata.collect, partial(fit_encodings, train, features, subsets)]
+        self._strata, (encodings, distributions) = run_together(
+            self.spark, [strata.collect, partial(encodings_and_distributions, train, features, subsets)]
         )
         self.examples = Examples(
             train.selectExpr("label", "lot", f"array({listed(subsets)}) as learns", *features.names),
             [encoding.steadied() for encoding in encodings],
+            distributions,
             list(map(self.class_sizes, trials)),
         )
         version = _digest((features, sorted(map(repr, self._strata))))

@@ -19,9 +19,9 @@ from donorkeep.settings import SEED
 from donorkeep.sources import storage
 
 MIN_BLOCK_ROWS_SETTING = "spark.donorkeep.minBlockRows"
+LARGE_BLOCK_ROWS = 4_000_000
 
 _BLOCKS_PER_PARTITION = 4
-_LARGE_BLOCK_ROWS = 4_000_000
 _MAX_BLOCKS = 65_536
 _SAMPLED_ROWS_PER_BLOCK = 16
 _STORED_BYTES_PER_KEY = 8
@@ -49,13 +49,15 @@ class RangeBlocks:
     cuts: list[dict]
 
     @classmethod
-    def fit(cls, frame: DataFrame, columns: Sequence[str], min_rows: int | None = None) -> "RangeBlocks":
+    def fit(
+        cls, frame: DataFrame, columns: Sequence[str], min_rows: int | None = None, large_rows: int = LARGE_BLOCK_ROWS
+    ) -> "RangeBlocks":
         """Reads ``frame`` twice, so that should be a scan. One whose files could fill no two blocks is not read."""
         spark, keys = frame.sparkSession, frame.selectExpr(*columns)
         key_type = keys.schema.simpleString()
         min_rows = min_rows or int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, "25000"))
         rows = keys.count() if storage.estimated_bytes(keys) > 2 * min_rows * _STORED_BYTES_PER_KEY else 0
-        wanted = max(_BLOCKS_PER_PARTITION * shuffle_partitions(spark), rows // _LARGE_BLOCK_ROWS)
+        wanted = max(_BLOCKS_PER_PARTITION * shuffle_partitions(spark), rows // large_rows)
         blocks = min(wanted, _MAX_BLOCKS, rows // min_rows)
         if blocks < 2:
             return cls(columns, key_type, [])

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from donorkeep.models.arrays import TreeEnsemble
 from donorkeep.models.binning import BLOCK_ROWS_SETTING, BinnedMatrix
+from donorkeep.models.distributions import describe
 from donorkeep.models.encoding import Encoding, Indicators, Scaling
 from donorkeep.models.examples import Examples
 from donorkeep.sources.storage import materialize
@@ -31,7 +32,9 @@ def as_examples(rows: DataFrame) -> Examples:
     numeric = [Scaling(name, 0.0, 0.0, 1.0) for name in rows.columns if name.startswith("x")]
     text = [Indicators("kind", KINDS[0], KINDS)] if "kind" in rows.columns else []
     stored = materialize(rows.selectExpr("*", "array(true) as learns"), "examples")
-    return Examples(stored, [Encoding(numeric, text)], [Counter(dict(stored.groupBy("label").count().collect()))])
+    distributions = describe(stored, [own.feature for own in numeric], ["true"])
+    class_sizes = Counter(dict(stored.groupBy("label").count().collect()))
+    return Examples(stored, [Encoding(numeric, text)], distributions, [class_sizes])
 
 
 def binned(spark: SparkSession, examples: Examples, block_rows: int) -> BinnedMatrix:

@@ -3,16 +3,17 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from donorkeep.models import binning, boosting, passes
+from donorkeep.models import boosting, passes
 from donorkeep.models.arrays import TreeEnsemble
-from donorkeep.models.binning import BinnedMatrix
+from donorkeep.models.binning import BinnedMatrix, Block
 from donorkeep.models.boosting import Boosting, Problem, boost
 from donorkeep.sources import storage
 from tests.learning import as_examples, assert_same_trees, binned, planted
-from tests.support import losing_shuffle_output, physical_plan
+from tests.support import losing_shuffle_output
 
 PLAIN = Boosting(rounds=14, depth=3, learning_rate=0.3, min_leaf_rows=20)
 SAMPLED = Boosting(rounds=4, depth=2, row_share=0.5, column_share=0.125)
+WAVES = Boosting(rounds=45, depth=3, row_share=0.9, rounds_per_pass=10)
 WEIGHTS = np.array([1.0, 2.0])
 
 
@@ -127,6 +128,48 @@ def test_rare_indicators_and_quantiles_get_their_edges_from_all_rows(spark):
     *_, spread, constant = matrix.layouts[0].edges
     assert list(spread) == list(np.quantile(np.arange(size), np.arange(1, 32) / 32, method="lower") + 0.5)
     assert len(constant) == 0
-    plan = physical_plan(binning.bin_ranges(storage.materialize(binning.value_counts(rows), "values")))
-    by_value = [window for window in plan.split("windowspecdefinition(")[1:] if "value#" in window.partition(")")[0]]
-    assert by_value and all(window.startswith("_cell#") for window in by_value)
+
+
+@pytest.fixture(scope="module")
+def pair(problems):
+    return [replace(problems[0], settings=own) for own in (WAVES, replace(WAVES, rounds=20, rounds_per_pass=1))]
+
+
+@pytest.fixture(scope="module")
+def grown(matrix, pair):
+    return boost(matrix, pair)
+
+
+class TestSeveralRoundsPerPass:
+    def test_trees_take_their_newton_steps_one_after_the_other(self, examples, grown):
+        batch, labels = examples
+        weights, lots = WEIGHTS[labels], Block(None, planted()["lot"].to_numpy().view(np.uint64), None)
+        margins = np.full(len(labels), np.log((weights @ labels + 0.5) / (weights @ (1 - labels) + 0.5)))
+        assert len(grown[0].trees) == 45
+        for number, tree in enumerate(grown[0].trees):
+            if number % 10 == 0:
+                chances = 1 / (1 + np.exp(-margins))
+                gradients, curvatures = weights * (chances - labels), weights * chances * (1 - chances)
+            leaves = np.unique_inverse(tree.predict(batch)).inverse_indices
+            seen = lots.draws(WAVES.seed, number) < int(0.9 * 2**64)
+            steps = -0.05 * (np.bincount(leaves, seen * gradients) / (np.bincount(leaves, seen * curvatures) + 1))
+            margins, gradients = margins + steps[leaves], gradients + curvatures * steps[leaves]
+            so_far = TreeEnsemble(grown[0].trees[: number + 1], True)
+            np.testing.assert_allclose(so_far.output(batch), margins, atol=1e-4)
+
+    def test_the_loss_falls_about_as_fast_as_round_by_round(self, examples, grown):
+        batch, labels = examples
+        margins = [TreeEnsemble(ensemble.trees[:20], True).output(batch) for ensemble in grown]
+        in_waves, one_by_one = (WEIGHTS[labels] @ (np.logaddexp(0, own) - labels * own) for own in margins)
+        assert in_waves < 1.1 * one_by_one
+
+    def test_the_roots_of_a_wave_split_different_features(self, grown):
+        assert len({tree.feature[0] for tree in grown[0].trees[:4]}) == 4
+
+    def test_neither_blocks_nor_stored_margins_change_a_tree(self, spark, stored, pair, grown, monkeypatch):
+        monkeypatch.setattr(boosting, "_PASSES_PER_STORE", 5)
+        assert_same_trees(boost(binned(spark, stored, block_rows=2000), pair[:1])[0], grown[0])
+
+    def test_a_wave_with_too_many_pairs_of_leaves_is_refused(self):
+        with pytest.raises(ValueError, match="depth 12"):
+            replace(WAVES, depth=12)
