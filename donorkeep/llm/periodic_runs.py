@@ -3,6 +3,9 @@
 By the runs theorem (Bannai et al. 2017), every run has a period's worth of words that is the longest Lyndon word at
 its place under one of two opposite word orders. That gives two candidates per word. Each is extended forwards with
 the document's suffix tree and backwards with that of its reversal, in constant time.
+
+Trees take a few hundred bytes per word. So a very long text is first cut where no run can cross, at phrases that it
+holds only once, and its stretches get trees of their own, a bounded number of words at a time.
 """
 
 from dataclasses import dataclass
@@ -12,11 +15,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from donorkeep.llm.arrays import list_array, offsets_of, ranges
+from donorkeep.llm.arrays import list_array, mix, offsets_of, portions, ranges
 from donorkeep.llm.dataflow import replace_column
 from donorkeep.llm.suffix_tree import TERMINATOR, RangeMinima, SuffixTrees
 
 _RESULT = "runs array<struct<start: long, length: long, period: long>>, text string"
+_WORDS_AT_ONCE = 2**17
 
 
 @dataclass(frozen=True)
@@ -33,6 +37,11 @@ class RunSettings:
     def shortest(self, periods: np.ndarray) -> np.ndarray:
         return np.maximum(self.min_words, self.min_repeats * periods)
 
+    @property
+    def recurring_words(self) -> int:
+        """Any phrase of this many words in a run comes again a period earlier or later."""
+        return 1 + self.min_words * (self.min_repeats - 2) // self.min_repeats
+
 
 def _lyndon_roots(text: np.ndarray, ends: np.ndarray, settings: RunSettings) -> np.ndarray:
     """The places, periods and forward extensions of the candidates that could be the first root of a run."""
@@ -59,8 +68,8 @@ def _backward_extensions(text: np.ndarray, ends: np.ndarray, places: np.ndarray,
     return reversal.common_extension(before, before - periods)
 
 
-def runs_of(words: np.ndarray, sizes: np.ndarray, settings: RunSettings) -> np.ndarray:
-    """Document, start, length and period of all runs, in that order, given non-negative word numbers end to end."""
+def _search(words: np.ndarray, sizes: np.ndarray, settings: RunSettings) -> np.ndarray:
+    """``runs_of`` in no order, from the trees of all the texts at once."""
     text = np.insert(words + 1, np.cumsum(sizes), TERMINATOR)
     ends = np.flatnonzero(text == TERMINATOR)
     places, periods, ahead = _lyndon_roots(text, ends, settings)
@@ -69,7 +78,40 @@ def runs_of(words: np.ndarray, sizes: np.ndarray, settings: RunSettings) -> np.n
     behind = _backward_extensions(text, ends, places, periods)
     documents, lengths = np.searchsorted(ends, places), behind + periods + ahead
     runs = np.array([documents, places - behind - (ends - sizes)[documents], lengths, periods])
-    runs = runs[:, (behind < periods) & (lengths >= settings.shortest(periods))]
+    return runs[:, (behind < periods) & (lengths >= settings.shortest(periods))]
+
+
+def _recurring_stretches(words: np.ndarray, settings: RunSettings) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and sizes of a text's longest stretches in which every phrase recurs. Each run lies within one.
+
+    Phrases are compared by their hashes, and a collision only makes a stretch longer.
+    """
+    overlap = settings.recurring_words - 1
+    phrases = np.zeros(max(len(words) - overlap, 0), np.uint64)
+    for shift in range(overlap + 1):
+        phrases = mix(phrases + words[shift : shift + len(phrases)].astype(np.uint64))
+    order, recurs = np.argsort(phrases), np.zeros(len(phrases), bool)
+    phrases.sort()
+    is_same = phrases[1:] == phrases[:-1]
+    recurs[order[1:][is_same]] = recurs[order[:-1][is_same]] = True
+    starts, stops = np.flatnonzero(np.diff(recurs, prepend=False, append=False)).reshape(-1, 2).T
+    sizes = stops - starts + overlap
+    return starts[sizes >= settings.min_words], sizes[sizes >= settings.min_words]
+
+
+def runs_of(words: np.ndarray, sizes: np.ndarray, settings: RunSettings) -> np.ndarray:
+    """Document, start, length and period of all runs, in that order, given non-negative word numbers end to end."""
+    offsets, ordinary = offsets_of(sizes), np.flatnonzero(sizes <= _WORDS_AT_ONCE)
+    stretches = [(ordinary, np.zeros_like(ordinary), sizes[ordinary])]
+    for document in np.flatnonzero(sizes > _WORDS_AT_ONCE):
+        starts, lengths = _recurring_stretches(words[offsets[document] : offsets[document + 1]], settings)
+        stretches.append((np.full_like(starts, document), starts, lengths))
+    (documents, starts, lengths), found = np.hstack(stretches), [np.zeros((4, 0), np.int64)]
+    for some in portions(lengths + 1, _WORDS_AT_ONCE):
+        chosen = words.take(ranges(offsets[documents[some]] + starts[some], lengths[some]))
+        owners, places, *shapes = _search(chosen, lengths[some], settings)
+        found.append([documents[some][owners], starts[some][owners] + places, *shapes])
+    runs = np.hstack(found)
     return runs[:, np.lexsort(runs[[3, 1, 0]])]
 
 
@@ -98,7 +140,7 @@ def collapse(documents: DataFrame, settings: RunSettings = RunSettings()) -> Dat
     A word is dropped if any run holds it after its first period.
 
     Null and blank texts become empty and have no runs. Every row stays, repeated or not, as do all other columns but
-    one called ``runs``; an empty table stays empty. Nothing is shuffled. A very long text is searched whole, since a
-    period can be of any length, and takes a few hundred bytes per word in its task.
+    one called ``runs``; an empty table stays empty. Nothing is shuffled. A very long text gives the same runs
+    from its stretches as it would whole. A stretch is never cut, since a period can be of any length.
     """
     return replace_column(documents, "text", lambda texts: _collapse(texts, settings), _RESULT)

@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations, product
 
@@ -62,6 +63,30 @@ def test_all_short_texts_and_a_fibonacci_word_equal_brute_force(settings):
     assert found.T.tolist() == [[n, *run] for n, text in enumerate(texts) for run in plain_runs(text, settings)]
 
 
+@pytest.mark.parametrize("settings", [RunSettings(), RunSettings(2, 2), RunSettings(5, 3), RunSettings(9, 4)])
+def test_cutting_long_texts_into_stretches_changes_no_run(monkeypatch, settings):
+    chance = random.Random(3)
+    texts = [" ".join(_looping(chance) for _ in range(chance.randint(0, 3))).split() for _ in range(60)]
+    texts += [chance.choices("ab", k=size) for size in range(60)]
+    monkeypatch.setattr(periodic_runs, "_WORDS_AT_ONCE", 7)
+    numbers = np.unique_inverse([word for text in texts for word in text]).inverse_indices
+    found = periodic_runs.runs_of(numbers, np.array(list(map(len, texts))), settings)
+    assert found.T.tolist() == [[n, *run] for n, text in enumerate(texts) for run in plain_runs(text, settings)]
+
+
+def test_millions_of_words_take_little_memory_and_long_periods_are_found():
+    words = np.random.default_rng(0).zipf(1.2, 3_000_000).clip(max=50_000) + 1
+    words[999:151_001] = [0, *np.tile(words[-50_000:], 3), 1]
+    tracemalloc.start()
+    try:
+        found = periodic_runs.runs_of(words, np.array([len(words)]), RunSettings())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found.T.tolist() == [[0, 1000, 150_000, 50_000]]
+    assert peak < 48 * len(words)
+
+
 def test_runs_and_collapsed_texts_equal_brute_force(spark):
     chance = random.Random(2)
     edge_cases = ["a " * 23, "a " * 24, "a A " * 12, f"{prose(chance, 700)} " * 3, "é b " * 30]
