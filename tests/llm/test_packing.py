@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -43,6 +44,26 @@ def test_any_histogram_is_placed_exactly(capacity, entries):
     _sequences({length % capacity + 1: count for length, count in entries}, capacity)
 
 
+def _fewest_sequences(lengths: list[int], capacity: int) -> int:
+    """The optimum, by trying every piece as the last one of every subset."""
+
+    @cache
+    def best(left: tuple[int, ...]) -> tuple[int, int]:
+        ends = ((*best(left[:n] + left[n + 1 :]), last) for n, last in enumerate(left))
+        packed = ((used, fill + last) if fill + last <= capacity else (used + 1, last) for used, fill, last in ends)
+        return min(packed, default=(0, capacity))
+
+    return best(tuple(sorted(lengths)))[0]
+
+
+def test_few_pieces_nearly_always_take_as_few_sequences_as_an_exhaustive_search_finds():
+    chance, excess = random.Random(3), Counter()
+    for _ in range(100):
+        lengths = [chance.randint(1, 22) for _ in range(chance.randint(1, 10))]
+        excess[_sequences(Counter(lengths), 30) - _fewest_sequences(lengths, 30)] += 1
+    assert excess.keys() <= {0, 1} and excess[0] >= 90
+
+
 def test_patterns_find_a_perfect_packing_that_best_fit_misses():
     assert _sequences({40: 3000, 30: 6000}, 100) == 3000
 

@@ -49,6 +49,13 @@ def _table(name: str) -> pd.DataFrame:
     return pd.read_parquet(f"{data_folder('sf0.01')}/{name}.parquet")
 
 
+def _stated(folder: str, statement: str):
+    with duckdb.connect() as database:
+        for name in SCHEMAS:
+            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        return database.sql(statement).to_arrow_table()
+
+
 def _fold(ids: pd.Series, folds: int) -> pd.Series:
     return ids.map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % folds)
 
@@ -74,10 +81,18 @@ def test_lost_shuffle_output_changes_no_result(spark, results):
     ids=["documents", "embeddings"],
 )
 def test_query_matches_its_statement(results, query, statement):
-    with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.read_parquet(f"{data_folder('sf0.01')}/{name}.parquet").create_view(name)
-        assert_same_rows(results[query], database.sql(statement).to_arrow_table())
+    assert_same_rows(results[query], _stated(data_folder("sf0.01"), statement))
+
+
+def test_planted_near_copies_of_vectors_are_linked_although_shuffle_output_is_lost(spark, tmp_path):
+    generator = np.random.default_rng(1)
+    vectors = generator.normal(size=(40, 32))[generator.integers(40, size=300)] + generator.normal(0, 0.14, (300, 32))
+    folder = write_folder(tmp_path, embeddings=[(n, vector.tolist(), n % 2) for n, vector in enumerate(vectors)])
+    with losing_shuffle_output(spark) as was_felt:
+        while not was_felt():
+            found = queries.embedding_duplicates(spark, folder).toArrow()
+    assert_same_rows(found, _stated(folder, plain_sql.EMBEDDING_DUPLICATES))
+    assert sum(found["n_links"].to_pylist()) > 300
 
 
 def test_the_language_model_beats_its_unigram_on_held_out_documents(results):

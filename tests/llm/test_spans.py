@@ -135,6 +135,24 @@ def test_ownership_separates_copied_examples_from_live_credentials(spark):
     assert judged == {("example", 50, 5): 300, ("live", 2, 1): 3, ("shared", 2, 2): 2, ("placeholder", 1, 1): 2}
 
 
+def test_ownership_equals_a_plain_count(spark):
+    chance = random.Random(4)
+    values = [chance.randbytes(20).hex() for _ in range(120)]
+    held = [chance.choices(values, [1 / rank for rank in range(1, 121)], k=chance.randrange(4)) for _ in range(200)]
+    places = [(chance.choice(["site", "tool", None]), chance.choice(["ann", "bob", "cy", "di", None])) for _ in held]
+    rows = [(number, " ".join(own), *place) for number, (own, place) in enumerate(zip(held, places))]
+
+    def judged(value: str) -> tuple:
+        repositories = {place for own, place in zip(held, places) if value in own}
+        owners = len({owner for _, owner in repositories})
+        verdict = "example" if owners >= secret_scan.EXAMPLE_OWNERS else "shared" if owners > 1 else "live"
+        return hashlib.sha256(value.encode()).hexdigest(), len(repositories), owners, verdict
+
+    scanned = secret_scan.scan(frame(spark, rows, "doc_id long, text string, repository string, owner string"))
+    found = {row.doc_id: [finding[3:] for finding in row.findings] for row in scanned.collect()}
+    assert found == {number: list(map(judged, own)) for number, own in enumerate(held)}
+
+
 def test_only_owner_specific_values_add_spans(spark, tmp_path):
     everywhere, private = "db://app:k2J9xW4qLp@host", "db://app:r7Tn3Vb8Ze@host"
     rows = [(number, everywhere, "en", f"owner{number}/repo") for number in range(3)] + [(3, private, "en", "ann/repo")]
