@@ -7,7 +7,7 @@ are never joined, whatever surrounds them: the text can be cut there, and both s
 import heapq
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import chain
 from pathlib import Path
 
@@ -24,12 +24,17 @@ from donorkeep.llm.tokenizing import WordMemo
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF = np.array([*range(256), *sorted(set(range(256)) - set(_PRINTABLE_BYTES))])
 _SPELLING = {int(byte): chr(letter) for letter, byte in enumerate(_BYTE_OF)}
+_LETTER_OF = np.array([ord(_SPELLING[byte]) for byte in range(256)], np.uint32)
 
 # The Unicode white space beyond ASCII.
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _WIDE_SPACE_ENDINGS = [int.from_bytes(chr(space).encode()[-2:]) for space in _WIDE_SPACES]
 
 _PROBE = "It's  12 o'clock,\n\n\tisn't it?\r\n Ünï-code ́    ... 梦 end. "
+# A plain word is Latin letters, of which only the first may be a capital, and perhaps a mark that ends a clause.
+_SMALL_LETTERS, _MARKS = "a-zß-öø-ÿ", ".,!?;:"
+_PLAIN_WORD = f"^ [A-Z]?[{_SMALL_LETTERS}]+[{_MARKS}]?$"
+_PLAIN_PROBES = (" Word", " déjà", " Straße", *[f" naïve{mark}" for mark in _MARKS])
 _GAP = -1
 _NO_MERGE = 2**30
 _LONGEST_VECTORISED_FRAGMENT = 64
@@ -43,12 +48,24 @@ def _letters(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return letters, is_last
 
 
-def words_of(texts: pa.Array) -> pa.ListArray:
-    """Each text cut before every run of white space that starts with an ASCII one. A null text has no words."""
-    texts = texts.cast(pa.string()).fill_null("")
+def _content(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, end to end, and their offsets."""
     _, offsets, content = texts.buffers()
     offsets = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
-    content, offsets = np.frombuffer(content, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+    return np.frombuffer(content, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def _as_written(words: pa.Array) -> pa.Array:
+    return words
+
+
+def _folded(words: pa.Array) -> pa.Array:
+    return pc.ascii_lower(pc.ascii_ltrim_whitespace(words))
+
+
+def words_of(texts: pa.Array) -> pa.ListArray:
+    """Each text cut before every run of white space that starts with an ASCII one. A null text has no words."""
+    content, offsets = _content(texts.cast(pa.string()).fill_null(""))
     is_space = (content == ord(" ")) | (content - np.uint8(ord("\t")) <= ord("\r") - ord("\t"))
     is_cut = np.zeros(len(content) + 1, bool)
     is_cut[1:-1] = is_space[1:] > is_space[:-1]
@@ -118,7 +135,8 @@ class _Merges:
 class BpeModel:
     """A byte-level BPE tokenizer in the JSON format of the ``tokenizers`` library, as which it also travels.
 
-    The library only normalises and pre-tokenises, once per distinct word. Cuts, merges and decoding are done here.
+    The library only normalises and pre-tokenises, once per distinct word that is not plain. Cuts, merges and decoding
+    are done here.
     """
 
     def __init__(self, definition: str):
@@ -145,7 +163,8 @@ class BpeModel:
 
         self._joins_bytes, tokens = described["decoder"] is not None, {n: t for t, n in (vocabulary | added).items()}
         self._token_bytes = pa.array([self._bytes_of(tokens.get(n)) for n in range(max(tokens) + 2)], pa.large_binary())
-        self._memo = WordMemo(self._encode_words)
+        self._spell_plain = self._plain_spelling()
+        self._memo = WordMemo(self._encode_words if self._spell_plain else self._encode_any)
         probed = words_of(pa.array([_PROBE])).values.to_pylist()
         if self._pieces(_PROBE) != list(chain.from_iterable(map(self._pieces, probed))):
             raise ValueError("The tokenizer's pieces must not reach from a word into the white space after it")
@@ -179,16 +198,41 @@ class BpeModel:
         cuts = np.flatnonzero(self._ends_fragment(letters, ends_piece)) + 1
         return ["".join(map(chr, fragment)) for fragment in np.split(letters, cuts)[:-1]]
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        pieces = list(map(self._pieces, words.to_pylist()))
-        letters, ends_piece = _letters(list(chain.from_iterable(pieces)))
+    def _encode_letters(self, letters: np.ndarray, ends_piece: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+        """The ids of each word, given all their letters and the offsets of the words."""
         cuts = np.append(0, np.flatnonzero(self._ends_fragment(letters, ends_piece)) + 1)
         ids = np.insert(self._letter_ids[ends_piece.view(np.uint8), letters], cuts, _GAP)
         self._merges.apply(ids)
-        starts = np.append(0, np.flatnonzero(ends_piece) + 1)[offsets_of(np.fromiter(map(len, pieces), np.int64))]
         offsets = offsets_of(ids != _GAP)[starts + np.searchsorted(cuts, starts)]
         return list_array(ids[ids != _GAP].astype(np.int32), offsets)
 
+    def _encode_any(self, words: pa.Array) -> pa.ListArray:
+        pieces = list(map(self._pieces, words.to_pylist()))
+        letters, ends_piece = _letters(list(chain.from_iterable(pieces)))
+        starts = np.append(0, np.flatnonzero(ends_piece) + 1)[offsets_of(np.fromiter(map(len, pieces), np.int64))]
+        return self._encode_letters(letters, ends_piece, starts)
+
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        """Normalised plain words. Their letters are one piece, and the mark is another."""
+        content, offsets = _content(words)
+        ends_piece = np.roll(np.isin(content, list(_MARKS.encode())), -1)
+        ends_piece[offsets[1:] - 1] = True
+        return self._encode_letters(_LETTER_OF.take(content), ends_piece, offsets)
+
+    def _plain_spelling(self) -> Callable[[pa.Array], pa.Array] | None:
+        """How the tokenizer normalises plain words, unless it does more to them than ``_encode_plain`` knows."""
+        if any(re.fullmatch(f"[A-Z{_SMALL_LETTERS}{_MARKS}]+", token) for token in self._added_letters):
+            return None
+        probes = pa.array(_PLAIN_PROBES)
+        expected = self._encode_any(probes)
+        return next((spell for spell in (_as_written, _folded) if self._encode_plain(spell(probes)) == expected), None)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain = self._encode_plain(self._spell_plain(words.filter(is_plain)))
+        ids = pa.concat_arrays([plain, self._encode_any(words.filter(~is_plain))])
+        return ids.take(np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1)
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each whole text, with no special tokens added. A null text has none."""
         return self._memo.encode(words_of(texts))

@@ -1,5 +1,6 @@
 import json
 import random
+import string
 from collections import Counter
 from pathlib import Path
 
@@ -55,6 +56,19 @@ def test_fuzzed_texts_get_the_ids_and_the_decoding_of_the_package(model, package
         assert model.decode(ids).to_pylist() == package.decode_batch(expected[rows], skip_special_tokens=False)
 
 
+def test_plain_words_skip_the_pre_tokeniser_and_get_the_same_ids(model, package, monkeypatch):
+    chance, letters = random.Random(2), "etaoinsh" * 6 + string.ascii_lowercase + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+
+    def word() -> str:
+        small = "".join(chance.choices(letters, k=chance.choice([1, 2, 3, 5, 8, 80])))
+        return f" {chance.choice(['', chance.choice(string.ascii_uppercase)])}{small}{chance.choice(['', *'.,!?;:'])}"
+
+    texts = ["".join(word() for _ in range(size)) for size in range(80)]
+    monkeypatch.setattr(model, "_pre_tokenise", None)
+    expected = [encoding.ids for encoding in package.encode_batch(texts, add_special_tokens=False)]
+    assert model.encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_a_word_is_cut_exactly_at_the_pairs_that_no_token_holds(model, package):
     word, tokens = "theqzxjingvqkxzqjwq", [token.removesuffix("</w>") for token in package.get_vocab()]
     certain = [not any(word[place : place + 2] in token for token in tokens) for place in range(len(word))]
