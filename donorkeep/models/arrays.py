@@ -14,7 +14,7 @@ LEAF = -1
 
 _SMALL_TREE_NODES = 127
 _CASES_PER_TESTED_NODE = 50
-_EDGE_CELLS_AT_ONCE = 1 << 16
+_EDGE_CELLS_AT_ONCE = 1 << 15
 
 
 @dataclass
@@ -151,6 +151,8 @@ class _Edges:
         outputs = np.where(tree.feature[nodes] == LEAF, tree.value[nodes], 1)[:, None, None]
         self._ratios = np.diff(factors[:, :, own] / factors[self._previous][:, :, earlier] * outputs, prepend=0).copy()
         self._gains = np.diff(gains[:, :, own] - gains[self._previous][:, :, earlier], prepend=0).swapaxes(1, 2).copy()
+        # Fresh arrays for every few cases would cost more in page faults than the arithmetic does.
+        self._room = cache(lambda cases: [np.empty((len(nodes), size, cases)) for size in (3, 3, len(points))])
 
     def _follows(self, batch: np.ndarray) -> np.ndarray:
         tree, splits = self._tree, self._tree.splits
@@ -166,16 +168,17 @@ class _Edges:
     def credits(self, batch: np.ndarray) -> np.ndarray:
         """The Shapley values of the ``tested`` features. Each edge takes back what its previous one was given."""
         follows = self._follows(batch)
-        states = np.empty((len(follows), 3, batch.shape[1]))
+        states, gains, products = self._room(batch.shape[1])
         states[:, 0], states[:, 1], states[:, 2] = 1, follows[self._previous], follows
-        products = self._ratios @ states
+        np.matmul(self._ratios, states, out=products)
         pairs = [(parents, products[level].reshape(len(parents), 2, -1)) for parents, level in self._levels]
         by_edge = products.reshape(len(products), 1, -1)
         for parents, children in pairs:
             children *= by_edge[parents]
         for parents, children in reversed(pairs):
             by_edge[parents, 0] = children[:, 0] + children[:, 1]
-        by_split = (part[1:].reshape(-1, 6, batch.shape[1]) for part in (self._gains @ products, states))
+        np.matmul(self._gains, products, out=gains)
+        by_split = (part[1:].reshape(-1, 6, batch.shape[1]) for part in (gains, states))
         return self._owners @ np.einsum("sec,sec->sc", *by_split)
 
 
