@@ -79,7 +79,7 @@ def words_of(texts: pa.Array) -> pa.ListArray:
 
 
 class _Merges:
-    """The merge rules by rank. Within a fragment, the pair of lowest rank is merged first, and the leftmost of those."""
+    """The merge rules by rank. In a fragment, the pair of lowest rank is merged first, and the leftmost of those."""
 
     def __init__(self, rules: Sequence[tuple[int, int, int]]):
         self._rank_of = {left << 32 | right: rank for rank, (left, right, _) in enumerate(rules)}
