@@ -4,6 +4,7 @@ A batch is a matrix with one row per feature and one column per case. A missing
 feature is the number of its category.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache, cached_property
 from itertools import pairwise
@@ -70,23 +71,53 @@ class Tree:
             return ~((values <= self.above[node]) | (values > self.up_to[node]))
         return (values > self.above[node]) & (values <= self.up_to[node])
 
-    def predict(self, batch: np.ndarray) -> np.ndarray:
-        if len(self.feature) <= min(_SMALL_TREE_NODES, batch.shape[1] // _CASES_PER_TESTED_NODE):
-            return self._predict_by_testing_every_split(batch)
-        # All cases take a step down at once, and a leaf leads to itself.
+    def _descent(self, cases: int) -> tuple[np.ndarray, Callable[[np.ndarray, np.ndarray], np.ndarray]]:
+        """Where each node's feature starts in a flat batch, and the step down from nodes. A leaf leads to itself."""
         is_leaf = self.feature == LEAF
         children = np.where(is_leaf, np.arange(len(is_leaf)), [self.left, self.right]).T.ravel()
-        starts, cases = np.where(is_leaf, 0, self.feature.astype(int) * batch.shape[1]), np.arange(batch.shape[1])
         is_plain = ((self.up_to == np.inf) & ~self.missing_right | is_leaf).all()
-        flat, nodes = batch.ravel(), np.zeros_like(cases)
-        for _ in self.levels:
-            values = flat.take(starts.take(nodes) + cases)
+
+        def step(nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
             right = values > self.above.take(nodes)
             if not is_plain:
                 right = right & (values <= self.up_to.take(nodes)) | np.isnan(values) & self.missing_right.take(nodes)
-            nodes = children.take(nodes + nodes + right)
+            return children.take(nodes + nodes + right)
+
+        return np.where(is_leaf, 0, self.feature.astype(int) * cases), step
+
+    def predict(self, batch: np.ndarray) -> np.ndarray:
+        if len(self.feature) <= min(_SMALL_TREE_NODES, batch.shape[1] // _CASES_PER_TESTED_NODE):
+            return self._predict_by_testing_every_split(batch)
+        (starts, step), cases = self._descent(batch.shape[1]), np.arange(batch.shape[1])
+        flat, nodes = batch.ravel(), np.zeros_like(cases)
+        for _ in self.levels:
+            nodes = step(nodes, flat.take(starts.take(nodes) + cases))
         return self.value.take(nodes)
 
+    def detours(self, batch: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The flat cells of a batch whose value in ``others`` alone leads to another leaf, and the change in output.
+
+        A case keeps to its own path up to the first split that the other value turns. Only from there on does it need
+        a walk of its own, so the work grows with the depth of the tree and not with the number of features.
+        """
+        (starts, step), cases = self._descent(batch.shape[1]), np.arange(batch.shape[1])
+        flat, other_flat, nodes = batch.ravel(), others.ravel(), np.zeros_like(cases)
+        on_path = np.ones(batch.size, bool)
+        turned = owners = reached = np.zeros(0, int)
+        for _ in self.levels:
+            cells = starts.take(reached) + owners
+            values, again = flat.take(cells), np.flatnonzero(cells == turned)
+            values[again] = other_flat.take(cells.take(again))
+            reached = step(reached, values)
+
+            cells = starts.take(nodes) + cases
+            nodes, instead = step(nodes, flat.take(cells)), step(nodes, other_flat.take(cells))
+            leaving = np.flatnonzero((nodes != instead) & on_path.take(cells))
+            on_path[cells[leaving]] = False
+            turned, owners = np.concatenate([turned, cells[leaving]]), np.concatenate([owners, leaving])
+            reached = np.concatenate([reached, instead[leaving]])
+        return turned, self.value.take(reached).astype(float) - self.value.take(nodes).take(owners)
+
     def _predict_by_testing_every_split(self, batch: np.ndarray) -> np.ndarray:
         """With few splits, comparing whole rows and blending leaf numbers as bytes beats routing the cases."""
         reached = list(np.arange(len(self.feature), dtype=np.int8))
@@ -213,6 +244,14 @@ class TreeEnsemble:
     def probability(self, batch: np.ndarray) -> np.ndarray:
         return _logistic(self.output(batch)) if self.boosted else self.output(batch)
 
+    def swapped_probabilities(self, batch: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Per feature and case, the probability when that feature alone takes its value from ``others``."""
+        changes = np.zeros(batch.size)
+        for tree in self.trees:
+            np.add.at(changes, *tree.detours(batch, others))
+        totals = sum(tree.predict(batch) for tree in self.trees) + changes.reshape(batch.shape)
+        return _logistic(totals) if self.boosted else totals / len(self.trees)
+
     def shapley_values(self, batch: np.ndarray) -> np.ndarray:
         """Per feature and case; a case's values sum to its ``output`` less the ``expected_output``."""
         return self._combined(tree.shapley_values(batch) for tree in self.trees)
@@ -236,6 +275,10 @@ class LinearModel:
     def probability(self, batch: np.ndarray) -> np.ndarray:
         return _logistic(self.coefficients @ batch + self.intercept)
 
+    def swapped_probabilities(self, batch: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Per feature and case, the probability when that feature alone takes its value from ``others``."""
+        return _logistic(self.coefficients @ batch + self.intercept + self.coefficients[:, None] * (others - batch))
+
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2

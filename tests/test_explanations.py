@@ -117,11 +117,11 @@ def test_permutation_importance_matches_uniform_shuffles(spark, awkward_dir, dec
     assert any(found[name].importance_std > 0 for name in TESTED)
 
 
-def test_both_ways_through_a_tree_agree(monkeypatch):
-    random = np.random.default_rng(1)
+def _random_tree(random: np.random.Generator) -> arrays.Tree:
+    """Five levels over three features, so that most paths test a feature more than once."""
     nodes = np.arange(63)
     above = random.normal(size=63)
-    tree = arrays.Tree(
+    return arrays.Tree(
         feature=np.where(nodes < 31, random.integers(3, size=63), arrays.LEAF),
         above=above,
         up_to=np.where(random.random(63) < 0.5, np.inf, above + 1),
@@ -131,12 +131,30 @@ def test_both_ways_through_a_tree_agree(monkeypatch):
         cover=np.ones(63),
         value=random.random(63),
     )
+
+
+def test_both_ways_through_a_tree_agree(monkeypatch):
+    random = np.random.default_rng(1)
+    tree = _random_tree(random)
     batch = np.where(random.random((3, 500)) < 0.2, np.nan, random.normal(size=(3, 500)))
     by_testing_every_split = tree.predict(batch)
     monkeypatch.setattr(arrays, "_SMALL_TREE_NODES", 0)
     assert (tree.predict(batch) == by_testing_every_split).all()
 
 
+@pytest.mark.parametrize("kind", ["forest", "boosted", "linear"])
+def test_swapping_one_feature_equals_predicting_the_altered_case(kind):
+    random = np.random.default_rng(2)
+    if kind == "linear":
+        model, missing = arrays.LinearModel(random.normal(size=4), 0.3), 0
+    else:
+        model, missing = arrays.TreeEnsemble([_random_tree(random) for _ in range(7)], kind == "boosted"), 0.2
+    batch, others = np.where(random.random((2, 4, 500)) < missing, np.nan, random.normal(size=(2, 4, 500)))
+    altered = [np.where(np.arange(4)[:, None] == feature, others, batch) for feature in range(4)]
+    expected = list(map(model.probability, altered))
+    np.testing.assert_allclose(model.swapped_probabilities(batch, others), expected, rtol=0, atol=1e-12)
+
+
 @pytest.mark.parametrize(
     "query",
     [
