@@ -303,7 +303,7 @@ def self_join(documents: DataFrame, settings: JoinSettings = JoinSettings()) ->
     Words lie between ASCII white space, with A-Z lower-cased. A text shorter than a shingle is one shingle; a null
     or blank one has none and links with nothing. Rows with repeated ids are separate rows, so repeated rows link with
     each other. A row with a null id takes part but names no component. Further columns are ignored, and an empty
-    table stays empty. A very long text is shingled whole, in memory of about ten times its size.
+    table stays empty. A very long text is shingled in windows; only its hashes are held whole.
     """
     return _joined(documents, _cliques, settings).drop("row_key", "label")
 

@@ -52,7 +52,10 @@ class TokenOrder:
     def ordered_sets(self, tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each row's distinct tokens as their ascending places in the order, and the sizes of these sets."""
         ranks = self._index.get_indexer(tokens)
-        return sorted_sets(np.where(ranks < 0, tokens >> 1, _FREQUENT | ranks.view(np.uint64)), sizes)
+        is_rare, places = ranks < 0, ranks.view(np.uint64)
+        places |= _FREQUENT
+        np.copyto(places, tokens >> 1, where=is_rare)
+        return sorted_sets(places, sizes)
 
     def signatures(self, places: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> Signatures:
         """The signatures of the result of ``ordered_sets``."""

@@ -80,17 +80,40 @@ class Words:
         return hashes
 
 
-def shingles(texts: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of ``width`` words, and how many each text has. Fewer words make one shingle, none none."""
-    words = Words(texts)
+def _chained(words: np.ndarray, width: int) -> np.ndarray:
+    """One hash for every run of ``width`` word hashes."""
+    hashes = np.zeros(max(len(words) - width + 1, 0), np.uint64)
+    for place in range(width):
+        hashes = mix(hashes + words[place : place + len(hashes)])
+    return hashes
+
+
+def _shingles_at_once(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     starts = offsets_of(words.per_text + width)
-    padded = np.zeros(starts[-1] + width, np.uint64)
+    padded = np.zeros(starts[-1], np.uint64)
     padded[ranges(starts[:-1], words.per_text)] = words.hashes()
-    hashes = np.zeros(starts[-1], np.uint64)
-    for place in range(width):
-        hashes = mix(hashes + padded[place : place + starts[-1]])
     sizes = np.maximum(words.per_text - width + 1, words.per_text > 0)
-    return hashes[ranges(starts[:-1], sizes)], sizes
+    return _chained(padded, width)[ranges(starts[:-1], sizes)], sizes
+
+
+def shingles(texts: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``width`` words, and how many each text has. Fewer words make one shingle, none none.
+
+    A very long text is read in windows, each of which takes over the last words of the one before.
+    """
+    found, sizes, carried = [np.zeros(0, np.uint64)], np.zeros(len(texts), np.int64), []
+    for row, window, ends in text_windows(texts):
+        if ends and not carried:
+            hashes, sizes[row : row + len(window)] = _shingles_at_once(Words(window), width)
+        else:
+            words = np.concatenate([*carried, Words(window).hashes()])
+            if ends and sizes[row] == 0 and 0 < len(words) < width:
+                words = np.pad(words, (0, width - len(words)))
+            hashes = _chained(words, width)
+            sizes[row] += len(hashes)
+            carried = [] if ends else [words[len(hashes) :]]
+        found.append(hashes)
+    return np.concatenate(found), sizes
 
 
 def sorted_sets(values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
