@@ -8,22 +8,17 @@ lies across a cut, each of its blocks first reports what it costs between any tw
 through those reports, and each block is then decoded on its own between the states that the path gives it.
 """
 
-import hashlib
-import io
-from collections import Counter, defaultdict, namedtuple
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import astuple, dataclass
 from functools import cache, partial
-from itertools import chain, groupby
+from itertools import groupby
 from operator import attrgetter
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from donorkeep.frames import listed, summarise
-from donorkeep.llm.dataflow import Batches, map_batches
+from donorkeep.llm.dataflow import stream_groups
 from donorkeep.llm.survivors import Move, Moves, Survivors
 from donorkeep.operators.blocks import RangeBlocks
 from donorkeep.sources.storage import materialize
@@ -35,17 +30,13 @@ USER, ASSISTANT = "user", "assistant"
 # Nothing yet, a system turn only, a user turn last, an assistant turn last.
 _EMPTY, _BRIEFED, _ASKED, _ANSWERED = _STATES = range(4)
 _END = None
-_LEGAL_NEIGHBOURS = {"su", "ua", "au"}
 
 # Turns with one number are ordered by role and text. Blocks are cut by their openings, which keeps the cuts small.
 _CUT_ORDER = ("turn", "role_opening", "text_opening")
 _ORDER = (*_CUT_ORDER, "role", "text", "copy")
-_BATCH_BYTES = 2**22
 
 _EDITS = """conv_id long, block int, step long, turn long, role string, fault string,
     edit string, cost long, repaired_role string, repaired_text string"""
-_COUNTS = ("gaps", *FAULTS, "illegal", "cost")
-_REPORT = f"conv_id long, {listed(f'{name} long' for name in _COUNTS)}, audit string, repaired_sha256 string"
 
 
 @dataclass(frozen=True)
@@ -148,27 +139,6 @@ def _edits(head, turns: Iterable, costs: EditCosts) -> Iterator[tuple]:
             yield head.conv_id, head.block, step, turn.turn, turn.role, turn.fault, edit, cost, *repaired
 
 
-def _stream(rows: DataFrame, keys: Sequence[str], order: Sequence[str], step: Callable, schema: str) -> DataFrame:
-    """Give ``step`` each group's first row and an iterator over all its rows in order, and gather what it yields."""
-    row_type = partial(namedtuple, "Row", rows.columns)
-    result = to_arrow_schema(StructType.fromDDL(schema))
-
-    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        make, pending, size = row_type(), [], 0
-        stream = chain.from_iterable(map(make, *[column.to_pylist() for column in batch.columns]) for batch in batches)
-        for _, group in groupby(stream, attrgetter(*keys)):
-            for row in step(head := next(group), chain([head], group)):
-                pending.append(row)
-                size += sum(len(value) if type(value) is str else 8 for value in row)
-                if size >= _BATCH_BYTES:
-                    yield pa.record_batch(list(zip(*pending)), result)
-                    pending, size = [], 0
-        if pending:
-            yield pa.record_batch(list(zip(*pending)), result)
-
-    return map_batches(rows.sortWithinPartitions(*keys, *order), run, schema)
-
-
 def _with_faults(turns: DataFrame, seen_before: str = "false") -> DataFrame:
     """Add each turn's first ``fault`` and its role's ``initial``, if that is one of the grammar's."""
     last = r"right(trim(trailing ' \t\n\u000B\u000C\r' from text), 1)"
@@ -197,9 +167,9 @@ def _across_blocks(turns: DataFrame, costs: EditCosts) -> DataFrame:
     turns = _joined(turns, spread.selectExpr("conv_id", "content", later, "true as seen"), [*piece, "content"])
     turns = _with_faults(turns.repartition(*piece), "seen is not null")
     schema = "conv_id long, block int, entry int, place int, exit int, cost long"
-    transfers = _stream(turns, piece, _ORDER, partial(_transfers, costs=costs), schema).repartition("conv_id")
-    schema = "conv_id long, block int, entry int, exit int"
-    states = _stream(transfers, ["conv_id"], ["block", "entry", "place"], partial(_block_states, costs=costs), schema)
+    transfers = stream_groups(turns, piece, _ORDER, partial(_transfers, costs=costs), schema).repartition("conv_id")
+    order, schema = ["block", "entry", "place"], "conv_id long, block int, entry int, exit int"
+    states = stream_groups(transfers, ["conv_id"], order, partial(_block_states, costs=costs), schema)
     return _joined(turns, materialize(states, "block-states"), piece).drop("content", "seen").repartition(*piece)
 
 
@@ -227,36 +197,5 @@ def repair(turns: DataFrame, costs: EditCosts = EditCosts()) -> DataFrame:
     parts = [whole.selectExpr("*", f"{_EMPTY} as entry", "int(null) as exit")]
     if divided:
         parts.append(_across_blocks(rows.where(is_divided), costs))
-    first, *others = (_stream(part, piece, _ORDER, partial(_edits, costs=costs), _EDITS) for part in parts)
+    first, *others = (stream_groups(part, piece, _ORDER, partial(_edits, costs=costs), _EDITS) for part in parts)
     return first.union(*others) if others else first
-
-
-def _summary(head, edits: Iterable) -> Iterator[tuple]:
-    counts, audit, digest = Counter(), io.StringIO(), hashlib.sha256()
-    previous, separator = None, ""
-    for edit in edits:
-        counts["cost"] += edit.cost
-        audit.write(edit.edit[0].upper())
-        if edit.edit != DELETE:
-            digest.update(f"{separator}{edit.repaired_role}:{edit.repaired_text}".encode())
-            separator = "\n"
-        if edit.edit != INSERT:
-            counts[edit.fault] += 1
-            if previous:
-                counts["illegal"] += previous.role[:1] + edit.role[:1] not in _LEGAL_NEIGHBOURS
-                counts["gaps"] += 0 if previous.turn is None else max(edit.turn - previous.turn - 1, 0)
-            previous = edit
-    yield head.conv_id, *[counts[name] for name in _COUNTS], audit.getvalue(), digest.hexdigest()
-
-
-def report(edits: DataFrame, conversations: DataFrame) -> DataFrame:
-    """One row for each distinct ``conv_id`` of ``conversations``, from the result of ``repair``.
-
-    It counts the turn numbers missing between the first and the last (``gaps``), each fault, and the neighbours that
-    the grammar forbids (``illegal``). It has the ``cost``, the edits' initials as ``audit``, and a digest of the
-    repaired ``role:text`` lines. A conversation without edits has zeros and the digest of no text. A digest cannot be
-    put together from parts, so a conversation's edits stream through one task, which holds only the audit.
-    """
-    summaries = _stream(edits.repartition("conv_id"), ["conv_id"], ["block", "step"], _summary, _REPORT)
-    unedited = dict.fromkeys(_COUNTS, 0) | {"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}
-    return _joined(conversations.selectExpr("bigint(conv_id)").distinct(), summaries, ["conv_id"]).fillna(unedited)

@@ -2,14 +2,18 @@
 
 import ctypes
 import math
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections import defaultdict, namedtuple
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
+from functools import partial
+from itertools import chain, groupby
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from donorkeep.frames import summarise
@@ -20,6 +24,7 @@ from donorkeep.sources.storage import estimated_bytes
 
 Batches = Iterable[pa.RecordBatch]
 
+_STREAMED_BYTES = 2**22
 _KEYS_COUNTED_AT_ONCE = 3_000_000
 _VECTOR_BLOCK = 2**15
 _INPUT_BYTES_PER_VECTOR = 2**27
@@ -82,6 +87,27 @@ def map_groups(frame: DataFrame, keys: list[str], step: Callable[[pa.Table], pa.
     return frame.groupBy(*keys).applyInArrow(lambda group: step(group), schema)
 
 
+def stream_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], step: Callable, schema: str) -> DataFrame:
+    """Give ``step`` each group's first row and an iterator over all its rows in order, and gather what it yields."""
+    row_type = partial(namedtuple, "Row", rows.columns)
+    result = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        make, pending, size = row_type(), [], 0
+        stream = chain.from_iterable(map(make, *[column.to_pylist() for column in batch.columns]) for batch in batches)
+        for _, group in groupby(stream, attrgetter(*keys)):
+            for row in step(head := next(group), chain([head], group)):
+                pending.append(row)
+                size += sum(len(value) if type(value) is str else 8 for value in row)
+                if size >= _STREAMED_BYTES:
+                    yield pa.record_batch(list(zip(*pending)), result)
+                    pending, size = [], 0
+        if pending:
+            yield pa.record_batch(list(zip(*pending)), result)
+
+    return map_batches(rows.sortWithinPartitions(*keys, *order), run, schema)
+
+
 def count_keys(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], local_minimum: int = 1) -> DataFrame:
     """How often (``n``) each 64-bit ``key`` occurs in all texts, counted in the tasks first.
 

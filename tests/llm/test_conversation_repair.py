@@ -10,6 +10,7 @@ import pytest
 
 from donorkeep.llm import conversation_repair
 from donorkeep.llm.conversation_repair import EditCosts
+from donorkeep.llm.conversation_report import report
 from donorkeep.operators.blocks import MIN_BLOCK_ROWS_SETTING
 from tests.llm.corpus import with_clashing_columns
 from tests.support import by_key, frame, losing_shuffle_output
@@ -90,7 +91,7 @@ def _turns(spark, conversations: dict):
 
 
 def _assert_plain_result(spark, edits, conversations: dict, costs: EditCosts) -> None:
-    found = by_key(conversation_repair.report(edits, frame(spark, zip(conversations), "conv_id long")), "conv_id")
+    found = by_key(report(edits, frame(spark, zip(conversations), "conv_id long")), "conv_id")
     assert {conv_id: row[1:] for conv_id, row in found.items()} == {
         conv_id: plain_report(turns, costs) for conv_id, turns in conversations.items()
     }
@@ -109,6 +110,13 @@ def test_the_report_equals_brute_force_however_conversations_are_divided(spark,
     assert (largest_piece < 150) == (block_rows == 2)
 
 
+@pytest.mark.parametrize("order", ["step", "step div 3", "edit"])
+def test_the_report_does_not_depend_on_the_layout_of_the_edits(spark, conversations, order):
+    edits = conversation_repair.repair(_turns(spark, conversations), INSERTING)
+    dealt = edits.selectExpr("*", f"{order} as lot").repartition(3, "lot")
+    _assert_plain_result(spark, dealt.sortWithinPartitions("conv_id", "block", "step"), conversations, INSERTING)
+
+
 def test_lost_shuffle_output_changes_no_repair(spark, conversations, tiny_blocks):
     with losing_shuffle_output(spark) as was_felt:
         while not was_felt():
@@ -141,9 +149,9 @@ def test_a_long_conversation_is_decided_while_it_streams_by():
 def test_a_tie_is_decided_by_its_first_edit_however_long_ago(spark):
     monologue = {1: [(number, "user", f"Line {number}.") for number in range(20_001)]}
     turns = _turns(spark, monologue)
-    assert conversation_repair.report(conversation_repair.repair(turns), turns).first().audit == "D" + "KR" * 10_000
+    assert report(conversation_repair.repair(turns), turns).first().audit == "D" + "KR" * 10_000
 
 
 def test_an_empty_table_has_no_edits_and_no_report(spark):
     edits = conversation_repair.repair(_turns(spark, {}))
-    assert edits.count() == conversation_repair.report(edits, _turns(spark, {})).count() == 0
+    assert edits.count() == report(edits, _turns(spark, {})).count() == 0
