@@ -55,6 +55,14 @@ class MaxEntSettings:
     broadcast_tokens: int = 2**19
     seed: int = SEED
 
+    @property
+    def weight_unit(self) -> float:
+        """No step moves a weight by the whole learning rate, so in this unit a history's weights add up in 16 bits."""
+        return (self.steps * self.learning_rate or 1) / (np.iinfo(np.int16).max // len(self.features))
+
+    def in_units(self, weights: np.ndarray) -> np.ndarray:
+        return np.rint(weights / self.weight_unit).astype(np.int16)
+
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all tokens, and how many each text has."""
@@ -124,7 +132,7 @@ def _tree_masses(leaves: np.ndarray, width: int) -> np.ndarray:
 class Factorisation:
     """The tokens by rank, and the unigram probabilities of the outcomes of every softmax.
 
-    Its methods take the weights as their exponentials, the ``factors``, so a softmax costs only multiplications.
+    Its methods take the ``weights`` in 16-bit units, since fetching their rows from memory is what a softmax costs most.
     """
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, buckets: pa.Table, settings: MaxEntSettings):
@@ -179,9 +187,21 @@ class Factorisation:
             nodes = places // width
             yield tokens, width + nodes, places - nodes * width
 
-    def _choices(self, factors: np.ndarray, ranks: np.ndarray, histories: np.ndarray) -> Iterator[_Choices]:
+    def _odds(self, weights: np.ndarray, softmaxes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Unnormalised probabilities. An empty table of weights stands for zeros, and gives the unigram."""
+        odds = self._priors.take(softmaxes, axis=0)
+        if len(weights):
+            logits, *others = weights.take(rows, axis=0)
+            for other in others:
+                logits += other
+            factors = logits.astype(np.float32)
+            factors *= self.settings.weight_unit
+            odds *= np.exp(factors, out=factors)
+        return odds
+
+    def _choices(self, weights: np.ndarray, ranks: np.ndarray, histories: np.ndarray) -> Iterator[_Choices]:
         """Every choice on the way to each token."""
-        bits, gathered = self.settings.hash_bits, np.empty((_SOFTMAX_ROWS, self.settings.width), np.float32)
+        bits = self.settings.hash_bits
         for tokens, softmaxes, outcomes in self._levels(ranks):
             rows = histories.take(tokens, axis=1)
             rows ^= self._salts.take(softmaxes)
@@ -190,15 +210,13 @@ class Factorisation:
             rows += (softmaxes >= self.settings.width) * 2**bits
             for start in range(0, len(tokens), _SOFTMAX_ROWS):
                 part = slice(start, start + _SOFTMAX_ROWS)
-                odds = self._priors.take(softmaxes[part], axis=0)
-                for feature in rows[:, part]:
-                    odds *= factors.take(feature, axis=0, out=gathered[: len(odds)], mode="clip")
+                odds = self._odds(weights, softmaxes[part], rows[:, part])
                 yield _Choices(tokens[part], softmaxes[part], rows[:, part], odds, outcomes[part])
 
-    def context_gains(self, factors: np.ndarray, ranks: np.ndarray, histories: np.ndarray) -> np.ndarray:
+    def context_gains(self, weights: np.ndarray, ranks: np.ndarray, histories: np.ndarray) -> np.ndarray:
         """For every token, log10 of its probability under the model over that under the unigram."""
         width, ratios = self.settings.width, np.ones(len(ranks))
-        for choice in self._choices(factors, ranks, histories):
+        for choice in self._choices(weights, ranks, histories):
             chosen = choice.odds.take(np.arange(0, choice.odds.size, width) + choice.outcomes)
             # Unlike a matrix product, this rounds a row alike whatever its neighbours are.
             chosen /= np.einsum("ij->i", choice.odds)
@@ -207,7 +225,7 @@ class Factorisation:
         return np.log10(ratios)
 
     def add_gradient(
-        self, tallies: np.ndarray, factors: np.ndarray, tokens: np.ndarray, histories: np.ndarray, draws: np.ndarray
+        self, tallies: np.ndarray, weights: np.ndarray, tokens: np.ndarray, histories: np.ndarray, draws: np.ndarray
     ) -> None:
         """Tally, per weight, the observed outcomes and the outcomes that the model draws in their place.
 
@@ -215,13 +233,16 @@ class Factorisation:
         instead of a whole row, and the sum estimates its curvature. ``draws`` is uniform in (0, 1).
         """
         width = self.settings.width
-        sampler = _Sampler(width)
-        for choice in self._choices(factors, self.index.get_indexer(tokens), histories):
+        sampler, cells = _Sampler(width), [np.zeros((2, 0), np.uint32)]
+        for choice in self._choices(weights, self.index.get_indexer(tokens), histories):
             drawn = sampler.draw(choice.odds, draws[choice.tokens])
             wrong = np.flatnonzero(drawn != choice.outcomes)
-            row_starts = choice.rows.take(wrong, axis=1) * width
-            for tally, outcomes in zip(tallies, (choice.outcomes, drawn)):
-                np.add.at(tally, (row_starts + outcomes[wrong]).ravel(), tally.dtype.type(1))
+            outcomes = np.array([choice.outcomes.take(wrong), drawn.take(wrong)], np.uint32)
+            row_starts = choice.rows.take(wrong, axis=1).astype(np.uint32) * width
+            cells.append((row_starts + outcomes[:, None]).reshape(2, row_starts.size))
+        # In ascending order the additions sweep through memory instead of jumping about in it.
+        for tally, places in zip(tallies, np.sort(np.hstack(cells))):
+            np.add.at(tally, places, tally.dtype.type(1))
 
 
 @dataclass(frozen=True)
@@ -233,7 +254,7 @@ class MaxEntModel:
     train_tokens: int
     smoothed_total: float
     factorisation: Broadcast
-    factors: Broadcast
+    weights: Broadcast
 
     def score(self, documents: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id``, ``n_tokens``, ``n_known`` (seen in training) and two log10 probabilities
@@ -243,11 +264,11 @@ class MaxEntModel:
         further columns are ignored, and an empty table stays empty. A very long text is read in windows, with the
         same result.
         """
-        factorisation, factors = self.factorisation, self.factors
+        factorisation, weights = self.factorisation, self.weights
 
         def score_batches(batches: Batches) -> Iterator[pa.RecordBatch]:
             for rows in text_slices(batches):
-                yield _score_slice(rows, factorisation.value, factors.value)
+                yield _score_slice(rows, factorisation.value, weights.value)
 
         rare = "n_rare long, rare array<struct<key long, gain_if_seen float>>"
         schema = f"doc_id long, n_tokens long, log_counts double, gain double, {rare}"
@@ -274,15 +295,15 @@ class MaxEntModel:
         )
 
 
-def _score_slice(rows: pa.RecordBatch, factorisation: Factorisation, factors: np.ndarray) -> pa.RecordBatch:
+def _score_slice(rows: pa.RecordBatch, factorisation: Factorisation, weights: np.ndarray) -> pa.RecordBatch:
     """All that can be said without the counts of the rare tokens, which pass as unknown, and those tokens."""
     (n_tokens, n_rare), (log_counts, gain), pending = np.zeros((2, len(rows)), int), np.zeros((2, len(rows))), []
     for owners, _, tokens, histories in factorisation.windows(rows["text"]):
         ranks = factorisation.index.get_indexer(tokens)
         rare = ranks >= factorisation.index.first_rare
-        gains = factorisation.context_gains(factors, ranks, histories)
+        gains = factorisation.context_gains(weights, ranks, histories)
         unknown = np.full(rare.sum(), factorisation.index.unknown)
-        as_unknown = factorisation.context_gains(factors, unknown, histories[:, rare])
+        as_unknown = factorisation.context_gains(weights, unknown, histories[:, rare])
         pending.append([tokens[rare].view(np.int64), (gains[rare] - as_unknown).astype(np.float32)])
         gains[rare] = as_unknown
         n_tokens += np.bincount(owners, minlength=len(rows))
@@ -296,7 +317,7 @@ def _score_slice(rows: pa.RecordBatch, factorisation: Factorisation, factors: np
 
 def _tally_batch(batch: DataFrame, factorisation: Broadcast, weights: np.ndarray) -> np.ndarray:
     """Observed and drawn outcomes per weight, summed over one batch of the corpus."""
-    shared, size = batch.sparkSession.sparkContext.broadcast(np.exp(weights)), weights.size
+    shared, size = batch.sparkSession.sparkContext.broadcast(weights if weights.any() else weights[:0]), weights.size
 
     def tally(batches: Batches) -> np.ndarray:
         tallies = np.zeros((2, size), np.uint32)
@@ -342,7 +363,9 @@ def train(documents: DataFrame, settings: MaxEntSettings = MaxEntSettings()) ->
     weights = np.zeros((2 * 2**settings.hash_bits, settings.width), np.float32)
     curvature = np.full_like(weights, settings.damping)
     for step in range(settings.steps):
-        observed, drawn = _tally_batch(salted.where(f"pmod(salt, {settings.steps}) = {step}"), factorisation, weights)
+        batch = salted.where(f"pmod(salt, {settings.steps}) = {step}")
+        observed, drawn = _tally_batch(batch, factorisation, settings.in_units(weights))
         curvature += observed + drawn
         weights += settings.learning_rate * (observed - drawn) / curvature
-    return MaxEntModel(settings, counts, total, smoothed_total, factorisation, context.broadcast(np.exp(weights)))
+    learned = context.broadcast(settings.in_units(weights))
+    return MaxEntModel(settings, counts, total, smoothed_total, factorisation, learned)

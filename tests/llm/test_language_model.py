@@ -58,7 +58,7 @@ def test_probabilities_of_the_next_token_add_up_to_one(spark, rows, model):
     tokens, sizes = language_model.tokens_of(scored.toArrow()["text"])
     classes = model.factorisation.value
     ranks, histories = classes.index.get_indexer(tokens), classes.histories(tokens, sizes)
-    gains = classes.context_gains(model.factors.value, ranks, histories)[2::4]
+    gains = classes.context_gains(model.weights.value, ranks, histories)[2::4]
     counts = dict(model.counts.collect())
     unigram = [(counts.get(key, 0) + 0.1) / model.smoothed_total for key in tokens.view("i8")[2::4].tolist()]
     assert 10**gains @ unigram == pytest.approx(1, abs=1e-5)
@@ -103,8 +103,8 @@ def _plain_log_probabilities(model, text: str, counts: dict) -> list[float]:
         for _, softmaxes, outcomes in classes._levels(np.array([rank])):
             for softmax, outcome in zip(softmaxes, outcomes):
                 rows = ((history ^ mix(softmaxes + 1)) >> (64 - bits)).astype(int)
-                factors = model.factors.value[rows + (softmax >= model.settings.width) * 2**bits]
-                odds = classes._priors[softmax] * factors.prod(axis=0, dtype=float)
+                weights = model.weights.value[rows + (softmax >= model.settings.width) * 2**bits]
+                odds = classes._priors[softmax] * np.exp(weights.sum(axis=0, dtype=float) * model.settings.weight_unit)
                 probability *= odds[outcome] / odds.sum()
         result.append(math.log10(probability))
     return result
@@ -131,10 +131,18 @@ def test_unseen_texts_score_better_than_under_the_unigram(spark, model):
 
 def test_the_layout_does_not_change_the_model(spark, rows, model):
     again = language_model.train(documents(spark, rows[::-1]).repartition(3), SMALL)
-    assert (again.factors.value == model.factors.value).all()
+    assert (again.weights.value == model.weights.value).all()
 
 
 def test_without_training_rows_every_token_is_the_unknown_one(spark):
     model = language_model.train(documents(spark, []), SMALL)
     assert model.score(documents(spark, [])).count() == 0
     assert _scores(spark, model, ["a b", None]) == pytest.approx([0, 0], abs=1e-6)
+
+
+@pytest.mark.parametrize("settings", [MaxEntSettings(), MaxEntSettings(((1,), (2,), (3,)), steps=9, learning_rate=0.7)])
+def test_the_largest_weights_add_up_without_overflow_and_all_keep_three_decimals(settings):
+    weights = np.linspace(-1, 1, 9999) * settings.steps * settings.learning_rate
+    logits = sum(settings.in_units(weights) for _ in settings.features)
+    assert logits.dtype == np.int16
+    np.testing.assert_allclose(logits * settings.weight_unit / len(settings.features), weights, rtol=0, atol=5e-4)

@@ -19,10 +19,11 @@ def _language_model_results(rows: pa.Array) -> list[np.ndarray]:
     keys, counts = np.unique_counts(language_model.tokens_of(pa.array([PASSAGE[:-300]]))[0])
     no_buckets = pa.table({"bucket": np.zeros(0, int), "mass": np.zeros(0)})
     classes = Factorisation(keys, counts, no_buckets, MaxEntSettings(width=16, hash_bits=8))
-    factors, tallies = np.random.default_rng(1).uniform(0.5, 2, (512, 16)).astype(np.float32), np.zeros((2, 512 * 16))
+    weights = classes.settings.in_units(np.random.default_rng(1).uniform(-0.7, 0.7, (512, 16)))
+    tallies = np.zeros((2, weights.size))
     for _, places, tokens, histories in classes.windows(rows):
-        classes.add_gradient(tallies, factors, tokens, histories, (places % 97 + 0.5) / 97)
-    scored = language_model._score_slice(pa.record_batch({"doc_id": range(len(rows)), "text": rows}), classes, factors)
+        classes.add_gradient(tallies, weights, tokens, histories, (places % 97 + 0.5) / 97)
+    scored = language_model._score_slice(pa.record_batch({"doc_id": range(len(rows)), "text": rows}), classes, weights)
     return [tallies, *map(np.array, [*scored.columns[1:-1], *scored["rare"].values.flatten()])]
 
 
