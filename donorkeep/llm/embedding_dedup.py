@@ -9,7 +9,7 @@ passes, verifies the cosines in double precision, and returns a spanning forest
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,8 @@ from donorkeep.sources.storage import Scratch, materialize
 
 # The graph works in single precision, so it is asked for slightly more than is verified.
 _ROUNDING_MARGIN = 1e-4
-_LINKS_AND_GRAPH = f"{LINK_SUMMARY}, pool long, block int, blocks int, edges binary"
+_LINKS_AND_AUDIT = f"{LINK_SUMMARY}, pool long, block int, beam int, recall double"
+_LINKS_AND_GRAPH = f"{_LINKS_AND_AUDIT}, blocks int, edges binary"
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ class ShardSearch:
         # What the beam has gained in width is filled with further entry nodes, which reach what no edge leads to.
         return self._graph.within(queries, floor, beam, rows if self._is_own else None, beam - self._settings.beam)
 
-    def _audit(self) -> tuple[np.ndarray, np.ndarray]:
+    def _audit_sample(self) -> tuple[np.ndarray, np.ndarray]:
         """A sample of the queries. Few of another shard's have a link, so some of the graph's nodes join them."""
         generator = np.random.default_rng(self._settings.seed)
         rows, nodes = (
@@ -69,9 +70,10 @@ class ShardSearch:
         sample = self._queries[rows]
         return rows, sample if self._is_own else np.vstack([sample, self._indexed[nodes]])
 
-    def audited_beam(self) -> int:
-        """The first beam that passes the audit. One that holds every node as an entry cannot fail."""
-        rows, sample = self._audit()
+    @cached_property
+    def audit(self) -> tuple[int, float]:
+        """The first beam that passes the audit, and its recall. One that holds every node as an entry cannot fail."""
+        rows, sample = self._audit_sample()
         truth = sample @ self._indexed.T >= self._settings.threshold
         if self._is_own:
             truth[np.arange(len(rows)), rows] = False
@@ -79,12 +81,12 @@ class ShardSearch:
         while True:
             missed = (truth & ~self._hits(sample, beam, rows)).sum(axis=1) / np.maximum(wanted, 1)
             if missed.sum() <= (1 - self._settings.recall) * np.count_nonzero(wanted):
-                return beam
+                return beam, 1 - missed.sum() / max(np.count_nonzero(wanted), 1)
             beam *= 2
 
     def links(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Verified pairs of a query and a node, a batch of queries at a time."""
-        beam = self.audited_beam()
+        beam, _ = self.audit
         for rows in np.array_split(np.arange(len(self._queries)), math.ceil(len(self._queries) / BATCH)):
             queries = self._queries[rows]
             hits = self._hits(queries, beam, rows)
@@ -99,30 +101,38 @@ def _in_graph_order(nodes: pa.Table) -> pa.Table:
     return nodes.sort_by([(name, "ascending") for name in ("block", "draw", "node")])
 
 
+def _outcome(search: ShardSearch, members: pa.Table, first_query: int) -> pa.Table:
+    """A search's links among the ``members``, and one more row with its audit for each of their shards."""
+    summary, (beam, recall) = LinkSummary(members), search.audit
+    for queries, nodes in search.links():
+        summary.add(first_query + queries, nodes)
+    shards = members.select(["pool", "block"]).take(np.unique([0, first_query]))
+    audits = shards.append_column("beam", pa.repeat(pa.scalar(beam, pa.int32()), len(shards)))
+    audits = audits.append_column("recall", pa.repeat(recall, len(shards)))
+    return pa.concat_tables([summary.table(), audits], promote_options="default")
+
+
 def _index_shard(shard: pa.Table, settings: DedupSettings) -> pa.Table:
     """The links within a shard and, if later shards will query it, one more row with the ``edges`` of its graph."""
     shard = _in_graph_order(shard)
-    vectors, summary = unit_rows(matrix_of(shard)), LinkSummary(shard)
+    vectors = unit_rows(matrix_of(shard))
     graph = SmallWorld.build(vectors, settings.degree, settings.beam, settings.seed)
-    for queries, nodes in ShardSearch(graph, vectors, None, settings).links():
-        summary.add(queries, nodes)
+    found = _outcome(ShardSearch(graph, vectors, None, settings), shard, 0)
     is_last = shard["block"][0].as_py() == shard["blocks"][0].as_py() - 1
     edges = pa.array([] if is_last else [graph.edges()], pa.binary())
     saved = shard.select(["pool", "block", "blocks"])[: len(edges)].append_column("edges", edges)
-    return pa.concat_tables([summary.table(), saved], promote_options="default")
+    return pa.concat_tables([found, saved], promote_options="default")
 
 
 def _query_shard(tile: pa.Table, settings: DedupSettings) -> pa.Table:
     """The links between a tile's two shards. The graph of the earlier one comes as one more row."""
     members = _in_graph_order(tile.filter(tile["edges"].is_null()))
-    summary = LinkSummary(members)
     indexed = np.count_nonzero(members["block"].to_numpy() == tile["low"][0].as_py())
-    if 0 < indexed < len(members):
-        vectors, asked = np.split(unit_rows(matrix_of(members)), [indexed])
-        graph = SmallWorld.restore(vectors, tile["edges"].drop_null()[0].as_py())
-        for queries, nodes in ShardSearch(graph, vectors, asked, settings).links():
-            summary.add(indexed + queries, nodes)
-    return summary.table()
+    if not 0 < indexed < len(members):
+        return pa.table({})
+    vectors, asked = np.split(unit_rows(matrix_of(members)), [indexed])
+    graph = SmallWorld.restore(vectors, tile["edges"].drop_null()[0].as_py())
+    return _outcome(ShardSearch(graph, vectors, asked, settings), members, indexed)
 
 
 def _in_shards(nodes: DataFrame, settings: DedupSettings, scratch: Scratch) -> DataFrame:
@@ -139,8 +149,8 @@ def _in_shards(nodes: DataFrame, settings: DedupSettings, scratch: Scratch) -> D
     return placed.selectExpr("* except (kind)", "int(pmod(draw, blocks)) as block")
 
 
-def _link_summaries(placed: DataFrame, settings: DedupSettings, scratch: Scratch) -> DataFrame:
-    """The links within every shard and between any two of one pool."""
+def _searches(placed: DataFrame, settings: DedupSettings, scratch: Scratch) -> DataFrame:
+    """The links within every shard and between any two of one pool, and the audits of those searches."""
 
     def per_group(rows: DataFrame, keys: list[str], step: Callable, schema: str) -> DataFrame:
         # The groups are small but slow, so they must not be merged into few tasks by their size.
@@ -152,11 +162,20 @@ def _link_summaries(placed: DataFrame, settings: DedupSettings, scratch: Scratch
         "pool", "block as low", "explode(sequence(block + 1, blocks - 1)) as high", "edges"
     )
     tiles = stacked([in_tiles(placed).where("low < high"), graphs])
-    inner = indexed.where("edges is null").select("node", "root", "links")
-    return inner.union(per_group(tiles, ["pool", "low", "high"], _query_shard, LINK_SUMMARY))
+    inner = indexed.where("edges is null").drop("blocks", "edges")
+    return inner.union(per_group(tiles, ["pool", "low", "high"], _query_shard, _LINKS_AND_AUDIT))
+
 
+def _node_audits(placed: DataFrame, searches: DataFrame) -> DataFrame:
+    """For each node, the widest beam and the lowest recall of all searches that its shard took part in."""
+    shard = ["pool", "block"]
+    audits = summarise(searches.where("node is null"), shard, "max(beam) as beam", "min(recall) as audited_recall")
+    return placed.select("node", *shard).join(audits, shard).drop(*shard)
 
-def near_duplicates(vectors: DataFrame, within: str = "label", settings: DedupSettings = DedupSettings()) -> DataFrame:
+
+def near_duplicates(
+    vectors: DataFrame, within: str = "label", settings: DedupSettings = DedupSettings(), with_audit: bool = False
+) -> DataFrame:
     """One row per input row: ``vec_id``, ``n_links`` (other rows linked with it), ``component_id`` (the smallest id
     that links lead to, its own included) and ``kept`` (it has that id).
 
@@ -165,14 +184,25 @@ def near_duplicates(vectors: DataFrame, within: str = "label", settings: DedupSe
     component, links with nothing. Rows with repeated ids are separate rows, so repeated rows link with each other.
     A row with a null id takes part but names no component. Further columns are ignored, and an empty table stays
     empty.
+
+    ``with_audit`` adds the widest ``beam`` and the lowest ``audited_recall`` of the searches that a row took part in.
+    An audit whose queries have no links counts as 1. Both are null for a row that takes no part.
     """
     item = f"if(({within}) is not null and {USABLE}, struct({within} as scope, embedding), null) as item"
     rows = vectors.selectExpr("bigint(vec_id) as vec_id", item)
     with Scratch(vectors.sparkSession) as scratch:
         nodes = summarise(rows.where("item is not null"), ["item"], "min(vec_id) as first_id", "count(*) as copies")
         nodes = scratch.store(nodes.selectExpr("*", "monotonically_increasing_id() as node"), "vectors")
-        summaries = _link_summaries(_in_shards(nodes, settings, scratch), settings, scratch)
+        placed = _in_shards(nodes, settings, scratch)
+        searches = _searches(placed, settings, scratch)
+        if with_audit:
+            searches = scratch.store(searches, "searches")
+            nodes = nodes.join(_node_audits(placed, searches), "node")
+        summaries = searches.where("node is not null").select("node", "root", "links")
         result = rows.join(describe_nodes(nodes, summaries, scratch), "item", "left").selectExpr(
-            "vec_id", "coalesce(n_links, 0) as n_links", "if(item is null, vec_id, component_id) as component_id"
+            "vec_id",
+            "coalesce(n_links, 0) as n_links",
+            "if(item is null, vec_id, component_id) as component_id",
+            *(["beam", "audited_recall"] if with_audit else []),
         )
         return materialize(result.selectExpr("*", "vec_id <=> component_id as kept"), "near-duplicates")

@@ -44,12 +44,24 @@ def test_shards_that_stay_empty_lose_no_link(spark):
     assert sorted(map(tuple, found.collect())) == [(vec_id, 11, 0, vec_id == 0) for vec_id in range(12)]
 
 
+def test_every_row_reports_the_audit_of_its_searches(spark):
+    matrix = _clustered(np.random.default_rng(6), 400)
+    rows = [*zip(range(400), matrix.tolist(), [0] * 400), (400, [1.0, 0.0], 1), (401, None, 0)]
+    vectors = frame(spark, rows, "vec_id long, embedding array<double>, label int")
+    settings = DedupSettings(shard_rows=150, degree=2, beam=2)
+    *crowd, alone, unusable = sorted(near_duplicates(vectors, settings=settings, with_audit=True).collect())
+    assert len(crowd) == 400
+    assert all(row.beam > settings.beam and settings.recall <= row.audited_recall <= 1 for row in crowd)
+    assert [(row.beam, row.audited_recall) for row in (alone, unusable)] == [(settings.beam, 1), (None, None)]
+
+
 def test_a_failed_audit_widens_the_beam():
     vectors = unit_rows(np.random.default_rng(2).normal(size=(2000, 48)))
     settings = DedupSettings(degree=8, beam=8)
     graph = SmallWorld.build(vectors, settings.degree, settings.beam, settings.seed)
     search = ShardSearch(graph, vectors, vectors, settings)
-    assert search.audited_beam() > 8
+    beam, recall = search.audit
+    assert beam > 8 and recall >= settings.recall
     assert sum(len(queries) for queries, _ in search.links()) > 0.98 * len(vectors)
 
 
@@ -59,7 +71,7 @@ def test_the_beam_keeps_widening_until_it_reaches_nodes_that_no_edge_leads_to():
     for layer in graph.layers:
         layer[(layer >= 150) & (layer < 200)] = graph.size
     search = ShardSearch(graph, vectors, vectors, DedupSettings(degree=8, beam=8))
-    assert search.audited_beam() == 256
+    assert search.audit == (256, 1)
     assert [(list(queries), list(nodes)) for queries, nodes in search.links()] == [(list(range(200)),) * 2]
 
 
