@@ -108,3 +108,26 @@ def test_a_single_row_gives_leaves_even_where_the_bootstrap_misses_it(spark):
 def test_a_forest_too_large_to_broadcast_is_refused_before_it_is_grown(matrix):
     with pytest.raises(ValueError, match="too large to broadcast"):
         grow_forests(matrix, [(Forest(trees=300, depth=20), 0, 10**9)])
+
+
+@pytest.mark.parametrize("allowance", [0, 2000])
+def test_the_rows_shuffled_to_finish_trees_are_bounded_for_the_whole_forest(matrix, monkeypatch, allowance):
+    deep, shuffled, finish = replace(SETTINGS, depth=9), [], forest._finish
+    (expected,) = grow_forests(matrix, [(deep, 0, len(ROWS))])
+
+    def recording(matrix, groves):
+        shuffled.extend(grove.open_sizes().sum() for grove in groves.values())
+        return finish(matrix, groves)
+
+    monkeypatch.setattr(forest, "_finish", recording)
+    monkeypatch.setattr(forest, "_MOST_SHUFFLED_ROWS", allowance)
+    assert_same_trees(grow_forests(matrix, [(replace(deep, subtree_rows=1000), 0, len(ROWS))])[0], expected)
+    assert sum(shuffled) <= allowance
+
+
+def test_a_task_counts_more_draws_than_one_tally_holds(matrix):
+    block = Block.joined([block for *_, block in passes.collect_packed(matrix.blocks)] * 25)
+    rows = forest._Rows(block, matrix.layouts[0])
+    frontier = forest._Grove(SETTINGS, 0, len(ROWS), matrix.layouts[0], range(2)).frontier()
+    expected = 400 * frontier.histogram([rows])
+    assert expected.max() > 2**21 and (frontier.histogram([rows] * 400) == expected).all()

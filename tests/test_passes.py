@@ -1,3 +1,4 @@
+import pickle
 import threading
 
 import numpy as np
@@ -33,6 +34,16 @@ def test_no_reducer_adds_more_parts_than_the_fan_in(spark, monkeypatch, senders,
     assert len(received) == levels and all(parts <= 3 for parts in received)
 
 
+@pytest.mark.parametrize("values", [[0, 1, 254, 255, 256, 2**31 - 1], [-1, 300], [2**31, 0], [-(2**40)], [0.5]])
+def test_sums_travel_unchanged(values):
+    sums = np.array([values, values[::-1]])
+    assert (passes._widened(passes._narrowed(sums)) == sums).all()
+
+
+def test_small_counts_travel_as_bytes():
+    assert len(pickle.dumps(passes._narrowed(np.arange(10_000) % 260))) < 12_000
+
+
 class TestStepGraph:
     def test_a_step_starts_once_its_own_inputs_exist(self, spark):
         released = threading.Event()
