@@ -5,7 +5,7 @@ import pytest
 
 from donorkeep.models import boosting, passes
 from donorkeep.models.arrays import TreeEnsemble
-from donorkeep.models.binning import BinnedMatrix, Block
+from donorkeep.models.binning import BinnedMatrix, Block, Layout
 from donorkeep.models.boosting import Boosting, Problem, boost
 from donorkeep.sources import storage
 from tests.learning import as_examples, assert_same_trees, binned, planted
@@ -173,3 +173,19 @@ class TestSeveralRoundsPerPass:
     def test_a_wave_with_too_many_pairs_of_leaves_is_refused(self):
         with pytest.raises(ValueError, match="depth 12"):
             replace(WAVES, depth=12)
+
+
+@pytest.mark.parametrize("width", [1, 4, 32])
+def test_columns_share_their_additions_and_keep_their_own_histograms(width):
+    random, size = np.random.default_rng(3), 20_000
+    layout = Layout([np.arange(edges) for edges in (31, 0, 1, 12, 31, 7)], [3, 300])
+    bins = random.integers(layout.widths[:, None], size=(8, size)).astype(np.uint16)
+    gradients, curvatures = random.integers([[-999], [0]], 999, size=(2, size)).astype(float)
+    spread = random.integers(width + 1, size=size).astype(np.uint8)
+    trees = [spread, spread * (random.random(size) < 0.2)]
+    found = boosting._Amounts(Block(None, None, bins), layout, gradients, curvatures).by_cell(trees, width)
+    cells = bins + layout.starts[:-1, None]
+    for sums, amounts in zip(found, (gradients, curvatures, np.ones(size))):
+        weights = [np.tile(amounts * (nodes == node), len(bins)) for nodes in trees for node in range(width)]
+        assert (sums == [np.bincount(cells.ravel(), own, layout.starts[-1]) for own in weights]).all()
+    assert len(boosting._bundled(tuple(layout.widths.tolist()), 512)) == 4
