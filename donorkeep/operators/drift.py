@@ -5,8 +5,8 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from donorkeep.frames import summarise, unpivoted
-from donorkeep.functions.literals import double_literal
+from donorkeep.frames import listed, summarise
+from donorkeep.functions.literals import nested_literal, text_list
 from donorkeep.operators.observations import FeatureSet
 from donorkeep.operators.quantiles import exact_quantiles, long_values
 from donorkeep.sources.storage import materialize
@@ -30,20 +30,28 @@ def bin_counts(observed: DataFrame, features: FeatureSet, edges: dict[str, list[
     """Per ``anchor_month``, ``feature`` and ``bin``, all ``rows`` and the ``baseline_rows``, which meet that condition.
 
     A number's bin is how many of its ``edges`` lie below it, and a text is its own bin. So is null.
-    """
-
-    def bin_of(name: str) -> str:
-        passed = [f"int({name} - {double_literal(edge)} > {_ROUNDING})" for edge in edges.get(name, [])]
-        return f"string({' + '.join([f'if({name} is null, null, 0)', *passed])})"
 
-    bins = {name: bin_of(name) for name in features.numeric} | {name: name for name in features.text}
+    Numbers are binned after they are unpivoted, by one expression that looks up their edges. An expression per
+    feature would make Spark generate a method too long for the JVM to compile.
+    """
+    month, sizes = ["anchor_month", "in_baseline"], ["count(*) as rows", "count_if(in_baseline) as baseline_rows"]
     rows = observed.selectExpr(
-        "trunc(anchor_date, 'month') as anchor_month",
-        f"{baseline} as in_baseline",
-        *[f"{own} as {name}" for name, own in bins.items()],
+        "trunc(anchor_date, 'month') as anchor_month", f"{baseline} as in_baseline", *features.names
     )
-    cells = unpivoted(rows, ["anchor_month", "in_baseline"], {name: name for name in bins}, "feature", "bin")
-    return summarise(cells, ["anchor_month", "feature", "bin"], "count(*) rows", "count_if(in_baseline) baseline_rows")
+
+    def counted(names: Sequence[str], sql_type: str, bin_of: str, *lookups: str) -> DataFrame:
+        values = f"array({listed(f'cast({name} as {sql_type})' for name in names)})"
+        cells = rows.selectExpr(*month, f"posexplode({values}) as (place, value)").selectExpr("*", *lookups)
+        return summarise(cells, ["anchor_month", "place", f"{bin_of} as bin"], *sizes).selectExpr(
+            "anchor_month", f"{text_list(names)}[place] as feature", "string(bin) as bin", "rows", "baseline_rows"
+        )
+
+    own_edges = [edges.get(name, []) for name in features.numeric]
+    most = max(map(len, own_edges), default=0)
+    passed = [f"if(value - get(edges, {number}) > {_ROUNDING}, 1, 0)" for number in range(most)]
+    lookup = f"{nested_literal(own_edges, 'array<array<double>>')}[place] as edges"
+    numbers = counted(features.numeric, "double", " + ".join(["if(value is null, null, 0)", *passed]), lookup)
+    return numbers.union(counted(features.text, "string", "value"))
 
 
 def baseline_shares(counts: DataFrame) -> DataFrame:

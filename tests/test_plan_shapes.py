@@ -1,10 +1,14 @@
 """Properties of the physical plans that decide how the queries scale."""
 
+import contextlib
+import io
 import re
 
 import pytest
 
 from donorkeep import Workbook
+from donorkeep.operators import drift
+from donorkeep.operators.observations import ALL_FEATURES
 from donorkeep.plans.evaluation import queries as evaluation
 from donorkeep.plans.exploration import queries as exploration
 from donorkeep.plans.features import queries as features
@@ -82,3 +86,15 @@ def test_filters_reach_the_scan(spark, sample_dir):
 def test_no_cross_joins_forced_broadcasts_or_python(spark, awkward_dir, tiny_blocks, no_broadcasts, query):
     steps = " ".join(operators(query(spark, awkward_dir)))
     assert not re.search("Cartesian|Broadcast|Python|Pandas|Arrow", steps)
+
+
+def test_the_code_that_bins_features_for_drift_is_short_enough_for_the_jvm_to_compile(spark, sample_dir):
+    observed = Workbook.read(spark, sample_dir).stored_observations()
+    edges = {name: [place + tenths / 10 for tenths in range(9)] for place, name in enumerate(ALL_FEATURES.numeric)}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        with contextlib.redirect_stdout(io.StringIO()) as printed:
+            drift.bin_counts(observed, ALL_FEATURES, edges, "retained_180 is not null").explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", printed.getvalue()))) < 8000
