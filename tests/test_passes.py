@@ -1,5 +1,7 @@
 import pickle
 import threading
+import time
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -40,6 +42,28 @@ def test_sums_travel_unchanged(values):
     assert (passes._widened(passes._narrowed(sums)) == sums).all()
 
 
+@pytest.mark.parametrize("collected", [0, 10**6])
+def test_a_pass_leaves_no_shuffle_files_but_those_behind_its_cached_rows(spark, monkeypatch, collected):
+    def shuffle_files() -> set[Path]:
+        folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    def sums_of(batches):
+        return [(0, 0, np.array([sum(map(len, batches))]))]
+
+    monkeypatch.setattr(passes, "FAN_IN", 2)
+    monkeypatch.setattr(passes, "COLLECTED_BYTES", collected)
+    earlier, rows = shuffle_files(), spark.range(100).repartition(4).persist()
+    rows.collect()
+    cached = shuffle_files() - earlier
+    ((*_, total),) = run_pass(rows, sums_of, lambda fit, piece, total: total, Traffic(1, 8, 4))
+    deadline = time.monotonic() + 10
+    while shuffle_files() - earlier != cached and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert list(total) == [100] and cached and shuffle_files() - earlier == cached
+    rows.unpersist()
+
+
 def test_small_counts_travel_as_bytes():
     assert len(pickle.dumps(passes._narrowed(np.arange(10_000) % 260))) < 12_000
 
