@@ -10,6 +10,7 @@ from donorkeep.jobs.run_folder import RunFolder
 from donorkeep.models import classifiers, shapley, training
 from donorkeep.settings import RETAINED, SEED
 from donorkeep.sources.files import write_csv
+from donorkeep.sources.storage import scratch_folder
 from tests.support import assert_same_rows
 
 (SMALL_BOOSTER,) = classifiers.resized([classifiers.BOOSTED_LEAF_LIMITED], 3)
@@ -33,3 +34,15 @@ def test_a_run_keeps_every_shapley_value_in_a_fraction_of_its_size_as_text(spark
     write_csv(expected, str(tmp_path / "text"))
     assert 0 < size(written) < size(tmp_path / "text") / 10
     assert_same_rows(spark.read.parquet(str(written)), expected)
+
+
+def training_copies(spark) -> set[Path]:
+    scratch = Path(scratch_folder(spark, "probe").removeprefix("file:")).parent
+    return {*scratch.rglob("split-*"), *scratch.rglob("bins-*")}
+
+
+def test_a_finished_training_leaves_no_copy_of_its_rows(spark, sample_dir, tmp_path):
+    before = training_copies(spark)
+    full_run.train(spark, sample_dir, str(tmp_path), [SMALL_BOOSTER])
+    assert training_copies(spark) == before
+    assert RunFolder(spark, str(tmp_path)).best_model(RETAINED).name == SMALL_BOOSTER.name
