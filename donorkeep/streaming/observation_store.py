@@ -8,17 +8,24 @@ from pyspark.sql.types import StructField, StructType
 from donorkeep.frames import single_value, stacked, summarise
 from donorkeep.functions.literals import date_literal
 from donorkeep.operators import labels
-from donorkeep.operators.cleaning import find_horizon
 from donorkeep.operators.history import donation_history
-from donorkeep.operators.observations import OBSERVATION_SCHEMA
+from donorkeep.operators.observations import OBSERVATION_SCHEMA, with_change_kind
 from donorkeep.operators.skew import BusyDonors
 from donorkeep.parallel import run_together
 from donorkeep.settings import DEFAULT_WINDOWS, TARGETS, LabelWindows
 from donorkeep.sources.key_ranges import covering
+from donorkeep.sources.key_sieve import sift
 from donorkeep.sources.keyed_table import KeyedTable
 from donorkeep.sources.schemas import DATE
 from donorkeep.sources.storage import Scratch
-from donorkeep.streaming.ledger import Changes, DonationLedger, DonorLog, moved_horizon, recorded_horizon
+from donorkeep.streaming.ledger import (
+    Changes,
+    DonationLedger,
+    DonorLog,
+    latest_known_day,
+    moved_horizon,
+    recorded_horizon,
+)
 
 # The next donation's date is stored too, so that a label can mature without its donor's history being read.
 _SCHEMA = StructType([*OBSERVATION_SCHEMA.fields, StructField("next_donation_date", DATE)])
@@ -51,6 +58,13 @@ class ObservationStore:
     def read(self, as_of: int | None = None) -> DataFrame:
         return self.table.read(as_of).drop("next_donation_date")
 
+    def read_marked(self, since: int) -> DataFrame:
+        """``read`` with each row's ``change_kind`` since a version. Only rows written after it have to be compared."""
+        kept, written, replaced = (rows.drop("next_donation_date") for rows in self.table.compared_with(since))
+        # A row without an id matches no earlier one.
+        kept = kept.selectExpr("*", "if(donation_id is null, 'inserted', 'unchanged') as change_kind")
+        return with_change_kind(written, replaced).unionByName(kept)
+
     def merge(self, entries: DataFrame) -> int:
         """Take in the donors and raw register entries, of which there may be none. Returns the new version."""
         version = max(self.ledger.table.versions(), default=-1) + 1
@@ -74,7 +88,7 @@ class ObservationStore:
     def _build(self, version: int) -> None:
         log = self.log.table.read()
         horizon, busy = run_together(
-            self.spark, [lambda: find_horizon(log, self.donors), lambda: BusyDonors.find(self.log.table.unmerged())]
+            self.spark, [lambda: latest_known_day(log, self.donors), lambda: BusyDonors.find(self.log.table.unmerged())]
         )
         rows = labels.with_labels(donation_history(log, self.donors, busy), horizon, self.windows)
         self.table.commit(version, rows, notes={"horizon": horizon})
@@ -91,7 +105,7 @@ class ObservationStore:
         changes = self.ledger.changes(range(applied + 1, version + 1))
         touched = scratch.store(self._touched_donors(changes, applied), "touched-donors")
         among = covering(touched, "donor_id")
-        near = scratch.store(log.where(among), "histories")
+        near = scratch.store(sift(log.where(among), touched, "donor_id")[0], "histories")
         busy, known = BusyDonors.find(near), self.donors.where(among)
         scope = busy.join(near, touched.select("donor_id"), "left_semi")
 
