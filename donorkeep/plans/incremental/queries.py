@@ -72,6 +72,6 @@ def weekly_observation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the observations of all but the register's last week, merge that week in, and mark what ``is_new``."""
     older, last_week = split_last_week(read_table(spark, data_dir, "donation_register"))
     store = live.observation_store(spark, data_dir, scratch_folder(spark, "observation-store"))
-    before = store.read(store.merge(older)).selectExpr("donation_id", "true as was_stored")
-    after = store.read(store.merge(last_week))
-    return after.join(before, "donation_id", "left").selectExpr(*after.columns, "was_stored is null as is_new")
+    before = store.merge(older)
+    store.merge(last_week)
+    return store.read_marked(before).selectExpr("* except (change_kind)", "change_kind = 'inserted' as is_new")

@@ -6,12 +6,12 @@ from datetime import date
 import pytest
 
 from donorkeep.frames import stacked
-from donorkeep.operators.cleaning import clean_donors
+from donorkeep.operators.cleaning import clean_donations, clean_donors
 from donorkeep.operators.observations import with_change_kind
 from donorkeep.sources import key_sieve
 from donorkeep.sources.storage import materialize
 from donorkeep.sources.tables import read_table
-from donorkeep.streaming.ledger import latest_known_day
+from donorkeep.streaming.ledger import DonationLedger, latest_known_day
 from donorkeep.streaming.observation_store import ObservationStore
 from tests.support import assert_same_rows, frame
 
@@ -91,3 +91,20 @@ def test_marking_the_changes_of_a_card_merge_shuffles_few_kept_rows(spark, regis
     marked = store.read_marked(version).toArrow()
     assert_same_rows(marked, with_change_kind(store.read(), store.read(version)))
     assert set(marked["change_kind"].to_pylist()) == {"inserted", "updated", "unchanged"} and len(marked) < DONATIONS
+
+
+def corrections(register, earlier_by: int = DONATIONS):
+    """A scattered hundredth of the entries again, earlier in the sheet. Half of them name another day."""
+    day = "if(sheet_row % 2 = 0, '2023-01-31', donation_date) as donation_date"
+    moved = register.where("sheet_row % 101 = 0").selectExpr("* except (donation_date)", day)
+    return moved.withColumn("sheet_row", moved.sheet_row - earlier_by).select(*register.columns)
+
+
+def test_scattered_entries_shuffle_little_of_the_ledger(spark, register, tmp_path, rows_shuffled):
+    ledger = DonationLedger(spark, str(tmp_path))
+    batches = [register, corrections(register), corrections(register, 2 * DONATIONS), corrections(register, 1)]
+    ledger.accept(register, 0)
+    assert rows_shuffled(lambda: ledger.accept(batches[1], 1)) < DONATIONS / 20
+    for version in (2, 3):
+        ledger.accept(batches[version], version)
+    assert_same_rows(ledger.donations(), clean_donations(stacked(batches), "sheet_row"))
