@@ -86,7 +86,7 @@ class ObservationStore:
         self.cards.commit(version, self.donors.subtract(stored), stored.join(self.donors, "donor_id", "left_anti"))
 
     def _build(self, version: int) -> None:
-        log = self.log.table.read()
+        log = self.log.read()
         horizon, busy = run_together(
             self.spark, [lambda: latest_known_day(log, self.donors), lambda: BusyDonors.find(self.log.table.unmerged())]
         )
@@ -101,7 +101,7 @@ class ObservationStore:
 
     def _apply(self, version: int, scratch: Scratch) -> None:
         """Rewrite the rows that the unapplied versions can have altered. Other donors' histories are not read."""
-        applied, log = self.table.versions()[-1], self.log.table.read()
+        applied, log = self.table.versions()[-1], self.log.read()
         changes = self.ledger.changes(range(applied + 1, version + 1))
         touched = scratch.store(self._touched_donors(changes, applied), "touched-donors")
         among = covering(touched, "donor_id")

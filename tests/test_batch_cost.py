@@ -109,3 +109,10 @@ def test_a_writer_removes_its_own_old_versions_and_no_others(spark, tmp_path):
     assert sorted(int(path.name) for path in tmp_path.glob("changes/*")) == [0, 3, 4, 5]
     assert sorted(int(path.name) for path in tmp_path.glob("states/*")) == [3, 4, 5]
     assert sorted(row.value for row in table.read().collect()) == list(range(6))
+
+
+def test_a_large_scattered_batch_gets_few_ranges_from_one_pass(spark, rows_scanned):
+    keys = spark.range(DONATIONS).selectExpr("format_string('K%08d', id * 7919 % 1000003) as key")
+    batch, found = storage.materialize(keys, "batch"), []
+    assert rows_scanned(lambda: found.append(key_ranges.covering(batch, "key"))) < 1.5 * DONATIONS
+    assert found[0].count(">=") <= 4 and batch.where(found[0]).count() == DONATIONS

@@ -8,10 +8,10 @@ import pytest
 from donorkeep.frames import stacked
 from donorkeep.operators.cleaning import clean_donations, clean_donors
 from donorkeep.operators.observations import with_change_kind
-from donorkeep.sources import key_sieve
+from donorkeep.sources import key_sieve, keyed_table
 from donorkeep.sources.storage import materialize
 from donorkeep.sources.tables import read_table
-from donorkeep.streaming.ledger import DonationLedger, latest_known_day
+from donorkeep.streaming.ledger import DonationLedger, DonorLog, latest_known_day
 from donorkeep.streaming.observation_store import ObservationStore
 from tests.support import assert_same_rows, frame
 
@@ -108,3 +108,16 @@ def test_scattered_entries_shuffle_little_of_the_ledger(spark, register, tmp_pat
     for version in (2, 3):
         ledger.accept(batches[version], version)
     assert_same_rows(ledger.donations(), clean_donations(stacked(batches), "sheet_row"))
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 1000])
+def test_the_log_is_read_without_shuffling_it(spark, register, tmp_path, rows_shuffled, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(keyed_table, "_MOST_BROADCAST_KEYS", broadcast_keys)
+    ledger, log = DonationLedger(spark, f"{tmp_path}/ledger"), DonorLog(spark, f"{tmp_path}/log")
+    batches = [register.where("sheet_row % 3 = 0"), register.where("sheet_row % 3 > 0"), corrections(register)]
+    for version, batch in enumerate(batches):
+        ledger.accept(batch, version)
+        log.absorb(ledger.changes([version]), version)
+    assert rows_shuffled(lambda: log.read().toArrow()) < DONATIONS / 10
+    for version in (1, 2):
+        assert_same_rows(log.read(version), log.table.read(version))
