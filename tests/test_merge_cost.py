@@ -13,6 +13,7 @@ from donorkeep.sources.storage import materialize
 from donorkeep.sources.tables import read_table
 from donorkeep.streaming.ledger import DonationLedger, DonorLog, latest_known_day
 from donorkeep.streaming.observation_store import ObservationStore
+from donorkeep.streaming.register_views import DonorTotals, LiveRegister
 from tests.support import assert_same_rows, frame
 
 DONATIONS, DONORS = 10_000, 500
@@ -121,3 +122,15 @@ def test_the_log_is_read_without_shuffling_it(spark, register, tmp_path, rows_sh
     assert rows_shuffled(lambda: log.read().toArrow()) < DONATIONS / 10
     for version in (1, 2):
         assert_same_rows(log.read(version), log.table.read(version))
+
+
+def test_a_batch_moves_the_stored_days_of_a_donor_as_one_row(spark, register, donors, tmp_path, rows_shuffled):
+    last_month = register.where(f"sheet_row >= {2 * DONATIONS - DONORS}")
+    totals, at_once = (DonorTotals(spark, f"{tmp_path}/{name}", donors) for name in ("batches", "whole"))
+    live = LiveRegister(spark, f"{tmp_path}/batches", [totals])
+    live.absorb(register.subtract(last_month), 0)
+    live.ledger.accept(last_month.union(corrections(register)), 1)
+    assert rows_shuffled(lambda: totals.refresh(live.ledger.changes([1]), 1)) < DONATIONS / 2
+    LiveRegister(spark, f"{tmp_path}/whole", [at_once]).absorb(register.union(corrections(register)), 0)
+    assert sorted(totals.table.read().collect()) == sorted(at_once.table.read().collect())
+    assert totals.read().groupBy().sum("frequency", "units_donated").first() == (DONATIONS, 1.5 * DONATIONS)
