@@ -46,3 +46,11 @@ def test_a_finished_training_leaves_no_copy_of_its_rows(spark, sample_dir, tmp_p
     full_run.train(spark, sample_dir, str(tmp_path), [SMALL_BOOSTER])
     assert training_copies(spark) == before
     assert RunFolder(spark, str(tmp_path)).best_model(RETAINED).name == SMALL_BOOSTER.name
+
+
+def test_a_single_fit_reads_stored_observations_in_place(spark, observed):
+    before, spec = training_copies(spark), classifiers.LOGISTIC_REGRESSION
+    predicted = training.train_and_predict(observed, RETAINED, spec).drop("prediction")
+    assert training_copies(spark) == before
+    split = training.row_level_split(observed, [RETAINED])
+    assert_same_rows(predicted, training.fit_model(split, RETAINED, spec).score(split).select(*predicted.columns))
