@@ -59,3 +59,12 @@ def test_no_task_gets_all_values_of_a_feature(rows, tiny_blocks, monkeypatch):
     monkeypatch.setattr(distributions, "_by_block", measuring)
     describe(rows, ["spread"], ["true"])
     assert len(largest) == 2 and max(largest) < SIZE / 10
+
+
+def test_rows_that_share_their_subsets_are_counted_together():
+    random = np.random.default_rng(0)
+    column, members = random.choice([-1.5, 0.0, 7.0, np.inf, np.nan], 500), random.random((3, 500)) < 0.5
+    values, counts = distributions._counted(column, list(distributions.alike_rows(members)))
+    expected, places = np.unique(column, return_inverse=True)
+    np.testing.assert_array_equal(values, expected)
+    np.testing.assert_array_equal(counts, [np.bincount(places, member) for member in members])
